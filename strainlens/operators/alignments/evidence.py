@@ -1,0 +1,127 @@
+"""What a sample's counted records show: bases per position, insertions and deletions, and variants."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from strainlens.functions import sam
+from strainlens.functions.dna import BASES, one_byte_letters
+from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, count_by_class, in_slices, runs, with_columns
+from strainlens.functions.sam import Flag
+from strainlens.functions.text import literals, upper_case
+from strainlens.operators.alignments.genome import PIECE_LETTERS, Genome
+from strainlens.operators.relational import derive, summarise
+from strainlens.workspace import checkpointed
+
+SITE = ["sample_id", "contig", "pos"]
+LOWEST_COUNTED_QUALITY = 10
+
+# An allele is beyond doubt with 80% of at least five reads.
+IS_CLEAR = "(depth >= 5 AND 5 * support >= 4 * depth)"
+
+_COUNT_COLUMNS = {base: f"n_{base.lower()}" for base in BASES}
+
+
+def aligned_blocks(records: DataFrame) -> DataFrame:
+    """The gapless stretches of records: ``size`` bases and qualities from ``pos``, and their place in the read."""
+    operations = records.selectExpr("*", f"inline({sam.OPERATIONS})").where(sam.is_one_of("op", sam.ALIGNING))
+    reverse = sam.has(Flag.REVERSE)
+    return operations.selectExpr(
+        "sample_id",
+        "contig",
+        "genome_pos AS pos",
+        "size",
+        f"if({reverse}, length(bases) + 1 - read_pos, read_pos) AS first_cycle",
+        f"if({reverse}, -1, 1) AS cycle_step",
+        f"substr({one_byte_letters('bases')}, read_pos, size) AS bases",
+        "substr(quals, read_pos, size) AS quals",
+    )
+
+
+def base_counts(records: DataFrame) -> DataFrame:
+    """How often each base is seen at each position of each sample, and their sum as ``depth``.
+
+    Bases never become rows: each task sorts its blocks by position and counts them batch by batch. Only
+    those counts are shuffled, so depth needs no cap and a deep site costs a row per task.
+    """
+    blocks = aligned_blocks(records).select(*SITE, "bases", "quals").sortWithinPartitions(SITE)
+    columns = _COUNT_COLUMNS.values()
+    partial = blocks.mapInArrow(
+        _count_bases, "sample_id string, contig string, pos int, " + ", ".join(f"{name} bigint" for name in columns)
+    )
+    return derive(summarise(partial, SITE, *(f"sum({name}) AS {name}" for name in columns)), depth=" + ".join(columns))
+
+
+def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "bases"):
+        group_of_row, groups = runs(batch, ["sample_id", "contig"])
+        bases = Letters.of(batch["bases"])
+        sites, codes = bases.positions((group_of_row << 32) + batch["pos"].to_numpy()), bases.codes()
+        counted = (codes != OTHER) & (Letters.of(batch["quals"]).data >= LOWEST_COUNTED_QUALITY + PHRED_OFFSET)
+        sites, counts = count_by_class(sites[counted], codes[counted], len(BASES))
+        per_base = dict(zip(_COUNT_COLUMNS.values(), counts, strict=True))
+        yield with_columns(groups.take(sites >> 32), pos=sites.astype(np.int32), **per_base)
+
+
+def pileup(records: DataFrame, genome: Genome) -> DataFrame:
+    """``base_counts`` with the genome's letter as ``ref_base``."""
+    return genome.with_letter(base_counts(records)).selectExpr(
+        *SITE, f"{upper_case('letter')} AS ref_base", *_COUNT_COLUMNS.values(), "depth"
+    )
+
+
+def substitutions(piled: DataFrame) -> DataFrame:
+    """Each base that is seen where the genome has another, with its ``support`` and the ``depth`` there."""
+    alleles = ", ".join(f"'{base}', {column}" for base, column in _COUNT_COLUMNS.items())
+    seen = piled.selectExpr(*SITE, "ref_base AS ref", f"stack({len(BASES)}, {alleles}) AS (alt, support)", "depth")
+    return seen.where(f"support > 0 AND alt != ref AND ref IN ({literals(BASES)})")
+
+
+def indels(records: DataFrame, genome: Genome) -> DataFrame:
+    """Insertions and deletions, anchored at the base before them, with their support on both strands.
+
+    Equal events are counted first, so the genome is consulted once per event and not once per read.
+    """
+    operations = records.where("contains(cigar, 'I') OR contains(cigar, 'D')").selectExpr("*", f"inline({sam.OPERATIONS})")
+    events = summarise(
+        operations.where("op IN ('I', 'D') AND after_aligning"),
+        [
+            "sample_id",
+            "contig",
+            "genome_pos - 1 AS pos",
+            "if(op = 'D', size + 1, 1) AS size",
+            f"if(op = 'I', {upper_case('substr(bases, read_pos, size)')}, '') AS inserted",
+        ],
+        "count(*) AS support",
+        f"count_if({sam.has(Flag.REVERSE)}) AS reverse_support",
+    )
+    spelled = summarise(
+        genome.along(events),
+        events.columns,
+        f"array_join(sort_array(collect_list(struct(tile, {upper_case(PIECE_LETTERS)} AS text))).text, '') AS ref",
+    )
+    return spelled.selectExpr(*SITE, "ref", "left(ref, 1) || inserted AS alt", "support", "reverse_support")
+
+
+def candidate_variants(records: DataFrame, genome: Genome) -> DataFrame:
+    """The substitutions and indels that at least two reads, and more than half of those at the site, show."""
+    piled = checkpointed(pileup(records, genome))
+    gaps = indels(records, genome).where("support >= 2").hint("shuffle_hash").join(piled, SITE, "left")
+    gaps = gaps.selectExpr(*SITE, "ref", "alt", "support", "coalesce(depth, 0) AS depth")
+    return substitutions(piled).unionByName(gaps).where("support >= 2 AND 2 * support > depth")
+
+
+def call_variants(
+    records: DataFrame, genome: Genome, error_rate: float = 0.01, prior: float = 0.001, lowest_quality: float = 30
+) -> DataFrame:
+    """Haploid calls. ``quality`` is the Phred-scaled chance that the sample does not have the allele.
+
+    Every read is taken to show the sample's one allele, except at ``error_rate``. A candidate is called
+    if it is clear or reaches ``lowest_quality``.
+    """
+    log_odds = f"(support - greatest(depth - support, 0)) * {math.log(1 / error_rate - 1)}D - {math.log(1 / prior - 1)}D"
+    quality = f"(greatest({log_odds}, 0) + log1p(exp(-abs({log_odds})))) * {10 / math.log(10)}D"
+    return derive(candidate_variants(records, genome), quality=quality).where(f"{IS_CLEAR} OR quality >= {lowest_quality}")
