@@ -32,16 +32,18 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _DECLARED = f"results struct<{', '.join(f'`{member}`: string' for member in MEMBERS.values())}>"
 _RESULTS = f"from_json(content, '{_DECLARED}', {_STRICT}).results"
 
+# A member declared as text gives an object as its JSON. No string may then start with a brace, or it would pass for one.
+_UNAMBIGUOUS = r"""regexp_replace(content, r'"(?:\{|\\[u]007[bB])', '"_')"""
+
 # Spark's parser ignores whatever follows the first JSON value. The content is therefore parsed as the first
 # element of an array: only if it is exactly one value does the parser find the seal as the second.
 _SEAL = "string(xxhash64(content))"
-_SEALED = f"""concat('{{"parts":[', content, ',{{"results":"', {_SEAL}, '"}}]}}')"""
-IS_VALID = f"""coalesce(
-    exists(array(from_json({_SEALED}, 'parts array<struct<results: string>>, broken string', {_STRICT})),
-           json -> json.broken IS NULL
-                   AND get(json.parts, 1).results = {_SEAL}
-                   AND startswith(get(json.parts, 0).results, '{{'))
-    AND {_RESULTS} IS NOT NULL, false)"""
+_SEALED = f"""concat('{{"parts":[', {_UNAMBIGUOUS}, ',{{"results":"', {_SEAL}, '"}}]}}')"""
+IS_VALID = f"""(exists(
+    array(from_json({_SEALED}, 'parts array<struct<results: string>>, broken string', {_STRICT})),
+    json -> json.broken IS NULL
+            AND get(json.parts, 1).results = {_SEAL}
+            AND startswith(get(json.parts, 0).results, '{{')) IS TRUE)"""
 
 
 def with_metrics(reports: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainlens.conventions import ASSEMBLY_ENDING
+from strainlens.conventions import ASSEMBLY_ENDING, R2_ASSEMBLY_ENDING
 from strainlens.functions import paths
-from strainlens.functions.text import literal
+from strainlens.functions.text import ends_with, literal
 from strainlens.sources.named_files import write_named_files
 
 LINE_WIDTH = 80
@@ -23,10 +23,11 @@ def read_fasta_records(spark: SparkSession, location: str, mask: str = "*") -> D
     )
 
 
-def read_assemblies(spark: SparkSession, folder: str, mask: str = f"*{ASSEMBLY_ENDING}") -> DataFrame:
-    """The contigs of the assemblies in ``folder``. A file's stem gives the sample, as in the manifests."""
+def read_assemblies(spark: SparkSession, folder: str, *, second_mate_only: bool = False) -> DataFrame:
+    """The contigs of the paired-read or else the second-mate assemblies in ``folder``, by the sample in each name."""
     stem = paths.stem("file_name")
-    return read_fasta_records(spark, folder, mask).selectExpr(
+    records = read_fasta_records(spark, folder, f"*{ASSEMBLY_ENDING}")
+    return records.where(f"{ends_with('file_name', R2_ASSEMBLY_ENDING)} = {second_mate_only}").selectExpr(
         "monotonically_increasing_id() AS contig_id",
         f"coalesce({paths.sample_id(stem)}, {stem}) AS sample_id",
         "header",

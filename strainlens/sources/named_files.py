@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from strainlens.sources import filesystem
 from strainlens.sources.filesystem import TaskFileSystems
 
-_UNSAFE = re.compile(r"[/\\%\x00-\x1f]")
+_UNSAFE = re.compile(r"[/\\\x00-\x1f]|%(?=[0-9A-F]{2})")
 _LONGEST_NAME = 240
 
 

@@ -115,7 +115,7 @@ class FileSystemStorage(Storage):
         return self._spread(files).withColumn("content", read_text("path"))
 
     def has_folder(self, folder: str) -> bool:
-        return filesystem.exists(self.spark, folder)
+        return filesystem.exists(self.spark, self.spelling(folder))
 
     def spelling(self, location: str) -> str:
         return filesystem.absolute(self.spark, location)

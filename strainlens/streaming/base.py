@@ -55,6 +55,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def finish(self) -> None:
+        """Declare the input ended. This matters only to jobs that hold rows back."""
+
     def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
         """Backfill: deliver all of ``rows`` in time order, in about equal batches, and return the result."""
         time = f"unix_micros({self.time_column})"
@@ -62,6 +65,7 @@ class StreamJob(ABC):
         for after, until in pairwise([-_END_OF_TIME, *sorted(set(map(int, cuts))), _END_OF_TIME]):
             rows.where(f"{time} > {after} AND {time} <= {until}").write.parquet(self.arrival_folder, mode="append")
             self.catch_up()
+        self.finish()
         return self.result()
 
     def table(self, name: str, schema: str, **options: object) -> StoredTable:
@@ -103,15 +107,10 @@ class HoldingJob(StreamJob):
         self._advance(batch, clock, token)
 
     def finish(self) -> None:
-        """Declare the input ended and settle every waiting row."""
+        """Settle every waiting row."""
         nothing = self.prepare(self.spark.createDataFrame([], self.schema).limit(0))
         self._advance(nothing, _END_OF_TIME, f"end-{len(self._ledger().tokens())}")
 
-    def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
-        super().replay(rows, batches)
-        self.finish()
-        return self.result()
-
     def result(self) -> DataFrame:
         return self.main_table().read()
 
