@@ -282,7 +282,9 @@ def _find_markers(spark: SparkSession, args: Namespace) -> None:
     """Search assemblies for marker genes and write completeness reports."""
     contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
     genes = fasta.read_fasta_records(spark, args.markers)
-    assembly.report_completeness(contigs, genes.selectExpr("split_part(header, ' ', 1) AS marker", "bases"), args.output)
+    assembly.report_completeness(
+        contigs, genes.selectExpr("split_part(header, ' ', 1) AS marker", "bases"), args.output
+    )
 
 
 @_command("stream", "stream", "arrivals", "output", "--every", "--finish")

@@ -78,7 +78,9 @@ def _place_locally(read: np.ndarray, window: np.ndarray) -> np.ndarray:
     resume = cut + np.maximum(first - second, 0)
     start = np.where(cuts <= cut[:, None], opening[first, rows], np.inf).argmin(axis=1)
     stop = np.where(cuts >= resume[:, None], closing[second, rows], -np.inf).argmax(axis=1)
-    gained = running[first, rows, cut] - running[first, rows, start] + running[second, rows, stop] - running[second, rows, resume]
+    gained = running[first, rows, cut] - running[first, rows, start] + running[second, rows, stop] - running[
+        second, rows, resume
+    ]
     mismatches = (cut - start + stop - resume - gained) // (1 + MISMATCH)
     return np.stack(
         [first - LONGEST_GAP, start, cut - start, second - first, stop - resume, mismatches, totals[rows, route, cut]]

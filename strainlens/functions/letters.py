@@ -40,7 +40,7 @@ class Letters:
 
     def codes(self) -> np.ndarray:
         """Every letter as a base code."""
-        return BASE_CODES[self.data]
+        return np.frombuffer(self.data.tobytes().translate(BASE_CODES.tobytes()), np.uint8)
 
     def per_letter(self, per_row: np.ndarray) -> np.ndarray:
         """Repeat one value per row for each of the row's letters."""
@@ -50,6 +50,12 @@ class Letters:
         """Number the letters of each row, starting at ``first``."""
         return np.arange(len(self.data)) + self.per_letter(first - self.offsets[:-1])
 
+    def cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The texts ``data[start:stop]``."""
+        offsets = np.concatenate([[0], np.cumsum(stops - starts)])
+        data = self.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)]
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
     def row_sums(self, per_letter: np.ndarray) -> np.ndarray:
         """Add up one integer or flag per letter within each row."""
         running = np.concatenate([[0], np.cumsum(per_letter, dtype=np.int64)])
@@ -106,6 +112,21 @@ def count_by_class(keys: np.ndarray, classes: np.ndarray, class_count: int) -> t
     return cell_keys[is_first], counts
 
 
+def count_in_tiles(cells: np.ndarray, tile_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count non-negative ``cells`` that mostly ascend: the tiles that they fall in, and a row of counts for each."""
+    tile_of_cell = cells // tile_size
+    run_firsts = np.flatnonzero(np.diff(tile_of_cell, prepend=-1))
+    tiles, row_of_run = np.unique(tile_of_cell[run_firsts], return_inverse=True)
+    shift = np.repeat((row_of_run - tiles[row_of_run]) * tile_size, np.diff(run_firsts, append=len(cells)))
+    return tiles, np.bincount(cells + shift, minlength=len(tiles) * tile_size).reshape(-1, tile_size)
+
+
+def rows_as_binary(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix as one value."""
+    row_type = pa.binary(matrix.itemsize * matrix.shape[1])
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
+
+
 def presence_matrix(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
     """A matrix with a row per list and a column per sorted value, holding 1 where the list has the value."""
     items, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()

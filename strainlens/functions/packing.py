@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from strainlens.functions.letters import OTHER, Letters
+from strainlens.functions.letters import OTHER, Letters, rows_as_binary
 
 WORD_LETTERS = 32
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,17 +40,24 @@ class Kmers:
         """Integers in alphabetical order for k below 32, and byte strings for k above it."""
         if len(self.words) == 1:
             return pa.array(self.words[0].view(np.int64))
-        packed = pa.py_buffer(np.column_stack(self.words).ravel())
-        return pa.Array.from_buffers(pa.binary(8 * len(self.words)), len(self.starts), [None, packed]).cast(pa.binary())
+        return rows_as_binary(np.column_stack(self.words))
 
     def hashed(self) -> pa.Array:
         """One 64-bit hash per k-mer, for estimates."""
         mixed = self.words[0]
         for word in self.words[1:]:
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * _HASH_MULTIPLIER + word
+            mixed = scrambled(mixed) + word
         return pa.array(mixed.view(np.int64))
 
 
+def scrambled(words: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit words, in which every bit depends on all others."""
+    for _ in range(2):
+        words = (words + _HASH_MULTIPLIER) * _HASH_MULTIPLIER
+        words ^= words >> np.uint64(32)
+    return words
+
+
 def _pack(codes: np.ndarray, starts: np.ndarray, k: int) -> list[np.ndarray]:
     """The ``k`` letters from each start as 64-bit words. Five doublings give the word at every position."""
     words = np.concatenate([codes & 3, np.zeros(WORD_LETTERS, np.uint8)])

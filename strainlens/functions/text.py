@@ -4,9 +4,8 @@ import string
 from collections.abc import Iterable
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_SPACES = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 # A dollar sign is escaped because Spark expands ${...} in SQL text.
 _LITERAL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})

@@ -37,12 +37,14 @@ def _write_reports(figures: DataFrame, text: str, ending: str, output_folder: st
 def report_assembly_metrics(
     contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
 ) -> DataFrame:
-    """Compare assemblies with their references. Writes and returns ``metrics``, with a report each in ``metrics_reports``."""
+    """Compare assemblies with their references. Writes ``metrics``, which is returned, and ``metrics_reports``."""
     figures = compare_with_references(contigs, sample_assemblies, genomes)
     text = assembly.report_text([metric for metric in assembly.HEADERS if metric in figures.columns])
     return _write_reports(figures, text, ".tsv", output_folder, "metrics")
 
 
 def report_completeness(contigs: DataFrame, markers: DataFrame, output_folder: str) -> DataFrame:
-    """Search assemblies for marker genes. Writes and returns ``markers``, with a report each in ``markers_reports``."""
-    return _write_reports(marker_completeness(contigs, markers), completeness.report_text(), ".json", output_folder, "markers")
+    """Search assemblies for marker genes. Writes ``markers``, which is returned, and ``markers_reports``."""
+    return _write_reports(
+        marker_completeness(contigs, markers), completeness.report_text(), ".json", output_folder, "markers"
+    )

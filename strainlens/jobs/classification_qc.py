@@ -59,7 +59,7 @@ class QcTable:
 
 def _find_reports(storage: Storage, report_folder: str, allow_empty: bool) -> DataFrame:
     found = storage.find(report_folder, [REPORT_ENDING], recursive=True, allow_empty=allow_empty)
-    return files.name_keys(found.select("path"))
+    return files.name_keys(found.drop("size_bytes", "modified_at"))
 
 
 def load_reports(

@@ -92,5 +92,7 @@ def update_assembly_qc(
     """Load the table ``<kind>`` and export ``<kind>_sheet`` for each kind, beside a common ``quarantine``."""
     spark, locations = reports.sparkSession, {kind: f"{output_folder}/{kind}" for kind in kinds}
     stored = load_assembly_metrics(reports, sample_species, locations, f"{output_folder}/quarantine")
-    concurrently(spark, *(partial(export_assembly_sheet, spark, table, f"{table}_sheet") for table in locations.values()))
+    concurrently(
+        spark, *(partial(export_assembly_sheet, spark, table, f"{table}_sheet") for table in locations.values())
+    )
     return stored

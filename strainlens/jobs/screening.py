@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from strainlens.conventions import CONTAMINANT_DATABASES, MARKER_DATABASE, TARGET_DATABASE
 from strainlens.functions.text import trimmed
 from strainlens.jobs.classification_qc import QcTable
-from strainlens.operators.catalog.manifests import report_name
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
 from strainlens.operators.reads import quality
 from strainlens.operators.reads.classification import Databases, kmer_index, marker_gene_pairs, taxon_reports
@@ -43,7 +42,9 @@ def load_databases(spark: SparkSession, folder: str) -> Databases:
 
 def check_reads(read_pairs: DataFrame, output_folder: str) -> DataFrame:
     """Write and return the ``read_quality`` summary, with the invalid mates in ``quarantine``."""
-    results = publish(output_folder, quarantine=quality.invalid_mates(read_pairs), read_quality=quality.summary(read_pairs))
+    results = publish(
+        output_folder, quarantine=quality.invalid_mates(read_pairs), read_quality=quality.summary(read_pairs)
+    )
     return results["read_quality"]
 
 
@@ -98,8 +99,7 @@ def reads_to_qc(
     lines = table.due(samples.apply(union_all(concurrently(spark, *screens))))
     for screen in (PRIMARY, MYCO):
         lines = lines.join(_finished(spark, output_folder, screen), "sample_id", "left_semi")
-    lines = derive(lines, path=report_name("sample_id", "db"), taxon=trimmed("name"))
-    table.load(qc_table.qc_rows(profiles.from_clean_lines(lines.where("line_no = 1"), lines)))
+    table.load(qc_table.qc_rows(profiles.from_lines(derive(lines, taxon=trimmed("name"), usable="true"))))
     return table.read()
 
 
@@ -120,5 +120,7 @@ def screen_read_folder(
     """Run one of ``JOBS`` on a folder of paired FASTQ files. Files of finished samples are not opened."""
     run, screens = JOBS[job]
     files = find_read_files(FileSystemStorage(spark), reads_folder, subfolders=subfolders, samples=samples)
-    unfinished = union_all(files.join(_finished(spark, output_folder, screen), "sample_id", "left_anti") for screen in screens)
+    unfinished = union_all(
+        files.join(_finished(spark, output_folder, screen), "sample_id", "left_anti") for screen in screens
+    )
     return run(read_fastq_pairs(unfinished.distinct()), load_databases(spark, databases_folder), output_folder)

@@ -1,19 +1,31 @@
 """What a sample's counted records show: bases per position, insertions and deletions, and variants."""
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strainlens.functions import sam
 from strainlens.functions.dna import BASES, one_byte_letters
-from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, count_by_class, in_slices, runs, with_columns
+from strainlens.functions.letters import (
+    OTHER,
+    PHRED_OFFSET,
+    Letters,
+    count_in_tiles,
+    in_slices,
+    rows_as_binary,
+    run_starts,
+    runs,
+    with_columns,
+)
 from strainlens.functions.sam import Flag
 from strainlens.functions.text import literals, upper_case
-from strainlens.operators.alignments.genome import PIECE_LETTERS, Genome
-from strainlens.operators.relational import derive, summarise
+from strainlens.operators.alignments.genome import PIECE_LETTERS, TILE, Genome
+from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.workspace import checkpointed
 
 SITE = ["sample_id", "contig", "pos"]
@@ -22,6 +34,8 @@ LOWEST_COUNTED_QUALITY = 10
 # An allele is beyond doubt with 80% of at least five reads.
 IS_CLEAR = "(depth >= 5 AND 5 * support >= 4 * depth)"
 
+_SAMPLE_TILE = ["tile", "contig", "sample_id"]
+_TRACK = "xxhash64(sample_id, contig)"
 _COUNT_COLUMNS = {base: f"n_{base.lower()}" for base in BASES}
 
 
@@ -41,35 +55,61 @@ def aligned_blocks(records: DataFrame) -> DataFrame:
     )
 
 
-def base_counts(records: DataFrame) -> DataFrame:
-    """How often each base is seen at each position of each sample, and their sum as ``depth``.
+def pileup(records: DataFrame, genome: Genome) -> DataFrame:
+    """Per sample and covered position: the genome's ``ref_base``, how often each base is seen, and their ``depth``.
 
-    Bases never become rows: each task sorts its blocks by position and counts them batch by batch. Only
-    those counts are shuffled, so depth needs no cap and a deep site costs a row per task.
+    Bases never become rows. Each task counts its reads into one small matrix per genome tile, only those
+    are shuffled, and they are added up as they stream by. Depth therefore needs no cap.
     """
-    blocks = aligned_blocks(records).select(*SITE, "bases", "quals").sortWithinPartitions(SITE)
+    blocks = aligned_blocks(records).select(*SITE, "bases", "quals").sortWithinPartitions(F.expr(_TRACK), *SITE)
+    partial = blocks.mapInArrow(_count_tiles, "sample_id string, contig string, tile int, counts binary")
+    located = partial.join(genome.tiles, ["contig", "tile"]).repartition(*_SAMPLE_TILE)
     columns = _COUNT_COLUMNS.values()
-    partial = blocks.mapInArrow(
-        _count_bases, "sample_id string, contig string, pos int, " + ", ".join(f"{name} bigint" for name in columns)
+    positions = located.sortWithinPartitions(_SAMPLE_TILE).mapInArrow(
+        lambda batches: itertools.starmap(_covered_positions, _sum_tiles(batches)),
+        "sample_id string, contig string, pos int, ref_base string, " + ", ".join(f"{name} bigint" for name in columns),
     )
-    return derive(summarise(partial, SITE, *(f"sum({name}) AS {name}" for name in columns)), depth=" + ".join(columns))
+    return derive(positions, depth=" + ".join(columns))
 
 
-def _count_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "bases"):
-        group_of_row, groups = runs(batch, ["sample_id", "contig"])
+        track_of_row, tracks = runs(batch, ["sample_id", "contig"])
         bases = Letters.of(batch["bases"])
-        sites, codes = bases.positions((group_of_row << 32) + batch["pos"].to_numpy()), bases.codes()
+        places, codes = bases.positions((track_of_row << 32) + batch["pos"].to_numpy() - 1), bases.codes()
         counted = (codes != OTHER) & (Letters.of(batch["quals"]).data >= LOWEST_COUNTED_QUALITY + PHRED_OFFSET)
-        sites, counts = count_by_class(sites[counted], codes[counted], len(BASES))
-        per_base = dict(zip(_COUNT_COLUMNS.values(), counts, strict=True))
-        yield with_columns(groups.take(sites >> 32), pos=sites.astype(np.int32), **per_base)
-
-
-def pileup(records: DataFrame, genome: Genome) -> DataFrame:
-    """``base_counts`` with the genome's letter as ``ref_base``."""
-    return genome.with_letter(base_counts(records)).selectExpr(
-        *SITE, f"{upper_case('letter')} AS ref_base", *_COUNT_COLUMNS.values(), "depth"
+        tiles, counts = count_in_tiles((places * len(BASES) + codes)[counted], TILE * len(BASES))
+        track, tile = np.divmod(tiles, (1 << 32) // TILE)
+        yield with_columns(
+            tracks.take(track), tile=tile.astype(np.int32), counts=rows_as_binary(counts.astype(np.int32))
+        )
+
+
+def _sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Add up the counts of each tile in sorted batches. A batch's last tile waits, since it may go on in the next."""
+    tiles, sums = [], []
+    for batch in in_slices(batches, "counts", 1 << 21):
+        rows = pa.concat_batches([*tiles, batch.drop_columns("counts")])
+        counts = np.concatenate([*sums, Letters.of(batch["counts"]).data.view(np.int32).reshape(len(batch), -1)])
+        starts = np.flatnonzero(run_starts(rows, _SAMPLE_TILE))
+        rows, counts = rows.take(starts), np.add.reduceat(counts, starts, dtype=np.int64)
+        yield rows[:-1], counts[:-1]
+        tiles, sums = [rows[-1:]], [counts[-1:]]
+    yield from zip(tiles, sums, strict=True)
+
+
+def _covered_positions(tiles: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+    by_base = counts.reshape(-1, len(BASES)).T
+    covered = np.flatnonzero(sum(by_base))
+    row, offset = np.divmod(covered, TILE)
+    letters = np.array(tiles["letters"].to_pylist(), f"U{TILE}").view(np.uint32)[covered]
+    alphabet = pa.array(letters).dictionary_encode()
+    capitals = pa.array([chr(letter).upper() for letter in alphabet.dictionary.to_pylist()], pa.string())
+    return with_columns(
+        tiles.select(["sample_id", "contig"]).take(row),
+        pos=(tiles["tile"].to_numpy()[row] * TILE + offset + 1).astype(np.int32),
+        ref_base=capitals.take(alphabet.indices),
+        **{name: seen[covered] for name, seen in zip(_COUNT_COLUMNS.values(), by_base, strict=True)},
     )
 
 
@@ -85,7 +125,9 @@ def indels(records: DataFrame, genome: Genome) -> DataFrame:
 
     Equal events are counted first, so the genome is consulted once per event and not once per read.
     """
-    operations = records.where("contains(cigar, 'I') OR contains(cigar, 'D')").selectExpr("*", f"inline({sam.OPERATIONS})")
+    operations = records.where(
+        "contains(cigar, 'I') OR contains(cigar, 'D')"
+    ).selectExpr("*", f"inline({sam.OPERATIONS})")
     events = summarise(
         operations.where("op IN ('I', 'D') AND after_aligning"),
         [
@@ -108,10 +150,15 @@ def indels(records: DataFrame, genome: Genome) -> DataFrame:
 
 def candidate_variants(records: DataFrame, genome: Genome) -> DataFrame:
     """The substitutions and indels that at least two reads, and more than half of those at the site, show."""
-    piled = checkpointed(pileup(records, genome))
-    gaps = indels(records, genome).where("support >= 2").hint("shuffle_hash").join(piled, SITE, "left")
-    gaps = gaps.selectExpr(*SITE, "ref", "alt", "support", "coalesce(depth, 0) AS depth")
-    return substitutions(piled).unionByName(gaps).where("support >= 2 AND 2 * support > depth")
+    gaps = checkpointed(indels(records, genome).where("support >= 2"))
+    gap_sites = lookup_side(
+        gaps.selectExpr(*SITE, "true AS has_gap").distinct(), "48 + octet_length(sample_id || contig)"
+    )
+    # Nearly all positions agree with the genome. The rest are few enough to be saved for their two uses.
+    disputed = " OR ".join(f"(ref_base != '{base}' AND 2 * {name} > depth)" for base, name in _COUNT_COLUMNS.items())
+    sites = checkpointed(pileup(records, genome).join(gap_sites, SITE, "left").where(f"has_gap OR {disputed}"))
+    gaps = gaps.join(sites, SITE, "left").selectExpr(*SITE, "ref", "alt", "support", "coalesce(depth, 0) AS depth")
+    return substitutions(sites).unionByName(gaps).where("support >= 2 AND 2 * support > depth")
 
 
 def call_variants(
@@ -122,6 +169,9 @@ def call_variants(
     Every read is taken to show the sample's one allele, except at ``error_rate``. A candidate is called
     if it is clear or reaches ``lowest_quality``.
     """
-    log_odds = f"(support - greatest(depth - support, 0)) * {math.log(1 / error_rate - 1)}D - {math.log(1 / prior - 1)}D"
+    per_read, against = math.log(1 / error_rate - 1), math.log(1 / prior - 1)
+    log_odds = f"(support - greatest(depth - support, 0)) * {per_read}D - {against}D"
     quality = f"(greatest({log_odds}, 0) + log1p(exp(-abs({log_odds})))) * {10 / math.log(10)}D"
-    return derive(candidate_variants(records, genome), quality=quality).where(f"{IS_CLEAR} OR quality >= {lowest_quality}")
+    return derive(
+        candidate_variants(records, genome), quality=quality
+    ).where(f"{IS_CLEAR} OR quality >= {lowest_quality}")

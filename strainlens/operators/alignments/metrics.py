@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions import sam
 from strainlens.functions.sam import Flag
-from strainlens.operators.alignments.evidence import base_counts
+from strainlens.operators.alignments.evidence import pileup
+from strainlens.operators.alignments.genome import Genome
 from strainlens.operators.alignments.records import counted_records
 from strainlens.operators.medians import medians
 from strainlens.operators.relational import derive, summarise
@@ -22,13 +23,13 @@ def duplicate_metrics(marked: DataFrame) -> DataFrame:
     return derive(counts, duplicate_rate="try_divide(duplicate_reads, mapped_reads)")
 
 
-def sample_metrics(marked: DataFrame) -> DataFrame:
+def sample_metrics(marked: DataFrame, genome: Genome) -> DataFrame:
     """``duplicate_metrics`` with the median length of properly paired fragments and the coverage."""
     proper = marked.where(
         f"{sam.IS_PRIMARY} AND {sam.lacks(Flag.UNMAPPED | Flag.DUPLICATE)} AND {sam.has(Flag.PROPER_PAIR)} AND tlen > 0"
     )
     coverage = summarise(
-        base_counts(counted_records(marked)),
+        pileup(counted_records(marked), genome),
         ["sample_id"],
         "count(*) AS covered_positions",
         "count_if(depth >= 5) AS positions_5x",

@@ -12,10 +12,6 @@ from strainlens.operators.alignments.evidence import IS_CLEAR, aligned_blocks, p
 from strainlens.operators.alignments.genome import PIECE_LETTERS, TILE, Genome, place_in_tile, tile_of
 from strainlens.operators.relational import derive, lookup_side, summarise
 
-TABLE_SCHEMA = (
-    "sample_id string, reported_quality int, cycle int, observations bigint, mismatches bigint, empirical_quality double"
-)
-
 # Qualities below the first mark no-calls and stay as they are; the second is the highest that text can hold.
 LOWEST_REWRITTEN_QUALITY, HIGHEST_QUALITY = 6, 93
 
@@ -38,7 +34,9 @@ def error_table(records: DataFrame, genome: Genome) -> DataFrame:
     partial = (
         derive(compared, expected=one_byte_letters("expected"))
         .sortWithinPartitions("sample_id")
-        .mapInArrow(_count_errors, "sample_id string, reported_quality int, cycle int, observations bigint, mismatches bigint")
+        .mapInArrow(
+            _count_errors, "sample_id string, reported_quality int, cycle int, observations bigint, mismatches bigint"
+        )
     )
     return summarise(
         partial,
@@ -57,7 +55,7 @@ def _masked_tiles(records: DataFrame, genome: Genome) -> DataFrame:
         f"collect_list({place_in_tile('pos')}) AS places",
     )
     masked = sites.join(genome.tiles, ["contig", "tile"]).selectExpr(
-        "sample_id", "contig", "tile", "aggregate(places, letters, (text, place) -> overlay(text, 'N', place)) AS masked"
+        "sample_id", "contig", "tile", "aggregate(places, letters, (text, at) -> overlay(text, 'N', at)) AS masked"
     )
     return lookup_side(masked, f"{TILE + 80}")
 
@@ -94,7 +92,9 @@ def recalibrate(records: DataFrame, errors: DataFrame) -> DataFrame:
         f"char(least(greatest(int(round({_EMPIRICAL_QUALITY})), 1), {HIGHEST_QUALITY}) + {PHRED_OFFSET}) AS new",
     )
     changes = summarise(measured.where("old != new"), ["sample_id"], "collect_list(struct(old, new)) AS changes")
-    alphabets = changes.selectExpr("sample_id", "array_join(changes.old, '') AS old", "array_join(changes.new, '') AS new")
+    alphabets = changes.selectExpr(
+        "sample_id", "array_join(changes.old, '') AS old", "array_join(changes.new, '') AS new"
+    )
     joined = records.join(lookup_side(alphabets, "256"), "sample_id", "left").fillna("", ["old", "new"])
     rewritten = derive(
         joined, quals="translate(quals, old, new)", changed="length(quals) - length(translate(quals, old, ''))"

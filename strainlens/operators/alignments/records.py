@@ -40,7 +40,9 @@ def mark_duplicates(checked: DataFrame) -> DataFrame:
     copies = lookup_side(_duplicate_templates(checked), "40 + octet_length(sample_id) + octet_length(read_name)")
     joined = checked.join(derive(copies, is_copy="true"), _TEMPLATE, "left")
     bit = Flag.DUPLICATE.value
-    return derive(joined, flag=f"if(is_copy AND {sam.IS_MAPPED}, flag | {bit}, flag & ~{bit})").selectExpr(*checked.columns)
+    return derive(
+        joined, flag=f"if(is_copy AND {sam.IS_MAPPED}, flag | {bit}, flag & ~{bit})"
+    ).selectExpr(*checked.columns)
 
 
 def _templates(checked: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def _templates(checked: DataFrame) -> DataFrame:
     reads = checked.where(f"{sam.IS_PRIMARY} AND {IS_SOUND}").selectExpr(
         *_TEMPLATE, f"concat_ws(':', {start}, length(contig), contig) AS read_end", "quals"
     )
-    scored = reads.withColumn("score", quality_sum("quals", lambda quality: quality * (quality >= LOWEST_SCORED_QUALITY)))
+    scored = reads.withColumn(
+        "score", quality_sum("quals", lambda quality: quality * (quality >= LOWEST_SCORED_QUALITY))
+    )
     return summarise(scored, _TEMPLATE, "sort_array(collect_set(read_end)) AS ends", "sum(score) AS score")
 
 

@@ -19,7 +19,7 @@ from strainlens.functions.letters import presence_matrix
 from strainlens.operators.components import component_roots
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.workspace import checkpointed
+from strainlens.workspace import checkpointed, spread_by
 
 _ALLELE = ["contig", "pos", "alt"]
 _ALLELES_PER_PRODUCT = 1 << 14
@@ -38,11 +38,15 @@ def strain_clusters(substitutions: DataFrame, block_size: int = 256) -> DataFram
     )
     likeness = derive(genotypes, min_hash="array_min(transform(shared, allele -> xxhash64(allele)))")
     genotypes = derive(numbered(likeness, [], ["min_hash", "node"], "block"), block=f"(block - 1) DIV {block_size}")
-    findings = checkpointed(_block_pairs(genotypes).mapInArrow(_compare_blocks, "node string, root string, links bigint"))
+    findings = checkpointed(
+        _block_pairs(genotypes).mapInArrow(_compare_blocks, "node string, root string, links bigint")
+    )
     link_counts = summarise(findings, ["node"], "sum(links) AS links")
     roots = component_roots(findings.select("node", "root"))
     placed = genotypes.join(link_counts, "node", "left").join(roots, "node", "left")
-    placed = placed.selectExpr("genotype", "members", "coalesce(links, 0) AS links", "coalesce(root, node) AS cluster_id")
+    placed = placed.selectExpr(
+        "genotype", "members", "coalesce(links, 0) AS links", "coalesce(root, node) AS cluster_id"
+    )
     placed = checkpointed(placed)
     sizes = summarise(placed, ["cluster_id"], "sum(members) AS cluster_size")
     # Samples of one genotype are not even linked to each other if most of their substitutions are their own.
@@ -75,7 +79,8 @@ def _block_pairs(genotypes: DataFrame) -> DataFrame:
     meeting = rarest.toDF("low", "allele").join(rarest.toDF("high", "allele"), "allele").where("low <= high")
     blocks = summarise(linkable, ["block"], "sort_array(collect_list(struct(node, members, alleles, shared)))")
     pairs = meeting.select("low", "high").distinct()
-    return pairs.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")
+    pairs = pairs.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")
+    return spread_by(pairs, "low", "high")
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

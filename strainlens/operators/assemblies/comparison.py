@@ -96,9 +96,8 @@ def _anchors(contigs: DataFrame, sequences: DataFrame) -> DataFrame:
 
 def _chained_spans(anchors: DataFrame) -> DataFrame:
     """Let each anchor reach the next of its chain, and the outer ones reach the ends of the contig."""
-    joins_next = (
-        f"next.reference = reference AND next.is_reverse = is_reverse AND abs(next.diagonal - diagonal) <= {LONGEST_INDEL}"
-    )
+    joins_next = f"""next.reference = reference AND next.is_reverse = is_reverse
+                     AND abs(next.diagonal - diagonal) <= {LONGEST_INDEL}"""
     neighbours = derive(
         anchors,
         next=f"lead(struct(reference, is_reverse, diagonal, start)) {_ALONG_CONTIG}",

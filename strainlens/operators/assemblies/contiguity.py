@@ -62,7 +62,9 @@ def contig_stats(contigs: DataFrame, references: DataFrame) -> DataFrame:
         "sample_id", "header", "sha2(bases, 256) AS digest", "bigint(length(bases)) AS length", *_LETTER_COUNTS
     )
     lengths = summarise(
-        measured.distinct(), ["sample_id", "length"], "count(*) AS copies", *(f"sum({name}) AS {name}" for name in _COMPOSITION)
+        measured.distinct(), ["sample_id", "length"], "count(*) AS copies", *(
+            f"sum({name}) AS {name}" for name in _COMPOSITION
+        )
     )
     return contiguity(
         lengths.join(references, "sample_id", "left"),

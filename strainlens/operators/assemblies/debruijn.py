@@ -1,143 +1,118 @@
-"""De novo assembly on a de Bruijn graph that is kept as a table.
+"""De novo assembly on a de Bruijn graph that is spread over buckets of a fixed size.
 
-K-mers are counted by aggregation. Two k-mers that overlap in all but one letter meet at a junction,
-and a window over each junction decides which two, if any, continue each other. The paths so defined
-are contracted in passes: every fragment goes to the bucket of one of its junctions and is glued to the
-neighbours that it meets there. Buckets have a fixed size, so a large sample simply has more of them.
+1. Reads are cut where the minimizer of their k-mers changes bucket, and the pieces are shuffled there
+   (Chikhi et al. 2016). All sightings of a k-mer meet, though k-mers never become rows.
+2. In its bucket each k-mer chooses the letter that continues it on either side, if one clearly leads
+   (Chapman et al. 2011). Runs of k-mers that follow each other come out as fragments.
+3. An edge counts if the fragments at both of its ends chose it.
+4. The paths so defined are contracted in passes: a fragment goes to the bucket of one of its edges
+   and is glued to the neighbours that it meets there.
 
-A fragment's ``head`` and ``tail`` are the ids of the junctions at which it continues, or null.
+A large sample simply has more buckets. A fragment's ``head`` and ``tail`` are the ids of its edges, or null.
 """
 
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainlens.functions import unitigs
 from strainlens.functions.dna import normalised, reverse_complement
 from strainlens.operators.relational import derive, lookup_side, summarise, union_all
 from strainlens.operators.sequences import tiles
-from strainlens.workspace import checkpointed, checkpointed_with
+from strainlens.workspace import checkpointed_with, spread_by
 
 WORD_LENGTHS = (21, 33, 55, 77)
 SHORTEST_CONTIG = 200
 
-# What one sighting of a k-mer weighs: with a base of quality 20 or less, in a clean read, in an earlier contig.
-DOUBTFUL_WEIGHT, READ_WEIGHT, CONTIG_WEIGHT = 1, 2, 4
+# A contig of a shorter word length counts as this many reads.
+CONTIG_WEIGHT = 2
 
-# Beyond a single read, other branches of a junction count as errors only if they weigh this many times less.
-DOMINANCE = 5
+# Gluing keeps no arrays per letter, so its buckets may be this many times larger.
+_GLUING_ROOM = 16
 
-_FRAGMENT = pa.schema({"sample_id": pa.string(), "bases": pa.string(), "head": pa.int64(), "tail": pa.int64()})
-_FRAGMENT_DDL = "sample_id string, bases string, head bigint, tail bigint"
+_CONTIG_TILE = 4096
+_BUCKET = ["sample_id", "bucket"]
 _IS_OPEN = "(head IS NOT NULL OR tail IS NOT NULL)"
-_COMPLEMENT = str.maketrans("ACGT", "TGCA")
 
 
-def assemble(reads: DataFrame, word_lengths: Sequence[int] = WORD_LENGTHS, bucket_size: int = 200_000) -> DataFrame:
+def assemble(reads: DataFrame, word_lengths: Sequence[int] = WORD_LENGTHS, bucket_letters: int = 1 << 19) -> DataFrame:
     """The contigs (``sample_id``, ``bases``) of reads with ``bases`` and ``quals``, for ascending odd word lengths.
 
     Short words bridge thin coverage and long ones resolve repeats, so the contigs of each length are
     added to the reads for the next. Branches made by sequencing errors end up too short to be kept.
     """
-    doubts = "if(length(quals) = length(bases), regexp_replace(quals, '[!-5]', '!'), '')"
-    reads = checkpointed(reads.selectExpr("sample_id", f"{normalised('bases')} AS bases", f"{doubts} AS doubts"))
+    reads = reads.where("bases != ''").selectExpr(
+        "sample_id", f"{normalised('bases')} AS bases", "quals", "1 AS weight"
+    )
+    sizes = _bucket_counts(reads, bucket_letters)
     contigs = reads.select("sample_id", "bases").limit(0)
     for k in word_lengths:
-        words = _weighted_kmers(union_all([reads, tiles(contigs, 2 * k, k - 1)]), k)
-        contigs = _contract(_with_junctions(words, k), k, bucket_size).where(f"length(bases) >= {SHORTEST_CONTIG}")
-    return contigs.selectExpr("sample_id", f"least(bases, {reverse_complement('bases')}) AS bases")
+        sequences = union_all([reads, derive(tiles(contigs, _CONTIG_TILE, k), weight=str(CONTIG_WEIGHT))])
+        fragments = _with_agreed_edges(_fragments(sequences.join(sizes, "sample_id"), k), k)
+        contigs = _contract(fragments, k, sizes, bucket_letters).where(f"length(bases) >= {SHORTEST_CONTIG}")
+    return derive(contigs, bases=_canonical("bases"))
+
+
+def _canonical(bases: str) -> str:
+    return f"least({bases}, {reverse_complement(bases)})"
+
 
+def _bucket_counts(sequences: DataFrame, bucket_letters: int) -> DataFrame:
+    counts = summarise(sequences, ["sample_id"], f"ceil(sum(octet_length(bases)) / {bucket_letters}) AS buckets")
+    return lookup_side(counts, "24 + octet_length(sample_id)")
 
-def _weighted_kmers(sequences: DataFrame, k: int) -> DataFrame:
-    """Each sample's canonical k-mers with their summed weight. Sequences without ``doubts`` are contigs."""
-    strands = derive(sequences.where(f"length(bases) >= {k}"), other=reverse_complement("bases"), last=f"length(bases) - {k}")
-    words = strands.selectExpr("*", "explode(sequence(0, last)) AS offset").selectExpr(
+
+def _fragments(sequences: DataFrame, k: int) -> DataFrame:
+    """Equal pieces are added up before they are gathered, so a flood of adapter reads fills no bucket."""
+    padded = sequences.selectExpr(
         "sample_id",
-        f"least(substr(bases, offset + 1, {k}), substr(other, last - offset + 1, {k})) AS bases",
-        f"""CASE WHEN doubts IS NULL THEN {CONTIG_WEIGHT}
-                 WHEN contains(substr(doubts, offset + 1, {k}), '!') THEN {DOUBTFUL_WEIGHT}
-                 ELSE {READ_WEIGHT} END AS weight""",
+        "buckets",
+        "weight",
+        "concat('N', bases, 'N') AS bases",
+        "concat('~', if(octet_length(quals) = length(bases), quals, repeat('~', length(bases))), '~') AS quals",
     )
-    return summarise(words.where("NOT contains(bases, 'N')"), ["sample_id", "bases"], "sum(weight) AS weight")
-
+    pieces = padded.mapInArrow(
+        lambda batches: unitigs.cut_by_bucket(batches, k), "sample_id string, weight int, bucket bigint, bases string"
+    )
+    distinct = summarise(pieces, [*_BUCKET, "bases"], "sum(weight) AS weight")
+    return _per_bucket(distinct, unitigs.choose_continuations, k, "before string, after string")
 
-def _with_junctions(words: DataFrame, k: int) -> DataFrame:
-    """K-mers as fragments. A junction, where at most eight ends meet, joins the dominant k-mer of either side."""
 
-    def overlap(strand: str, start: int) -> str:
-        return f"xxhash64(sample_id, substr({strand}, {start}, {k - 1}))"
+def _per_bucket(rows: DataFrame, step: Callable[[pa.Table, int], pa.Table], k: int, ends: str) -> DataFrame:
+    buckets = spread_by(rows, *_BUCKET).groupBy(_BUCKET)
+    return buckets.applyInArrow(lambda bucket: step(bucket, k), f"sample_id string, bases string, {ends}")
 
-    def dominates(best: str, total: str) -> str:
-        return f"(2 * {best} > {total} AND {total} - {best} <= greatest({READ_WEIGHT}, {best} / {DOMINANCE}))"
 
-    ends = derive(words, other=reverse_complement("bases")).selectExpr(
-        "* EXCEPT (other)",
-        f"""stack(2, true, {overlap("bases", 2)}, {overlap("other", 1)},
-                     false, {overlap("other", 2)}, {overlap("bases", 1)}) AS (is_tail, leaving, entering)""",
-    )
-    ends = derive(ends, junction="least(leaving, entering)", side="int(leaving < entering)")
-    weights = {
-        f"{name}{side}": f"{aggregate}(if(side = {side}, weight, 0)) OVER (PARTITION BY junction, sample_id)"
-        for name, aggregate in (("best", "max"), ("total", "sum"))
-        for side in (0, 1)
-    }
-    joined = derive(ends, **weights).where(
-        f"weight = if(side = 0, best0, best1) AND {dominates('best0', 'total0')} AND {dominates('best1', 'total1')}"
+def _with_agreed_edges(fragments: DataFrame, k: int) -> DataFrame:
+    """An edge is a word of k + 1 letters, which at most two fragment ends can have chosen."""
+    ends = fragments.selectExpr(
+        "sample_id",
+        "bases",
+        f"stack(2, false, before || left(bases, {k}), true, right(bases, {k}) || after) AS (is_tail, word)",
     )
+    # An end that chose nothing has N in its word, which therefore matches no other.
+    ends = derive(ends, edge=f"xxhash64(sample_id, {_canonical('word')})")
+    ends = derive(ends, agreed="count(*) OVER (PARTITION BY edge, sample_id) = 2")
     return summarise(
-        joined,
+        ends,
         ["sample_id", "bases"],
-        "max(junction) FILTER (WHERE NOT is_tail) AS head",
-        "max(junction) FILTER (WHERE is_tail) AS tail",
+        "max(edge) FILTER (WHERE agreed AND NOT is_tail) AS head",
+        "max(edge) FILTER (WHERE agreed AND is_tail) AS tail",
     )
 
 
-def _contract(fragments: DataFrame, k: int, bucket_size: int) -> DataFrame:
-    """Glue fragments until none continues. Even across many buckets, a pass closes about a third of the junctions."""
-
-    def glue(bucket: pa.Table) -> pa.Table:
-        return _glue(bucket, k)
-
-    fragments, finished = checkpointed(fragments), []
+def _contract(fragments: DataFrame, k: int, sizes: DataFrame, bucket_letters: int) -> DataFrame:
+    """Glue fragments until none continues. Even across many buckets, a pass closes about a third of the edges."""
+    finished = []
     while True:
-        sizes = lookup_side(summarise(fragments, ["sample_id"], f"ceil(count(*) / {bucket_size}) AS buckets"), "64")
         draws = ", ".join(f"if({end} IS NULL, NULL, xxhash64({end}, {len(finished)}))" for end in ("head", "tail"))
-        bucketed = derive(fragments.join(sizes, "sample_id"), bucket=f"xxhash64(sample_id, pmod(least({draws}), buckets))")
-        glued = bucketed.groupBy("bucket", "sample_id").applyInArrow(glue, _FRAGMENT_DDL)
+        bucket = f"pmod(coalesce(least({draws}), xxhash64(bases)), ceil(buckets / {_GLUING_ROOM}))"
+        bucketed = derive(fragments.join(sizes, "sample_id"), bucket=bucket)
+        glued = _per_bucket(bucketed, unitigs.glue, k, "head bigint, tail bigint")
         glued, (still_open,) = checkpointed_with(glued, f"count_if({_IS_OPEN})")
         finished.append(glued.where(f"NOT {_IS_OPEN}").select("sample_id", "bases"))
         if not still_open:
             return union_all(finished)
         fragments = glued.where(_IS_OPEN)
-
-
-def _glue(bucket: pa.Table, k: int) -> pa.Table:
-    """Join the fragments of one bucket that share a junction. End ``2 * row`` is a head, ``2 * row + 1`` a tail."""
-    fragments = bucket.sort_by("bases").select(["bases", "head", "tail"]).to_pydict()
-    junctions = list(chain.from_iterable(zip(fragments["head"], fragments["tail"], strict=True)))
-    partner, waiting = {}, {}
-    for end, junction in enumerate(junctions):
-        if junction is not None and waiting.setdefault(junction, end) != end:
-            partner[end], partner[waiting[junction]] = waiting[junction], end
-    unused = dict(enumerate(fragments["bases"]))
-
-    def continuation(end: int) -> tuple[str, int | None]:
-        """The letters that follow an end, read outwards, and the junction after them; none if a circle closed."""
-        letters = []
-        while end in partner and partner[end] // 2 in unused:
-            bases = unused.pop(partner[end] // 2)
-            letters.append(_other_strand(bases[: 1 - k]) if partner[end] % 2 else bases[k - 1 :])
-            end = partner[end] ^ 1
-        return "".join(letters), None if end in partner else junctions[end]
-
-    sample_id, glued = bucket["sample_id"][0].as_py(), []
-    while unused:
-        row, bases = unused.popitem()
-        (after, tail), (before, head) = continuation(2 * row + 1), continuation(2 * row)
-        glued.append({"sample_id": sample_id, "bases": _other_strand(before) + bases + after, "head": head, "tail": tail})
-    return pa.Table.from_pylist(glued, _FRAGMENT)
-
-
-def _other_strand(bases: str) -> str:
-    return bases.translate(_COMPLEMENT)[::-1]
+        sizes = _bucket_counts(fragments, bucket_letters)

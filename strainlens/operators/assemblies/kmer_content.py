@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions.numbers import percent
 from strainlens.operators.assemblies.contiguity import IS_COUNTED
-from strainlens.operators.relational import derive, hinted_by_size, lookup_side, summarise
+from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.operators.sequences import kmers
-from strainlens.workspace import checkpointed_with
 
 
 def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, k: int = 101) -> DataFrame:
     """Exactly how many of its reference's distinct k-mers each assembly has, and how many others.
 
-    The shuffle is keyed by k-mer, so one huge assembly or one popular reference spreads over all tasks.
+    The reference's k-mers are numbered, so those that an assembly shares shrink to bits before the shuffle.
+    That is keyed by k-mer, so one huge assembly or one popular reference spreads over all tasks.
     """
-    references = genomes.where("assembly IS NOT NULL").select("assembly", "bases")
-    reference_kmers = lookup_side(kmers(references, k).distinct(), "48 + octet_length(assembly) + octet_length(kmer)")
-    sizes = summarise(reference_kmers, ["assembly"], "count(*) AS reference_kmers")
-    samples = sample_assemblies.select("sample_id", "assembly").join(sizes, "assembly")
+    references = kmers(genomes.where("assembly IS NOT NULL").select("assembly", "bases"), k).distinct()
+    references = derive(references.sortWithinPartitions("assembly"), number="monotonically_increasing_id()")
+    references = lookup_side(references, "48 + octet_length(assembly) + octet_length(kmer)")
+    sizes = summarise(references, ["assembly"], "count(*) AS reference_kmers")
     counted = contigs.where(IS_COUNTED)
+    samples = sample_assemblies.select("sample_id", "assembly").join(sizes, "assembly")
     samples = lookup_side(samples.join(counted, "sample_id", "left_semi"), "48 + octet_length(sample_id || assembly)")
     seen = kmers(counted.join(samples, "sample_id").select("sample_id", "assembly", "bases"), k)
-    marked = seen.join(derive(reference_kmers, shared="true"), ["assembly", "kmer"], "left").drop("assembly")
-    counts = summarise(marked.distinct(), ["sample_id"], "count(shared) AS shared", "count(*) AS own")
+    words = summarise(
+        seen.join(references, ["assembly", "kmer"], "left"),
+        ["sample_id", "number DIV 64 AS word", "if(number IS NULL, kmer, NULL) AS foreign_kmer"],
+        "bit_or(shiftleft(1L, int(number % 64))) AS bits",
+    )
+    counts = summarise(words, ["sample_id"], "sum(bit_count(bits)) AS shared", "count(foreign_kmer) AS others")
     return samples.join(counts, "sample_id", "left").selectExpr(
         "sample_id",
         "assembly",
         "reference_kmers",
         "coalesce(shared, 0) AS shared_kmers",
-        "coalesce(own - shared, 0) AS foreign_kmers",
+        "coalesce(others, 0) AS foreign_kmers",
         f"{percent('coalesce(shared, 0)', 'reference_kmers')} AS completeness_pct",
     )
 
 
-def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, sketch_size: int = 1000) -> DataFrame:
+def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, sketch_size: int = 500) -> DataFrame:
     """The reference of which each assembly contains the most, and an estimate of that share.
 
     A reference is represented by the ``sketch_size`` k-mers with the smallest hashes (Ondov et al. 2019),
@@ -45,10 +50,11 @@ def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, sket
     sketches = ranked.where(f"place <= {sketch_size}").selectExpr(
         "kmer", "assembly", "count(*) OVER (PARTITION BY assembly) AS sketched"
     )
-    sketches, (size,) = checkpointed_with(sketches, "coalesce(sum(32 + octet_length(assembly)), 0)")
-    lookup = hinted_by_size(sketches, size)
-    seen = kmers(contigs.select("sample_id", "bases"), k).join(lookup, "kmer", "left_semi").distinct()
-    shares = summarise(seen.join(lookup, "kmer"), ["sample_id", "assembly"], "count(*) / max(sketched) AS containment")
+    sketches = lookup_side(sketches, "32 + octet_length(assembly)")
+    seen = kmers(contigs.select("sample_id", "bases"), k).join(sketches, "kmer", "left_semi").distinct()
+    shares = summarise(
+        seen.join(sketches, "kmer"), ["sample_id", "assembly"], "count(*) / max(sketched) AS containment"
+    )
     # An assembly that shares nothing with any sketch is equally far from all references, and gets the first.
     anyway = contigs.where(f"bases RLIKE '[ACGTacgt]{{{k}}}'").selectExpr("sample_id", "0D AS containment")
     anyway = anyway.withColumn("assembly", sketches.selectExpr("min(assembly)").scalar()).where("assembly IS NOT NULL")

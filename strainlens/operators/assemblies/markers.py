@@ -38,7 +38,9 @@ def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
     samples = contigs.select("sample_id").distinct().join(found, "sample_id", "left").fillna(0)
     samples = samples.withColumn("markers", markers.selectExpr("count(DISTINCT marker)").scalar())
     counts = derive(samples, missing_count="markers - complete_count - fragmented_count")
-    shares = derive(counts, **{f"{name}_pct": f"round({percent(f'{name}_count', 'markers')}, 1)" for name in MARKER_CLASSES})
+    shares = derive(
+        counts, **{f"{name}_pct": f"round({percent(f'{name}_count', 'markers')}, 1)" for name in MARKER_CLASSES}
+    )
     return shares.selectExpr("sample_id", "markers", *MEMBERS)
 
 
@@ -61,4 +63,6 @@ def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
     )
     by_diagonal = f"OVER (PARTITION BY {', '.join(track)} ORDER BY diagonal)"
     jumps = derive(diagonals, is_new=f"diagonal - lag(diagonal) {by_diagonal} > {LONGEST_DRIFT}")
-    return summarise(derive(jumps, copy=f"count_if(is_new) {by_diagonal}"), [*track, "copy"], "max(last) - min(first) AS span")
+    return summarise(
+        derive(jumps, copy=f"count_if(is_new) {by_diagonal}"), [*track, "copy"], "max(last) - min(first) AS span"
+    )

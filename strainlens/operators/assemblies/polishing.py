@@ -31,7 +31,9 @@ def polish(contigs: DataFrame, read_pairs: DataFrame) -> DataFrame:
 
 def name_contigs(contigs: DataFrame) -> DataFrame:
     """Number each sample's contigs, which make up one genome, from the longest and give them a FASTA header."""
-    numbered = derive(contigs, contig_no="row_number() OVER (PARTITION BY sample_id ORDER BY length(bases) DESC, bases)")
+    numbered = derive(
+        contigs, contig_no="row_number() OVER (PARTITION BY sample_id ORDER BY length(bases) DESC, bases)"
+    )
     return numbered.selectExpr(
         "sample_id",
         "contig_no",

@@ -24,13 +24,17 @@ def cluster_samples(vectors: DataFrame, clusters: int = 8, starts: int = 4) -> D
     if distinct.limit(clusters + 1).count() > clusters:
         members = _k_means(vectors, clusters, starts)
     else:
-        members = derive(vectors.join(numbered(distinct, [], ["entries"], "number"), "entries"), cluster="int(number - 1)")
+        members = derive(
+            vectors.join(numbered(distinct, [], ["entries"], "number"), "entries"), cluster="int(number - 1)"
+        )
     return _distances_from_means(members.selectExpr("sample_id", "cluster", "posexplode(entries) AS (place, entry)"))
 
 
 def _k_means(vectors: DataFrame, clusters: int, starts: int) -> DataFrame:
     points = _as_sparse_vectors(vectors)
-    runs = [partial(KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit, points) for seed in range(starts)]
+    runs = [
+        partial(KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit, points) for seed in range(starts)
+    ]
     best = min(concurrently(vectors.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return best.transform(points)
 
@@ -46,7 +50,9 @@ def _as_sparse_vectors(vectors: DataFrame) -> DataFrame:
     )
     rows, (size,) = checkpointed_with(rows, "max(element_at(entries, -1).axis) + 1")
     sparse = f"struct(0 AS type, {size} AS size, entries.axis AS indices, entries.weight AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType([StructField("vector", VectorUDT())]))
+    parsed = F.from_json(
+        F.expr(f"to_json(struct({sparse} AS vector))"), StructType([StructField("vector", VectorUDT())])
+    )
     return checkpointed(rows.withColumn("features", parsed["vector"]))
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import derive, summarise
+from strainlens.workspace import spread_by
 
 NOTABLE_SHARE = 0.02
 _REFINING_TAXA = 3
+_FOUND_SCHEMA = "sample_id string, neighbour_id string, similarity double"
 
 
 def nearest_samples(vectors: DataFrame, neighbours: int = 5, block_size: int = 512) -> DataFrame:
@@ -31,11 +33,13 @@ def nearest_samples(vectors: DataFrame, neighbours: int = 5, block_size: int = 5
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, neighbours)
 
-    found = blocks.groupBy("block").applyInArrow(search, "sample_id string, neighbour_id string, similarity double")
+    found = spread_by(blocks, "block").groupBy("block").applyInArrow(search, _FOUND_SCHEMA)
     # A sample is in at most 1 / NOTABLE_SHARE blocks, which bounds its rows here.
     pairs = summarise(found.repartition("sample_id"), ["sample_id", "neighbour_id"], "max(similarity) AS similarity")
     place = "row_number() OVER (PARTITION BY sample_id ORDER BY similarity DESC, neighbour_id)"
-    return pairs.selectExpr("sample_id", f"{place} AS place", "neighbour_id", "similarity").where(f"place <= {neighbours}")
+    return pairs.selectExpr(
+        "sample_id", f"{place} AS place", "neighbour_id", "similarity"
+    ).where(f"place <= {neighbours}")
 
 
 def _search_block(block: pa.Table, neighbours: int) -> pa.Table:
@@ -52,5 +56,9 @@ def _search_block(block: pa.Table, neighbours: int) -> pa.Table:
     rows, places = np.nonzero(np.take_along_axis(similarity, nearest, axis=1))
     columns = nearest[rows, places]
     return pa.table(
-        {"sample_id": samples.take(rows), "neighbour_id": samples.take(columns), "similarity": similarity[rows, columns]}
+        {
+            "sample_id": samples.take(rows),
+            "neighbour_id": samples.take(columns),
+            "similarity": similarity[rows, columns],
+        }
     )

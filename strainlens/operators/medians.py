@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from strainlens.operators.relational import derive, summarise
+from strainlens.operators.relational import derive, summarise, with_keys_present
 
 # Bands are about a tenth of a percent wide, so values up to 10^15 fall into at most 36,000 of them.
 _BAND = "signum(double(value)) * floor(log1p(abs(double(value))) * 1024)"
@@ -18,8 +18,8 @@ def middle_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
     that hold it are put in order. The values keep their type, so decimals stay exact. Keys are not null.
     """
     group = ", ".join(keys)
-    values = frame.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
-    counts = summarise(derive(values, band=_BAND), [*keys, "band", "value"], "count(*) AS copies")
+    values, value_key = derive(frame.selectExpr(*keys, f"{value} AS value"), band=_BAND), [*keys, "band", "value"]
+    counts = summarise(with_keys_present(values, value_key), value_key, "count(*) AS copies")
     bands = summarise(counts, [*keys, "band"], "sum(copies) AS in_band").selectExpr(
         "*",
         f"sum(in_band) OVER (PARTITION BY {group} ORDER BY band) - in_band AS below",

@@ -68,12 +68,13 @@ def with_metrics(reports: DataFrame, metrics: Iterable[str] = HEADERS) -> DataFr
     cells = lines.selectExpr(
         "* EXCEPT (lines)", r"split(get(lines, 0), '\t') AS header", r"split(get(lines, 1), '\t') AS cells"
     )
-    return cells.selectExpr(
+    wanted = f"array({literals(HEADERS[column] for column in metrics)})"
+    picked = cells.selectExpr(
         "* EXCEPT (header, cells)",
-        *(
-            f"nullif(get(cells, int(array_position(header, {literal(HEADERS[column])})) - 1), '') AS {column}"
-            for column in metrics
-        ),
+        f"transform({wanted}, name -> get(cells, int(array_position(header, name)) - 1)) AS picked",
+    )
+    return picked.selectExpr(
+        "* EXCEPT (picked)", *(f"nullif(picked[{place}], '') AS {column}" for place, column in enumerate(metrics))
     )
 
 
@@ -86,9 +87,8 @@ def first_reports(
     quality_reports: DataFrame, kinds: Iterable[str] = KINDS, metrics: Iterable[str] = HEADERS
 ) -> DataFrame:
     """The metrics of the earliest valid report of each sample and kind."""
-    valid = with_metrics(valid_reports(quality_reports, kinds), metrics)
-    first = first_per_key(valid, ["sample_id", "kind"], "written_at", "report_id")
-    return first.selectExpr("sample_id", "kind", *metrics)
+    first = first_per_key(valid_reports(quality_reports, kinds), ["sample_id", "kind"], "written_at", "report_id")
+    return with_metrics(first.select("sample_id", "kind", "content"), metrics)
 
 
 def report_text(metrics: Iterable[str]) -> str:

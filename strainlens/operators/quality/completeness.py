@@ -32,7 +32,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _DECLARED = f"results struct<{', '.join(f'`{member}`: string' for member in MEMBERS.values())}>"
 _RESULTS = f"from_json(content, '{_DECLARED}', {_STRICT}).results"
 
-# A member declared as text gives an object as its JSON. No string may then start with a brace, or it would pass for one.
+# A member declared as text gives an object as its JSON, for which a string that starts with a brace could pass.
 _UNAMBIGUOUS = r"""regexp_replace(content, r'"(?:\{|\\[u]007[bB])', '"_')"""
 
 # Spark's parser ignores whatever follows the first JSON value. The content is therefore parsed as the first

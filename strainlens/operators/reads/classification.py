@@ -57,7 +57,9 @@ def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
         "count(DISTINCT sequence_no) AS sequences",
     )
     for end in ("first", "last"):
-        spans = spans.join(sequences.selectExpr("db", f"sequence_no AS {end}_no", f"ancestors AS {end}"), ["db", f"{end}_no"])
+        spans = spans.join(
+            sequences.selectExpr("db", f"sequence_no AS {end}_no", f"ancestors AS {end}"), ["db", f"{end}_no"]
+        )
     covering = f"if(first_no = last_no, element_at(first, -1), {common_ancestor('first', 'last')})"
     return spans.where("first[0] = last[0]").selectExpr("db", "kmer", f"{covering} AS tax_id", "sequences")
 
@@ -125,9 +127,8 @@ def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str
         "sample_id", "db", "all_pairs", "pairs", "tax_id AS leaf_id", "posexplode_outer(ancestors) AS (depth, tax_id)"
     )
     steps = derive(steps, clade_fragment=f"sum(pairs) OVER (PARTITION BY {report}, tax_id)")
-    steps = derive(
-        steps, route=f"collect_list(struct(-clade_fragment, tax_id)) OVER (PARTITION BY {report}, leaf_id ORDER BY depth)"
-    )
+    downwards = f"OVER (PARTITION BY {report}, leaf_id ORDER BY depth)"
+    steps = derive(steps, route=f"collect_list(struct(-clade_fragment, tax_id)) {downwards}")
     clades = summarise(
         steps,
         ["sample_id", "db", "all_pairs", "tax_id", "depth", "clade_fragment", "route"],

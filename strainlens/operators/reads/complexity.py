@@ -30,8 +30,12 @@ def overrepresented(read_pairs: DataFrame, share: float = 0.001) -> DataFrame:
     reads = mates(read_pairs).where("bases != ''").selectExpr(f"{ascii_upper('bases')} AS sequence")
     sketch = reads.freqItems(["sequence"], share / 2).selectExpr("explode(sequence_freqItems) AS candidate")
     candidates = lookup_side(sketch, "16 + octet_length(candidate)")
-    counts = summarise(reads.join(candidates, F.expr("sequence = candidate"), "left"), ["candidate"], "count(*) AS reads")
-    gathered = counts.selectExpr("collect_list(struct(candidate AS sequence, reads)) AS counts", "sum(reads) AS total_reads")
+    counts = summarise(
+        reads.join(candidates, F.expr("sequence = candidate"), "left"), ["candidate"], "count(*) AS reads"
+    )
+    gathered = counts.selectExpr(
+        "collect_list(struct(candidate AS sequence, reads)) AS counts", "sum(reads) AS total_reads"
+    )
     return gathered.selectExpr("inline(counts)", "total_reads").where(
         f"sequence IS NOT NULL AND reads > {share}BD * total_reads"
     )

@@ -60,7 +60,9 @@ def _extend(known: DataFrame, stretches: DataFrame) -> DataFrame:
 
 def with_descendant_counts(taxon_lineages: DataFrame) -> DataFrame:
     """Lineages with their depth and the number of taxa below each."""
-    below = summarise(taxon_lineages.selectExpr("explode(ancestors) AS tax_id"), ["tax_id"], "count(*) - 1 AS descendants")
+    below = summarise(
+        taxon_lineages.selectExpr("explode(ancestors) AS tax_id"), ["tax_id"], "count(*) - 1 AS descendants"
+    )
     return below.join(taxon_lineages, "tax_id").selectExpr(
         "tax_id", "size(ancestors) - 1 AS depth", "ancestors", "genus_id", "species_id", "descendants"
     )

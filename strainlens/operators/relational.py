@@ -26,6 +26,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_keys_present(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows with a null key ahead of a shuffle that two branches of a plan will share.
+
+    A later join would add this filter to only one of them, and Spark reuses a shuffle only if both are equal.
+    """
+    return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row of each key that comes first in ascending ``order``.
 

@@ -16,21 +16,30 @@ def in_known_databases(report_lines: DataFrame) -> DataFrame:
     return report_lines.where(f"db IN ({literals(DATABASES)})")
 
 
-def usable_lines(report_lines: DataFrame, *columns: str) -> DataFrame:
-    """Each complete line once, with its report, ``line_no`` and the expressions in ``columns``.
+def distinct_lines(report_lines: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of the expressions in ``columns`` within each report.
 
-    These may use ``taxon``, the trimmed name. Copies collapse before the shuffle, which carries only
-    the columns asked for.
+    These may use ``taxon``, the trimmed name, and ``usable``. Copies collapse before the shuffle, which
+    carries only the columns asked for.
     """
-    lines = derive(report_lines.where(USABLE), taxon=trimmed("taxonomy"))
-    return lines.selectExpr(*REPORT_KEY, "line_no", *columns).distinct()
+    lines = derive(report_lines, taxon=trimmed("taxonomy"), usable=f"({USABLE}) IS TRUE")
+    return lines.selectExpr(*REPORT_KEY, *columns).distinct()
 
 
-def chosen_lines(report_lines: DataFrame, *columns: str) -> DataFrame:
-    """The ``usable_lines`` of the one report that counts for each sample and database.
+def usable_lines(report_lines: DataFrame, *columns: str) -> DataFrame:
+    """Each complete line once, with its report, ``line_no`` and ``columns`` as in ``distinct_lines``."""
+    return distinct_lines(report_lines.where(USABLE), "line_no", *columns)
+
+
+def of_chosen_reports(lines: DataFrame, report_lines: DataFrame) -> DataFrame:
+    """Keep the ``lines`` of the one report in ``report_lines`` that counts for each sample and database.
 
     The path is part of the join key, so a sample with very many reports is spread over all tasks, and
     afterwards no sample has more than four files' worth of lines.
     """
-    known = in_known_databases(report_lines)
-    return usable_lines(known, *columns).join(chosen_reports(known), REPORT_KEY, "left_semi")
+    return lines.join(chosen_reports(in_known_databases(report_lines)), REPORT_KEY, "left_semi")
+
+
+def chosen_lines(report_lines: DataFrame, *columns: str) -> DataFrame:
+    """The ``usable_lines`` of the chosen reports."""
+    return of_chosen_reports(usable_lines(report_lines, *columns), report_lines)

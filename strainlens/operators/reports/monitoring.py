@@ -21,11 +21,8 @@ _RUN = f"{run_id('sample_id')} AS run_id"
 def run_summaries(qc: DataFrame) -> DataFrame:
     """Yield, purity, contamination and the need for reanalysis of each sequencing run, from QC rows."""
     faulty = " OR ".join(f"{status} != 'OK'" for status in STATUS_COLUMNS)
-    samples = checkpointed(
-        qc.selectExpr(
-            _RUN, f"{faulty} AS faulty", "total_reads", "isolate95_s", "isolate90_s", "main_taxon_s", "contamination_pct"
-        )
-    )
+    figures = ("total_reads", "isolate95_s", "isolate90_s", "main_taxon_s", "contamination_pct")
+    samples = checkpointed(qc.selectExpr(_RUN, f"{faulty} AS faulty", *figures))
     totals = summarise(
         samples,
         ["run_id"],
@@ -38,7 +35,9 @@ def run_summaries(qc: DataFrame) -> DataFrame:
         "max(contamination_pct) AS max_contamination_pct",
     )
     typical = medians(samples, ["run_id"], "contamination_pct", "median_contamination_pct")
-    return totals.join(typical, "run_id", "left").selectExpr("* EXCEPT (max_contamination_pct)", "max_contamination_pct")
+    return totals.join(typical, "run_id", "left").selectExpr(
+        "* EXCEPT (max_contamination_pct)", "max_contamination_pct"
+    )
 
 
 def top_species_per_run(report_lines: DataFrame, places: int = 5) -> DataFrame:

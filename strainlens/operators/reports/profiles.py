@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from strainlens.conventions import CONTAMINANT_DATABASES, DATABASES, MARKER_DATABASE, TARGET_DATABASE
 from strainlens.functions.numbers import round_half_even
-from strainlens.operators.relational import derive, summarise, union_all
+from strainlens.operators.relational import derive, summarise
 from strainlens.operators.reports import files, loaded
 
 
@@ -43,45 +43,48 @@ UNKNOWN_CONTAMINATION_FACTOR = 0.01
 
 def from_loaded_lines(report_lines: DataFrame, lists: Sequence[TaxonList] = ALL_LISTS) -> DataFrame:
     """Profiles from loaded report lines, using the chosen report of each sample and database."""
-    reports = files.chosen_reports(loaded.in_known_databases(report_lines))
-    return _profiles(reports, loaded.chosen_lines(report_lines, *_line_columns(lists)), lists)
+    lines = loaded.distinct_lines(report_lines, *_line_columns(lists))
+    return _profiles(loaded.of_chosen_reports(lines, report_lines), lists)
 
 
 def from_files(chosen_files: DataFrame) -> DataFrame:
     """Profiles from files with ``content``, at most one per sample and database."""
-    return from_clean_lines(chosen_files, files.accepted_lines(chosen_files))
+    return from_lines(derive(files.parse_lines(chosen_files), usable="fault IS NULL"))
 
 
-def from_clean_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """Profiles from the usable, distinct ``lines`` of ``reports``, at most one per sample and database."""
-    return _profiles(reports, lines.selectExpr(*loaded.REPORT_KEY, "line_no", *_line_columns(ALL_LISTS)), ALL_LISTS)
+def from_lines(lines: DataFrame) -> DataFrame:
+    """Profiles from the distinct lines, ``usable`` or not, of at most one report per sample and database."""
+    return _profiles(lines.selectExpr("sample_id", "db", *_line_columns(ALL_LISTS)), ALL_LISTS)
 
 
 def _line_columns(lists: Sequence[TaxonList]) -> list[str]:
-    """What a profile needs of a line. Ranks and names outside the lists are blanked to keep shuffles small."""
-    listed = " OR ".join(["false", *(entry.condition for entry in lists)])
+    """What a profile needs of a line.
+
+    Most lines have no reads of their own and only show that their report, or a listed rank, is not
+    empty. All else about them is blanked, so they collapse to a few rows before anything is shuffled.
+    """
+    listed = f"usable AND ({' OR '.join(['false', *(entry.condition for entry in lists)])})"
     return [
-        "taxon_fragment",
-        "if(rank_code = 'R', clade_fragment, NULL) AS root_reads",
+        "if(usable AND (taxon_fragment > 0 OR rank_code = 'R'), line_no, NULL) AS line_no",
+        "if(usable, taxon_fragment, NULL) AS taxon_fragment",
+        "if(usable AND rank_code = 'R', clade_fragment, NULL) AS root_reads",
         f"if({listed}, rank_code, NULL) AS rank_code",
-        f"if(({listed}) AND taxon_fragment > 0, taxon, NULL) AS taxon",
+        f"if({listed} AND taxon_fragment > 0, taxon, NULL) AS taxon",
     ]
 
 
-def _profiles(reports: DataFrame, lines: DataFrame, lists: Sequence[TaxonList]) -> DataFrame:
+def _profiles(lines: DataFrame, lists: Sequence[TaxonList]) -> DataFrame:
     # A name that repeats within a rank keeps the count of its last line and the position of its first.
     tallies = summarise(
         lines,
-        [*loaded.REPORT_KEY, "rank_code", "taxon"],
-        "count(*) AS line_count",
+        ["sample_id", "db", "rank_code", "taxon"],
+        "count(taxon_fragment) AS line_count",
         "sum(taxon_fragment) AS direct_reads",
         "min_by(root_reads, if(root_reads IS NULL, NULL, line_no)) AS root_reads",
         "max_by(taxon_fragment, line_no) AS reads",
         "min(line_no) AS first_line",
     )
-    # A tally of no lines for every report tells an empty report from a missing one.
-    present = reports.selectExpr(*loaded.REPORT_KEY, "0L AS line_count")
-    samples = _with_contamination(_gather(union_all([tallies, present]), lists))
+    samples = _with_contamination(_gather(tallies, lists))
     return samples.selectExpr(
         "sample_id",
         "total_reads",

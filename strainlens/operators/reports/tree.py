@@ -1,54 +1,65 @@
 """The taxon tree that a report draws by indenting its lines, and figures that follow its edges."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from strainlens.conventions import TARGET_DATABASE
-from strainlens.functions.letters import run_starts, with_columns
-from strainlens.operators.relational import summarise
-from strainlens.operators.reports.loaded import REPORT_KEY, chosen_lines, usable_lines
+from strainlens.functions.letters import with_columns
+from strainlens.functions.text import trimmed
+from strainlens.operators.relational import derive, lookup_side, summarise, with_keys_present
+from strainlens.operators.reports.loaded import REPORT_KEY, USABLE, of_chosen_reports
+
+# Reports are traced in blocks of 128 line numbers.
+_BLOCK = "shiftright(line_no, 7)"
+_BLOCK_KEY = [*REPORT_KEY, "block"]
+_NO_TRAIL = "slice(lines, 1, 0)"
 
-_INDENT = "length(taxonomy) - length(ltrim(taxonomy)) AS indent"
 
+def _pushed(trail: str) -> str:
+    """The trail of ``line``, given that of the line before it."""
+    return f"concat(filter({trail}, above -> above.indent < line.indent), array(line))"
 
-def with_trails(lines: DataFrame) -> DataFrame:
-    """Add ``trail``: the ``step`` values of a line's ancestors, from the top down, and then its own.
 
-    A line's parent is the nearest earlier line of its report with a smaller ``indent``. Spark sorts the
-    reports and each task streams through its share, holding only one batch and the open ancestors.
+def with_trails(report_lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct usable line with its ``trail``: its ancestors from the top down, then itself.
+
+    Each element has ``line_no`` and ``columns``, which may include the trimmed name ``taxon``. A line's
+    parent is the nearest earlier line with less indentation. Reports are traced in blocks of lines, so
+    their length does not matter: all that a block needs from those before it is the trail they end on.
     """
-    schema = StructType([*lines.schema, StructField("trail", ArrayType(lines.schema["step"].dataType))])
-    in_order = lines.repartition(*REPORT_KEY).sortWithinPartitions(*REPORT_KEY, "line_no")
-    return in_order.mapInArrow(_trace_trails, schema)
-
-
-def _trace_trails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    carried: list[pa.RecordBatch] = []
-    for batch in batches:
-        lines = pa.concat_batches([*carried, batch])
-        indents = lines["indent"].to_numpy().tolist()
-        open_rows, members, offsets = [], [], [0]
-        for row, starts_report in enumerate(run_starts(lines, REPORT_KEY).tolist()):
-            while open_rows and (starts_report or indents[open_rows[-1]] >= indents[row]):
-                open_rows.pop()
-            open_rows.append(row)
-            members += open_rows
-            offsets.append(len(members))
-        trails = pa.ListArray.from_arrays(offsets, lines["step"].take(np.array(members, np.int64)))
-        yield with_columns(lines, trail=trails).slice(len(lines) - len(batch))
-        carried = [lines.take(np.array(open_rows, np.int64))]
+    lines = derive(
+        report_lines.where(USABLE),
+        block=_BLOCK,
+        indent="length(taxonomy) - length(ltrim(taxonomy))",
+        taxon=trimmed("taxonomy"),
+    )
+    blocks = summarise(
+        with_keys_present(lines, _BLOCK_KEY),
+        _BLOCK_KEY,
+        f"sort_array(collect_set(struct({', '.join(['line_no', 'indent', *columns])}))) AS lines",
+    )
+    trails = f"""aggregate(lines, array(coalesce(opening, {_NO_TRAIL})),
+                           (trails, line) -> concat(trails, array({_pushed("element_at(trails, -1)")})))"""
+    long_reports = report_lines.where(f"{_BLOCK} != 0").select(REPORT_KEY).distinct()
+    joined = blocks.join(_opening_trails(blocks.join(long_reports, REPORT_KEY)), _BLOCK_KEY, "left")
+    return joined.selectExpr(*REPORT_KEY, f"explode(slice({trails}, 2, size(lines))) AS trail")
+
+
+def _opening_trails(blocks: DataFrame) -> DataFrame:
+    """For each block but a report's first: the trail of the last line before it."""
+    last_trail = f"aggregate(lines, {_NO_TRAIL}, (trail, line) -> {_pushed('trail')})"
+    earlier = f"PARTITION BY {', '.join(REPORT_KEY)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    leftovers = derive(derive(blocks, lines=last_trail), lines=f"flatten(collect_list(lines) OVER ({earlier}))")
+    return leftovers.where("size(lines) > 0").selectExpr(*_BLOCK_KEY, f"{last_trail} AS opening")
 
 
 def report_trees(report_lines: DataFrame) -> DataFrame:
     """Every usable line of every report with its parent line, depth and lineage of names."""
-    return with_trails(usable_lines(report_lines, _INDENT, "struct(line_no, taxon) AS step")).selectExpr(
+    return with_trails(report_lines, "taxon").selectExpr(
         "path",
-        "line_no",
+        "element_at(trail, -1).line_no AS line_no",
         "sample_id",
         "db",
         "try_element_at(trail, -2).line_no AS parent_line_no",
@@ -59,24 +70,29 @@ def report_trees(report_lines: DataFrame) -> DataFrame:
 
 def inconsistent_clades(report_lines: DataFrame) -> DataFrame:
     """The lines whose clade count is not their direct reads plus their children's clade counts."""
-    lines = usable_lines(report_lines, _INDENT, "line_no AS step", "taxon", "clade_fragment", "taxon_fragment")
+    lines = derive(with_trails(report_lines, "clade_fragment", "taxon_fragment"), own="element_at(trail, -1)")
     # Each line is entered under itself and under its parent, which replaces a self-join by one aggregation.
-    entries = with_trails(lines).selectExpr(
-        *REPORT_KEY,
-        """stack(2, line_no, taxon, clade_fragment, taxon_fragment,
-                    try_element_at(trail, -2), NULL, NULL, clade_fragment) AS (line_no, taxon, stated, part)""",
+    entries = lines.selectExpr(
+        "path",
+        """stack(2, own.line_no, own.clade_fragment, own.taxon_fragment,
+                    try_element_at(trail, -2).line_no, NULL, own.clade_fragment) AS (line_no, stated, part)""",
     )
     balances = summarise(
-        entries.where("line_no IS NOT NULL"),
-        ["line_no", "path", "sample_id", "db"],
-        "max(taxon) AS taxon",
-        "max(stated) AS clade_fragment",
-        "sum(part) AS expected",
-        "count(*) - 1 AS children",
+        entries, ["path", "line_no"], "max(stated) AS stated", "sum(part) AS expected", "count(*) - 1 AS children"
     )
-    return balances.where("clade_fragment != expected").selectExpr(
-        "path", "* EXCEPT (path)", "clade_fragment - expected AS difference"
+    wrong = lookup_side(balances.where("stated != expected"), "48 + octet_length(path)")
+    described = report_lines.join(wrong, ["path", "line_no"]).selectExpr(
+        "path",
+        "line_no",
+        "sample_id",
+        "db",
+        f"{trimmed('taxonomy')} AS taxon",
+        "clade_fragment",
+        "expected",
+        "children",
+        "clade_fragment - expected AS difference",
     )
+    return described.distinct()
 
 
 def redistribute_to_species(report_lines: DataFrame, iterations: int = 20) -> DataFrame:
@@ -86,21 +102,18 @@ def redistribute_to_species(report_lines: DataFrame, iterations: int = 20) -> Da
     to their current estimates. A sample's species, which the taxonomy bounds, are gathered into one
     row, so all iterations run side by side for a whole batch of samples without a shuffle in between.
     """
-    lines = chosen_lines(
-        report_lines.where(f"db = '{TARGET_DATABASE}'"),
-        _INDENT,
-        "struct(line_no, taxon_fragment AS reads, rank_code = 'S' AS is_species) AS step",
-        "taxon",
-        "clade_fragment",
-    )
-    species = with_trails(lines).where(
-        "step.is_species AND clade_fragment > 0 AND array_position(trail.is_species, true) = size(trail)"
+    target_lines = report_lines.where(f"db = '{TARGET_DATABASE}'")
+    lines = with_trails(
+        of_chosen_reports(target_lines, target_lines), "rank_code", "taxon", "clade_fragment", "taxon_fragment"
     )
+    species = derive(
+        lines,
+        own="element_at(trail, -1)",
+        donors="""transform(filter(trail, t -> t.rank_code != 'S' AND t.taxon_fragment > 0),
+                            t -> struct(t.line_no AS line_no, t.taxon_fragment AS reads))""",
+    ).where("own.clade_fragment > 0 AND array_position(trail.rank_code, 'S') = size(trail)")
     samples = summarise(
-        species,
-        ["sample_id"],
-        """collect_list(struct(line_no, taxon, clade_fragment,
-                               filter(trail, s -> NOT s.is_species AND s.reads > 0) AS donors)) AS species""",
+        species, ["sample_id"], "collect_list(struct(own.line_no, own.taxon, own.clade_fragment, donors)) AS species"
     )
     return samples.mapInArrow(
         lambda batches: (_redistribute(batch, iterations) for batch in batches),

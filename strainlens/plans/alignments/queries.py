@@ -37,13 +37,14 @@ def alignment_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mark_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each stored record is a copy of a better-read DNA fragment."""
     marked = job.write_marked(*_tables(spark, tables_dir), scratch_folder(spark, "marked"))
-    return marked.selectExpr("aln_id", "sample_id", f"{sam.has(sam.Flag.DUPLICATE)} AS is_duplicate", "flag AS new_flag")
+    return marked.selectExpr(
+        "aln_id", "sample_id", f"{sam.has(sam.Flag.DUPLICATE)} AS is_duplicate", "flag AS new_flag"
+    )
 
 
 def alignment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapping, duplication, fragment length and coverage per sample."""
-    marked, _ = _marked(spark, tables_dir)
-    return metrics.sample_metrics(marked)
+    return metrics.sample_metrics(*_marked(spark, tables_dir))
 
 
 def allele_pileup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def _load(inbox: DataFrame, folder: str, reopen: tuple[str, ...] = ()) -> DataFr
 
 def _load_twice(spark: SparkSession, tables_dir: str, reopen: tuple[str, ...] = ()) -> job.QcTable:
     """Load the files of the first half-year, and then all files."""
-    inbox, folder = load_spread(spark, tables_dir, "inbox_files"), scratch_folder(spark, "classification-qc")
+    inbox, folder = load_table(spark, tables_dir, "inbox_files"), scratch_folder(spark, "classification-qc")
     _load(inbox.where(f"modified_at < TIMESTAMP '{HALF_YEAR_CLOSE}'"), folder)
     _load(inbox, folder, reopen)
     return job.QcTable(spark, f"{folder}/table")
@@ -53,7 +53,7 @@ def sample_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classification_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The QC table after one load of all report files."""
-    inbox = load_spread(spark, tables_dir, "inbox_files")
+    inbox = load_table(spark, tables_dir, "inbox_files")
     return _load(inbox, scratch_folder(spark, "classification-qc")).drop(*job.LOAD_COLUMNS)
 
 
@@ -70,5 +70,5 @@ def reanalysis_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classification_qc_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells of the laboratory's QC sheet, as read back from the written CSV."""
     folder = scratch_folder(spark, "classification-qc")
-    _load(load_spread(spark, tables_dir, "inbox_files"), folder)
+    _load(load_table(spark, tables_dir, "inbox_files"), folder)
     return job.export_qc_sheet(spark, f"{folder}/table", f"{folder}/sheet")

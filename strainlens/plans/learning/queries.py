@@ -26,7 +26,9 @@ def profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's species as predicted from its marker-gene profile."""
-    rows = examples.species_examples(inputs.marker_profiles(spark, tables_dir), inputs.sample_assemblies(spark, tables_dir))
+    rows = examples.species_examples(
+        inputs.marker_profiles(spark, tables_dir), inputs.sample_assemblies(spark, tables_dir)
+    )
     return models.train_species_model(rows, scratch_folder(spark, "species-model"))
 
 

@@ -21,7 +21,9 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _databases(spark: SparkSession, tables_dir: str) -> classification.Databases:
-    return classification.Databases.build(load_spread(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa"))
+    return classification.Databases.build(
+        load_spread(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
+    )
 
 
 def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,13 +66,17 @@ def read_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def primary_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the human, fungal and marker-gene reports written for each sample."""
     folder = scratch_folder(spark, "screen")
-    return screening.primary_screen(_pairs(spark, tables_dir), _databases(spark, tables_dir), folder).drop("depth", "line_no")
+    return screening.primary_screen(
+        _pairs(spark, tables_dir), _databases(spark, tables_dir), folder
+    ).drop("depth", "line_no")
 
 
 def myco_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the target-family report written for each sample with marker-gene reads."""
     folder = scratch_folder(spark, "screen")
-    return screening.myco_screen(_pairs(spark, tables_dir), _databases(spark, tables_dir), folder).drop("depth", "line_no")
+    return screening.myco_screen(
+        _pairs(spark, tables_dir), _databases(spark, tables_dir), folder
+    ).drop("depth", "line_no")
 
 
 def reads_to_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +89,17 @@ def read_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each long enough read lies on its species' reference genome. SAM files are written on the way."""
     assemblies, genomes = inputs.sample_assemblies(spark, tables_dir), load_spread(spark, tables_dir, "genomes")
     records = align_reads(_pairs(spark, tables_dir), assemblies, genomes, scratch_folder(spark, "sam"))
-    placed = {"contig": "contig", "pos": "pos", "is_reverse": sam.has(sam.Flag.REVERSE), "cigar": "cigar", "edits": "edits"}
+    placed = {
+        "contig": "contig",
+        "pos": "pos",
+        "is_reverse": sam.has(sam.Flag.REVERSE),
+        "cigar": "cigar",
+        "edits": "edits",
+    }
     return records.where(f"length(bases) >= {SHORTEST_READ}").selectExpr(
-        "pair_id", "mate", "sample_id", *(f"if({sam.IS_MAPPED}, {value}, NULL) AS {name}" for name, value in placed.items())
+        "pair_id", "mate", "sample_id", *(
+            f"if({sam.IS_MAPPED}, {value}, NULL) AS {name}" for name, value in placed.items()
+        )
     )
 
 

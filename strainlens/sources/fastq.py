@@ -56,7 +56,8 @@ def _read_file_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         seconds = _read_records(systems, files["mate_path"]) if files["mate_path"] else ()
         for both in zip_longest(firsts, seconds, fillvalue=nothing):
             size = max(map(len, both))
-            padded = [pa.concat_arrays([column, pa.nulls(size - len(mate), pa.string())]) for mate in both for column in mate.columns]
+            columns = [column for mate in both for column in mate.columns]
+            padded = [pa.concat_arrays([column, pa.nulls(size - len(column), pa.string())]) for column in columns]
             yield pa.record_batch([pa.repeat(files["sample_id"], size), *padded], names=_PAIR_COLUMNS)
 
 

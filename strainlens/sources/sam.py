@@ -9,6 +9,11 @@ from strainlens.sources.named_files import write_named_files
 
 SAM_ENDING = ".sam"
 
+_RECORD_LINE = r"""concat_ws('\t',
+    read_name, string(flag), coalesce(contig, '*'), string(coalesce(pos, 0)), string(mapq), coalesce(cigar, '*'),
+    if(mate_contig = contig, '=', coalesce(mate_contig, '*')), string(coalesce(mate_pos, 0)), string(coalesce(tlen, 0)),
+    if(bases != '', bases, '*'), if(bases != '' AND length(quals) = length(bases), quals, '*'), 'RG:Z:' || sample_id)"""
+
 
 def read_sam(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all SAM files under ``folder``, split among tasks by bytes.
@@ -38,7 +43,8 @@ def read_sam(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _required_integer(index: int) -> str:
-    return f"coalesce(try_cast(get(field, {index}) AS int), raise_error('No SAM record in ' || stem || ': ' || field[0]))"
+    failure = "raise_error('No SAM record in ' || stem || ': ' || field[0])"
+    return f"coalesce(try_cast(get(field, {index}) AS int), {failure})"
 
 
 def write_sam(records: DataFrame, sample_contigs: DataFrame, folder: str, records_per_file: int = 2_000_000) -> int:
@@ -48,23 +54,19 @@ def write_sam(records: DataFrame, sample_contigs: DataFrame, folder: str, record
     sample is written as several whole SAM files, ``<sample>.<n>-of-<m>.sam``, that keep mates together.
     """
     sizes = lookup_side(summarise(records, ["sample_id"], f"ceil(count(*) / {records_per_file}) AS parts"), "64")
+    contig_line = r"concat('@SQ\tSN:', contig, '\tLN:', contig_length)"
     header = union_all(
         [
             sizes.selectExpr("sample_id", "1 AS section", r"'@HD\tVN:1.6\tSO:unsorted' AS text"),
-            sample_contigs.selectExpr("sample_id", "2 AS section", r"concat('@SQ\tSN:', contig, '\tLN:', contig_length) AS text"),
+            sample_contigs.selectExpr("sample_id", "2 AS section", f"{contig_line} AS text"),
             sizes.selectExpr("sample_id", "3 AS section", read_group("sample_id", "\t") + " AS text"),
         ]
     )
-    fields = """read_name, string(flag), coalesce(contig, '*'), string(coalesce(pos, 0)), string(mapq),
-        coalesce(cigar, '*'), if(mate_contig = contig, '=', coalesce(mate_contig, '*')), string(coalesce(mate_pos, 0)),
-        string(coalesce(tlen, 0)), if(bases != '', bases, '*'),
-        if(bases != '' AND length(quals) = length(bases), quals, '*'), 'RG:Z:' || sample_id"""
+    body = records.selectExpr("sample_id", "4 AS section", f"{_RECORD_LINE} AS text", "read_name")
     lines = union_all(
         [
             header.join(sizes, "sample_id").selectExpr("*", "explode(sequence(1, parts)) AS part"),
-            records.join(sizes, "sample_id").selectExpr(
-                "sample_id", "4 AS section", rf"concat_ws('\t', {fields}) AS text", "parts", "pmod(xxhash64(read_name), parts) + 1 AS part"
-            ),
+            derive(body.join(sizes, "sample_id"), part="pmod(xxhash64(read_name), parts) + 1"),
         ]
     )
     name = f"concat(sample_id, if(parts > 1, concat('.', part, '-of-', parts), ''), '{SAM_ENDING}')"

@@ -19,7 +19,7 @@ from strainlens.functions.paths import as_folder, in_folder
 from strainlens.functions.text import ends_with
 from strainlens.sources import filesystem
 from strainlens.sources.filesystem import TaskFileSystems
-from strainlens.workspace import checkpointed_with
+from strainlens.workspace import checkpointed_with, spread_by
 
 # The folder that holds every file of a ``TableStorage``.
 EVERYWHERE = ""
@@ -83,11 +83,13 @@ class TableStorage(Storage):
         self._files = files
 
     def listing(self, folder: str, recursive: bool = False) -> DataFrame:
-        return self._files.drop("content").where(in_folder("path", folder, recursive))
+        return self._files.where(in_folder("path", folder, recursive))
 
     def with_content(self, files: DataFrame) -> DataFrame:
+        if "content" in files.columns:
+            return files
         # Compressed text looks small to the planner; the hint keeps contents from being broadcast.
-        return files.hint("shuffle_hash").join(self._files.select("path", "content"), "path")
+        return files.hint("shuffle_hash").join(spread_by(self._files.select("path", "content"), "path"), "path")
 
     def has_folder(self, folder: str) -> bool:
         return not self.listing(folder, recursive=True).isEmpty()
@@ -104,7 +106,7 @@ class FileSystemStorage(Storage):
         levels = []
         while True:
             entries = folders.mapInArrow(_list_folders, f"{schemas.FILE_LISTING}, is_folder boolean")
-            entries, (subfolders,) = checkpointed_with(self._spread(entries), "count_if(is_folder)")
+            entries, (subfolders,) = checkpointed_with(spread_by(entries, "path"), "count_if(is_folder)")
             levels.append(entries.where("NOT is_folder").drop("is_folder"))
             if not (recursive and subfolders):
                 return reduce(DataFrame.unionByName, levels)
@@ -112,7 +114,7 @@ class FileSystemStorage(Storage):
 
     def with_content(self, files: DataFrame) -> DataFrame:
         read_text = F.arrow_udf(_read_texts, "string").asNondeterministic()
-        return self._spread(files).withColumn("content", read_text("path"))
+        return spread_by(files, "path").withColumn("content", read_text("path"))
 
     def has_folder(self, folder: str) -> bool:
         return filesystem.exists(self.spark, self.spelling(folder))
@@ -120,10 +122,6 @@ class FileSystemStorage(Storage):
     def spelling(self, location: str) -> str:
         return filesystem.absolute(self.spark, location)
 
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        """Use every core: a path is a few bytes, but stands for a request to the store."""
-        return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
-
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = TaskFileSystems()

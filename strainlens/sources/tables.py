@@ -1,9 +1,13 @@
 """The laboratory's input tables: one ``<name>.parquet`` each, in a common folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strainlens import schemas
 
+# Reads of one sample are usually stored together. Dealing them out in runs keeps pre-aggregation effective.
+_ROWS_PER_DEAL = {"read_pairs": 128, "alignments": 512}
+
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
@@ -13,9 +17,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table whose rows each unfold into much work, such as whole files or sequences.
 
-    Spark sizes a scan by bytes, so a small table of this kind would occupy one or two cores. It is
-    spread by its unique first column. A table with more splits than cores is not shuffled.
+    Spark sizes a scan by bytes, so a small table of this kind would occupy one or two cores; it is dealt
+    out to all of them. A table with more splits than cores is not shuffled.
     """
     table = load_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores else table
+    if table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_ROWS_PER_DEAL.get(name, 1)}"))

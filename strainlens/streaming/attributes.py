@@ -10,7 +10,7 @@ from strainlens.workspace import checkpointed
 
 
 class AttributeStream(StreamJob):
-    """Merges each batch into the tables ``settings`` and ``activity``. A late update sets only what no newer one has."""
+    """Merges each batch into the tables ``settings`` and ``activity``. A late update yields to newer ones."""
 
     schema = schemas.ATTR_UPDATES
     time_column = "updated_at"

@@ -46,7 +46,9 @@ class ClassificationQcStream(HoldingJob):
         status = f"""CASE WHEN unix_micros(released_at) >= {clock} THEN '{WAITING}'
                           WHEN modified_at <= released_at THEN 'RELEASED'
                           ELSE 'LATE' END"""
-        return rows.join(releases, "sample_id", "left").selectExpr(*rows.columns, "gate", "released_at", f"{status} AS status")
+        return rows.join(releases, "sample_id", "left").selectExpr(
+            *rows.columns, "gate", "released_at", f"{status} AS status"
+        )
 
     def outputs(self, ledger: DataFrame, token: str) -> list[Write]:
         released = ledger.where("status = 'RELEASED'")

@@ -24,7 +24,9 @@ class MatePairingStream(HoldingJob):
     ledger_schema = f"{decision_schema}, modified_at timestamp"
     patience = timedelta(hours=1)
 
-    def __init__(self, spark: SparkSession, arrival_folder: str, output_folder: str, reads_folder: str = READS_FOLDER) -> None:
+    def __init__(
+        self, spark: SparkSession, arrival_folder: str, output_folder: str, reads_folder: str = READS_FOLDER
+    ) -> None:
         super().__init__(spark, arrival_folder, output_folder)
         self.reads_folder = reads_folder
 
@@ -34,13 +36,14 @@ class MatePairingStream(HoldingJob):
 
     def decide(self, rows: DataFrame, clock: str) -> DataFrame:
         pair = f"OVER (PARTITION BY regexp_replace(path, {_MATE_DIGIT}, ''))"
+        deadline = later_by(f"min(modified_at) {pair}", self.patience)
         files = derive(
             rows,
             is_first=f"regexp_extract(path, {_MATE_DIGIT}, 0) = '1'",
             overdue_at=later_by("modified_at", self.patience),
             second_path=f"max(path) {pair}",
             landed_at=f"max(modified_at) {pair}",
-            paired=f"count(*) {pair} = 2 AND max(modified_at) {pair} <= {later_by(f'min(modified_at) {pair}', self.patience)}",
+            paired=f"count(*) {pair} = 2 AND max(modified_at) {pair} <= {deadline}",
         )
         return files.where("is_first OR NOT paired").selectExpr(
             "path",

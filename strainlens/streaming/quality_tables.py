@@ -29,7 +29,7 @@ def _earliest_valid(tallies: DataFrame) -> DataFrame:
 
 
 class QualityTablesStream(StreamJob):
-    """One table per kind of report, and a ``quarantine``. There is no watermark, so no copy is ever too late to be noticed."""
+    """One table per kind of report, and a ``quarantine``. Without a watermark, a copy is noticed however late."""
 
     schema = schemas.QUALITY_REPORTS
     time_column = "written_at"

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Using the cluster: intermediate results in its shared folder, where they outlive any executor, and all its cores."""
 
 import atexit
 import shutil
@@ -53,6 +53,16 @@ def checkpointed_with(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, li
     return saved, [figures[name] for name in named]
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over at least all cores, for rows that are small but each cause much work.
+
+    Adaptive execution judges by bytes and would merge such partitions; it leaves a stated number alone.
+    """
+    spark = frame.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(usual, spark.sparkContext.defaultParallelism), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     checkpoint_folder(spark)

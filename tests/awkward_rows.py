@@ -57,7 +57,16 @@ def _report_lines(rng):
 def _report_text(rng, db):
     lines = []
     for clade, direct, rank, name in _report_fields(rng, db):
-        fields = [rng.choice([" 1.50", "7", "5.", ".5", "1e3", ""]), str(clade), f" {direct}", "1", "2", rank, "9", name]
+        fields = [
+            rng.choice([" 1.50", "7", "5.", ".5", "1e3", ""]),
+            str(clade),
+            f" {direct}",
+            "1",
+            "2",
+            rank,
+            "9",
+            name,
+        ]
         if rng.random() < 0.15:
             fields[rng.randrange(7)] = rng.choice(["", "-1", "+1", "٣", "1" * 16, "x\ty", f"{NO_BREAK_SPACE}007\r"])
         lines.append(rng.choice(["", "", "", "\n", " \n"]) + "\t".join(fields))
@@ -68,10 +77,18 @@ def _inbox_files(rng):
     for number in range(40):
         start = rng.choice([0, 115, 118])
         for copy, db in enumerate([*rng.sample(DATABASES, rng.choice([3, 4, 4, 4])), rng.choice(DATABASES)]):
-            path = f"/odd/human_{rng.randrange(9)}{copy}/IN{number % 3}_{number}{rng.choice(['', '_L1', '_'])}_{db}.kreport"
+            folder, lane = f"/odd/human_{rng.randrange(9)}{copy}", rng.choice(["", "_L1", "_"])
+            path = f"{folder}/IN{number % 3}_{number}{lane}_{db}.kreport"
             time = at(start + rng.choice([0, 0, 0, 3, 7]), microseconds=rng.choice([0, 0, 1]))
             yield path, time, None if rng.random() < 0.05 else _report_text(rng, db)
-    for name in ["a.kreport", "a_human.kreport", "_b_human.kreport", "a__human.kreport", "a_b_Human.kreport", ".kreport"]:
+    for name in [
+        "a.kreport",
+        "a_human.kreport",
+        "_b_human.kreport",
+        "a__human.kreport",
+        "a_b_Human.kreport",
+        ".kreport",
+    ]:
         yield f"/odd/{name}", at(), "text"
     yield "no_folder_myco.kreport", at(), _report_text(rng, "myco")
     yield "/odd/IN0.include", at(), "IN0_3,IN0_\r\n6, IN0_9,,IN1_1,IN0_12"
@@ -79,7 +96,19 @@ def _inbox_files(rng):
     yield "/odd/IN1.include", at(), ",\n"
     yield "/odd/IN2.exclude", at(), None
     keys = ["ODD0_3", " ODD1_4 ", "ODD2_5", "new", "#ODD0_6", ""]
-    parts = ["Aa_bb:", " Aa_bb :", "aa_bb:", ":", "- A1", "  - A2:", "-", "-A3", f"-  {WIDE_SPACE}A4", "# Aa_cc:", "a: b"]
+    parts = [
+        "Aa_bb:",
+        " Aa_bb :",
+        "aa_bb:",
+        ":",
+        "- A1",
+        "  - A2:",
+        "-",
+        "-A3",
+        f"-  {WIDE_SPACE}A4",
+        "# Aa_cc:",
+        "a: b",
+    ]
     for number in range(6):
         entries = [rng.choice(keys) + rng.choice([": Aa_bb", ":", ": a: b ", " Aa_cc", ":'Aa_cc'"]) for _ in range(6)]
         yield f"/odd/{number}.labels.yaml", at(number % 2), "\r\n".join(entries)
@@ -97,7 +126,11 @@ def _quality_reports(rng):
             content = rng.choice([*[whole] * 6, whole[:-1], f"{whole}x", f"[{whole}]", '{"results": []}', "{}"])
         else:
             header = rng.choices(["N50", "# contigs", "Total length", "GC (%)", "Genome fraction (%)", "n50"], k=8)
-            lines = [header, [""], *(rng.choices(cells, k=rng.choice([5, 8, 9])) for _ in range(rng.choice([0, 1, 1, 2])))]
+            lines = [
+                header,
+                [""],
+                *(rng.choices(cells, k=rng.choice([5, 8, 9])) for _ in range(rng.choice([0, 1, 1, 2]))),
+            ]
             content = rng.choice(["\n", "\r\n"]).join(map("\t".join, lines))
         specimen = rng.randrange(70)
         row = (10**6 + number, f"ODD{specimen % 3}_{specimen}", kind, at(rng.randrange(3)), content)
@@ -120,9 +153,25 @@ def _file_listing(rng):
         lane, ending = rng.choice(["", "", "", ".v2", "_L1"]), rng.choice([".fq.gz", ".fq.gz", ".fastq.gz", ".FQ.gz"])
         paths |= {f"/lab/fq/{folder}{sample}{lane}{mate}{ending}" for mate in ("_1", "_2", "_R1") if rng.random() < 0.8}
         paths |= {f"/lab/fasta/{sample}{rng.choice(['', '_r2', '.old'])}.fasta", f"/lab/vcf/{sample}_ploidy.vcf"}
-    paths |= {"/lab/fq/x1.fq.gz", "/lab/fq/a.b_1.fq.gz", "/lab/fq/_1.fq.gz", "/lab/fqx/a_b_1.fq.gz", "/lab/fasta/x.fasta"}
+    paths |= {
+        "/lab/fq/x1.fq.gz",
+        "/lab/fq/a.b_1.fq.gz",
+        "/lab/fq/_1.fq.gz",
+        "/lab/fqx/a_b_1.fq.gz",
+        "/lab/fasta/x.fasta",
+    }
     paths |= {f"/ref/store/{name}" for name in ["xA.11.fna", "AX1.fna", ".A.1.fna", "old/A.1.fna", "*菌.fna", "T+1.fna"]}
-    working = ["A.1.fna", "A.1.fna.64.bwt", "A.1.fa", ".b.fa", ".b.fasta.bwt", "xb.fa.bwt", "b.fa", "sub/c.fa", "T+1.txt"]
+    working = [
+        "A.1.fna",
+        "A.1.fna.64.bwt",
+        "A.1.fa",
+        ".b.fa",
+        ".b.fasta.bwt",
+        "xb.fa.bwt",
+        "b.fa",
+        "sub/c.fa",
+        "T+1.txt",
+    ]
     paths |= {f"/ref/indexed/{name}" for name in working}
     times = [at(), at(hours=1), at(hours=1, microseconds=1), at(100)]
     return [(path, rng.choice([0, 5, 5]), rng.choice(times)) for path in sorted(paths)]
@@ -142,10 +191,18 @@ def _genomes(rng):
     shared, marker = dna(rng, 150), dna(rng, 120)
     chromosome = shared + marker + dna(rng, 300).lower() + "NNé" + dna(rng, 400)
     rows = [("odd 1", "myco", 903, "A.1", chromosome), ("odd:2", "myco", 905, "A.1", dna(rng, 300))]
-    rows += [("odd3", "myco", 904, None, other_strand(shared) + dna(rng, 200)), ("odd4", "myco", 911, None, marker[:50])]
+    rows += [
+        ("odd3", "myco", 904, None, other_strand(shared) + dna(rng, 200)),
+        ("odd4", "myco", 911, None, marker[:50]),
+    ]
     rows += [("odd5", "16S", 903, None, marker), ("odd6", "16S", 911, None, dna(rng, 90))]
     rows += [("odd7", "human", 1019, None, dna(rng, 200)), ("odd8", "fungi", 904, None, dna(rng, 200))]
-    return [*rows, ("odd9", "fungi", 920, None, dna(rng, 90)), ("odd10", "extra", 903, "T+1", ""), ("odd11", "myco", 930, None, "ACGT")]
+    return [
+        *rows,
+        ("odd9", "fungi", 920, None, dna(rng, 90)),
+        ("odd10", "extra", 903, "T+1", ""),
+        ("odd11", "myco", 930, None, "ACGT"),
+    ]
 
 
 def _read_pairs(rng, genomes):
@@ -155,7 +212,9 @@ def _read_pairs(rng, genomes):
         piece = bases[start : start + rng.choice([30, 31, 32, 32, 60, 150])]
         return rng.choice([piece, piece.lower(), other_strand(piece), other_strand(piece), None, "g" * 40])
 
-    for row in read_pair_rows({name: [(read(), read()) for _ in range(70)] for name in ("SEQ_0", "SEQ_1", "a/b")}, 10**6):
+    for row in read_pair_rows(
+        {name: [(read(), read()) for _ in range(70)] for name in ("SEQ_0", "SEQ_1", "a/b")}, 10**6
+    ):
         quals = "".join(rng.choices("!+5>?~", k=len(row[3] or "")))
         yield *row[:4], rng.choice([*[quals] * 6, None, quals[1:], f" {quals[1:]}"]), *row[5:]
     yield -5, "no reads", "none", None, None, "", ""
@@ -191,7 +250,16 @@ def _alignments(rng, genomes):
 
 def _contigs(rng, genomes):
     chromosome = genomes[0][4]
-    pieces = [chromosome, other_strand(chromosome[:500]), chromosome[:499], "N" * 500, dna(rng, 500), dna(rng, 9000), "", None]
+    pieces = [
+        chromosome,
+        other_strand(chromosome[:500]),
+        chromosome[:499],
+        "N" * 500,
+        dna(rng, 500),
+        dna(rng, 9000),
+        "",
+        None,
+    ]
     for number in range(30):
         yield 10**6 + number, f"SEQ_{rng.choice([0, 1, 7])}", rng.choice("ab"), rng.choice(pieces)
     yield 2 * 10**6, "SEQ_2", "only unknown letters", "n" * 600

@@ -35,7 +35,9 @@ def test_sorted_records_are_numbered_and_can_be_fetched_by_range(spark, cluster_
 
 def test_variant_calling_writes_every_output_once(spark, tmp_path):
     genome, strain = "ACGTACGTTGCAACCGGTTA", "ACGTACGTTACAACCGGTTA"
-    reads = [("R_1", f"r{pos}", pos, "10M") for pos in range(1, 6)] + [("R_1", "twin", 1, "10M"), ("R_2", "bad", 1, "9M")]
+    reads = [
+        ("R_1", f"r{pos}", pos, "10M") for pos in range(1, 6)
+    ] + [("R_1", "twin", 1, "10M"), ("R_2", "bad", 1, "9M")]
     rows = [
         (number, sample, name, 0, "c", pos, 60, cigar, None, None, 0, strain[pos - 1 : pos + 9], "F" * 10)
         for number, (sample, name, pos, cigar) in enumerate(reads)

@@ -53,7 +53,9 @@ def test_a_sample_split_over_many_buckets_gives_the_same_contigs():
     rng = random.Random(3)
     line, circle = dna(rng, 900), dna(rng, 300)
     reads = mates(read_pairs(R_1=tiling_mates(line, 30) + tiling_mates(circle * 3, 30)))
-    (opened,), (whole,) = sorted(tuples(assemble(reads, [21], bucket_size=150), "bases"), key=lambda row: len(row[0]))
+    (opened,), (whole,) = sorted(
+        tuples(assemble(reads, [21], bucket_letters=100), "bases"), key=lambda row: len(row[0])
+    )
     assert whole == canonical(line)
     assert len(opened) == 320 and (opened in circle * 3 or other_strand(opened) in circle * 3)
 
@@ -80,9 +82,24 @@ def test_comparison_finds_the_planted_faults(storage, tmp_path):
         "R_foreign": [dna(rng, 800)],
     }
     expected = {
-        "R_whole": {"n_contigs": 2, "genome_fraction_pct": 100, "duplication_ratio": 1, "nga50": 9000, "n_misassemblies": 0},
-        "R_edited": {"n_mismatches_per_100_kbp": 3e5 / 2001, "n_indels_per_100_kbp": 2e5 / 2001, "genome_fraction_pct": 20},
-        "R_misjoined": {"n_misassemblies": 3, "n_misassembled_contigs": 2, "misassembled_contigs_length": 3800, "la50": 2},
+        "R_whole": {
+            "n_contigs": 2,
+            "genome_fraction_pct": 100,
+            "duplication_ratio": 1,
+            "nga50": 9000,
+            "n_misassemblies": 0,
+        },
+        "R_edited": {
+            "n_mismatches_per_100_kbp": 3e5 / 2001,
+            "n_indels_per_100_kbp": 2e5 / 2001,
+            "genome_fraction_pct": 20,
+        },
+        "R_misjoined": {
+            "n_misassemblies": 3,
+            "n_misassembled_contigs": 2,
+            "misassembled_contigs_length": 3800,
+            "la50": 2,
+        },
         "R_doubled": {"duplication_ratio": 2, "unaligned_length": 700, "n_mismatches_per_100_kbp": 0, "nga50": None},
         "R_repeat": {"total_aligned_length": 600, "n_misassemblies": 0},
         "R_foreign": {"genome_fraction_pct": 0, "unaligned_length": 800, "na50": None, "n50": 800},
@@ -109,9 +126,14 @@ def test_marker_genes_are_counted_as_single_multiple_fragmented_or_missing(stora
     markers = [*((f"gene{number}", bases) for number, bases in enumerate(genes)), ("gene1", variant)]
     shortened = substituted(genes[0][:200], 90) + genes[0][206:]
     chromosome = shortened + dna(rng, 200) + other_strand(variant) + genes[2] + dna(rng, 100) + genes[2]
-    assemblies = contigs(R_1=[chromosome, chromosome, genes[3][:200], genes[3][200:], genes[4][:60]], R_2=[None, "N" * 99])
+    assemblies = contigs(
+        R_1=[chromosome, chromosome, genes[3][:200], genes[3][200:], genes[4][:60]], R_2=[None, "N" * 99]
+    )
     counted = job.report_completeness(assemblies, frame("marker string, bases string", markers), str(tmp_path))
     counts = [f"{name}_count" for name in completeness.MARKER_CLASSES]
-    assert tuples(counted, "sample_id", "complete_pct", *counts) == [("R_1", 60.0, 3, 2, 1, 1, 1), ("R_2", 0.0, 0, 0, 0, 0, 5)]
+    assert tuples(counted, "sample_id", "complete_pct", *counts) == [
+        ("R_1", 60.0, 3, 2, 1, 1, 1),
+        ("R_2", 0.0, 0, 0, 0, 0, 5),
+    ]
     loaded = completeness.first_reports(read_report_folder(storage, f"{tmp_path}/markers_reports", completeness.KIND))
     assert tuples(loaded) == in_order(tuples(counted.drop("markers")))

@@ -46,7 +46,15 @@ def test_a_hot_group_is_sorted_by_many_tasks():
 def test_medians_are_exact():
     rng = random.Random(2)
     values = [rng.choice([rng.gauss(0, 1), rng.gauss(5e6, 1), 0.0, 7.0, None]) for _ in range(1500)]
-    rows = [*hot_rows(values), ("one", -3.0), ("far", -1e12), ("far", 1e15), ("near", 1.0), ("near", 1.00001), ("no", None)]
+    rows = [
+        *hot_rows(values),
+        ("one", -3.0),
+        ("far", -1e12),
+        ("far", 1e15),
+        ("near", 1.0),
+        ("near", 1.00001),
+        ("no", None),
+    ]
     expected = [(key, statistics.median(group)) for key, group in by_key(rows).items()]
     assert_same_rows(tuples(medians(frame("key string, x double", rows), ["key"], "x", "median")), expected)
 

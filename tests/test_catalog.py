@@ -56,16 +56,25 @@ def test_one_section_of_a_reference_list_must_exist(storage, tmp_path):
 def test_merging_the_same_labels_again_changes_nothing(lists, tmp_path):
     initial = frame("sample_id string, species string", [("R_0", "Aa_bb"), ("R_1", "Aa_bb"), ("R_4", "Aa_bb")])
     first, second = (bookkeeping.merge_label_entries(lists["labels"], f"{tmp_path}/labels", initial) for _ in range(2))
-    assert [outcome for _, outcome in tuples(first, "sample_id", "outcome")] == ["KEPT", "KEPT", "INSERTED", "INSERTED", "UPDATED"]
+    assert [
+        outcome for _, outcome in tuples(first, "sample_id", "outcome")
+    ] == ["KEPT", "KEPT", "INSERTED", "INSERTED", "UPDATED"]
     assert tuples(second, "sample_id", "species", "outcome") == tuples(first, "sample_id", "species", "'KEPT'")
 
 
 def test_references_resolve_with_rejects_and_genome_problems(spark, storage, lists, tmp_path):
     genomes = write_files(tmp_path / "genomes", {"GCF_1.3_ASM1v1_genomic.fna": ""})
-    resolved = references.resolve_references(**lists, storage=storage, genome_folder=genomes, output_folder=str(tmp_path))
-    assert tuples(resolved, "sample_id", "reported_species", "fasta_count") == [("R_1", "Aa_twin", 1), ("R_2", "Aa_cc", 0)]
+    resolved = references.resolve_references(
+        **lists, storage=storage, genome_folder=genomes, output_folder=str(tmp_path)
+    )
+    assert tuples(
+        resolved, "sample_id", "reported_species", "fasta_count"
+    ) == [("R_1", "Aa_twin", 1), ("R_2", "Aa_cc", 0)]
     rejects = StoredTable(spark, f"{tmp_path}/unresolved_labels").read()
-    assert tuples(rejects, "sample_id", "reason", "suggestion") == [("R_3", "MISSPELT", "Aa_bb"), ("R_4", "NO_LABEL", None)]
+    assert tuples(rejects, "sample_id", "reason", "suggestion") == [
+        ("R_3", "MISSPELT", "Aa_bb"),
+        ("R_4", "NO_LABEL", None),
+    ]
     assert tuples(StoredTable(spark, f"{tmp_path}/genome_problems").read(), "sample_id") == [("R_2",)]
 
 
@@ -87,7 +96,9 @@ def test_the_genome_check_lists_work_until_none_is_left(storage, lists, tmp_path
     with pytest.raises(ValueError):
         check([], lists["species_refs"].limit(0))
     with pytest.raises(FileNotFoundError):
-        references.check_genome_folder(storage, f"{tmp_path}/absent", archive, lists["species_refs"], f"{tmp_path}/work")
+        references.check_genome_folder(
+            storage, f"{tmp_path}/absent", archive, lists["species_refs"], f"{tmp_path}/work"
+        )
 
 
 def test_the_read_manifest_honours_subfolders_and_sample_lists(spark, storage, tmp_path):
@@ -95,7 +106,9 @@ def test_the_read_manifest_honours_subfolders_and_sample_lists(spark, storage, t
     reads = write_files(tmp_path / "fq", dict.fromkeys(names, ""))
 
     def samples(**options):
-        return tuples(manifests.write_read_manifest(storage, reads, f"{tmp_path}/out", **options), "sample_id", "paired")
+        return tuples(
+            manifests.write_read_manifest(storage, reads, f"{tmp_path}/out", **options), "sample_id", "paired"
+        )
 
     assert samples(subfolders=False) == [("R_1", True), ("R_11", False)]
     assert samples(samples=SampleFilter(include=["R_1", "R_2"], exclude=["R_1"])) == [("R_2", False)]

@@ -37,13 +37,20 @@ SPECIMENS = {
     "empty": {"human": "", "myco": "not\ta\treport\n"},
     "zerofirst": {"human": contaminant_report(0, 0), "fungi": contaminant_report(500, 0)},
     "noreads": dict.fromkeys(("human", "fungi", "myco", "16S"), contaminant_report(0, 0)),
-    "repeat": {"myco": report((5, 5, "S", "avium"), (3, 3, "S", "kansasii"), (2, 2, "S", "avium"), (0, 0, "S", "avium"))},
+    "repeat": {
+        "myco": report((5, 5, "S", "avium"), (3, 3, "S", "kansasii"), (2, 2, "S", "avium"), (0, 0, "S", "avium"))
+    },
     "zerorank": {"16S": report((9, 0, "S", "avium")), "myco": report((9, 0, "S", "avium"))},
 }
 
 
 def specimen_files():
-    usual = {"human": contaminant_report(1000, 0), "fungi": contaminant_report(1000, 0), "myco": SOLE_TAXON, "16S": SOLE_TAXON}
+    usual = {
+        "human": contaminant_report(1000, 0),
+        "fungi": contaminant_report(1000, 0),
+        "myco": SOLE_TAXON,
+        "16S": SOLE_TAXON,
+    }
     files = {
         f"human_batch/RUN1_{specimen}_{db}.kreport": text
         for specimen, reports in SPECIMENS.items()
@@ -80,7 +87,13 @@ EXPECTED = {
         "list_16s": None,
         "s16_status": "MISSING_REPORT",
     },
-    "1": {"main_taxon_s": 'NA "x", y', "main_taxon_g1": None, "isolate90_g1": False, "list_g1": None, "myco_status": "OK"},
+    "1": {
+        "main_taxon_s": 'NA "x", y',
+        "main_taxon_g1": None,
+        "isolate90_g1": False,
+        "list_g1": None,
+        "myco_status": "OK",
+    },
     "four": {"isolate95_s": True, "isolate90_s": True},
     "five": {"isolate95_s": False, "isolate90_s": True},
     "ten": {"isolate95_s": False, "isolate90_s": True},

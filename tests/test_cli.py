@@ -17,7 +17,12 @@ LISTS = "--labels labels.yaml --references refs.yaml"
 def run(spark, tmp_path, monkeypatch):
     """Runs a command in a small laboratory folder and returns some columns of a table that it wrote."""
     genome = dna(random.Random(1), 1200)
-    files = {"labels.yaml": "R_1: Aa_bb\n", "refs.yaml": "Aa_bb:\n- A1\n", "ref/A1.fna": "", "old/a.qc.csv": "id,x\nH_1,7"}
+    files = {
+        "labels.yaml": "R_1: Aa_bb\n",
+        "refs.yaml": "Aa_bb:\n- A1\n",
+        "ref/A1.fna": "",
+        "old/a.qc.csv": "id,x\nH_1,7",
+    }
     write_files(tmp_path, files | {"genes.fna": f">gene1 variant 1\n{genome[100:400]}\n"})
     write_files(tmp_path / "fq" / "R", fastq_files("R_1", tiling_mates(substituted(genome, 600), 10)))
     tables = {
@@ -51,7 +56,9 @@ def test_bookkeeping_commands(run):
 
 def test_screening_commands(run):
     assert run("read-quality fq/R @a", "a/read_quality", "valid_reads", "mean_quality") == [(96, 37.0)] * 2
-    assert run("build-databases @db --genomes @genomes.parquet --taxa @taxa.parquet", "db/kmer_index", "count(*)") == [(1440,)]
+    assert run(
+        "build-databases @db --genomes @genomes.parquet --taxa @taxa.parquet", "db/kmer_index", "count(*)"
+    ) == [(1440,)]
     assert run("screen fq/R @db @b --stage myco", "b/myco_lines", "max(depth)") == [(1,)]
     assert run("classification-qc b/reports @c", "c/classification_qc", "main_taxon_s") == [("Aa bb",)]
     assert run("audit-reports b/reports @d", "d", "reason") == []

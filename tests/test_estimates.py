@@ -23,7 +23,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_distinct_kmers_are_close_and_totals_exact():
     rng = random.Random(1)
-    samples = {"big": tiling_mates(dna(rng, 30_000), 40), "small": [("acgtN" + dna(rng, 40), "G" * 90)] * 2, "none": [(None, "")]}
+    samples = {
+        "big": tiling_mates(dna(rng, 30_000), 40),
+        "small": [("acgtN" + dna(rng, 40), "G" * 90)] * 2,
+        "none": [(None, "")],
+    }
     found = tuples(distinct_kmers(frame(schemas.READ_PAIRS, read_pair_rows(samples)), [21, 33, 77]))
     assert len(found) == 9
     for sample, k, total, distinct in found:
@@ -87,7 +91,9 @@ def test_neighbours_have_true_similarities_and_are_nearly_the_best():
     exact = vectors @ vectors.T
     np.fill_diagonal(exact, 0)
     found = defaultdict(dict)
-    for sample, place, neighbour, similarity in tuples(nearest_samples(marker_vectors(marker_profiles(cultures)), block_size=128)):
+    for sample, place, neighbour, similarity in tuples(
+        nearest_samples(marker_vectors(marker_profiles(cultures)), block_size=128)
+    ):
         assert similarity > 0 and math.isclose(similarity, exact[numbers[sample], numbers[neighbour]])
         assert place == len(found[sample]) + 1 and similarity <= min(found[sample].values(), default=2)
         found[sample][neighbour] = similarity

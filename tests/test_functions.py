@@ -38,12 +38,16 @@ def test_rounding_equals_numpy():
 
 
 def test_decimals_are_printed_plainly():
-    printed = evaluate(numbers.decimal_text("x", 4), "double", [12.0, 0.0007, 1.4, 100.0, 1e9, -0.25, 12.300000000000001])
+    printed = evaluate(
+        numbers.decimal_text("x", 4), "double", [12.0, 0.0007, 1.4, 100.0, 1e9, -0.25, 12.300000000000001]
+    )
     assert printed == ["12.0", "0.0007", "1.4", "100.0", "1000000000.0", "-0.25", "12.3"]
 
 
 def test_only_plain_decimals_are_numbers():
-    parsed = evaluate(numbers.parse_number("x"), "string", ["1", "01.50", "1.", ".5", "1e3", "-1", "1\n", "٣", "", None])
+    parsed = evaluate(
+        numbers.parse_number("x"), "string", ["1", "01.50", "1.", ".5", "1e3", "-1", "1\n", "٣", "", None]
+    )
     assert parsed == [1.0, 1.5, *[None] * 8]
 
 
@@ -59,7 +63,15 @@ def test_ids_and_names_derived_from_a_read_file():
 def odd_sequences():
     rng = random.Random(3)
     long = support.dna(rng, 9000)
-    return [long, support.other_strand(long[:300]).lower(), f"{long[:150]}N🧫{long[200:420]}", "ACGT" * 40, "AC", "", None]
+    return [
+        long,
+        support.other_strand(long[:300]).lower(),
+        f"{long[:150]}N🧫{long[200:420]}",
+        "ACGT" * 40,
+        "AC",
+        "",
+        None,
+    ]
 
 
 @pytest.mark.parametrize("k", [21, 32, 33, 64, 101])

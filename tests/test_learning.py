@@ -45,7 +45,9 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means():
 
 
 def test_few_distinct_mixes_each_get_their_own_cluster():
-    cultures = {f"R_{n}": {"a": n, "b": 3 * n} for n in range(1, 200)} | {"near": {"b": 3001, "a": 1000}, "far": {"c": 1}}
+    cultures = {
+        f"R_{n}": {"a": n, "b": 3 * n} for n in range(1, 200)
+    } | {"near": {"b": 3001, "a": 1000}, "far": {"c": 1}}
     found = keyed(cluster_samples(marker_vectors(marker_profiles(cultures))))
     assert len({found[sample]["cluster"] for sample in ("R_1", "near", "far")}) == 3
     assert {row["cluster"] for row in found.values()} == {0, 1, 2}
@@ -73,7 +75,9 @@ def test_species_are_learned_from_training_labels_only(spark, tmp_path):
     assert tuples(misled, "sample_id", "predicted") == tuples(honest, "sample_id", "predicted")
 
 
-@pytest.mark.parametrize(("labels", "prediction"), [({"R_0": "held out"}, (None, None)), ({"R_1": "sole"}, ("sole", 1.0))])
+@pytest.mark.parametrize(
+    ("labels", "prediction"), [({"R_0": "held out"}, (None, None)), ({"R_1": "sole"}, ("sole", 1.0))]
+)
 def test_species_with_no_or_one_training_sample(tmp_path, labels, prediction):
     assert tuples(predict_species(random_cultures(3), labels, tmp_path), "predicted", "confidence") == [prediction] * 3
 

@@ -26,7 +26,9 @@ HOST, YEAST, GENUS, FIRST, SECOND, UNKNOWN = (dna(RNG, 60) for _ in range(6))
 def databases(spark, tmp_path_factory):
     sequences = [("human", 2, HOST), ("fungi", 3, YEAST)]
     sequences += [(db, *species) for db in ("myco", "16S") for species in ((5, GENUS + FIRST), (6, GENUS + SECOND))]
-    genomes = frame(schemas.GENOMES, [(f"c{n}", db, taxon, None, bases) for n, (db, taxon, bases) in enumerate(sequences)])
+    genomes = frame(
+        schemas.GENOMES, [(f"c{n}", db, taxon, None, bases) for n, (db, taxon, bases) in enumerate(sequences)]
+    )
     folder = str(tmp_path_factory.mktemp("databases"))
     screening.build_databases(genomes, frame(schemas.TAXA, TAXA), folder)
     return folder
