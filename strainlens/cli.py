@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "reads": {"help": "folder of paired, gzipped FASTQ files"},
     "assemblies": {"help": "folder of FASTA files"},
     "alignments": {"help": "folder tree of SAM files"},
+    "sheet": {"help": "the QC sheet, saved as CSV"},
     "sheets": {"help": "folder tree of hand-kept QC sheets"},
     "updates": {"help": "Parquet table of attribute updates"},
     "arrivals": {"help": "folder in which Parquet files land"},
@@ -73,7 +74,7 @@ _ARGUMENTS = {
     "--include": {"type": _comma_list, "default": [], "help": "only these samples, comma-separated"},
     "--exclude": {"type": _comma_list, "default": [], "help": "not these samples, comma-separated"},
     "--subfolders": {"action": "store_true", "help": "look for reads in subfolders too"},
-    "--separator": {"default": ",", "help": "cell separator of the exported sheet"},
+    "--separator": {"default": ",", "help": "cell separator of the sheet"},
     "--reopen": {"nargs": "+", "default": [], "choices": FAULT_STATUSES, "help": "recompute rows with these statuses"},
     "--second-mate-only": {"action": "store_true", "help": "assemblies are made from second mates alone"},
     "--stage": {"choices": sorted(screening.JOBS), "default": "qc", "help": "one screen, or both and the QC table"},
@@ -130,6 +131,12 @@ def _classification_qc(spark: SparkSession, args: Namespace) -> None:
     classification_qc.export_qc_sheet(spark, table, sheet, args.separator)
 
 
+@_command("import-qc-sheet", "sheet", "output", "--separator")
+def _import_qc_sheet(spark: SparkSession, args: Namespace) -> None:
+    """Start or extend the QC table from an existing sheet."""
+    classification_qc.import_qc_sheet(spark, args.sheet, f"{args.output}/classification_qc", args.separator)
+
+
 @_command("audit-reports", "reports", "output")
 def _audit_reports(spark: SparkSession, args: Namespace) -> None:
     """List every taxon report and line that cannot be used."""
@@ -277,6 +284,20 @@ def _compare_assemblies(spark: SparkSession, args: Namespace) -> None:
     assembly.report_assembly_metrics(contigs, _assemblies_of_samples(spark, args), _genomes(spark, args), args.output)
 
 
+@_command("reads-to-assembly-qc", "reads", "output", "--genomes", *_LISTS, "--second-mate-only", *_READ_CHOICE)
+def _reads_to_assembly_qc(spark: SparkSession, args: Namespace) -> None:
+    """Assemble raw reads, compare the result with each sample's reference and extend the assembly table."""
+    inputs = _read_pairs(spark, args), _assemblies_of_samples(spark, args), _genomes(spark, args)
+    assembly.reads_to_assembly_qc(*inputs, args.output, second_mate_only=args.second_mate_only)
+
+
+@_command("scaffold", "assemblies", "output", "--genomes", *_LISTS, "--second-mate-only")
+def _scaffold(spark: SparkSession, args: Namespace) -> None:
+    """Order and orient the contigs of assemblies along their references."""
+    contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
+    assembly.scaffold_assemblies(contigs, _assemblies_of_samples(spark, args), _genomes(spark, args), args.output)
+
+
 @_command("find-markers", "assemblies", "markers", "output", "--second-mate-only")
 def _find_markers(spark: SparkSession, args: Namespace) -> None:
     """Search assemblies for marker genes and write completeness reports."""

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 
 from strainlens.conventions import ASSEMBLY_ENDING, R2_ASSEMBLY_ENDING
+from strainlens.jobs.quality_tables import update_assembly_qc
+from strainlens.operators.alignments.metrics import mapping_rates
 from strainlens.operators.assemblies import debruijn
 from strainlens.operators.assemblies.comparison import compare_with_references
 from strainlens.operators.assemblies.markers import marker_completeness
 from strainlens.operators.assemblies.polishing import name_contigs, polish
+from strainlens.operators.assemblies.scaffolding import lay_out_contigs
 from strainlens.operators.quality import assembly, completeness
+from strainlens.operators.reads.mapping import align_pairs, reference_targets
 from strainlens.operators.reads.quality import mates
-from strainlens.sources.fasta import write_assemblies
+from strainlens.operators.relational import derive
+from strainlens.sources.fasta import write_assemblies, write_scaffolds
 from strainlens.sources.named_files import write_named_files
 from strainlens.sources.stored import store
+from strainlens.workspace import checkpointed, concurrently
 
 
 def assemble_samples(read_pairs: DataFrame, output_folder: str, *, second_mate_only: bool = False) -> DataFrame:
@@ -27,10 +33,19 @@ def assemble_samples(read_pairs: DataFrame, output_folder: str, *, second_mate_o
     return contigs
 
 
-def _write_reports(figures: DataFrame, text: str, ending: str, output_folder: str, name: str) -> DataFrame:
-    stored = store(figures, f"{output_folder}/{name}")
+def scaffold_assemblies(
+    contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
+) -> DataFrame:
+    """Order and orient contigs along their reference. Writes ``layout``, which is returned, and ``scaffolds``."""
+    layout = checkpointed(lay_out_contigs(contigs, sample_assemblies, genomes))
+    write_scaffolds(layout, f"{output_folder}/scaffolds")
+    return store(layout.drop("bases"), f"{output_folder}/layout")
+
+
+def _write_reports(figures: DataFrame, text: str, ending: str, location: str) -> DataFrame:
+    stored = store(figures, location)
     reports = stored.selectExpr(f"sample_id || '{ending}' AS file_name", f"{text} AS text")
-    write_named_files(reports, f"{output_folder}/{name}_reports")
+    write_named_files(reports, f"{location}_reports")
     return stored
 
 
@@ -39,12 +54,52 @@ def report_assembly_metrics(
 ) -> DataFrame:
     """Compare assemblies with their references. Writes ``metrics``, which is returned, and ``metrics_reports``."""
     figures = compare_with_references(contigs, sample_assemblies, genomes)
-    text = assembly.report_text([metric for metric in assembly.HEADERS if metric in figures.columns])
-    return _write_reports(figures, text, ".tsv", output_folder, "metrics")
+    return _write_reports(figures, assembly.report_text(figures.columns), ".tsv", f"{output_folder}/metrics")
 
 
 def report_completeness(contigs: DataFrame, markers: DataFrame, output_folder: str) -> DataFrame:
     """Search assemblies for marker genes. Writes ``markers``, which is returned, and ``markers_reports``."""
-    return _write_reports(
-        marker_completeness(contigs, markers), completeness.report_text(), ".json", output_folder, "markers"
+    figures = marker_completeness(contigs, markers)
+    return _write_reports(figures, completeness.report_text(), ".json", f"{output_folder}/markers")
+
+
+def reads_to_assembly_qc(
+    read_pairs: DataFrame,
+    sample_assemblies: DataFrame,
+    genomes: DataFrame,
+    output_folder: str,
+    *,
+    second_mate_only: bool = False,
+) -> DataFrame:
+    """Assemble the samples that have a reference, check contigs and reads against it, and extend the assembly table.
+
+    Writes what ``assemble_samples``, ``report_assembly_metrics`` and ``update_assembly_qc`` write, and
+    returns the table. Here the reports also say how many of the reads map to the reference.
+    """
+    kind = assembly.R2_ONLY if second_mate_only else assembly.PAIRED
+    targets, sequences = reference_targets(sample_assemblies, genomes)
+    pairs = read_pairs.join(targets, "sample_id")
+
+    def contig_figures() -> DataFrame:
+        contigs = assemble_samples(pairs, output_folder, second_mate_only=second_mate_only)
+        contigs = checkpointed(derive(contigs, contig_id="monotonically_increasing_id()"))
+        return compare_with_references(contigs, sample_assemblies, genomes)
+
+    def read_figures() -> DataFrame:
+        if not second_mate_only:
+            return checkpointed(mapping_rates(align_pairs(pairs, sequences)))
+        singles = align_pairs(derive(pairs, bases1="string(NULL)"), sequences).where("mate = 2")
+        return checkpointed(mapping_rates(singles).drop("reference_properly_paired_pct"))
+
+    of_contigs, of_reads = concurrently(read_pairs.sparkSession, contig_figures, read_figures)
+    figures = of_contigs.join(of_reads, "sample_id")
+    text = assembly.report_text(figures.columns)
+    reports = _write_reports(figures, text, ".tsv", f"{output_folder}/{kind}_metrics").selectExpr(
+        "xxhash64(sample_id) AS report_id",
+        "sample_id",
+        f"'{kind}' AS kind",
+        "current_timestamp() AS written_at",
+        f"{text} AS content",
     )
+    species = sample_assemblies.selectExpr("sample_id", "reported_species AS species")
+    return update_assembly_qc(checkpointed(reports), species, output_folder, [kind])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.conventions import REPORT_ENDING
 from strainlens.functions.text import literals
-from strainlens.operators.relational import derive, last_per_key
+from strainlens.operators.relational import derive, first_per_key, last_per_key
 from strainlens.operators.reports import files, profiles, qc_table
-from strainlens.sources.sheets import export_sheet
+from strainlens.sources.sheets import export_sheet, read_sheet
 from strainlens.sources.storage import Storage
 from strainlens.sources.stored import StoredTable, Write, commit, store
 from strainlens.workspace import checkpointed
@@ -93,6 +93,16 @@ def export_qc_sheet(spark: SparkSession, table_location: str, sheet_location: st
     return export_sheet(cells, list(qc_table.SHEET_HEADERS.values()), sheet_location, separator)
 
 
+def import_qc_sheet(spark: SparkSession, sheet_path: str, table_location: str, separator: str = ",") -> DataFrame:
+    """Take over the samples of an existing 19-column sheet, so that later loads pass over them; returns the table."""
+    table = QcTable(spark, table_location)
+    cells = read_sheet(spark, sheet_path, list(qc_table.SHEET_HEADERS.values()), separator)
+    rows = qc_table.from_sheet_cells(cells.toDF(*qc_table.SHEET_HEADERS)).where("sample_id IS NOT NULL")
+    firsts = first_per_key(derive(rows, row_no="monotonically_increasing_id()"), ["sample_id"], "row_no")
+    table.load(table.due(firsts.drop("row_no")))
+    return table.read()
+
+
 def read_reports(storage: Storage, report_folder: str, *, allow_empty: bool = False) -> DataFrame:
     """The usable lines of every well-named report under ``report_folder``, chosen or not."""
     well_named = _find_reports(storage, report_folder, allow_empty).where("sample_id IS NOT NULL").drop("run_id")

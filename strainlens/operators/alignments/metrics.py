@@ -23,6 +23,16 @@ def duplicate_metrics(marked: DataFrame) -> DataFrame:
     return derive(counts, duplicate_rate="try_divide(duplicate_reads, mapped_reads)")
 
 
+def mapping_rates(records: DataFrame) -> DataFrame:
+    """The percentages of each sample's reads that map to its reference, and that do so as a proper pair."""
+    return summarise(
+        records.where(sam.IS_PRIMARY),
+        ["sample_id"],
+        f"100 * avg(int({sam.IS_MAPPED})) AS reference_mapped_pct",
+        f"100 * avg(int({sam.has(Flag.PROPER_PAIR)})) AS reference_properly_paired_pct",
+    )
+
+
 def sample_metrics(marked: DataFrame, genome: Genome) -> DataFrame:
     """``duplicate_metrics`` with the median length of properly paired fragments and the coverage."""
     proper = marked.where(

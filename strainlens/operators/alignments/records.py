@@ -7,7 +7,7 @@ from strainlens.functions.letters import quality_sum
 from strainlens.functions.sam import Flag
 from strainlens.functions.text import matches_whole
 from strainlens.operators.alignments.genome import Genome
-from strainlens.operators.relational import derive, lookup_side, summarise
+from strainlens.operators.relational import derive, lookup_side, never_broadcast, summarise
 from strainlens.workspace import checkpointed
 
 # A record is sound if it is mapped and ``with_faults`` finds nothing.
@@ -70,7 +70,7 @@ def _duplicate_templates(checked: DataFrame) -> DataFrame:
     vetoes = "transform(ends, e -> struct(e AS lot, bigint(NULL) AS handicap, string(NULL) AS bidder))"
     bids = templates.selectExpr("sample_id", f"inline(concat(array({own_bid}), if(size(ends) > 1, {vetoes}, array())))")
     winners = summarise(bids, ["lot", "sample_id"], "min(struct(handicap, bidder)).bidder AS read_name")
-    return templates.join(winners.select(_TEMPLATE).hint("shuffle_hash"), _TEMPLATE, "left_anti").select(_TEMPLATE)
+    return templates.join(never_broadcast(winners.select(_TEMPLATE)), _TEMPLATE, "left_anti").select(_TEMPLATE)
 
 
 def counted_records(marked: DataFrame) -> DataFrame:

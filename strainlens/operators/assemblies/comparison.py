@@ -1,55 +1,27 @@
-"""Aligning assemblies to their reference genomes, and the quality figures that follow from it.
-
-Shared k-mers anchor a contig on the reference. Anchors that follow each other on nearly the same
-diagonal form a chain, and chains are compared with the reference letter by letter in short stretches.
-Positions count from 0. On the reverse strand the reference is counted backwards from 0, so that
-``position on the contig + diagonal`` is the position on the reference for both strands.
-"""
+"""The quality of assemblies as seen from their reference genomes."""
 
 from pyspark.sql import DataFrame
 
-from strainlens.functions.dna import count_letters, normalised, reverse_complement
 from strainlens.functions.numbers import percent
-from strainlens.operators.assemblies.contiguity import IS_COUNTED, contig_stats, contiguity, reference_sizes
+from strainlens.operators.assemblies.contig_alignment import TRACK, align_contigs
+from strainlens.operators.assemblies.contiguity import contig_stats, contiguity, contigs_with_reference, reference_sizes
 from strainlens.operators.quality.assembly import HEADERS
 from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.operators.sequences import located_kmers, tiles
 from strainlens.workspace import checkpointed, concurrently
 
-ANCHOR = 21
-LONGEST_INDEL = 85
-SHORTEST_ALIGNMENT = 65
-LOWEST_IDENTITY = 0.9
-
 # Neighbouring alignments of a contig that lie further apart than this on the reference are a misassembly.
 LONGEST_LOCAL_JUMP = 1000
 
-_STRETCH = 128
 _TILE = 1024
-_TRACK = ["sample_id", "contig_id", "reference", "is_reverse"]
-_ALONG_CONTIG = "OVER (PARTITION BY contig_id ORDER BY start, reference, is_reverse, diagonal)"
-
-
-def distinct_contigs(contigs: DataFrame) -> DataFrame:
-    """Each record once. Copies are recognised by a digest, and only ids are shuffled to find them."""
-    firsts = summarise(contigs, ["sample_id", "header", "sha2(bases, 256)"], "min(contig_id) AS contig_id")
-    return contigs.join(lookup_side(firsts.select("contig_id"), "16"), "contig_id", "left_semi")
 
 
 def compare_with_references(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame) -> DataFrame:
     """The assembly metrics that need no reads, for every sample with counted contigs and a reference genome."""
     references = lookup_side(reference_sizes(sample_assemblies, genomes), "56 + octet_length(sample_id || assembly)")
-    sequences = genomes.where("assembly IS NOT NULL").selectExpr(
-        "assembly", "contig AS reference", "length(bases) AS reference_size", f"{normalised('bases')} AS bases"
-    )
-    counted = distinct_contigs(contigs.where(IS_COUNTED)).join(references, "sample_id")
-    counted = counted.selectExpr(
-        "sample_id", "assembly", "contig_id", "length(bases) AS size", f"{normalised('bases')} AS bases"
-    )
     stats, stretches = concurrently(
         contigs.sparkSession,
         lambda: checkpointed(contig_stats(contigs, references).join(references.drop("reference_length"), "sample_id")),
-        lambda: checkpointed(_aligned_stretches(_chained_spans(_anchors(counted, sequences)), counted, sequences)),
+        lambda: checkpointed(align_contigs(contigs_with_reference(contigs, references), genomes)),
     )
     figures = (
         stats.join(_alignment_figures(stretches, stats), "sample_id", "left")
@@ -69,91 +41,12 @@ def compare_with_references(contigs: DataFrame, sample_assemblies: DataFrame, ge
     return figures.selectExpr("sample_id", "assembly", *(metric for metric in HEADERS if metric in figures.columns))
 
 
-def _anchors(contigs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Runs of shared k-mers on one diagonal. Repeated k-mers anchor only a contig that has no others."""
-    index = summarise(
-        located_kmers(sequences, ANCHOR),
-        ["kmer", "assembly"],
-        "min(struct(reference, reference_size, start, flipped)) AS at",
-        "count(*) = 1 AS is_unique",
-    )
-    hits = located_kmers(contigs, ANCHOR).join(lookup_side(index, "112"), ["kmer", "assembly"])
-    hits = derive(
-        hits,
-        reference="at.reference",
-        reference_size="at.reference_size",
-        is_reverse="flipped != at.flipped",
-        diagonal=f"if(flipped != at.flipped, -at.start - {ANCHOR}, at.start) - start",
-    )
-    runs = summarise(
-        hits,
-        [*_TRACK, "size", "reference_size", "diagonal", "is_unique", f"start DIV {_STRETCH} AS vicinity"],
-        "min(start) AS start",
-        f"max(start) + {ANCHOR} AS stop",
-    )
-    return derive(runs, usable="is_unique OR NOT bool_or(is_unique) OVER (PARTITION BY contig_id)").where("usable")
-
-
-def _chained_spans(anchors: DataFrame) -> DataFrame:
-    """Let each anchor reach the next of its chain, and the outer ones reach the ends of the contig."""
-    joins_next = f"""next.reference = reference AND next.is_reverse = is_reverse
-                     AND abs(next.diagonal - diagonal) <= {LONGEST_INDEL}"""
-    neighbours = derive(
-        anchors,
-        next=f"lead(struct(reference, is_reverse, diagonal, start)) {_ALONG_CONTIG}",
-        is_first=f"row_number() {_ALONG_CONTIG} = 1",
-    )
-    linked = derive(neighbours, ends_chain=f"({joins_next}) IS NOT TRUE")
-    chained = derive(linked, chain=f"count_if(ends_chain) {_ALONG_CONTIG} - int(ends_chain)")
-    return chained.selectExpr(
-        *_TRACK,
-        "size",
-        "chain",
-        "diagonal",
-        "greatest(if(is_first, 0, start), if(is_reverse, -reference_size, 0) - diagonal) AS start",
-        """if(ends_chain,
-              least(if(next IS NULL, size, stop), next.start, if(is_reverse, 0, reference_size) - diagonal),
-              next.start) AS stop""",
-        "if(ends_chain, 0, next.diagonal - diagonal) AS gap",
-    ).where("stop > start")
-
-
-def _aligned_stretches(spans: DataFrame, contigs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Cut spans into stretches, from the end so that a gap falls into a whole one, and keep those that match."""
-    cut = spans.selectExpr("*", f"explode(sequence(stop, start + 1, -{_STRETCH})) AS cut")
-    stretches = derive(cut, start=f"greatest(start, cut - {_STRETCH})", stop="cut", gap="if(cut = stop, gap, 0)")
-    stretches = derive(
-        stretches,
-        reference_start="if(is_reverse, -(stop + diagonal + gap), start + diagonal)",
-        reference_span="greatest(stop - start + gap, 0)",
-    )
-    overlap = _STRETCH + LONGEST_INDEL
-    contig_tiles = tiles(contigs.select("contig_id", "bases"), _TILE, overlap).hint("shuffle_hash")
-    reference_tiles = lookup_side(tiles(sequences.select("reference", "bases"), _TILE, overlap), "48 + length(bases)")
-    stretches = _with_text(stretches, contig_tiles, "contig_id", "start", "stop - start", "seen")
-    stretches = _with_text(stretches, reference_tiles, "reference", "reference_start", "reference_span", "expected")
-    stretches = derive(stretches, expected=f"if(is_reverse, {reverse_complement('expected')}, expected)")
-    unknown = f"greatest({count_letters('seen', 'N')}, {count_letters('expected', 'N')})"
-    mismatches = f"if(seen = expected, 0, greatest(levenshtein(seen, expected) - abs(gap) - {unknown}, 0))"
-    # Coming out of a generator, the distance is computed once and not again inside the filter.
-    compared = stretches.selectExpr("* EXCEPT (seen, expected)", f"explode(array({mismatches})) AS mismatches")
-    alike = compared.where(f"mismatches <= ceil((stop - start) * (1 - {LOWEST_IDENTITY}))")
-    return derive(alike, chain_length="sum(stop - start) OVER (PARTITION BY contig_id, chain)").where(
-        f"chain_length >= {SHORTEST_ALIGNMENT}"
-    )
-
-
-def _with_text(rows: DataFrame, sequence_tiles: DataFrame, key: str, start: str, size: str, name: str) -> DataFrame:
-    joined = derive(rows, tile=f"int({start} DIV {_TILE})").join(sequence_tiles, [key, "tile"])
-    return joined.selectExpr(*rows.columns, f"substr(bases, int({start} % {_TILE}) + 1, int({size})) AS {name}")
-
-
 def _alignment_figures(stretches: DataFrame, stats: DataFrame) -> DataFrame:
     """Break contigs at their misassemblies and measure the aligned blocks that remain."""
     sums = ["sum(mismatches) AS mismatches", "sum(indels) AS indels"]
     alignments = summarise(
         derive(stretches, indels="int(gap != 0)"),
-        [*_TRACK, "size", "chain"],
+        [*TRACK, "size", "chain"],
         "min_by(diagonal, start) AS first_diagonal",
         "max_by(diagonal, start) AS last_diagonal",
         "sum(stop - start) AS length",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions.dna import count_letters
 from strainlens.functions.numbers import percent
-from strainlens.operators.relational import derive, summarise
+from strainlens.operators.relational import derive, lookup_side, summarise
 
 # Shorter contigs are left out of every assembly figure.
 SHORTEST_CONTIG = 500
@@ -17,6 +17,17 @@ _LETTER_COUNTS = [f"{count_letters('bases', letters)} AS {name}" for name, lette
 _GC_PCT = percent("sum(gc)", "sum(gc + at)")
 
 
+def distinct_contigs(contigs: DataFrame) -> DataFrame:
+    """Each record once. Copies are recognised by a digest, and only ids are shuffled to find them."""
+    firsts = summarise(contigs, ["sample_id", "header", "sha2(bases, 256)"], "min(contig_id) AS contig_id")
+    return contigs.join(lookup_side(firsts.select("contig_id"), "16"), "contig_id", "left_semi")
+
+
+def contigs_with_reference(contigs: DataFrame, references: DataFrame) -> DataFrame:
+    """The distinct, counted contigs of the samples in ``references``, with their reference ``assembly``."""
+    return distinct_contigs(contigs.where(IS_COUNTED)).join(references.select("sample_id", "assembly"), "sample_id")
+
+
 def contiguity(pieces: DataFrame, wholes: Mapping[str, str], *aggregates: str) -> DataFrame:
     """N50, L50, N90, L90 and auN per sample, measured against each of several wholes.
 

@@ -20,7 +20,7 @@ from strainlens.functions import unitigs
 from strainlens.functions.dna import normalised, reverse_complement
 from strainlens.operators.relational import derive, lookup_side, summarise, union_all
 from strainlens.operators.sequences import tiles
-from strainlens.workspace import checkpointed_with, spread_by
+from strainlens.workspace import checkpointed_with, spread_by, staged
 
 WORD_LENGTHS = (21, 33, 55, 77)
 SHORTEST_CONTIG = 200
@@ -110,7 +110,7 @@ def _contract(fragments: DataFrame, k: int, sizes: DataFrame, bucket_letters: in
         bucket = f"pmod(coalesce(least({draws}), xxhash64(bases)), ceil(buckets / {_GLUING_ROOM}))"
         bucketed = derive(fragments.join(sizes, "sample_id"), bucket=bucket)
         glued = _per_bucket(bucketed, unitigs.glue, k, "head bigint, tail bigint")
-        glued, (still_open,) = checkpointed_with(glued, f"count_if({_IS_OPEN})")
+        glued, (still_open,) = checkpointed_with(glued, f"count_if({_IS_OPEN})", save=staged)
         finished.append(glued.where(f"NOT {_IS_OPEN}").select("sample_id", "bases"))
         if not still_open:
             return union_all(finished)

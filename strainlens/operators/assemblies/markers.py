@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from strainlens.functions.numbers import percent
-from strainlens.operators.assemblies.comparison import distinct_contigs
+from strainlens.operators.assemblies.contiguity import distinct_contigs
 from strainlens.operators.quality.completeness import MARKER_CLASSES, MEMBERS
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.operators.sequences import located_kmers

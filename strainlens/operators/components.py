@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from strainlens.operators.relational import summarise
-from strainlens.workspace import checkpointed
+from strainlens.workspace import staged
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = edges.distinct()
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = staged(_small_star(_large_star(edges)))
     return edges
 
 

@@ -1,6 +1,6 @@
 """Assembly reports: a tab-separated header line, which differs from file to file, and data lines."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +59,7 @@ _LINES = f"array_remove({split_lines('content')}, '')"
 IS_VALID = f"coalesce(array_size({_LINES}) >= 2, false)"
 
 
-def with_metrics(reports: DataFrame, metrics: Iterable[str] = HEADERS) -> DataFrame:
+def with_metrics(reports: DataFrame, metrics: Collection[str] = HEADERS) -> DataFrame:
     """Replace ``content`` by the cells of its first data line, found under the report's own header.
 
     Cells stay text, since reports write a dash where a figure does not apply. Absent and empty ones are null.
@@ -78,21 +78,22 @@ def with_metrics(reports: DataFrame, metrics: Iterable[str] = HEADERS) -> DataFr
     )
 
 
-def valid_reports(quality_reports: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
+def valid_reports(quality_reports: DataFrame, kinds: Collection[str] = KINDS) -> DataFrame:
     """The assembly reports that have a header line and a data line."""
     return quality_reports.where(f"kind IN ({literals(kinds)}) AND {IS_VALID}")
 
 
 def first_reports(
-    quality_reports: DataFrame, kinds: Iterable[str] = KINDS, metrics: Iterable[str] = HEADERS
+    quality_reports: DataFrame, kinds: Collection[str] = KINDS, metrics: Collection[str] = HEADERS
 ) -> DataFrame:
     """The metrics of the earliest valid report of each sample and kind."""
     first = first_per_key(valid_reports(quality_reports, kinds), ["sample_id", "kind"], "written_at", "report_id")
     return with_metrics(first.select("sample_id", "kind", "content"), metrics)
 
 
-def report_text(metrics: Iterable[str]) -> str:
-    """An expression that renders the named metric columns as an assembly report."""
+def report_text(columns: Collection[str]) -> str:
+    """An expression that renders the metrics among ``columns`` as an assembly report."""
+    metrics = [column for column in HEADERS if column in columns]
     header = literal("\t".join(HEADERS[column] for column in metrics))
     cells = ", ".join(f"coalesce(string(round({column}, 3)), '-')" for column in metrics)
     return rf"concat({header}, '\n', concat_ws('\t', {cells}))"

@@ -9,9 +9,17 @@ from strainlens.conventions import MARKER_DATABASE
 from strainlens.functions.numbers import percent, total_of
 from strainlens.functions.text import literals
 from strainlens.operators.reads.taxonomy import common_ancestor, lineages
-from strainlens.operators.relational import derive, hinted_by_size, lookup_side, summarise, union_all
+from strainlens.operators.relational import (
+    derive,
+    derive_once,
+    hinted_by_size,
+    lookup_side,
+    never_broadcast,
+    summarise,
+    union_all,
+)
 from strainlens.operators.sequences import kmers, read_kmers
-from strainlens.workspace import checkpointed_with
+from strainlens.workspace import checkpointed_with, spread_by
 
 K = 31
 FEWEST_HITS = 2
@@ -49,8 +57,9 @@ def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
         "contig", "db", "ancestors", "row_number() OVER (PARTITION BY db ORDER BY ancestors, contig) AS sequence_no"
     )
     sequences = lookup_side(in_tree_order, "48 + octet_length(contig) + 8 * size(ancestors)")
+    numbered = genomes.join(sequences, ["contig", "db"]).select("db", "sequence_no", "bases")
     spans = summarise(
-        kmers(genomes.join(sequences, ["contig", "db"]).select("db", "sequence_no", "bases"), K),
+        kmers(numbered, K, spread=True),
         ["db", "kmer"],
         "min(sequence_no) AS first_no",
         "max(sequence_no) AS last_no",
@@ -78,7 +87,7 @@ def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> D
     hits = _pair_kmers(read_pairs, "pair_id", "sample_id").join(databases.lookup(dbs), "kmer")
     per_taxon = summarise(hits, ["pair_id", "db", "sample_id", "tax_id"], "count(*) AS hits")
     per_pair = summarise(
-        per_taxon.join(databases.taxonomy.select("tax_id", "ancestors"), "tax_id"),
+        spread_by(per_taxon.join(databases.taxonomy.select("tax_id", "ancestors"), "tax_id"), "pair_id"),
         ["pair_id", "db", "sample_id"],
         "int(sum(hits)) AS hits",
         "collect_list(struct(tax_id, hits, ancestors)) AS taxa",
@@ -87,13 +96,13 @@ def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> D
     scored = derive(per_pair, scores=f"transform(taxa, t -> {score})")
     best = derive(scored, best="filter(taxa, (t, i) -> scores[i] = array_max(scores)).ancestors")
     winner = common_ancestor("array_min(best)", "array_max(best)")
-    return best.selectExpr("pair_id", "db", "sample_id", "hits", f"if(hits >= {FEWEST_HITS}, {winner}, NULL) AS tax_id")
+    return derive_once(best, tax_id=f"if(hits >= {FEWEST_HITS}, {winner}, NULL)").drop("taxa", "scores", "best")
 
 
 def classify(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
     """``assign``, with a row also for every pair and database without a hit."""
     asked = read_pairs.selectExpr("pair_id", f"explode(array({literals(dbs)})) AS db", "sample_id")
-    answers = assign(read_pairs, databases, dbs).drop("sample_id").hint("shuffle_hash")
+    answers = never_broadcast(assign(read_pairs, databases, dbs).drop("sample_id"))
     return derive(asked.join(answers, ["pair_id", "db"], "left"), hits="coalesce(hits, 0)")
 
 

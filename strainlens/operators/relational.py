@@ -21,6 +21,12 @@ def derive(frame: DataFrame, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def derive_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns. They come out of a generator, so later filters cannot inline further copies of them."""
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -53,9 +59,14 @@ def _row_per_key(frame: DataFrame, keys: Sequence[str], pick: str, order: Sequen
     return picked.selectExpr(*(name if name in keys else f"picked.`{name}`" for name in frame.columns))
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Have a join shuffle both sides, whatever their estimated sizes. It can spill, and Spark splits its hot keys."""
+    return frame.hint("merge")
+
+
 def hinted_by_size(frame: DataFrame, measured_bytes: int) -> DataFrame:
-    """Have ``frame`` broadcast if it is small. Otherwise both sides are shuffled and Spark splits hot keys."""
-    return frame.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
+    """Have ``frame`` broadcast if, and only if, it is small."""
+    return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else never_broadcast(frame)
 
 
 def lookup_side(frame: DataFrame, row_bytes: str = "32") -> DataFrame:

@@ -6,7 +6,7 @@ from strainlens.conventions import DATABASES, REPORT_ENDING
 from strainlens.functions import paths
 from strainlens.functions.numbers import parse_number
 from strainlens.functions.text import ends_with, matches_whole, split_lines, trimmed, without_ending
-from strainlens.operators.relational import derive, summarise
+from strainlens.operators.relational import derive, derive_once, summarise
 
 _GOOD_STEM = rf"(?s)[^_]+_[^_]+_(?:.*_)?(?:{'|'.join(DATABASES)})"
 _FIELDS = 8
@@ -51,9 +51,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     keys = [name for name in files.columns if name != "content"]
     lines = files.selectExpr(*keys, f"posexplode_outer({split_lines('content')}) AS (line_index, line_text)")
-    # Values that come out of a generator are computed once; later filters cannot inline copies of them.
-    fields = lines.selectExpr("*", r"explode(array(split(line_text, '\t'))) AS fields")
-    counted = fields.selectExpr("*", f"inline(array(struct({_count(1)} AS clade, {_count(2)} AS direct)))")
+    fields = derive_once(lines, fields=r"split(line_text, '\t')")
+    counted = derive_once(fields, clade=_count(1), direct=_count(2))
     return counted.selectExpr(
         *keys,
         "line_index + 1 AS line_no",

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from strainlens.conventions import TARGET_DATABASE
 from strainlens.functions.numbers import decimal_text, round_half_even
-from strainlens.functions.text import literal
+from strainlens.functions.text import literal, matches_whole
 from strainlens.operators.reports.profiles import ALL_LISTS, MARKER_SPECIES, TARGET_LISTS, TaxonList
 
 # First line of a taxon list: the percentage and the number of reads identified at its rank.
@@ -35,7 +36,7 @@ SHEET_HEADERS = {
 }
 
 STATUS_COLUMNS = ("contamination_status", "myco_status", "s16_status")
-FAULT_STATUSES = ("MISSING_REPORT", "EMPTY_REPORT", "NO_ROOT", "NO_READS", "NO_TAXA")
+FAULT_STATUSES = ("MISSING_REPORT", "EMPTY_REPORT", "NO_ROOT", "NO_READS", "NO_TAXA", REANALYSIS)
 
 QC_SCHEMA = ", ".join(
     [
@@ -166,3 +167,17 @@ def sheet_cells(qc: DataFrame) -> DataFrame:
         cells |= {text: marked(text, "myco_status") for text in (f"main_taxon_{key}", f"list_{key}")}
         cells |= {flag: f"if({flag}, 'True', 'False')" for flag in (f"isolate95_{key}", f"isolate90_{key}")}
     return qc.selectExpr(*(f"{cells[name]} AS {name}" for name in SHEET_HEADERS))
+
+
+def from_sheet_cells(cells: DataFrame) -> DataFrame:
+    """The reverse of ``sheet_cells``. A sheet does not tell why a report failed, so such a status is REANALYSIS."""
+    marks = dict(zip(STATUS_COLUMNS, ("contamination_pct", "main_taxon_s", "list_16s"), strict=True))
+
+    def value(field: StructField) -> str:
+        cell = marks.get(field.name, field.name)
+        is_marked = matches_whole(cell, f"(?:{REANALYSIS})++")
+        if field.name in marks:
+            return f"if({is_marked}, '{REANALYSIS}', 'OK')"
+        return f"try_cast(if({is_marked}, NULL, nullif({cell}, '')) AS {field.dataType.simpleString()})"
+
+    return cells.selectExpr(*(f"{value(field)} AS {field.name}" for field in StructType.fromDDL(QC_SCHEMA)))

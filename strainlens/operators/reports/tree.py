@@ -14,12 +14,17 @@ from strainlens.operators.reports.loaded import REPORT_KEY, USABLE, of_chosen_re
 # Reports are traced in blocks of 128 line numbers.
 _BLOCK = "shiftright(line_no, 7)"
 _BLOCK_KEY = [*REPORT_KEY, "block"]
-_NO_TRAIL = "slice(lines, 1, 0)"
 
 
-def _pushed(trail: str) -> str:
-    """The trail of ``line``, given that of the line before it."""
-    return f"concat(filter({trail}, above -> above.indent < line.indent), array(line))"
+def _followed_by(trail: str, descent: str) -> str:
+    """The trail after ``descent``, a run of ever deeper lines: it replaces all that are indented as much or more."""
+    return f"concat(filter({trail}, above -> above.indent < {descent}[0].indent), {descent})"
+
+
+def _trails_along(steps: str, descent: str, first_trail: str) -> str:
+    """``first_trail``, and then the trail after each ``step`` of the array ``steps``."""
+    following = _followed_by("element_at(trails, -1)", descent)
+    return f"aggregate({steps}, array({first_trail}), (trails, step) -> concat(trails, array({following})))"
 
 
 def with_trails(report_lines: DataFrame, *columns: str) -> DataFrame:
@@ -40,19 +45,20 @@ def with_trails(report_lines: DataFrame, *columns: str) -> DataFrame:
         _BLOCK_KEY,
         f"sort_array(collect_set(struct({', '.join(['line_no', 'indent', *columns])}))) AS lines",
     )
-    trails = f"""aggregate(lines, array(coalesce(opening, {_NO_TRAIL})),
-                           (trails, line) -> concat(trails, array({_pushed("element_at(trails, -1)")})))"""
+    trails = _trails_along("lines", "array(step)", "coalesce(opening, slice(lines, 1, 0))")
     long_reports = report_lines.where(f"{_BLOCK} != 0").select(REPORT_KEY).distinct()
     joined = blocks.join(_opening_trails(blocks.join(long_reports, REPORT_KEY)), _BLOCK_KEY, "left")
     return joined.selectExpr(*REPORT_KEY, f"explode(slice({trails}, 2, size(lines))) AS trail")
 
 
 def _opening_trails(blocks: DataFrame) -> DataFrame:
-    """For each block but a report's first: the trail of the last line before it."""
-    last_trail = f"aggregate(lines, {_NO_TRAIL}, (trail, line) -> {_pushed('trail')})"
-    earlier = f"PARTITION BY {', '.join(REPORT_KEY)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    leftovers = derive(derive(blocks, lines=last_trail), lines=f"flatten(collect_list(lines) OVER ({earlier}))")
-    return leftovers.where("size(lines) > 0").selectExpr(*_BLOCK_KEY, f"{last_trail} AS opening")
+    """For each block: the trail of the last line before it. Only the blocks' last trails are brought together."""
+    ending = f"aggregate(lines, slice(lines, 1, 0), (trail, line) -> {_followed_by('trail', 'array(line)')})"
+    reports = summarise(
+        derive(blocks, ending=ending), REPORT_KEY, "sort_array(collect_list(struct(block, ending))) AS blocks"
+    )
+    openings = _trails_along("blocks", "step.ending", "slice(blocks[0].ending, 1, 0)")
+    return reports.selectExpr(*REPORT_KEY, f"inline(arrays_zip(blocks.block, {openings})) AS (block, opening)")
 
 
 def report_trees(report_lines: DataFrame) -> DataFrame:

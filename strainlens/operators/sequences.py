@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from strainlens.functions.dna import one_byte_letters
 from strainlens.functions.letters import Letters, in_slices, with_columns
 from strainlens.functions.packing import WORD_LETTERS, Kmers
+from strainlens.workspace import spread_by
 
 _KMER_TILE = 4096
 
@@ -49,9 +50,12 @@ def read_kmers(reads: DataFrame, k: int) -> DataFrame:
     return lists.selectExpr(f"* EXCEPT (kmers_{k})", f"explode(kmers_{k}) AS kmer")
 
 
-def kmers(sequences: DataFrame, k: int) -> DataFrame:
-    """``read_kmers`` for sequences of any length."""
-    return read_kmers(tiles(sequences, _KMER_TILE, k - 1).drop("tile"), k)
+def kmers(sequences: DataFrame, k: int, *, spread: bool = False) -> DataFrame:
+    """``read_kmers`` for sequences of any length. With ``spread``, even one chromosome is shared among all tasks."""
+    pieces = tiles(sequences, _KMER_TILE, k - 1)
+    if spread:
+        pieces = spread_by(pieces, *pieces.drop("bases").columns)
+    return read_kmers(pieces.drop("tile"), k)
 
 
 def located_kmers(sequences: DataFrame, k: int) -> DataFrame:

@@ -52,3 +52,17 @@ def assembly_reference_comparison(spark: SparkSession, tables_dir: str) -> DataF
     contigs, genomes = load_spread(spark, tables_dir, "contigs"), load_spread(spark, tables_dir, "genomes")
     assemblies = inputs.sample_assemblies(spark, tables_dir)
     return job.report_assembly_metrics(contigs, assemblies, genomes, scratch_folder(spark, "comparison"))
+
+
+def contig_scaffolding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order, strand and spacing of each assembly's contigs along its reference, as written to its scaffolds."""
+    contigs, genomes = load_spread(spark, tables_dir, "contigs"), load_spread(spark, tables_dir, "genomes")
+    assemblies = inputs.sample_assemblies(spark, tables_dir)
+    return job.scaffold_assemblies(contigs, assemblies, genomes, scratch_folder(spark, "scaffolds"))
+
+
+def r2_reads_to_assembly_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of second-mate assemblies, made from raw reads by assembly and comparison."""
+    pairs, genomes = load_spread(spark, tables_dir, "read_pairs"), load_spread(spark, tables_dir, "genomes")
+    assemblies, folder = inputs.sample_assemblies(spark, tables_dir), scratch_folder(spark, "assembly")
+    return job.reads_to_assembly_qc(pairs, assemblies, genomes, folder, second_mate_only=True)

@@ -21,9 +21,8 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _databases(spark: SparkSession, tables_dir: str) -> classification.Databases:
-    return classification.Databases.build(
-        load_spread(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
-    )
+    genomes, taxa = load_table(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
+    return classification.Databases.build(genomes, taxa)
 
 
 def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def taxon_lineages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmer_taxon_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored classification databases: each 31-mer with the narrowest taxon that covers it."""
-    genomes, taxa = load_spread(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
+    genomes, taxa = load_table(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
     index = screening.build_databases(genomes, taxa, scratch_folder(spark, "databases"))
     return index.selectExpr("db", f"{unpacked('kmer', classification.K)} AS kmer", "tax_id", "sequences")
 

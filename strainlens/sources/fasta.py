@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.conventions import ASSEMBLY_ENDING, R2_ASSEMBLY_ENDING
 from strainlens.functions import paths
+from strainlens.functions.dna import reverse_complement
 from strainlens.functions.text import ends_with, literal
 from strainlens.sources.named_files import write_named_files
+from strainlens.workspace import staged
 
 LINE_WIDTH = 80
 
@@ -27,18 +29,38 @@ def read_assemblies(spark: SparkSession, folder: str, *, second_mate_only: bool
     """The contigs of the paired-read or else the second-mate assemblies in ``folder``, by the sample in each name."""
     stem = paths.stem("file_name")
     records = read_fasta_records(spark, folder, f"*{ASSEMBLY_ENDING}")
-    return records.where(f"{ends_with('file_name', R2_ASSEMBLY_ENDING)} = {second_mate_only}").selectExpr(
+    contigs = records.where(f"{ends_with('file_name', R2_ASSEMBLY_ENDING)} = {second_mate_only}").selectExpr(
         "monotonically_increasing_id() AS contig_id",
         f"coalesce({paths.sample_id(stem)}, {stem}) AS sample_id",
         "header",
         "bases",
     )
+    # Later steps join on the ids, which a second scan with other splits would hand out differently.
+    return staged(contigs)
+
+
+def _wrapped(bases: str) -> str:
+    return rf"regexp_replace({bases}, '(.{{{LINE_WIDTH}}})(?=.)', '$1\n')"
 
 
 def write_assemblies(contigs: DataFrame, folder: str, ending: str = ASSEMBLY_ENDING) -> int:
     """Write one file per sample with its contigs in ``contig_no`` order; returns the number of files."""
-    wrapped = rf"regexp_replace(bases, '(.{{{LINE_WIDTH}}})(?=.)', '$1\n')"
-    records = contigs.selectExpr(
-        f"sample_id || {literal(ending)} AS file_name", "contig_no", rf"concat('>', header, '\n', {wrapped}) AS text"
-    )
+    text = rf"concat('>', header, '\n', {_wrapped('bases')})"
+    records = contigs.selectExpr(f"sample_id || {literal(ending)} AS file_name", "contig_no", f"{text} AS text")
     return write_named_files(records, folder, "contig_no")
+
+
+def write_scaffolds(layout: DataFrame, folder: str) -> int:
+    """Write one file per sample with a record per reference sequence, followed by the unplaced contigs.
+
+    A gap is filled with N up to the end of a line, so contigs are written one by one and never concatenated.
+    """
+    title = r"concat('>', CASE WHEN place IS NULL THEN header WHEN place = 1 THEN reference END, '\n')"
+    gap = f"repeat('N', int(gap_after + pmod(-length - gap_after, {LINE_WIDTH})))"
+    letters = _wrapped(f"concat_ws('', if(is_reverse, {reverse_complement('bases')}, bases), {gap})")
+    pieces = layout.selectExpr(
+        f"sample_id || '{ASSEMBLY_ENDING}' AS file_name",
+        "struct(place IS NULL, reference, place, contig_id) AS turn",
+        f"concat_ws('', {title}, {letters}) AS text",
+    )
+    return write_named_files(pieces, folder, "turn")

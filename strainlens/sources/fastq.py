@@ -12,8 +12,7 @@ from strainlens.operators.catalog.manifests import read_manifest
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
 from strainlens.sources.filesystem import TaskFileSystems
 from strainlens.sources.storage import FileSystemStorage, require_files
-from strainlens.sources.stored import store
-from strainlens.workspace import scratch_folder
+from strainlens.workspace import spread_by, staged
 
 _RECORDS_PER_BATCH = 10_000
 _MATE = pa.schema({"name": pa.string(), "bases": pa.string(), "quals": pa.string()})
@@ -35,18 +34,16 @@ def read_fastq_pairs(manifest: DataFrame) -> DataFrame:
     Gzip cannot be split, so a task streams both files of a pair side by side, which pairs the mates without
     a shuffle. The rows are staged as Parquet, from where a large sample is processed by many tasks.
     """
-    spark = manifest.sparkSession
     files = manifest.selectExpr("sample_id", "path", "if(paired, mate_path, NULL) AS mate_path")
-    records = files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
-        _read_file_pairs, ", ".join(f"{name} string" for name in _PAIR_COLUMNS)
-    )
+    schema = ", ".join(f"{name} string" for name in _PAIR_COLUMNS)
+    records = spread_by(files, "path").mapInArrow(_read_file_pairs, schema)
     pairs = records.selectExpr(
         "monotonically_increasing_id() AS pair_id",
         "sample_id",
         r"regexp_extract(coalesce(name1, name2), r'^@?(\S*?)(?:/[12])?(?:\s|$)') AS read_name",
         *(rf"btrim({name}, '\n') AS {name}" for name in ("bases1", "quals1", "bases2", "quals2")),
     )
-    return store(pairs, scratch_folder(spark, "reads"))
+    return staged(pairs)
 
 
 def _read_file_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

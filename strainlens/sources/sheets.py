@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strainlens.sources.stored import StoredTable
@@ -22,12 +22,22 @@ def sheet_options(separator: str = ",") -> dict[str, str]:
     }
 
 
+def _text_columns(headers: Sequence[str]) -> StructType:
+    return StructType([StructField(header, StringType()) for header in headers])
+
+
+def read_sheet(spark: SparkSession, location: str, headers: Sequence[str], separator: str = ",") -> DataFrame:
+    """The cells of a CSV file, or a folder of them, which must have exactly these headers. Empty cells are null."""
+    options = {"sep": separator, "header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    return spark.read.csv(location, _text_columns(headers), mode="FAILFAST", **options)
+
+
 def export_sheet(cells: DataFrame, headers: Sequence[str], location: str, separator: str = ",") -> DataFrame:
     """Replace the sheet at ``location`` and return its cells as read back, under their column names.
 
     ``cells`` has one text column per header. Null cells are written, and returned, as empty text.
     """
-    schema = StructType([StructField(header, StringType()) for header in headers])
+    schema = _text_columns(headers)
     sheet = StoredTable(cells.sparkSession, location, schema, file_format="csv", options=sheet_options(separator))
     sheet.replace(cells.toDF(*headers))
     return sheet.read().toDF(*cells.columns).fillna("")

@@ -45,10 +45,22 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpointed_with(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
-    """Checkpoint ``frame`` and evaluate aggregate expressions over it in the same pass."""
+def staged(frame: DataFrame) -> DataFrame:
+    """``checkpointed`` by way of Parquet, which can be split anew and tells the planner its true size.
+
+    Long loops need that: a checkpoint keeps the estimate of its plan, which every join multiplies.
+    """
+    location = scratch_folder(frame.sparkSession, "stage")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def checkpointed_with(
+    frame: DataFrame, *aggregates: str, save: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[DataFrame, list[Any]]:
+    """Save ``frame`` and evaluate aggregate expressions over it in the same pass."""
     observation, named = Observation(), {f"figure_{number}": text for number, text in enumerate(aggregates)}
-    saved = checkpointed(frame.observe(observation, *(F.expr(f"{text} AS {name}") for name, text in named.items())))
+    saved = save(frame.observe(observation, *(F.expr(f"{text} AS {name}") for name, text in named.items())))
     figures = observation.get
     return saved, [figures[name] for name in named]
 

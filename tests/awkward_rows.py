@@ -45,13 +45,14 @@ def _report_lines(rng):
             if rng.random() < 0.1:
                 continue
             path, day = f"/odd/{rng.choice(NAMES)}/{copy}_{db}", rng.choice([0, 1, 27, 28, 29, 90])
+            stride = rng.choice([1, 50, 300])
             for line_no, (clade, direct, rank, name) in enumerate(_report_fields(rng, db), 1):
                 fields = ["1.0", clade, direct, 3, rng.choice([9, 10]), rank, rng.choice([903, 904, 5]), name]
                 if rng.random() < 0.1:
                     place = rng.randrange(8)
                     fields[place] = rng.choice([None, -1]) if place in (1, 2) else None
                 written = at(day, seconds=rng.choice([-1, 0, 0, 0, 7200]))
-                yield from [(sample, db, path, 2 * line_no, *fields, written)] * rng.choice([1, 1, 1, 3])
+                yield from [(sample, db, path, stride * (line_no - 2), *fields, written)] * rng.choice([1, 1, 1, 3])
 
 
 def _report_text(rng, db):

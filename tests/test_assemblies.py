@@ -44,8 +44,15 @@ def test_genomes_are_rebuilt_through_errors_and_repeats(spark, tmp_path):
 
 def test_second_mates_alone_give_only_what_they_cover(tmp_path):
     genome = dna(random.Random(2), 700)
-    assembled = job.assemble_samples(read_pairs(R_1=tiling_mates(genome, 60)), str(tmp_path), second_mate_only=True)
-    assert tuples(assembled, "bases") == [(canonical(genome[150:]),)]
+    table = job.reads_to_assembly_qc(
+        read_pairs(R_1=[*tiling_mates(genome, 60), (genome[:100], "G" * 100)]),
+        frame("sample_id string, assembly string, reported_species string", [("R_1", "A1", "Aa_bb")]),
+        frame(schemas.GENOMES, [("main", "myco", 1, "A1", genome)]),
+        str(tmp_path),
+        second_mate_only=True,
+    )
+    figures = ("n50", "genome_fraction_pct", "reference_mapped_pct", "reference_properly_paired_pct")
+    assert tuples(table, "kind", "species", *figures) == [("assembly_r2", "Aa_bb", "550", "78.571", "90.0", None)]
     assert [path.name for path in (tmp_path / "fasta").iterdir()] == ["R_1_r2.fasta"]
 
 
@@ -119,6 +126,26 @@ def test_comparison_finds_the_planted_faults(storage, tmp_path):
     assert tuples(loaded, "sample_id", "nga50") == tuples(metrics, "sample_id", "coalesce(string(nga50), '-')")
 
 
+def test_scaffolding_restores_order_strand_and_spacing(spark, tmp_path):
+    rng = random.Random(7)
+    main, foreign = dna(rng, 4000), dna(rng, 600)
+    layout = job.scaffold_assemblies(
+        contigs(R_1=[main[2400:], foreign, other_strand(main[960:2000]), main[:800], main[:800]], R_2=[main]),
+        frame("sample_id string, assembly string", [("R_1", "A1")]),
+        frame(schemas.GENOMES, [("main", "myco", 1, "A1", main)]),
+        str(tmp_path),
+    )
+    assert tuples(layout, "contig_id", "place", "is_reverse", "reference_pos", "gap_after") == [
+        (0, 3, False, 2401, None),
+        (1, None, None, None, None),
+        (2, 2, True, 961, 400),
+        (3, 1, False, 1, 160),
+    ]
+    scaffold = main[:800] + "N" * 160 + main[960:2000] + "N" * 400 + main[2400:]
+    written = read_assemblies(spark, f"{tmp_path}/scaffolds")
+    assert tuples(written, "header", "bases") == [("main", scaffold), ("piece", foreign)]
+
+
 def test_marker_genes_are_counted_as_single_multiple_fragmented_or_missing(storage, tmp_path):
     rng = random.Random(6)
     genes = [dna(rng, 400) for _ in range(5)]

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from strainlens.jobs.classification_qc import QcTable, audit_reports, export_qc_sheet, load_reports
+from strainlens.jobs.classification_qc import QcTable, audit_reports, export_qc_sheet, import_qc_sheet, load_reports
+from strainlens.operators.reports.qc_table import SHEET_HEADERS
 from strainlens.sources.storage import FileSystemStorage
 from strainlens.sources.stored import StoredTable
 from tests.support import contaminant_report, keyed, report, sound_reports, tuples, write_files
@@ -140,6 +141,16 @@ def test_the_sheet_opens_in_a_csv_reader(spark, folder):
     assert rows["RUN1_empty"]["contamination, %"] == "REANALYSIS"
 
 
+def test_an_existing_sheet_is_taken_over_cell_for_cell(spark, folder, tmp_path):
+    cells = tuples(export_qc_sheet(spark, f"{folder}/table", f"{tmp_path}/exported"))
+    with (tmp_path / "old.csv").open("w", newline="", encoding="utf-8-sig") as text:
+        repeated_marks = ([*row[:17], row[17] * (100 if row[17] == "REANALYSIS" else 1), row[18]] for row in cells)
+        csv.writer(text).writerows([SHEET_HEADERS.values(), *repeated_marks, [cells[0][0], *cells[1][1:]]])
+    imported = keyed(import_qc_sheet(spark, f"{tmp_path}/old.csv", f"{tmp_path}/table"))
+    assert imported["RUN1_noroot"]["contamination_status"] == "REANALYSIS" and imported["RUN1_four"]["isolate95_s"]
+    assert tuples(export_qc_sheet(spark, f"{tmp_path}/table", f"{tmp_path}/again")) == cells
+
+
 def test_a_folder_without_reports_is_an_error(storage, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_reports(storage, write_files(tmp_path, {"a.txt": ""}), f"{tmp_path}/table", f"{tmp_path}/quarantine")

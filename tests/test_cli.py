@@ -76,5 +76,12 @@ def test_assembly_commands(run):
     assert run(f"assembly-manifest a/fasta fq ref @b {LISTS}", "b/manifest", "status") == [("READY",)]
     assert run(f"compare-assemblies @a/fasta @c --genomes @genomes.parquet {LISTS}", "c/metrics", "nga50") == [(1200,)]
     assert run(f"assembly-qc c/metrics_reports @d {LISTS}", "d/assembly", "species", "n50") == [("Aa_bb", "1200")]
+    assert run(f"scaffold @a/fasta @g --genomes @genomes.parquet {LISTS}", "g/layout", "place") == [(1,)]
     assert run("find-markers @a/fasta @genes.fna @e", "e/markers", "single_copy_count") == [(1,)]
     assert run("completeness-qc e/markers_reports @f", "f/completeness", "complete_pct") == [(100.0,)]
+
+
+def test_assembly_qc_from_raw_reads(run):
+    command = f"reads-to-assembly-qc fq/R @a --genomes @genomes.parquet {LISTS}"
+    figures = ("reference_properly_paired_pct", "genome_fraction_pct", "n_mismatches_per_100_kbp")
+    assert run(command, "a/assembly", *figures) == [("100.0", "100.0", "83.333")]
