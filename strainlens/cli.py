@@ -37,6 +37,7 @@ from strainlens.streaming.report_arrivals import ReportArrivalsStream
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_SCREENS = {screen.name: screen for screen in screening.SCREENS}
 _STREAMS = {
     "classification-qc": ClassificationQcStream,
     "quality-tables": QualityTablesStream,
@@ -77,7 +78,7 @@ _ARGUMENTS = {
     "--separator": {"default": ",", "help": "cell separator of the sheet"},
     "--reopen": {"nargs": "+", "default": [], "choices": FAULT_STATUSES, "help": "recompute rows with these statuses"},
     "--second-mate-only": {"action": "store_true", "help": "assemblies are made from second mates alone"},
-    "--stage": {"choices": sorted(screening.JOBS), "default": "qc", "help": "one screen, or both and the QC table"},
+    "--only": {"choices": sorted(_SCREENS), "help": "run one screen and leave the QC table alone"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--finish": {"action": "store_true", "help": "the input has ended: settle everything that is waiting"},
 }
@@ -145,9 +146,11 @@ def _audit_reports(spark: SparkSession, args: Namespace) -> None:
 
 @_command("completeness-qc", "reports", "output")
 def _completeness_qc(spark: SparkSession, args: Namespace) -> None:
-    """Add new samples' completeness reports to their table."""
+    """Add new samples' completeness reports to their table and export its sheet."""
     reports = quality_tables.read_report_folder(FileSystemStorage(spark), args.reports, completeness.KIND)
-    quality_tables.load_completeness(reports, f"{args.output}/{completeness.KIND}", f"{args.output}/quarantine")
+    table = f"{args.output}/{completeness.KIND}"
+    quality_tables.load_completeness(reports, table, f"{args.output}/quarantine")
+    quality_tables.export_completeness_sheet(spark, table, f"{table}_sheet")
 
 
 @_command("assembly-qc", "reports", "output", *_LISTS, "--second-mate-only")
@@ -242,12 +245,11 @@ def _build_databases(spark: SparkSession, args: Namespace) -> None:
     screening.build_databases(_genomes(spark, args), spark.read.schema(schemas.TAXA).parquet(args.taxa), args.output)
 
 
-@_command("screen", "reads", "databases", "output", "--stage", *_READ_CHOICE)
+@_command("screen", "reads", "databases", "output", "--only", *_READ_CHOICE)
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Classify raw reads, write their taxon reports and extend the QC table."""
-    screening.screen_read_folder(
-        spark, args.reads, args.databases, args.output, args.stage, subfolders=args.subfolders, samples=_samples(args)
-    )
+    choice = {"only": _SCREENS.get(args.only), "subfolders": args.subfolders, "samples": _samples(args)}
+    screening.screen_read_folder(spark, args.reads, args.databases, args.output, **choice)
 
 
 @_command("reads-to-variants", "reads", "output", "--genomes", *_LISTS, *_READ_CHOICE)

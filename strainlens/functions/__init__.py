@@ -2,5 +2,5 @@
 
 Most take Spark SQL expressions as text and return one, for use in ``selectExpr``, ``where`` and
 ``expr``. They consist of built-in functions only and hold in any session time zone and ANSI mode.
-``letters`` and ``packing`` hold the numpy steps for per-base work on Arrow batches.
+``batches``, ``letters``, ``packing``, ``extension`` and ``unitigs`` hold the numpy steps for per-base work.
 """

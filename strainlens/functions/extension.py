@@ -5,7 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from strainlens.functions.letters import BASE_CODES, OTHER, Letters, in_slices, with_columns
+from strainlens.functions.batches import with_columns
+from strainlens.functions.letters import BASE_CODES, OTHER, Letters, in_slices
 
 # A window has LONGEST_GAP letters either side of the read's place; OFF_CONTIG fills it beyond the contig.
 LONGEST_GAP = 8

@@ -1,11 +1,10 @@
 """Numpy views of Arrow batches, for work on every letter of many texts at once."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,56 +80,3 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, letters: int = 1 <
         _, starts, sizes = np.unique(slice_of_row, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes, strict=True):
             yield batch.slice(start, size)
-
-
-def run_starts(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Flag the first row and every row that differs from the one before in the non-null ``columns``."""
-    starts = np.arange(len(batch)) == 0
-    for name in columns:
-        starts[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-    return starts
-
-
-def runs(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Number the runs of rows that are equal in ``columns``: each row's run, and each run's values."""
-    starts = run_starts(batch, columns)
-    return np.cumsum(starts) - 1, batch.select(columns).filter(starts)
-
-
-def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """``batch`` with further columns."""
-    return pa.record_batch({**dict(zip(batch.column_names, batch.columns, strict=True)), **columns})
-
-
-def count_by_class(keys: np.ndarray, classes: np.ndarray, class_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct non-negative ``keys``, and a matrix with a row per class of how often each had it."""
-    cells, sizes = np.unique(keys * class_count + classes, return_counts=True)
-    cell_keys, cell_classes = np.divmod(cells, class_count)
-    is_first = np.diff(cell_keys, prepend=-1) != 0
-    counts = np.zeros((class_count, is_first.sum()), np.int64)
-    counts[cell_classes, np.cumsum(is_first) - 1] = sizes
-    return cell_keys[is_first], counts
-
-
-def count_in_tiles(cells: np.ndarray, tile_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count non-negative ``cells`` that mostly ascend: the tiles that they fall in, and a row of counts for each."""
-    tile_of_cell = cells // tile_size
-    run_firsts = np.flatnonzero(np.diff(tile_of_cell, prepend=-1))
-    tiles, row_of_run = np.unique(tile_of_cell[run_firsts], return_inverse=True)
-    shift = np.repeat((row_of_run - tiles[row_of_run]) * tile_size, np.diff(run_firsts, append=len(cells)))
-    return tiles, np.bincount(cells + shift, minlength=len(tiles) * tile_size).reshape(-1, tile_size)
-
-
-def rows_as_binary(matrix: np.ndarray) -> pa.Array:
-    """The bytes of each row of a matrix as one value."""
-    row_type = pa.binary(matrix.itemsize * matrix.shape[1])
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
-
-
-def presence_matrix(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    """A matrix with a row per list and a column per sorted value, holding 1 where the list has the value."""
-    items, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    wanted = np.isin(items, values)
-    matrix = np.zeros((len(lists), len(values)), np.float32)
-    matrix[rows[wanted], np.searchsorted(values, items[wanted])] = 1
-    return matrix

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from strainlens.functions.letters import OTHER, Letters, rows_as_binary
+from strainlens.functions.batches import rows_as_binary
+from strainlens.functions.letters import OTHER, Letters
 
 WORD_LETTERS = 32
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

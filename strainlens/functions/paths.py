@@ -44,6 +44,11 @@ def sample_id(name: str) -> str:
     return f"if(contains({name}, '_'), substring_index({name}, '_', 2), NULL)"
 
 
+def named_sample(name: str) -> str:
+    """The sample that a result file is named after. A stem that is no laboratory id is taken whole."""
+    return f"substring_index({stem(name)}, '_', 2)"
+
+
 def second_mate(path: str) -> str:
     """The path or name of the second-mate file that belongs to a first-mate file."""
     for ending in FASTQ_ENDINGS:

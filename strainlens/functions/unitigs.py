@@ -6,7 +6,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices, with_columns
+from strainlens.functions.batches import with_columns
+from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices
 from strainlens.functions.packing import Kmers, scrambled
 
 MINIMIZER = 11

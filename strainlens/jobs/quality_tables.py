@@ -21,12 +21,12 @@ def read_report_folder(storage: Storage, folder: str, kind: str) -> DataFrame:
     found = storage.find(folder, [".json" if kind == completeness.KIND else ".tsv"], recursive=True)
     reports = storage.with_content(found).selectExpr(
         "xxhash64(path, modified_at) AS report_id",
-        f"{paths.sample_id(paths.stem(paths.file_name('path')))} AS sample_id",
+        f"{paths.named_sample(paths.file_name('path'))} AS sample_id",
         f"{literal(kind)} AS kind",
         "modified_at AS written_at",
         "content",
     )
-    return checkpointed(reports.where("sample_id IS NOT NULL"))
+    return checkpointed(reports)
 
 
 def _unstored(rows: DataFrame, table: StoredTable, key: str = "sample_id") -> DataFrame:
@@ -38,9 +38,13 @@ def _quarantining(invalid_reports: DataFrame, location: str) -> Write:
     return quarantine.appending(_unstored(invalid_reports.distinct(), quarantine, "report_id"))
 
 
+def _completeness_table(spark: SparkSession, location: str) -> StoredTable:
+    return StoredTable(spark, location, f"sample_id string, {completeness.METRICS_SCHEMA}")
+
+
 def load_completeness(reports: DataFrame, table_location: str, quarantine_location: str) -> DataFrame:
     """Store the earliest valid completeness report of each new sample and return the whole table."""
-    table = StoredTable(reports.sparkSession, table_location, f"sample_id string, {completeness.METRICS_SCHEMA}")
+    table = _completeness_table(reports.sparkSession, table_location)
     invalid = reports.where(f"kind = '{completeness.KIND}' AND NOT {completeness.IS_VALID}")
     commit(
         _quarantining(invalid, quarantine_location),
@@ -49,6 +53,15 @@ def load_completeness(reports: DataFrame, table_location: str, quarantine_locati
     return table.read()
 
 
+def export_completeness_sheet(
+    spark: SparkSession, table_location: str, sheet_location: str, separator: str = ","
+) -> DataFrame:
+    """Replace the 11-column sheet of the completeness table and return its cells as read back."""
+    rows = _completeness_table(spark, table_location).read()
+    cells = rows.selectExpr(*(f"string({column}) AS {column}" for column in rows.columns))
+    return export_sheet(cells, ["id", *completeness.MEMBERS.values()], sheet_location, separator)
+
+
 def _assembly_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, f"sample_id string, species string, {assembly.METRICS_SCHEMA}")
 

@@ -1,6 +1,7 @@
 """From raw reads to taxon reports, and on to the classification QC table."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from strainlens.jobs.classification_qc import QcTable
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
 from strainlens.operators.reads import quality
 from strainlens.operators.reads.classification import Databases, kmer_index, marker_gene_pairs, taxon_reports
-from strainlens.operators.reads.taxonomy import LINEAGE_BYTES, lineages
+from strainlens.operators.reads.taxonomy import lineages
 from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import profiles, qc_table
 from strainlens.sources.fastq import find_read_files, read_fastq_pairs
@@ -20,8 +21,6 @@ from strainlens.sources.stored import StoredTable, commit, publish
 from strainlens.sources.taxon_reports import write_taxon_reports
 from strainlens.workspace import checkpointed, concurrently
 
-PRIMARY, MYCO = "primary", "myco"
-
 _LINES_SCHEMA = (
     "sample_id string, db string, rank_code string, tax_id bigint, name string, clade_fragment bigint, "
     "taxon_fragment bigint, percentage double, depth int, line_no int"
@@ -37,7 +36,7 @@ def build_databases(genomes: DataFrame, taxa: DataFrame, folder: str) -> DataFra
 def load_databases(spark: SparkSession, folder: str) -> Databases:
     """The databases that ``build_databases`` stored."""
     index, taxonomy = (StoredTable(spark, f"{folder}/{name}").read() for name in ("kmer_index", "taxonomy"))
-    return Databases(index, index.count(), lookup_side(taxonomy, LINEAGE_BYTES))
+    return Databases.of(index, lookup_side(taxonomy))
 
 
 def check_reads(read_pairs: DataFrame, output_folder: str) -> DataFrame:
@@ -48,79 +47,75 @@ def check_reads(read_pairs: DataFrame, output_folder: str) -> DataFrame:
     return results["read_quality"]
 
 
-def _screened(spark: SparkSession, output_folder: str, screen: str) -> StoredTable:
-    """A screen's report lines. Each finished sample also has a row without ``line_no``, since it may have no report."""
-    return StoredTable(spark, f"{output_folder}/{screen}_lines", _LINES_SCHEMA)
-
+@dataclass(frozen=True)
+class Screen:
+    """One pass of classification: against the databases ``dbs``, of all pairs or only those of the marker gene."""
 
-def _finished(spark: SparkSession, output_folder: str, screen: str) -> DataFrame:
-    return _screened(spark, output_folder, screen).read().where("line_no IS NULL").select("sample_id")
+    name: str
+    dbs: Sequence[str]
+    marker_pairs_only: bool = False
 
+    def run(self, read_pairs: DataFrame, databases: Databases, output_folder: str) -> DataFrame:
+        """Write the unfinished samples' reports into ``reports``; returns the lines of all finished samples.
 
-def _run_screen(
-    screen: str, report: Callable[[DataFrame], DataFrame], read_pairs: DataFrame, output_folder: str
-) -> DataFrame:
-    """Screen the samples that are not finished. They count as finished only when their files are in place."""
-    table = _screened(read_pairs.sparkSession, output_folder, screen)
-    pending = read_pairs.join(_finished(table.spark, output_folder, screen), "sample_id", "left_anti")
-    lines = checkpointed(report(pending))
-    commit(
-        table.appending(union_all([lines, pending.select("sample_id").distinct()])),
-        alongside=[partial(write_taxon_reports, lines, f"{output_folder}/reports")],
-    )
-    return table.read().where("line_no IS NOT NULL")
-
+        A sample counts as finished only when its files are in place.
+        """
+        table, pending = self._table(read_pairs.sparkSession, output_folder), self.pending(read_pairs, output_folder)
+        screened = marker_gene_pairs(pending, databases) if self.marker_pairs_only else pending
+        lines = checkpointed(taxon_reports(screened, databases, self.dbs))
+        commit(
+            table.appending(union_all([lines, pending.select("sample_id").distinct()])),
+            alongside=[partial(write_taxon_reports, lines, f"{output_folder}/reports")],
+        )
+        return table.read().where("line_no IS NOT NULL")
 
-def primary_screen(read_pairs: DataFrame, databases: Databases, output_folder: str) -> DataFrame:
-    """Write each sample's human, fungal and marker-gene report into ``reports``; returns all their lines."""
-    report = partial(taxon_reports, databases=databases, dbs=[*CONTAMINANT_DATABASES, MARKER_DATABASE])
-    return _run_screen(PRIMARY, report, read_pairs, output_folder)
+    def finished(self, spark: SparkSession, output_folder: str) -> DataFrame:
+        """The samples that this screen is done with."""
+        return self._table(spark, output_folder).read().where("line_no IS NULL").select("sample_id")
 
+    def pending(self, rows: DataFrame, output_folder: str) -> DataFrame:
+        """The rows of all other samples."""
+        return rows.join(self.finished(rows.sparkSession, output_folder), "sample_id", "left_anti")
 
-def myco_screen(read_pairs: DataFrame, databases: Databases, output_folder: str) -> DataFrame:
-    """Classify each sample's marker-gene pairs within the target family, as ``primary_screen`` does."""
+    def _table(self, spark: SparkSession, output_folder: str) -> StoredTable:
+        """The report lines. Each finished sample also has a row without ``line_no``, since it may have no report."""
+        return StoredTable(spark, f"{output_folder}/{self.name}_lines", _LINES_SCHEMA)
 
-    def report(pairs: DataFrame) -> DataFrame:
-        return taxon_reports(marker_gene_pairs(pairs, databases), databases, [TARGET_DATABASE])
 
-    return _run_screen(MYCO, report, read_pairs, output_folder)
+PRIMARY = Screen("primary", (*CONTAMINANT_DATABASES, MARKER_DATABASE))
+MYCO = Screen("myco", (TARGET_DATABASE,), marker_pairs_only=True)
+SCREENS = (PRIMARY, MYCO)
 
 
 def reads_to_qc(
     read_pairs: DataFrame, databases: Databases, output_folder: str, samples: SampleFilter = ALL_SAMPLES
 ) -> DataFrame:
-    """Run both screens and add the new samples to the table ``classification_qc``, which is returned.
+    """Run both screens and add the samples that have passed both to the table ``classification_qc``; returns it.
 
     Each stage passes over the samples that it has finished, so a stopped run resumes where it was.
     """
     spark, selected = read_pairs.sparkSession, samples.apply(read_pairs)
-    screens = [partial(screen, selected, databases, output_folder) for screen in (primary_screen, myco_screen)]
+    runs = [partial(screen.run, selected, databases, output_folder) for screen in SCREENS]
+    lines = derive(union_all(concurrently(spark, *runs)), taxon=trimmed("name"), usable="true")
     table = QcTable(spark, f"{output_folder}/classification_qc")
-    lines = table.due(samples.apply(union_all(concurrently(spark, *screens))))
-    for screen in (PRIMARY, MYCO):
-        lines = lines.join(_finished(spark, output_folder, screen), "sample_id", "left_semi")
-    table.load(qc_table.qc_rows(profiles.from_lines(derive(lines, taxon=trimmed("name"), usable="true"))))
+    ready = PRIMARY.finished(spark, output_folder).join(MYCO.finished(spark, output_folder), "sample_id")
+    due = lines.join(table.due(samples.apply(ready)), "sample_id", "left_semi")
+    table.load(qc_table.qc_rows(profiles.from_lines(due)))
     return table.read()
 
 
-# What each screening job is called, and the screens that it runs.
-JOBS = {"primary": (primary_screen, [PRIMARY]), "myco": (myco_screen, [MYCO]), "qc": (reads_to_qc, [PRIMARY, MYCO])}
-
-
 def screen_read_folder(
     spark: SparkSession,
     reads_folder: str,
     databases_folder: str,
     output_folder: str,
-    job: str = "qc",
     *,
+    only: Screen | None = None,
     subfolders: bool = True,
     samples: SampleFilter = ALL_SAMPLES,
 ) -> DataFrame:
-    """Run one of ``JOBS`` on a folder of paired FASTQ files. Files of finished samples are not opened."""
-    run, screens = JOBS[job]
+    """Run ``reads_to_qc``, or ``only`` one screen, on paired FASTQ files. Those of finished samples are not opened."""
     files = find_read_files(FileSystemStorage(spark), reads_folder, subfolders=subfolders, samples=samples)
-    unfinished = union_all(
-        files.join(_finished(spark, output_folder, screen), "sample_id", "left_anti") for screen in screens
-    )
-    return run(read_fastq_pairs(unfinished.distinct()), load_databases(spark, databases_folder), output_folder)
+    pending = union_all(screen.pending(files, output_folder) for screen in ([only] if only else SCREENS))
+    inputs = read_fastq_pairs(pending.distinct()), load_databases(spark, databases_folder), output_folder
+    return only.run(*inputs) if only else reads_to_qc(*inputs, samples)

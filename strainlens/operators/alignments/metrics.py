@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions import sam
 from strainlens.functions.sam import Flag
-from strainlens.operators.alignments.evidence import pileup
 from strainlens.operators.alignments.genome import Genome
+from strainlens.operators.alignments.pileup import pileup
 from strainlens.operators.alignments.records import counted_records
 from strainlens.operators.medians import medians
 from strainlens.operators.relational import derive, summarise

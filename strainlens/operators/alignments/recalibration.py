@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainlens.functions.batches import count_by_class, runs, with_columns
 from strainlens.functions.dna import one_byte_letters
-from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, count_by_class, in_slices, runs, with_columns
-from strainlens.operators.alignments.evidence import IS_CLEAR, aligned_blocks, pileup, substitutions
-from strainlens.operators.alignments.genome import PIECE_LETTERS, TILE, Genome, place_in_tile, tile_of
+from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices
+from strainlens.operators.alignments.genome import PIECE_LETTERS, Genome, place_in_tile, tile_of
+from strainlens.operators.alignments.pileup import aligned_blocks
+from strainlens.operators.alignments.variants import clear_substitutions
 from strainlens.operators.relational import derive, lookup_side, summarise
 
 # Qualities below the first mark no-calls and stay as they are; the second is the highest that text can hold.
@@ -50,14 +52,14 @@ def error_table(records: DataFrame, genome: Genome) -> DataFrame:
 def _masked_tiles(records: DataFrame, genome: Genome) -> DataFrame:
     """The genome tiles in which a sample has clear substitutions, with N in their places."""
     sites = summarise(
-        substitutions(pileup(records, genome)).where(IS_CLEAR),
+        clear_substitutions(records, genome),
         ["sample_id", "contig", f"{tile_of('pos')} AS tile"],
         f"collect_list({place_in_tile('pos')}) AS places",
     )
     masked = sites.join(genome.tiles, ["contig", "tile"]).selectExpr(
         "sample_id", "contig", "tile", "aggregate(places, letters, (text, at) -> overlay(text, 'N', at)) AS masked"
     )
-    return lookup_side(masked, f"{TILE + 80}")
+    return lookup_side(masked)
 
 
 def _count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def recalibrate(records: DataFrame, errors: DataFrame) -> DataFrame:
     alphabets = changes.selectExpr(
         "sample_id", "array_join(changes.old, '') AS old", "array_join(changes.new, '') AS new"
     )
-    joined = records.join(lookup_side(alphabets, "256"), "sample_id", "left").fillna("", ["old", "new"])
+    joined = records.join(lookup_side(alphabets), "sample_id", "left").fillna("", ["old", "new"])
     rewritten = derive(
         joined, quals="translate(quals, old, new)", changed="length(quals) - length(translate(quals, old, ''))"
     )

@@ -37,12 +37,11 @@ def mark_duplicates(checked: DataFrame) -> DataFrame:
 
     Only one small row per template is shuffled to find them; the records just look up the outcome.
     """
-    copies = lookup_side(_duplicate_templates(checked), "40 + octet_length(sample_id) + octet_length(read_name)")
+    copies = lookup_side(_duplicate_templates(checked))
     joined = checked.join(derive(copies, is_copy="true"), _TEMPLATE, "left")
     bit = Flag.DUPLICATE.value
-    return derive(
-        joined, flag=f"if(is_copy AND {sam.IS_MAPPED}, flag | {bit}, flag & ~{bit})"
-    ).selectExpr(*checked.columns)
+    marked = derive(joined, flag=f"if(is_copy AND {sam.IS_MAPPED}, flag | {bit}, flag & ~{bit})")
+    return marked.selectExpr(*checked.columns)
 
 
 def _templates(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strainlens.functions.letters import presence_matrix
+from strainlens.functions.batches import presence_matrix
 from strainlens.operators.components import component_roots
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import derive, lookup_side, summarise
@@ -62,7 +62,7 @@ def strain_clusters(substitutions: DataFrame, block_size: int = 256) -> DataFram
 def _allele_sets(substitutions: DataFrame) -> DataFrame:
     """Per sample: how many ``alleles`` it has and, rarest first, those ``shared`` with others. A genome bounds both."""
     carriers = summarise(substitutions, _ALLELE, "count(*) AS carriers")
-    carriers = lookup_side(derive(carriers, allele="monotonically_increasing_id()"), "56 + octet_length(contig)")
+    carriers = lookup_side(derive(carriers, allele="monotonically_increasing_id()"))
     sets = summarise(
         substitutions.join(carriers, _ALLELE),
         ["sample_id"],

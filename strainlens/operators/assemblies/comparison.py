@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions.numbers import percent
 from strainlens.operators.assemblies.contig_alignment import TRACK, align_contigs
-from strainlens.operators.assemblies.contiguity import contig_stats, contiguity, contigs_with_reference, reference_sizes
+from strainlens.operators.assemblies.contiguity import contig_stats, contigs_with_reference, contiguity, reference_sizes
 from strainlens.operators.quality.assembly import HEADERS
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.workspace import checkpointed, concurrently
@@ -17,7 +17,7 @@ _TILE = 1024
 
 def compare_with_references(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame) -> DataFrame:
     """The assembly metrics that need no reads, for every sample with counted contigs and a reference genome."""
-    references = lookup_side(reference_sizes(sample_assemblies, genomes), "56 + octet_length(sample_id || assembly)")
+    references = lookup_side(reference_sizes(sample_assemblies, genomes))
     stats, stretches = concurrently(
         contigs.sparkSession,
         lambda: checkpointed(contig_stats(contigs, references).join(references.drop("reference_length"), "sample_id")),

@@ -47,7 +47,7 @@ def _anchors(contigs: DataFrame, sequences: DataFrame) -> DataFrame:
         "min(struct(reference, reference_size, start, flipped)) AS at",
         "count(*) = 1 AS is_unique",
     )
-    hits = located_kmers(contigs, ANCHOR).join(lookup_side(index, "112"), ["kmer", "assembly"])
+    hits = located_kmers(contigs, ANCHOR).join(lookup_side(index), ["kmer", "assembly"])
     hits = derive(
         hits,
         reference="at.reference",
@@ -99,7 +99,7 @@ def _aligned_stretches(spans: DataFrame, contigs: DataFrame, sequences: DataFram
     )
     overlap = _STRETCH + LONGEST_INDEL
     contig_tiles = never_broadcast(tiles(contigs.select("contig_id", "bases"), _TILE, overlap))
-    reference_tiles = lookup_side(tiles(sequences.select("reference", "bases"), _TILE, overlap), "48 + length(bases)")
+    reference_tiles = lookup_side(tiles(sequences.select("reference", "bases"), _TILE, overlap))
     stretches = _with_text(stretches, contig_tiles, "contig_id", "start", "stop - start", "seen")
     stretches = _with_text(stretches, reference_tiles, "reference", "reference_start", "reference_span", "expected")
     stretches = derive(stretches, expected=f"if(is_reverse, {reverse_complement('expected')}, expected)")

@@ -20,7 +20,7 @@ _GC_PCT = percent("sum(gc)", "sum(gc + at)")
 def distinct_contigs(contigs: DataFrame) -> DataFrame:
     """Each record once. Copies are recognised by a digest, and only ids are shuffled to find them."""
     firsts = summarise(contigs, ["sample_id", "header", "sha2(bases, 256)"], "min(contig_id) AS contig_id")
-    return contigs.join(lookup_side(firsts.select("contig_id"), "16"), "contig_id", "left_semi")
+    return contigs.join(lookup_side(firsts.select("contig_id")), "contig_id", "left_semi")
 
 
 def contigs_with_reference(contigs: DataFrame, references: DataFrame) -> DataFrame:

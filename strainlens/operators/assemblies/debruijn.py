@@ -60,7 +60,7 @@ def _canonical(bases: str) -> str:
 
 def _bucket_counts(sequences: DataFrame, bucket_letters: int) -> DataFrame:
     counts = summarise(sequences, ["sample_id"], f"ceil(sum(octet_length(bases)) / {bucket_letters}) AS buckets")
-    return lookup_side(counts, "24 + octet_length(sample_id)")
+    return lookup_side(counts)
 
 
 def _fragments(sequences: DataFrame, k: int) -> DataFrame:

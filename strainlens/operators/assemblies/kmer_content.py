@@ -16,11 +16,11 @@ def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes:
     """
     references = kmers(genomes.where("assembly IS NOT NULL").select("assembly", "bases"), k).distinct()
     references = derive(references.sortWithinPartitions("assembly"), number="monotonically_increasing_id()")
-    references = lookup_side(references, "48 + octet_length(assembly) + octet_length(kmer)")
+    references = lookup_side(references)
     sizes = summarise(references, ["assembly"], "count(*) AS reference_kmers")
     counted = contigs.where(IS_COUNTED)
     samples = sample_assemblies.select("sample_id", "assembly").join(sizes, "assembly")
-    samples = lookup_side(samples.join(counted, "sample_id", "left_semi"), "48 + octet_length(sample_id || assembly)")
+    samples = lookup_side(samples.join(counted, "sample_id", "left_semi"))
     seen = kmers(counted.join(samples, "sample_id").select("sample_id", "assembly", "bases"), k)
     words = summarise(
         seen.join(references, ["assembly", "kmer"], "left"),
@@ -50,7 +50,7 @@ def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, sket
     sketches = ranked.where(f"place <= {sketch_size}").selectExpr(
         "kmer", "assembly", "count(*) OVER (PARTITION BY assembly) AS sketched"
     )
-    sketches = lookup_side(sketches, "32 + octet_length(assembly)")
+    sketches = lookup_side(sketches)
     seen = kmers(contigs.select("sample_id", "bases"), k).join(sketches, "kmer", "left_semi").distinct()
     shares = summarise(
         seen.join(sketches, "kmer"), ["sample_id", "assembly"], "count(*) / max(sketched) AS containment"

@@ -52,7 +52,7 @@ def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
         "min(struct(start, flipped, size)) AS in_gene",
     )
     hits = located_kmers(contigs.select("sample_id", "contig_id", "bases"), WORD).join(
-        lookup_side(words, "72 + octet_length(marker)"), "kmer"
+        lookup_side(words), "kmer"
     )
     track = ["sample_id", "contig_id", "marker", "is_reverse"]
     diagonals = summarise(

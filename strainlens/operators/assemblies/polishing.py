@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from strainlens.operators.alignments.evidence import candidate_variants
 from strainlens.operators.alignments.genome import Genome
 from strainlens.operators.alignments.records import counted_records, with_faults
+from strainlens.operators.alignments.variants import candidate_variants
 from strainlens.operators.reads.mapping import align_pairs
 from strainlens.operators.relational import derive, first_per_key, summarise
 from strainlens.workspace import checkpointed

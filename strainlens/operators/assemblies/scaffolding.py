@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strainlens.operators.assemblies.contig_alignment import TRACK, align_contigs
 from strainlens.operators.assemblies.contiguity import contigs_with_reference
-from strainlens.operators.relational import first_per_key, lookup_side, summarise
+from strainlens.operators.relational import derive, first_per_key, lookup_side, summarise
 
 # Contigs that touch or overlap on the reference are still kept apart by this many unknown bases.
 SHORTEST_GAP = 20
@@ -18,7 +18,7 @@ def lay_out_contigs(contigs: DataFrame, sample_assemblies: DataFrame, genomes: D
     alignment keeps its row, with these null.
     """
     references = sample_assemblies.select("sample_id", "assembly").join(genomes, "assembly", "left_semi")
-    counted = contigs_with_reference(contigs, lookup_side(references, "40 + octet_length(sample_id || assembly)"))
+    counted = contigs_with_reference(contigs, lookup_side(references))
     alignments = summarise(
         align_contigs(counted, genomes),
         [*TRACK, "size", "chain", "chain_length"],

@@ -44,7 +44,7 @@ def _as_sparse_vectors(vectors: DataFrame) -> DataFrame:
     cells = vectors.selectExpr("sample_id", "inline(entries)")
     axes = numbered(cells.select("taxon").distinct(), [], ["taxon"], "axis")
     rows = summarise(
-        cells.join(lookup_side(axes, "24 + octet_length(taxon)"), "taxon"),
+        cells.join(lookup_side(axes), "taxon"),
         ["sample_id"],
         "sort_array(collect_list(struct(axis - 1 AS axis, taxon, weight))) AS entries",
     )
@@ -63,7 +63,7 @@ def _distances_from_means(cells: DataFrame) -> DataFrame:
     means = derive(sums, mean="weight_sum / sum(members) OVER (PARTITION BY cluster)")
     means = derive(means, squared_length="sum(mean * mean) OVER (PARTITION BY cluster)")
     return summarise(
-        cells.join(lookup_side(means, "56 + octet_length(taxon)"), ["cluster", "taxon"]),
+        cells.join(lookup_side(means), ["cluster", "taxon"]),
         ["sample_id", "cluster"],
         "sqrt(greatest(max(squared_length) + sum(weight * (weight - 2 * mean)), 0)) AS distance",
     )

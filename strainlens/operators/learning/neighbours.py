@@ -37,9 +37,8 @@ def nearest_samples(vectors: DataFrame, neighbours: int = 5, block_size: int = 5
     # A sample is in at most 1 / NOTABLE_SHARE blocks, which bounds its rows here.
     pairs = summarise(found.repartition("sample_id"), ["sample_id", "neighbour_id"], "max(similarity) AS similarity")
     place = "row_number() OVER (PARTITION BY sample_id ORDER BY similarity DESC, neighbour_id)"
-    return pairs.selectExpr(
-        "sample_id", f"{place} AS place", "neighbour_id", "similarity"
-    ).where(f"place <= {neighbours}")
+    ranked = pairs.selectExpr("sample_id", f"{place} AS place", "neighbour_id", "similarity")
+    return ranked.where(f"place <= {neighbours}")
 
 
 def _search_block(block: pa.Table, neighbours: int) -> pa.Table:

@@ -79,10 +79,8 @@ def outliers(
     The comparison is exact: cells are read as decimals, and a median is carried as the sum of its two
     middle values, so nothing is divided before the result is known.
     """
-    cells = assembly.first_reports(
-        quality_reports, [assembly.PAIRED], OUTLIER_METRICS
-    ).join(sample_species, "sample_id")
-    long = cells.unpivot(["sample_id", "species"], list(OUTLIER_METRICS), "metric", "cell")
+    cells = assembly.first_reports(quality_reports, [assembly.PAIRED], OUTLIER_METRICS)
+    long = cells.join(sample_species, "sample_id").unpivot(["sample_id", "species"], OUTLIER_METRICS, "metric", "cell")
     exact = parse_number("cell", r"\d{1,15}(?:\.\d{1,6})?", "decimal(21, 6)")
     values = checkpointed(derive(long, cell=exact).where("cell IS NOT NULL"))
     group = ["species", "metric"]

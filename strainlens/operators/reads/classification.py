@@ -1,13 +1,13 @@
 """Assigning read pairs to taxa by exact k-mer matches, and counting them into taxon reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from strainlens.conventions import MARKER_DATABASE
+from strainlens.conventions import DATABASES, MARKER_DATABASE
 from strainlens.functions.numbers import percent, total_of
-from strainlens.functions.text import literals
+from strainlens.functions.text import literal, literals
 from strainlens.operators.reads.taxonomy import common_ancestor, lineages
 from strainlens.operators.relational import (
     derive,
@@ -28,23 +28,29 @@ _INDEX_ROW_BYTES = 40
 
 @dataclass(frozen=True)
 class Databases:
-    """The k-mer ``index`` (db, kmer, tax_id), its number of ``entries``, and the ``taxonomy`` with ancestors."""
+    """The k-mer ``index`` (db, kmer, tax_id), its number of ``entries`` per database, and the ``taxonomy``."""
 
     index: DataFrame
-    entries: int
+    entries: Mapping[str, int]
     taxonomy: DataFrame
 
     @classmethod
-    def build(cls, genomes: DataFrame, taxa: DataFrame) -> "Databases":
-        """Index reference sequences for use within this application."""
+    def of(cls, saved_index: DataFrame, taxonomy: DataFrame) -> "Databases":
+        """Measure an index."""
+        return cls(saved_index, dict(saved_index.groupBy("db").count().collect()), taxonomy)
+
+    @classmethod
+    def build(cls, genomes: DataFrame, taxa: DataFrame, dbs: Sequence[str] = DATABASES) -> "Databases":
+        """Index the reference sequences of some databases for use within this application."""
         taxonomy = lineages(taxa)
-        index, (entries,) = checkpointed_with(kmer_index(genomes, taxonomy).drop("sequences"), "count(*)")
-        return cls(index, entries, taxonomy)
+        index = kmer_index(genomes.where(f"db IN ({literals(dbs)})"), taxonomy).drop("sequences")
+        index, counts = checkpointed_with(index, *(f"count_if(db = {literal(db)})" for db in dbs))
+        return cls(index, dict(zip(dbs, counts, strict=True)), taxonomy)
 
     def lookup(self, dbs: Sequence[str]) -> DataFrame:
         """The entries of some databases, ready to be joined to the k-mers of reads."""
         entries = self.index.where(f"db IN ({literals(dbs)})").select("kmer", "db", "tax_id")
-        return hinted_by_size(entries, self.entries * _INDEX_ROW_BYTES)
+        return hinted_by_size(entries, sum(self.entries.get(db, 0) for db in dbs) * _INDEX_ROW_BYTES)
 
 
 def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
     in_tree_order = genomes.join(taxonomy, "tax_id").selectExpr(
         "contig", "db", "ancestors", "row_number() OVER (PARTITION BY db ORDER BY ancestors, contig) AS sequence_no"
     )
-    sequences = lookup_side(in_tree_order, "48 + octet_length(contig) + 8 * size(ancestors)")
+    sequences = lookup_side(in_tree_order)
     numbered = genomes.join(sequences, ["contig", "db"]).select("db", "sequence_no", "bases")
     spans = summarise(
         kmers(numbered, K, spread=True),
@@ -73,9 +79,9 @@ def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return spans.where("first[0] = last[0]").selectExpr("db", "kmer", f"{covering} AS tax_id", "sequences")
 
 
-def _pair_kmers(read_pairs: DataFrame, *columns: str) -> DataFrame:
-    """The k-mers of both mates. The N between them keeps any from spanning the two."""
-    return read_kmers(read_pairs.selectExpr(*columns, "concat_ws('N', bases1, bases2) AS bases"), K)
+def _pair_kmers(read_pairs: DataFrame) -> DataFrame:
+    """The k-mers of both mates, as rows of two integers. The N keeps any from spanning the two."""
+    return read_kmers(read_pairs.selectExpr("pair_id", "concat_ws('N', bases1, bases2) AS bases"), K)
 
 
 def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
@@ -84,11 +90,11 @@ def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> D
     A taxon scores the hits on itself and its ancestors; the best one wins, and a tie goes to the common
     ancestor. All databases are searched with one pass over the reads.
     """
-    hits = _pair_kmers(read_pairs, "pair_id", "sample_id").join(databases.lookup(dbs), "kmer")
-    per_taxon = summarise(hits, ["pair_id", "db", "sample_id", "tax_id"], "count(*) AS hits")
+    hits = _pair_kmers(read_pairs).join(databases.lookup(dbs), "kmer")
+    per_taxon = summarise(hits, ["pair_id", "db", "tax_id"], "count(*) AS hits")
     per_pair = summarise(
         spread_by(per_taxon.join(databases.taxonomy.select("tax_id", "ancestors"), "tax_id"), "pair_id"),
-        ["pair_id", "db", "sample_id"],
+        ["pair_id", "db"],
         "int(sum(hits)) AS hits",
         "collect_list(struct(tax_id, hits, ancestors)) AS taxa",
     )
@@ -102,14 +108,14 @@ def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> D
 def classify(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
     """``assign``, with a row also for every pair and database without a hit."""
     asked = read_pairs.selectExpr("pair_id", f"explode(array({literals(dbs)})) AS db", "sample_id")
-    answers = never_broadcast(assign(read_pairs, databases, dbs).drop("sample_id"))
+    answers = never_broadcast(assign(read_pairs, databases, dbs))
     return derive(asked.join(answers, ["pair_id", "db"], "left"), hits="coalesce(hits, 0)")
 
 
 def marker_gene_pairs(read_pairs: DataFrame, databases: Databases) -> DataFrame:
     """The pairs with at least one k-mer of the marker gene."""
-    hits = _pair_kmers(read_pairs, "pair_id").join(databases.lookup([MARKER_DATABASE]), "kmer", "left_semi")
-    return read_pairs.join(lookup_side(hits.select("pair_id").distinct(), "16"), "pair_id", "left_semi")
+    hits = _pair_kmers(read_pairs).join(databases.lookup([MARKER_DATABASE]), "kmer", "left_semi")
+    return read_pairs.join(lookup_side(hits.select("pair_id").distinct()), "pair_id", "left_semi")
 
 
 def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
@@ -119,7 +125,8 @@ def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str
     per taxon before the counts are rolled up, so the windows below are bounded by the taxonomy.
     """
     report = "sample_id, db"
-    assigned = assign(read_pairs, databases, dbs).where("tax_id IS NOT NULL")
+    assigned = never_broadcast(assign(read_pairs, databases, dbs).where("tax_id IS NOT NULL"))
+    assigned = assigned.join(read_pairs.select("pair_id", "sample_id"), "pair_id")
     sizes = summarise(read_pairs, ["sample_id"], "count(*) AS all_pairs")
     counts = union_all(
         [

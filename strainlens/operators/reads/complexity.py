@@ -29,7 +29,7 @@ def overrepresented(read_pairs: DataFrame, share: float = 0.001) -> DataFrame:
     """
     reads = mates(read_pairs).where("bases != ''").selectExpr(f"{ascii_upper('bases')} AS sequence")
     sketch = reads.freqItems(["sequence"], share / 2).selectExpr("explode(sequence_freqItems) AS candidate")
-    candidates = lookup_side(sketch, "16 + octet_length(candidate)")
+    candidates = lookup_side(sketch)
     counts = summarise(
         reads.join(candidates, F.expr("sequence = candidate"), "left"), ["candidate"], "count(*) AS reads"
     )

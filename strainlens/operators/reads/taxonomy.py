@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainlens.operators.relational import hinted_by_size, summarise
+from strainlens.operators.relational import hinted_by_size, summarise, total_bytes
 from strainlens.workspace import checkpointed_with
 
 _HOPS_PER_PASS = 3
-LINEAGE_BYTES = "64 + octet_length(name) + 8 * size(ancestors)"
 
 
 def common_ancestor(first: str, second: str) -> str:
@@ -39,7 +38,7 @@ def lineages(taxa: DataFrame) -> DataFrame:
         stretches = above.selectExpr("tax_id AS above_id", "struct(ancestors, genus_id, species_id, next_id) AS above")
         for _ in range(_HOPS_PER_PASS):
             known = _extend(known, stretches)
-        known, (unrooted, size) = checkpointed_with(known, "count(next_id)", f"coalesce(sum({LINEAGE_BYTES}), 0)")
+        known, (unrooted, size) = checkpointed_with(known, "count(next_id)", total_bytes(known))
         above = hinted_by_size(known, size)
         if not unrooted:
             return above.drop("next_id")

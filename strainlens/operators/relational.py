@@ -5,10 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from strainlens.functions.numbers import total_of
 from strainlens.workspace import checkpointed_with
 
-BROADCAST_BYTES = 64 << 20
+# The setting that says up to how many measured bytes a table is broadcast, and its default.
+BROADCAST_SETTING, _BROADCAST_BYTES = "spark.strainlens.broadcastBytes", 64 << 20
+
+_WORD = 8
 
 
 def summarise(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -66,14 +71,33 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
 
 def hinted_by_size(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Have ``frame`` broadcast if, and only if, it is small."""
-    return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else never_broadcast(frame)
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(frame) if measured_bytes <= limit else never_broadcast(frame)
+
+
+def total_bytes(frame: DataFrame) -> str:
+    """An aggregate expression for the memory that the rows of ``frame`` take, their texts and arrays included."""
+    fields = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return f"coalesce(sum({_WORD}L + {fields}), 0)"
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        case ArrayType():
+            content = total_of(value, _value_bytes("item", data_type.elementType))
+        case _:
+            return str(_WORD)
+    return f"{_WORD} + coalesce({content}, 0)"
 
 
-def lookup_side(frame: DataFrame, row_bytes: str = "32") -> DataFrame:
+def lookup_side(frame: DataFrame) -> DataFrame:
     """Prepare a derived frame for being joined to a much larger one.
 
-    Spark's size estimates mean little once rows have been exploded or reduced, so the frame is saved
-    and measured, with the expression ``row_bytes`` as the size of a row.
+    Spark's size estimates mean little once rows have been exploded or reduced, so the frame is saved and measured.
     """
-    saved, (size,) = checkpointed_with(frame, f"coalesce(sum({row_bytes}), 0)")
+    saved, (size,) = checkpointed_with(frame, total_bytes(frame))
     return hinted_by_size(saved, size)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainlens.functions.letters import presence_matrix, run_starts
+from strainlens.functions.batches import presence_matrix, run_starts
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import lookup_side, summarise
 from strainlens.workspace import checkpointed_with
@@ -26,7 +26,7 @@ def cooccurring_taxa(
     baskets, (cohort,) = checkpointed_with(baskets, "count_if(size(taxa) > 0)")
     present = baskets.selectExpr("sample_id", "explode(taxa) AS taxon")
     frequent = summarise(present, ["taxon"], "count(*) AS samples").where(f"samples >= {fewest_samples}")
-    taxa = lookup_side(numbered(frequent, [], [F.desc("samples"), "taxon"], "number"), "32 + octet_length(taxon)")
+    taxa = lookup_side(numbered(frequent, [], [F.desc("samples"), "taxon"], "number"))
     counts = _pair_counts(present.join(taxa, "taxon"), tile_width).where(f"together >= {fewest_samples}")
     for side in ("low", "high"):
         counts = counts.join(taxa.selectExpr(f"number AS {side}", f"struct(taxon, samples) AS {side}_taxon"), side)

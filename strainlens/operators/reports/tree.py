@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strainlens.conventions import TARGET_DATABASE
-from strainlens.functions.letters import with_columns
+from strainlens.functions.batches import with_columns
 from strainlens.functions.text import trimmed
 from strainlens.operators.relational import derive, lookup_side, summarise, with_keys_present
 from strainlens.operators.reports.loaded import REPORT_KEY, USABLE, of_chosen_reports
@@ -86,7 +86,7 @@ def inconsistent_clades(report_lines: DataFrame) -> DataFrame:
     balances = summarise(
         entries, ["path", "line_no"], "max(stated) AS stated", "sum(part) AS expected", "count(*) - 1 AS children"
     )
-    wrong = lookup_side(balances.where("stated != expected"), "48 + octet_length(path)")
+    wrong = lookup_side(balances.where("stated != expected"))
     described = report_lines.join(wrong, ["path", "line_no"]).selectExpr(
         "path",
         "line_no",

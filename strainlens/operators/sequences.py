@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from strainlens.functions.batches import with_columns
 from strainlens.functions.dna import one_byte_letters
-from strainlens.functions.letters import Letters, in_slices, with_columns
+from strainlens.functions.letters import Letters, in_slices
 from strainlens.functions.packing import WORD_LETTERS, Kmers
 from strainlens.workspace import spread_by
 

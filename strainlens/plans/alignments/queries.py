@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.functions import sam
 from strainlens.jobs import alignment as job
-from strainlens.operators.alignments import evidence, metrics, records, strains
+from strainlens.operators.alignments import metrics, pileup, records, strains, variants
 from strainlens.operators.alignments.genome import Genome
 from strainlens.operators.ordering import number_slots
 from strainlens.sources.tables import load_spread, load_table
@@ -21,6 +21,11 @@ def _marked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Genome]:
     return records.mark_duplicates(records.with_faults(alignments, genome)), genome
 
 
+def _counted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Genome]:
+    marked, genome = _marked(spark, tables_dir)
+    return records.counted_records(marked), genome
+
+
 def alignment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mapped records whose contig, cigar, qualities or position are malformed."""
     genome = Genome(load_table(spark, tables_dir, "genomes"))
@@ -49,14 +54,12 @@ def alignment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allele_pileup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bases that each sample's reads show at each genome position."""
-    marked, genome = _marked(spark, tables_dir)
-    return evidence.pileup(records.counted_records(marked), genome)
+    return pileup.pileup(*_counted(spark, tables_dir))
 
 
 def indel_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insertions and deletions that each sample's reads show."""
-    marked, genome = _marked(spark, tables_dir)
-    return evidence.indels(records.counted_records(marked), genome)
+    return variants.indels(*_counted(spark, tables_dir))
 
 
 def base_recalibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,4 +82,4 @@ def variant_calling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strain_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of samples that share most of their clear substitutions."""
-    return strains.strain_clusters(evidence.substitutions(allele_pileup(spark, tables_dir)).where(evidence.IS_CLEAR))
+    return strains.strain_clusters(variants.clear_substitutions(*_counted(spark, tables_dir)))

@@ -1,8 +1,10 @@
 """Quality, complexity, classification and placement of ``read_pairs``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strainlens.conventions import DATABASES
+from strainlens.conventions import DATABASES, MARKER_DATABASE
 from strainlens.functions import sam
 from strainlens.functions.dna import unpacked
 from strainlens.jobs import screening
@@ -20,9 +22,9 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_spread(spark, tables_dir, "read_pairs")
 
 
-def _databases(spark: SparkSession, tables_dir: str) -> classification.Databases:
+def _databases(spark: SparkSession, tables_dir: str, dbs: Sequence[str] = DATABASES) -> classification.Databases:
     genomes, taxa = load_table(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
-    return classification.Databases.build(genomes, taxa)
+    return classification.Databases.build(genomes, taxa, dbs)
 
 
 def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,18 +66,16 @@ def read_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the human, fungal and marker-gene reports written for each sample."""
-    folder = scratch_folder(spark, "screen")
-    return screening.primary_screen(
-        _pairs(spark, tables_dir), _databases(spark, tables_dir), folder
-    ).drop("depth", "line_no")
+    databases = _databases(spark, tables_dir, screening.PRIMARY.dbs)
+    lines = screening.PRIMARY.run(_pairs(spark, tables_dir), databases, scratch_folder(spark, "screen"))
+    return lines.drop("depth", "line_no")
 
 
 def myco_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the target-family report written for each sample with marker-gene reads."""
-    folder = scratch_folder(spark, "screen")
-    return screening.myco_screen(
-        _pairs(spark, tables_dir), _databases(spark, tables_dir), folder
-    ).drop("depth", "line_no")
+    databases = _databases(spark, tables_dir, [MARKER_DATABASE, *screening.MYCO.dbs])
+    lines = screening.MYCO.run(_pairs(spark, tables_dir), databases, scratch_folder(spark, "screen"))
+    return lines.drop("depth", "line_no")
 
 
 def reads_to_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,10 @@ def read_fasta_records(spark: SparkSession, location: str, mask: str = "*") -> D
 
 def read_assemblies(spark: SparkSession, folder: str, *, second_mate_only: bool = False) -> DataFrame:
     """The contigs of the paired-read or else the second-mate assemblies in ``folder``, by the sample in each name."""
-    stem = paths.stem("file_name")
     records = read_fasta_records(spark, folder, f"*{ASSEMBLY_ENDING}")
     contigs = records.where(f"{ends_with('file_name', R2_ASSEMBLY_ENDING)} = {second_mate_only}").selectExpr(
         "monotonically_increasing_id() AS contig_id",
-        f"coalesce({paths.sample_id(stem)}, {stem}) AS sample_id",
+        f"{paths.named_sample('file_name')} AS sample_id",
         "header",
         "bases",
     )

@@ -53,7 +53,7 @@ def write_sam(records: DataFrame, sample_contigs: DataFrame, folder: str, record
     ``sample_contigs`` has the ``contig`` and ``contig_length`` of what each sample was aligned to. A large
     sample is written as several whole SAM files, ``<sample>.<n>-of-<m>.sam``, that keep mates together.
     """
-    sizes = lookup_side(summarise(records, ["sample_id"], f"ceil(count(*) / {records_per_file}) AS parts"), "64")
+    sizes = lookup_side(summarise(records, ["sample_id"], f"ceil(count(*) / {records_per_file}) AS parts"))
     contig_line = r"concat('@SQ\tSN:', contig, '\tLN:', contig_length)"
     header = union_all(
         [

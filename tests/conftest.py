@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from strainlens.operators import relational
+from strainlens.operators.relational import BROADCAST_SETTING
 from strainlens.session import build_session
 from strainlens.sources import filesystem
 from strainlens.sources.storage import FileSystemStorage
@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
@@ -39,10 +38,13 @@ def storage(spark):
 
 
 @pytest.fixture
-def cluster_plans(spark, monkeypatch):
+def cluster_plans(spark):
     """Plan as for large inputs: nothing is broadcast and no shuffle shrinks to a single task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+    settings = {
+        BROADCAST_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

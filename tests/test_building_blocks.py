@@ -81,8 +81,9 @@ def test_components_follow_long_chains_and_hubs():
     assert tuples(component_roots(frame("a int, b int", links))) == in_order(expected)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(3200, "BroadcastHashJoin"), (3199, "SortMergeJoin")])
-def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, monkeypatch, capsys, limit, join):
-    monkeypatch.setattr(relational, "BROADCAST_BYTES", limit)
-    spark.range(5).join(relational.lookup_side(spark.range(100), "32"), "id").explain()
+@pytest.mark.parametrize(("letters", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_side_is_broadcast_only_if_its_content_is_small(spark, capsys, letters, join):
+    spark.conf.set(relational.BROADCAST_SETTING, "50000")
+    nested = spark.range(100).selectExpr("id", f"array(struct(array(repeat('x', {letters}), NULL))) AS content")
+    spark.range(5).join(relational.lookup_side(nested), "id").explain()
     assert join in capsys.readouterr().out

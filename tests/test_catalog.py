@@ -56,9 +56,8 @@ def test_one_section_of_a_reference_list_must_exist(storage, tmp_path):
 def test_merging_the_same_labels_again_changes_nothing(lists, tmp_path):
     initial = frame("sample_id string, species string", [("R_0", "Aa_bb"), ("R_1", "Aa_bb"), ("R_4", "Aa_bb")])
     first, second = (bookkeeping.merge_label_entries(lists["labels"], f"{tmp_path}/labels", initial) for _ in range(2))
-    assert [
-        outcome for _, outcome in tuples(first, "sample_id", "outcome")
-    ] == ["KEPT", "KEPT", "INSERTED", "INSERTED", "UPDATED"]
+    outcomes = [outcome for _, outcome in tuples(first, "sample_id", "outcome")]
+    assert outcomes == ["KEPT", "KEPT", "INSERTED", "INSERTED", "UPDATED"]
     assert tuples(second, "sample_id", "species", "outcome") == tuples(first, "sample_id", "species", "'KEPT'")
 
 
@@ -67,9 +66,8 @@ def test_references_resolve_with_rejects_and_genome_problems(spark, storage, lis
     resolved = references.resolve_references(
         **lists, storage=storage, genome_folder=genomes, output_folder=str(tmp_path)
     )
-    assert tuples(
-        resolved, "sample_id", "reported_species", "fasta_count"
-    ) == [("R_1", "Aa_twin", 1), ("R_2", "Aa_cc", 0)]
+    found = tuples(resolved, "sample_id", "reported_species", "fasta_count")
+    assert found == [("R_1", "Aa_twin", 1), ("R_2", "Aa_cc", 0)]
     rejects = StoredTable(spark, f"{tmp_path}/unresolved_labels").read()
     assert tuples(rejects, "sample_id", "reason", "suggestion") == [
         ("R_3", "MISSPELT", "Aa_bb"),

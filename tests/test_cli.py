@@ -15,7 +15,10 @@ LISTS = "--labels labels.yaml --references refs.yaml"
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Runs a command in a small laboratory folder and returns some columns of a table that it wrote."""
+    """Runs a command in a small laboratory folder and returns some columns of a table that it wrote.
+
+    In the command, @ stands for that folder's absolute path.
+    """
     genome = dna(random.Random(1), 1200)
     files = {
         "labels.yaml": "R_1: Aa_bb\n",
@@ -56,10 +59,9 @@ def test_bookkeeping_commands(run):
 
 def test_screening_commands(run):
     assert run("read-quality fq/R @a", "a/read_quality", "valid_reads", "mean_quality") == [(96, 37.0)] * 2
-    assert run(
-        "build-databases @db --genomes @genomes.parquet --taxa @taxa.parquet", "db/kmer_index", "count(*)"
-    ) == [(1440,)]
-    assert run("screen fq/R @db @b --stage myco", "b/myco_lines", "max(depth)") == [(1,)]
+    sources = "--genomes @genomes.parquet --taxa @taxa.parquet"
+    assert run(f"build-databases @db {sources}", "db/kmer_index", "count(*)") == [(1440,)]
+    assert run("screen fq/R @db @b --only myco", "b/myco_lines", "max(depth)") == [(1,)]
     assert run("classification-qc b/reports @c", "c/classification_qc", "main_taxon_s") == [("Aa bb",)]
     assert run("audit-reports b/reports @d", "d", "reason") == []
 

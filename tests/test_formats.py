@@ -50,9 +50,8 @@ def test_fasta_round_trip_with_wrapped_lines(spark, tmp_path):
     assert contigs.dtypes == frame(schemas.CONTIGS, []).dtypes
     expected = [*((sample, header, bases) for sample, _, header, bases in rows), ("R_3", "x", "acGT"), ("R_3", "y", "")]
     assert tuples(contigs.drop("contig_id")) == in_order(expected)
-    assert tuples(
-        fasta.read_assemblies(spark, str(tmp_path), second_mate_only=True), "sample_id", "header"
-    ) == [("R_3", "z")]
+    second_mates = fasta.read_assemblies(spark, str(tmp_path), second_mate_only=True)
+    assert tuples(second_mates, "sample_id", "header") == [("R_3", "z")]
 
 
 def test_sam_round_trip_splits_a_large_sample_into_whole_files(spark, tmp_path):
