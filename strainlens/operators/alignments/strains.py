@@ -28,26 +28,7 @@ _ALLELES_PER_PRODUCT = 1 << 14
 def strain_clusters(substitutions: DataFrame, block_size: int = 256) -> DataFrame:
     """Each sample with its number of substitutions and links, and the id and size of its cluster."""
     samples = checkpointed(_allele_sets(checkpointed(substitutions.select("sample_id", *_ALLELE))))
-    genotypes = summarise(
-        samples,
-        ["genotype"],
-        "min(sample_id) AS node",
-        "count(*) AS members",
-        "any_value(alleles) AS alleles",
-        "any_value(shared) AS shared",
-    )
-    likeness = derive(genotypes, min_hash="array_min(transform(shared, allele -> xxhash64(allele)))")
-    genotypes = derive(numbered(likeness, [], ["min_hash", "node"], "block"), block=f"(block - 1) DIV {block_size}")
-    findings = checkpointed(
-        _block_pairs(genotypes).mapInArrow(_compare_blocks, "node string, root string, links bigint")
-    )
-    link_counts = summarise(findings, ["node"], "sum(links) AS links")
-    roots = component_roots(findings.select("node", "root"))
-    placed = genotypes.join(link_counts, "node", "left").join(roots, "node", "left")
-    placed = placed.selectExpr(
-        "genotype", "members", "coalesce(links, 0) AS links", "coalesce(root, node) AS cluster_id"
-    )
-    placed = checkpointed(placed)
+    placed = checkpointed(_cluster_genotypes(_genotypes(samples, block_size)))
     sizes = summarise(placed, ["cluster_id"], "sum(members) AS cluster_size")
     # Samples of one genotype are not even linked to each other if most of their substitutions are their own.
     return samples.join(placed.join(sizes, "cluster_id"), "genotype").selectExpr(
@@ -72,6 +53,29 @@ def _allele_sets(substitutions: DataFrame) -> DataFrame:
     return derive(sets, genotype="sha2(concat(alleles, string(shared)), 256)")
 
 
+def _genotypes(samples: DataFrame, block_size: int) -> DataFrame:
+    """One row per genotype, with its smallest sample as its ``node`` in the graph, and its ``block``."""
+    genotypes = summarise(
+        samples,
+        ["genotype"],
+        "min(sample_id) AS node",
+        "count(*) AS members",
+        "any_value(alleles) AS alleles",
+        "any_value(shared) AS shared",
+    )
+    likeness = derive(genotypes, min_hash="array_min(transform(shared, allele -> xxhash64(allele)))")
+    return derive(numbered(likeness, [], ["min_hash", "node"], "number"), block=f"(number - 1) DIV {block_size}")
+
+
+def _cluster_genotypes(genotypes: DataFrame) -> DataFrame:
+    findings = _block_pairs(genotypes).mapInArrow(_compare_blocks, "node string, root string, links bigint")
+    findings = checkpointed(findings)
+    link_counts = summarise(findings, ["node"], "sum(links) AS links")
+    roots = component_roots(findings.select("node", "root"))
+    joined = genotypes.join(link_counts, "node", "left").join(roots, "node", "left")
+    return joined.selectExpr("genotype", "members", "coalesce(links, 0) AS links", "coalesce(root, node) AS cluster_id")
+
+
 def _block_pairs(genotypes: DataFrame) -> DataFrame:
     # A link needs half of a genotype's alleles, so it needs one of any set that leaves out fewer than half.
     linkable = derive(genotypes, spare="int(size(shared) - ceil(alleles / 2))").where("spare >= 0")

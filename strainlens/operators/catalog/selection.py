@@ -55,7 +55,7 @@ def search_files(listing: DataFrame, searches: Mapping[str, FileSearch]) -> Data
 
 
 def apply_run_lists(samples: DataFrame, list_files: DataFrame) -> DataFrame:
-    """Judge samples by their run's comma-separated ``<run>.include`` and ``<run>.exclude`` files."""
+    """Decide on samples by their run's comma-separated ``<run>.include`` and ``<run>.exclude`` files."""
     entries = list_files.where(ends_with("path", INCLUDE_ENDING, EXCLUDE_ENDING)).selectExpr(
         f"{without_last_extension(file_name('path'))} AS run_id",
         r"explode(split(translate(content, '\r\n', ''), ',')) AS sample_id",

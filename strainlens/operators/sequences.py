@@ -21,7 +21,7 @@ def tiles(sequences: DataFrame, size: int, overlap: int = 0) -> DataFrame:
 
     One pattern cuts a sequence in a single pass; ``substr`` would count from its start for every tile.
     """
-    pattern = f"(?s)(?=(.{{1,{size + overlap}}})).{{1,{size}}}"
+    pattern = f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+"
     return sequences.selectExpr(
         "* EXCEPT (bases)", f"posexplode(regexp_extract_all(bases, '{pattern}')) AS (tile, bases)"
     )

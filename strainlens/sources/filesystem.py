@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _hadoop(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a small bookkeeping folder; none if it is absent."""
     system, path = _hadoop(spark, folder)

@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainlens import schemas
+from strainlens.sources import filesystem
+
+_SMALL_BYTES_PER_CORE = 16 << 20
 
 # Reads of one sample are usually stored together. Dealing them out in runs keeps pre-aggregation effective.
 _ROWS_PER_DEAL = {"read_pairs": 128, "alignments": 512}
 
 
+def _location(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(_location(folder, name))
 
 
 def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table whose rows each unfold into much work, such as whole files or sequences.
 
     Spark sizes a scan by bytes, so a small table of this kind would occupy one or two cores; it is dealt
-    out to all of them. A table with more splits than cores is not shuffled.
+    out to all of them. A large table is not shuffled.
     """
-    table = load_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > cores:
+    table, cores = load_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if filesystem.size_of(spark, _location(folder, name)) > cores * _SMALL_BYTES_PER_CORE:
         return table
     return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_ROWS_PER_DEAL.get(name, 1)}"))

@@ -12,7 +12,7 @@ def plan_of(spark, data_dir, cluster_plans, capsys):
     """The plan that a query ends up with when it has run."""
 
     def final_plan(name):
-        result = named_queries()[name](spark, str(data_dir / "sf0.001"))
+        result = named_queries()[name](spark, str(data_dir / "sf0.01"))
         result.collect()
         spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
         result.explain()
