@@ -22,6 +22,7 @@ from strainlens.operators.catalog.references import sample_assemblies, sample_sp
 from strainlens.operators.catalog.selection import SampleFilter
 from strainlens.operators.quality import completeness
 from strainlens.operators.quality.assembly import PAIRED, R2_ONLY
+from strainlens.operators.reads.quality import by_cycle
 from strainlens.operators.reports.qc_table import FAULT_STATUSES
 from strainlens.plans.registry import named_queries
 from strainlens.session import build_session
@@ -176,6 +177,15 @@ def _check_genomes(spark: SparkSession, args: Namespace) -> None:
     references.check_genome_folder(storage, args.genome_folder, args.archive, _species_refs(spark, args), args.output)
 
 
+@_command("find-accessions", "archive", "output", "--labels")
+def _find_accessions(spark: SparkSession, args: Namespace) -> None:
+    """Look up the accessions of a label list in the genome archive."""
+    accessions = _labels(spark, args).withColumnRenamed("sample_id", "accession")
+    storage = FileSystemStorage(spark)
+    found = references.look_up_accessions(accessions, storage, args.archive, f"{args.output}/not_found")
+    store(found, f"{args.output}/accessions")
+
+
 @_command("read-manifest", "reads", "output", *_READ_CHOICE)
 def _read_manifest(spark: SparkSession, args: Namespace) -> None:
     """Write the manifest for screening and assembly."""
@@ -236,7 +246,9 @@ def _append_sheets(spark: SparkSession, args: Namespace) -> None:
 @_command("read-quality", "reads", "output", *_READ_CHOICE)
 def _read_quality(spark: SparkSession, args: Namespace) -> None:
     """Summarise the yield and quality of raw reads."""
-    screening.check_reads(_read_pairs(spark, args), args.output)
+    read_pairs = _read_pairs(spark, args)
+    screening.check_reads(read_pairs, args.output)
+    store(by_cycle(read_pairs), f"{args.output}/by_cycle")
 
 
 @_command("build-databases", "output", "--genomes", "--taxa")

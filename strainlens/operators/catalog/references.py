@@ -92,8 +92,8 @@ def index_worklist(working_files: DataFrame, archive: DataFrame, species_refs: D
         "'INDEX' AS action", "path AS item", "string(NULL) AS species", "array() AS source_paths"
     )
     present = mask_matches(species_refs.select("assembly"), genomes, "path")
-    missing = summarise(species_refs, ["assembly"], f"{_OWNER} AS species").join(present, "assembly", "left_anti")
-    to_fetch = with_archive_paths(missing, "assembly", archive).selectExpr(
+    required = with_archive_paths(summarise(species_refs, ["assembly"], f"{_OWNER} AS species"), "assembly", archive)
+    to_fetch = required.join(present, "assembly", "left_anti").selectExpr(
         "if(size(paths) > 0, 'COPY_AND_INDEX', 'NOT_FOUND') AS action",
         "assembly AS item",
         "species",

@@ -44,7 +44,8 @@ def absolute(spark: SparkSession, location: str) -> str:
     if _URI.fullmatch(location):
         return location
     system, path = _hadoop(spark, location)
-    return os.path.abspath(location) if system.getScheme() == "file" else system.makeQualified(path).toString()
+    qualified = system.makeQualified(path).toString()
+    return os.path.abspath(location) if qualified.startswith("file:") else qualified
 
 
 class TaskFileSystems:

@@ -1,5 +1,6 @@
 """CSV sheets that open in a spreadsheet program."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strainlens.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 def sheet_options(separator: str = ",") -> dict[str, str]:
     """CSV options for RFC 4180 text in which line feeds, quotes and outer spaces of a cell survive."""
@@ -36,8 +39,10 @@ def export_sheet(cells: DataFrame, headers: Sequence[str], location: str, separa
     """Replace the sheet at ``location`` and return its cells as read back, under their column names.
 
     ``cells`` has one text column per header. Null cells are written, and returned, as empty text.
+    A small sheet is one file; a large one has several parts, each with the header.
     """
     schema = _text_columns(headers)
     sheet = StoredTable(cells.sparkSession, location, schema, file_format="csv", options=sheet_options(separator))
-    sheet.replace(cells.toDF(*headers))
+    sheet.replace(cells.toDF(*headers).hint("rebalance"))
+    logger.info("The sheet is in %s", *sheet.folders())
     return sheet.read().toDF(*cells.columns).fillna("")

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strainlens import schemas
+from strainlens.functions.batches import with_columns
 from strainlens.functions.paths import as_folder, in_folder
 from strainlens.functions.text import ends_with
 from strainlens.sources import filesystem
@@ -24,6 +26,7 @@ from strainlens.workspace import checkpointed_with, spread_by
 # The folder that holds every file of a ``TableStorage``.
 EVERYWHERE = ""
 
+_FILES_PER_BATCH = 256
 _ENTRY = pa.schema(
     {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
 )
@@ -113,8 +116,8 @@ class FileSystemStorage(Storage):
             folders = entries.where("is_folder").select("path")
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        read_text = F.arrow_udf(_read_texts, "string").asNondeterministic()
-        return spread_by(files, "path").withColumn("content", read_text("path"))
+        schema = StructType([*files.schema, StructField("content", StringType())])
+        return spread_by(files, "path").mapInArrow(_read_texts, schema)
 
     def has_folder(self, folder: str) -> bool:
         return filesystem.exists(self.spark, self.spelling(folder))
@@ -140,7 +143,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _read_texts(paths: pa.Array) -> pa.Array:
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = TaskFileSystems()
 
     def read(location: str) -> str | None:
@@ -152,4 +155,7 @@ def _read_texts(paths: pa.Array) -> pa.Array:
         except (FileNotFoundError, PermissionError, UnicodeDecodeError):
             return None
 
-    return pa.array(map(read, paths.to_pylist()), pa.string())
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            yield with_columns(files, content=pa.array(map(read, files["path"].to_pylist()), pa.string()))

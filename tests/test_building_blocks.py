@@ -13,6 +13,7 @@ from strainlens.operators.components import component_roots
 from strainlens.operators.masks import files_by_mask
 from strainlens.operators.medians import medians
 from strainlens.operators.ordering import lay_out, numbered
+from strainlens.operators.reports.tree import report_trees
 from tests.support import assert_same_rows, frame, in_order, tuples
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
@@ -87,3 +88,15 @@ def test_a_lookup_side_is_broadcast_only_if_its_content_is_small(spark, capsys,
     nested = spark.range(100).selectExpr("id", f"array(struct(array(repeat('x', {letters}), NULL))) AS content")
     spark.range(5).join(relational.lookup_side(nested), "id").explain()
     assert join in capsys.readouterr().out
+
+
+def test_a_very_long_report_is_traced_across_blocks():
+    rng, rows, expected, open_lines = random.Random(7), [], [], []
+    for line_no in sorted(rng.sample(range(-300, 40_000), 20_000)):
+        indent = rng.choice([0, 1, 2]) if rng.random() < 0.002 else rng.randrange(3, 12)
+        rows += [("R_1", "16S", "/long", line_no, 1, 1, "S", f"{' ' * indent}t{line_no}")] * rng.choice([1, 2])
+        open_lines = [*(line for line in open_lines if line[0] < indent), (indent, f"t{line_no}")]
+        expected.append((line_no, "|".join(name for _, name in open_lines)))
+    schema = """sample_id string, db string, path string, line_no int, clade_fragment bigint, taxon_fragment bigint,
+                rank_code string, taxonomy string"""
+    assert tuples(report_trees(frame(schema, rows)), "line_no", "lineage") == in_order(expected)

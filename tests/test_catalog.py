@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 import random
+from pathlib import Path
 
 import pytest
 
@@ -99,6 +100,20 @@ def test_the_genome_check_lists_work_until_none_is_left(storage, lists, tmp_path
         )
 
 
+def test_accessions_are_looked_up_by_the_given_mask(spark, storage, tmp_path):
+    archive = write_files(tmp_path / "archive", dict.fromkeys(["g_A.1.gbk", "g_A.11.gbk", "A.2.gbk", "g_A.2.fna"], ""))
+    accessions = frame("accession string, species string", [("A.1", "Aa_bb"), ("A.2", "Aa_cc")])
+    found = references.look_up_accessions(accessions, storage, archive, f"{tmp_path}/lost", prefix="?_", suffix=".gbk")
+    assert tuples(found, "accession", "paths") == [("A.1", [f"{archive}/g_A.1.gbk"]), ("A.2", [])]
+    assert tuples(StoredTable(spark, f"{tmp_path}/lost").read()) == [("A.2", "Aa_cc")]
+
+
+def test_a_written_label_list_reads_back(storage, tmp_path):
+    labels = frame("sample_id string, species string", [("R_1", "Aa_bb"), ("R_проба", "Aa_cc")])
+    parts = list(map(str, Path(bookkeeping.write_label_list(labels, str(tmp_path))).glob("part-*")))
+    assert tuples(bookkeeping.read_label_lists(storage, parts), "sample_id", "species") == tuples(labels)
+
+
 def test_the_read_manifest_honours_subfolders_and_sample_lists(spark, storage, tmp_path):
     names = ["R_1_1.fq.gz", "R_1_2.fq.gz", "R_11_1.fastq.gz", "R/R_2_1.fq.gz", "x1.fq.gz"]
     reads = write_files(tmp_path / "fq", dict.fromkeys(names, ""))

@@ -48,6 +48,7 @@ def run(spark, tmp_path, monkeypatch):
 def test_bookkeeping_commands(run):
     assert run(f"resolve-references ref @a {LISTS}", "a/sample_references", "assembly", "fasta_count") == [("A1", 1)]
     assert run("check-genomes ref ref @b --references refs.yaml", "b", "action") == [("INDEX",)]
+    assert run("find-accessions ref @j --labels labels.yaml", "j/accessions", "found") == [(False,)]
     assert run("read-manifest fq @c --subfolders --exclude R_2,R_3", "c/manifest", "paired") == [(True,)]
     assert run(f"variant-manifest fq/R ref @d {LISTS}", "d/manifest", "vcf_name") == [("R_1_ploidy.vcf",)]
     assert run("merge-labels @e --labels labels.yaml", "e", "species", "outcome") == [("Aa_bb", "INSERTED")]
