@@ -135,7 +135,7 @@ def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str
         ]
     )
     counts = derive(
-        counts,
+        spread_by(counts, "sample_id", "db"),
         pairs=f"coalesce(pairs, all_pairs - sum(coalesce(pairs, 0)) OVER (PARTITION BY {report}))",
         all_pairs=f"max(all_pairs) OVER (PARTITION BY {report})",
     ).where("pairs > 0")
