@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from strainlens.llm.frames import quoted, staged_lookup, with_running_total
 from strainlens.operators.relational import derive, summarise
@@ -19,6 +21,7 @@ from strainlens.workspace import checkpointed_with, concurrently, staged
 DOCUMENT_BYTES = "coalesce(octet_length(text), 0) + 16L"
 
 _WEIGHTS = {"rows": "1L", "bytes": DOCUMENT_BYTES}
+_PLACE = ("curve", "doc_id")
 _ADDED = ("curve", "shard", "slot")
 
 
@@ -36,19 +39,26 @@ def write_shards(
         raise ValueError("A curve position must have between 1 and 63 bits")
     spark, axes = docs.sparkSession, [f"axis_{number}" for number in range(len(dimensions))]
     names = {name: _free_name(name, docs.columns) for name in docs.columns}
-    values = [f"struct({quoted(name)} AS value) AS {axis}" for name, axis in zip(dimensions, axes, strict=True)]
+    values = [f"{quoted(name)} AS {axis}" for name, axis in zip(dimensions, axes, strict=True)]
     rows = docs.selectExpr("struct(*) AS document", "doc_id", f"{_WEIGHTS[balance]} AS weight", *values)
     plan, (count,) = checkpointed_with(rows.drop("document"), "count(*)", save=staged)
-    cells = concurrently(spark, *(partial(_equal_parts, plan, axis, "1L", 1 << bits) for axis in axes))
+    cell_starts = concurrently(spark, *(partial(_equal_parts, plan, [axis], "1L", 1 << bits) for axis in axes))
 
-    def on_curve(frame: DataFrame) -> DataFrame:
-        quantised = frame.withColumns(dict(zip(axes, cells, strict=True)))
-        return derive(quantised, place=f"struct({hilbert_index(axes, bits)} AS curve, doc_id)")
+    @F.arrow_udf("bigint")
+    def curve_of(*columns: pa.Array) -> pa.Array:
+        cells = [_parts_of([column], starts) for column, starts in zip(columns, cell_starts, strict=True)]
+        return pa.array(hilbert_index(np.stack(cells), bits))
 
-    ordered = on_curve(rows).select("document", "place").repartitionByRange("place.curve", "place.doc_id")
-    sharded = ordered.withColumn("shard", _equal_parts(on_curve(plan), "place", "weight", shards).cast("int"))
+    shard_starts = _equal_parts(plan.withColumn("curve", curve_of(*axes)), _PLACE, "weight", shards)
+
+    @F.arrow_udf("int")
+    def shard_of(curve: pa.Array, doc_id: pa.Array) -> pa.Array:
+        return pa.array(_parts_of([curve, doc_id], shard_starts), pa.int32())
+
+    ordered = rows.select("document", "doc_id", curve_of(*axes).alias("curve")).repartitionByRange(*_PLACE)
+    sharded = ordered.withColumn("shard", shard_of(*_PLACE)).sortWithinPartitions("shard", *_PLACE)
     columns = [f"document.{quoted(name)} AS {quoted(stored)}" for name, stored in names.items()]
-    stored = sharded.sortWithinPartitions("shard", "place").selectExpr(*columns, "place.curve", "shard")
+    stored = sharded.selectExpr(*columns, "curve", "shard")
     if count:
         stored.write.partitionBy("shard").parquet(f"{folder}/documents")
     else:
@@ -69,7 +79,7 @@ def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple[Any
     files, root = matching_files(spark, folder, ranges or {}), f"{folder}/documents"
     stored = spark.read.parquet(root)
     if ranges:
-        paths = [f"{root}/shard={row.shard}/{row.file}" for row in files.select("shard", "file").toLocalIterator()]
+        paths = [f"{root}/shard={row.shard}/{row.file}" for row in files.select("shard", "file").collect()]
         stored = spark.read.option("basePath", root).parquet(*paths) if paths else stored.where("false")
         for name, (low, high) in ranges.items():
             stored = stored.where(F.col(quoted(name)).between(low, high))
@@ -78,37 +88,39 @@ def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple[Any
     return placed.selectExpr("document.*", "first_slot + row_index AS slot")
 
 
-def hilbert_index(cells: Sequence[str], bits: int) -> str:
-    """An expression for the position on the curve of the cell whose numbers, of so many ``bits``, are in ``cells``.
+def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
+    """The positions on the curve of cells that are given by a row of numbers, of so many ``bits``, for each axis.
 
     This is the transform of Skilling, "Programming the Hilbert curve" (2004): from the top level down, each axis
     either reflects the first one's low bits or exchanges its own with them. Interleaved, they are a Gray code.
     """
-    count = len(cells)
-    level, axis = f"({bits - 1} - int(step DIV {count}))", f"step % {count}"
-    low_bits = f"(shiftleft(1L, {level}) - 1)"
-    reflected, exchanged = f"if(at = 0, {low_bits}, 0)", f"if(at IN (0, {axis}), (x[0] ^ x[{axis}]) & {low_bits}, 0)"
-    turned = f"transform(x, (cell, at) -> cell ^ if(getbit(x[{axis}], {level}) = 1, {reflected}, {exchanged}))"
-    steps, next_digit = f"sequence(0, {count * bits - 1})", f"(code & 1) ^ getbit(x[{axis}], {level})"
-    decoded = f"aggregate({steps}, 0L, (code, step) -> 2 * code + ({next_digit}))"
-    start = f"CAST(array({', '.join(cells)}) AS array<bigint>)"
-    return f"aggregate({steps}, {start}, (x, step) -> {turned}, x -> {decoded})"
-
-
-def _equal_parts(frame: DataFrame, key: str, weight: str, parts: int) -> Column:
-    """An expression for which of ``parts`` runs of equal weight a ``key`` lies in: a binary search of their starts."""
-    ranked = with_running_total(summarise(frame, [key], f"sum({weight}) AS weight"), [key], "weight")
+    axes, position = cells.astype(np.int64), np.zeros(cells.shape[1], np.int64)
+    for level in reversed(range(bits)):
+        low_bits = (1 << level) - 1
+        for axis in axes:
+            digit = axis >> level & 1
+            exchanged = np.where(digit, 0, (axes[0] ^ axis) & low_bits)
+            axis ^= exchanged
+            axes[0] ^= exchanged | digit * low_bits
+            position = position << 1 | (position & 1) ^ digit
+    return position
+
+
+def _equal_parts(frame: DataFrame, key: Sequence[str], weight: str, parts: int) -> pa.Table:
+    """Cut the order of ``key`` into ``parts`` of equal weight. Gives the first key of each ``part`` that has one."""
+    ranked = with_running_total(summarise(frame, key, f"sum({weight}) AS weight"), key, "weight")
     part = f"(2 * before + weight) * CAST({parts} AS decimal(10)) DIV (2 * total) AS part"
-    starts = summarise(ranked, [part], f"min({key}) AS first")
-    listed = starts.selectExpr("to_json(sort_array(collect_list(struct(part, first))))").first()[0]
-    # Unlike from_json, this is folded into a constant.
-    table = F.parse_json(F.lit(listed)).cast(ArrayType(starts.schema.toNullable()))
-    steps = F.lit([1 << step for step in reversed(range(parts.bit_length()))])
+    return summarise(ranked, [part], f"min(struct({', '.join(key)})) AS first").select("first.*", "part").toArrow()
 
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(table, at + step)["first"] <= F.col(key), at + step).otherwise(at)
 
-    return F.get(table, F.aggregate(steps, F.lit(0), advance))["part"]
+def _parts_of(key: Sequence[pa.Array], starts: pa.Table) -> np.ndarray:
+    """The part of each key, found by sorting the keys in among the parts' first ones."""
+    firsts = starts.drop_columns("part")
+    both = pa.concat_tables([firsts, pa.table(list(key), firsts.column_names)], promote_options="permissive")
+    order = pc.sort_indices(both, [(name, "ascending") for name in both.column_names], null_placement="at_start")
+    is_start, parts = order.to_numpy() < len(starts), np.empty(len(both), np.int64)
+    parts[order] = np.append(0, starts["part"].take(order.filter(is_start)))[np.cumsum(is_start)]
+    return parts[len(starts) :]
 
 
 def _describe_files(spark: SparkSession, folder: str, dimensions: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import product
 
+import numpy as np
 import pytest
 
 from strainlens.llm.hilbert_shards import hilbert_index, matching_files, read_shards, write_shards
@@ -21,12 +22,11 @@ def made_up_rows(count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 1), (2, 4), (3, 3), (4, 2)])
-def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
-    axes = list("abcd"[:dimensions])
-    cells = frame(", ".join(f"{axis} int" for axis in axes), product(range(1 << bits), repeat=dimensions))
-    path = sorted(cells.selectExpr(hilbert_index(axes, bits), *axes).collect())
-    assert [row[0] for row in path] == list(range(1 << dimensions * bits))
-    assert all(sum(abs(x - y) for x, y in zip(a[1:], b[1:], strict=True)) == 1 for a, b in pairwise(path))
+def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
+    cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
+    positions = hilbert_index(cells.T, bits)
+    assert sorted(positions) == list(range(len(cells)))
+    assert (np.abs(np.diff(cells[positions.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
 def test_shards_are_equal_runs_of_the_curve_even_if_one_cell_is_hot(spark, tmp_path, cluster_plans):
