@@ -23,6 +23,7 @@ CONTIGS = "contig_id bigint, sample_id string, header string, bases string"
 TAXA = "tax_id bigint, parent_id bigint, rank_code string, name string"
 SPECIES_REFS = "species string, list_pos int, assembly string, refseq_id string, genbank_id string"
 GENOMES = "contig string, db string, tax_id bigint, assembly string, bases string"
+MARKER_GENES = "variant_id bigint, marker string, bases string"
 
 TABLES = {
     "report_lines": REPORT_LINES,
@@ -37,4 +38,7 @@ TABLES = {
     "taxa": TAXA,
     "species_refs": SPECIES_REFS,
     "genomes": GENOMES,
+    "isolate_reads": READ_PAIRS,
+    "draft_contigs": CONTIGS,
+    "marker_genes": MARKER_GENES,
 }

@@ -2,9 +2,11 @@
 
 import io
 from collections.abc import Iterator
-from itertools import batched, zip_longest
+from itertools import zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strainlens.conventions import FIRST_MATE_ENDINGS
@@ -12,9 +14,9 @@ from strainlens.operators.catalog.manifests import read_manifest
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
 from strainlens.sources.filesystem import TaskFileSystems
 from strainlens.sources.storage import FileSystemStorage, require_files
-from strainlens.workspace import spread_by, staged
+from strainlens.workspace import staged, task_count
 
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH, _BLOCK_LETTERS = 10_000, 1 << 22
 _MATE = pa.schema({"name": pa.string(), "bases": pa.string(), "quals": pa.string()})
 _PAIR_COLUMNS = ["sample_id", *(f"{name}{mate}" for mate in (1, 2) for name in _MATE.names)]
 
@@ -36,12 +38,12 @@ def read_fastq_pairs(manifest: DataFrame) -> DataFrame:
     """
     files = manifest.selectExpr("sample_id", "path", "if(paired, mate_path, NULL) AS mate_path")
     schema = ", ".join(f"{name} string" for name in _PAIR_COLUMNS)
-    records = spread_by(files, "path").mapInArrow(_read_file_pairs, schema)
+    records = files.repartition(task_count(files.sparkSession)).mapInArrow(_read_file_pairs, schema)
     pairs = records.selectExpr(
         "monotonically_increasing_id() AS pair_id",
         "sample_id",
         r"regexp_extract(coalesce(name1, name2), r'^@?(\S*?)(?:/[12])?(?:\s|$)') AS read_name",
-        *(rf"btrim({name}, '\n') AS {name}" for name in ("bases1", "quals1", "bases2", "quals2")),
+        *(f"{name}{mate}" for mate in (1, 2) for name in ("bases", "quals")),
     )
     return staged(pairs)
 
@@ -60,9 +62,17 @@ def _read_file_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _read_records(systems: TaskFileSystems, location: str) -> Iterator[pa.RecordBatch]:
     system, path = systems.resolve(location)
+    lines = pa.array([], pa.string())
     with io.TextIOWrapper(system.open_input_stream(path), "utf-8", "replace") as text:
-        for lines in batched(text, 4 * _RECORDS_PER_BATCH):
-            whole = len(lines) - len(lines) % 4
-            if any(line.strip() for line in lines[whole:]):
-                raise ValueError(f"{location} ends in the middle of a record")
-            yield pa.record_batch([lines[0:whole:4], lines[1:whole:4], lines[3:whole:4]], schema=_MATE)
+        while block := text.read(_BLOCK_LETTERS) + text.readline():
+            lines = pa.concat_arrays([lines, pc.split_pattern([block.removesuffix("\n")], "\n").flatten()])
+            while len(lines) >= 4 * _RECORDS_PER_BATCH:
+                yield _records_of(lines, _RECORDS_PER_BATCH)
+                lines = lines[4 * _RECORDS_PER_BATCH :]
+    if "".join(lines[len(lines) - len(lines) % 4 :].to_pylist()).strip():
+        raise ValueError(f"{location} ends in the middle of a record")
+    yield _records_of(lines, len(lines) // 4)
+
+
+def _records_of(lines: pa.Array, count: int) -> pa.RecordBatch:
+    return pa.record_batch([lines.take(4 * np.arange(count) + line) for line in (0, 1, 3)], schema=_MATE)

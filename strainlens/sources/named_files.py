@@ -1,29 +1,22 @@
 """A sink for the per-sample text files that other tools expect under an exact name."""
 
-import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainlens.functions.batches import run_starts
+from strainlens.functions.letters import Letters
 from strainlens.sources import filesystem
 from strainlens.sources.filesystem import TaskFileSystems
+from strainlens.sources.stored import StoredTable
 
-_UNSAFE = re.compile(r"[/\\\x00-\x1f]|%(?=[0-9A-F]{2})")
-_LONGEST_NAME = 240
-
-
-def safe_file_name(name: str) -> str:
-    """A name that stays inside its folder and that file systems accept. Different names stay different."""
-    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
-    if len(escaped.encode()) <= _LONGEST_NAME:
-        return escaped
-    return f"{hashlib.sha256(name.encode()).hexdigest()}_{escaped[-40:]}"
+IS_POSSIBLE_NAME = r"(octet_length(file_name) <= 255 AND NOT file_name RLIKE r'[/\x00]|\A\.{0,2}\z')"
 
 
 def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
@@ -32,6 +25,9 @@ def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
     Executors stream each file in the given order under a hidden name and move it into place when it is
     whole, so a lost task or a repeated run leaves no half-written or doubled file. One task writes a
     file, so callers keep its size bounded: by the taxonomy, by a genome, or by splitting it into parts.
+
+    Names are never changed, since they carry the sample's id. Those that no file can have, for a slash or their
+    length, are listed in the table ``_rejects`` of the folder instead.
     """
     destination = filesystem.absolute(lines.sparkSession, folder).rstrip("/")
 
@@ -39,16 +35,29 @@ def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
         system, root = TaskFileSystems().resolve(destination)
         with suppress(FileExistsError):
             system.create_dir(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        written = 0
-        for name, file_rows in groupby(rows, itemgetter(0)):
-            unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
-            with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-                for _, text in file_rows:
-                    stream.write(f"{text}\n".encode())
-            system.move(unfinished, f"{root}/{safe_file_name(name)}")
-            written += 1
-        yield pa.record_batch({"files": pa.array([written], pa.int64())})
-
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", *order).select("file_name", "text")
-    return ordered.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
+        outcomes = []
+        for (name, is_possible), contents in groupby(_contents(batches), itemgetter(0, 1)):
+            outcomes.append(is_possible)
+            if is_possible:
+                unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
+                with system.open_output_stream(unfinished, compression=None) as stream:
+                    stream.writelines(content for _, _, content in contents)
+                system.move(unfinished, f"{root}/{name}")
+        yield pa.record_batch({"written": pa.array(outcomes, pa.bool_())})
+
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
+    ended = ordered.selectExpr("file_name", f"{IS_POSSIBLE_NAME} AS is_possible", r"text || '\n' AS text")
+    outcomes = ended.mapInArrow(write, "written boolean")
+    written, rejected = outcomes.selectExpr("count_if(written)", "count_if(NOT written)").first()
+    if rejected:
+        rejects = StoredTable(lines.sparkSession, f"{folder}/_rejects", "file_name string")
+        rejects.append(lines.where(f"NOT {IS_POSSIBLE_NAME}").select("file_name").subtract(rejects.read()))
+    return written
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, np.ndarray]]:
+    """The name, whether it is possible, and the bytes of each run of lines that belong to one file."""
+    for batch in filter(len, batches):
+        firsts, text = np.flatnonzero(run_starts(batch, ["file_name"])), Letters.of(batch["text"])
+        files = batch.select(["file_name", "is_possible"]).take(firsts).to_pydict().values()
+        yield from zip(*files, np.split(text.data, text.offsets[firsts[1:]]), strict=True)

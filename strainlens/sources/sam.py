@@ -1,5 +1,7 @@
 """SAM text, read into ``ALIGNMENTS`` rows and written from them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.functions import paths
@@ -7,7 +9,10 @@ from strainlens.operators.catalog.manifests import read_group
 from strainlens.operators.relational import derive, lookup_side, summarise, union_all
 from strainlens.sources.named_files import write_named_files
 
-SAM_ENDING = ".sam"
+SAM_ENDING, LIST_ENDING = ".sam", ".sam.list"
+
+# The end of the path of a part that ``write_sam`` made.
+_PART = r"parts-[0-9a-f]{32}/[0-9a-f]{32}\.\d+\.sam$"
 
 _RECORD_LINE = r"""concat_ws('\t',
     read_name, string(flag), coalesce(contig, '*'), string(coalesce(pos, 0)), string(mapq), coalesce(cigar, '*'),
@@ -19,12 +24,20 @@ def read_sam(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all SAM files under ``folder``, split among tasks by bytes.
 
     The sample is the record's read group or else the file's stem. Absent values become null. A line
-    without a numeric flag and mapping quality is no SAM record and fails the job.
+    without a numeric flag and mapping quality is no SAM record and fails the job. Parts made by
+    ``write_sam`` count only while a list names them.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{SAM_ENDING}")
+    lines, lists = (
+        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+        for ending in (SAM_ENDING, LIST_ENDING)
+    )
     records = lines.where("value != '' AND NOT startswith(value, '@')").selectExpr(
-        r"split(value, '\t', 12) AS field", f"{paths.stem(paths.SCANNED_FILE_NAME)} AS stem"
+        r"split(value, '\t', 12) AS field",
+        f"{paths.stem(paths.SCANNED_FILE_NAME)} AS stem",
+        f"regexp_extract(_metadata.file_path, r'{_PART}', 0) AS part",
     )
+    current = lookup_side(lists.toDF("part").union(spark.sql("SELECT ''")))
+    records = records.join(current, "part", "left_semi")
     return records.selectExpr(
         "monotonically_increasing_id() AS aln_id",
         r"coalesce(nullif(regexp_extract(get(field, 11), r'(?:^|\t)RG:Z:([^\t]+)'), ''), stem) AS sample_id",
@@ -48,10 +61,11 @@ def _required_integer(index: int) -> str:
 
 
 def write_sam(records: DataFrame, sample_contigs: DataFrame, folder: str, records_per_file: int = 2_000_000) -> int:
-    """Write each sample's records under a header with its read group; returns the number of files.
+    """Write each sample's records under a header with its read group; returns the number of parts.
 
-    ``sample_contigs`` has the ``contig`` and ``contig_length`` of what each sample was aligned to. A large
-    sample is written as several whole SAM files, ``<sample>.<n>-of-<m>.sam``, that keep mates together.
+    ``sample_contigs`` has the ``contig`` and ``contig_length`` of what each sample was aligned to. Whatever its
+    size, a sample is the file ``<sample>.sam.list``, which names its parts: whole SAM files that keep mates
+    together. The list is moved into place last, so writing a sample again replaces it as a whole.
     """
     sizes = lookup_side(summarise(records, ["sample_id"], f"ceil(count(*) / {records_per_file}) AS parts"))
     contig_line = r"concat('@SQ\tSN:', contig, '\tLN:', contig_length)"
@@ -69,5 +83,10 @@ def write_sam(records: DataFrame, sample_contigs: DataFrame, folder: str, record
             derive(body.join(sizes, "sample_id"), part="pmod(xxhash64(read_name), parts) + 1"),
         ]
     )
-    name = f"concat(sample_id, if(parts > 1, concat('.', part, '-of-', parts), ''), '{SAM_ENDING}')"
-    return write_named_files(derive(lines, file_name=name), folder, "section", "text")
+    name, subfolder = f"concat(md5(sample_id), '.', part, '{SAM_ENDING}')", f"parts-{uuid.uuid4().hex}"
+    parts = write_named_files(derive(lines, file_name=name), f"{folder}/{subfolder}", "section", "text")
+    entries = derive(sizes, part="explode(sequence(1, parts))").selectExpr(
+        f"sample_id || '{LIST_ENDING}' AS file_name", "part", f"'{subfolder}/' || {name} AS text"
+    )
+    write_named_files(entries, folder, "part")
+    return parts

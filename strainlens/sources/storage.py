@@ -5,9 +5,11 @@ already stored and open only the rest. Spark's file sources cannot skip files by
 hide empty files and names that start with a dot or an underscore, all of which matter here.
 """
 
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -19,6 +21,7 @@ from strainlens import schemas
 from strainlens.functions.batches import with_columns
 from strainlens.functions.paths import as_folder, in_folder
 from strainlens.functions.text import ends_with
+from strainlens.operators.relational import lookup_side
 from strainlens.sources import filesystem
 from strainlens.sources.filesystem import TaskFileSystems
 from strainlens.workspace import checkpointed_with, spread_by
@@ -91,8 +94,8 @@ class TableStorage(Storage):
     def with_content(self, files: DataFrame) -> DataFrame:
         if "content" in files.columns:
             return files
-        # Compressed text looks small to the planner; the hint keeps contents from being broadcast.
-        return files.hint("shuffle_hash").join(spread_by(self._files.select("path", "content"), "path"), "path")
+        # The paths are measured. If they are few they filter the scan, and only the contents that pass are spread.
+        return spread_by(lookup_side(files).join(self._files.select("path", "content"), "path"), "path")
 
     def has_folder(self, folder: str) -> bool:
         return not self.listing(folder, recursive=True).isEmpty()
@@ -128,9 +131,8 @@ class FileSystemStorage(Storage):
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = TaskFileSystems()
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            system, path = systems.resolve(folder)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        for some in _entries(*systems.resolve(folder)):
             entries = [
                 {
                     "path": as_folder(folder) + entry.base_name,
@@ -138,11 +140,22 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "modified_at": entry.mtime,
                     "is_folder": entry.type == arrow_fs.FileType.Directory,
                 }
-                for entry in system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+                for entry in some
+                if entry.type != arrow_fs.FileType.NotFound
             ]
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[Sequence[arrow_fs.FileInfo]]:
+    """A folder's entries in batches. A mounted folder is streamed; of other stores Arrow gives only whole lists."""
+    if not isinstance(system, arrow_fs.LocalFileSystem):
+        yield from batched(system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)), _FILES_PER_BATCH)
+    elif os.path.exists(folder):
+        with os.scandir(folder) as names:
+            for some in batched(names, _FILES_PER_BATCH):
+                yield system.get_file_info([entry.path for entry in some])
+
+
 def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = TaskFileSystems()
 

@@ -19,7 +19,7 @@ from strainlens.sources import filesystem
 from strainlens.workspace import concurrently
 
 FORMATS = ("parquet", "csv", "text")
-APPEND, REPLACE = "append", "replace"
+APPEND, REPLACE, MERGE = "append", "replace", "merge"
 
 
 class _Commit(NamedTuple):
@@ -53,7 +53,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later writes do not change the returned frame."""
-        folders = self.folders()
+        return self._read(self.folders())
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty()
         rows = self.spark.read.load(folders, self.file_format, self.schema, **self.options)
@@ -76,9 +78,17 @@ class StoredTable:
         return Write(self, rows, REPLACE, token)
 
     def compact(self, above: int = 32) -> None:
-        """Rewrite the table as one folder once readers have to open more than ``above``."""
-        if len(self.folders()) > above:
-            self.replace(self.read())
+        """Merge the newest folders once readers have to open more than ``above``.
+
+        An older folder is included only if it is at most twice as large as the newer ones, so a row is rewritten
+        a logarithmic number of times and a small change never rewrites a large table.
+        """
+        folders = self.folders()
+        if len(folders) > max(above, 1):
+            sizes, count = [filesystem.size_of(self.spark, folder) for folder in reversed(folders)], 2
+            while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+                count += 1
+            commit(Write(self, self._read(folders[-count:]), f"{MERGE}{count}", ""))
 
     def tokens(self) -> list[str]:
         """The tokens of the committed writes, oldest first."""
@@ -90,6 +100,8 @@ class StoredTable:
         for entry in self._commits():
             if entry.mode == REPLACE:
                 live.clear()
+            elif entry.mode != APPEND:
+                del live[-int(entry.mode.removeprefix(MERGE)) :]
             live.append(f"{self.location}/{entry.folder}")
         return live
 

@@ -9,7 +9,7 @@ from strainlens.sources import filesystem
 _SMALL_BYTES_PER_CORE = 16 << 20
 
 # Reads of one sample are usually stored together. Dealing them out in runs keeps pre-aggregation effective.
-_ROWS_PER_DEAL = {"read_pairs": 128, "alignments": 512}
+_ROWS_PER_DEAL = {"read_pairs": 128, "isolate_reads": 128, "alignments": 512}
 
 
 def _location(folder: str, name: str) -> str:

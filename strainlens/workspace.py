@@ -65,14 +65,17 @@ def checkpointed_with(
     return saved, [figures[name] for name in named]
 
 
+def task_count(spark: SparkSession) -> int:
+    """The usual number of shuffle partitions, but at least one for every core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over at least all cores, for rows that are small but each cause much work.
 
     Adaptive execution judges by bytes and would merge such partitions; it leaves a stated number alone.
     """
-    spark = frame.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(usual, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strainlens import schemas
-
 _COMPLEMENT = str.maketrans("ACGTacgt", "TGCAtgca")
 
 
@@ -70,8 +68,8 @@ def _same(got, wanted) -> bool:
 def assert_matches_sql(result: DataFrame, sql: str, tables_dir: Path) -> None:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables_dir}/{name}.parquet'")
+        for table in tables_dir.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = connection.execute(sql)
         assert result.columns == [column[0] for column in cursor.description]
         assert_same_rows(tuples(result), cursor.fetchall())

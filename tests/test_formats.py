@@ -54,13 +54,15 @@ def test_fasta_round_trip_with_wrapped_lines(spark, tmp_path):
     assert tuples(second_mates, "sample_id", "header") == [("R_3", "z")]
 
 
-def test_sam_round_trip_splits_a_large_sample_into_whole_files(spark, tmp_path):
+def test_a_sample_written_again_in_more_parts_reads_back_once(spark, tmp_path):
     rows = [(n, "R_1", f"r{n // 2}", 99, "c1", 5, 60, "2M", ("c1", "c2")[n % 2], 9, -4, "AC", "F@") for n in range(60)]
     rows.append((60, "R_2", "lost", 77, None, None, 0, None, None, None, 0, "ACG", None))
     records = frame(schemas.ALIGNMENTS, rows)
     contigs = frame("sample_id string, contig string, contig_length int", [("R_1", "c1", 50), ("R_1", "c2", 20)])
+    assert write_sam(records.where("aln_id < 30"), contigs, str(tmp_path), records_per_file=30) == 1
     assert write_sam(records, contigs, str(tmp_path), records_per_file=30) == 3
-    assert (tmp_path / "R_1.2-of-2.sam").read_text().splitlines()[1:4] == [
+    _, second_part = (tmp_path / "R_1.sam.list").read_text().splitlines()
+    assert (tmp_path / second_part).read_text().splitlines()[1:4] == [
         "@SQ\tSN:c1\tLN:50",
         "@SQ\tSN:c2\tLN:20",
         "@RG\tID:R_1\tLB:R\tPL:MGI\tPM:G50\tSM:R_1",

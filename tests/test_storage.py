@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from strainlens import workspace
 from strainlens.operators.relational import summarise
-from strainlens.sources.named_files import safe_file_name, write_named_files
+from strainlens.sources.named_files import write_named_files
 from strainlens.sources.sheets import export_sheet
 from strainlens.sources.stored import StoredTable, commit
 from tests.support import frame, in_order, tuples, write_files
@@ -76,6 +76,16 @@ def test_compaction_keeps_folded_rows_and_tokens(spark, tmp_path):
     assert len(table.folders()) == 1 and tuples(table.read()) == [(1, 6)]
 
 
+def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(100_000))
+    (large,) = table.folders()
+    for number in range(-3, 0):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact(above=2)
+    assert table.folders()[:-1] == [large] and table.read().distinct().count() == table.read().count() == 100_003
+
+
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_sheet_cells_survive_and_replace_the_earlier_export(spark, tmp_path, separator):
     cells = ["a,b;c\td", '"', '""', "x\ny\n\n", "c\r\nr\r", " pad ", "\\", '\\"', "#菌", "", "nul\x00l", "\x00"]
@@ -86,12 +96,15 @@ def test_sheet_cells_survive_and_replace_the_earlier_export(spark, tmp_path, sep
 
 
 def test_named_files_are_whole_ordered_and_inside_their_folder(spark, tmp_path):
-    names = ["a.txt", "../b.txt", "ü" * 300 + ".txt"]
+    legal, impossible = ["a.txt", "b\\ %41", "ü" * 125 + "x.txt"], ["../b.txt", "ü" * 128]
+    names = legal + impossible
     lines = frame("file_name string, n int, text string", [(name, -n, str(n)) for name in names for n in range(300)])
     for _ in range(2):
         assert write_named_files(lines, str(tmp_path / "out"), "n") == 3
-    written = {path.name: path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
-    assert written == {safe_file_name(name): "".join(f"{n}\n" for n in reversed(range(300))) for name in names}
+    files = [path for path in tmp_path.rglob("*") if path.is_file() and "_rejects" not in path.parts]
+    written = {path.name: path.read_text() for path in files}
+    assert written == {name: "".join(f"{n}\n" for n in reversed(range(300))) for name in legal}
+    assert tuples(StoredTable(spark, f"{tmp_path}/out/_rejects").read()) == [(name,) for name in impossible]
 
 
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
