@@ -4,6 +4,9 @@ from strainlens.functions.text import ascii_upper, is_ascii
 
 BASES = "ACGT"
 
+# What stands for the letters of a stretch that lie beyond the ends of its sequence.
+OFF_SEQUENCE = "#"
+
 
 def normalised(bases: str) -> str:
     """``bases`` in upper case, with N for every character other than A, C, G and T."""

@@ -1,88 +1,69 @@
-"""Checking where reads fit: each read against the stretch of genome around one seeded diagonal."""
+"""Checking where reads fit: each read against the stretch of genome around a run of seeded diagonals."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from strainlens.functions.banded import FREE, Alignment, Scoring, align, cigar_of, runs_of
 from strainlens.functions.batches import with_columns
+from strainlens.functions.dna import OFF_SEQUENCE
 from strainlens.functions.letters import BASE_CODES, OTHER, Letters, in_slices
 
-# A window has LONGEST_GAP letters either side of the read's place; OFF_CONTIG fills it beyond the contig.
-LONGEST_GAP = 8
-OFF_CONTIG = "#"
+# A window reaches this far beyond the seeded diagonals. The part of a read behind a longer gap has its own seed.
+MARGIN = 32
 
-# A whole read that lies on its diagonal with at most this many mismatches is taken as it is.
+# A whole read that lies on a diagonal with at most this many mismatches is taken as it is.
 WHOLE_FIT_MISMATCHES = 2
 
-# A matching base scores 1, and these are the penalties customary for short reads.
-MISMATCH, GAP_OPEN, GAP_LETTER, CLIP, _LEAVING_CONTIG = 4, 6, 1, 5, 1 << 12
+# Four times the scores customary for short reads, except that a gap costs little more for being long.
+SCORING = Scoring(match=4, mismatch=16, gap=27, gap_letter=1, clip=20)
 
-# A placement in read order: clipped letters, aligned letters, a gap (deleted letters if positive, inserted
-# if negative) and more aligned letters. ``shift`` is how far its first part lies from the seeded diagonal.
-FIELDS = ("shift", "clipped", "first_part", "gap", "second_part", "mismatches", "score")
-
-_SHIFTS = [shift for shift in range(-LONGEST_GAP, LONGEST_GAP + 1) if shift]
-_ROUTES = np.array([(0, 0), *((0, shift) for shift in _SHIFTS), *((shift, 0) for shift in _SHIFTS)])
+# A placement begins after ``skipped`` letters of the window and covers a ``span`` of them. Its ``edits`` count
+# every letter of a gap, and its ``events`` each gap once.
+_COUNTS = ("skipped", "span", "aligned", "edits", "events", "merit")
+PLACEMENT_SCHEMA = ", ".join(f"{name} int" for name in _COUNTS) + ", cigar string"
+_PLACEMENT = pa.struct({**dict.fromkeys(_COUNTS, pa.int32()), "cigar": pa.string()})
 
 
 def extend_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``read`` and ``window`` by the ``FIELDS`` of the best placement."""
-    for batch in in_slices(batches, "read", 1 << 16):
-        reads, windows = Letters.of(batch["read"]), Letters.of(batch["window"])
-        placements = np.zeros((len(FIELDS), len(batch)), np.int32)
-        for length in np.unique(reads.lengths):
-            rows = np.flatnonzero(reads.lengths == length)
-            read = reads.data[reads.offsets[rows, None] + np.arange(length)]
-            window = windows.data[windows.offsets[rows, None] + np.arange(length + 2 * LONGEST_GAP)]
-            placements[:, rows] = _place(read, window)
-        yield with_columns(batch.drop_columns(["read", "window"]), **dict(zip(FIELDS, placements, strict=True)))
-
-
-def _scores(read: np.ndarray, genome: np.ndarray) -> np.ndarray:
-    penalties = np.where(genome == ord(OFF_CONTIG), np.int16(-_LEAVING_CONTIG), np.int16(-MISMATCH))
-    return np.where((read == genome) & (BASE_CODES[read] != OTHER), np.int16(1), penalties)
-
-
-def _place(read: np.ndarray, window: np.ndarray) -> np.ndarray:
-    count, length = read.shape
-    score = _scores(read, window[:, LONGEST_GAP:-LONGEST_GAP]).sum(axis=1)
-    mismatches, none = (length - score) // (1 + MISMATCH), np.zeros(count, np.int64)
-    placements = np.stack([none, none, none + length, none, none, mismatches, score])
-    if (misfits := mismatches > WHOLE_FIT_MISMATCHES).any():
-        placements[:, misfits] = _place_locally(read[misfits], window[misfits])
-    return placements
-
-
-def _place_locally(read: np.ndarray, window: np.ndarray) -> np.ndarray:
-    """The best local alignment with at most one gap that has a part on the seeded diagonal.
-
-    Running sums give, for every diagonal and cut in the read, the best part that ends there and the
-    best that starts there. A route joins two such parts; arrays are indexed by diagonal, read and cut.
-    """
-    count, length = read.shape
-    rows, cuts = np.arange(count), np.arange(length + 1)
-    diagonals = np.lib.stride_tricks.sliding_window_view(window, length, axis=1).swapaxes(0, 1)
-    running = np.pad(_scores(read, diagonals).cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
-    opening, closing = running + CLIP * (cuts > 0), running - CLIP * (cuts < length)
-    ending = running - np.minimum.accumulate(opening, axis=2)
-    starting = np.maximum.accumulate(closing[..., ::-1], axis=2)[..., ::-1] - running
-
-    totals = np.full((count, len(_ROUTES), length + 1), -_LEAVING_CONTIG)
-    for route, (first, second) in enumerate(_ROUTES + LONGEST_GAP):
-        inserted, cost = max(first - second, 0), (GAP_OPEN + GAP_LETTER * abs(second - first)) * (first != second)
-        reach = length + 1 - inserted
-        totals[:, route, :reach] = ending[first, :, :reach] + starting[second, :, inserted:] - cost
-    route, cut = np.divmod(totals.reshape(count, -1).argmax(axis=1), length + 1)
-
-    first, second = (_ROUTES[route] + LONGEST_GAP).T
-    resume = cut + np.maximum(first - second, 0)
-    start = np.where(cuts <= cut[:, None], opening[first, rows], np.inf).argmin(axis=1)
-    stop = np.where(cuts >= resume[:, None], closing[second, rows], -np.inf).argmax(axis=1)
-    gained = running[first, rows, cut] - running[first, rows, start] + running[second, rows, stop] - running[
-        second, rows, resume
-    ]
-    mismatches = (cut - start + stop - resume - gained) // (1 + MISMATCH)
-    return np.stack(
-        [first - LONGEST_GAP, start, cut - start, second - first, stop - resume, mismatches, totals[rows, route, cut]]
-    )
+    """Replace ``read`` and ``window`` by every whole fit, or else by the best alignment with gaps and clipped ends."""
+    for batch in in_slices(batches, "window", 1 << 20):
+        rest, reads = batch.drop_columns(["read", "window"]), Letters.of(batch["read"])
+        rows, skipped, mismatches = _whole_fits(reads, Letters.of(batch["window"]))
+        sizes = reads.lengths[rows]
+        # A whole fit outranks any other placement.
+        merit = SCORING.match * (2 * sizes - mismatches)
+        counts = np.stack([skipped, sizes, sizes, mismatches, mismatches, merit]).astype(np.int32)
+        cigars = pc.binary_join_element_wise(pc.cast(sizes, pa.string()), "M", "")
+        yield with_columns(rest.take(rows), **dict(zip(_COUNTS, counts, strict=True)), cigar=cigars)
+
+        misfits = np.setdiff1d(np.arange(len(batch)), rows)
+        reads, windows = (Letters.of(batch[name].take(misfits)) for name in ("read", "window"))
+        found = align(reads, windows, SCORING, *np.full((2, len(misfits)), FREE))
+        placements = pa.array(map(_placement, found, reads.lengths.tolist()), _PLACEMENT)
+        yield with_columns(rest.take(misfits), **dict(zip(_PLACEMENT.names, placements.flatten(), strict=True)))
+
+
+def _whole_fits(reads: Letters, windows: Letters) -> np.ndarray:
+    """The rows, skipped window letters and mismatches of the whole fits on seeded diagonals."""
+    seeded = windows.lengths - reads.lengths - 2 * MARGIN + 1
+    rows = np.repeat(np.arange(len(seeded)), seeded)
+    skipped = MARGIN + np.arange(len(rows)) - np.searchsorted(rows, rows)
+    mismatches, lengths = np.zeros(len(rows), np.int64), reads.lengths[rows]
+    for length in np.unique(lengths):
+        some = lengths == length
+        read = np.lib.stride_tricks.sliding_window_view(reads.data, length)[reads.offsets[rows[some]]]
+        genome = np.lib.stride_tricks.sliding_window_view(windows.data, length)[(windows.offsets[rows] + skipped)[some]]
+        wrong = ((read != genome) | (BASE_CODES[read] == OTHER)).sum(axis=1)
+        mismatches[some] = np.where((genome[:, [0, -1]] == ord(OFF_SEQUENCE)).any(axis=1), length, wrong)
+    return np.stack([rows, skipped, mismatches])[:, mismatches <= WHOLE_FIT_MISMATCHES]
+
+
+def _placement(found: Alignment, size: int) -> tuple:
+    path, runs = found.path, runs_of(found.path)
+    inserted, deleted, edits = path.count("I"), path.count("D"), len(path) - path.count("=")
+    events = edits - inserted - deleted + sum(step in "ID" for step, _ in runs)
+    cigar = cigar_of([("S", found.clipped), *runs, ("S", size - found.clipped - len(path) + deleted)])
+    return found.skipped, len(path) - inserted, len(path) - inserted - deleted, edits, events, found.score, cigar

@@ -24,10 +24,12 @@ class Kmers:
     flipped: np.ndarray
 
     @classmethod
-    def of(cls, letters: Letters, k: int) -> "Kmers":
-        """All k-mers of all rows, in order."""
+    def of(cls, letters: Letters, k: int, stride: int = 1) -> "Kmers":
+        """The k-mers at every ``stride``-th letter of all rows, in order."""
         codes = letters.codes()
         starts = np.flatnonzero(np.arange(len(codes)) + k <= letters.per_letter(letters.offsets[1:]))
+        if stride > 1:
+            starts = starts[letters.positions()[starts] % stride == 0]
         others_before = np.concatenate([[0], np.cumsum(codes == OTHER)])
         starts = starts[others_before[starts + k] == others_before[starts]]
         forward = _pack(codes, starts, k)
@@ -51,6 +53,21 @@ class Kmers:
         return pa.array(mixed.view(np.int64))
 
 
+def bucket_runs(letters: Letters, k: int, minimizer: int, buckets: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """The starts, stops and buckets of the longest stretches whose k-mers all fall into one bucket.
+
+    The smallest word of ``minimizer`` letters in a k-mer decides its bucket on either strand, and neighbouring
+    k-mers mostly share it. Every row must end in a letter that is no base.
+    """
+    words, ranks = Kmers.of(letters, minimizer), np.full(len(letters.data) + k, -1)
+    ranks[words.starts] = scrambled(words.words[0]) >> np.uint64(1)
+    smallest = np.lib.stride_tricks.sliding_window_view(ranks, len(letters.data))[: k - minimizer + 1].min(axis=0)
+    bucket_at = np.where(smallest < 0, -1, smallest % buckets)
+    changes = np.flatnonzero(np.diff(bucket_at, prepend=-1))
+    starts, ends = (edges[bucket_at[changes[:-1]] >= 0] for edges in (changes[:-1], changes[1:]))
+    return starts, ends + k - 1, bucket_at[starts]
+
+
 def scrambled(words: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit words, in which every bit depends on all others."""
     for _ in range(2):

@@ -8,13 +8,17 @@ from strainlens.functions import sam
 from strainlens.functions.dna import BASES
 from strainlens.functions.sam import Flag
 from strainlens.functions.text import literals, upper_case
-from strainlens.operators.alignments.genome import PIECE_LETTERS, Genome
+from strainlens.operators.alignments.genome import PIECE_LETTERS, Genome, tile_of
 from strainlens.operators.alignments.pileup import COUNT_COLUMNS, SITE, pileup
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.workspace import checkpointed
 
 # An allele is beyond doubt with 80% of at least five reads.
 IS_CLEAR = "(depth >= 5 AND 5 * support >= 4 * depth)"
+_IS_CANDIDATE = "support >= 2 AND 2 * support > depth"
+
+# A read speaks for or against an indel if it goes on for this many bases on both sides.
+_FLANK = 10
 
 # Whether most reads at a position show one base that is not the genome's.
 _IS_DISPUTED = " OR ".join(f"(ref_base != '{base}' AND 2 * {name} > depth)" for base, name in COUNT_COLUMNS.items())
@@ -66,11 +70,31 @@ def candidate_variants(records: DataFrame, genome: Genome) -> DataFrame:
     # Nearly all positions agree with the genome. The rest are few enough to be saved for their two uses.
     sites = checkpointed(pileup(records, genome).join(gap_sites, SITE, "left").where(f"has_gap OR {_IS_DISPUTED}"))
     gaps = gaps.join(sites, SITE, "left").selectExpr(*SITE, "ref", "alt", "support", "coalesce(depth, 0) AS depth")
-    return substitutions(sites).unionByName(gaps).where("support >= 2 AND 2 * support > depth")
+    return substitutions(sites).unionByName(gaps).where(_IS_CANDIDATE)
+
+
+def spanned_variants(records: DataFrame, genome: Genome) -> DataFrame:
+    """``candidate_variants``, but an indel's ``depth`` counts only the reads that reach well across its site.
+
+    A read that ends in or just behind a long indel is clipped there and says nothing about it, yet it is in the
+    pileup. For the same reason, substitutions inside a deletion come from stray read ends and are left out.
+    """
+    gaps = checkpointed(indels(records, genome).where("support >= 2"))
+    reads = records.selectExpr("sample_id", "contig", "pos AS first", f"pos + {sam.GENOME_SPAN} - 1 AS last")
+    reads = derive(reads, tile=f"explode(sequence({tile_of('first')}, {tile_of('last')}))")
+    sites = lookup_side(gaps.selectExpr(*SITE, f"{tile_of('pos')} AS tile").distinct())
+    nearby = reads.join(sites, ["sample_id", "contig", "tile"])
+    across = nearby.where(f"pos - first >= {_FLANK} AND last - pos > {_FLANK}")
+    gaps = gaps.join(summarise(across, SITE, "count(*) AS depth"), SITE, "left")
+    gaps = gaps.selectExpr(*SITE, "ref", "alt", "support", "greatest(depth, support) AS depth").where(_IS_CANDIDATE)
+    gaps = checkpointed(gaps)
+    deleted = derive(gaps.where("length(ref) > 1"), pos="explode(sequence(pos + 1, pos + length(ref) - 1))")
+    changed = substitutions(pileup(records, genome).where(_IS_DISPUTED)).where(_IS_CANDIDATE)
+    return changed.join(deleted, SITE, "left_anti").unionByName(gaps)
 
 
 def call_variants(
-    records: DataFrame, genome: Genome, error_rate: float = 0.01, prior: float = 0.001, lowest_quality: float = 30
+    candidates: DataFrame, error_rate: float = 0.01, prior: float = 0.001, lowest_quality: float = 30
 ) -> DataFrame:
     """Haploid calls. ``quality`` is the Phred-scaled chance that the sample does not have the allele.
 
@@ -80,5 +104,5 @@ def call_variants(
     per_read, against = math.log(1 / error_rate - 1), math.log(1 / prior - 1)
     log_odds = f"(support - greatest(depth - support, 0)) * {per_read}D - {against}D"
     quality = f"(greatest({log_odds}, 0) + log1p(exp(-abs({log_odds})))) * {10 / math.log(10)}D"
-    weighed = derive(candidate_variants(records, genome), quality=quality)
+    weighed = derive(candidates, quality=quality)
     return weighed.where(f"{IS_CLEAR} OR quality >= {lowest_quality}")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from strainlens.functions.batches import with_columns
-from strainlens.functions.dna import one_byte_letters
+from strainlens.functions.dna import OFF_SEQUENCE, one_byte_letters
 from strainlens.functions.letters import Letters, in_slices
 from strainlens.functions.packing import WORD_LETTERS, Kmers
-from strainlens.workspace import spread_by
+from strainlens.operators.relational import derive, lookup_side, union_all
+from strainlens.workspace import checkpointed_with, spread_by
 
-_KMER_TILE = 4096
+_KMER_TILE, _SMALLEST_TILE = 4096, 256
 
 
 def tiles(sequences: DataFrame, size: int, overlap: int = 0) -> DataFrame:
@@ -27,8 +28,44 @@ def tiles(sequences: DataFrame, size: int, overlap: int = 0) -> DataFrame:
     )
 
 
+class Stretches:
+    """Fetches stretches of sequences for ``rows``, each of at most ``longest`` letters, by one equi-join on tiles.
+
+    Tiles overlap by their own size, so one always holds the stretch. Each row uses the smallest tiles that can,
+    so a single long stretch does not enlarge those of all others.
+    """
+
+    def __init__(self, rows: DataFrame, longest: str) -> None:
+        sized = derive(rows, tile_size=f"shiftleft(1, length(bin(greatest({longest}, {_SMALLEST_TILE}) - 1)))")
+        self._rows, (self._tile_sizes,) = checkpointed_with(sized, "coalesce(bit_or(tile_size), 1)")
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all that has been fetched."""
+        return self._rows.drop("tile_size")
+
+    def fetch(self, name: str, sequences: DataFrame, keys: Sequence[str], start: str, size: str) -> None:
+        """Add ``size`` letters from ``start``, counted from 0, of the sequence with the same ``keys``.
+
+        The stretch may run over either end, and is filled up there with OFF_SEQUENCE.
+        """
+        # One letter more gives an empty stretch at the very end a tile to lie in.
+        padded = sequences.selectExpr(*keys, f"bases || '{OFF_SEQUENCE}' AS bases")
+        used = [1 << bit for bit in range(31) if self._tile_sizes >> bit & 1]
+        cut = lookup_side(union_all(derive(tiles(padded, each, each), tile_size=str(each)) for each in used))
+        rows = derive(self._rows, tile=f"int(greatest({start}, 0) DIV tile_size)")
+        inside = f"substr(bases, int(greatest({start}, 0) % tile_size) + 1, int({size}))"
+        letters = f"rpad(repeat('{OFF_SEQUENCE}', int(-({start}))) || {inside}, int({size}), '{OFF_SEQUENCE}')"
+        joined = rows.join(cut, [*keys, "tile_size", "tile"])
+        self._rows = joined.selectExpr(*self._rows.columns, f"{letters} AS {name}")
+
+
 def _with_kmer_lists(
-    sequences: DataFrame, lengths: Sequence[int], item_type: str, items: Callable[[Letters, Kmers], pa.Array]
+    sequences: DataFrame,
+    lengths: Sequence[int],
+    item_type: str,
+    items: Callable[[Letters, Kmers], pa.Array],
+    stride: int = 1,
 ) -> DataFrame:
     """Replace ``bases`` by an array ``kmers_<k>`` for each length. Other columns cross to Python once per row."""
 
@@ -36,7 +73,7 @@ def _with_kmer_lists(
         for batch in in_slices(batches, "bases"):
             letters, lists = Letters.of(batch["bases"]), {}
             for k in lengths:
-                found = Kmers.of(letters, k)
+                found = Kmers.of(letters, k, stride)
                 offsets = np.searchsorted(found.starts, letters.offsets).astype(np.int32)
                 lists[f"kmers_{k}"] = pa.ListArray.from_arrays(offsets, items(letters, found))
             yield with_columns(batch.drop_columns("bases"), **lists)
@@ -59,8 +96,11 @@ def kmers(sequences: DataFrame, k: int, *, spread: bool = False) -> DataFrame:
     return read_kmers(pieces.drop("tile"), k)
 
 
-def located_kmers(sequences: DataFrame, k: int) -> DataFrame:
-    """``kmers`` of up to 32 letters with their ``start`` (from 0) and whether they were ``flipped``."""
+def located_kmers(sequences: DataFrame, k: int, stride: int = 1) -> DataFrame:
+    """``kmers`` of up to 32 letters with their ``start`` (from 0) and whether they were ``flipped``.
+
+    They start at the multiples of ``stride``, which is a small power of two.
+    """
 
     def located(letters: Letters, found: Kmers) -> pa.Array:
         fields = [found.exact(), letters.positions()[found.starts], found.flipped]
@@ -68,7 +108,7 @@ def located_kmers(sequences: DataFrame, k: int) -> DataFrame:
 
     single_bytes = sequences.selectExpr("* EXCEPT (bases)", f"{one_byte_letters('bases')} AS bases")
     item_type = "struct<kmer: bigint, start: bigint, flipped: boolean>"
-    lists = _with_kmer_lists(tiles(single_bytes, _KMER_TILE, k - 1), [k], item_type, located)
+    lists = _with_kmer_lists(tiles(single_bytes, _KMER_TILE, k - 1), [k], item_type, located, stride)
     rows = lists.selectExpr(f"* EXCEPT (kmers_{k})", f"inline(kmers_{k})")
     return rows.selectExpr("* EXCEPT (tile, start)", f"start + tile * {_KMER_TILE}L AS start")
 

@@ -70,7 +70,6 @@ def base_recalibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recalibrated_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base qualities of all sound records, rewritten from the stored error rates."""
     tables, folder = _tables(spark, tables_dir), scratch_folder(spark, "recalibration")
-    job.write_error_table(*tables, f"{folder}/errors")
     rewritten = job.write_recalibrated(*tables, f"{folder}/errors", f"{folder}/records")
     return rewritten.selectExpr("aln_id", "sample_id", "quals AS new_quals", "changed")
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strainlens.conventions import MARKER_DATABASE
 from strainlens.operators.catalog import references
 from strainlens.operators.catalog.labels import current_labels
+from strainlens.operators.relational import derive, union_all
 from strainlens.operators.reports.profiles import ALL_LISTS, MARKER_SPECIES, TaxonList, from_loaded_lines
-from strainlens.sources.tables import load_table
+from strainlens.sources.tables import load_spread, load_table
 
 
 def profiles(spark: SparkSession, tables_dir: str, lists: Sequence[TaxonList] = ALL_LISTS) -> DataFrame:
@@ -35,3 +36,9 @@ def sample_assemblies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The species under which each sample with a reference is reported."""
     return references.sample_species(labels(spark, tables_dir), load_table(spark, tables_dir, "species_refs"))
+
+
+def all_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The screening reads together with the deep reads of pure cultures. The lowest bit of an id tells them apart."""
+    tables = enumerate(load_spread(spark, tables_dir, name) for name in ("read_pairs", "isolate_reads"))
+    return union_all(derive(pairs, pair_id=f"shiftleft(pair_id, 1) | {bit}") for bit, pairs in tables)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from strainlens.jobs.alignment import write_recalibrated
 from strainlens.plans.registry import named_queries
+from strainlens.sources.storage import TableStorage
+from strainlens.sources.tables import load_table
 
 
 @pytest.fixture
@@ -42,3 +45,18 @@ def test_choosing_report_files_does_not_read_their_content(plan_of):
 @pytest.mark.parametrize("name", ["report_tree", "run_qc_summary"])
 def test_two_branches_share_one_shuffle(plan_of, name):
     assert "ReusedExchange" in plan_of(name)
+
+
+def test_only_due_contents_are_shuffled(spark, data_dir, capsys):
+    inbox = load_table(spark, str(data_dir / "sf0.01"), "inbox_files")
+    TableStorage(inbox).with_content(inbox.select("path").limit(1)).explain()
+    above_join, below_join = capsys.readouterr().out.split("BroadcastHashJoin")
+    assert "hashpartitioning" in above_join and "hashpartitioning" not in below_join and "content" in below_join
+
+
+def test_recalibration_reads_the_alignments_once(spark, data_dir, tmp_path):
+    alignments, genomes = (load_table(spark, str(data_dir / "sf0.001"), name) for name in ("alignments", "genomes"))
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = alignments.mapInArrow(lambda batches: (rows_read.add(len(b)) or b for b in batches), alignments.schema)
+    write_recalibrated(counted, genomes, f"{tmp_path}/errors", f"{tmp_path}/records")
+    assert rows_read.value == alignments.count()
