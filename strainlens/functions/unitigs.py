@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from strainlens.functions.batches import with_columns
 from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices
-from strainlens.functions.packing import Kmers, scrambled
+from strainlens.functions.packing import Kmers, bucket_runs
 
 MINIMIZER = 11
 
@@ -18,7 +18,9 @@ DOUBTFUL_QUALITY = 20
 # Other continuations pass as errors if they weigh at most one read, or this many times less than the best.
 DOMINANCE = 5
 
-_FRAGMENT = pa.schema({"sample_id": pa.string(), "bases": pa.string(), "head": pa.int64(), "tail": pa.int64()})
+_FRAGMENT = pa.schema(
+    {"sample_id": pa.string(), "bases": pa.string(), "sightings": pa.int64(), "head": pa.int64(), "tail": pa.int64()}
+)
 _COMPLEMENT = str.maketrans("ACGT", "TGCA")
 _LOWER_CASE = np.uint8(0x20)
 
@@ -30,17 +32,11 @@ def cut_by_bucket(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
     """
     for batch in in_slices(batches, "bases"):
         letters = Letters.of(batch["bases"])
-        words = Kmers.of(letters, MINIMIZER)
-        ranks = np.full(len(letters.data) + k, -1)
-        ranks[words.starts] = scrambled(words.words[0]) >> np.uint64(1)
-        smallest = np.lib.stride_tricks.sliding_window_view(ranks, len(letters.data))[: k - MINIMIZER + 1].min(axis=0)
-        buckets = np.where(smallest < 0, -1, smallest % letters.per_letter(batch["buckets"].to_numpy()))
-        changes = np.flatnonzero(np.diff(buckets, prepend=-1))
-        starts, stops = (edges[buckets[changes[:-1]] >= 0] for edges in (changes[:-1], changes[1:]))
+        starts, stops, buckets = bucket_runs(letters, k, MINIMIZER, letters.per_letter(batch["buckets"].to_numpy()))
         doubtful = Letters.of(batch["quals"]).data <= DOUBTFUL_QUALITY + PHRED_OFFSET
-        pieces = Letters(letters.data | doubtful * _LOWER_CASE, letters.offsets).cut(starts - 1, stops + k)
+        pieces = Letters(letters.data | doubtful * _LOWER_CASE, letters.offsets).cut(starts - 1, stops + 1)
         rows = batch.select(["sample_id", "weight"]).take(np.searchsorted(letters.offsets, starts) - 1)
-        yield with_columns(rows, bucket=buckets[starts], bases=pieces)
+        yield with_columns(rows, bucket=buckets, bases=pieces)
 
 
 def choose_continuations(bucket: pa.Table, k: int) -> pa.Table:
@@ -68,10 +64,12 @@ def choose_continuations(bucket: pa.Table, k: int) -> pa.Table:
     breaks = np.ones(len(places) + 1, bool)
     breaks[1:-1] = (np.diff(places) != 1) | (after[:-1] != codes[places[:-1] + k]) | (before[1:] != codes[places[:-1]])
     alphabet, opens, closes = pa.array("ACGTN"), breaks[:-1], breaks[1:]
+    sightings = np.bincount(nodes, letters.per_letter(pieces["weight"].to_numpy())[starts]).astype(np.int64)
     return pa.table(
         {
             "sample_id": pa.repeat(bucket["sample_id"][0], opens.sum()),
             "bases": Letters(letters.data & ~_LOWER_CASE, letters.offsets).cut(places[opens], places[closes] + k),
+            "sightings": np.add.reduceat(sightings[in_order], np.flatnonzero(opens)),
             "before": alphabet.take(before[opens]),
             "after": alphabet.take(after[closes]),
         }
@@ -80,7 +78,7 @@ def choose_continuations(bucket: pa.Table, k: int) -> pa.Table:
 
 def glue(bucket: pa.Table, k: int) -> pa.Table:
     """Join the fragments of one bucket that share an edge. End ``2 * row`` is a head, and ``2 * row + 1`` a tail."""
-    fragments = bucket.sort_by("bases").select(["bases", "head", "tail"]).to_pydict()
+    fragments = bucket.sort_by("bases").select(["bases", "sightings", "head", "tail"]).to_pydict()
     edges = list(chain.from_iterable(zip(fragments["head"], fragments["tail"], strict=True)))
     partner, waiting = {}, {}
     for end, edge in enumerate(edges):
@@ -88,21 +86,22 @@ def glue(bucket: pa.Table, k: int) -> pa.Table:
             partner[end], partner[waiting[edge]] = waiting[edge], end
     unused = dict(enumerate(fragments["bases"]))
 
-    def continuation(end: int) -> tuple[str, int | None]:
-        """The letters that follow an end, read outwards, and the edge after them; none if a circle has closed."""
-        letters = []
+    def continuation(end: int) -> tuple[str, int, int | None]:
+        """The letters that follow an end, read outwards, their sightings, and the next edge unless a circle closed."""
+        letters, sightings = [], 0
         while end in partner and partner[end] // 2 in unused:
             bases = unused.pop(partner[end] // 2)
             letters.append(_other_strand(bases[: 1 - k]) if partner[end] % 2 else bases[k - 1 :])
+            sightings += fragments["sightings"][partner[end] // 2]
             end = partner[end] ^ 1
-        return "".join(letters), None if end in partner else edges[end]
+        return "".join(letters), sightings, None if end in partner else edges[end]
 
     sample_id, glued = bucket["sample_id"][0].as_py(), []
     while unused:
         row, bases = unused.popitem()
-        (after, tail), (before, head) = continuation(2 * row + 1), continuation(2 * row)
-        whole = _other_strand(before) + bases + after
-        glued.append({"sample_id": sample_id, "bases": whole, "head": head, "tail": tail})
+        (after, later, tail), (before, earlier, head) = continuation(2 * row + 1), continuation(2 * row)
+        whole, sightings = _other_strand(before) + bases + after, earlier + fragments["sightings"][row] + later
+        glued.append({"sample_id": sample_id, "bases": whole, "sightings": sightings, "head": head, "tail": tail})
     return pa.Table.from_pylist(glued, _FRAGMENT)
 
 

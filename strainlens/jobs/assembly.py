@@ -1,66 +1,180 @@
-"""Assembling genomes and writing the reports on them that the quality tables load."""
+"""Assembling, polishing and checking genomes.
+
+Every job here adds the samples that it has not finished before to its tables and files, and returns its whole table.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from strainlens.conventions import ASSEMBLY_ENDING, R2_ASSEMBLY_ENDING
+from strainlens.functions.text import literals, upper_case
+from strainlens.jobs.batches import Batch, unfinished
 from strainlens.jobs.quality_tables import update_assembly_qc
 from strainlens.operators.alignments.metrics import mapping_rates
-from strainlens.operators.assemblies import debruijn
-from strainlens.operators.assemblies.comparison import compare_with_references
+from strainlens.operators.assemblies import debruijn, polishing
+from strainlens.operators.assemblies.comparison import compare_with_references, structural_variations
+from strainlens.operators.assemblies.contig_alignment import align_contigs
+from strainlens.operators.assemblies.contiguity import (
+    IS_COUNTED,
+    contigs_with_reference,
+    distinct_contigs,
+    reference_sizes,
+)
 from strainlens.operators.assemblies.markers import marker_completeness
-from strainlens.operators.assemblies.polishing import name_contigs, polish
 from strainlens.operators.assemblies.scaffolding import lay_out_contigs
 from strainlens.operators.quality import assembly, completeness
-from strainlens.operators.reads.mapping import align_pairs, reference_targets
+from strainlens.operators.reads.mapping import IS_LONG_ENOUGH, align_pairs, reference_targets
 from strainlens.operators.reads.quality import mates
-from strainlens.operators.relational import derive
+from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.sources.fasta import write_assemblies, write_scaffolds
 from strainlens.sources.named_files import write_named_files
 from strainlens.sources.stored import store
 from strainlens.workspace import checkpointed, concurrently
 
+POLISHING, _ALIGNING = "polishing", "contig_alignment"
+
+
+def assembling_job(second_mate_only: bool) -> str:
+    """The name under which ``assemble_samples`` records its finished samples, and of its table."""
+    return "contigs_r2" if second_mate_only else "contigs"
+
+
+def checking_job(kinds: Sequence[str]) -> str:
+    """The name under which ``check_with_reads`` records its finished samples."""
+    return f"{'_and_'.join(kinds)}_check"
+
+
+def assemble_samples(
+    read_pairs: DataFrame, output_folder: str, *, second_mate_only: bool = False, shortest_contig: int = 200
+) -> DataFrame:
+    """Assemble and polish samples into the table ``contigs``, with a FASTA for each in ``fasta``.
+
+    Pieces under ``shortest_contig`` bases are left out. ``contigs_summary`` counts them, and has a row also for a
+    sample that gave no contig and so no file. With ``second_mate_only`` the first mates serve for polishing alone,
+    and the outputs' names have ``_r2``.
+    """
+    table, ending = assembling_job(second_mate_only), R2_ASSEMBLY_ENDING if second_mate_only else ASSEMBLY_ENDING
+    batch = Batch(read_pairs, output_folder, table)
+    reads = mates(batch.inputs).where("mate = 2") if second_mate_only else mates(batch.inputs)
+    pieces, is_kept = debruijn.assemble(reads), f"length(bases) >= {shortest_contig:d}"
+    contigs = batch.add(table, polishing.name_contigs(polishing.polish(pieces.where(is_kept), batch.inputs)))
+    counts = summarise(
+        pieces,
+        ["sample_id"],
+        f"count_if({is_kept}) AS contigs",
+        f"count_if(NOT {is_kept}) AS short_pieces",
+        f"sum(if({is_kept}, 0, length(bases))) AS short_piece_bases",
+    )
+    concurrently(
+        read_pairs.sparkSession,
+        partial(write_assemblies, contigs, f"{output_folder}/fasta", ending),
+        lambda: batch.add(f"{table}_summary", batch.samples.join(counts, "sample_id", "left").fillna(0)),
+    )
+    return batch.finish(table)
 
-def assemble_samples(read_pairs: DataFrame, output_folder: str, *, second_mate_only: bool = False) -> DataFrame:
-    """Assemble and polish every sample. Writes and returns ``contigs``, and writes a FASTA per sample into ``fasta``.
 
-    With ``second_mate_only`` the first mates serve for polishing alone, and the outputs' names end in ``_r2``.
-    A sample whose reads give no contig gets no file.
+def polish_assemblies(contigs: DataFrame, read_pairs: DataFrame, output_folder: str) -> DataFrame:
+    """Correct existing assemblies from their reads, into ``polished`` and a FASTA for each in ``polished_fasta``.
+
+    ``corrections`` lists every change. Contigs keep their header and direction; without reads they stay as they are.
     """
-    reads = mates(read_pairs).where("mate = 2") if second_mate_only else mates(read_pairs)
-    table, ending = ("contigs_r2", R2_ASSEMBLY_ENDING) if second_mate_only else ("contigs", ASSEMBLY_ENDING)
-    contigs = store(name_contigs(polish(debruijn.assemble(reads), read_pairs)), f"{output_folder}/{table}")
-    write_assemblies(contigs, f"{output_folder}/fasta", ending)
-    return contigs
+    batch = Batch(contigs.where("bases != ''"), output_folder, POLISHING)
+    drafts = checkpointed(derive(distinct_contigs(batch.inputs), bases=upper_case("bases")))
+    corrections = checkpointed(polishing.find_corrections(drafts, read_pairs))
+    polished, _ = concurrently(
+        contigs.sparkSession,
+        partial(batch.add, "polished", polishing.apply_corrections(drafts, corrections)),
+        partial(batch.add, "corrections", corrections.join(drafts.select("contig_id", "header"), "contig_id")),
+    )
+    write_assemblies(derive(polished, contig_no="contig_id"), f"{output_folder}/polished_fasta")
+    return batch.finish("polished")
+
+
+def _referenced_batch(
+    contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str, job: str
+) -> tuple[Batch, DataFrame]:
+    """The batch of counted contigs that have a reference, and the sizes of the references."""
+    references = lookup_side(reference_sizes(sample_assemblies, genomes))
+    return Batch(contigs_with_reference(contigs, references), output_folder, job), references
+
+
+def align_assemblies(
+    contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
+) -> DataFrame:
+    """Store in ``blocks`` where the parts of each contig lie on the sample's reference, for the checks to reuse."""
+    batch, _ = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, _ALIGNING)
+    batch.add("blocks", align_contigs(batch.inputs, genomes))
+    return batch.finish("blocks")
 
 
 def scaffold_assemblies(
     contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
 ) -> DataFrame:
-    """Order and orient contigs along their reference. Writes ``layout``, which is returned, and ``scaffolds``."""
-    layout = checkpointed(lay_out_contigs(contigs, sample_assemblies, genomes))
+    """Order and orient contigs along their reference, into ``layout`` and a FASTA for each sample in ``scaffolds``."""
+    batch, _ = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, "scaffolding")
+    layout = checkpointed(lay_out_contigs(batch.inputs, _blocks_of(batch, genomes, output_folder)))
     write_scaffolds(layout, f"{output_folder}/scaffolds")
-    return store(layout.drop("bases"), f"{output_folder}/layout")
+    batch.add("layout", layout.drop("bases"))
+    return batch.finish("layout")
+
+
+def _blocks_of(batch: Batch, genomes: DataFrame, output_folder: str) -> DataFrame:
+    """The blocks of a batch of contigs. Samples that are already in the folder's ``blocks`` are not aligned again."""
+    aligning = Batch(batch.inputs, output_folder, _ALIGNING)
+    aligning.add("blocks", align_contigs(aligning.inputs, genomes))
+    return aligning.finish("blocks").join(batch.samples, "sample_id", "left_semi")
 
 
-def _write_reports(figures: DataFrame, text: str, ending: str, location: str) -> DataFrame:
-    stored = store(figures, location)
-    reports = stored.selectExpr(f"sample_id || '{ending}' AS file_name", f"{text} AS text")
-    write_named_files(reports, f"{location}_reports")
-    return stored
+def _write_reports(figures: DataFrame, text: str, ending: str, folder: str) -> None:
+    write_named_files(figures.selectExpr(f"sample_id || '{ending}' AS file_name", f"{text} AS text"), folder)
 
 
 def report_assembly_metrics(
     contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
 ) -> DataFrame:
-    """Compare assemblies with their references. Writes ``metrics``, which is returned, and ``metrics_reports``."""
-    figures = compare_with_references(contigs, sample_assemblies, genomes)
-    return _write_reports(figures, assembly.report_text(figures.columns), ".tsv", f"{output_folder}/metrics")
+    """Compare assemblies with their references, into ``metrics`` and a report for each in ``metrics_reports``."""
+    batch, references = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, "comparison")
+    blocks = _blocks_of(batch, genomes, output_folder)
+    figures = batch.add("metrics", compare_with_references(batch.inputs, blocks, references))
+    _write_reports(figures, assembly.report_text(figures.columns), ".tsv", f"{output_folder}/metrics_reports")
+    return batch.finish("metrics")
 
 
 def report_completeness(contigs: DataFrame, markers: DataFrame, output_folder: str) -> DataFrame:
-    """Search assemblies for marker genes. Writes ``markers``, which is returned, and ``markers_reports``."""
-    figures = marker_completeness(contigs, markers)
-    return _write_reports(figures, completeness.report_text(), ".json", f"{output_folder}/markers")
+    """Search assemblies for marker genes, into ``markers`` and a report for each in ``markers_reports``."""
+    batch = Batch(contigs, output_folder, "marker_search")
+    figures = batch.add("markers", marker_completeness(batch.inputs, markers))
+    _write_reports(figures, completeness.report_text(), ".json", f"{output_folder}/markers_reports")
+    return batch.finish("markers")
+
+
+def check_with_reads(
+    contigs: DataFrame,
+    read_pairs: DataFrame,
+    sample_assemblies: DataFrame,
+    genomes: DataFrame,
+    output_folder: str,
+    kinds: Sequence[str] = assembly.KINDS,
+) -> DataFrame:
+    """Check assemblies and their reads against their references, with both mates and with the second alone.
+
+    All 40 metrics go to ``checks``, to a report per sample in ``<kind>_metrics_reports``, and from there to the
+    assembly table and sheet of each kind. ``rejects`` is replaced by this run's assemblies that lack reads, a
+    reference or a contig of 500 letters; they are tried again next time.
+    """
+    references = lookup_side(reference_sizes(sample_assemblies, genomes))
+    offered = unfinished(contigs, output_folder, checking_job(kinds))
+    with_reads = read_pairs.selectExpr("sample_id", "true AS has_reads").distinct()
+    reason = """CASE WHEN assembly IS NULL THEN 'NO_REFERENCE' WHEN has_reads IS NULL THEN 'NO_READS'
+                     WHEN NOT has_contig THEN 'NO_LONG_CONTIG' END AS reason"""
+    samples = summarise(offered, ["sample_id"], f"count_if({IS_COUNTED}) > 0 AS has_contig")
+    samples = samples.join(references, "sample_id", "left").join(with_reads, "sample_id", "left")
+    samples = lookup_side(samples.selectExpr("sample_id", reason))
+    store(samples.where("reason IS NOT NULL"), f"{output_folder}/rejects")
+    fit = (rows.join(samples.where("reason IS NULL"), "sample_id", "left_semi") for rows in (contigs, read_pairs))
+    return _check(*fit, sample_assemblies, genomes, output_folder, kinds)[0]
 
 
 def reads_to_assembly_qc(
@@ -73,33 +187,58 @@ def reads_to_assembly_qc(
 ) -> DataFrame:
     """Assemble the samples that have a reference, check contigs and reads against it, and extend the assembly table.
 
-    Writes what ``assemble_samples``, ``report_assembly_metrics`` and ``update_assembly_qc`` write, and
-    returns the table. Here the reports also say how many of the reads map to the reference.
+    Writes what ``assemble_samples`` and ``check_with_reads`` write, and returns the assembly table. A failed
+    assembly is in it too, with no contigs and its read figures.
     """
     kind = assembly.R2_ONLY if second_mate_only else assembly.PAIRED
-    targets, sequences = reference_targets(sample_assemblies, genomes)
-    pairs = read_pairs.join(targets, "sample_id")
-
-    def contig_figures() -> DataFrame:
-        contigs = assemble_samples(pairs, output_folder, second_mate_only=second_mate_only)
-        contigs = checkpointed(derive(contigs, contig_id="monotonically_increasing_id()"))
-        return compare_with_references(contigs, sample_assemblies, genomes)
-
-    def read_figures() -> DataFrame:
-        if not second_mate_only:
-            return checkpointed(mapping_rates(align_pairs(pairs, sequences)))
-        singles = align_pairs(derive(pairs, bases1="string(NULL)"), sequences).where("mate = 2")
-        return checkpointed(mapping_rates(singles).drop("reference_properly_paired_pct"))
-
-    of_contigs, of_reads = concurrently(read_pairs.sparkSession, contig_figures, read_figures)
-    figures = of_contigs.join(of_reads, "sample_id")
+    pairs = read_pairs.join(reference_targets(sample_assemblies, genomes)[0], "sample_id", "left_semi")
+    contigs = assemble_samples(pairs, output_folder, second_mate_only=second_mate_only)
+    contigs = derive(contigs, contig_id="xxhash64(sample_id, header, bases)")
+    return _check(contigs, pairs, sample_assemblies, genomes, output_folder, [kind])[1]
+
+
+def _check(
+    contigs: DataFrame,
+    read_pairs: DataFrame,
+    sample_assemblies: DataFrame,
+    genomes: DataFrame,
+    output_folder: str,
+    kinds: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Check the samples of ``read_pairs``, which all have a reference. Returns ``checks`` and the assembly tables."""
+    spark, job = contigs.sparkSession, checking_job(kinds)
+    batch, (targets, sequences) = Batch(read_pairs, output_folder, job), reference_targets(sample_assemblies, genomes)
+    references = lookup_side(reference_sizes(sample_assemblies, genomes).join(batch.samples, "sample_id", "left_semi"))
+
+    def of_contigs() -> list[DataFrame]:
+        counted = Batch(contigs_with_reference(contigs, references), output_folder, job)
+        blocks = _blocks_of(counted, genomes, output_folder if len(kinds) > 1 else f"{output_folder}/{job}")
+        reads = mates(batch.inputs).where(IS_LONG_ENOUGH)
+        return concurrently(
+            spark,
+            lambda: checkpointed(compare_with_references(counted.inputs, blocks, references)),
+            lambda: checkpointed(structural_variations(counted.inputs, blocks, reads)),
+        )
+
+    def of_reads() -> DataFrame:
+        records = align_pairs(batch.inputs.join(targets, "sample_id"), sequences, long_gaps=False)
+        return checkpointed(mapping_rates(records).where(f"kind IN ({literals(kinds)})"))
+
+    (compared, variations), rates = concurrently(spark, of_contigs, of_reads)
+    figures = (
+        rates.join(references, "sample_id")
+        .join(compared.drop("assembly", "reference_length", "reference_gc_pct"), "sample_id", "left")
+        .join(variations, ["sample_id", "kind"], "left")
+        .fillna(0, ["n_contigs", "total_length", "genome_fraction_pct", "n_misassemblies", "n_structural_variations"])
+    )
+    table = "checks" if len(kinds) > 1 else f"{kinds[0]}_checks"
+    figures = batch.add(table, derive(figures, n_misassemblies="n_misassemblies - n_structural_variations"))
     text = assembly.report_text(figures.columns)
-    reports = _write_reports(figures, text, ".tsv", f"{output_folder}/{kind}_metrics").selectExpr(
-        "xxhash64(sample_id) AS report_id",
-        "sample_id",
-        f"'{kind}' AS kind",
-        "current_timestamp() AS written_at",
-        f"{text} AS content",
+    reports = figures.selectExpr(
+        "xxhash64(sample_id, kind) AS report_id", "sample_id", "kind", "now() AS written_at", f"{text} AS content"
     )
     species = sample_assemblies.selectExpr("sample_id", "reported_species AS species")
-    return update_assembly_qc(checkpointed(reports), species, output_folder, [kind])
+    for kind in kinds:
+        _write_reports(figures.where(f"kind = '{kind}'"), text, ".tsv", f"{output_folder}/{kind}_metrics_reports")
+    tables = update_assembly_qc(checkpointed(reports), species, output_folder, kinds)
+    return batch.finish(table), tables

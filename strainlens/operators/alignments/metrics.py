@@ -8,6 +8,8 @@ from strainlens.operators.alignments.genome import Genome
 from strainlens.operators.alignments.pileup import pileup
 from strainlens.operators.alignments.records import counted_records
 from strainlens.operators.medians import medians
+from strainlens.operators.quality.assembly import KINDS_OF_MATE, PAIRED
+from strainlens.operators.reads.mapping import IS_LONG_ENOUGH
 from strainlens.operators.relational import derive, summarise
 
 
@@ -23,13 +25,18 @@ def duplicate_metrics(marked: DataFrame) -> DataFrame:
     return derive(counts, duplicate_rate="try_divide(duplicate_reads, mapped_reads)")
 
 
-def mapping_rates(records: DataFrame) -> DataFrame:
-    """The percentages of each sample's reads that map to its reference, and that do so as a proper pair."""
+def mapping_rates(aligned_pairs: DataFrame) -> DataFrame:
+    """Per sample and ``kind`` of check: its long enough ``reads``, and the percentages mapped and properly paired."""
+
+    def percentage(condition: str) -> str:
+        return f"100 * avg(int({condition})) FILTER (WHERE {IS_LONG_ENOUGH})"
+
     return summarise(
-        records.where(sam.IS_PRIMARY),
-        ["sample_id"],
-        f"100 * avg(int({sam.IS_MAPPED})) AS reference_mapped_pct",
-        f"100 * avg(int({sam.has(Flag.PROPER_PAIR)})) AS reference_properly_paired_pct",
+        derive(aligned_pairs, kind=f"explode({KINDS_OF_MATE})"),
+        ["sample_id", "kind"],
+        f"count_if({IS_LONG_ENOUGH}) AS reads",
+        f"{percentage(sam.IS_MAPPED)} AS reference_mapped_pct",
+        f"if(kind = '{PAIRED}', {percentage(sam.has(Flag.PROPER_PAIR))}, NULL) AS reference_properly_paired_pct",
     )
 
 

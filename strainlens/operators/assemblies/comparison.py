@@ -1,31 +1,32 @@
-"""The quality of assemblies as seen from their reference genomes."""
+"""The quality of assemblies as seen from their reference genomes, and from their own reads."""
 
 from pyspark.sql import DataFrame
 
+from strainlens.functions.dna import one_byte_letters, reverse_complement
 from strainlens.functions.numbers import percent
-from strainlens.operators.assemblies.contig_alignment import TRACK, align_contigs
-from strainlens.operators.assemblies.contiguity import contig_stats, contigs_with_reference, contiguity, reference_sizes
-from strainlens.operators.quality.assembly import HEADERS
+from strainlens.functions.text import ascii_upper
+from strainlens.operators.assemblies.contiguity import contig_stats, contiguity
+from strainlens.operators.quality.assembly import HEADERS, KINDS_OF_MATE
 from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.workspace import checkpointed, concurrently
+from strainlens.operators.sequences import Stretches
+from strainlens.workspace import checkpointed
 
-# Neighbouring alignments of a contig that lie further apart than this on the reference are a misassembly.
+# Neighbouring blocks of a contig that lie further apart than this on the reference are a misassembly.
 LONGEST_LOCAL_JUMP = 1000
 
+# A break is the sample's own if this many different reads hold it, with so many letters of both blocks.
+FEWEST_WITNESSES, JUNCTION_FLANK = 3, 20
+
 _TILE = 1024
+_ALONG_CONTIG = "OVER (PARTITION BY contig_id ORDER BY contig_start)"
 
 
-def compare_with_references(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame) -> DataFrame:
-    """The assembly metrics that need no reads, for every sample with counted contigs and a reference genome."""
-    references = lookup_side(reference_sizes(sample_assemblies, genomes))
-    stats, stretches = concurrently(
-        contigs.sparkSession,
-        lambda: checkpointed(contig_stats(contigs, references).join(references.drop("reference_length"), "sample_id")),
-        lambda: checkpointed(align_contigs(contigs_with_reference(contigs, references), genomes)),
-    )
+def compare_with_references(contigs: DataFrame, blocks: DataFrame, references: DataFrame) -> DataFrame:
+    """The assembly metrics that need no reads, for every sample with counted contigs and ``reference_sizes``."""
+    stats = checkpointed(contig_stats(contigs, references).join(references.drop("reference_length"), "sample_id"))
     figures = (
-        stats.join(_alignment_figures(stretches, stats), "sample_id", "left")
-        .join(_covered_bases(stretches), "sample_id", "left")
+        stats.join(_alignment_figures(blocks, stats), "sample_id", "left")
+        .join(_covered_bases(blocks), "sample_id", "left")
         .fillna(0, ["total_aligned_length", "covered"])
         .fillna(0, ["n_misassemblies", "n_misassembled_contigs", "misassembled_contigs_length"])
     )
@@ -41,30 +42,62 @@ def compare_with_references(contigs: DataFrame, sample_assemblies: DataFrame, ge
     return figures.selectExpr("sample_id", "assembly", *(metric for metric in HEADERS if metric in figures.columns))
 
 
-def _alignment_figures(stretches: DataFrame, stats: DataFrame) -> DataFrame:
-    """Break contigs at their misassemblies and measure the aligned blocks that remain."""
+def structural_variations(contigs: DataFrame, blocks: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per sample and ``kind`` of check: how many misassemblies its ``reads`` show to be true of its genome.
+
+    A junction is at least two flanks long, so a read that holds it has one of its first words at a multiple of
+    a flank's length. Only those few words of each read are looked up.
+    """
+    breaks = _with_misjoins(blocks).where("misjoined").selectExpr(
+        "sample_id",
+        "contig_id",
+        f"earlier_end - {JUNCTION_FLANK} AS start",
+        f"contig_start - 1 - earlier_end + {2 * JUNCTION_FLANK} AS size",
+    )
+    junctions, capitals = Stretches(breaks, "size"), ascii_upper(one_byte_letters("bases"))
+    junctions.fetch("forward", derive(contigs, bases=capitals), ["contig_id"], "start", "size")
+    strands = derive(junctions.rows, junction=f"explode(array(forward, {reverse_complement('forward')}))")
+    words = derive(strands, at=f"explode(sequence(1, {JUNCTION_FLANK}))").selectExpr(
+        "contig_id", "start", "junction", f"xxhash64(sample_id, substr(junction, at, {JUNCTION_FLANK})) AS word"
+    )
+    texts = reads.selectExpr("sample_id", "mate", f"{capitals} AS bases").join(junctions.rows, "sample_id", "left_semi")
+    probes = derive(texts, at=f"explode(sequence(1, length(bases), {JUNCTION_FLANK}))")
+    probes = derive(probes, word=f"xxhash64(sample_id, substr(bases, at, {JUNCTION_FLANK}))")
+    holding = probes.join(lookup_side(words), "word").where("contains(bases, junction)")
+    witnessed = summarise(
+        derive(holding, kind=f"explode({KINDS_OF_MATE})"),
+        ["sample_id", "kind", "contig_id", "start"],
+        f"count(DISTINCT least(bases, {reverse_complement('bases')})) >= {FEWEST_WITNESSES} AS is_real",
+    )
+    return summarise(witnessed, ["sample_id", "kind"], "count_if(is_real) AS n_structural_variations")
+
+
+def _with_misjoins(blocks: DataFrame) -> DataFrame:
+    """Flag the blocks that do not continue the one before them, which has its ``earlier_end`` on the contig."""
+    first_diagonal = "if(is_reverse, -ref_end, ref_start) - contig_start"
+    last_diagonal = "if(is_reverse, -ref_start, ref_end) - contig_end"
+    misjoined = f"""coalesce(
+        ref_contig != lag(ref_contig) {_ALONG_CONTIG} OR is_reverse != lag(is_reverse) {_ALONG_CONTIG}
+        OR abs({first_diagonal} - lag({last_diagonal}) {_ALONG_CONTIG}) > {LONGEST_LOCAL_JUMP}, false)"""
+    return derive(blocks, misjoined=misjoined, earlier_end=f"lag(contig_end) {_ALONG_CONTIG}")
+
+
+def _alignment_figures(blocks: DataFrame, stats: DataFrame) -> DataFrame:
+    """Break contigs at their misassemblies and measure the aligned parts that remain."""
     sums = ["sum(mismatches) AS mismatches", "sum(indels) AS indels"]
-    alignments = summarise(
-        derive(stretches, indels="int(gap != 0)"),
-        [*TRACK, "size", "chain"],
-        "min_by(diagonal, start) AS first_diagonal",
-        "max_by(diagonal, start) AS last_diagonal",
-        "sum(stop - start) AS length",
+    parts = summarise(
+        derive(_with_misjoins(blocks), part=f"count_if(misjoined) {_ALONG_CONTIG}"),
+        ["sample_id", "contig_id", "size", "part"],
+        "sum(contig_end - contig_start + 1) AS length",
         *sums,
     )
-    by_chain = "OVER (PARTITION BY contig_id ORDER BY chain)"
-    misjoined = f"""coalesce(
-        reference != lag(reference) {by_chain} OR is_reverse != lag(is_reverse) {by_chain}
-        OR abs(first_diagonal - lag(last_diagonal) {by_chain}) > {LONGEST_LOCAL_JUMP}, false)"""
-    numbered = derive(derive(alignments, misjoined=misjoined), block=f"count_if(misjoined) {by_chain}")
-    blocks = summarise(numbered, ["sample_id", "contig_id", "size", "block"], "sum(length) AS length", *sums)
     lengths = summarise(
-        blocks,
+        parts,
         ["sample_id", "length"],
         "count(*) AS copies",
-        "count_if(block > 0) AS misassemblies",
-        "count_if(block = 1) AS misassembled",
-        "sum(if(block = 1, size, 0)) AS misassembled_length",
+        "count_if(part > 0) AS misassemblies",
+        "count_if(part = 1) AS misassembled",
+        "sum(if(part = 1, size, 0)) AS misassembled_length",
         *sums,
     )
     return contiguity(
@@ -79,14 +112,12 @@ def _alignment_figures(stretches: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _covered_bases(stretches: DataFrame) -> DataFrame:
+def _covered_bases(blocks: DataFrame) -> DataFrame:
     """How many reference positions each sample covers at least once, merged tile by tile."""
-    spans = stretches.where("reference_span > 0").selectExpr(
-        "sample_id", "reference", "reference_start AS start", "reference_start + reference_span AS stop"
-    )
+    spans = blocks.selectExpr("sample_id", "ref_contig", "ref_start - 1L AS start", "ref_end AS stop")
     pieces = spans.selectExpr("*", f"explode(sequence(start DIV {_TILE}, (stop - 1) DIV {_TILE})) AS tile")
     pieces = derive(pieces, start=f"greatest(start, tile * {_TILE})", stop=f"least(stop, (tile + 1) * {_TILE})")
-    reached = """max(stop) OVER (PARTITION BY sample_id, reference, tile ORDER BY start, stop
+    reached = """max(stop) OVER (PARTITION BY sample_id, ref_contig, tile ORDER BY start, stop
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     fresh = derive(pieces, fresh=f"greatest(stop - greatest(start, {reached}), 0)")
     return summarise(fresh, ["sample_id"], "sum(fresh) AS covered")

@@ -1,117 +1,169 @@
 """Aligning contigs to the reference genome of their sample.
 
-Shared k-mers anchor a contig on the reference. Anchors that follow each other on nearly the same
-diagonal form a chain, and chains are compared with the reference letter by letter in short stretches.
-Positions count from 0. On the reverse strand the reference is counted backwards from 0, so that
-``position on the contig + diagonal`` is the position on the reference for both strands.
+1. A join on k-mers anchors each contig at every place of the reference that has them, repeats included.
+2. Along each contig, the best route through its anchors is chosen.
+3. Only the short stretches between and beyond these anchors are fetched and aligned letter by letter.
+4. The aligned chains are cut into blocks.
+
+Inside this module positions count from 0, and on the reverse strand the reference is counted backwards from 0,
+so that ``position on the contig + diagonal`` is the position on the reference for both strands.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from strainlens.functions.dna import count_letters, normalised, reverse_complement
-from strainlens.operators.relational import derive, derive_once, lookup_side, never_broadcast, summarise
-from strainlens.operators.sequences import located_kmers, tiles
+from strainlens.functions import banded, chaining
+from strainlens.functions.banded import FREE
+from strainlens.functions.chaining import REACH, Anchor, Piece
+from strainlens.functions.dna import normalised, reverse_complement
+from strainlens.operators.relational import derive, lookup_side, summarise
+from strainlens.operators.sequences import Stretches, located_kmers
+from strainlens.workspace import spread_by
 
 ANCHOR = 21
-LONGEST_INDEL = 85
-SHORTEST_ALIGNMENT = 65
-LOWEST_IDENTITY = 0.9
 
-# A contig on one strand of one sequence of the reference.
-TRACK = ["sample_id", "contig_id", "reference", "is_reverse"]
+# A contig is looked up at every so many letters, which finds each exact match of ANCHOR + _STRIDE - 1.
+_STRIDE = 4
 
-_STRETCH = 128
-_TILE = 1024
-_ALONG_CONTIG = "OVER (PARTITION BY contig_id ORDER BY start, reference, is_reverse, diagonal)"
+# How many diagonals to either side an alignment may stray between two anchors, and beyond an outer one.
+_INNER_SLACK, _OUTER_SLACK = 16, 32
+
+_CONTIG = ["contig_id", "sample_id", "assembly", "size"]
+_ANCHOR = "struct<start: int, stop: int, reference: string, is_reverse: boolean, diagonal: bigint, chain: int>"
+_BLOCK = (
+    "struct<reference: string, is_reverse: boolean, start: int, stop: int, reference_start: bigint, "
+    "reference_stop: bigint, cigar: string, mismatches: int, indels: int>"
+)
 
 
 def align_contigs(contigs: DataFrame, genomes: DataFrame) -> DataFrame:
-    """The stretches of contigs that match the genome of their ``assembly``.
+    """The blocks in which contigs match the genome of their ``assembly``, with at least 95% identity.
 
-    Each has its ``TRACK``, ``chain`` and ``diagonal``, its ``start`` and ``stop`` in a contig of ``size``
-    letters, its ``reference_start`` and ``reference_span``, its ``mismatches`` and its ``gap``, if not 0.
+    The letters ``contig_start`` to ``contig_end`` of a contig of ``size``, reverse-complemented if ``is_reverse``,
+    align by ``cigar`` to ``ref_start`` to ``ref_end`` of ``ref_contig``, all counted from 1. Contigs of a sample
+    that fit several copies of a repeat equally well take turns among them.
     """
     bases = f"{normalised('bases')} AS bases"
     contigs = contigs.selectExpr("sample_id", "assembly", "contig_id", "length(bases) AS size", bases)
-    sequences = genomes.where("assembly IS NOT NULL").selectExpr(
-        "assembly", "contig AS reference", "length(bases) AS reference_size", bases
+    sequences = genomes.where("assembly IS NOT NULL").selectExpr("assembly", "contig AS reference", bases)
+    pieces = _aligned_pieces(_open_pieces(_routes(contigs, sequences)), contigs, sequences)
+    fields = "chain, reference, is_reverse, start + clipped, start + diagonal + skipped, path, anchor_size"
+    in_order = f"sort_array(collect_list(struct(turn, struct({fields}) AS piece))).piece AS pieces"
+    chains = summarise(spread_by(pieces, "contig_id"), _CONTIG, in_order)
+    blocks = chains.select(*_CONTIG, F.inline(_per_contig(_blocks_of, "pieces", f"array<{_BLOCK}>")))
+    return blocks.selectExpr(
+        "contig_id",
+        "start + 1 AS contig_start",
+        "stop AS contig_end",
+        "sample_id",
+        "reference AS ref_contig",
+        "int(if(is_reverse, -reference_stop, reference_start) + 1) AS ref_start",
+        "is_reverse",
+        "cigar",
+        "int(if(is_reverse, -reference_start, reference_stop)) AS ref_end",
+        "size",
+        "mismatches",
+        "indels",
     )
-    return _aligned_stretches(_chained_spans(_anchors(contigs, sequences)), contigs, sequences)
 
 
-def _anchors(contigs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Runs of shared k-mers on one diagonal. Repeated k-mers anchor only a contig that has no others."""
-    index = summarise(
-        located_kmers(sequences, ANCHOR),
-        ["kmer", "assembly"],
-        "min(struct(reference, reference_size, start, flipped)) AS at",
-        "count(*) = 1 AS is_unique",
-    )
-    hits = located_kmers(contigs, ANCHOR).join(lookup_side(index), ["kmer", "assembly"])
+def _per_contig(choose: Callable[[list[tuple]], list], column: str, result_type: str) -> Column:
+    """Apply a choice to the list that each contig has in ``column``; one genome bounds such a list."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def chosen(lists: pa.Array) -> pa.Array:
+        return pa.array([choose([tuple(item.values()) for item in items.as_py()]) for items in lists], arrow_type)
+
+    # Spark would otherwise evaluate it again in the filter that it puts before a generator.
+    return chosen.asNondeterministic()(column)
+
+
+def _routes(contigs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The anchors of each contig's ``route``. Hits shrink to bits, 64 to a row, before they are shuffled."""
+    index = lookup_side(located_kmers(sequences, ANCHOR).withColumnsRenamed({"start": "at", "flipped": "at_flipped"}))
     hits = derive(
-        hits,
-        reference="at.reference",
-        reference_size="at.reference_size",
-        is_reverse="flipped != at.flipped",
-        diagonal=f"if(flipped != at.flipped, -at.start - {ANCHOR}, at.start) - start",
+        located_kmers(contigs, ANCHOR, _STRIDE).join(index, ["kmer", "assembly"]),
+        is_reverse="flipped != at_flipped",
+        diagonal=f"if(flipped != at_flipped, -at - {ANCHOR}, at) - start",
     )
-    runs = summarise(
+    line = ["reference", "is_reverse", "diagonal"]
+    words = summarise(
         hits,
-        [*TRACK, "size", "reference_size", "diagonal", "is_unique", f"start DIV {_STRETCH} AS vicinity"],
-        "min(start) AS start",
-        f"max(start) + {ANCHOR} AS stop",
-    )
-    return derive(runs, usable="is_unique OR NOT bool_or(is_unique) OVER (PARTITION BY contig_id)").where("usable")
-
-
-def _chained_spans(anchors: DataFrame) -> DataFrame:
-    """Let each anchor reach the next of its chain, and the outer ones reach the ends of the contig."""
-    joins_next = f"""next.reference = reference AND next.is_reverse = is_reverse
-                     AND abs(next.diagonal - diagonal) <= {LONGEST_INDEL}"""
-    neighbours = derive(
-        anchors,
-        next=f"lead(struct(reference, is_reverse, diagonal, start)) {_ALONG_CONTIG}",
-        is_first=f"row_number() {_ALONG_CONTIG} = 1",
+        [*_CONTIG, *line, f"start DIV {64 * _STRIDE} AS word"],
+        f"bit_or(shiftleft(1L, int(start DIV {_STRIDE} % 64))) AS bits",
     )
-    linked = derive(neighbours, ends_chain=f"({joins_next}) IS NOT TRUE")
-    chained = derive(linked, chain=f"count_if(ends_chain) {_ALONG_CONTIG} - int(ends_chain)")
-    return chained.selectExpr(
-        *TRACK,
-        "size",
-        "chain",
-        "diagonal",
-        "greatest(if(is_first, 0, start), if(is_reverse, -reference_size, 0) - diagonal) AS start",
-        """if(ends_chain,
-              least(if(next IS NULL, size, stop), next.start, if(is_reverse, 0, reference_size) - diagonal),
-              next.start) AS stop""",
-        "if(ends_chain, 0, next.diagonal - diagonal) AS gap",
-    ).where("stop > start")
-
-
-def _aligned_stretches(spans: DataFrame, contigs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Cut spans into stretches, from the end so that a gap falls into a whole one, and keep those that match."""
-    cut = spans.selectExpr("*", f"explode(sequence(stop, start + 1, -{_STRETCH})) AS cut")
-    stretches = derive(cut, start=f"greatest(start, cut - {_STRETCH})", stop="cut", gap="if(cut = stop, gap, 0)")
-    stretches = derive(
-        stretches,
-        reference_start="if(is_reverse, -(stop + diagonal + gap), start + diagonal)",
-        reference_span="greatest(stop - start + gap, 0)",
+    listed = f"sort_array(collect_list(struct({', '.join(line)}, word, bits))) AS hits"
+    routes = summarise(spread_by(words, "contig_id"), _CONTIG, listed).select(
+        *_CONTIG, _per_contig(_routes_of, "hits", f"array<array<{_ANCHOR}>>").alias("routes")
     )
-    overlap = _STRETCH + LONGEST_INDEL
-    contig_tiles = never_broadcast(tiles(contigs.select("contig_id", "bases"), _TILE, overlap))
-    reference_tiles = lookup_side(tiles(sequences.select("reference", "bases"), _TILE, overlap))
-    stretches = _with_text(stretches, contig_tiles, "contig_id", "start", "stop - start", "seen")
-    stretches = _with_text(stretches, reference_tiles, "reference", "reference_start", "reference_span", "expected")
-    stretches = derive(stretches, expected=f"if(is_reverse, {reverse_complement('expected')}, expected)")
-    unknown = f"greatest({count_letters('seen', 'N')}, {count_letters('expected', 'N')})"
-    mismatches = f"if(seen = expected, 0, greatest(levenshtein(seen, expected) - abs(gap) - {unknown}, 0))"
-    compared = derive_once(stretches, mismatches=mismatches).drop("seen", "expected")
-    alike = compared.where(f"mismatches <= ceil((stop - start) * (1 - {LOWEST_IDENTITY}))")
-    return derive(alike, chain_length="sum(stop - start) OVER (PARTITION BY contig_id, chain)").where(
-        f"chain_length >= {SHORTEST_ALIGNMENT}"
+    repeat = "sample_id, size(routes), if(size(routes) = 1, contig_id, 0)"
+    place = "last.reference, abs(last.start + last.stop + 2 * last.diagonal), contig_id"
+    turns = derive(
+        derive(routes, last="element_at(routes[0], -1)"),
+        turn=f"row_number() OVER (PARTITION BY {repeat} ORDER BY {place}) - 1",
     )
-
-
-def _with_text(rows: DataFrame, sequence_tiles: DataFrame, key: str, start: str, size: str, name: str) -> DataFrame:
-    joined = derive(rows, tile=f"int({start} DIV {_TILE})").join(sequence_tiles, [key, "tile"])
-    return joined.selectExpr(*rows.columns, f"substr(bases, int({start} % {_TILE}) + 1, int({size})) AS {name}")
+    return turns.selectExpr(*_CONTIG, "routes[turn % size(routes)] AS route")
+
+
+def _routes_of(hits: list[tuple]) -> list[list[Anchor]]:
+    anchors: list[Anchor] = []
+    for anchor in _bit_runs(hits):
+        if anchors and anchors[-1][2:] == anchor[2:] and anchor.start <= anchors[-1].stop:
+            anchor = anchor._replace(start=anchors.pop().start)
+        anchors.append(anchor)
+    return chaining.best_routes(anchors)
+
+
+def _bit_runs(hits: list[tuple]) -> Iterator[Anchor]:
+    for *line, word, bits in hits:
+        at = 64 * word
+        for ones in f"{bits % (1 << 64):b}"[::-1].split("0"):
+            if ones:
+                yield Anchor(at * _STRIDE, (at + len(ones) - 1) * _STRIDE + ANCHOR, *line)
+            at += len(ones) + 1
+
+
+def _blocks_of(pieces: list[tuple]) -> list[tuple]:
+    return chaining.best_blocks([Piece(*piece) for piece in pieces])
+
+
+def _open_pieces(routes: DataFrame) -> DataFrame:
+    """The stretch before every anchor, and after the last of each chain, with the diagonals that bind its ends."""
+    neighbours = "struct(n AS n, get(route, n - 1) AS last, a AS a, get(route, n + 1) AS next)"
+    anchors = routes.selectExpr(*_CONTIG, f"inline(transform(route, (a, n) -> {neighbours}))")
+    before = f"""2 * n, greatest(last.stop, a.start - {REACH}, 0), a.start,
+                 if(last.chain = a.chain, last.diagonal, NULL), a.diagonal, a.stop - a.start"""
+    after = f"""if(next.chain = a.chain, NULL, 2 * n + 1), a.stop, least(next.start, a.stop + {REACH}, size),
+                a.diagonal, bigint(NULL), 0"""
+    pieces = anchors.selectExpr(
+        *_CONTIG,
+        "a.chain",
+        "a.reference",
+        "a.is_reverse",
+        f"stack(2, {before}, {after}) AS (turn, start, stop, coming, going, anchor_size)",
+    ).where("turn IS NOT NULL")
+    slack = f"if(coming + going IS NULL, {_OUTER_SLACK}, {_INNER_SLACK})"
+    banded_pieces = derive(pieces, diagonal=f"least(coming, going) - {slack}")
+    return derive(
+        banded_pieces,
+        window_size=f"int(stop - start + greatest(coming, going) + {slack} - diagonal)",
+        entry=f"coalesce(coming - diagonal, {FREE})",
+        exit=f"coalesce(going - diagonal, {FREE})",
+    ).drop("coming", "going")
+
+
+def _aligned_pieces(pieces: DataFrame, contigs: DataFrame, sequences: DataFrame) -> DataFrame:
+    stretches = Stretches(spread_by(pieces, "contig_id", "turn"), "window_size")
+    window_start = "if(is_reverse, -(start + diagonal + window_size), start + diagonal)"
+    stretches.fetch("query", contigs, ["contig_id"], "start", "stop - start")
+    stretches.fetch("window", sequences, ["assembly", "reference"], window_start, "window_size")
+    texts = derive(stretches.rows, window=f"if(is_reverse, {reverse_complement('window')}, window)")
+    schema = f"{texts.drop('query', 'window', 'entry', 'exit').schema.toNullable().toDDL()}, {banded.ALIGNMENT_SCHEMA}"
+    return texts.mapInArrow(partial(banded.align_batches, scoring=chaining.SCORING), schema)

@@ -20,10 +20,9 @@ from strainlens.functions import unitigs
 from strainlens.functions.dna import normalised, reverse_complement
 from strainlens.operators.relational import derive, lookup_side, summarise, union_all
 from strainlens.operators.sequences import tiles
-from strainlens.workspace import checkpointed_with, spread_by, staged
+from strainlens.workspace import checkpointed, checkpointed_with, spread_by, staged
 
 WORD_LENGTHS = (21, 33, 55, 77)
-SHORTEST_CONTIG = 200
 
 # A contig of a shorter word length counts as this many reads.
 CONTIG_WEIGHT = 2
@@ -39,18 +38,21 @@ _IS_OPEN = "(head IS NOT NULL OR tail IS NOT NULL)"
 def assemble(reads: DataFrame, word_lengths: Sequence[int] = WORD_LENGTHS, bucket_letters: int = 1 << 19) -> DataFrame:
     """The contigs (``sample_id``, ``bases``) of reads with ``bases`` and ``quals``, for ascending odd word lengths.
 
-    Short words bridge thin coverage and long ones resolve repeats, so the contigs of each length are
-    added to the reads for the next. Branches made by sequencing errors end up too short to be kept.
+    Short words bridge thin coverage and long ones resolve repeats, so the sound contigs of each length, however
+    short, are added to the reads for the next. A contig is sound unless one read alone could have made it, or one
+    wrong base: that leaves a branch of under two words.
     """
     reads = reads.where("bases != ''").selectExpr(
         "sample_id", f"{normalised('bases')} AS bases", "quals", "1 AS weight"
     )
+    reads = checkpointed(reads)
     sizes = _bucket_counts(reads, bucket_letters)
     contigs = reads.select("sample_id", "bases").limit(0)
     for k in word_lengths:
         sequences = union_all([reads, derive(tiles(contigs, _CONTIG_TILE, k), weight=str(CONTIG_WEIGHT))])
         fragments = _with_agreed_edges(_fragments(sequences.join(sizes, "sample_id"), k), k)
-        contigs = _contract(fragments, k, sizes, bucket_letters).where(f"length(bases) >= {SHORTEST_CONTIG}")
+        is_sound = f"length(bases) >= {2 * k} AND sightings > length(bases) - {k - 1}"
+        contigs = _contract(fragments, k, sizes, bucket_letters).where(is_sound).drop("sightings")
     return derive(contigs, bases=_canonical("bases"))
 
 
@@ -81,7 +83,8 @@ def _fragments(sequences: DataFrame, k: int) -> DataFrame:
 
 def _per_bucket(rows: DataFrame, step: Callable[[pa.Table, int], pa.Table], k: int, ends: str) -> DataFrame:
     buckets = spread_by(rows, *_BUCKET).groupBy(_BUCKET)
-    return buckets.applyInArrow(lambda bucket: step(bucket, k), f"sample_id string, bases string, {ends}")
+    schema = f"sample_id string, bases string, sightings bigint, {ends}"
+    return buckets.applyInArrow(lambda bucket: step(bucket, k), schema)
 
 
 def _with_agreed_edges(fragments: DataFrame, k: int) -> DataFrame:
@@ -89,6 +92,7 @@ def _with_agreed_edges(fragments: DataFrame, k: int) -> DataFrame:
     ends = fragments.selectExpr(
         "sample_id",
         "bases",
+        "sightings",
         f"stack(2, false, before || left(bases, {k}), true, right(bases, {k}) || after) AS (is_tail, word)",
     )
     # An end that chose nothing has N in its word, which therefore matches no other.
@@ -96,7 +100,7 @@ def _with_agreed_edges(fragments: DataFrame, k: int) -> DataFrame:
     ends = derive(ends, agreed="count(*) OVER (PARTITION BY edge, sample_id) = 2")
     return summarise(
         ends,
-        ["sample_id", "bases"],
+        ["sample_id", "bases", "sightings"],
         "max(edge) FILTER (WHERE agreed AND NOT is_tail) AS head",
         "max(edge) FILTER (WHERE agreed AND is_tail) AS tail",
     )
@@ -111,7 +115,7 @@ def _contract(fragments: DataFrame, k: int, sizes: DataFrame, bucket_letters: in
         bucketed = derive(fragments.join(sizes, "sample_id"), bucket=bucket)
         glued = _per_bucket(bucketed, unitigs.glue, k, "head bigint, tail bigint")
         glued, (still_open,) = checkpointed_with(glued, f"count_if({_IS_OPEN})", save=staged)
-        finished.append(glued.where(f"NOT {_IS_OPEN}").select("sample_id", "bases"))
+        finished.append(glued.where(f"NOT {_IS_OPEN}").drop("head", "tail"))
         if not still_open:
             return union_all(finished)
         fragments = glued.where(_IS_OPEN)

@@ -1,21 +1,32 @@
 """Genome completeness, judged by the marker genes that a bacterium has exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from strainlens.functions import banded
+from strainlens.functions.dna import normalised, reverse_complement
 from strainlens.functions.numbers import percent
 from strainlens.operators.assemblies.contiguity import distinct_contigs
 from strainlens.operators.quality.completeness import MARKER_CLASSES, MEMBERS
 from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.operators.sequences import located_kmers
+from strainlens.operators.sequences import Stretches, located_kmers
+from strainlens.workspace import checkpointed, spread_by
 
-WORD = 19
+# A gene is aligned wherever a contig shares two separate words of this length with it.
+WORD = 12
 
-# The share of a gene that a match must span to count as a complete copy, and as a fragment.
-COMPLETE_SPAN, FRAGMENT_SPAN = 0.8, 0.25
+# The share of a gene that must be aligned for a complete copy, and for a fragment, and how alike it must be.
+COMPLETE_SHARE, FRAGMENT_SHARE, LOWEST_IDENTITY = 0.8, 0.25, 0.75
 
-# Matches whose diagonals differ by no more than this belong to the same copy of a gene.
+# Words whose diagonals differ by no more than this belong to the same copy of a gene.
 LONGEST_DRIFT = 50
 
+# The customary scores for related, rather than equal, nucleotide sequences.
+_SCORING = banded.Scoring(match=2, mismatch=3, gap=5, gap_letter=2)
+_SLACK = 16
+_PLACE = ["contig_id", "sample_id", "marker", "is_reverse", "place"]
+
 
 def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
     """Per assembly: how many marker genes it has complete (once or more often), in fragments, or not at all.
@@ -23,9 +34,9 @@ def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
     ``markers`` has a row for every known variant of a gene, with the gene's name ``marker`` and ``bases``.
     """
     genes = summarise(
-        _gene_copies(distinct_contigs(contigs), markers).where(f"span >= {FRAGMENT_SPAN}"),
+        _gene_copies(distinct_contigs(contigs), markers).where(f"share >= {FRAGMENT_SHARE}"),
         ["sample_id", "marker"],
-        f"count_if(span >= {COMPLETE_SPAN}) AS copies",
+        f"count_if(share >= {COMPLETE_SHARE}) AS copies",
     )
     found = summarise(
         genes,
@@ -45,24 +56,55 @@ def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
-    """One row per place where a gene matches, with the share of the gene that the match spans."""
-    words = summarise(
-        located_kmers(markers.selectExpr("marker", "length(bases) AS size", "bases"), WORD),
-        ["kmer", "marker"],
-        "min(struct(start, flipped, size)) AS in_gene",
-    )
-    hits = located_kmers(contigs.select("sample_id", "contig_id", "bases"), WORD).join(
-        lookup_side(words), "kmer"
-    )
-    track = ["sample_id", "contig_id", "marker", "is_reverse"]
+    """One row per place where a gene is seeded, with the greatest ``share`` of any variant that aligns there.
+
+    The variant with the most shared words is tried first, and the others only where that is not complete.
+    """
+    contigs = contigs.selectExpr("sample_id", "contig_id", f"{normalised('bases')} AS bases")
+    variants = markers.where("bases != ''").selectExpr("marker", f"{normalised('bases')} AS bases").distinct()
+    variants = lookup_side(derive(variants, variant="xxhash64(marker, bases)", size="length(bases)"))
+    seeded = checkpointed(_seeded_places(contigs, variants))
+    likeliest = checkpointed(_aligned_shares(seeded.where("turn = 1"), contigs, variants))
+    doubtful = seeded.where("turn > 1").join(likeliest.where(f"share < {COMPLETE_SHARE}"), _PLACE, "left_semi")
+    tried = likeliest.union(_aligned_shares(spread_by(doubtful, "contig_id", "variant"), contigs, variants))
+    return summarise(tried, _PLACE, "max(share) AS share")
+
+
+def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per place and variant: from ``low`` to ``high``, where on the contig the variant could begin."""
+    words = located_kmers(variants, WORD).withColumnsRenamed({"start": "in_gene", "flipped": "gene_flipped"})
+    hits = derive(located_kmers(contigs, WORD).join(lookup_side(words), "kmer"), is_reverse="flipped != gene_flipped")
     diagonals = summarise(
-        derive(hits, is_reverse="flipped != in_gene.flipped"),
-        [*track, "start + if(is_reverse, in_gene.start, -in_gene.start) AS diagonal"],
-        "min(in_gene.start / in_gene.size) AS first",
-        f"max((in_gene.start + {WORD}) / in_gene.size) AS last",
+        hits,
+        [*_PLACE[:-1], "variant", "size", f"start - if(is_reverse, size - {WORD} - in_gene, in_gene) AS diagonal"],
+        "count(*) AS words",
+        "max(start) - min(start) AS spread",
+    ).where(f"spread >= {WORD}")
+    by_diagonal = f"OVER (PARTITION BY {', '.join(_PLACE[:-1])} ORDER BY diagonal, variant)"
+    is_new = f"diagonal - lag(diagonal) {by_diagonal} > {LONGEST_DRIFT}"
+    jumps = derive(spread_by(diagonals, "contig_id"), is_new=is_new)
+    places = summarise(
+        derive(jumps, place=f"count_if(is_new) {by_diagonal}"),
+        [*_PLACE, "variant", "size"],
+        f"min(diagonal) - {_SLACK} AS low",
+        f"max(diagonal) + {_SLACK} AS high",
+        "sum(words) AS words",
+    )
+    return derive(places, turn=f"row_number() OVER (PARTITION BY {', '.join(_PLACE)} ORDER BY words DESC, variant)")
+
+
+def _aligned_shares(places: DataFrame, contigs: DataFrame, variants: DataFrame) -> DataFrame:
+    """The share of each variant's letters that pair with known bases in its best local alignment; 0 if too unlike."""
+    windows = Stretches(places, "high - low + size")
+    windows.fetch("window", contigs, ["contig_id"], "low", "high - low + size")
+    query, free = f"if(is_reverse, {reverse_complement('bases')}, bases) AS query", banded.FREE
+    texts = windows.rows.join(variants.select("variant", "bases"), "variant").selectExpr(
+        *_PLACE, "size", query, "window", f"{free} AS entry", f"{free} AS exit"
     )
-    by_diagonal = f"OVER (PARTITION BY {', '.join(track)} ORDER BY diagonal)"
-    jumps = derive(diagonals, is_new=f"diagonal - lag(diagonal) {by_diagonal} > {LONGEST_DRIFT}")
-    return summarise(
-        derive(jumps, copy=f"count_if(is_new) {by_diagonal}"), [*track, "copy"], "max(last) - min(first) AS span"
+    schema = f"{texts.select(*_PLACE, 'size').schema.toNullable().toDDL()}, {banded.ALIGNMENT_SCHEMA}"
+    counted = derive(
+        texts.mapInArrow(partial(banded.align_batches, scoring=_SCORING), schema),
+        matches="length(translate(path, 'X?ID', ''))",
+        paired="length(translate(path, '?ID', ''))",
     )
+    return counted.selectExpr(*_PLACE, f"if(matches >= {LOWEST_IDENTITY} * paired, paired / size, 0) AS share")

@@ -1,32 +1,60 @@
-"""Correcting contigs by the reads they were built from, and naming them."""
+"""Correcting contigs by the reads of their sample, and naming them."""
 
 from pyspark.sql import DataFrame
 
+from strainlens.functions.text import is_ascii
 from strainlens.operators.alignments.genome import Genome
 from strainlens.operators.alignments.records import counted_records, with_faults
-from strainlens.operators.alignments.variants import candidate_variants
+from strainlens.operators.alignments.variants import call_variants, spanned_variants
 from strainlens.operators.reads.mapping import align_pairs
-from strainlens.operators.relational import derive, first_per_key, summarise
+from strainlens.operators.relational import derive, derive_once, lookup_side, summarise
 from strainlens.workspace import checkpointed
 
 
-def polish(contigs: DataFrame, read_pairs: DataFrame) -> DataFrame:
-    """Align each sample's reads to its own contigs and adopt every base or gap that most of them show.
+def find_corrections(drafts: DataFrame, read_pairs: DataFrame) -> DataFrame:
+    """Align each sample's reads to its own contigs, and list the variants that they call there.
 
-    Returns the contigs with their number of ``corrections``.
+    At ``pos`` of the contig with that ``contig_id``, the letters ``old`` become ``new``; either may be empty.
+    Of corrections that overlap, the first stands.
     """
-    drafts = checkpointed(derive(contigs, contig="string(monotonically_increasing_id())"))
-    genome = Genome(drafts)
-    aligned = align_pairs(derive(read_pairs, target="sample_id"), derive(drafts, target="sample_id"))
-    records = checkpointed(counted_records(with_faults(aligned, genome)))
-    changes = first_per_key(candidate_variants(records, genome), ["contig", "pos"], "-support", "ref", "alt")
-    # Applied from the right, so that earlier positions stay valid.
-    edits = summarise(changes, ["contig"], "sort_array(collect_list(struct(pos, ref, alt)), false) AS edits")
-    return derive(drafts.join(edits, "contig", "left"), edits="coalesce(edits, array())").selectExpr(
+    samples = lookup_side(read_pairs.select("sample_id").distinct().join(drafts, "sample_id", "left_semi"))
+    sequences, pairs = (derive(rows.join(samples, "sample_id"), target="sample_id") for rows in (drafts, read_pairs))
+    sequences = derive(sequences, contig="string(contig_id)")
+    genome = Genome(sequences)
+    records = checkpointed(counted_records(with_faults(align_pairs(pairs, sequences), genome)).distinct())
+    anchor = "int(length(ref) != length(alt))"
+    changes = call_variants(spanned_variants(records, genome)).selectExpr(
         "sample_id",
-        "aggregate(edits, bases, (text, edit) -> overlay(text, edit.alt, edit.pos, length(edit.ref))) AS bases",
-        "size(edits) AS corrections",
+        "bigint(contig) AS contig_id",
+        f"pos + {anchor} AS pos",
+        f"substr(ref, 1 + {anchor}) AS old",
+        f"substr(alt, 1 + {anchor}) AS new",
     )
+    reached = """max(pos + length(old)) OVER (PARTITION BY contig_id ORDER BY pos, old, new
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return derive(changes, overlaps=f"pos < {reached}").where("overlaps IS NOT TRUE").drop("overlaps")
+
+
+def apply_corrections(drafts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The contigs with their number of ``corrections`` made. The stretches between these are copied once."""
+    edits = summarise(corrections, ["contig_id"], "sort_array(collect_list(struct(pos, old, new))) AS edits")
+    joined = derive(drafts.join(edits, "contig_id", "left"), edits="coalesce(edits, array())")
+    resumes = "coalesce(get(edits, n - 1).pos + length(get(edits, n - 1).old), 1)"
+
+    def rebuilt(letters: str) -> str:
+        kept = f"string(substr({letters}, {resumes}, coalesce(get(edits, n).pos - {resumes}, octet_length(raw))))"
+        return f"array_join(transform(sequence(0, size(edits)), n -> concat_ws('', {kept}, get(edits, n).new)), '')"
+
+    # Unlike a string, a binary value is cut without counting characters from its start.
+    corrected = f"if({is_ascii('bases')}, {rebuilt('raw')}, {rebuilt('bases')})"
+    polished = derive(derive_once(joined, raw="binary(bases)"), bases=corrected, corrections="size(edits)")
+    return polished.select(*drafts.columns, "corrections")
+
+
+def polish(contigs: DataFrame, read_pairs: DataFrame) -> DataFrame:
+    """Find and apply the corrections of contigs that have no ids yet."""
+    drafts = checkpointed(derive(contigs, contig_id="monotonically_increasing_id()"))
+    return apply_corrections(drafts, find_corrections(drafts, read_pairs)).drop("contig_id")
 
 
 def name_contigs(contigs: DataFrame) -> DataFrame:

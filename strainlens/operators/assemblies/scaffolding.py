@@ -2,34 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from strainlens.operators.assemblies.contig_alignment import TRACK, align_contigs
-from strainlens.operators.assemblies.contiguity import contigs_with_reference
-from strainlens.operators.relational import derive, first_per_key, lookup_side, summarise
+from strainlens.operators.relational import derive, first_per_key
 
 # Contigs that touch or overlap on the reference are still kept apart by this many unknown bases.
 SHORTEST_GAP = 20
 
 
-def lay_out_contigs(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame) -> DataFrame:
-    """Place each counted contig of the samples with a reference where its longest alignment lies.
+def lay_out_contigs(contigs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Place each contig where the longest of its aligned ``blocks`` lies.
 
     ``place`` numbers a sample's contigs along one ``reference`` sequence, ``reference_pos`` is where the
     oriented contig would begin there, and ``gap_after`` the distance to the next. A contig without an
     alignment keeps its row, with these null.
     """
-    references = sample_assemblies.select("sample_id", "assembly").join(genomes, "assembly", "left_semi")
-    counted = contigs_with_reference(contigs, lookup_side(references))
-    alignments = summarise(
-        align_contigs(counted, genomes),
-        [*TRACK, "size", "chain", "chain_length"],
-        "min_by(if(is_reverse, -diagonal - size, diagonal), start) + 1 AS reference_pos",
+    longest = first_per_key(blocks, ["sample_id", "contig_id"], "contig_start - contig_end", "contig_start").selectExpr(
+        "sample_id",
+        "contig_id",
+        "size",
+        "ref_contig AS reference",
+        "is_reverse",
+        "bigint(ref_start) - if(is_reverse, size - contig_end, contig_start - 1) AS reference_pos",
     )
-    longest = first_per_key(alignments, ["sample_id", "contig_id"], "-chain_length", "chain")
     along = "OVER (PARTITION BY sample_id, reference ORDER BY reference_pos, contig_id)"
     placed = derive(
         longest, place=f"row_number() {along}", distance=f"lead(reference_pos) {along} - reference_pos - size"
     )
-    return counted.join(placed, ["sample_id", "contig_id"], "left").selectExpr(
+    return contigs.join(placed, ["sample_id", "contig_id"], "left").selectExpr(
         "sample_id",
         "contig_id",
         "header",

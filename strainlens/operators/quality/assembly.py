@@ -9,6 +9,7 @@ from strainlens.operators.relational import first_per_key
 
 # An assembly is checked with both mates of its reads, or with the second mate alone.
 PAIRED, R2_ONLY = KINDS = ("assembly", "assembly_r2")
+KINDS_OF_MATE = f"if(mate = 2, array({literals(KINDS)}), array({literal(PAIRED)}))"
 
 # The metric columns and their headers in reports and sheets, in the order of the laboratory's sheet.
 HEADERS = {

@@ -1,12 +1,26 @@
-"""Assemblies built from ``read_pairs``, and the figures of those in ``contigs``."""
+"""Assemblies built from ``read_pairs``, and the figures of those in ``contigs`` and ``draft_contigs``."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.jobs import assembly as job
 from strainlens.operators.assemblies import contiguity, kmer_content
+from strainlens.operators.relational import union_all
 from strainlens.plans import inputs
 from strainlens.sources.tables import load_spread, load_table
-from strainlens.workspace import scratch_folder
+from strainlens.workspace import checkpointed, concurrently, scratch_folder
+
+
+def _for_both_sources(spark: SparkSession, tables_dir: str, run: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Run a job on each table of contigs, into a folder of its own. ``source`` names the table of a result row."""
+
+    def run_on(source: str) -> DataFrame:
+        result = run(load_spread(spark, tables_dir, source), scratch_folder(spark, source))
+        return result.selectExpr(f"'{source}' AS source", "*")
+
+    return union_all(concurrently(spark, partial(run_on, "contigs"), partial(run_on, "draft_contigs")))
 
 
 def de_novo_assembly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +80,42 @@ def r2_reads_to_assembly_qc_job(spark: SparkSession, tables_dir: str) -> DataFra
     pairs, genomes = load_spread(spark, tables_dir, "read_pairs"), load_spread(spark, tables_dir, "genomes")
     assemblies, folder = inputs.sample_assemblies(spark, tables_dir), scratch_folder(spark, "assembly")
     return job.reads_to_assembly_qc(pairs, assemblies, genomes, folder, second_mate_only=True)
+
+
+def marker_gene_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many genes of ``marker_genes`` each assembly has complete, duplicated, in fragments or not at all."""
+    contigs, markers = load_spread(spark, tables_dir, "contigs"), load_table(spark, tables_dir, "marker_genes")
+    return job.report_completeness(contigs, markers, scratch_folder(spark, "markers"))
+
+
+def contig_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The blocks in which each contig lies on its sample's reference; more than one shows where an assembly breaks."""
+    references = checkpointed(inputs.sample_assemblies(spark, tables_dir)), load_table(spark, tables_dir, "genomes")
+    blocks = _for_both_sources(spark, tables_dir, lambda contigs, out: job.align_assemblies(contigs, *references, out))
+    return blocks.drop("ref_end", "size", "mismatches", "indels")
+
+
+def assembly_polishing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every existing contig as corrected by its sample's reads, with the number of changes."""
+    pairs = inputs.all_read_pairs(spark, tables_dir)
+    polished = _for_both_sources(spark, tables_dir, lambda contigs, out: job.polish_assemblies(contigs, pairs, out))
+    return polished.selectExpr("source", "contig_id", "sample_id", "bases", "corrections AS changes")
+
+
+def assembly_read_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each assembly's reads fit its reference, and which of its breaks they show to be real."""
+    references = checkpointed(inputs.sample_assemblies(spark, tables_dir)), load_table(spark, tables_dir, "genomes")
+    pairs = inputs.all_read_pairs(spark, tables_dir)
+
+    def check(contigs: DataFrame, folder: str) -> DataFrame:
+        return job.check_with_reads(contigs, pairs, *references, folder).select(
+            "sample_id",
+            "kind",
+            "reads",
+            "reference_mapped_pct",
+            "reference_properly_paired_pct",
+            "n_structural_variations",
+            "n_misassemblies",
+        )
+
+    return _for_both_sources(spark, tables_dir, check)

@@ -1,6 +1,7 @@
 """Assembling known genomes from their reads, and measuring assemblies with planted faults."""
 
 import random
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ from strainlens.operators.assemblies.polishing import polish
 from strainlens.operators.quality import assembly, completeness
 from strainlens.operators.reads.quality import mates
 from strainlens.sources.fasta import read_assemblies
+from strainlens.sources.stored import StoredTable
 from tests.support import dna, frame, in_order, keyed, other_strand, read_pair_rows, substituted, tiling_mates, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,29 +32,40 @@ def contigs(**samples):
     return frame(schemas.CONTIGS, [(number, sample, "piece", bases) for number, (sample, bases) in enumerate(pieces)])
 
 
+def one_reference(bases, *samples):
+    labelled = [(sample, "A1", "Aa_bb") for sample in samples]
+    assemblies = frame("sample_id string, assembly string, reported_species string", labelled)
+    return assemblies, frame(schemas.GENOMES, [("main", "myco", 1, "A1", bases)])
+
+
 def test_genomes_are_rebuilt_through_errors_and_repeats(spark, tmp_path):
     rng = random.Random(1)
     repeat, plain = dna(rng, 45), dna(rng, 900)
     repetitive = dna(rng, 400) + repeat + dna(rng, 400) + other_strand(repeat) + dna(rng, 400)
     wrong = [(substituted(plain[start : start + 100], rng.randrange(100)), None) for start in range(150, 650, 40)]
     junk = [("G" * 100, "g" * 100), ("ACGT" * 25, "N" * 100), ("", "AC")] * 30
-    pairs = read_pairs(R_1=tiling_mates(plain, 10) + wrong + junk, R_2=tiling_mates(repetitive.lower(), 10), R_3=junk)
+    whole = {"R_1": tiling_mates(plain, 10) + wrong + junk, "R_2": tiling_mates(repetitive.lower(), 10)}
+    pairs = read_pairs(**whole, R_3=junk, R_4=tiling_mates(dna(rng, 180), 20, fragment=140))
     expected = [("R_1", canonical(plain)), ("R_2", canonical(repetitive))]
     assert tuples(job.assemble_samples(pairs, str(tmp_path)), "sample_id", "bases") == expected
     assert tuples(read_assemblies(spark, f"{tmp_path}/fasta"), "sample_id", "bases") == expected
+    summary = StoredTable(spark, f"{tmp_path}/contigs_summary").read()
+    assert tuples(summary) == [("R_1", 1, 0, 0), ("R_2", 1, 0, 0), ("R_3", 0, 0, 0), ("R_4", 0, 1, 180)]
 
 
 def test_second_mates_alone_give_only_what_they_cover(tmp_path):
     genome = dna(random.Random(2), 700)
     table = job.reads_to_assembly_qc(
-        read_pairs(R_1=[*tiling_mates(genome, 60), (genome[:100], "G" * 100)]),
-        frame("sample_id string, assembly string, reported_species string", [("R_1", "A1", "Aa_bb")]),
-        frame(schemas.GENOMES, [("main", "myco", 1, "A1", genome)]),
+        read_pairs(R_1=[*tiling_mates(genome, 60), (genome[:100], "G" * 100)], R_2=tiling_mates(genome, 999)),
+        *one_reference(genome, "R_1", "R_2"),
         str(tmp_path),
         second_mate_only=True,
     )
     figures = ("n50", "genome_fraction_pct", "reference_mapped_pct", "reference_properly_paired_pct")
-    assert tuples(table, "kind", "species", *figures) == [("assembly_r2", "Aa_bb", "550", "78.571", "90.0", None)]
+    assert tuples(table, "kind", "species", *figures) == [
+        ("assembly_r2", "Aa_bb", "-", "0.0", "100.0", "-"),
+        ("assembly_r2", "Aa_bb", "550", "78.571", "90.0", "-"),
+    ]
     assert [path.name for path in (tmp_path / "fasta").iterdir()] == ["R_1_r2.fasta"]
 
 
@@ -74,6 +87,77 @@ def test_polishing_mends_wrong_missing_and_extra_bases():
     assert tuples(polish(drafts, read_pairs(R_1=tiling_mates(genome, 7)))) == [("R_1", genome, 3), ("R_2", draft, 0)]
 
 
+def test_long_indels_are_polished_and_a_second_batch_adds_its_samples(spark, tmp_path, stop_at):
+    rng = random.Random(8)
+    genome = dna(rng, 2400)
+    draft = genome[:300] + genome[309:600] + genome[612:900] + genome[930:1200] + dna(rng, 30) + genome[1200:1500]
+    draft += dna(rng, 12) + genome[1500:1900] + genome[1904:1940] + dna(rng, 9) + genome[1940:]
+    reads, first_batch = read_pairs(R_1=tiling_mates(genome, 5)), contigs(R_1=[draft.lower(), draft.lower(), "", None])
+    with stop_at("polishing_finished"):
+        job.polish_assemblies(first_batch, reads, str(tmp_path))
+    job.polish_assemblies(first_batch, reads, str(tmp_path))
+    polished = job.polish_assemblies(contigs(R_1=["ACGT"], R_2=["acgé"]), reads, str(tmp_path))
+    assert tuples(polished, "sample_id", "bases", "corrections") == [("R_1", genome, 7), ("R_2", "ACGÉ", 0)]
+    assert tuples(read_assemblies(spark, f"{tmp_path}/polished_fasta"), "bases") == tuples(polished, "bases")
+    corrections = StoredTable(spark, f"{tmp_path}/corrections").read().orderBy("pos").collect()
+    assert [len(row.new) - len(row.old) for row in corrections] == [9, 12, 30, -30, -12, 4, -9]
+
+
+def test_every_copy_of_a_repeat_is_aligned_and_scaffolded(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, repeat = dna(rng, 3000), dna(rng, 3000), dna(rng, 3000), dna(rng, 1500)
+    a = a[:999] + "A" + a[1000:-1] + "C"
+    b = b[:-1] + "G"
+    gapped = a[:700] + a[730:1400] + "N" * 12 + a[1400:2000]
+    pieces = {"R_1": [a, repeat, b, other_strand(repeat), c], "R_2": [a[:1000] + repeat], "R_3": [other_strand(gapped)]}
+    inputs = contigs(**pieces), *one_reference(a + repeat + b + repeat + c, *pieces), str(tmp_path)
+    found = keyed(job.report_assembly_metrics(*inputs))
+    assert (found["R_1"]["genome_fraction_pct"], found["R_1"]["duplication_ratio"]) == (100, 1)
+    assert (found["R_2"]["n_misassemblies"], found["R_2"]["unaligned_length"]) == (1, 0)
+    layout = job.scaffold_assemblies(*inputs).where("sample_id = 'R_1'")
+    assert sorted(row.reference_pos for row in layout.collect()) == [1, 3001, 4501, 7501, 9001]
+    (block,) = StoredTable(spark, f"{tmp_path}/blocks").read().where("sample_id = 'R_3'").collect()
+    assert (block.contig_start, block.contig_end, block.ref_start, block.is_reverse) == (1, 1982, 1, True)
+    assert re.fullmatch(r"\d+M30D\d+M12I600M", block.cigar)
+
+
+def test_reads_tell_structural_variations_from_misassemblies(spark, tmp_path):
+    reference = dna(random.Random(10), 5000)
+    strain = reference[:1000] + other_strand(reference[1000:1800]) + reference[1800:]
+    across_first_break = [(strain[start : start + 100], "ACGT") for start in (940, 950, 960)]
+    one_read_thrice = [(None, read) for read in (strain[1750:1850], other_strand(strain[1750:1850]).lower()) * 2]
+    pieces = [strain[:2500], strain[2500:3100] + strain[4400:]]
+    checks = job.check_with_reads(
+        contigs(R_1=pieces, R_2=pieces, R_3=pieces, R_4=[strain[:499]], R_5=pieces),
+        read_pairs(R_1=tiling_mates(strain, 9), R_2=across_first_break + one_read_thrice, R_4=one_read_thrice),
+        *one_reference(reference, "R_1", "R_2", "R_3", "R_4"),
+        str(tmp_path),
+    )
+    assert tuples(checks, "sample_id", "kind", "reads", "n_structural_variations", "n_misassemblies") == [
+        ("R_1", "assembly", 1058, 2, 1),
+        ("R_1", "assembly_r2", 529, 2, 1),
+        ("R_2", "assembly", 7, 1, 2),
+        ("R_2", "assembly_r2", 4, 0, 3),
+    ]
+    rejects = [("R_3", "NO_READS"), ("R_4", "NO_LONG_CONTIG"), ("R_5", "NO_REFERENCE")]
+    assert tuples(StoredTable(spark, f"{tmp_path}/rejects").read()) == rejects
+    stored = keyed(StoredTable(spark, f"{tmp_path}/assembly").read())["R_1"]
+    assert len(stored) == 42 and None not in stored.values() and stored["reference_mapped_pct"] == "100.0"
+
+
+def test_a_gene_is_judged_by_its_aligned_letters(tmp_path):
+    rng = random.Random(11)
+    gene = dna(rng, 1000)
+    assemblies = contigs(
+        R_diverged=[substituted(gene, *range(5, 1000, 18))],
+        R_hollow=[gene[:40] + dna(rng, 920) + gene[-40:]],
+        R_masked=[gene[:40] + "N" * 920 + gene[-40:]],
+    )
+    counted = job.report_completeness(assemblies, frame(schemas.MARKER_GENES, [(1, "gene", gene)]), str(tmp_path))
+    expected = [("R_diverged", 1, 0), ("R_hollow", 0, 1), ("R_masked", 0, 1)]
+    assert tuples(counted, "sample_id", "complete_count", "missing_count") == expected
+
+
 def test_comparison_finds_the_planted_faults(storage, tmp_path):
     rng = random.Random(5)
     repeat, plasmid = dna(rng, 600), dna(rng, 1000)
@@ -107,7 +191,7 @@ def test_comparison_finds_the_planted_faults(storage, tmp_path):
             "misassembled_contigs_length": 3800,
             "la50": 2,
         },
-        "R_doubled": {"duplication_ratio": 2, "unaligned_length": 700, "n_mismatches_per_100_kbp": 0, "nga50": None},
+        "R_doubled": {"duplication_ratio": 1.97, "unaligned_length": 730, "n_mismatches_per_100_kbp": 0, "nga50": None},
         "R_repeat": {"total_aligned_length": 600, "n_misassemblies": 0},
         "R_foreign": {"genome_fraction_pct": 0, "unaligned_length": 800, "na50": None, "n50": 800},
     }
