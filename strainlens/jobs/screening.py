@@ -11,8 +11,7 @@ from strainlens.functions.text import trimmed
 from strainlens.jobs.classification_qc import QcTable
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
 from strainlens.operators.reads import quality
-from strainlens.operators.reads.classification import Databases, kmer_index, marker_gene_pairs, taxon_reports
-from strainlens.operators.reads.taxonomy import lineages
+from strainlens.operators.reads.classification import Databases, marker_gene_pairs, taxon_reports
 from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import profiles, qc_table
 from strainlens.sources.fastq import find_read_files, read_fastq_pairs
@@ -23,20 +22,23 @@ from strainlens.workspace import checkpointed, concurrently
 
 _LINES_SCHEMA = (
     "sample_id string, db string, rank_code string, tax_id bigint, name string, clade_fragment bigint, "
-    "taxon_fragment bigint, percentage double, depth int, line_no int"
+    "taxon_fragment bigint, percentage double, depth int, line_no int, "
+    "taxon_minimizers bigint, est_taxon_minimizers bigint"
 )
 
 
 def build_databases(genomes: DataFrame, taxa: DataFrame, folder: str) -> DataFrame:
     """Store the classification databases for ``load_databases``, and return their k-mer index."""
-    taxonomy = lineages(taxa)
-    return publish(folder, taxonomy=taxonomy, kmer_index=kmer_index(genomes, taxonomy))["kmer_index"]
+    built = Databases.build(genomes, taxa)
+    publish(folder, taxonomy=built.taxonomy, shelves=derive(built.shelves, buckets=f"{built.buckets}L"))
+    return load_databases(genomes.sparkSession, folder).index
 
 
 def load_databases(spark: SparkSession, folder: str) -> Databases:
     """The databases that ``build_databases`` stored."""
-    index, taxonomy = (StoredTable(spark, f"{folder}/{name}").read() for name in ("kmer_index", "taxonomy"))
-    return Databases.of(index, lookup_side(taxonomy))
+    shelves, taxonomy = (StoredTable(spark, f"{folder}/{name}").read() for name in ("shelves", "taxonomy"))
+    (buckets,) = shelves.select("buckets").first() or (1,)
+    return Databases(shelves.drop("buckets"), buckets, lookup_side(taxonomy))
 
 
 def check_reads(read_pairs: DataFrame, output_folder: str) -> DataFrame:
@@ -55,14 +57,21 @@ class Screen:
     dbs: Sequence[str]
     marker_pairs_only: bool = False
 
-    def run(self, read_pairs: DataFrame, databases: Databases, output_folder: str) -> DataFrame:
+    def run(
+        self, read_pairs: DataFrame, databases: Databases, output_folder: str, hits: DataFrame | None = None
+    ) -> DataFrame:
         """Write the unfinished samples' reports into ``reports``; returns the lines of all finished samples.
 
-        A sample counts as finished only when its files are in place.
+        A sample counts as finished only when its files are in place. ``hits`` may give the saved result of
+        searching all these pairs in the databases of the primary screen.
         """
         table, pending = self._table(read_pairs.sparkSession, output_folder), self.pending(read_pairs, output_folder)
-        screened = marker_gene_pairs(pending, databases) if self.marker_pairs_only else pending
-        lines = checkpointed(taxon_reports(screened, databases, self.dbs))
+        screened = pending.select("pair_id", "sample_id", "bases1", "bases2")
+        if self.marker_pairs_only:
+            marker_hits = databases.search(pending, [MARKER_DATABASE]) if hits is None else hits
+            screened, hits = checkpointed(marker_gene_pairs(screened, marker_hits)), None
+        hits = checkpointed(databases.search(screened, self.dbs)) if hits is None else self.pending(hits, output_folder)
+        lines = checkpointed(taxon_reports(screened, hits, databases, self.dbs))
         commit(
             table.appending(union_all([lines, pending.select("sample_id").distinct()])),
             alongside=[partial(write_taxon_reports, lines, f"{output_folder}/reports")],
@@ -87,6 +96,19 @@ MYCO = Screen("myco", (TARGET_DATABASE,), marker_pairs_only=True)
 SCREENS = (PRIMARY, MYCO)
 
 
+def _through_both(spark: SparkSession, output_folder: str) -> DataFrame:
+    return PRIMARY.finished(spark, output_folder).join(MYCO.finished(spark, output_folder), "sample_id")
+
+
+def run_screens(read_pairs: DataFrame, databases: Databases, output_folder: str) -> DataFrame:
+    """Run both screens and return their lines. The second takes only the pairs that hit the marker in the first."""
+    spark = read_pairs.sparkSession
+    pending = read_pairs.join(_through_both(spark, output_folder), "sample_id", "left_anti")
+    hits = checkpointed(databases.search(pending, PRIMARY.dbs))
+    runs = [partial(screen.run, read_pairs, databases, output_folder, hits) for screen in SCREENS]
+    return union_all(concurrently(spark, *runs))
+
+
 def reads_to_qc(
     read_pairs: DataFrame, databases: Databases, output_folder: str, samples: SampleFilter = ALL_SAMPLES
 ) -> DataFrame:
@@ -94,12 +116,10 @@ def reads_to_qc(
 
     Each stage passes over the samples that it has finished, so a stopped run resumes where it was.
     """
-    spark, selected = read_pairs.sparkSession, samples.apply(read_pairs)
-    runs = [partial(screen.run, selected, databases, output_folder) for screen in SCREENS]
-    lines = derive(union_all(concurrently(spark, *runs)), taxon=trimmed("name"), usable="true")
+    spark, lines = read_pairs.sparkSession, run_screens(samples.apply(read_pairs), databases, output_folder)
     table = QcTable(spark, f"{output_folder}/classification_qc")
-    ready = PRIMARY.finished(spark, output_folder).join(MYCO.finished(spark, output_folder), "sample_id")
-    due = lines.join(table.due(samples.apply(ready)), "sample_id", "left_semi")
+    ready = table.due(samples.apply(_through_both(spark, output_folder)))
+    due = derive(lines.join(ready, "sample_id", "left_semi"), taxon=trimmed("name"), usable="true")
     table.load(qc_table.qc_rows(profiles.from_lines(due)))
     return table.read()
 

@@ -1,100 +1,93 @@
-"""Assigning read pairs to taxa by exact k-mer matches, and counting them into taxon reports."""
+"""Assigning read pairs to taxa by exact k-mer matches, and counting them into taxon reports.
 
-from collections.abc import Mapping, Sequence
+Databases and reads are both divided into buckets by the minimizers of their k-mers. Neighbouring k-mers mostly
+share theirs, so reads travel as runs of letters, equal runs once per batch, and a k-mer never becomes a row.
+Nothing is broadcast, so a database of any size gets the same plan.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-from strainlens.conventions import DATABASES, MARKER_DATABASE
+from strainlens.conventions import MARKER_DATABASE
+from strainlens.functions import shelves
 from strainlens.functions.numbers import percent, total_of
-from strainlens.functions.text import literal, literals
+from strainlens.functions.shelves import K
+from strainlens.functions.text import literals
 from strainlens.operators.reads.taxonomy import common_ancestor, lineages
-from strainlens.operators.relational import (
-    derive,
-    derive_once,
-    hinted_by_size,
-    lookup_side,
-    never_broadcast,
-    summarise,
-    union_all,
-)
-from strainlens.operators.sequences import kmers, read_kmers
-from strainlens.workspace import checkpointed_with, spread_by
-
-K = 31
+from strainlens.operators.relational import derive, derive_once, lookup_side, never_broadcast, summarise, union_all
+from strainlens.operators.sequences import tiles
+from strainlens.workspace import checkpointed, spread_by, task_count
+
 FEWEST_HITS = 2
-_INDEX_ROW_BYTES = 40
+
+_GENOME_TILE = 1 << 16
+_SHELVES = "db string, bucket bigint, kmers array<bigint>, tax_ids array<bigint>, sequences array<bigint>"
+_BUNDLES = "sample_id string, bucket bigint, runs array<string>, pair_ids array<array<bigint>>"
+_HITS = "sample_id string, db string, tax_id bigint, pair_ids array<bigint>, kmers array<bigint>"
 
 
 @dataclass(frozen=True)
 class Databases:
-    """The k-mer ``index`` (db, kmer, tax_id), its number of ``entries`` per database, and the ``taxonomy``."""
+    """The ``shelves`` of all databases, the number of ``buckets`` that they are cut into, and the ``taxonomy``."""
 
-    index: DataFrame
-    entries: Mapping[str, int]
+    shelves: DataFrame
+    buckets: int
     taxonomy: DataFrame
 
     @classmethod
-    def of(cls, saved_index: DataFrame, taxonomy: DataFrame) -> "Databases":
-        """Measure an index."""
-        return cls(saved_index, dict(saved_index.groupBy("db").count().collect()), taxonomy)
-
-    @classmethod
-    def build(cls, genomes: DataFrame, taxa: DataFrame, dbs: Sequence[str] = DATABASES) -> "Databases":
-        """Index the reference sequences of some databases for use within this application."""
-        taxonomy = lineages(taxa)
-        index = kmer_index(genomes.where(f"db IN ({literals(dbs)})"), taxonomy).drop("sequences")
-        index, counts = checkpointed_with(index, *(f"count_if(db = {literal(db)})" for db in dbs))
-        return cls(index, dict(zip(dbs, counts, strict=True)), taxonomy)
-
-    def lookup(self, dbs: Sequence[str]) -> DataFrame:
-        """The entries of some databases, ready to be joined to the k-mers of reads."""
-        entries = self.index.where(f"db IN ({literals(dbs)})").select("kmer", "db", "tax_id")
-        return hinted_by_size(entries, sum(self.entries.get(db, 0) for db in dbs) * _INDEX_ROW_BYTES)
-
-
-def kmer_index(genomes: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Per database and packed k-mer: how many sequences hold it, and the narrowest taxon that covers them.
-
-    Sequences are numbered in tree order. The common ancestor of any set of them is then that of its first
-    and last, so a k-mer shared by all genomes aggregates to two integers like any other.
-    """
-    in_tree_order = genomes.join(taxonomy, "tax_id").selectExpr(
-        "contig", "db", "ancestors", "row_number() OVER (PARTITION BY db ORDER BY ancestors, contig) AS sequence_no"
-    )
-    sequences = lookup_side(in_tree_order)
-    numbered = genomes.join(sequences, ["contig", "db"]).select("db", "sequence_no", "bases")
-    spans = summarise(
-        kmers(numbered, K, spread=True),
-        ["db", "kmer"],
-        "min(sequence_no) AS first_no",
-        "max(sequence_no) AS last_no",
-        "count(DISTINCT sequence_no) AS sequences",
-    )
-    for end in ("first", "last"):
-        spans = spans.join(
-            sequences.selectExpr("db", f"sequence_no AS {end}_no", f"ancestors AS {end}"), ["db", f"{end}_no"]
+    def build(cls, genomes: DataFrame, taxa: DataFrame, bucket_letters: int = 1 << 20) -> "Databases":
+        """Index reference sequences, in at least two buckets for each task."""
+        taxonomy, letters = lineages(taxa), genomes.selectExpr("coalesce(sum(octet_length(bases)), 0)").first()[0]
+        buckets = max(ceil(letters / bucket_letters), 2 * task_count(genomes.sparkSession))
+        sequences = genomes.join(taxonomy, "tax_id").select("db", "contig", "tax_id", "ancestors", "bases")
+        pieces = derive(spread_by(tiles(sequences, _GENOME_TILE, K - 1), "contig", "tile"), bases="bases || 'N'")
+        runs = pieces.drop("tile").mapInArrow(
+            partial(shelves.cut_into_runs, buckets=buckets),
+            "db string, contig string, tax_id bigint, ancestors array<bigint>, bucket bigint, bases string",
         )
-    covering = f"if(first_no = last_no, element_at(first, -1), {common_ancestor('first', 'last')})"
-    return spans.where("first[0] = last[0]").selectExpr("db", "kmer", f"{covering} AS tax_id", "sequences")
-
-
-def _pair_kmers(read_pairs: DataFrame) -> DataFrame:
-    """The k-mers of both mates, as rows of two integers. The N keeps any from spanning the two."""
-    return read_kmers(read_pairs.selectExpr("pair_id", "concat_ws('N', bases1, bases2) AS bases"), K)
+        built = spread_by(runs, "db", "bucket").groupBy("db", "bucket").applyInArrow(shelves.build_shelf, _SHELVES)
+        return cls(checkpointed(built.where("size(kmers) > 0")), buckets, taxonomy)
+
+    @property
+    def index(self) -> DataFrame:
+        """Per database and packed ``kmer``: how many ``sequences`` hold it, and their narrowest common taxon."""
+        entries = "inline(arrays_zip(kmers, tax_ids, sequences)) AS (kmer, tax_id, sequences)"
+        return self.shelves.selectExpr("db", entries)
+
+    def search(self, read_pairs: DataFrame, dbs: Sequence[str]) -> DataFrame:
+        """The hits in some databases: each of the ``pair_ids`` of a row has all its ``kmers``, which are of one taxon.
+
+        A bucket's reads stream past its shelves. Where there are more tasks than buckets, the shelves are copied
+        into lanes that share the reads.
+        """
+        lanes = ceil(task_count(read_pairs.sparkSession) / self.buckets)
+        reads = read_pairs.selectExpr("sample_id", "pair_id", "concat_ws('N', bases1, bases2, 'N') AS bases")
+        bundles = reads.mapInArrow(partial(shelves.bundle_read_runs, buckets=self.buckets), _BUNDLES)
+        wanted = self.shelves.where(f"db IN ({literals(dbs)})").drop("sequences")
+        rows = union_all(
+            [
+                derive(wanted, lane=f"explode(sequence(0L, {lanes - 1}))", is_bundle="false"),
+                derive(bundles, lane=f"pmod(xxhash64(pair_ids[0][0]), {lanes})", is_bundle="true"),
+            ]
+        )
+        in_order = spread_by(rows, "bucket", "lane").sortWithinPartitions("bucket", "is_bundle")
+        return in_order.mapInArrow(shelves.look_up, _HITS)
 
 
-def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
-    """The ``hits`` and ``tax_id`` of each pair in each database that it hits at all.
+def assign(hits: DataFrame, databases: Databases) -> DataFrame:
+    """The number of ``hits`` and the ``tax_id`` of each pair in each database that it hits at all.
 
-    A taxon scores the hits on itself and its ancestors; the best one wins, and a tie goes to the common
-    ancestor. All databases are searched with one pass over the reads.
+    A taxon scores the hits on itself and its ancestors; the best one wins, and a tie goes to the common ancestor.
     """
-    hits = _pair_kmers(read_pairs).join(databases.lookup(dbs), "kmer")
-    per_taxon = summarise(hits, ["pair_id", "db", "tax_id"], "count(*) AS hits")
+    per_run = hits.selectExpr("explode(pair_ids) AS pair_id", "sample_id", "db", "tax_id", "size(kmers) AS hits")
+    per_taxon = summarise(per_run, ["pair_id", "sample_id", "db", "tax_id"], "sum(hits) AS hits")
     per_pair = summarise(
         spread_by(per_taxon.join(databases.taxonomy.select("tax_id", "ancestors"), "tax_id"), "pair_id"),
-        ["pair_id", "db"],
+        ["pair_id", "sample_id", "db"],
         "int(sum(hits)) AS hits",
         "collect_list(struct(tax_id, hits, ancestors)) AS taxa",
     )
@@ -108,25 +101,40 @@ def assign(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> D
 def classify(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
     """``assign``, with a row also for every pair and database without a hit."""
     asked = read_pairs.selectExpr("pair_id", f"explode(array({literals(dbs)})) AS db", "sample_id")
-    answers = never_broadcast(assign(read_pairs, databases, dbs))
+    answers = never_broadcast(assign(databases.search(read_pairs, dbs), databases).drop("sample_id"))
     return derive(asked.join(answers, ["pair_id", "db"], "left"), hits="coalesce(hits, 0)")
 
 
-def marker_gene_pairs(read_pairs: DataFrame, databases: Databases) -> DataFrame:
-    """The pairs with at least one k-mer of the marker gene."""
-    hits = _pair_kmers(read_pairs).join(databases.lookup([MARKER_DATABASE]), "kmer", "left_semi")
-    return read_pairs.join(lookup_side(hits.select("pair_id").distinct()), "pair_id", "left_semi")
+def marker_gene_pairs(read_pairs: DataFrame, hits: DataFrame) -> DataFrame:
+    """The pairs with at least one of their ``hits`` in the marker gene."""
+    pair_ids = hits.where(f"db = '{MARKER_DATABASE}'").selectExpr("explode(pair_ids) AS pair_id")
+    return read_pairs.join(lookup_side(pair_ids.distinct()), "pair_id", "left_semi")
+
+
+def _clade_evidence(hits: DataFrame, databases: Databases) -> DataFrame:
+    """The hits on each clade and an estimate of its distinct k-mers. A k-mer has one taxon, so both add up."""
+    taxon = ["sample_id", "db", "tax_id"]
+    per_taxon = summarise(
+        hits.selectExpr(*taxon, "size(pair_ids) AS copies", "explode(kmers) AS kmer"),
+        taxon,
+        "sum(copies) AS total",
+        "least(hll_sketch_estimate(hll_sketch_agg(kmer, 13)), count(*)) AS different",
+    )
+    return summarise(
+        derive(per_taxon.join(databases.taxonomy, "tax_id"), tax_id="explode(ancestors)"),
+        taxon,
+        "sum(total) AS taxon_minimizers",
+        "sum(different) AS est_taxon_minimizers",
+    )
 
 
-def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
-    """The numbered lines of each sample's report against each database.
+def taxon_reports(read_pairs: DataFrame, hits: DataFrame, databases: Databases, dbs: Sequence[str]) -> DataFrame:
+    """The numbered lines of each sample's report against each database, from the saved ``hits`` of its pairs.
 
     Unclassified pairs come first, then the tree depth-first with larger clades first. Pairs are counted
     per taxon before the counts are rolled up, so the windows below are bounded by the taxonomy.
     """
-    report = "sample_id, db"
-    assigned = never_broadcast(assign(read_pairs, databases, dbs).where("tax_id IS NOT NULL"))
-    assigned = assigned.join(read_pairs.select("pair_id", "sample_id"), "pair_id")
+    report, assigned = "sample_id, db", assign(hits, databases).where("tax_id IS NOT NULL")
     sizes = summarise(read_pairs, ["sample_id"], "count(*) AS all_pairs")
     counts = union_all(
         [
@@ -151,6 +159,7 @@ def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str
         "sum(if(tax_id <=> leaf_id, pairs, 0)) AS taxon_fragment",
     )
     lines = derive(clades, line_no=f"row_number() OVER (PARTITION BY {report} ORDER BY tax_id IS NOT NULL, route)")
+    lines = lines.join(_clade_evidence(hits, databases), ["sample_id", "db", "tax_id"], "left")
     return lines.join(databases.taxonomy, "tax_id", "left").selectExpr(
         "sample_id",
         "db",
@@ -162,4 +171,6 @@ def taxon_reports(read_pairs: DataFrame, databases: Databases, dbs: Sequence[str
         f"{percent('clade_fragment', 'all_pairs')} AS percentage",
         "coalesce(depth, 0) AS depth",
         "line_no",
+        "coalesce(taxon_minimizers, 0) AS taxon_minimizers",
+        "coalesce(est_taxon_minimizers, 0) AS est_taxon_minimizers",
     )

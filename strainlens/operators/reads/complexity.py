@@ -1,7 +1,8 @@
-"""How varied the reads are, measured with sketches whose size does not depend on the number of reads."""
+"""How varied the reads are, measured without shuffling them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from strainlens.functions.text import ascii_upper
 from strainlens.operators.reads.quality import mates
 from strainlens.operators.relational import lookup_side, summarise
 from strainlens.operators.sequences import kmer_hashes
+from strainlens.workspace import checkpointed_with
 
 
 def distinct_kmers(read_pairs: DataFrame, lengths: Sequence[int], relative_error: float = 0.02) -> DataFrame:
@@ -24,18 +26,20 @@ def distinct_kmers(read_pairs: DataFrame, lengths: Sequence[int], relative_error
 def overrepresented(read_pairs: DataFrame, share: float = 0.001) -> DataFrame:
     """The whole-read sequences that make up more than ``share`` of all reads, with exact counts.
 
-    Grouping by sequence would shuffle nearly every read. A frequent-items sketch names at most
-    2/``share`` candidates, among them every sequence that qualifies, and only those are counted.
+    Grouping by sequence would shuffle nearly every read. But a sequence that exceeds the share overall does so in
+    some batch too, so only those that do are counted.
     """
     reads = mates(read_pairs).where("bases != ''").selectExpr(f"{ascii_upper('bases')} AS sequence")
-    sketch = reads.freqItems(["sequence"], share / 2).selectExpr("explode(sequence_freqItems) AS candidate")
-    candidates = lookup_side(sketch)
-    counts = summarise(
-        reads.join(candidates, F.expr("sequence = candidate"), "left"), ["candidate"], "count(*) AS reads"
-    )
-    gathered = counts.selectExpr(
-        "collect_list(struct(candidate AS sequence, reads)) AS counts", "sum(reads) AS total_reads"
-    )
-    return gathered.selectExpr("inline(counts)", "total_reads").where(
+
+    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sequences, counts = batch["sequence"].value_counts().flatten()
+            yield pa.record_batch({"candidate": sequences.filter(counts.to_numpy() >= share * len(batch))})
+
+    candidates = lookup_side(reads.mapInArrow(frequent_in_batch, "candidate string").distinct())
+    matched = reads.join(candidates, F.expr("sequence = candidate"), "left")
+    counts = summarise(matched, ["candidate"], "count(*) AS reads")
+    counts, (total,) = checkpointed_with(counts, "coalesce(sum(reads), 0)")
+    return counts.selectExpr("candidate AS sequence", "reads", f"{total}L AS total_reads").where(
         f"sequence IS NOT NULL AND reads > {share}BD * total_reads"
     )

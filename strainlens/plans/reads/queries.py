@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strainlens.conventions import DATABASES, MARKER_DATABASE
 from strainlens.functions import sam
 from strainlens.functions.dna import unpacked
+from strainlens.functions.shelves import K
 from strainlens.jobs import screening
 from strainlens.jobs.alignment import align_reads, reads_to_variants
 from strainlens.jobs.classification_qc import LOAD_COLUMNS
@@ -17,6 +18,8 @@ from strainlens.plans import inputs
 from strainlens.sources.tables import load_spread, load_table
 from strainlens.workspace import scratch_folder
 
+_EVIDENCE = ("taxon_minimizers", "est_taxon_minimizers")
+
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_spread(spark, tables_dir, "read_pairs")
@@ -24,7 +27,7 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _databases(spark: SparkSession, tables_dir: str, dbs: Sequence[str] = DATABASES) -> classification.Databases:
     genomes, taxa = load_table(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
-    return classification.Databases.build(genomes, taxa, dbs)
+    return classification.Databases.build(genomes.where(genomes.db.isin(*dbs)), taxa)
 
 
 def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def kmer_taxon_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored classification databases: each 31-mer with the narrowest taxon that covers it."""
     genomes, taxa = load_table(spark, tables_dir, "genomes"), load_table(spark, tables_dir, "taxa")
     index = screening.build_databases(genomes, taxa, scratch_folder(spark, "databases"))
-    return index.selectExpr("db", f"{unpacked('kmer', classification.K)} AS kmer", "tax_id", "sequences")
+    return index.selectExpr("db", f"{unpacked('kmer', K)} AS kmer", "tax_id", "sequences")
 
 
 def read_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +71,21 @@ def primary_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the human, fungal and marker-gene reports written for each sample."""
     databases = _databases(spark, tables_dir, screening.PRIMARY.dbs)
     lines = screening.PRIMARY.run(_pairs(spark, tables_dir), databases, scratch_folder(spark, "screen"))
-    return lines.drop("depth", "line_no")
+    return lines.drop("depth", "line_no", *_EVIDENCE)
 
 
 def myco_read_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the target-family report written for each sample with marker-gene reads."""
     databases = _databases(spark, tables_dir, [MARKER_DATABASE, *screening.MYCO.dbs])
     lines = screening.MYCO.run(_pairs(spark, tables_dir), databases, scratch_folder(spark, "screen"))
-    return lines.drop("depth", "line_no")
+    return lines.drop("depth", "line_no", *_EVIDENCE)
+
+
+def report_evidence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each line of both screens' reports: the k-mer hits on its clade, and about how many of them differ."""
+    folder = scratch_folder(spark, "screen")
+    lines = screening.run_screens(_pairs(spark, tables_dir), _databases(spark, tables_dir), folder)
+    return lines.select("sample_id", "db", "rank_code", "tax_id", "clade_fragment", *_EVIDENCE)
 
 
 def reads_to_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,4 +115,5 @@ def read_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reads_to_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Haploid variant calls, made from raw reads by alignment, sorting and duplicate marking."""
     assemblies, genomes = inputs.sample_assemblies(spark, tables_dir), load_spread(spark, tables_dir, "genomes")
-    return reads_to_variants(_pairs(spark, tables_dir), assemblies, genomes, scratch_folder(spark, "variants"))
+    pairs = inputs.all_read_pairs(spark, tables_dir)
+    return reads_to_variants(pairs, assemblies, genomes, scratch_folder(spark, "variants"))

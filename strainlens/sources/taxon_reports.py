@@ -9,9 +9,10 @@ from strainlens.sources.named_files import write_named_files
 def write_taxon_reports(lines: DataFrame, folder: str) -> int:
     """Write one file per sample and database; returns their number.
 
-    The two minimizer fields are 0, since reads are matched by whole k-mers.
+    Reads are matched by whole k-mers, so the two minimizer fields count those.
     """
-    text = r"""format_string('%6.2f\t%s\t%s\t0\t0\t%s\t%s\t%s%s', percentage, clade_fragment, taxon_fragment,
-                             rank_code, tax_id, repeat('  ', depth), translate(name, '\t\r\n', '   '))"""
+    text = r"""format_string('%6.2f\t%s\t%s\t%s\t%s\t%s\t%s\t%s%s', percentage, clade_fragment, taxon_fragment,
+                             taxon_minimizers, est_taxon_minimizers, rank_code, tax_id,
+                             repeat('  ', depth), translate(name, '\t\r\n', '   '))"""
     rendered = lines.selectExpr(f"{report_name('sample_id', 'db')} AS file_name", "line_no", f"{text} AS text")
     return write_named_files(rendered, folder, "line_no")

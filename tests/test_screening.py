@@ -8,7 +8,8 @@ from strainlens import schemas
 from strainlens.jobs import screening
 from strainlens.jobs.classification_qc import LOAD_COLUMNS, load_reports
 from strainlens.operators.catalog.selection import SampleFilter
-from tests.support import dna, fastq_files, frame, keyed, other_strand, write_files
+from strainlens.operators.reads.classification import Databases, classify
+from tests.support import dna, fastq_files, frame, keyed, other_strand, read_pair_rows, write_files
 
 TAXA = [
     (1, 1, "R", "root"),
@@ -50,10 +51,10 @@ def test_reads_become_reports_and_qc_rows_and_a_stopped_run_resumes(spark, stora
 
     assert (tmp_path / "reports" / "R_1_16S.kreport").read_text().splitlines() == [
         " 40.00\t4\t4\t0\t0\tU\t0\tunclassified",
-        " 60.00\t6\t0\t0\t0\tR\t1\troot",
-        " 60.00\t6\t1\t0\t0\tG\t4\t  Aa",
-        " 30.00\t3\t3\t0\t0\tS\t6\t    Aa cc",
-        " 20.00\t2\t2\t0\t0\tS\t5\t    Aa bb",
+        " 60.00\t6\t0\t120\t60\tR\t1\troot",
+        " 60.00\t6\t1\t120\t60\tG\t4\t  Aa",
+        " 30.00\t3\t3\t60\t20\tS\t6\t    Aa cc",
+        " 20.00\t2\t2\t40\t20\tS\t5\t    Aa bb",
     ]
     headline = ("total_reads", "contamination_pct", "main_taxon_s", "main_pct_s", "contamination_status", "myco_status")
     assert {sample: [row[column] for column in headline] for sample, row in qc.items()} == {
@@ -62,3 +63,19 @@ def test_reads_become_reports_and_qc_rows_and_a_stopped_run_resumes(spark, stora
     }
     from_files = load_reports(storage, f"{tmp_path}/reports", f"{tmp_path}/again", f"{tmp_path}/quarantine")
     assert keyed(from_files.drop(*LOAD_COLUMNS)) == qc
+
+
+@pytest.mark.parametrize(("bucket_letters", "tasks"), [(1, "8"), (1000, "40")])
+def test_a_flood_of_equal_reads_travels_once_however_the_buckets_fall(spark, cluster_plans, bucket_letters, tasks):
+    sequences = [(2, "G" * 50), (5, GENUS + FIRST), (6, other_strand(GENUS + SECOND))]
+    genomes = frame(schemas.GENOMES, [(f"c{taxon}", "myco", taxon, None, bases) for taxon, bases in sequences])
+    built = Databases.build(genomes, frame(schemas.TAXA, TAXA), bucket_letters)
+    kinds = [(("G" * 100, "c" * 31), (71, 2)), ((FIRST.lower(), GENUS), (60, 5)), ((FIRST, f"N{SECOND}é"), (60, 4))]
+    pairs = frame(schemas.READ_PAIRS, read_pair_rows({"R_1": [mates for mates, _ in kinds] * 30})).coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        found = classify(pairs, built, ["myco"]).orderBy("pair_id").select("hits", "tax_id").collect()
+        assert found == [outcome for _, outcome in kinds] * 30
+        assert built.search(pairs, ["myco"]).where("tax_id = 2").count() == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
