@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainlens.functions.text import literal
+from strainlens.operators.learning.vectors import UNLIMITED
 from strainlens.operators.relational import derive
 from strainlens.sources.stored import publish
 from strainlens.workspace import checkpointed, checkpointed_with
@@ -38,12 +39,15 @@ def train_species_model(examples: DataFrame, output_folder: str) -> DataFrame:
     examples, (training_size,) = checkpointed_with(examples, "count_if(split = 'TRAIN')")
     if not training_size:
         return derive(examples.drop("words"), predicted="string(NULL)", confidence="double(NULL)")
+    training = examples.where("split = 'TRAIN'")
+    vocabulary = training.selectExpr("explode(words)").distinct().count()
+    fit = {"regParam": 0.02, "standardization": False, "tol": 1e-5, "maxIter": UNLIMITED}
     stages = [
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="frequencyDesc"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        LogisticRegression(labelCol="class", family="multinomial", regParam=0.02, standardization=False, maxIter=30),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(vocabulary, 1)),
+        LogisticRegression(labelCol="class", family="multinomial", **fit),
     ]
-    model = Pipeline(stages=stages).fit(examples.where("split = 'TRAIN'"))
+    model = Pipeline(stages=stages).fit(training)
     location = _save(model, output_folder)
     predictions = checkpointed(predict_species(examples, location))
     _evaluate(

@@ -6,6 +6,7 @@ from strainlens.functions.numbers import percent
 from strainlens.operators.assemblies.contiguity import IS_COUNTED
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.operators.sequences import kmers
+from strainlens.workspace import checkpointed
 
 
 def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, k: int = 101) -> DataFrame:
@@ -38,26 +39,28 @@ def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes:
     )
 
 
-def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, sketch_size: int = 500) -> DataFrame:
-    """The reference of which each assembly contains the most, and an estimate of that share.
+def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21) -> DataFrame:
+    """The reference of which each assembly contains the greatest share of k-mers, and exactly that share.
 
-    A reference is represented by the ``sketch_size`` k-mers with the smallest hashes (Ondov et al. 2019),
-    which keeps the standard error below 0.5 / sqrt(``sketch_size``) however long it is. Every k-mer of
-    every contig is looked up, but only those in some sketch are shuffled.
+    K-mers that the same references hold are numbered together, so a hit is one bit however many relatives share it.
     """
-    hashes = kmers(genomes.where("assembly IS NOT NULL").select("assembly", "bases"), k).distinct()
-    ranked = derive(hashes, place="row_number() OVER (PARTITION BY assembly ORDER BY xxhash64(kmer), kmer)")
-    sketches = ranked.where(f"place <= {sketch_size}").selectExpr(
-        "kmer", "assembly", "count(*) OVER (PARTITION BY assembly) AS sketched"
-    )
-    sketches = lookup_side(sketches)
-    seen = kmers(contigs.select("sample_id", "bases"), k).join(sketches, "kmer", "left_semi").distinct()
-    shares = summarise(
-        seen.join(sketches, "kmer"), ["sample_id", "assembly"], "count(*) / max(sketched) AS containment"
+    references = kmers(genomes.where("assembly IS NOT NULL").select("assembly", "bases"), k, spread=True)
+    holders = summarise(references, ["kmer"], "sort_array(collect_set(assembly)) AS holders")
+    grouped = derive(holders, group="xxhash64(holders)").sortWithinPartitions("group")
+    numbered = checkpointed(derive(grouped, number="monotonically_increasing_id()"))
+    groups = derive(summarise(numbered, ["group", "holders"], "count(*) AS kmers"), assembly="explode(holders)")
+    groups = lookup_side(groups.selectExpr("group", "assembly", "sum(kmers) OVER (PARTITION BY assembly) AS size"))
+    index = lookup_side(numbered.drop("holders"))
+    words = summarise(
+        kmers(contigs.select("sample_id", "bases"), k).join(index, "kmer"),
+        ["sample_id", "group", "number DIV 64"],
+        "bit_or(shiftleft(1L, int(number % 64))) AS bits",
     )
-    # An assembly that shares nothing with any sketch is equally far from all references, and gets the first.
+    found = summarise(words, ["sample_id", "group"], "sum(bit_count(bits)) AS found").join(groups, "group")
+    shares = summarise(found, ["sample_id", "assembly"], "sum(found) / max(size) AS containment")
+    # An assembly that shares nothing with any reference is equally far from all, and gets the first.
     anyway = contigs.where(f"bases RLIKE '[ACGTacgt]{{{k}}}'").selectExpr("sample_id", "0D AS containment")
-    anyway = anyway.withColumn("assembly", sketches.selectExpr("min(assembly)").scalar()).where("assembly IS NOT NULL")
+    anyway = anyway.withColumn("assembly", groups.selectExpr("min(assembly)").scalar()).where("assembly IS NOT NULL")
     return summarise(
         shares.unionByName(anyway),
         ["sample_id"],

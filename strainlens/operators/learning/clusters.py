@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from strainlens.operators.learning.vectors import UNLIMITED
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.workspace import checkpointed, checkpointed_with, concurrently
@@ -16,8 +17,8 @@ from strainlens.workspace import checkpointed, checkpointed_with, concurrently
 def cluster_samples(vectors: DataFrame, clusters: int = 8, starts: int = 4) -> DataFrame:
     """Each sample's ``cluster`` and its ``distance`` from the mean of that cluster's members.
 
-    The best of several k-means runs is kept. If there are no more distinct vectors than clusters,
-    each is its own cluster.
+    Several k-means runs go on until their centres rest, and the best is kept. If there are no more distinct
+    vectors than clusters, each is its own cluster.
     """
     vectors = checkpointed(vectors)
     distinct = vectors.select("entries").distinct()
@@ -32,9 +33,8 @@ def cluster_samples(vectors: DataFrame, clusters: int = 8, starts: int = 4) -> D
 
 def _k_means(vectors: DataFrame, clusters: int, starts: int) -> DataFrame:
     points = _as_sparse_vectors(vectors)
-    runs = [
-        partial(KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit, points) for seed in range(starts)
-    ]
+    settings = {"k": clusters, "tol": 1e-3, "maxIter": UNLIMITED, "predictionCol": "cluster"}
+    runs = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)]
     best = min(concurrently(vectors.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return best.transform(points)
 

@@ -1,63 +1,149 @@
-"""Approximate nearest neighbours by sorted neighbourhood, at a cost linear in the number of samples.
+"""Nearest neighbours by a forest of weighted min-hash orders, grown until an audit finds it good enough.
 
-Every sample is filed under each of its notable taxa, and within that by its heaviest other taxa, so
-alike samples end up close together. The whole order is cut into blocks of equal size, each searched
-exactly by one matrix product. A taxon that leads in a third of all samples just fills more blocks.
+In each order, samples are sorted by a sequence of taxa drawn from their whole profile, each with a chance equal to
+its share (Moulton and Jiang 2018). Alike samples draw alike, and so end up close together. The order is cut into
+blocks of equal size, each searched by one matrix product; a taxon that leads in a third of all samples just fills
+more blocks. After each round, a fixed set of samples is compared with its true neighbours.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strainlens.operators.ordering import numbered
+from strainlens.functions.batches import rows_as_binary, with_columns
+from strainlens.functions.packing import scrambled
 from strainlens.operators.relational import derive, summarise
-from strainlens.workspace import spread_by
+from strainlens.workspace import checkpointed, checkpointed_with, concurrently, spread_by
+
+# A sample is well served if its neighbours' similarities reach this share of the best possible sum.
+GOOD_SUM = 0.95
 
-NOTABLE_SHARE = 0.02
-_REFINING_TAXA = 3
+_DRAWS = 12
+_FIRST_ORDERS = 8
 _FOUND_SCHEMA = "sample_id string, neighbour_id string, similarity double"
 
 
-def nearest_samples(vectors: DataFrame, neighbours: int = 5, block_size: int = 512) -> DataFrame:
-    """Up to ``neighbours`` other samples for each, by ``place``. The similarities given are exact."""
-    filed = vectors.selectExpr(
-        "*",
-        f"explode(filter(entries, (e, i) -> i = 0 OR e.weight * e.weight >= {NOTABLE_SHARE}D).taxon) AS heading",
-    )
-    filed = derive(filed, others=f"slice(array_remove(entries.taxon, heading), 1, {_REFINING_TAXA})")
-    blocks = numbered(filed, [], ["heading", "others", "sample_id"], "number").selectExpr(
-        f"(number - 1) DIV {block_size} AS block", "sample_id", "entries"
+def nearest_samples(
+    vectors: DataFrame, neighbours: int = 5, block_size: int = 512, audited: int = 512, well_served: float = 0.97
+) -> DataFrame:
+    """Up to ``neighbours`` other samples for each, by ``place``. The similarities given are exact.
+
+    The number of orders doubles until ``well_served`` of ``audited`` randomly drawn samples are. Profiles so
+    shapeless that further orders would cost more than comparing all blocks are searched that way instead.
+    """
+    points = vectors.selectExpr("sample_id", "transform(entries.taxon, t -> xxhash64(t)) AS taxa", "entries.weight")
+    points, (count,) = checkpointed_with(points, "count(*)")
+    probes = points.orderBy(F.xxhash64("sample_id")).limit(audited)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return checkpointed(_best(found, neighbours))
+
+    def compared_with_all(queries: DataFrame, query_count: int) -> DataFrame:
+        groups = (max(ceil(size / block_size), 1) for size in (query_count, count))
+        return best_of(_search_tiles(queries, points, *groups, neighbours))
+
+    orders = range(_FIRST_ORDERS)
+    truth, found = concurrently(
+        vectors.sparkSession,
+        partial(compared_with_all, probes, audited),
+        lambda: best_of(_search_orders(points, orders, block_size, neighbours)),
     )
+    while _served_share(found, truth) < well_served:
+        orders = range(orders.stop, 2 * orders.stop)
+        if len(orders) * block_size >= count:
+            return compared_with_all(points, count)
+        found = best_of(found.drop("place").union(_search_orders(points, orders, block_size, neighbours)))
+    return found
 
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, neighbours)
 
-    found = spread_by(blocks, "block").groupBy("block").applyInArrow(search, _FOUND_SCHEMA)
-    # A sample is in at most 1 / NOTABLE_SHARE blocks, which bounds its rows here.
-    pairs = summarise(found.repartition("sample_id"), ["sample_id", "neighbour_id"], "max(similarity) AS similarity")
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    pairs = summarise(found, ["sample_id", "neighbour_id"], "max(similarity) AS similarity")
     place = "row_number() OVER (PARTITION BY sample_id ORDER BY similarity DESC, neighbour_id)"
     ranked = pairs.selectExpr("sample_id", f"{place} AS place", "neighbour_id", "similarity")
     return ranked.where(f"place <= {neighbours}")
 
 
-def _search_block(block: pa.Table, neighbours: int) -> pa.Table:
-    samples = pc.unique(block["sample_id"])
-    vectors = block["entries"].take(pc.index_in(samples, block["sample_id"])).combine_chunks()
-    entries = vectors.flatten()
-    taxa = entries.field("taxon").dictionary_encode()
-    matrix = np.zeros((len(samples), len(taxa.dictionary)))
-    matrix[pc.list_parent_indices(vectors).to_numpy(), taxa.indices.to_numpy()] = entries.field("weight").to_numpy()
-    similarity = matrix @ matrix.T
-    np.fill_diagonal(similarity, 0)
-    wanted = min(neighbours, len(samples))
-    nearest = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
+def _served_share(found: DataFrame, truth: DataFrame) -> float:
+    reached, possible = (summarise(rows, ["sample_id"], "sum(similarity)") for rows in (found, truth))
+    both = possible.toDF("sample_id", "possible").join(reached.toDF("sample_id", "reached"), "sample_id", "left")
+    return both.selectExpr(f"coalesce(avg(int(coalesce(reached, 0) >= {GOOD_SUM} * possible)), 1)").first()[0]
+
+
+def _search_orders(points: DataFrame, orders: range, block_size: int, neighbours: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            rest = pa.concat_batches([*waiting, batch])
+            while len(rest) >= 2 * block_size:
+                yield _nearest(rest[:block_size], rest[:block_size], neighbours)
+                rest = rest[block_size:]
+            waiting = [rest]
+        yield from (_nearest(rest, rest, neighbours) for rest in waiting)
+
+    keyed = points.mapInArrow(partial(_with_draws, orders=orders), f"{points.schema.toDDL()}, tree int, draws binary")
+    key = ["tree", "draws", F.xxhash64("tree", "sample_id")]
+    return checkpointed(keyed).repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(search, _FOUND_SCHEMA)
+
+
+def _with_draws(batches: Iterator[pa.RecordBatch], orders: range) -> Iterator[pa.RecordBatch]:
+    """Every taxon runs an exponential race at the speed of its share, on dice that all samples have in common."""
+    for batch in filter(len, batches):
+        taxa, shares = batch["taxa"].flatten().to_numpy().view(np.uint64), batch["weight"].flatten().to_numpy() ** 2
+        sizes = pc.list_value_length(batch["taxa"]).to_numpy()
+        firsts = np.cumsum(sizes) - sizes
+        for order in orders:
+            draws = np.empty((len(batch), _DRAWS), np.uint16)
+            for draw, seed in enumerate(scrambled(np.arange(_DRAWS, dtype=np.uint64) + order * _DRAWS)):
+                dice = scrambled(taxa ^ seed)
+                times = -np.log((dice + 1.0) / 2.0**64) / shares
+                has_won = times == np.repeat(np.minimum.reduceat(times, firsts), sizes)
+                draws[:, draw] = np.maximum.reduceat(dice * has_won, firsts)
+            yield with_columns(batch, tree=np.full(len(batch), order, np.int32), draws=rows_as_binary(draws))
+
+
+def _search_tiles(queries: DataFrame, points: DataFrame, rows: int, columns: int, neighbours: int) -> DataFrame:
+    """Meet each of ``rows`` blocks of the queries with each of ``columns`` blocks of all points."""
+    asking = derive(queries, row=f"int(pmod(xxhash64(sample_id), {rows}))", col=f"explode(sequence(0, {columns - 1}))")
+    asked = derive(points, row=f"explode(sequence(0, {rows - 1}))", col=f"int(pmod(xxhash64(sample_id), {columns}))")
+
+    def search(tile: pa.Table) -> pa.Table:
+        (members,) = tile.combine_chunks().to_batches()
+        asks = members["asks"]
+        return pa.table(_nearest(members.filter(asks), members.filter(pc.invert(asks)), neighbours))
+
+    tiles = derive(asking, asks="true").union(derive(asked, asks="false"))
+    return spread_by(tiles, "row", "col").groupBy("row", "col").applyInArrow(search, _FOUND_SCHEMA)
+
+
+def _nearest(queries: pa.RecordBatch, others: pa.RecordBatch, neighbours: int) -> pa.RecordBatch:
+    """The most similar ``others`` of each query, apart from itself."""
+    others = others.take(pc.index_in(others["sample_id"].unique(), others["sample_id"]))
+    taxa = np.intersect1d(*(some["taxa"].flatten().to_numpy() for some in (queries, others)))
+    similarity = _weights(queries, taxa) @ _weights(others, taxa).T
+    itself = pc.index_in(queries["sample_id"], others["sample_id"]).fill_null(-1).to_numpy()
+    similarity[itself >= 0, itself[itself >= 0]] = 0
+    nearest = np.argsort(-similarity, axis=1)[:, :neighbours]
     rows, places = np.nonzero(np.take_along_axis(similarity, nearest, axis=1))
     columns = nearest[rows, places]
-    return pa.table(
+    return pa.record_batch(
         {
-            "sample_id": samples.take(rows),
-            "neighbour_id": samples.take(columns),
+            "sample_id": queries["sample_id"].take(rows),
+            "neighbour_id": others["sample_id"].take(columns),
             "similarity": similarity[rows, columns],
         }
     )
+
+
+def _weights(points: pa.RecordBatch, taxa: np.ndarray) -> np.ndarray:
+    """A matrix with a row per point and a column for each of the sorted ``taxa``."""
+    own, weights = (points[name].flatten().to_numpy() for name in ("taxa", "weight"))
+    rows, wanted = np.repeat(np.arange(len(points)), pc.list_value_length(points["taxa"])), np.isin(own, taxa)
+    matrix = np.zeros((len(points), len(taxa)))
+    matrix[rows[wanted], np.searchsorted(taxa, own[wanted])] = weights[wanted]
+    return matrix

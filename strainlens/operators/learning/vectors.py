@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 from strainlens.functions.numbers import total_of
 from strainlens.operators.relational import derive
 
+# For the limits that Spark's learners insist on, so that only their tolerance or the data ends the work.
+UNLIMITED = 2**31 - 1
+
 
 def marker_vectors(profiles: DataFrame) -> DataFrame:
     """Per sample with marker-gene taxa: ``entries`` of taxon and weight, heaviest first.

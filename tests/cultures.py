@@ -21,6 +21,16 @@ def random_cultures(count: int) -> Cultures:
     return cultures
 
 
+def flat_families(families: int, members: int) -> Cultures:
+    """Profiles without a leading taxon. The members of a family have the same 100 taxa, in about equal amounts."""
+    rng, cultures = random.Random(8), {}
+    for family in range(families):
+        taxa = rng.sample(range(1500), 100)
+        for member in range(members):
+            cultures[f"F{family}_{member}"] = {f"taxon {taxon}": rng.randint(80, 120) for taxon in taxa}
+    return cultures
+
+
 def marker_profiles(cultures: Cultures) -> DataFrame:
     rows = [(sample, list(mix.items())) for sample, mix in cultures.items()]
     return frame("sample_id string, taxa_16s array<struct<taxon: string, reads: bigint>>", [*rows, ("no taxa", [])])

@@ -15,8 +15,18 @@ from strainlens.operators.learning.vectors import marker_vectors
 from strainlens.operators.reads.complexity import distinct_kmers, overrepresented
 from strainlens.operators.reports import background
 from strainlens.operators.reports.cooccurrence import cooccurring_taxa
-from tests.cultures import marker_profiles, random_cultures, unit_vectors
-from tests.support import canonical_kmers, dna, frame, in_order, other_strand, read_pair_rows, tiling_mates, tuples
+from tests.cultures import flat_families, marker_profiles, random_cultures, unit_vectors
+from tests.support import (
+    canonical_kmers,
+    dna,
+    frame,
+    in_order,
+    other_strand,
+    read_pair_rows,
+    substituted,
+    tiling_mates,
+    tuples,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -67,14 +77,15 @@ def test_the_nearest_reference_and_its_containment():
     rng = random.Random(4)
     core = dna(rng, 4000)
     references = {"A": core + dna(rng, 4000), "B": core + dna(rng, 8000), "C": dna(rng, 300), "D": "NNNN"}
+    references["0"] = substituted(references["A"], 100)
     samples = {"a": references["A"][:6000], "b": other_strand(references["B"][2000:]), "c": references["C"].lower()}
     samples |= {"unrelated": dna(rng, 500), "too short": "ACGT", "null": None}
     found = nearest_references(
         frame(schemas.CONTIGS, [(n, sample, "h", bases) for n, (sample, bases) in enumerate([*samples.items()] * 2)]),
         frame(schemas.GENOMES, [(name, "myco", 1, name, bases) for name, bases in references.items()]),
     )
-    expected = [("a", "A", 0.75), ("b", "B", 0.83), ("c", "C", 1), ("unrelated", "A", 0)]
-    assert tuples(found) == [(sample, name, pytest.approx(share, abs=0.05)) for sample, name, share in expected]
+    expected = [("a", "A", 5980 / 7980), ("b", "B", 9980 / 11980), ("c", "C", 1), ("unrelated", "0", 0)]
+    assert tuples(found) == [(sample, name, pytest.approx(share)) for sample, name, share in expected]
 
 
 def test_cooccurrence_is_exact_across_tiles(cluster_plans):
@@ -85,8 +96,11 @@ def test_cooccurrence_is_exact_across_tiles(cluster_plans):
     assert tuples(found, "taxon_a", "taxon_b", "together") == in_order((*pair, n) for pair, n in pairs.items() if n > 1)
 
 
-def test_neighbours_have_true_similarities_and_are_nearly_the_best():
-    cultures = random_cultures(2500) | {"alone": {"seen nowhere else": 9}}
+@pytest.mark.parametrize(
+    "cultures", [random_cultures(2500), flat_families(500, 6), flat_families(1200, 1)], ids=["led", "flat", "unrelated"]
+)
+def test_neighbours_have_true_similarities_and_are_nearly_the_best(cultures):
+    cultures = cultures | {"alone": {"seen nowhere else": 9}}
     numbers, vectors = {sample: number for number, sample in enumerate(cultures)}, unit_vectors(cultures)
     exact = vectors @ vectors.T
     np.fill_diagonal(exact, 0)
