@@ -6,7 +6,8 @@ The result is exact, yet pairs of samples never become rows, even if one strain
 2. Genotypes are ordered so that alike ones are neighbours, and packed into blocks of fixed size.
 3. Two blocks are compared only if they share one of their members' rarest substitutions, which any
    two linked genotypes must.
-4. A comparison is a matrix product, and gives a link count and one edge per genotype.
+4. In an outbreak, one member of each block and how far the others are from it show that all are linked.
+5. Any other comparison is a matrix product, and gives a link count and one edge per genotype.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strainlens.functions.batches import presence_matrix
+from strainlens.functions.numbers import total_of
 from strainlens.operators.components import component_roots
 from strainlens.operators.ordering import numbered
 from strainlens.operators.relational import derive, lookup_side, summarise
@@ -68,23 +70,42 @@ def _genotypes(samples: DataFrame, block_size: int) -> DataFrame:
 
 
 def _cluster_genotypes(genotypes: DataFrame) -> DataFrame:
-    findings = _block_pairs(genotypes).mapInArrow(_compare_blocks, "node string, root string, links bigint")
-    findings = checkpointed(findings)
+    findings = checkpointed(_findings(genotypes))
     link_counts = summarise(findings, ["node"], "sum(links) AS links")
     roots = component_roots(findings.select("node", "root"))
     joined = genotypes.join(link_counts, "node", "left").join(roots, "node", "left")
     return joined.selectExpr("genotype", "members", "coalesce(links, 0) AS links", "coalesce(root, node) AS cluster_id")
 
 
-def _block_pairs(genotypes: DataFrame) -> DataFrame:
+def _findings(genotypes: DataFrame) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     # A link needs half of a genotype's alleles, so it needs one of any set that leaves out fewer than half.
     linkable = derive(genotypes, spare="int(size(shared) - ceil(alleles / 2))").where("spare >= 0")
     rarest = linkable.selectExpr("block", "explode(slice(shared, 1, spare + 1)) AS allele").distinct()
     meeting = rarest.toDF("low", "allele").join(rarest.toDF("high", "allele"), "allele").where("low <= high")
-    blocks = summarise(linkable, ["block"], "sort_array(collect_list(struct(node, members, alleles, shared)))")
-    pairs = meeting.select("low", "high").distinct()
-    pairs = pairs.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")
-    return spread_by(pairs, "low", "high")
+    listed = "sort_array(collect_list(struct(node, members, alleles, shared))) AS listed"
+    blocks = checkpointed(summarise(linkable, ["block"], listed))
+    pairs = checkpointed(_settled(meeting.select("low", "high").distinct(), blocks))
+    doubtful = pairs.where("NOT all_linked").select("low", "high")
+    doubtful = doubtful.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")
+    compared = spread_by(doubtful, "low", "high").mapInArrow(_compare_blocks, "node string, root string, links bigint")
+    settled = pairs.where("all_linked")
+    gains = settled.selectExpr("stack(2, low, b.node, b.members, high, a.node, a.members) AS (block, root, links)")
+    gained = linkable.join(summarise(gains, ["block"], "min(root) AS root", "sum(links) AS links"), "block")
+    return compared.union(gained.select("node", "root", "links")).union(settled.selectExpr("a.node", "b.node", "0L"))
+
+
+def _settled(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Whether two blocks are surely ``all_linked``: any two members share what the first ones do, less their losses."""
+    outlines = blocks.selectExpr(
+        "block",
+        "listed[0].shared",
+        f"""struct(listed[0].node, {total_of("listed", "item.members")} AS members, array_max(listed.alleles) AS most,
+                   array_max(transform(listed, g -> size(array_except(listed[0].shared, g.shared)))) AS lost)""",
+    )
+    both = pairs.join(outlines.toDF("low", "ours", "a"), "low").join(outlines.toDF("high", "theirs", "b"), "high")
+    surely_shared = "size(array_intersect(ours, theirs)) - a.lost - b.lost"
+    return derive(both, all_linked=f"low < high AND 3 * ({surely_shared}) >= a.most + b.most").drop("ours", "theirs")
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

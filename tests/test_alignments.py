@@ -79,7 +79,8 @@ def test_strain_clusters_equal_those_from_all_pairs(spark, block_size):
     loners = [{300, 400 + 2 * number, 401 + 2 * number} for number in range(4)] + [{500}, {501}]
     spokes = [{600, 601}, *({600, 601, 610 + 2 * number, 611 + 2 * number} for number in range(3))]
     noise = [set(rng.sample(range(700, 712), rng.randrange(1, 6))) for _ in range(40)]
-    everyone = chain + outbreak + loners + spokes + noise
+    clones = [{*range(1000, 1040), *rng.sample(range(1100, 1110), 2)} - {1000 + number % 5} for number in range(30)]
+    everyone = chain + outbreak + clones + loners + spokes + noise
     sets = {f"S_{number}": alleles for number, alleles in enumerate(rng.sample(everyone, len(everyone)))}
     rows = [(sample, "c", allele // 2, "AC"[allele % 2]) for sample, alleles in sets.items() for allele in alleles]
     found = strain_clusters(frame("sample_id string, contig string, pos int, alt string", rows), block_size)
