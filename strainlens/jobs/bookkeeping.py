@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.functions.text import literal
 from strainlens.operators.catalog import attributes, labels, references, sheets
 from strainlens.sources.sheets import sheet_options
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import StoredTable
+from strainlens.sources.stored import StoredTable, commit
 from strainlens.workspace import checkpointed
 
 LABELS_SCHEMA = "sample_id string, species string, source_path string, outcome string"
@@ -48,28 +48,45 @@ def write_label_list(sample_labels: DataFrame, location: str) -> str:
     return label_list.folders()[0]
 
 
+def attribute_store(spark: SparkSession, location: str) -> StoredTable:
+    """The stored settings. Reading them gives the latest of each key and attribute."""
+    return StoredTable(spark, location, attributes.SETTINGS_SCHEMA, attributes.latest_settings)
+
+
 def merge_attribute_updates(updates: DataFrame, store_location: str) -> DataFrame:
-    """Lay updates over the attribute store and return it. The earlier store stays readable until the end."""
-    store = StoredTable(updates.sparkSession, store_location, attributes.SETTINGS_SCHEMA)
-    store.replace(attributes.latest_settings(store.read().unionByName(attributes.settings(updates))))
+    """Lay updates over the attribute store and return it. A merge writes only the settings that it brings."""
+    store = attribute_store(updates.sparkSession, store_location)
+    store.append(attributes.latest_settings(attributes.settings(updates)))
+    store.compact()
     return store.read()
 
 
+def store_sheet_records(sheet_files: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """Append the new ``headers`` of some sheets, and the first record of each new id; returns both tables.
+
+    A record keeps only its own cells, as a map, so any number of headers can be stored.
+    """
+    spark, cells = sheet_files.sparkSession, checkpointed(sheets.sheet_cells(sheet_files))
+    headers = StoredTable(spark, f"{location}/headers", "header string")
+    records = StoredTable(spark, f"{location}/records", "id string, source_path string, cells map<string, string>")
+    in_sheets = sheets.sheet_headers(cells)
+    offered = in_sheets.where(f"header != '{sheets.KEY_HEADER}'").select("header")
+    commit(
+        headers.appending(offered.subtract(headers.read())),
+        records.appending(sheets.first_records(cells, in_sheets).join(records.read(), sheets.KEY_HEADER, "left_anti")),
+    )
+    return headers.read(), records.read()
+
+
 def append_sheets(
     sheet_files: DataFrame, table_location: str, file_format: str = "parquet", separator: str = ","
 ) -> DataFrame:
-    """Add the first record of each new id to a wide table, which gains a column per new header; returns it."""
+    """``store_sheet_records``, then derive and return the wide table, which gains a column per new header."""
     options = {"parquet": {}, "csv": sheet_options(separator)}
     if file_format not in options:
         raise ValueError(f"Unknown table format {file_format!r}; expected one of {', '.join(options)}")
     table = StoredTable(sheet_files.sparkSession, table_location, file_format=file_format, options=options[file_format])
-    cells = checkpointed(sheets.sheet_cells(sheet_files))
-    sheet_headers = sheets.sheet_headers(cells)
-    headers, records = sheets.distinct_headers(sheet_headers), sheets.first_records(cells, sheet_headers)
-    if table.folders():
-        stored = table.read()
-        headers = list(dict.fromkeys([*sheets.headers_of(stored), *headers]))
-        earlier = sheets.as_records(stored)
-        records = earlier.unionByName(records.join(earlier, sheets.KEY_HEADER, "left_anti"))
-    table.replace(sheets.widen(records, headers))
+    headers, records = store_sheet_records(sheet_files, table_location)
+    earlier = sheets.headers_of(table.read()) if table.folders() else []
+    table.replace(sheets.widen(records, list(dict.fromkeys([*earlier, *sorted(row[0] for row in headers.collect())]))))
     return table.read()

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.conventions import REPORT_ENDING
+from strainlens.functions.paths import run_id
 from strainlens.functions.text import literals
-from strainlens.operators.relational import derive, first_per_key, last_per_key
+from strainlens.operators.relational import derive, first_per_key, summarise
 from strainlens.operators.reports import files, profiles, qc_table
 from strainlens.sources.sheets import export_sheet, read_sheet
 from strainlens.sources.storage import Storage
@@ -19,6 +20,12 @@ QUARANTINE_SCHEMA = "path string, line_no int, reason string, line_text string"
 LOAD_COLUMNS = ("load_no", "first_load_no")
 
 
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    """Only reopened samples have several rows, so only theirs are regrouped."""
+    reopened = summarise(rows.where("load_no > first_load_no"), ["sample_id"], "max(load_no) AS latest")
+    return rows.join(reopened, "sample_id", "left").where("latest IS NULL OR load_no = latest").drop("latest")
+
+
 class QcTable:
     """The stored QC table: one row per sample, written once unless the sample is reopened."""
 
@@ -27,7 +34,7 @@ class QcTable:
             spark,
             location,
             f"{qc_table.QC_SCHEMA}, load_no int, first_load_no int",
-            fold=lambda rows: last_per_key(rows, ["sample_id"], "load_no"),
+            fold=_without_superseded,
         )
 
     def read(self) -> DataFrame:
@@ -43,11 +50,15 @@ class QcTable:
         return candidates.join(settled.select("sample_id"), "sample_id", "left_anti")
 
     def load(self, qc_rows: DataFrame, *side_writes: Write) -> None:
-        """Store ``qc_rows`` as the next load, after the side outputs that belong to it."""
+        """Store ``qc_rows`` as the next load, after the side outputs that belong to it.
+
+        A run's rows lie together, so Parquet's statistics find them without a folder for every few dozen rows.
+        """
         load_no = len(self._table.tokens()) + 1
         known = qc_rows.join(self.read().select("sample_id", "first_load_no"), "sample_id", "left")
         rows = derive(known, load_no=str(load_no), first_load_no=f"coalesce(first_load_no, {load_no})")
-        commit(*side_writes, self._table.appending(rows, f"load-{load_no}"))
+        by_run = derive(rows, run=run_id("sample_id")).hint("rebalance", "run").sortWithinPartitions("sample_id")
+        commit(*side_writes, self._table.appending(by_run.drop("run"), f"load-{load_no}"))
         self._table.compact()
 
     def outcomes(self) -> DataFrame:

@@ -12,9 +12,6 @@ from strainlens.operators.relational import derive, first_per_key, summarise
 KEY_HEADER = "id"
 KEY_COLUMNS = (KEY_HEADER, "source_path")
 
-# The width limit of common spreadsheet programs. Headers become a schema, so their number needs a bound.
-MOST_COLUMNS = 16_384
-
 _NUMBERED = re.compile(r" \[\d+]\Z")
 
 
@@ -55,14 +52,6 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
     return keyed.where("has_key").drop("has_key")
 
 
-def distinct_headers(headers: DataFrame) -> list[str]:
-    """The sorted headers other than the key. Fails, and drops nothing, if no sheet could hold them all."""
-    rows = headers.where(f"header != '{KEY_HEADER}'").select("header").distinct().take(MOST_COLUMNS + 1)
-    if len(rows) > MOST_COLUMNS:
-        raise ValueError(f"The sheets have more than {MOST_COLUMNS} different headers")
-    return sorted(row.header for row in rows)
-
-
 def first_records(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """The earliest record of each id, with a map ``cells`` from header to text."""
     records = summarise(

@@ -86,10 +86,15 @@ class HoldingJob(StreamJob):
     Waiting rows lie in the table ``ledger``, which each batch replaces by what it has decided and what is
     still WAITING. Unlike watermarked state, it never drops a late row, does not gather a busy key in one
     task, can be inspected, and can be emptied by ``finish`` when no later row will come to move the clock.
+    The clock is the latest time of any arrival, held or not, and is stored in the token of each ledger.
     """
 
     ledger_schema: str
 
+    @abstractmethod
+    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
+        """The arrivals that wait for a decision, with the columns that it needs."""
+
     @abstractmethod
     def decide(self, rows: DataFrame, clock: str) -> DataFrame:
         """Ledger rows with a ``status``. Rows with the time ``clock``, in microseconds, may still arrive."""
@@ -102,14 +107,18 @@ class HoldingJob(StreamJob):
     def main_table(self) -> StoredTable:
         """The result table, which ``outputs`` writes last."""
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
+
     def absorb(self, batch: DataFrame, token: str) -> None:
-        (clock,) = batch.selectExpr(f"coalesce(max(unix_micros({self.time_column})), {-_END_OF_TIME})").first()
-        self._advance(batch, clock, token)
+        (latest,) = batch.selectExpr(f"coalesce(max(unix_micros({self.time_column})), {-_END_OF_TIME})").first()
+        clock = max([latest, *(int(used.partition("-at")[2]) for used in self._ledger().tokens() if "-at" in used)])
+        self._advance(self.held_rows(batch, token), clock, f"{token}-at{clock}")
 
     def finish(self) -> None:
         """Settle every waiting row."""
-        nothing = self.prepare(self.spark.createDataFrame([], self.schema).limit(0))
-        self._advance(nothing, _END_OF_TIME, f"end-{len(self._ledger().tokens())}")
+        nothing, token = self.spark.createDataFrame([], self.schema).limit(0), f"end-{len(self._ledger().tokens())}"
+        self._advance(self.held_rows(nothing, token), _END_OF_TIME, token)
 
     def result(self) -> DataFrame:
         return self.main_table().read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from strainlens import schemas
 from strainlens.conventions import DATABASES
 from strainlens.functions.times import later_by
-from strainlens.operators.relational import summarise
+from strainlens.operators.relational import lookup_side, summarise
 from strainlens.operators.reports import files, profiles, qc_table
 from strainlens.sources.stored import StoredTable, Write
 from strainlens.streaming.base import WAITING, HoldingJob
@@ -17,17 +17,25 @@ class ClassificationQcStream(HoldingJob):
     """Stores a sample's QC row when its four reports are there (COMPLETE) or it has waited too long (TIMEOUT).
 
     A row is written once, so storing it earlier would freeze a half-arrived sample. Files that come after
-    their sample's release go to the table ``late_files``.
+    their sample's release go to the table ``late_files``. A file's text is appended to ``contents`` once, and
+    the ledger holds only its keys.
     """
 
     schema = schemas.INBOX_FILES
     time_column = "modified_at"
     file_schema = f"{schema}, sample_id string, db string"
-    ledger_schema = f"{file_schema}, gate string, released_at timestamp, status string"
+    ledger_schema = (
+        "path string, modified_at timestamp, sample_id string, db string, stored_in string, "
+        "gate string, released_at timestamp, status string"
+    )
     patience = timedelta(days=7)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return files.name_keys(arrivals).where("sample_id IS NOT NULL").drop("run_id")
+    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
+        reports = files.name_keys(arrivals).where("sample_id IS NOT NULL")
+        contents = self.table("contents", self.schema)
+        contents.append(reports.select("path", "modified_at", "content"), token)
+        folder = contents.folders()[contents.tokens().index(token)].rpartition("/")[2]
+        return reports.selectExpr("path", "modified_at", "sample_id", "db", f"'{folder}' AS stored_in")
 
     def decide(self, rows: DataFrame, clock: str) -> DataFrame:
         firsts = [f"min(modified_at) FILTER (WHERE db = '{db}')" for db in DATABASES]
@@ -52,9 +60,9 @@ class ClassificationQcStream(HoldingJob):
 
     def outputs(self, ledger: DataFrame, token: str) -> list[Write]:
         released = ledger.where("status = 'RELEASED'")
-        chosen = released.join(files.chosen_reports(released).select("path"), "path", "left_semi")
+        chosen = self._opened(released.join(files.chosen_reports(released).select("path"), "path", "left_semi"))
         gates = released.select("sample_id", "gate", "released_at").distinct()
-        late = ledger.where("status = 'LATE'").drop("gate", "released_at", "status")
+        late = self._opened(ledger.where("status = 'LATE'"))
         return [
             self.late_files().appending(late, token),
             self.main_table().appending(qc_table.qc_rows(profiles.from_files(chosen)).join(gates, "sample_id"), token),
@@ -66,3 +74,10 @@ class ClassificationQcStream(HoldingJob):
     def late_files(self) -> StoredTable:
         """The files that came too late to count."""
         return self.table("late_files", self.file_schema)
+
+    def _opened(self, held: DataFrame) -> DataFrame:
+        """Ledger rows with their ``content``, which is read from only the batches that brought them."""
+        held = lookup_side(held)
+        folders = [f"{self.output_folder}/contents/{row[0]}" for row in held.select("stored_in").distinct().collect()]
+        contents = self.spark.read.schema(self.schema).parquet(*folders)
+        return contents.join(held.select("path", "modified_at", "sample_id", "db"), ["path", "modified_at"])

@@ -30,7 +30,7 @@ class MatePairingStream(HoldingJob):
         super().__init__(spark, arrival_folder, output_folder)
         self.reads_folder = reads_folder
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
+    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
         is_read_file = f"{in_folder('path', self.reads_folder, recursive=True)} AND path RLIKE {_MATE_DIGIT}"
         return arrivals.where(is_read_file).select("path", "modified_at")
 

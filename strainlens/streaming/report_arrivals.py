@@ -1,6 +1,7 @@
 """Daily classification throughput, from the stream of report lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strainlens import schemas
 from strainlens.functions.numbers import percent
@@ -11,6 +12,7 @@ from strainlens.streaming.base import StreamJob
 from strainlens.workspace import checkpointed
 
 _DAY = ["report_day", "db"]
+_REPORT = [*_DAY, "path"]
 _COUNTS = ("line_count", "reports", "reads", "unclassified_reads")
 
 
@@ -18,27 +20,44 @@ def _totals(counts: DataFrame) -> DataFrame:
     return summarise(counts, _DAY, *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS))
 
 
+def _bitmaps(lines: DataFrame, *more: str) -> DataFrame:
+    return summarise(lines, [*_REPORT, "word"], "bit_or(bits) AS bits", *more)
+
+
 class ReportArrivalsStream(StreamJob):
-    """Keeps the table ``daily``. Lines and reports each count on first sight, however late that is."""
+    """Keeps the table ``daily``. Lines and reports each count on first sight, however late that is.
+
+    The stream has no state of its own. The table ``seen`` has a bit for each line of a report, and since a copy
+    has the day of its original, a batch consults only the days that occur in it.
+    """
 
     schema = schemas.REPORT_LINES
     time_column = "written_at"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        lines = arrivals.selectExpr(
-            "path",
-            "line_no",
+        return arrivals.selectExpr(
             f"{utc_date('written_at')} AS report_day",
             "db",
+            "path",
+            "shiftright(line_no, 6) AS word",
+            "shiftleft(1L, line_no & 63) AS bits",
             "greatest(taxon_fragment, 0) AS reads",
             "if(rank_code = 'U', reads, 0) AS unclassified_reads",
         )
-        new_lines = derive(lines.dropDuplicates(["path", "line_no"]), line_count="1L")
-        new_reports = derive(lines.select(*_DAY, "path").dropDuplicates(), reports="1L")
-        return union_all([new_lines, new_reports])
 
     def absorb(self, batch: DataFrame, token: str) -> None:
-        self.save(self._daily().appending(checkpointed(_totals(batch)), token))
+        lines = checkpointed(batch.distinct())
+        (days,) = lines.selectExpr("collect_set(report_day)").first()
+        seen = self._seen().read().where(F.col("report_day").isin(days))
+        known = lines.join(seen.withColumnRenamed("bits", "seen_bits"), [*_REPORT, "word"], "left")
+        sums = (f"sum({name}) AS {name}" for name in ("reads", "unclassified_reads"))
+        unseen = known.where("bits & coalesce(seen_bits, 0) = 0")
+        new_lines = checkpointed(_bitmaps(unseen, "count(*) AS line_count", *sums))
+        new_reports = derive(new_lines.select(_REPORT).distinct().join(seen, _REPORT, "left_anti"), reports="1L")
+        self.save(
+            self._daily().appending(_totals(union_all([new_lines, new_reports])), token),
+            self._seen().appending(new_lines.select(*_REPORT, "word", "bits"), token),
+        )
 
     def result(self) -> DataFrame:
         """Per day and database: lines, reports, reads and the unclassified part of them."""
@@ -47,3 +66,6 @@ class ReportArrivalsStream(StreamJob):
     def _daily(self) -> StoredTable:
         schema = ", ".join(["report_day date", "db string", *(f"{name} bigint" for name in _COUNTS)])
         return self.table("daily", schema, fold=_totals)
+
+    def _seen(self) -> StoredTable:
+        return self.table("seen", "report_day date, db string, path string, word int, bits bigint", fold=_bitmaps)

@@ -136,15 +136,16 @@ def test_attributes_are_overlaid_and_a_stopped_merge_leaves_the_store(spark, tmp
         bookkeeping.merge_attribute_updates(frame(schemas.ATTR_UPDATES, rows), str(tmp_path))
 
     def stored():
-        return tuples(StoredTable(spark, str(tmp_path)).read(), "doc_key", "name", "value")
+        return tuples(bookkeeping.attribute_store(spark, str(tmp_path)).read(), "doc_key", "name", "value")
 
     merge(1, k={"a": "1", "b": "2"})
-    with stop_at("replace"):
+    with stop_at("append"):
         merge(2, k={"b": "9", "c": "3"}, m={"x": "1"})
     assert stored() == [("k", "a", "1"), ("k", "b", "2")]
     merge(2, k={"b": "9", "c": "3"}, m={"x": "1"})
     merge(1, k={"a": "1", "b": "2"})
     assert stored() == [("k", "a", "1"), ("k", "b", "9"), ("k", "c", "3"), ("m", "x", "1")]
+    assert spark.read.parquet(bookkeeping.attribute_store(spark, str(tmp_path)).folders()[-1]).count() == 2
 
 
 def random_sheet(rng):
@@ -177,6 +178,13 @@ def test_sheets_widen_the_table_and_keep_each_first_record(spark, tmp_path, file
     assert tuples(sheets.as_records(table), "id", "explode(cells)", "source_path") == in_order(gathered_by_hand(good))
 
 
+def test_a_sheet_wider_than_any_spreadsheet_is_stored_with_the_others(spark, tmp_path):
+    names = ",".join(map(str, range(17_000)))
+    files = frame(schemas.INBOX_FILES, [("/wide", at(), f"id,{names}\nw,{names}"), ("/narrow", at(), "id,x\nn,1")])
+    headers, records = bookkeeping.store_sheet_records(files, str(tmp_path))
+    assert headers.count() == 17_001 and tuples(records, "id", "cells['16999']") == [("n", None), ("w", "16999")]
+
+
 def test_sheets_are_not_stored_in_an_unknown_format(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
         bookkeeping.append_sheets(frame(schemas.INBOX_FILES, []), str(tmp_path), "xlsx")

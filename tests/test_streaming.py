@@ -71,6 +71,8 @@ def test_samples_wait_for_their_reports_and_late_files_are_set_aside(spark, tmp_
         ("R_3", "TIMEOUT", at(15), "avium"),
     ]
     assert tuples(job.late_files().read(), "path") == [("/a/R_1_myco.kreport",), ("/m/R_2_myco.kreport",)]
+    assert spark.read.parquet(f"{tmp_path}/contents/data-*").count() == 9
+    assert "content" not in spark.read.parquet(f"{tmp_path}/ledger/data-*").columns
 
 
 def test_mates_pair_across_batches_and_a_stop(spark, tmp_path, stop_at):
@@ -90,3 +92,11 @@ def test_mates_pair_across_batches_and_a_stop(spark, tmp_path, stop_at):
         ("/fq/b_2.fq.gz", "SECOND_ONLY", None, at(minutes=121)),
         ("/fq/c_1.fq.gz", "FIRST_ONLY", None, at(minutes=120)),
     ]
+
+
+def test_any_later_file_raises_a_lone_mate_and_the_clock_is_remembered(spark, tmp_path):
+    job = MatePairingStream(spark, f"{tmp_path}/in", str(tmp_path), reads_folder="/fq")
+    for path, day in (("/fq/a_1.fq.gz", 0), ("/notes.txt", 30), ("/fq/b_2.fq.gz", 1)):
+        deliver(job, [(path, 1, at(day))])
+    raised = [("/fq/a_1.fq.gz", "FIRST_ONLY"), ("/fq/b_2.fq.gz", "SECOND_ONLY")]
+    assert tuples(job.result(), "path", "status") == raised
