@@ -18,10 +18,11 @@ from strainlens.jobs import (
     references,
     screening,
 )
+from strainlens.jobs.batches import unfinished
 from strainlens.operators.catalog.references import sample_assemblies, sample_species
 from strainlens.operators.catalog.selection import SampleFilter
 from strainlens.operators.quality import completeness
-from strainlens.operators.quality.assembly import PAIRED, R2_ONLY
+from strainlens.operators.quality.assembly import KINDS, PAIRED, R2_ONLY
 from strainlens.operators.reads.quality import by_cycle
 from strainlens.operators.reports.qc_table import FAULT_STATUSES
 from strainlens.plans.registry import named_queries
@@ -29,7 +30,7 @@ from strainlens.session import build_session
 from strainlens.sources import fasta, fastq
 from strainlens.sources.sam import read_sam
 from strainlens.sources.storage import FileSystemStorage
-from strainlens.sources.stored import store
+from strainlens.sources.stored import StoredTable, store
 from strainlens.streaming.attributes import AttributeStream
 from strainlens.streaming.classification_qc import ClassificationQcStream
 from strainlens.streaming.mate_pairing import MatePairingStream
@@ -58,7 +59,8 @@ _ARGUMENTS = {
     "reads": {"help": "folder of paired, gzipped FASTQ files"},
     "assemblies": {"help": "folder of FASTA files"},
     "alignments": {"help": "folder tree of SAM files"},
-    "sheet": {"help": "the QC sheet, saved as CSV"},
+    "sheet": {"help": "the sheet, saved as CSV"},
+    "kind": {"choices": [completeness.KIND, *KINDS]},
     "sheets": {"help": "folder tree of hand-kept QC sheets"},
     "updates": {"help": "Parquet table of attribute updates"},
     "arrivals": {"help": "folder in which Parquet files land"},
@@ -69,12 +71,15 @@ _ARGUMENTS = {
     "markers": {"help": "FASTA of marker gene variants; a header's first word names the gene"},
     "stream": {"choices": sorted(_STREAMS)},
     "query": {"choices": sorted(named_queries()), "metavar": "query"},
-    "--genomes": {"required": True, "help": "Parquet table of reference sequences"},
+    "--genomes": {"required": True, "help": "folder of .fna files, output of load-genomes, or Parquet table"},
     "--taxa": {"required": True, "help": "Parquet table of the taxonomy"},
     "--labels": {"required": True, "nargs": "+", "help": "files of 'sample: species' lines"},
     "--references": {"required": True, "help": "file that lists each species' assembly and accessions"},
     "--include": {"type": _comma_list, "default": [], "help": "only these samples, comma-separated"},
     "--exclude": {"type": _comma_list, "default": [], "help": "not these samples, comma-separated"},
+    "--sample": {"help": "'reports' is one file, which belongs to this sample"},
+    "--listed": {"action": "store_true", "help": "'reports' is a file of tab-separated samples and absolute paths"},
+    "--shortest-contig": {"type": int, "default": 200, "help": "leave out, but count, shorter pieces"},
     "--subfolders": {"action": "store_true", "help": "look for reads in subfolders too"},
     "--separator": {"default": ",", "help": "cell separator of the sheet"},
     "--reopen": {"nargs": "+", "default": [], "choices": FAULT_STATUSES, "help": "recompute rows with these statuses"},
@@ -86,6 +91,8 @@ _ARGUMENTS = {
 _SAMPLE_CHOICE = ("--include", "--exclude")
 _READ_CHOICE = ("--subfolders", *_SAMPLE_CHOICE)
 _LISTS = ("--labels", "--references")
+_REPORT_CHOICE = ("--sample", "--listed")
+_LISTED_REPORTS = "sample_id string, path string"
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -102,14 +109,36 @@ def _samples(args: Namespace) -> SampleFilter:
     return SampleFilter(args.include, args.exclude)
 
 
-def _read_pairs(spark: SparkSession, args: Namespace) -> DataFrame:
+def _read_pairs(spark: SparkSession, args: Namespace, job: str | None = None) -> DataFrame:
+    """The chosen samples' reads. The files of samples that ``job`` has finished are not opened."""
     storage = FileSystemStorage(spark)
     files = fastq.find_read_files(storage, args.reads, subfolders=args.subfolders, samples=_samples(args))
-    return fastq.read_fastq_pairs(files)
+    return fastq.read_fastq_pairs(unfinished(files, args.output, job) if job else files)
 
 
 def _genomes(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.GENOMES).parquet(args.genomes)
+    loaded = StoredTable(spark, args.genomes, schemas.GENOMES)
+    return loaded.read() if loaded.folders() else spark.read.schema(schemas.GENOMES).parquet(args.genomes)
+
+
+def _reference_genomes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """``_genomes``, which may here also be a folder of FASTA files. Those are loaded into ``<output>/genomes``."""
+    storage, location = FileSystemStorage(spark), f"{args.output}/genomes"
+    if args.genomes.endswith(".parquet") or storage.find(args.genomes, [".fna"], allow_empty=True).isEmpty():
+        return _genomes(spark, args)
+    references.load_reference_genomes(storage, args.genomes, _species_refs(spark, args), location)
+    return StoredTable(spark, location, schemas.GENOMES).read()
+
+
+def _quality_reports(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
+    storage = FileSystemStorage(spark)
+    if args.sample:
+        listed = spark.createDataFrame([(args.sample, storage.spelling(args.reports))], _LISTED_REPORTS)
+    elif args.listed:
+        listed = spark.read.csv(storage.spelling(args.reports), _LISTED_REPORTS, sep="\t", mode="FAILFAST")
+    else:
+        return quality_tables.read_report_folder(storage, args.reports, kind)
+    return quality_tables.read_listed_reports(storage, listed, kind)
 
 
 def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,8 +150,9 @@ def _species_refs(spark: SparkSession, args: Namespace) -> DataFrame:
     return sections.where("assembly IS NOT NULL")
 
 
-def _assemblies_of_samples(spark: SparkSession, args: Namespace) -> DataFrame:
-    return sample_assemblies(_labels(spark, args), _species_refs(spark, args))
+def _references(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """The assembly of each sample, and the genomes."""
+    return sample_assemblies(_labels(spark, args), _species_refs(spark, args)), _reference_genomes(spark, args)
 
 
 @_command("classification-qc", "reports", "output", "--reopen", "--separator")
@@ -145,24 +175,37 @@ def _audit_reports(spark: SparkSession, args: Namespace) -> None:
     classification_qc.audit_reports(FileSystemStorage(spark), args.reports, args.output)
 
 
-@_command("completeness-qc", "reports", "output")
+@_command("completeness-qc", "reports", "output", *_REPORT_CHOICE)
 def _completeness_qc(spark: SparkSession, args: Namespace) -> None:
     """Add new samples' completeness reports to their table and export its sheet."""
-    reports = quality_tables.read_report_folder(FileSystemStorage(spark), args.reports, completeness.KIND)
+    reports = _quality_reports(spark, args, completeness.KIND)
     table = f"{args.output}/{completeness.KIND}"
     quality_tables.load_completeness(reports, table, f"{args.output}/quarantine")
     quality_tables.export_completeness_sheet(spark, table, f"{table}_sheet")
 
 
-@_command("assembly-qc", "reports", "output", *_LISTS, "--second-mate-only")
+@_command("assembly-qc", "reports", "output", *_LISTS, *_REPORT_CHOICE, "--second-mate-only")
 def _assembly_qc(spark: SparkSession, args: Namespace) -> None:
     """Add new samples' assembly reports to their table and export its sheet."""
     kind = R2_ONLY if args.second_mate_only else PAIRED
-    reports = quality_tables.read_report_folder(FileSystemStorage(spark), args.reports, kind)
+    reports = _quality_reports(spark, args, kind)
     species = sample_species(_labels(spark, args), _species_refs(spark, args))
     quality_tables.update_assembly_qc(reports, species, args.output, [kind])
 
 
+@_command("import-quality-sheet", "sheet", "kind", "output", "--separator")
+def _import_quality_sheet(spark: SparkSession, args: Namespace) -> None:
+    """Start or extend the completeness table or an assembly table from an existing sheet."""
+    quality_tables.import_quality_sheet(spark, args.sheet, args.kind, f"{args.output}/{args.kind}", args.separator)
+
+
+@_command("load-genomes", "genome_folder", "output", "--references")
+def _load_genomes(spark: SparkSession, args: Namespace) -> None:
+    """Add the listed assemblies' FASTA files to a table of reference genomes."""
+    storage = FileSystemStorage(spark)
+    references.load_reference_genomes(storage, args.genome_folder, _species_refs(spark, args), args.output)
+
+
 @_command("resolve-references", "genome_folder", "output", *_LISTS)
 def _resolve_references(spark: SparkSession, args: Namespace) -> None:
     """Find the reference assembly and genome file of every labelled sample."""
@@ -267,8 +310,8 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
 @_command("reads-to-variants", "reads", "output", "--genomes", *_LISTS, *_READ_CHOICE)
 def _reads_to_variants(spark: SparkSession, args: Namespace) -> None:
     """Align raw reads to each sample's reference and call variants."""
-    targets = _assemblies_of_samples(spark, args)
-    alignment.reads_to_variants(_read_pairs(spark, args), targets, _genomes(spark, args), args.output)
+    read_pairs = _read_pairs(spark, args, alignment.VARIANT_CALLING)
+    alignment.reads_to_variants(read_pairs, *_references(spark, args), args.output)
 
 
 @_command("call-variants", "alignments", "output", "--genomes")
@@ -281,27 +324,44 @@ def _call_variants(spark: SparkSession, args: Namespace) -> None:
 def _recalibrate(spark: SparkSession, args: Namespace) -> None:
     """Measure the error rates of SAM records and rewrite their base qualities."""
     records, genomes = read_sam(spark, args.alignments), _genomes(spark, args)
-    alignment.write_error_table(records, genomes, f"{args.output}/errors")
     alignment.write_recalibrated(records, genomes, f"{args.output}/errors", f"{args.output}/alignments")
 
 
-@_command("assemble", "reads", "output", "--second-mate-only", *_READ_CHOICE)
+@_command("assemble", "reads", "output", "--second-mate-only", "--shortest-contig", *_READ_CHOICE)
 def _assemble(spark: SparkSession, args: Namespace) -> None:
     """Assemble and polish each sample's reads."""
-    assembly.assemble_samples(_read_pairs(spark, args), args.output, second_mate_only=args.second_mate_only)
+    read_pairs = _read_pairs(spark, args, assembly.assembling_job(args.second_mate_only))
+    settings = {"second_mate_only": args.second_mate_only, "shortest_contig": args.shortest_contig}
+    assembly.assemble_samples(read_pairs, args.output, **settings)
+
+
+@_command("polish", "assemblies", "reads", "output", *_READ_CHOICE)
+def _polish(spark: SparkSession, args: Namespace) -> None:
+    """Correct existing assemblies from their own reads."""
+    contigs = _samples(args).apply(fasta.read_assemblies(spark, args.assemblies))
+    assembly.polish_assemblies(contigs, _read_pairs(spark, args, assembly.POLISHING), args.output)
+
+
+@_command("check-assemblies", "assemblies", "reads", "output", "--genomes", *_LISTS, *_READ_CHOICE)
+def _check_assemblies(spark: SparkSession, args: Namespace) -> None:
+    """Check existing assemblies together with their reads and extend both assembly tables."""
+    contigs = _samples(args).apply(fasta.read_assemblies(spark, args.assemblies))
+    read_pairs = _read_pairs(spark, args, assembly.checking_job(KINDS))
+    assembly.check_with_reads(contigs, read_pairs, *_references(spark, args), args.output)
 
 
 @_command("compare-assemblies", "assemblies", "output", "--genomes", *_LISTS, "--second-mate-only")
 def _compare_assemblies(spark: SparkSession, args: Namespace) -> None:
     """Align assemblies to their references and write assembly reports."""
     contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
-    assembly.report_assembly_metrics(contigs, _assemblies_of_samples(spark, args), _genomes(spark, args), args.output)
+    assembly.report_assembly_metrics(contigs, *_references(spark, args), args.output)
 
 
 @_command("reads-to-assembly-qc", "reads", "output", "--genomes", *_LISTS, "--second-mate-only", *_READ_CHOICE)
 def _reads_to_assembly_qc(spark: SparkSession, args: Namespace) -> None:
     """Assemble raw reads, compare the result with each sample's reference and extend the assembly table."""
-    inputs = _read_pairs(spark, args), _assemblies_of_samples(spark, args), _genomes(spark, args)
+    job = assembly.checking_job([R2_ONLY if args.second_mate_only else PAIRED])
+    inputs = _read_pairs(spark, args, job), *_references(spark, args)
     assembly.reads_to_assembly_qc(*inputs, args.output, second_mate_only=args.second_mate_only)
 
 
@@ -309,7 +369,7 @@ def _reads_to_assembly_qc(spark: SparkSession, args: Namespace) -> None:
 def _scaffold(spark: SparkSession, args: Namespace) -> None:
     """Order and orient the contigs of assemblies along their references."""
     contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
-    assembly.scaffold_assemblies(contigs, _assemblies_of_samples(spark, args), _genomes(spark, args), args.output)
+    assembly.scaffold_assemblies(contigs, *_references(spark, args), args.output)
 
 
 @_command("find-markers", "assemblies", "markers", "output", "--second-mate-only")

@@ -9,19 +9,53 @@ from strainlens import schemas
 from strainlens.functions import paths
 from strainlens.functions.text import literal, literals
 from strainlens.operators.quality import assembly, completeness
-from strainlens.operators.relational import union_all
-from strainlens.sources.sheets import export_sheet
+from strainlens.operators.relational import derive, first_per_key, summarise, union_all
+from strainlens.sources.sheets import export_sheet, read_sheet
 from strainlens.sources.storage import Storage
 from strainlens.sources.stored import StoredTable, Write, commit
 from strainlens.workspace import checkpointed, concurrently
 
+# The names that the checking tools give to every sample's report.
+_TOOL_NAMES = ("report", "transposed_report", "short_summary")
+
+# How a cell becomes a value. A spreadsheet gives whole numbers a decimal point once their column has an empty cell.
+_FROM_CELL = {
+    "string": "{}",
+    "double": "try_cast({} AS double)",
+    "bigint": r"try_cast(regexp_replace({}, r'\.0*$', '') AS bigint)",
+}
+
 
 def read_report_folder(storage: Storage, folder: str, kind: str) -> DataFrame:
-    """The reports of one kind under ``folder``, in files named after their samples, as ``QUALITY_REPORTS`` rows."""
+    """The reports of one kind under ``folder``, as ``QUALITY_REPORTS`` rows.
+
+    A file is named after its sample, or has the tool's own name and lies in a subfolder that is. It gets no
+    sample, and so will be quarantined, if it has the tool's name without such a folder, or if its name recurs
+    in the folders of several other samples.
+    """
     found = storage.find(folder, [".json" if kind == completeness.KIND else ".tsv"], recursive=True)
-    reports = storage.with_content(found).selectExpr(
+    is_nested = f"NOT {paths.in_folder('path', storage.spelling(folder))}"
+    names = derive(
+        found,
+        by_name=paths.named_sample(paths.file_name("path")),
+        by_folder=f"""if({is_nested}, {paths.named_sample("split_part(path, '/', -2)")}, NULL)""",
+        other_sample="if(contains(by_folder, '_'), nullif(by_folder, by_name), NULL)",
+    )
+    recurring = summarise(names, ["by_name"], "min(other_sample) < max(other_sample) AS recurs")
+    sample = f"""CASE WHEN by_name IN ({literals(_TOOL_NAMES)}) THEN by_folder
+                      WHEN other_sample IS NULL OR NOT recurs THEN by_name END"""
+    return _opened(storage, derive(names.join(recurring, "by_name"), sample_id=sample), kind)
+
+
+def read_listed_reports(storage: Storage, listed: DataFrame, kind: str) -> DataFrame:
+    """The reports that ``listed`` names by ``sample_id`` and ``path``, whatever their files are called."""
+    return _opened(storage, derive(listed, modified_at="timestamp_micros(0)"), kind)
+
+
+def _opened(storage: Storage, files: DataFrame, kind: str) -> DataFrame:
+    reports = storage.with_content(files).selectExpr(
         "xxhash64(path, modified_at) AS report_id",
-        f"{paths.named_sample(paths.file_name('path'))} AS sample_id",
+        "sample_id",
         f"{literal(kind)} AS kind",
         "modified_at AS written_at",
         "content",
@@ -29,8 +63,38 @@ def read_report_folder(storage: Storage, folder: str, kind: str) -> DataFrame:
     return checkpointed(reports)
 
 
+def sheet_headers(kind: str) -> dict[str, str]:
+    """The columns of a kind's table, with their headers in its sheet."""
+    if kind == completeness.KIND:
+        return {"sample_id": "id", **completeness.MEMBERS}
+    if kind in assembly.KINDS:
+        return {"sample_id": "id", "species": "Species", **assembly.HEADERS}
+    raise ValueError(f"Unknown kind of sheet {kind!r}")
+
+
+def import_quality_sheet(
+    spark: SparkSession, sheet_path: str, kind: str, table_location: str, separator: str = ","
+) -> DataFrame:
+    """Take over the new samples of an existing sheet, so that later loads pass over them; returns the table.
+
+    The first row of an id counts. Rows without one go to the table ``<table_location>_unnamed_rows``.
+    """
+    headers = sheet_headers(kind)
+    table = (_completeness_table if kind == completeness.KIND else _assembly_table)(spark, table_location)
+    cells = read_sheet(spark, sheet_path, list(headers.values()), separator).toDF(*headers)
+    unnamed = StoredTable(spark, f"{table_location}_unnamed_rows", cells.schema)
+    cells = checkpointed(derive(cells, row_no="struct(input_file_name(), monotonically_increasing_id())"))
+    firsts = first_per_key(_unstored(cells, table), ["sample_id"], "row_no")
+    rows = firsts.selectExpr(*(f"{_FROM_CELL[dtype].format(name)} AS {name}" for name, dtype in table.read().dtypes))
+    commit(
+        unnamed.appending(cells.where("sample_id IS NULL").drop("row_no").exceptAll(unnamed.read())),
+        table.appending(rows),
+    )
+    return table.read()
+
+
 def _unstored(rows: DataFrame, table: StoredTable, key: str = "sample_id") -> DataFrame:
-    return rows.join(table.read().select(key), key, "left_anti")
+    return rows.where(f"{key} IS NOT NULL").join(table.read().select(key), key, "left_anti")
 
 
 def _quarantining(invalid_reports: DataFrame, location: str) -> Write:
@@ -45,7 +109,7 @@ def _completeness_table(spark: SparkSession, location: str) -> StoredTable:
 def load_completeness(reports: DataFrame, table_location: str, quarantine_location: str) -> DataFrame:
     """Store the earliest valid completeness report of each new sample and return the whole table."""
     table = _completeness_table(reports.sparkSession, table_location)
-    invalid = reports.where(f"kind = '{completeness.KIND}' AND NOT {completeness.IS_VALID}")
+    invalid = reports.where(f"kind = '{completeness.KIND}' AND (sample_id IS NULL OR NOT {completeness.IS_VALID})")
     commit(
         _quarantining(invalid, quarantine_location),
         table.appending(completeness.first_reports(_unstored(reports, table))),
@@ -59,7 +123,7 @@ def export_completeness_sheet(
     """Replace the 11-column sheet of the completeness table and return its cells as read back."""
     rows = _completeness_table(spark, table_location).read()
     cells = rows.selectExpr(*(f"string({column}) AS {column}" for column in rows.columns))
-    return export_sheet(cells, ["id", *completeness.MEMBERS.values()], sheet_location, separator)
+    return export_sheet(cells, list(sheet_headers(completeness.KIND).values()), sheet_location, separator)
 
 
 def _assembly_table(spark: SparkSession, location: str) -> StoredTable:
@@ -81,9 +145,9 @@ def load_assembly_metrics(
             for kind, table in tables.items()
         )
 
-    unstored = reports.join(stored(), ["sample_id", "kind"], "left_anti")
+    unstored = reports.where("sample_id IS NOT NULL").join(stored(), ["sample_id", "kind"], "left_anti")
     new_rows = checkpointed(sample_species.join(assembly.first_reports(unstored, tables), "sample_id", "right"))
-    invalid = reports.where(f"kind IN ({literals(tables)}) AND NOT {assembly.IS_VALID}")
+    invalid = reports.where(f"kind IN ({literals(tables)}) AND (sample_id IS NULL OR NOT {assembly.IS_VALID})")
     commit(
         _quarantining(invalid, quarantine_location),
         *(table.appending(new_rows.where(f"kind = {literal(kind)}").drop("kind")) for kind, table in tables.items()),
@@ -95,7 +159,7 @@ def export_assembly_sheet(
     spark: SparkSession, table_location: str, sheet_location: str, separator: str = ","
 ) -> DataFrame:
     """Replace the 42-column sheet of one assembly table and return its cells as read back."""
-    headers = ["id", "Species", *assembly.HEADERS.values()]
+    headers = list(sheet_headers(assembly.PAIRED).values())
     return export_sheet(_assembly_table(spark, table_location).read(), headers, sheet_location, separator)
 
 

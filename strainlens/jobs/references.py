@@ -4,11 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from strainlens import schemas
+from strainlens.functions.paths import file_name
 from strainlens.operators.catalog import references
 from strainlens.operators.catalog.labels import unresolved_labels
 from strainlens.operators.catalog.references import GENOME_PREFIX, GENOME_SUFFIX
+from strainlens.operators.masks import files_by_mask
+from strainlens.operators.relational import derive, first_per_key, summarise
+from strainlens.sources.fasta import records_of
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import publish, store
+from strainlens.sources.stored import StoredTable, commit, publish, store
 from strainlens.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -31,6 +36,32 @@ def resolve_references(
     )["sample_references"]
 
 
+def load_reference_genomes(
+    storage: Storage, genome_folder: str, species_refs: DataFrame, table_location: str
+) -> DataFrame:
+    """Add the listed assemblies that are not stored yet to the table of genomes, from their ``.fna`` files.
+
+    An assembly is ``usable``, and stored, if exactly one file matches it; the others are listed in the table
+    ``<table_location>_rejects``. Returns the records of all matching files. Later steps tell sequences apart by
+    name, so one whose name another assembly has taken is stored as ``<assembly>|<contig>``.
+    """
+    table = StoredTable(storage.spark, table_location, schemas.GENOMES)
+    wanted = checkpointed(species_refs.select("assembly").distinct().join(table.read(), "assembly", "left_anti"))
+    matches = files_by_mask(wanted, storage.listing(genome_folder), GENOME_PREFIX, GENOME_SUFFIX)
+    matches = checkpointed(derive(matches, fasta_count="count(*) OVER (PARTITION BY assembly)"))
+    records = first_per_key(records_of(storage.with_content(matches)), ["assembly", "path", "contig"], "record_no")
+    named = derive(records, file_name=file_name("path"), length="bigint(length(bases))", usable="fasta_count = 1")
+    loaded = checkpointed(named.select("assembly", "file_name", "contig", "length", "bases", "fasta_count", "usable"))
+
+    usable = loaded.where("usable").join(table.read().selectExpr("contig", "true AS is_taken"), "contig", "left")
+    keeps_name = "is_taken IS NULL AND assembly = min(assembly) OVER (PARTITION BY contig)"
+    genomes = usable.selectExpr(f"if({keeps_name}, contig, assembly || '|' || contig) AS contig", "assembly", "bases")
+    counts = summarise(wanted.join(matches, "assembly", "left"), ["assembly"], "count(path) AS fasta_count")
+    rejects = StoredTable(storage.spark, f"{table_location}_rejects")
+    commit(rejects.replacing(counts.where("fasta_count != 1")), table.appending(genomes))
+    return loaded
+
+
 def check_genome_folder(
     storage: Storage,
     working_folder: str,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strainlens.conventions import ASSEMBLY_ENDING, R2_ASSEMBLY_ENDING
 from strainlens.functions import paths
 from strainlens.functions.dna import reverse_complement
-from strainlens.functions.text import ends_with, literal
+from strainlens.functions.text import ascii_upper, ends_with, literal
 from strainlens.sources.named_files import write_named_files
 from strainlens.workspace import staged
 
@@ -38,13 +38,24 @@ def read_assemblies(spark: SparkSession, folder: str, *, second_mate_only: bool
     return staged(contigs)
 
 
-def _wrapped(bases: str) -> str:
+def records_of(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of whole files by their records: ``record_no``, ``contig`` and upper-case ``bases``."""
+    records = r"posexplode(split('\n' || content, '\n>')) AS (record_no, record)"
+    return files.selectExpr("* EXCEPT (content)", records).where("record_no > 0").selectExpr(
+        "* EXCEPT (record)",
+        r"regexp_extract(record, r'(?U)\A(\S*)') AS contig",
+        ascii_upper(r"regexp_replace(record, r'(?U)\A[^\n]*\n?|\s+', '')") + " AS bases",
+    )
+
+
+def wrapped(bases: str) -> str:
+    """An expression that breaks a sequence into lines."""
     return rf"regexp_replace({bases}, '(.{{{LINE_WIDTH}}})(?=.)', '$1\n')"
 
 
 def write_assemblies(contigs: DataFrame, folder: str, ending: str = ASSEMBLY_ENDING) -> int:
     """Write one file per sample with its contigs in ``contig_no`` order; returns the number of files."""
-    text = rf"concat('>', header, '\n', {_wrapped('bases')})"
+    text = rf"concat('>', header, '\n', {wrapped('bases')})"
     records = contigs.selectExpr(f"sample_id || {literal(ending)} AS file_name", "contig_no", f"{text} AS text")
     return write_named_files(records, folder, "contig_no")
 
@@ -56,7 +67,7 @@ def write_scaffolds(layout: DataFrame, folder: str) -> int:
     """
     title = r"concat('>', CASE WHEN place IS NULL THEN header WHEN place = 1 THEN reference END, '\n')"
     gap = f"repeat('N', int(gap_after + pmod(-length - gap_after, {LINE_WIDTH})))"
-    letters = _wrapped(f"concat_ws('', if(is_reverse, {reverse_complement('bases')}, bases), {gap})")
+    letters = wrapped(f"concat_ws('', if(is_reverse, {reverse_complement('bases')}, bases), {gap})")
     pieces = layout.selectExpr(
         f"sample_id || '{ASSEMBLY_ENDING}' AS file_name",
         "struct(place IS NULL, reference, place, contig_id) AS turn",

@@ -30,9 +30,12 @@ def _text_columns(headers: Sequence[str]) -> StructType:
 
 
 def read_sheet(spark: SparkSession, location: str, headers: Sequence[str], separator: str = ",") -> DataFrame:
-    """The cells of a CSV file, or a folder of them, which must have exactly these headers. Empty cells are null."""
+    """The cells under these headers of a CSV file, or a folder of like ones, in any order. Empty cells are null."""
     options = {"sep": separator, "header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    return spark.read.csv(location, _text_columns(headers), mode="FAILFAST", **options)
+    sheet = spark.read.csv(location, mode="FAILFAST", **options)
+    if absent := [header for header in headers if header not in sheet.columns]:
+        raise ValueError(f"{location} lacks the header {', '.join(absent)}")
+    return sheet.select([sheet[sheet.columns.index(header)] for header in headers])
 
 
 def export_sheet(cells: DataFrame, headers: Sequence[str], location: str, separator: str = ",") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from strainlens import schemas
 from strainlens.cli import main
+from strainlens.jobs.quality_tables import sheet_headers
 from strainlens.sources.stored import StoredTable
 from tests.support import arrow_table, at, dna, fastq_files, substituted, tiling_mates, tuples, write_files
 
@@ -23,7 +24,7 @@ def run(spark, tmp_path, monkeypatch):
     files = {
         "labels.yaml": "R_1: Aa_bb\n",
         "refs.yaml": "Aa_bb:\n- A1\n",
-        "ref/A1.fna": "",
+        "ref/A1.fna": f">c the chromosome\r\n{genome[:70].lower()}\r\n{genome[70:]}\r\n",
         "old/a.qc.csv": "id,x\nH_1,7",
     }
     write_files(tmp_path, files | {"genes.fna": f">gene1 variant 1\n{genome[100:400]}\n"})
@@ -67,11 +68,11 @@ def test_screening_commands(run):
     assert run("audit-reports b/reports @d", "d", "reason") == []
 
 
-def test_variant_commands(run):
-    genomes = "--genomes @genomes.parquet"
-    assert run(f"reads-to-variants fq/R @a {genomes} {LISTS}", "a/calls", "sample_id", "pos") == [("R_1", 601)]
-    assert run(f"call-variants @a/sam @b {genomes}", "b/calls", "sample_id", "pos") == [("R_1", 601)]
-    assert run(f"recalibrate @a/sam @c {genomes}", "c/alignments", "min(changed)") == [(100,)]
+def test_variant_commands(run, tmp_path):
+    assert run(f"reads-to-variants fq/R @a --genomes @ref {LISTS}", "a/calls", "sample_id", "pos") == [("R_1", 601)]
+    assert (tmp_path / "a/vcf/R_1_ploidy.vcf").read_text().splitlines()[-1].startswith("c\t601\t")
+    assert run("call-variants @a/sam @b --genomes @a/genomes", "b/calls", "sample_id", "pos") == [("R_1", 601)]
+    assert run("recalibrate @a/sam @c --genomes @genomes.parquet", "c/alignments", "min(changed)") == [(100,)]
 
 
 def test_assembly_commands(run):
@@ -88,3 +89,43 @@ def test_assembly_qc_from_raw_reads(run):
     command = f"reads-to-assembly-qc fq/R @a --genomes @genomes.parquet {LISTS}"
     figures = ("reference_properly_paired_pct", "genome_fraction_pct", "n_mismatches_per_100_kbp")
     assert run(command, "a/assembly", *figures) == [("100.0", "100.0", "83.333")]
+
+
+def test_genomes_are_loaded_once_and_only_from_a_single_file(run, tmp_path):
+    listed = "".join(f"S{n}:\n- A{n}\n" for n in range(1, 5))
+    write_files(tmp_path, {"refs.yaml": listed, "ref/A2.fna": ">x\nA", "ref/_A22.fna": ">y\nC"})
+    assert run("load-genomes ref @g --references refs.yaml", "g_rejects") == [("A2", 2), ("A3", 0), ("A4", 0)]
+    write_files(tmp_path, {"ref/A1.fna": ">changed\nT", "ref/v[A3].fna": ">c\nac gt\nN\n>p 1\n>c\nTT\n"})
+    stored = run("load-genomes ref @g --references refs.yaml", "g", "assembly", "contig", "length(bases)")
+    assert stored == [("A1", "c", 1200), ("A3", "A3|c", 5), ("A3", "p", 0)]
+
+
+def test_reports_of_one_name_stay_separate_samples(run, spark, tmp_path):
+    names = ["R_1/transposed_report", "R_2/transposed_report", "old/R_3", "report", "R_4/my_copy", "R_5/my_copy"]
+    write_files(tmp_path, {f"reports/{name}.tsv": f"N50\n{number}" for number, name in enumerate(names, 1)})
+    expected = [("R_1", "1"), ("R_2", "2"), ("R_3", "3"), ("R_4", "5"), ("R_9", "4")]
+    assert run(f"assembly-qc reports @a {LISTS}", "a/assembly", "sample_id", "n50") == expected[:3]
+    assert StoredTable(spark, f"{tmp_path}/a/quarantine").read().count() == 3
+    write_files(tmp_path, {"listed.tsv": f"R_4\t{tmp_path}/reports/R_4/my_copy.tsv\n"})
+    assert run(f"assembly-qc listed.tsv @a --listed {LISTS}", "a/assembly", "sample_id", "n50") == expected[:4]
+    assert run(f"assembly-qc reports/report.tsv @a --sample R_9 {LISTS}", "a/assembly", "sample_id", "n50") == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "cell", "value", "load"),
+    [
+        ("completeness", "complete_count", "124.0", 124, "completeness-qc reports @a"),
+        ("assembly_r2", "n50", "1.50", "1.50", f"assembly-qc reports @a --second-mate-only {LISTS}"),
+    ],
+)
+def test_samples_of_an_imported_sheet_are_skipped_later(run, tmp_path, kind, column, cell, value, load):
+    headers = dict(reversed(sheet_headers(kind).items()))
+    rows = [{"sample_id": "R_1", column: cell}, {"sample_id": "R_2"}, {"sample_id": "R_1", column: "9"}, {column: "9"}]
+    lines = [";".join(row.get(name, "") for name in headers) for row in (headers, *rows)]
+    reports = {"json": '{"results": {"Complete BUSCOs": 7}}', "tsv": "N50\n7"}
+    files = {f"reports/R_{n}.{ending}": text for n in (1, 2, 3) for ending, text in reports.items()}
+    write_files(tmp_path, files | {"sheet.csv": "\r\n".join(lines)})
+    for _ in range(2):
+        unnamed = run(f"import-quality-sheet @sheet.csv {kind} @a --separator ;", f"a/{kind}_unnamed_rows", column)
+        assert unnamed == [("9",)]
+    assert run(load, f"a/{kind}", "sample_id", column) == [("R_1", value), ("R_2", None), ("R_3", type(value)(7))]
