@@ -16,7 +16,8 @@ from strainlens.llm.token_files import read_token_files, write_token_files
 from strainlens.llm.tokenizing import tokenizer_file
 from strainlens.llm.toxicity import toxicity_scores
 from strainlens.llm.words import WHITE_SPACE_RUN
-from strainlens.workspace import scratch_folder
+from strainlens.operators.relational import union_all
+from strainlens.workspace import concurrently, scratch_folder
 
 TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
@@ -55,11 +56,19 @@ def nearest_example_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of every web page by its text, markup and address. The text model learns from the documents."""
-    model = fit_trigram_model(corpus_table(spark, sf_dir, "documents"))
-    languages = identify_languages(page_evidence(spread_table(spark, sf_dir, "pages")), model)
-    return languages.withColumnRenamed("doc_id", "page_id")
+def fused_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page by its text, markup and address, and of every document by text and source.
+
+    A row has either a ``page_id`` or a ``doc_id``. The text model learns from a sample of the documents.
+    """
+    docs, pages = (spread_table(spark, sf_dir, name) for name in ("documents", "pages"))
+    model = fit_trigram_model(docs)
+    of_docs, of_pages = concurrently(
+        spark,
+        lambda: identify_languages(docs, model, declared="NULL", host="source"),
+        lambda: identify_languages(page_evidence(pages), model).withColumnRenamed("doc_id", "page_id"),
+    )
+    return union_all([of_docs, of_pages]).selectExpr("doc_id", "page_id", "* EXCEPT (doc_id, page_id)")
 
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

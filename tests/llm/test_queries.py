@@ -69,6 +69,9 @@ def test_shard_digests(spark, folder, texts):
     assert {(row.shard, row.slot) for row in rows} == {(shard, at) for shard in sizes for at in range(sizes[shard])}
 
 
-def test_pages_get_the_language_that_they_declare(spark, folder):
-    judged = queries.page_languages(spark, folder).join(spark.read.parquet(f"{folder}/pages.parquet"), "page_id")
-    assert judged.selectExpr("""avg(int(contains(html, 'lang="' || language)))""").first()[0] > 0.9
+def test_every_page_and_document_gets_a_language_and_mostly_its_own(spark, folder):
+    found = queries.fused_languages(spark, folder).collect()
+    docs, pages = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("documents", "pages"))
+    claimed = {(row["doc_id"], None): row["lang"] for row in docs}
+    claimed |= {(None, row["page_id"]): row["html"].partition('lang="')[2][:2] for row in pages}
+    assert len(found) == len(claimed) and np.mean([claimed[row[:2]] == row.language for row in found]) > 0.9
