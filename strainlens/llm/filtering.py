@@ -21,7 +21,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     rivals = docs.join(repeated, "doc_id", "left_semi").selectExpr("doc_id", "text", "struct(*) AS document")
     chosen = summarise(rivals, ["doc_id"], "max_by(document, struct(text)) AS document").select("document.*")
-    return docs.join(repeated, "doc_id", "left_anti").union(chosen).select(*map(quoted, docs.columns))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen).select(*map(quoted, docs.columns))
 
 
 def rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
