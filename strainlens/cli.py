@@ -141,6 +141,12 @@ def _quality_reports(spark: SparkSession, args: Namespace, kind: str) -> DataFra
     return quality_tables.read_listed_reports(storage, listed, kind)
 
 
+def _assemblies(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str]:
+    """The contigs, and the folder for results on them. Those on second-mate assemblies go to the subfolder ``r2``."""
+    contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
+    return contigs, f"{args.output}/r2" if args.second_mate_only else args.output
+
+
 def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
     return bookkeeping.read_label_lists(FileSystemStorage(spark), args.labels, critical=True)
 
@@ -353,8 +359,8 @@ def _check_assemblies(spark: SparkSession, args: Namespace) -> None:
 @_command("compare-assemblies", "assemblies", "output", "--genomes", *_LISTS, "--second-mate-only")
 def _compare_assemblies(spark: SparkSession, args: Namespace) -> None:
     """Align assemblies to their references and write assembly reports."""
-    contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
-    assembly.report_assembly_metrics(contigs, *_references(spark, args), args.output)
+    contigs, output = _assemblies(spark, args)
+    assembly.report_assembly_metrics(contigs, *_references(spark, args), output)
 
 
 @_command("reads-to-assembly-qc", "reads", "output", "--genomes", *_LISTS, "--second-mate-only", *_READ_CHOICE)
@@ -368,18 +374,16 @@ def _reads_to_assembly_qc(spark: SparkSession, args: Namespace) -> None:
 @_command("scaffold", "assemblies", "output", "--genomes", *_LISTS, "--second-mate-only")
 def _scaffold(spark: SparkSession, args: Namespace) -> None:
     """Order and orient the contigs of assemblies along their references."""
-    contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
-    assembly.scaffold_assemblies(contigs, *_references(spark, args), args.output)
+    contigs, output = _assemblies(spark, args)
+    assembly.scaffold_assemblies(contigs, *_references(spark, args), output)
 
 
 @_command("find-markers", "assemblies", "markers", "output", "--second-mate-only")
 def _find_markers(spark: SparkSession, args: Namespace) -> None:
     """Search assemblies for marker genes and write completeness reports."""
-    contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=args.second_mate_only)
+    contigs, output = _assemblies(spark, args)
     genes = fasta.read_fasta_records(spark, args.markers)
-    assembly.report_completeness(
-        contigs, genes.selectExpr("split_part(header, ' ', 1) AS marker", "bases"), args.output
-    )
+    assembly.report_completeness(contigs, genes.selectExpr("split_part(header, ' ', 1) AS marker", "bases"), output)
 
 
 @_command("stream", "stream", "arrivals", "output", "--every", "--finish")

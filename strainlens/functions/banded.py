@@ -60,12 +60,28 @@ def cigar_of(runs: Iterable[tuple[str, int]]) -> str:
 
 
 def align_batches(batches: Iterator[pa.RecordBatch], scoring: Scoring) -> Iterator[pa.RecordBatch]:
-    """Replace the columns ``query``, ``window``, ``entry`` and ``exit`` by the best ``Alignment``."""
+    """Replace the columns ``query``, ``window``, ``entry`` and ``exit`` by the best ``Alignment``.
+
+    The matches that directly follow a bound entry are always taken, so no gap eats into them.
+    """
     for batch in batches:
-        texts, ends = (Letters.of(batch[name]) for name in ("query", "window")), batch.select(["entry", "exit"])
-        found = pa.array(align(*texts, scoring, *(end.to_numpy() for end in ends.columns)), _ALIGNMENT)
-        rest = batch.drop_columns(["query", "window", "entry", "exit"])
-        yield with_columns(rest, **dict(zip(Alignment._fields, found.flatten(), strict=True)))
+        queries, windows = (Letters.of(batch[name]) for name in ("query", "window"))
+        entries, exits = (batch[name].to_numpy() for name in ("entry", "exit"))
+        must_insert = np.maximum(entries - exits, 0) * (exits != FREE)
+        taken = np.minimum(_leading_matches(queries, windows, entries), queries.lengths - must_insert)
+        rests = (Letters.of(text.cut(text.offsets[:-1] + taken, text.offsets[1:])) for text in (queries, windows))
+        found = [
+            rest._replace(score=rest.score + count * scoring.match, path="=" * count + rest.path)
+            for count, rest in zip(taken.tolist(), align(*rests, scoring, entries, exits), strict=True)
+        ]
+        columns = dict(zip(Alignment._fields, pa.array(found, _ALIGNMENT).flatten(), strict=True))
+        yield with_columns(batch.drop_columns(["query", "window", "entry", "exit"]), **columns)
+
+
+def _leading_matches(queries: Letters, windows: Letters, entries: np.ndarray) -> np.ndarray:
+    ours, theirs = queries.codes(), windows.codes()[queries.positions(windows.offsets[:-1] + np.maximum(entries, 0))]
+    misses = np.append(0, np.cumsum((ours != theirs) | (ours == OTHER)))
+    return queries.row_sums(misses[1:] == queries.per_letter(misses[queries.offsets[:-1]])) * (entries != FREE)
 
 
 def align(queries: Letters, windows: Letters, scoring: Scoring, entries: np.ndarray, exits: np.ndarray) -> list:

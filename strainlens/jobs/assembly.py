@@ -4,6 +4,7 @@ Every job here adds the samples that it has not finished before to its tables an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from strainlens.operators.assemblies.contiguity import (
 from strainlens.operators.assemblies.markers import marker_completeness
 from strainlens.operators.assemblies.scaffolding import lay_out_contigs
 from strainlens.operators.quality import assembly, completeness
-from strainlens.operators.reads.mapping import IS_LONG_ENOUGH, align_pairs, reference_targets
+from strainlens.operators.reads.mapping import IS_LONG_ENOUGH, align_pairs
 from strainlens.operators.reads.quality import mates
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.sources.fasta import write_assemblies, write_scaffolds
@@ -42,8 +43,8 @@ def assembling_job(second_mate_only: bool) -> str:
 
 
 def checking_job(kinds: Sequence[str]) -> str:
-    """The name under which ``check_with_reads`` records its finished samples."""
-    return f"{'_and_'.join(kinds)}_check"
+    """The name under which ``check_with_reads`` records its finished samples, and of its table."""
+    return "checks" if len(kinds) > 1 else f"{kinds[0]}_checks"
 
 
 def assemble_samples(
@@ -174,7 +175,7 @@ def check_with_reads(
     samples = lookup_side(samples.selectExpr("sample_id", reason))
     store(samples.where("reason IS NOT NULL"), f"{output_folder}/rejects")
     fit = (rows.join(samples.where("reason IS NULL"), "sample_id", "left_semi") for rows in (contigs, read_pairs))
-    return _check(*fit, sample_assemblies, genomes, output_folder, kinds)[0]
+    return _Check(sample_assemblies, genomes, references, output_folder, kinds).run(*fit, output_folder)[0]
 
 
 def reads_to_assembly_qc(
@@ -191,54 +192,67 @@ def reads_to_assembly_qc(
     assembly is in it too, with no contigs and its read figures.
     """
     kind = assembly.R2_ONLY if second_mate_only else assembly.PAIRED
-    pairs = read_pairs.join(reference_targets(sample_assemblies, genomes)[0], "sample_id", "left_semi")
+    references = lookup_side(reference_sizes(sample_assemblies, genomes))
+    pairs = read_pairs.join(references, "sample_id", "left_semi")
     contigs = assemble_samples(pairs, output_folder, second_mate_only=second_mate_only)
-    contigs = derive(contigs, contig_id="xxhash64(sample_id, header, bases)")
-    return _check(contigs, pairs, sample_assemblies, genomes, output_folder, [kind])[1]
-
-
-def _check(
-    contigs: DataFrame,
-    read_pairs: DataFrame,
-    sample_assemblies: DataFrame,
-    genomes: DataFrame,
-    output_folder: str,
-    kinds: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """Check the samples of ``read_pairs``, which all have a reference. Returns ``checks`` and the assembly tables."""
-    spark, job = contigs.sparkSession, checking_job(kinds)
-    batch, (targets, sequences) = Batch(read_pairs, output_folder, job), reference_targets(sample_assemblies, genomes)
-    references = lookup_side(reference_sizes(sample_assemblies, genomes).join(batch.samples, "sample_id", "left_semi"))
-
-    def of_contigs() -> list[DataFrame]:
-        counted = Batch(contigs_with_reference(contigs, references), output_folder, job)
-        blocks = _blocks_of(counted, genomes, output_folder if len(kinds) > 1 else f"{output_folder}/{job}")
-        reads = mates(batch.inputs).where(IS_LONG_ENOUGH)
-        return concurrently(
-            spark,
-            lambda: checkpointed(compare_with_references(counted.inputs, blocks, references)),
-            lambda: checkpointed(structural_variations(counted.inputs, blocks, reads)),
+    contigs = derive(contigs, contig_id="xxhash64(sample_id, header)")
+    check = _Check(sample_assemblies, genomes, references, output_folder, [kind])
+    return check.run(contigs, pairs, f"{output_folder}/{kind}_alignment")[1]
+
+
+@dataclass(frozen=True)
+class _Check:
+    """The check of assemblies with their reads, for samples that are among ``references``."""
+
+    sample_assemblies: DataFrame
+    genomes: DataFrame
+    references: DataFrame
+    output_folder: str
+    kinds: Sequence[str]
+
+    def run(self, contigs: DataFrame, read_pairs: DataFrame, blocks_folder: str) -> tuple[DataFrame, DataFrame]:
+        """Check the unfinished samples of ``read_pairs``. Returns all checks so far, and the assembly tables."""
+        job = checking_job(self.kinds)
+        batch = Batch(read_pairs, self.output_folder, job)
+        counted = Batch(contigs_with_reference(contigs, self.references), self.output_folder, job)
+        figures = batch.add(job, self._figures(counted, batch.inputs, blocks_folder))
+        tables = self._report(figures)
+        return batch.finish(job), tables
+
+    def _figures(self, contigs: Batch, read_pairs: DataFrame, blocks_folder: str) -> DataFrame:
+        spark, reads = read_pairs.sparkSession, mates(read_pairs).where(IS_LONG_ENOUGH)
+
+        def of_contigs() -> list[DataFrame]:
+            blocks = _blocks_of(contigs, self.genomes, blocks_folder)
+            return concurrently(
+                spark,
+                lambda: checkpointed(compare_with_references(contigs.inputs, blocks, self.references)),
+                lambda: checkpointed(structural_variations(contigs.inputs, blocks, reads)),
+            )
+
+        def of_reads() -> DataFrame:
+            pairs = read_pairs.join(self.references.selectExpr("sample_id", "assembly AS target"), "sample_id")
+            sequences = derive(self.genomes.where("assembly IS NOT NULL"), target="assembly")
+            rates = mapping_rates(align_pairs(pairs, sequences, long_gaps=False))
+            return checkpointed(rates.where(f"kind IN ({literals(self.kinds)})"))
+
+        (compared, variations), rates = concurrently(spark, of_contigs, of_reads)
+        counts = ["n_contigs", "total_length", "genome_fraction_pct", "n_misassemblies", "n_structural_variations"]
+        figures = (
+            rates.join(self.references, "sample_id")
+            .join(compared.drop("assembly", "reference_length", "reference_gc_pct"), "sample_id", "left")
+            .join(variations, ["sample_id", "kind"], "left")
+            .fillna(0, counts)
         )
-
-    def of_reads() -> DataFrame:
-        records = align_pairs(batch.inputs.join(targets, "sample_id"), sequences, long_gaps=False)
-        return checkpointed(mapping_rates(records).where(f"kind IN ({literals(kinds)})"))
-
-    (compared, variations), rates = concurrently(spark, of_contigs, of_reads)
-    figures = (
-        rates.join(references, "sample_id")
-        .join(compared.drop("assembly", "reference_length", "reference_gc_pct"), "sample_id", "left")
-        .join(variations, ["sample_id", "kind"], "left")
-        .fillna(0, ["n_contigs", "total_length", "genome_fraction_pct", "n_misassemblies", "n_structural_variations"])
-    )
-    table = "checks" if len(kinds) > 1 else f"{kinds[0]}_checks"
-    figures = batch.add(table, derive(figures, n_misassemblies="n_misassemblies - n_structural_variations"))
-    text = assembly.report_text(figures.columns)
-    reports = figures.selectExpr(
-        "xxhash64(sample_id, kind) AS report_id", "sample_id", "kind", "now() AS written_at", f"{text} AS content"
-    )
-    species = sample_assemblies.selectExpr("sample_id", "reported_species AS species")
-    for kind in kinds:
-        _write_reports(figures.where(f"kind = '{kind}'"), text, ".tsv", f"{output_folder}/{kind}_metrics_reports")
-    tables = update_assembly_qc(checkpointed(reports), species, output_folder, kinds)
-    return batch.finish(table), tables
+        return derive(figures, n_misassemblies="n_misassemblies - n_structural_variations")
+
+    def _report(self, figures: DataFrame) -> DataFrame:
+        """Write the report files, and load the same texts into the assembly tables."""
+        text, folder = assembly.report_text(figures.columns), self.output_folder
+        for kind in self.kinds:
+            _write_reports(figures.where(f"kind = '{kind}'"), text, ".tsv", f"{folder}/{kind}_metrics_reports")
+        reports = figures.selectExpr(
+            "xxhash64(sample_id, kind) AS report_id", "sample_id", "kind", "now() AS written_at", f"{text} AS content"
+        )
+        species = self.sample_assemblies.selectExpr("sample_id", "reported_species AS species")
+        return update_assembly_qc(checkpointed(reports), species, folder, self.kinds)

@@ -13,28 +13,31 @@ LINE_WIDTH = 80
 
 
 def read_fasta_records(spark: SparkSession, location: str, mask: str = "*") -> DataFrame:
-    """The ``header`` and unwrapped ``bases`` of each record, with its ``file_name``.
+    """The ``header`` and unwrapped ``bases`` of each record, with its ``file_name`` and ``place`` in that.
 
     The start of a header serves as the line separator, so Spark splits a large file between records.
     """
     records = spark.read.text(location, lineSep="\n>", pathGlobFilter=mask).where(r"value RLIKE r'\S'")
     return records.selectExpr(
         f"{paths.SCANNED_FILE_NAME} AS file_name",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         r"regexp_extract(value, r'^>?([^\r\n]*)') AS header",
         r"regexp_replace(value, r'\A[^\n]*|\s+', '') AS bases",
     )
 
 
 def read_assemblies(spark: SparkSession, folder: str, *, second_mate_only: bool = False) -> DataFrame:
-    """The contigs of the paired-read or else the second-mate assemblies in ``folder``, by the sample in each name."""
+    """The contigs of the paired-read or else the second-mate assemblies in ``folder``, by the sample in each name.
+
+    Ids ascend within a file and depend on no other, so stored results can refer to them in later runs.
+    """
     records = read_fasta_records(spark, folder, f"*{ASSEMBLY_ENDING}")
     contigs = records.where(f"{ends_with('file_name', R2_ASSEMBLY_ENDING)} = {second_mate_only}").selectExpr(
-        "monotonically_increasing_id() AS contig_id",
+        "xxhash64(file_name) DIV 2 + row_number() OVER (PARTITION BY file_name ORDER BY place) AS contig_id",
         f"{paths.named_sample('file_name')} AS sample_id",
         "header",
         "bases",
     )
-    # Later steps join on the ids, which a second scan with other splits would hand out differently.
     return staged(contigs)
 
 

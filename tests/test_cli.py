@@ -62,7 +62,7 @@ def test_bookkeeping_commands(run):
 def test_screening_commands(run):
     assert run("read-quality fq/R @a", "a/read_quality", "valid_reads", "mean_quality") == [(96, 37.0)] * 2
     sources = "--genomes @genomes.parquet --taxa @taxa.parquet"
-    assert run(f"build-databases @db {sources}", "db/kmer_index", "count(*)") == [(1440,)]
+    assert run(f"build-databases @db {sources}", "db/shelves", "sum(size(kmers))") == [(1440,)]
     assert run("screen fq/R @db @b --only myco", "b/myco_lines", "max(depth)") == [(1,)]
     assert run("classification-qc b/reports @c", "c/classification_qc", "main_taxon_s") == [("Aa bb",)]
     assert run("audit-reports b/reports @d", "d", "reason") == []
