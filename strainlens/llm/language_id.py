@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainlens.functions.batches import with_columns
-from strainlens.llm.arrays import flat_bytes, matrix_rows, row_sums, text_slices
+from strainlens.llm.arrays import flat_bytes, matrix_rows, offsets_of, ranges, row_sums, text_slices
 from strainlens.llm.frames import VALID_TEXT, identified_texts
 from strainlens.operators.relational import derive, hinted_by_size, summarise
 from strainlens.workspace import checkpointed_with, staged
@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 
 _GRAM_BITS = 16
 _NO_GRAM = 0
+_STRETCH_BYTES = 128
 
 # For bytes.translate: letters in lower case, other ASCII as a blank, all further bytes as they are.
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower() if chr(b) in string.ascii_letters else " ") for b in range(256))
@@ -104,17 +105,19 @@ def identify_languages(
     host: str = "host",
     smoothing: float = 5.0,
     min_confidence: float = 0.5,
+    min_purity: float = 0.65,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``language``, its ``confidence``, ``text_language`` by text alone, and ``accepted``.
+    """Per document: ``doc_id``, ``language``, ``confidence``, ``text_language``, ``purity`` and ``accepted``.
 
     ``declared`` and ``host`` are SQL expressions; null or empty means no evidence. A host without a dot has
     neither domain nor suffix. ``smoothing`` is how many pages' weight each level gives to the one above.
     Texts are read once and not shuffled. Every level is summed per task before it is shuffled, so a hot host
-    costs nothing, and a page's own text is taken out of the sums that judge it.
+    costs nothing, and a page's own text is taken out of the sums that it is weighed against.
 
-    A document is accepted if it has letters and its language is a known one with ``min_confidence``; an empty
-    text gets the language of its surroundings but is not accepted. A tie goes to the first of
-    ``model.languages``. Repeated rows each get a row.
+    ``text_language`` is the choice by text alone, and ``purity`` the share of the text that, stretch by stretch,
+    is in its commonest language. A document is accepted if its language is a known one with ``min_confidence``
+    and it has ``min_purity``. A text without letters gets the language of its surroundings and a purity of 0.
+    A tie goes to the first of ``model.languages``. Repeated rows each get a row.
     """
     evidence = identified_texts(
         docs, f"nullif(lower(string({declared})), '') AS declared", f"nullif(lower(string({host})), '') AS host"
@@ -148,10 +151,10 @@ def identify_languages(
         "languages[int(array_position(joint, array_max(joint))) - 1] AS language",
         "array_max(joint) / aggregate(joint, 0D, (total, share) -> total + share) AS confidence",
         "languages[int(array_position(belief, array_max(belief))) - 1] AS text_language",
-        "has_letters",
+        "purity",
     )
-    is_accepted = f"has_letters AND language != '{UNDETERMINED}' AND confidence >= {min_confidence}D"
-    return derive(decided, accepted=is_accepted).drop("has_letters")
+    is_accepted = f"language != '{UNDETERMINED}' AND confidence >= {min_confidence}D AND purity >= {min_purity}D"
+    return derive(decided, accepted=is_accepted)
 
 
 def _with_level_votes(rows: DataFrame, votes: str, languages: int) -> DataFrame:
@@ -171,21 +174,30 @@ def _with_level_votes(rows: DataFrame, votes: str, languages: int) -> DataFrame:
 
 
 def _with_text_beliefs(evidence: DataFrame, model: TrigramModel) -> DataFrame:
-    """Replace ``text`` by ``belief``, its likelihoods scaled to sum to 1, and ``has_letters``."""
+    """Replace ``text`` by ``belief``, its likelihoods scaled to sum to 1, and its ``purity``."""
     shared = evidence.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            grams, offsets = _trigrams(batch["text"])
-            # Each byte is in three trigrams, and must count once.
-            logs = np.column_stack([row_sums(row.take(grams), offsets, np.float64) for row in shared.value]) / 3
+            by_stretch, firsts = _stretch_likelihoods(batch["text"], shared.value)
+            logs = np.add.reduceat(by_stretch, firsts)
             shares = np.exp(logs - logs.max(1, keepdims=True))
-            belief, has_letters = shares / shares.sum(1, keepdims=True), logs[:, 0] < 0
-            yield with_columns(batch.drop_columns(["text"]), belief=matrix_rows(belief), has_letters=has_letters)
-
-    return evidence.mapInArrow(
-        weigh, "doc_id bigint, declared string, host string, belief array<double>, has_letters boolean"
-    )
+            # Under the noise model every trigram costs the same, which measures a stretch's letters.
+            won = np.add.reduceat(np.eye(logs.shape[1])[by_stretch.argmax(1)] * np.abs(by_stretch[:, :1]), firsts)
+            belief, purity = shares / shares.sum(1, keepdims=True), won.max(1) / np.maximum(won.sum(1), 1)
+            yield with_columns(batch.drop_columns(["text"]), belief=matrix_rows(belief), purity=purity)
+
+    schema = "doc_id bigint, declared string, host string, belief array<double>, purity double"
+    return derive(evidence.mapInArrow(weigh, schema), has_letters="purity > 0")
+
+
+def _stretch_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log likelihoods of all stretches, and which is each text's first. A byte is in three trigrams."""
+    grams, offsets = _trigrams(texts)
+    counts = -(-np.diff(offsets) // _STRETCH_BYTES)
+    bounds = np.append(np.repeat(offsets[:-1], counts) + ranges(0, counts) * _STRETCH_BYTES, offsets[-1])
+    sums = [row_sums(language.take(grams), bounds, np.float64) for language in log_probabilities]
+    return np.column_stack(sums) / 3, offsets_of(counts)[:-1]
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -82,7 +82,7 @@ def longest_repeats(docs: DataFrame, shortest: int = 5, chunk_bytes: int = _CHUN
 
 @dataclass(frozen=True)
 class _Level:
-    """One round of questions and answers. Unless it ``is_exact``, 32 bits are compared, which can only add candidates.
+    """The count at one length. Unless it ``is_exact``, 32 bits are compared, which can only add candidates.
 
     The answer flags every window that occurs twice, or, if it ``spares_first``, all but its first occurrence.
     """

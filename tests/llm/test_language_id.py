@@ -46,6 +46,13 @@ def test_surroundings_decide_only_where_the_text_cannot(model):
     assert len({found[at]["text_language"] for at in range(8)}) == 1
 
 
+def test_a_text_in_two_languages_is_rejected_but_a_quotation_is_not(model):
+    texts = [f"{written_in('de', 1, 200)} {written_in('fr', 2, words)}" for words in (0, 30, 170)]
+    found = identify_languages(documents(texts), model, "NULL", "NULL").orderBy("doc_id").collect()
+    assert [row.purity for row in found] == pytest.approx([1, 0.87, 0.54], abs=0.05)
+    assert [row.accepted for row in found] == [True, True, False]
+
+
 def test_a_declaration_that_every_page_carries_counts_for_nothing(model):
     rows = [(seed, written_in("fr" if seed % 10 else "de", seed), "de", None) for seed in range(200)]
     found = keyed(identify_languages(frame(EVIDENCE, [*rows, (-1, "ta", "de", None)]), model), "doc_id")
