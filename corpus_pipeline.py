@@ -21,7 +21,7 @@ from strainlens.workspace import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages.
+    """Drop the documents that are in none of the corpus's languages, or in several.
 
     The text model learns from ``lang``. Documents have no markup, and their ``source`` stands for a host.
     """
