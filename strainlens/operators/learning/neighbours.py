@@ -3,7 +3,7 @@
 In each order, samples are sorted by a sequence of taxa drawn from their whole profile, each with a chance equal to
 its share (Moulton and Jiang 2018). Alike samples draw alike, and so end up close together. The order is cut into
 blocks of equal size, each searched by one matrix product; a taxon that leads in a third of all samples just fills
-more blocks. After each round, a fixed set of samples is compared with its true neighbours.
+more blocks. After each pass, a fixed set of samples is compared with its true neighbours.
 """
 
 from collections.abc import Iterator
