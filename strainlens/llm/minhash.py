@@ -47,7 +47,7 @@ def near_duplicate_groups(
     prints = staged(_fingerprints(texts, shingle_words, scheme))
     same_set = ["set_a", "set_b"]
     originals = summarise(prints.where("n_shingles > 0"), same_set, "min(doc_id) AS root", "count(*) AS copies")
-    copies = prints.join(originals.where("copies > 1"), same_set).where("doc_id != root")
+    copies = prints.join(staged_lookup(originals.where("copies > 1")), same_set).where("doc_id != root")
     copies = staged_lookup(copies.select("doc_id", *same_set, "root"))
     distinct = prints.join(copies, ["doc_id", *same_set], "left_anti").where("n_shingles > 0")
     members = staged(_bucket_members(distinct))
