@@ -4,6 +4,9 @@ On unit vectors a high cosine is a short Euclidean distance, so such a pair tend
 several quantised Gaussian projections. The cells of each table are its buckets. Within a bucket all cosines are
 computed, block against block, and a pair counts in the first table that brings it together. Pairs never become
 rows: a task reports each vector's number of links, and enough links to connect them.
+
+A crowd of nearly equal vectors is not compared with itself at all. Vectors within half the threshold angle of one
+pivot are all linked with each other, so such a clique is only counted.
 """
 
 from collections.abc import Iterator
@@ -83,16 +86,18 @@ def near_duplicate_vectors(
     originals, (count,) = checkpointed_with(originals, "count(*)", save=staged)
 
     hashing = StableHashing.sized_for(count, min_cosine, miss_rate)
-    hashed = staged(_with_buckets(originals, hashing))
+    hashed = _with_cliques(staged(_with_buckets(originals, hashing)), min_cosine, block_size)
     found = union_all(
         staged(_compare(_tiles(hashed, first, first + _TABLES_PER_SHUFFLE, block_size), min_cosine))
         for first in range(0, hashing.tables, _TABLES_PER_SHUFFLE)
     )
     degrees = summarise(found, ["node AS original"], "sum(links) AS links")
-    roots = group_roots(found.select("node", "root")).toDF("original", "root")
-    judged = originals.join(degrees, "original", "left").join(roots, "original", "left")
+    sizes = staged_lookup(summarise(hashed, ["clique"], "sum(copies) - 1 AS fellows").where("fellows > 0"))
+    roots = group_roots(found.select("node", "root").union(hashed.select("original", "clique")))
+    judged = hashed.join(sizes, "clique", "left").join(degrees, "original", "left")
+    judged = judged.join(roots.toDF("original", "root"), "original", "left")
     linked = rows.join(judged, "embedding").selectExpr(
-        "vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, original) AS component_id"
+        "vec_id", "coalesce(links, 0) + coalesce(fellows, 0) AS n_links", "coalesce(root, original) AS component_id"
     )
     alone = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return derive(linked.union(alone), kept="vec_id = component_id")
@@ -105,29 +110,69 @@ def _unit_rows(embeddings: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
 def _with_buckets(originals: DataFrame, hashing: StableHashing) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for some in (batch.filter(lengths == length) for length in np.unique(lengths)):
-                yield with_columns(some, buckets=matrix_rows(hashing.buckets(_unit_rows(some["embedding"]))))
+        for batch in _of_one_length(batches):
+            yield with_columns(batch, buckets=matrix_rows(hashing.buckets(_unit_rows(batch["embedding"]))))
 
     return originals.mapInArrow(assign, f"{originals.schema.toDDL()}, buckets array<int>")
 
 
+def _with_cliques(hashed: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """Add ``clique``: the randomly drawn pivot of a vector's largest bucket if that is near enough, else itself."""
+    half_angle_cosine = sqrt((1 + min_cosine) / 2) + 1e-12
+
+    def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _of_one_length(batches):
+            cosines = (_unit_rows(batch["embedding"]) * _unit_rows(batch["centre"])).sum(1)
+            yield batch.select(["original", "pivot"]).filter(cosines >= half_angle_cosine)
+
+    entries = hashed.selectExpr("original", "posexplode(buckets) AS (table, bucket)")
+    drawn = summarise(entries, _TILE[:2], "count(*) AS size", "min_by(original, xxhash64(original)) AS pivot")
+    crowded = entries.join(staged_lookup(drawn.where(f"2 * size > {block_size}")), _TILE[:2])
+    pivots = summarise(crowded, ["original"], "max_by(pivot, size) AS pivot")
+    both = pivots.join(hashed.selectExpr("original AS pivot", "embedding AS centre"), "pivot")
+    both = both.join(hashed.select("original", "embedding"), "original").where("size(embedding) = size(centre)")
+    members = staged_lookup(both.mapInArrow(near_pivot, "original bigint, pivot bigint"))
+    return derive(hashed.join(members, "original", "left"), clique="coalesce(pivot, original)")
+
+
 def _tiles(hashed: DataFrame, first_table: int, end_table: int, block_size: int) -> DataFrame:
-    """A row for each vector, table and pair of blocks of its bucket that it is part of."""
+    """A row for each vector, table and pair of blocks of its bucket that it is part of.
+
+    A bucket's crowd, its largest clique of over half a block, has blocks of its own that never meet each other.
+    """
     entries = hashed.selectExpr("*", "size(embedding) AS dimensions", "posexplode(buckets) AS (table, bucket)")
     entries = entries.where(f"table >= {first_table} AND table < {end_table}")
-    large = summarise(entries, ["table", "bucket"], f"int(ceil(count(*) / {block_size})) AS blocks").where("blocks > 1")
-    sized = entries.join(staged_lookup(large), ["table", "bucket"], "left").fillna({"blocks": 1})
-    paired = derive(sized, block="int(pmod(xxhash64(original), blocks))", partner="explode(sequence(0, blocks - 1))")
+    in_crowd = f"if(pivot IS NOT NULL AND 2 * size > {block_size}, size, 0)"
+    layouts = summarise(
+        summarise(entries, [*_TILE[:2], "pivot"], "count(*) AS size"),
+        _TILE[:2],
+        f"max_by(pivot, nullif({in_crowd}, 0)) AS crowd",
+        f"int(ceil((sum(size) - max({in_crowd})) / {block_size})) AS open_blocks",
+        f"int(ceil(max({in_crowd}) / {block_size})) AS crowd_blocks",
+    )
+    split = staged_lookup(layouts.where("open_blocks > 1 OR crowd_blocks > 0"))
+    sized = entries.join(split, _TILE[:2], "left").fillna({"open_blocks": 1, "crowd_blocks": 0})
+    draw = "xxhash64(original, table)"
+    paired = derive(
+        sized.where("open_blocks > 0"),
+        block=f"int(if(pivot = crowd, open_blocks + pmod({draw}, crowd_blocks), pmod({draw}, open_blocks)))",
+        partner="explode(sequence(0, open_blocks + if(pivot = crowd, 0, crowd_blocks) - 1))",
+    )
     return paired.selectExpr(
         *_TILE[:3],
         "least(block, partner) AS low_block",
         "greatest(block, partner) AS high_block",
         "block",
         "original",
+        "clique",
         "copies",
         "embedding",
         "slice(buckets, 1, table) AS earlier_buckets",
@@ -151,9 +196,9 @@ def _new_links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
     earlier = tile["earlier_buckets"].flatten().to_numpy().reshape(len(tile), -1).T
     if (earlier == earlier[:, :1]).all(1).any():
         return np.empty((3, 0), np.int64)
-    units, blocks = _unit_rows(tile["embedding"]), tile["block"].to_numpy()
+    units, blocks, cliques = _unit_rows(tile["embedding"]), tile["block"].to_numpy(), tile["clique"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in ("low_block", "high_block"))
-    is_link = units[low] @ units[high].T >= min_cosine
+    is_link = (units[low] @ units[high].T >= min_cosine) & (cliques[low, None] != cliques[high])
     left, right = np.nonzero(np.triu(is_link, 1) if np.array_equal(low, high) else is_link)
     left, right = low[left], high[right]
     for buckets in earlier:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from strainlens.llm import embedding_dedup
 from strainlens.llm.components import LINKS, group_roots
 from strainlens.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from strainlens.llm.minhash import near_duplicate_groups
@@ -130,7 +131,7 @@ def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark):
 def test_vector_links_equal_brute_force(spark):
     chance = np.random.default_rng(5)
     centre, others = chance.standard_normal(32), chance.standard_normal((200, 32))
-    crowd = centre + 0.3 * chance.standard_normal((150, 32))
+    crowd = centre + np.repeat([0.3, 0.02], 150)[:, None] * chance.standard_normal((300, 32))
     usable = np.vstack([others, crowd, 7 * others[:20], others[[30] * 40], others[40:60] + 0.1 * others[60:80]])
     units = usable / np.linalg.norm(usable, axis=1, keepdims=True)
     is_link = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
@@ -144,6 +145,19 @@ def test_vector_links_equal_brute_force(spark):
     assert sorted(near_duplicate_vectors(vectors, miss_rate=1e-7, block_size=64).collect()) == sorted(expected)
 
 
+def test_a_crowd_of_nearly_equal_vectors_is_counted_without_comparing_it(spark, monkeypatch):
+    chance, compared, compare = np.random.default_rng(6), [], embedding_dedup._compare
+    crowd = chance.standard_normal(16) + 1e-3 * chance.standard_normal((3000, 16))
+
+    def counting(tiles, min_cosine):
+        compared.append(tiles.count())
+        return compare(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(crowd.tolist())), block_size=16)
+    assert found.select("n_links", "component_id").distinct().collect() == [(2999, 0)] and sum(compared) < 300
+
+
 @pytest.mark.parametrize("vectors", [1000, 10**6])
 def test_hashing_keeps_its_miss_rate_at_the_threshold(vectors):
     bases = np.linalg.qr(np.random.default_rng(1).standard_normal((4000, 64, 2)))[0]
