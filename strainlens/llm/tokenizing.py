@@ -14,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,7 +27,6 @@ SLICE_BYTES = 4 << 20
 
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-# Frequent words turn up early, so a full memory forgets its latest entries.
 _REMEMBERED_FRAGMENTS, _LONGEST_REMEMBERED = 1_000_000, 40
 
 # The normalising and splitting steps that never look across the places at which _fragments cuts.
@@ -92,16 +92,8 @@ class SharedTokenizer:
         data, text_offsets = flat_bytes(texts)
         cuts = _fragments(data, text_offsets) if self._splits_words else np.unique(text_offsets)
         coded = as_binaries(data, cuts).dictionary_encode()
-        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.per_worker(name, dict)
-        results = list(map(known.get, distinct))
-        new = [place for place, result in enumerate(results) if result is None]
-        while len(known) > _REMEMBERED_FRAGMENTS:
-            known.popitem()
-        for place, result in zip(new, compute([distinct[place].decode() for place in new]), strict=True):
-            results[place] = result
-            if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                known[distinct[place]] = result
-        flat, offsets = flat_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
+        results = self.per_worker(name, _Memory).results_for(coded.dictionary, compute)
+        flat, offsets = flat_bytes(results.take(coded.indices))
         return as_binaries(flat, offsets[np.searchsorted(cuts, text_offsets)])
 
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
@@ -116,6 +108,24 @@ class SharedTokenizer:
         return results
 
 
+class _Memory:
+    """What was computed for earlier fragments. Two Arrow columns take a fraction of the room of a dictionary."""
+
+    def __init__(self) -> None:
+        self._known = pa.record_batch({"fragment": pa.nulls(0, pa.binary()), "result": pa.nulls(0, pa.large_binary())})
+
+    def results_for(self, fragments: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The result of each of some distinct fragments. A full memory forgets all but these."""
+        places = pc.index_in(self._known["fragment"], fragments)
+        recalled, old = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(fragments)), old)
+        results = pa.array(compute(fragments.take(new).cast(pa.string()).to_pylist()), pa.large_binary())
+        learnt = pa.record_batch({"fragment": fragments.take(new), "result": results})
+        short = learnt.filter(pc.less_equal(pc.binary_length(learnt["fragment"]), _LONGEST_REMEMBERED))
+        self._known = pa.concat_batches([self._known if len(self._known) < _REMEMBERED_FRAGMENTS else recalled, short])
+        return pa.concat_arrays([recalled["result"], results]).take(np.argsort(np.append(old, new)))
+
+
 def plain_spelling(library: Tokenizer) -> dict[int, str]:
     """How a word-splitting tokenizer spells each character of a PLAIN_WORD for its model.
 
