@@ -11,16 +11,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainlens.llm.frames import quoted, staged_lookup, with_running_total
 from strainlens.operators.relational import derive, summarise
-from strainlens.workspace import checkpointed_with, concurrently, staged
+from strainlens.workspace import checkpointed_with, concurrently, staged, task_count
 
 DOCUMENT_BYTES = "coalesce(octet_length(text), 0) + 16L"
 
-_WEIGHTS = {"rows": "1L", "bytes": DOCUMENT_BYTES}
+_WEIGHTS = {"rows": "1L", "bytes": "bytes"}
 _PLACE = ("curve", "doc_id")
 _ADDED = ("curve", "shard", "slot")
 
@@ -31,16 +31,18 @@ def write_shards(
     """Write ``docs`` as Parquet in curve order, with a manifest of each file's range in every dimension.
 
     ``balance`` is "rows" (counts at most one apart) or "bytes" (sizes at most the two largest documents apart).
-    Only the planning columns are read until the documents are shuffled, once. Null is the smallest value of a
-    dimension. Every row is kept, even without an id; rows equal in id and cell stay in one shard, which can
-    unbalance it by their number. Input columns named curve, shard or slot get the prefix ``input_``.
+    The documents are shuffled once, into runs of equal bytes, since long ones gather on the curve.
+
+    Null is the smallest value of a dimension. Every row is kept, even without an id; rows equal in id and cell
+    stay in one shard, which can unbalance it by their number. Input columns named curve, shard or slot get the
+    prefix ``input_``.
     """
     if not 0 < len(dimensions) * bits < 64:
         raise ValueError("A curve position must have between 1 and 63 bits")
     spark, axes = docs.sparkSession, [f"axis_{number}" for number in range(len(dimensions))]
     names = {name: _free_name(name, docs.columns) for name in docs.columns}
     values = [f"{quoted(name)} AS {axis}" for name, axis in zip(dimensions, axes, strict=True)]
-    rows = docs.selectExpr("struct(*) AS document", "doc_id", f"{_WEIGHTS[balance]} AS weight", *values)
+    rows = docs.selectExpr("struct(*) AS document", "doc_id", f"{DOCUMENT_BYTES} AS bytes", *values)
     plan, (count,) = checkpointed_with(rows.drop("document"), "count(*)", save=staged)
     cell_starts = concurrently(spark, *(partial(_equal_parts, plan, [axis], "1L", 1 << bits) for axis in axes))
 
@@ -49,14 +51,12 @@ def write_shards(
         cells = [_parts_of([column], starts) for column, starts in zip(columns, cell_starts, strict=True)]
         return pa.array(hilbert_index(np.stack(cells), bits))
 
-    shard_starts = _equal_parts(plan.withColumn("curve", curve_of(*axes)), _PLACE, "weight", shards)
-
-    @F.arrow_udf("int")
-    def shard_of(curve: pa.Array, doc_id: pa.Array) -> pa.Array:
-        return pa.array(_parts_of([curve, doc_id], shard_starts), pa.int32())
-
-    ordered = rows.select("document", "doc_id", curve_of(*axes).alias("curve")).repartitionByRange(*_PLACE)
-    sharded = ordered.withColumn("shard", shard_of(*_PLACE)).sortWithinPartitions("shard", *_PLACE)
+    places, tasks = staged(plan.select(curve_of(*axes).alias("curve"), "doc_id", "bytes")), task_count(spark)
+    shard, task = concurrently(
+        spark, partial(_run_number, places, _WEIGHTS[balance], shards), partial(_run_number, places, "bytes", tasks)
+    )
+    located = rows.select("document", "doc_id", curve_of(*axes).alias("curve")).withColumn("task", task)
+    sharded = located.repartitionById(tasks, "task").withColumn("shard", shard).sortWithinPartitions("shard", *_PLACE)
     columns = [f"document.{quoted(name)} AS {quoted(stored)}" for name, stored in names.items()]
     stored = sharded.selectExpr(*columns, "curve", "shard")
     if count:
@@ -106,6 +106,17 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return position
 
 
+def _run_number(places: DataFrame, weight: str, runs: int) -> Column:
+    """An expression for which of so many runs of the curve, all of equal weight, a document lies in."""
+    starts = _equal_parts(places, _PLACE, weight, runs)
+
+    @F.arrow_udf("int")
+    def run_of(curve: pa.Array, doc_id: pa.Array) -> pa.Array:
+        return pa.array(_parts_of([curve, doc_id], starts), pa.int32())
+
+    return run_of(*_PLACE)
+
+
 def _equal_parts(frame: DataFrame, key: Sequence[str], weight: str, parts: int) -> pa.Table:
     """Cut the order of ``key`` into ``parts`` of equal weight. Gives the first key of each ``part`` that has one."""
     ranked = with_running_total(summarise(frame, key, f"sum({weight}) AS weight"), key, "weight")
