@@ -94,6 +94,8 @@ class SharedTokenizer:
         coded = as_binaries(data, cuts).dictionary_encode()
         results = self.per_worker(name, _Memory).results_for(coded.dictionary, compute)
         flat, offsets = flat_bytes(results.take(coded.indices))
+        # Workers are reused by later jobs, which should not inherit the pages that Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
         return as_binaries(flat, offsets[np.searchsorted(cuts, text_offsets)])
 
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
