@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -69,10 +69,14 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a table of this size may be copied to every executor."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def hinted_by_size(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Have ``frame`` broadcast if, and only if, it is small."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(frame) if measured_bytes <= limit else never_broadcast(frame)
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, measured_bytes) else never_broadcast(frame)
 
 
 def total_bytes(frame: DataFrame) -> str:
