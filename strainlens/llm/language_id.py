@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from strainlens.functions.batches import with_columns
 from strainlens.llm.arrays import flat_bytes, matrix_rows, offsets_of, ranges, row_sums, text_slices
 from strainlens.llm.frames import VALID_TEXT, identified_texts
-from strainlens.operators.relational import derive, hinted_by_size, summarise
+from strainlens.llm.hot_keys import GROUP_ROWS, join_measured_summaries
+from strainlens.operators.relational import derive, summarise
 from strainlens.workspace import checkpointed_with, staged
 
 UNDETERMINED = "und"
@@ -111,8 +112,8 @@ def identify_languages(
 
     ``declared`` and ``host`` are SQL expressions; null or empty means no evidence. A host without a dot has
     neither domain nor suffix. ``smoothing`` is how many pages' weight each level gives to the one above.
-    Texts are read once and not shuffled. Every level is summed per task before it is shuffled, so a hot host
-    costs nothing, and a page's own text is taken out of the sums that it is weighed against.
+    Texts are read once and not shuffled. Every level is summed per task before it is shuffled, a hot host's pages
+    are spread over tasks, and a page's own text is taken out of the sums that it is weighed against.
 
     ``text_language`` is the choice by text alone, and ``purity`` the share of the text that, stretch by stretch,
     is in its commonest language. A document is accepted if its language is a known one with ``min_confidence``
@@ -129,8 +130,8 @@ def identify_languages(
         vote="transform(belief, share -> if(has_letters, share, 0D))",
     )
     votes = f"array({', '.join(f'coalesce(sum(vote[{at}]), 0D)' for at in range(len(model.languages)))})"
-    rows, (corpus,) = checkpointed_with(located, votes, save=staged)
-    rows = _with_level_votes(rows, votes, len(model.languages))
+    rows, (corpus, all_rows) = checkpointed_with(located, votes, "count(*)", save=staged)
+    rows = _with_level_votes(rows, all_rows, votes, len(model.languages))
     everywhere = [(count + 1) / (sum(corpus) + len(corpus)) for count in corpus]
     rows = rows.withColumns({"languages": F.lit(model.languages), "everywhere": F.lit(everywhere)})
 
@@ -157,19 +158,20 @@ def identify_languages(
     return derive(decided, accepted=is_accepted)
 
 
-def _with_level_votes(rows: DataFrame, votes: str, languages: int) -> DataFrame:
+def _with_level_votes(rows: DataFrame, all_rows: int, votes: str, languages: int) -> DataFrame:
     """Join each row to the summed votes and page counts of its levels, which are broadcast only if measured small."""
     stacked = f"stack({len(_LEVELS)}, {', '.join(f'{level!r}, {level}' for level in _LEVELS)}) AS (level, name)"
-    keyed = rows.where("has_letters").selectExpr("vote", stacked).where("name IS NOT NULL")
+    keyed = rows.selectExpr("vote", "has_letters", stacked).where("name IS NOT NULL")
     row_bytes = f"octet_length(name) + {8 * languages + 48}L"
     tallies, sizes = checkpointed_with(
-        summarise(keyed, ["level", "name"], f"{votes} AS votes", "count(*) AS pages"),
+        summarise(keyed, ["level", "name"], f"{votes} AS votes", "count_if(has_letters) AS pages", GROUP_ROWS),
         *(f"coalesce(sum(if(level = '{level}', {row_bytes}, 0)), 0)" for level in _LEVELS),
         save=staged,
     )
     for level, size in zip(_LEVELS, sizes, strict=True):
-        sums = tallies.where(F.col("level") == level).drop("level").toDF(level, f"{level}_votes", f"{level}_pages")
-        rows = rows.join(hinted_by_size(sums, size), level, "left")
+        sums = tallies.where(F.col("level") == level).drop("level")
+        sums = sums.toDF(level, f"{level}_votes", f"{level}_pages", "group_rows")
+        rows = join_measured_summaries(rows, sums, [level], "doc_id", "left", size, all_rows)
     return rows
 
 
