@@ -3,7 +3,7 @@
 Documents with equal sets are reduced to one. Sets that agree in a band share a bucket, and are then linked in two
 steps, so that a large group of copies costs about one comparison per member:
 
-1. Each set is compared with the most promising of its buckets' smallest members.
+1. Each set is compared with its hub, the most promising of its buckets' smallest members.
 2. In buckets that still hold several groups, every pair from different groups is estimated, block by block.
 
 Bit counts on the packed signatures decide in both steps which texts are worth fetching.
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from strainlens.llm.arrays import matrix_rows, mixed, offsets_of, row_sums, stretches, text_slices, whole_groups
 from strainlens.llm.components import LINKS, group_roots, smallest_reachable
 from strainlens.llm.frames import identified_texts, staged_lookup
+from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
 from strainlens.llm.signatures import MinHashScheme, overlaps, shingle_sets
 from strainlens.operators.relational import derive, summarise
-from strainlens.workspace import spread_by, staged
+from strainlens.workspace import spread_by, staged, task_count
 
 _FINGERPRINTS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits array<bigint>"
 
@@ -45,21 +46,19 @@ def near_duplicate_groups(
     """
     texts = identified_texts(docs)
     prints = staged(_fingerprints(texts, shingle_words, scheme))
-    same_set = ["set_a", "set_b"]
-    originals = summarise(prints.where("n_shingles > 0"), same_set, "min(doc_id) AS root", "count(*) AS copies")
-    copies = prints.join(staged_lookup(originals.where("copies > 1")), same_set).where("doc_id != root")
+    worded, same_set = prints.where("n_shingles > 0"), ["set_a", "set_b"]
+    originals = summarise(worded, same_set, "min(doc_id) AS root", GROUP_ROWS).where("group_rows > 1")
+    copies = join_summaries(worded, originals, same_set, "doc_id").where("doc_id != root")
     copies = staged_lookup(copies.select("doc_id", *same_set, "root"))
-    distinct = prints.join(copies, ["doc_id", *same_set], "left_anti").where("n_shingles > 0")
+    distinct = worded.join(copies, ["doc_id", *same_set], "left_anti")
     members = staged(_bucket_members(distinct))
     signatures = distinct.select("doc_id", "bits")
     lowest = scheme.lowest_estimate(min_percent / 100)
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        return _confirmed_links(candidates, texts, shingle_words, min_percent)
-
-    first_groups = group_roots(confirmed(_likeliest_pairs(members, signatures, scheme, lowest)))
+    hubs = _likeliest_hubs(members, signatures, scheme, lowest)
+    first_groups = group_roots(_hub_links(hubs, texts, shingle_words, min_percent))
     open_tiles = _open_tiles(_with_roots(members, first_groups), block_size).join(signatures, "doc_id")
-    further = confirmed(_doubtful_sets(open_tiles, scheme, lowest))
+    further = _confirmed_links(_doubtful_sets(open_tiles, scheme, lowest), texts, shingle_words, min_percent)
     groups = group_roots(first_groups.union(further).union(copies.select("doc_id", "root")))
     return _with_roots(prints, groups).selectExpr(
         "doc_id", "n_shingles", "root AS component_id", "doc_id = root AS kept"
@@ -90,20 +89,50 @@ def _fingerprints(texts: DataFrame, shingle_words: int, scheme: MinHashScheme) -
 def _bucket_members(prints: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's smallest id as ``hub``."""
     rows = prints.selectExpr("explode(bands) AS bucket", "doc_id", f"ceil(n_shingles / {_SHINGLES_PER_UNIT}) AS units")
-    shared = summarise(rows, ["bucket"], "min(doc_id) AS hub", "max(doc_id) AS last").where("hub < last")
-    return rows.join(staged_lookup(shared.drop("last")), "bucket")
+    shared = summarise(rows, ["bucket"], "min(doc_id) AS hub", "max(doc_id) AS last", GROUP_ROWS).where("hub < last")
+    return join_summaries(rows, shared.drop("last"), ["bucket"], "doc_id")
 
 
 def _with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return derive(rows.join(groups.toDF("doc_id", "root"), "doc_id", "left"), root="coalesce(root, doc_id)")
 
 
-def _likeliest_pairs(members: DataFrame, signatures: DataFrame, scheme: MinHashScheme, lowest: float) -> DataFrame:
-    """For each document, ``ids`` holds it and the one of its hubs that has the highest estimate."""
-    pairs = members.where("doc_id != hub").select("doc_id", "hub").distinct()
-    both = pairs.join(signatures, "doc_id").join(signatures.toDF("hub", "hub_bits"), "hub")
+def _likeliest_hubs(members: DataFrame, signatures: DataFrame, scheme: MinHashScheme, lowest: float) -> DataFrame:
+    """For each document, the ``hub`` of its buckets that has the highest estimate."""
+    pairs = staged(members.where("doc_id != hub").select("doc_id", "hub").distinct())
+    hubs = summarise(pairs, ["hub"], GROUP_ROWS).join(signatures.toDF("hub", "hub_bits"), "hub")
+    both = join_summaries(pairs.join(signatures, "doc_id"), hubs, ["hub"], "doc_id")
     estimated = derive(both, estimate=scheme.similarity_sql("bits", "hub_bits")).where(f"estimate >= {lowest}D")
-    return summarise(estimated, ["doc_id"], "array(max_by(hub, estimate), doc_id) AS ids").select("ids")
+    return summarise(estimated, ["doc_id"], "max_by(hub, struct(estimate, ~hub)) AS hub")
+
+
+def _hub_links(hubs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Compare the full set of each document with that of its hub.
+
+    A hub's documents are dealt into lanes and stream past its text, which is thus copied at most once per lane.
+    """
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_hub = []
+        for some in text_slices(batches):
+            batch = pa.concat_batches([*last_hub, some])
+            ids, is_hub = batch["doc_id"].to_numpy(), batch["is_hub"].to_numpy(False)
+            hub_of, others = np.maximum.accumulate(is_hub * np.arange(len(batch))), np.flatnonzero(~is_hub)
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
+            shared = np.array([len(np.intersect1d(sets[at], sets[hub_of[at]], assume_unique=True)) for at in others])
+            linked = others[_are_similar(shared, sizes[others] + sizes[hub_of[others]], min_percent)]
+            yield pa.record_batch({"node": ids[linked], "root": ids[hub_of[linked]]})
+            last_hub = [batch.take(hub_of[-1:])]
+
+    lane = f"xxhash64(hub, pmod(xxhash64(doc_id), {task_count(texts.sparkSession)})) AS lane"
+    wanted = hubs.selectExpr(lane, "stack(2, hub, true, doc_id, false) AS (doc_id, is_hub)").distinct()
+    fetched = spread_by(texts.join(staged_lookup(wanted), "doc_id"), "lane")
+    return fetched.sortWithinPartitions("lane", "is_hub", ascending=False).mapInArrow(confirm, LINKS)
+
+
+def _are_similar(shared: np.ndarray, summed_sizes: np.ndarray, min_percent: int) -> np.ndarray:
+    return (shared > 0) & (100 * shared >= min_percent * (summed_sizes - shared))
 
 
 def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -111,16 +140,18 @@ def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
 
     A bucket's largest group has blocks of its own, which are never paired with each other: they are linked already.
     """
-    groups = summarise(members, ["bucket", "root"], "sum(units) AS units")
+    groups = summarise(members, ["bucket", "root"], "sum(units) AS units", GROUP_ROWS)
     buckets = summarise(
         groups,
         ["bucket"],
         "max_by(root, units) AS largest",
         f"ceil((sum(units) - max(units)) / {block_size}) AS open_blocks",
         f"ceil(max(units) / {block_size}) AS settled_blocks",
+        "sum(group_rows) AS group_rows",
     )
+    open_or_large = buckets.where(f"open_blocks > 0 OR group_rows > {block_size}")
     placed = derive(
-        members.join(staged_lookup(buckets.where("open_blocks > 0")), "bucket"),
+        join_summaries(members, open_or_large, ["bucket"], "doc_id").where("open_blocks > 0"),
         is_open="root != largest",
         block="if(is_open, pmod(xxhash64(doc_id), open_blocks), open_blocks + pmod(xxhash64(doc_id), settled_blocks))",
     )
@@ -174,6 +205,5 @@ def _linked_roots(shingles: np.ndarray, offsets: np.ndarray, case_offsets: np.nd
     for first, end in pairwise(case_offsets.tolist()):
         bounds = offsets[first : end + 1]
         shared, sizes = overlaps(shingles[bounds[0] : bounds[-1]], bounds - bounds[0]).astype(np.int64), np.diff(bounds)
-        is_similar = (shared > 0) & (100 * shared >= min_percent * (sizes[:, None] + sizes - shared))
-        links.append(np.argwhere(is_similar) + first)
+        links.append(np.argwhere(_are_similar(shared, sizes[:, None] + sizes, min_percent)) + first)
     return smallest_reachable(len(offsets) - 1, *np.concatenate(links).T)
