@@ -23,6 +23,7 @@ from strainlens.functions.batches import with_columns
 from strainlens.llm.arrays import matrix_rows, mixed, whole_groups
 from strainlens.llm.components import group_roots, smallest_reachable
 from strainlens.llm.frames import staged_lookup
+from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
 from strainlens.operators.relational import derive, summarise, union_all
 from strainlens.workspace import checkpointed_with, spread_by, staged
 
@@ -92,15 +93,20 @@ def near_duplicate_vectors(
         for first in range(0, hashing.tables, _TABLES_PER_SHUFFLE)
     )
     degrees = summarise(found, ["node AS original"], "sum(links) AS links")
-    sizes = staged_lookup(summarise(hashed, ["clique"], "sum(copies) - 1 AS fellows").where("fellows > 0"))
+    sizes = summarise(hashed, ["clique"], "sum(copies) - 1 AS fellows", GROUP_ROWS).where("fellows > 0")
     roots = group_roots(found.select("node", "root").union(hashed.select("original", "clique")))
-    judged = hashed.join(sizes, "clique", "left").join(degrees, "original", "left")
-    judged = judged.join(roots.toDF("original", "root"), "original", "left")
-    linked = rows.join(judged, "embedding").selectExpr(
-        "vec_id", "coalesce(links, 0) + coalesce(fellows, 0) AS n_links", "coalesce(root, original) AS component_id"
+    judged = join_summaries(hashed, sizes, ["clique"], "original", "left").join(degrees, "original", "left")
+    judged = derive(
+        judged.join(roots.toDF("original", "root"), "original", "left"),
+        n_links="coalesce(links, 0) + coalesce(fellows, 0)",
+        component_id="coalesce(root, original)",
     )
-    alone = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
-    return derive(linked.union(alone), kept="vec_id = component_id")
+    verdict = ["n_links", "component_id"]
+    unique = judged.where("copies = 1").selectExpr("original AS vec_id", *verdict)
+    copied = judged.where("copies > 1").selectExpr("embedding", "copies AS group_rows", *verdict)
+    copies = join_summaries(rows.dropna(), copied, ["embedding"], "vec_id").select("vec_id", *verdict)
+    unusable = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
+    return derive(unique.union(copies).union(unusable), kept="vec_id = component_id")
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
@@ -135,10 +141,13 @@ def _with_cliques(hashed: DataFrame, min_cosine: float, block_size: int) -> Data
 
     entries = hashed.selectExpr("original", "posexplode(buckets) AS (table, bucket)")
     drawn = summarise(entries, _TILE[:2], "count(*) AS size", "min_by(original, xxhash64(original)) AS pivot")
-    crowded = entries.join(staged_lookup(drawn.where(f"2 * size > {block_size}")), _TILE[:2])
-    pivots = summarise(crowded, ["original"], "max_by(pivot, size) AS pivot")
-    both = pivots.join(hashed.selectExpr("original AS pivot", "embedding AS centre"), "pivot")
-    both = both.join(hashed.select("original", "embedding"), "original").where("size(embedding) = size(centre)")
+    crowds = derive(drawn.where(f"2 * size > {block_size}"), group_rows="size")
+    crowded = join_summaries(entries, crowds, _TILE[:2], "original")
+    pivots = staged(summarise(crowded, ["original"], "max_by(pivot, struct(size, pivot)) AS pivot"))
+    vectors = hashed.select("original", "embedding")
+    centres = summarise(pivots, ["pivot"], GROUP_ROWS).join(vectors.toDF("pivot", "centre"), "pivot")
+    both = join_summaries(pivots.join(vectors, "original"), centres, ["pivot"], "original")
+    both = both.where("size(embedding) = size(centre)")
     members = staged_lookup(both.mapInArrow(near_pivot, "original bigint, pivot bigint"))
     return derive(hashed.join(members, "original", "left"), clique="coalesce(pivot, original)")
 
@@ -157,9 +166,10 @@ def _tiles(hashed: DataFrame, first_table: int, end_table: int, block_size: int)
         f"max_by(pivot, nullif({in_crowd}, 0)) AS crowd",
         f"int(ceil((sum(size) - max({in_crowd})) / {block_size})) AS open_blocks",
         f"int(ceil(max({in_crowd}) / {block_size})) AS crowd_blocks",
+        "sum(size) AS group_rows",
     )
-    split = staged_lookup(layouts.where("open_blocks > 1 OR crowd_blocks > 0"))
-    sized = entries.join(split, _TILE[:2], "left").fillna({"open_blocks": 1, "crowd_blocks": 0})
+    split = layouts.where("open_blocks > 1 OR crowd_blocks > 0")
+    sized = join_summaries(entries, split, _TILE[:2], "original", "left").fillna({"open_blocks": 1, "crowd_blocks": 0})
     draw = "xxhash64(original, table)"
     paired = derive(
         sized.where("open_blocks > 0"),
