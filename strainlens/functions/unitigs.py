@@ -1,10 +1,10 @@
 """The three steps of assembly that work inside one batch or bucket."""
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strainlens.functions.batches import with_columns
 from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices
@@ -18,10 +18,7 @@ DOUBTFUL_QUALITY = 20
 # Other continuations pass as errors if they weigh at most one read, or this many times less than the best.
 DOMINANCE = 5
 
-_FRAGMENT = pa.schema(
-    {"sample_id": pa.string(), "bases": pa.string(), "sightings": pa.int64(), "head": pa.int64(), "tail": pa.int64()}
-)
-_COMPLEMENT = str.maketrans("ACGT", "TGCA")
+_COMPLEMENT = bytes.maketrans(b"ACGT", b"TGCA")
 _LOWER_CASE = np.uint8(0x20)
 
 
@@ -77,33 +74,59 @@ def choose_continuations(bucket: pa.Table, k: int) -> pa.Table:
 
 
 def glue(bucket: pa.Table, k: int) -> pa.Table:
-    """Join the fragments of one bucket that share an edge. End ``2 * row`` is a head, and ``2 * row + 1`` a tail."""
-    fragments = bucket.sort_by("bases").select(["bases", "sightings", "head", "tail"]).to_pydict()
-    edges = list(chain.from_iterable(zip(fragments["head"], fragments["tail"], strict=True)))
-    partner, waiting = {}, {}
-    for end, edge in enumerate(edges):
-        if edge is not None and waiting.setdefault(edge, end) != end:
-            partner[end], partner[waiting[edge]] = waiting[edge], end
-    unused = dict(enumerate(fragments["bases"]))
-
-    def continuation(end: int) -> tuple[str, int, int | None]:
-        """The letters that follow an end, read outwards, their sightings, and the next edge unless a circle closed."""
-        letters, sightings = [], 0
-        while end in partner and partner[end] // 2 in unused:
-            bases = unused.pop(partner[end] // 2)
-            letters.append(_other_strand(bases[: 1 - k]) if partner[end] % 2 else bases[k - 1 :])
-            sightings += fragments["sightings"][partner[end] // 2]
-            end = partner[end] ^ 1
-        return "".join(letters), sightings, None if end in partner else edges[end]
-
-    sample_id, glued = bucket["sample_id"][0].as_py(), []
-    while unused:
-        row, bases = unused.popitem()
-        (after, later, tail), (before, earlier, head) = continuation(2 * row + 1), continuation(2 * row)
-        whole, sightings = _other_strand(before) + bases + after, earlier + fragments["sightings"][row] + later
-        glued.append({"sample_id": sample_id, "bases": whole, "sightings": sightings, "head": head, "tail": tail})
-    return pa.Table.from_pylist(glued, _FRAGMENT)
-
-
-def _other_strand(bases: str) -> str:
-    return bases.translate(_COMPLEMENT)[::-1]
+    """Join the fragments of one bucket that share an edge. End ``2 * row`` is a head, and ``2 * row + 1`` a tail.
+
+    A chain is read in the direction of its greatest fragment, and a circle is opened just before that.
+    """
+    fragments = bucket.sort_by("bases").combine_chunks().to_batches()[0]
+    ends = np.arange(2 * len(fragments))
+    edges = pa.concat_arrays([fragments["head"], fragments["tail"]]).take(ends // 2 + ends % 2 * len(fragments))
+    partners = _partners(edges)
+    open_edges = pc.if_else(partners < 0, edges, None)
+
+    exits, steps_left, greatest = _walks(partners)
+    if len(openings := ends[(partners[exits] >= 0) & (greatest == ends) & (ends % 2 == 0)]):
+        partners[np.append(openings, partners[openings])] = -1
+        exits, steps_left, greatest = _walks(partners)
+    beginnings = exits[ends ^ 1]
+    entries = ends[greatest[beginnings] % 2 == 0]
+    entries = entries[np.lexsort((-steps_left[entries], beginnings[entries]))]
+
+    rows, is_first = entries // 2, partners[entries] < 0
+    bases, firsts = fragments["bases"].take(rows), np.flatnonzero(is_first)
+    oriented = pc.if_else(entries % 2 == 0, bases, _other_strands(bases))
+    added = pc.if_else(is_first, oriented, pc.utf8_slice_codeunits(oriented, k - 1))
+    return pa.table(
+        {
+            "sample_id": pa.repeat(fragments["sample_id"][0], len(firsts)),
+            "bases": pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(rows)), added), ""),
+            "sightings": np.add.reduceat(fragments["sightings"].to_numpy()[rows], firsts),
+            "head": open_edges.take(entries[firsts]),
+            "tail": open_edges.take(exits[entries[firsts]]),
+        }
+    )
+
+
+def _partners(edges: pa.Array) -> np.ndarray:
+    """For each end, the other end that has its edge, or -1."""
+    order = pc.sort_indices(edges).to_numpy()[: len(edges) - edges.null_count]
+    in_order, partners = edges.take(order).to_numpy(), np.full(len(edges), -1)
+    pairs = np.flatnonzero(in_order[1:] == in_order[:-1])
+    partners[order[pairs]], partners[order[pairs + 1]] = order[pairs + 1], order[pairs]
+    return partners
+
+
+def _walks(partners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Enter at every end and follow the chain, by pointer jumping: the last exit, the steps and the greatest entry."""
+    ends = np.arange(len(partners))
+    onward = partners[ends ^ 1]
+    last, steps, greatest = np.where(onward < 0, ends, onward), (onward >= 0).astype(np.int64), ends
+    for _ in range(len(ends).bit_length()):
+        last, steps, greatest = last[last], steps + steps[last], np.maximum(greatest, greatest[last])
+    return last ^ 1, steps, greatest
+
+
+def _other_strands(bases: pa.Array) -> pa.Array:
+    validity, offsets, letters = pc.ascii_reverse(bases).buffers()
+    complemented = pa.py_buffer(letters.to_pybytes().translate(_COMPLEMENT))
+    return pa.Array.from_buffers(bases.type, len(bases), [validity, offsets, complemented])
