@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterator
+from functools import partial
 from itertools import zip_longest
 
 import numpy as np
@@ -38,7 +39,8 @@ def read_fastq_pairs(manifest: DataFrame) -> DataFrame:
     """
     files = manifest.selectExpr("sample_id", "path", "if(paired, mate_path, NULL) AS mate_path")
     schema = ", ".join(f"{name} string" for name in _PAIR_COLUMNS)
-    records = files.repartition(task_count(files.sparkSession)).mapInArrow(_read_file_pairs, schema)
+    read = partial(_read_file_pairs, TaskFileSystems.of(files.sparkSession))
+    records = files.repartition(task_count(files.sparkSession)).mapInArrow(read, schema)
     pairs = records.selectExpr(
         "monotonically_increasing_id() AS pair_id",
         "sample_id",
@@ -48,8 +50,8 @@ def read_fastq_pairs(manifest: DataFrame) -> DataFrame:
     return staged(pairs)
 
 
-def _read_file_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    systems, nothing = TaskFileSystems(), pa.RecordBatch.from_pylist([], _MATE)
+def _read_file_pairs(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nothing = pa.RecordBatch.from_pylist([], _MATE)
     for files in (row for batch in batches for row in batch.to_pylist()):
         firsts = _read_records(systems, files["path"])
         seconds = _read_records(systems, files["mate_path"]) if files["mate_path"] else ()

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Mapping
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -9,6 +10,15 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Hadoop's settings under ``fs.s3a.``, and the options of Arrow that mean the same.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -51,14 +61,36 @@ def absolute(spark: SparkSession, location: str) -> str:
 class TaskFileSystems:
     """Opens absolute locations inside a task, with one connection per store."""
 
-    def __init__(self) -> None:
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = dict(settings or {})
         self._stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "TaskFileSystems":
+        """One to hand to tasks. It reaches S3 with the endpoint, region and keys in Spark's Hadoop configuration."""
+        wanted = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(map(re.escape, _S3_OPTIONS))})$"
+        return cls(spark._jsc.hadoopConfiguration().getValByRegex(wanted))
+
     def resolve(self, location: str) -> tuple[arrow_fs.FileSystem, str]:
         """The Arrow file system of ``location`` and its path there. Names are taken as they are, not URL-decoded."""
         uri = _URI.fullmatch(location) or _URI.fullmatch(f"file:{location}")
         store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
         if store not in self._stores:
-            self._stores[store] = arrow_fs.FileSystem.from_uri(store)
+            self._stores[store] = self._connect(store)
         system, root = self._stores[store]
         return system, root.rstrip("/") + (uri["path"] or "")
+
+    def _connect(self, store: str) -> tuple[arrow_fs.FileSystem, str]:
+        """A bucket's own settings go before the general ones. Without any, Arrow's defaults apply."""
+        scheme, _, bucket = store.removesuffix("/").partition("://")
+        options = {
+            option: value
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for name, option in _S3_OPTIONS.items()
+            if (value := self._settings.get(prefix + name))
+        }
+        if scheme != "s3" or not options:
+            return arrow_fs.FileSystem.from_uri(store)
+        if options.keys().isdisjoint({"region", "endpoint_override"}):
+            options["region"] = arrow_fs.resolve_s3_region(bucket)
+        return arrow_fs.S3FileSystem(**options), bucket

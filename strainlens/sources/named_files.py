@@ -30,9 +30,10 @@ def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
     length, are listed in the table ``_rejects`` of the folder instead.
     """
     destination = filesystem.absolute(lines.sparkSession, folder).rstrip("/")
+    systems = TaskFileSystems.of(lines.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = TaskFileSystems().resolve(destination)
+        system, root = systems.resolve(destination)
         with suppress(FileExistsError):
             system.create_dir(root)
         outcomes = []

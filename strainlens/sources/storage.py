@@ -8,7 +8,7 @@ hide empty files and names that start with a dot or an underscore, all of which
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -109,9 +109,9 @@ class FileSystemStorage(Storage):
 
     def listing(self, folder: str, recursive: bool = False) -> DataFrame:
         folders = self.spark.range(1, numPartitions=1).select(F.lit(self.spelling(folder)).alias("path"))
-        levels = []
+        levels, list_folders = [], partial(_list_folders, TaskFileSystems.of(self.spark))
         while True:
-            entries = folders.mapInArrow(_list_folders, f"{schemas.FILE_LISTING}, is_folder boolean")
+            entries = folders.mapInArrow(list_folders, f"{schemas.FILE_LISTING}, is_folder boolean")
             entries, (subfolders,) = checkpointed_with(spread_by(entries, "path"), "count_if(is_folder)")
             levels.append(entries.where("NOT is_folder").drop("is_folder"))
             if not (recursive and subfolders):
@@ -120,7 +120,7 @@ class FileSystemStorage(Storage):
 
     def with_content(self, files: DataFrame) -> DataFrame:
         schema = StructType([*files.schema, StructField("content", StringType())])
-        return spread_by(files, "path").mapInArrow(_read_texts, schema)
+        return spread_by(files, "path").mapInArrow(partial(_read_texts, TaskFileSystems.of(self.spark)), schema)
 
     def has_folder(self, folder: str) -> bool:
         return filesystem.exists(self.spark, self.spelling(folder))
@@ -129,8 +129,7 @@ class FileSystemStorage(Storage):
         return filesystem.absolute(self.spark, location)
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    systems = TaskFileSystems()
+def _list_folders(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
         for some in _entries(*systems.resolve(folder)):
             entries = [
@@ -156,9 +155,7 @@ def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[Sequence[arro
                 yield system.get_file_info([entry.path for entry in some])
 
 
-def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    systems = TaskFileSystems()
-
+def _read_texts(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def read(location: str) -> str | None:
         """A passing fault of the store fails the task instead, so that Spark tries the file again."""
         system, path = systems.resolve(location)

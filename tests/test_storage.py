@@ -1,14 +1,17 @@
 """Folders, stored tables and named files."""
 
+import pickle
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyarrow.fs import LocalFileSystem, S3FileSystem
 from pyspark.errors import PySparkException
 
 from strainlens import workspace
 from strainlens.operators.relational import summarise
+from strainlens.sources.filesystem import TaskFileSystems
 from strainlens.sources.named_files import write_named_files
 from strainlens.sources.sheets import export_sheet
 from strainlens.sources.stored import StoredTable, commit
@@ -36,6 +39,29 @@ def test_content_is_exact_and_null_if_undecodable(storage, tmp_path):
     assert tuples(opened, "right(path, 1)", "content") == [("a", "é\r\n"), ("b", None), ("c", "")]
 
 
+def test_tasks_reach_a_bucket_with_the_hadoop_settings_of_the_session(spark):
+    # The keys and hosts are made up for the test, and nothing connects to them.
+    settings = {
+        "fs.s3a.access.key": "made-up",
+        "fs.s3a.secret.key": "made-up-too",
+        "fs.s3a.endpoint": "store.invalid",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.bucket.archive.endpoint": "archive.invalid",
+    }
+    configuration = spark._jsc.hadoopConfiguration()
+    for name, value in settings.items():
+        configuration.set(name, value)
+    in_task = pickle.loads(pickle.dumps(TaskFileSystems.of(spark)))
+    for name in settings:
+        configuration.unset(name)
+
+    common = {"access_key": "made-up", "secret_key": "made-up-too", "region": "eu-west-1"}
+    for bucket, endpoint in {"reads": "store.invalid", "archive": "archive.invalid"}.items():
+        expected = S3FileSystem(endpoint_override=endpoint, **common)
+        assert in_task.resolve(f"s3a://{bucket}/run 1/a.fq") == (expected, f"{bucket}/run 1/a.fq")
+    assert in_task.resolve("/lab/a.fq") == (LocalFileSystem(), "/lab/a.fq")
+
+
 def test_an_absent_table_is_empty_with_its_declared_columns(spark, tmp_path):
     rows = StoredTable(spark, str(tmp_path / "table"), "id string, n bigint").read()
     assert rows.dtypes == [("id", "string"), ("n", "bigint")] and rows.isEmpty()
