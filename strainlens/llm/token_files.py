@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.llm.arrays import as_binaries, offsets_of, ranges, stretches, text_slices
@@ -38,6 +39,7 @@ def write_token_files(
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a tokenised corpus")
     tokenizer, destination = SharedTokenizer(spark, tokenizer_path), filesystem.absolute(spark, folder)
+    systems = TaskFileSystems.of(spark)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -48,7 +50,7 @@ def write_token_files(
         documents = encoded(batches)
         for ordinal, first in enumerate(documents):
             id_bytes = 2 if max(tokenizer.library.get_vocab_size() - 1, end_id) < 1 << 16 else 4
-            written = _write_file(destination, chain([first], documents), id_bytes, file_tokens)
+            written = _write_file(*systems.resolve(destination), chain([first], documents), id_bytes, file_tokens)
             yield pa.RecordBatch.from_pylist([{**written, "ordinal": ordinal}]).select(_columns_of(_FILES))
 
     in_order = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -62,12 +64,12 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     Gives ``doc_id``, ``start`` (the tokens of all earlier documents), ``n_tokens``, and ``ids`` as little-endian
     unsigned 32-bit integers. Null, unknown and repeated ids in ``wanted`` add nothing. Damage fails the task.
     """
-    source = filesystem.absolute(spark, folder)
+    source, systems = filesystem.absolute(spark, folder), TaskFileSystems.of(spark)
     files = spark.read.schema(f"{_FILES}, start bigint").parquet(f"{folder}/manifest")
     requests = derive(files, wanted="CAST(NULL AS array<bigint>)") if wanted is None else _requests(files, wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = TaskFileSystems().resolve(source)
+        system, root = systems.resolve(source)
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{root}/{request['file']}") as stream:
                 yield from _documents(TokenFileReader(stream), request["start"], request["wanted"])
@@ -79,9 +81,10 @@ def _columns_of(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
-def _write_file(folder: str, documents: Iterable[tuple[int, np.ndarray]], id_bytes: int, file_tokens: int) -> dict:
+def _write_file(
+    system: FileSystem, root: str, documents: Iterable[tuple[int, np.ndarray]], id_bytes: int, file_tokens: int
+) -> dict:
     """Take documents until the file is full, and describe it."""
-    system, root = TaskFileSystems().resolve(folder)
     with suppress(FileExistsError):
         system.create_dir(root)
     name, doc_ids, tokens = f"tokens-{uuid.uuid4().hex}.zst", [], 0
