@@ -128,7 +128,9 @@ def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark):
         assert dict(group_roots(frame(LINKS, links), links_per_task).collect()) == expected
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("planning", ["spark", "cluster_plans"])
+def test_vector_links_equal_brute_force(spark, request, planning):
+    request.getfixturevalue(planning)
     chance = np.random.default_rng(5)
     centre, others = chance.standard_normal(32), chance.standard_normal((200, 32))
     crowd = centre + np.repeat([0.3, 0.02], 150)[:, None] * chance.standard_normal((300, 32))
