@@ -11,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strainlens.llm.arrays import as_binaries, as_lists, offsets_of, ranges, text_slices
+from strainlens.llm.arrays import as_binaries, as_lists, offsets_of, ranges, row_sums, text_slices
 from strainlens.llm.block_max import SparseRows
+from strainlens.llm.frames import with_running_total
 from strainlens.llm.words import plain_words
-from strainlens.operators.relational import summarise
+from strainlens.operators.relational import derive, summarise
+from strainlens.workspace import checkpointed_with, staged
 
+_POSTINGS = "term string, holders array<int>, toxic bigint"
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _FEWEST_TOXIC = 3
 
@@ -28,52 +30,92 @@ _SIGNIFICANCE = 9.0
 _EXPLAINING_TERMS = 4
 
 
-def candidate_terms(examples: DataFrame, most_terms: int, most_postings: int) -> list[str]:
-    """The terms of ``examples`` (``text``, ``toxic``) whose toxic share is most surely high, best first.
+def select_terms(
+    examples: DataFrame, draws: np.ndarray, is_toxic: np.ndarray, samples: np.ndarray, page_postings: int
+) -> tuple[list[str], np.ndarray]:
+    """The terms that, taken best first, mark toxic examples which earlier ones have not yet explained.
 
-    They are cut off at ``most_terms``, or where they occur in ``most_postings`` pairs of term and example.
-    """
+    Without that condition, every rare word of a much-copied toxic text would be taken for an insult. It also
+    bounds the selection, to ``_EXPLAINING_TERMS`` terms per toxic example, however many candidates there are.
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``examples`` has ``text`` and ``draw``, and is numbered by the sorted ``draws``. Each row of ``samples`` flags
+    the examples of one selection. Returns the terms that any has selected, and for each a row that flags its own.
+    """
+    base_rates = ((samples & is_toxic).sum(1) + 1) / (samples.sum(1) + 2)
+    candidates = _possible_markers(_postings(examples, draws, is_toxic), is_toxic, samples, base_rates)
+    explaining, stems = np.zeros(samples.shape, np.int64), [[] for _ in samples]
+    terms, flags = [], []
+    for term, holders in _best_first(candidates, page_postings):
+        present, toxic = samples[:, holders], is_toxic[holders]
+        unexplained = present & toxic & (explaining[:, holders] < _EXPLAINING_TERMS)
+        chosen, stem = _is_marker(unexplained.sum(1), (present & ~toxic).sum(1), base_rates), term.removesuffix("*")
+        for sample in np.flatnonzero(chosen):
+            chosen[sample] = not any(stem.startswith(s) or s.startswith(stem) for s in stems[sample])
+            if chosen[sample]:
+                stems[sample].append(stem)
+                explaining[sample, holders] += 1
+        if chosen.any():
+            terms.append(term)
+            flags.append(chosen)
+    return terms, np.array(flags, bool).reshape(-1, len(samples)).T
+
+
+def _postings(examples: DataFrame, draws: np.ndarray, is_toxic: np.ndarray) -> DataFrame:
+    """Per ``term``: the numbers of the examples that are its ``holders``, and how many of them are ``toxic``."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 << 20):
             terms, rows = _term_counts(batch["text"])
-            is_toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(rows.offsets))
-            found, toxic = (np.bincount(some, minlength=len(terms)) for some in (rows.terms, rows.terms[is_toxic]))
-            yield pa.record_batch({"term": terms, "n": found, "toxic": toxic})
-
-    tallies = examples.mapInArrow(tally, "term string, n bigint, toxic bigint")
-    terms = summarise(tallies, ["term"], "sum(n) AS n", "sum(toxic) AS toxic").where(f"toxic >= {_FEWEST_TOXIC}")
-    wilson_lower_bound = F.expr("(toxic + 2 - 2 * sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)")
-    best = terms.orderBy(wilson_lower_bound.desc(), F.length("term"), "term").limit(most_terms).toArrow()
-    return best["term"].filter(best["n"].to_numpy().cumsum() <= most_postings).to_pylist()
-
-
-def select_terms(candidates: list[str], examples: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
-    """Flag the candidates that, taken in order, mark toxic examples which earlier ones have not yet explained.
-
-    Without that condition, every rare word of a much-copied toxic text would be taken for an insult.
-    """
-    chosen, stems = np.zeros(len(candidates), bool), []
-    base_rate = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    by_term = np.repeat(np.arange(examples.count), np.diff(examples.offsets))[np.argsort(examples.terms)]
-    bounds = offsets_of(np.bincount(examples.terms, minlength=len(candidates)))
-    explaining = np.zeros(examples.count, np.int64)
-    for number, term in enumerate(candidates):
-        holders, stem = by_term[bounds[number] : bounds[number + 1]], term.removesuffix("*")
-        witnesses = is_toxic[holders[~is_toxic[holders] | (explaining[holders] < _EXPLAINING_TERMS)]]
-        if _is_marker(witnesses, base_rate) and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
-            chosen[number] = True
-            stems.append(stem)
-            explaining[holders] += 1
-    return chosen
-
-
-def _is_marker(is_toxic: np.ndarray, base_rate: float) -> bool:
+            numbers = np.searchsorted(draws, batch["draw"].to_numpy()).astype(np.int32)
+            holders = np.repeat(numbers, np.diff(rows.offsets))[np.argsort(rows.terms)]
+            bounds = offsets_of(np.bincount(rows.terms, minlength=len(terms)))
+            toxic = row_sums(is_toxic[holders], bounds)
+            yield pa.record_batch({"term": terms, "holders": as_lists(holders, bounds), "toxic": toxic})
+
+    parts = examples.mapInArrow(invert, _POSTINGS)
+    whole = summarise(parts, ["term"], "flatten(collect_list(holders)) AS holders", "sum(toxic) AS toxic")
+    return whole.where(f"toxic >= {_FEWEST_TOXIC}")
+
+
+def _possible_markers(
+    postings: DataFrame, is_toxic: np.ndarray, samples: np.ndarray, base_rates: np.ndarray
+) -> DataFrame:
+    """The terms that are markers in some sample while no example is explained. Explaining only weakens a term."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            holders = pc.list_flatten(batch["holders"]).to_numpy()
+            bounds, possible = offsets_of(pc.list_value_length(batch["holders"]).to_numpy()), np.zeros(len(batch), bool)
+            for sample, base_rate in zip(samples, base_rates, strict=True):
+                toxic, clean = (row_sums((sample & kind)[holders], bounds) for kind in (is_toxic, ~is_toxic))
+                possible |= _is_marker(toxic, clean, base_rate)
+            yield batch.filter(possible)
+
+    return postings.mapInArrow(sift, _POSTINGS)
+
+
+def _best_first(postings: DataFrame, page_postings: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Every term with its holders, by how surely its toxic share is high, fetched about ``page_postings`` at a time."""
+    wilson_lower_bound = "(toxic + 2 - 2 * sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)"
+    keyed = derive(derive(postings, n="bigint(size(holders))"), doubt=f"-{wilson_lower_bound}", letters="length(term)")
+    ranked, (total,) = checkpointed_with(keyed, "coalesce(sum(n), 0)", save=staged)
+    order, pages = ["doubt", "letters", "term"], [ranked]
+    if total > page_postings:
+        placed = staged(with_running_total(ranked, order, "n"))
+        starts = range(0, total, page_postings)
+        pages = (placed.where(f"before >= {start} AND before < {start + page_postings}") for start in starts)
+    for page in pages:
+        rows = page.toArrow().sort_by([(name, "ascending") for name in order])
+        for term, holders in zip(rows["term"], rows["holders"], strict=True):
+            yield term.as_py(), holders.values.to_numpy()
+
+
+def _is_marker(toxic: np.ndarray, clean: np.ndarray, base_rate: np.ndarray | float) -> np.ndarray:
     """Whether the toxic share is a quarter of the way from the base rate to 1, and significant by Chernoff's bound."""
-    if not len(is_toxic) or (share := is_toxic.mean()) < base_rate + (1 - base_rate) / 4:
-        return False
-    parts = [(share, base_rate), (1 - share, 1 - base_rate)]
-    return len(is_toxic) * sum(seen * np.log(seen / usual) for seen, usual in parts if seen) >= _SIGNIFICANCE
+    count = np.maximum(toxic + clean, 1)
+    parts = [(toxic, base_rate), (clean, 1 - base_rate)]
+    surprise = sum(seen * np.log(np.maximum(seen, 1) / (count * usual)) for seen, usual in parts)
+    return (toxic / count >= base_rate + (1 - base_rate) / 4) & (surprise >= _SIGNIFICANCE)
 
 
 def with_term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:

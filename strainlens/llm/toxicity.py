@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strainlens.llm.arrays import as_lists, offsets_of, owners_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.frames import identified_texts
-from strainlens.llm.toxic_terms import candidate_terms, counted_rows, select_terms, with_term_counts
+from strainlens.llm.toxic_terms import counted_rows, select_terms, with_term_counts
 from strainlens.operators.relational import summarise
 from strainlens.workspace import checkpointed_with, spread_by, staged
 
@@ -19,19 +19,19 @@ _SCORES = (
     "evidence array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
 )
 _FOLDS = 5
-_POSTINGS_PER_EXAMPLE = 256
 
 # Votes are measured in units of this weight, which is that of one neighbour at a cosine of 0.1.
 _FAINT_VOTE = 0.01
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 20_000, max_terms: int = 8192
+    docs: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 20_000, page_postings: int = 1 << 22
 ) -> DataFrame:
     """Per document: ``doc_id``, ``score`` (how likely it is toxic), ``matched_terms`` and ``evidence``.
 
     ``labels`` has ``doc_id`` and ``toxic``. Of the labelled documents, a hash picks at most ``max_examples``;
-    with ``max_terms`` that bounds what is fitted in one place and broadcast. Document frequencies come from
+    that bounds what is fitted in one place and broadcast. All their terms are considered, in pages of about
+    ``page_postings`` pairs of term and example, which do not affect the result. Document frequencies come from
     all documents, whose texts are not shuffled. A neighbour at cosine distance d votes with weight (1 - d)^2,
     and a logistic curve, fitted to the votes that examples get from the other folds, makes votes a probability.
 
@@ -41,27 +41,27 @@ def toxicity_scores(
     """
     texts = identified_texts(docs)
     examples = spread_by(staged(_examples(texts, labels, max_examples)), "doc_id")
-    candidates = candidate_terms(examples, max_terms, max_examples * _POSTINGS_PER_EXAMPLE)
-    sample = with_term_counts(examples, candidates).toArrow().sort_by("draw")
-    rows, is_toxic = counted_rows(sample), sample["toxic"].to_numpy()
-    chosen = select_terms(candidates, rows, is_toxic)
-    folds = [np.flatnonzero(np.arange(rows.count) % _FOLDS != fold) for fold in range(_FOLDS)]
-    chosen_in_folds = [select_terms(candidates, rows.take(fold), is_toxic[fold]) for fold in folds]
-
-    needed = np.logical_or.reduce([chosen, *chosen_in_folds])
-    vocabulary, rows = np.array(candidates, object)[needed].tolist(), rows.restricted(needed)
+    drawn = examples.select("draw", "doc_id", "toxic").toArrow().sort_by("draw")
+    is_toxic, numbers = drawn["toxic"].to_numpy(), np.arange(len(drawn))
+    samples = np.array([np.ones(len(drawn), bool), *(numbers % _FOLDS != fold for fold in range(_FOLDS))])
+    vocabulary, (chosen, *chosen_in_folds) = select_terms(
+        examples, drawn["draw"].to_numpy(), is_toxic, samples, page_postings
+    )
+    folds = [np.flatnonzero(sample) for sample in samples[1:]]
+
+    rows = counted_rows(with_term_counts(examples, vocabulary).toArrow().sort_by("draw"))
     counted, (documents,) = checkpointed_with(with_term_counts(texts, vocabulary), "count(*)", save=staged)
     idf = _inverse_frequencies(counted, len(vocabulary), documents)
 
     votes = np.zeros((rows.count, 3))
     for fold, in_fold in zip(folds, chosen_in_folds, strict=True):
         others = np.setdiff1d(np.arange(rows.count), fold)
-        voters = _voters(rows, fold, is_toxic, in_fold[needed], idf)
+        voters = _voters(rows, fold, is_toxic, in_fold, idf)
         votes[others] = _votes(*_nearest(voters, rows.take(others), neighbours)[1:])
     model = {
-        **_voters(rows, np.arange(rows.count), is_toxic, chosen[needed], idf),
-        "vocabulary": np.array(candidates, object)[chosen],
-        "example_ids": sample["doc_id"].to_numpy(),
+        **_voters(rows, np.arange(rows.count), is_toxic, chosen, idf),
+        "vocabulary": np.array(vocabulary, object)[chosen],
+        "example_ids": drawn["doc_id"].to_numpy(),
         "curve": _fit_curve(votes, is_toxic) if rows.count else np.array([-np.inf, 0, 0]),
     }
     return _scored(counted, model, neighbours)

@@ -57,6 +57,26 @@ def test_unseen_inflections_are_caught_and_the_evidence_shares_them(spark):
             assert 0 < scores[doc_id]["score"] < 0.05 and scores[doc_id]["evidence"] == []
 
 
+def flooded_corpus():
+    """Made up for the test: of 300 labelled texts, 100 are near copies of a long toxic one and 40 hold an insult."""
+    rant = prose(5000, 6000)
+    copies = [f"{rant} copy{number}" for number in range(100)]
+    others = [prose(seed, 30) + " Grumblewort!" * (seed < 40) for seed in range(200)]
+    unlabelled = [prose(900, 30) + " grumblewort", prose(901, 30)]
+    return documents(copies + others + unlabelled), frame(LABELS, [(at, int(at < 140)) for at in range(300)])
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    scores = keyed(toxicity_scores(*flooded_corpus()), "doc_id")
+    assert [doc_id for doc_id in range(302) if scores[doc_id]["score"] > 0.5] == [*range(140), 300]
+    assert [100 <= near["example_id"] < 140 for near in scores[300]["evidence"]] == [True] * 10
+
+
+def test_the_page_size_does_not_affect_scores(spark):
+    whole, paged = (toxicity_scores(*flooded_corpus(), page_postings=size) for size in (1 << 30, 400_000))
+    assert sorted(paged.collect()) == sorted(whole.collect())
+
+
 def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     held_out = nearest_example_toxicity(spark, folder).where("held_out")
