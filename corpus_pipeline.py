@@ -41,8 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even with a fifth of its words changed."""
-    return without_documents(docs, benchmark_matches(docs, corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a distinctive benchmark item, even with a fifth of its words changed."""
+    matches = benchmark_matches(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return without_documents(docs, matches.where("distinctive"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,29 +11,45 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import offsets_of, ranges, run_offsets, stretches, text_slices
+from strainlens.llm.arrays import (
+    as_binaries,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_offsets,
+    stretches,
+    text_slices,
+)
 from strainlens.llm.frames import VALID_TEXT, identified_texts, staged_lookup
 from strainlens.llm.words import Words, plain_words, window_hashes
 from strainlens.operators.relational import summarise, union_all
 from strainlens.workspace import staged
 
-_MATCHES = ("doc_id", "item_id", "item_words", "distance", "end_word")
+_MATCHES = "doc_id bigint, item_id bigint, item_words bigint, distance bigint, end_word bigint, distinctive boolean"
 _FILTER_BITS = 22
 _HITS_PER_PASS = 1 << 20
 
+# Any text may hold an item by chance if the item is under both of these lengths.
+_DISTINCTIVE_WORDS, _DISTINCTIVE_CHARACTERS = 5, 20
+
+# A letter of a script that puts no blanks between words.
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+
 _Region = tuple[int, int, int, int]
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, error_percent: int = 20, min_words: int = 5, index_bytes: int = 32 << 20
+    docs: DataFrame, items: DataFrame, error_percent: int = 20, index_bytes: int = 32 << 20
 ) -> DataFrame:
     """A row for each document and item (``item_id``, ``text``) that it holds within the item's error budget.
 
     The budget is ``error_percent`` of the ``item_words``, rounded down. ``distance`` is the smallest number of
-    word edits, and ``end_word`` counts the document's words up to the end of the first such copy. Items without
-    an id, or with fewer than ``min_words``, which any text may hold by chance, match nothing.
+    word edits, and ``end_word`` counts the document's words up to the end of the first such copy. Every item with
+    an id and a word is searched. One of under five words and under 20 characters is not ``distinctive``.
 
     Documents are not shuffled. The items are indexed and broadcast in parts of about ``index_bytes`` of text,
     with one scan of the documents for each part. Repeated items count once; repeated documents each get rows.
@@ -45,20 +61,26 @@ def benchmark_matches(
     found = []
     for part in range(parts):
         some = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").distinct().toArrow()
-        found.append(_scan(identified_texts(docs), _piece_index(some, error_percent, max(min_words, 1))))
+        batch = pa.record_batch({name: some[name].combine_chunks() for name in some.column_names})
+        for by_letter, hashed in zip((False, True), _hashed_items(batch, error_percent), strict=True):
+            if len(hashed) or not by_letter:
+                found.append(_scan(identified_texts(docs), _piece_index(hashed, error_percent), by_letter))
     return union_all(found)
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per row of ``docs``: whether it is ``contaminated``, by how many items, and the closest with its distance."""
-    closest = "min(struct(distance, item_id))"
-    found = summarise(matches, ["doc_id"], "count(DISTINCT item_id) AS n_items", f"{closest} AS closest")
+    """Per row of ``docs``: whether it is ``contaminated``, by how many items, and the closest with its distance.
+
+    Only distinctive items contaminate. A document that holds none but others still names the closest of those.
+    """
+    count, closest = "count(DISTINCT if(distinctive, item_id, NULL))", "min(struct(NOT distinctive, distance, item_id))"
+    found = summarise(matches, ["doc_id"], f"{count} AS n_items", f"{closest} AS closest")
     return (
         identified_texts(docs)
         .join(staged_lookup(found), "doc_id", "left")
         .selectExpr(
             "doc_id",
-            "n_items IS NOT NULL AS contaminated",
+            "coalesce(n_items, 0) > 0 AS contaminated",
             "coalesce(n_items, 0) AS n_items",
             "closest.item_id AS closest_item",
             "closest.distance",
@@ -88,47 +110,87 @@ def closest_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, in
     return best
 
 
-def _piece_index(items: pa.Table, error_percent: int, min_words: int) -> dict:
+def _words(texts: pa.Array, by_letter: bool) -> Words:
+    """With ``by_letter``, each letter of an unspaced script is a word."""
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 ") if by_letter else texts)
+
+
+def _hashed_items(items: pa.RecordBatch, error_percent: int) -> Iterator[pa.RecordBatch]:
+    """The items with the hashes of their ``words``: first those that are compared by word, then those by letter.
+
+    In an unspaced script, both ends of a copy can run into the text around it. An item whose budget does not
+    cover these two edits is therefore compared by letter.
+    """
+    budgets = np.diff(plain_words(items["text"]).offsets) * error_percent // 100
+    is_unspaced = pc.match_substring_regex(items["text"], _UNSPACED_LETTER).to_numpy(zero_copy_only=False)
+    for by_letter in (False, True):
+        some = items.filter((is_unspaced & (budgets < 2)) == by_letter)
+        words, runs = _words(some["text"], by_letter), np.diff(plain_words(some["text"]).offsets)
+        before = offsets_of(words.data & 0xC0 != 0x80)
+        characters = row_sums(before[words.ends] - before[words.starts] + 1, words.offsets) - 1
+        yield pa.record_batch(
+            {
+                "item_id": some["item_id"],
+                "by_letter": np.full(len(some), by_letter),
+                "distinctive": (runs >= _DISTINCTIVE_WORDS) | (characters >= _DISTINCTIVE_CHARACTERS),
+                "words": as_binaries(words.hashes, words.offsets),
+            }
+        )
+
+
+def _piece_index(items: pa.RecordBatch, error_percent: int) -> dict:
     """The items' words and, for each length of piece, the pieces in the order of their hashes."""
-    words = plain_words(items["text"].combine_chunks())
-    sizes = np.diff(words.offsets)
+    words, offsets = flat_bytes(items["words"], np.uint64)
+    sizes = np.diff(offsets)
     budgets = sizes * error_percent // 100
-    counts = np.where(sizes >= min_words, budgets + 1, 0)
+    counts = np.minimum(budgets + 1, sizes)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     starts, ends = (bound * sizes[owners] // counts[owners] for bound in (numbers, numbers + 1))
     pieces, may_be_piece = {}, np.zeros(1 << _FILTER_BITS, bool)
     for length in np.unique(ends - starts).tolist():
         some = np.flatnonzero(ends - starts == length)
-        hashes = window_hashes(words.hashes, length)[words.offsets[owners[some]] + starts[some]]
+        hashes = window_hashes(words, length)[offsets[owners[some]] + starts[some]]
         order = np.argsort(hashes)
         pieces[length] = (hashes[order], owners[some[order]], starts[some[order]])
         may_be_piece[hashes >> (64 - _FILTER_BITS)] = True
     return {
         "item_ids": items["item_id"].to_numpy(),
-        "words": words.hashes,
-        "offsets": words.offsets,
+        "distinctive": items["distinctive"].to_numpy(zero_copy_only=False),
+        "words": words,
+        "offsets": offsets,
         "budgets": budgets,
         "pieces": pieces,
         "may_be_piece": may_be_piece,
     }
 
 
-def _scan(texts: DataFrame, index: dict) -> DataFrame:
+def _scan(texts: DataFrame, index: dict, by_letter: bool) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            best = _verified(plain_words(batch["text"]), shared.value)
-            if best:
-                owners, items, distances, ends = np.array([(*pair, *fit) for pair, fit in best.items()], np.int64).T
-                item_ids, item_words = shared.value["item_ids"][items], np.diff(shared.value["offsets"])[items]
-                yield pa.record_batch([batch["doc_id"].take(owners), item_ids, item_words, distances, ends], _MATCHES)
+            if best := _verified(_words(batch["text"], by_letter), shared.value):
+                yield _match_rows(batch["doc_id"], shared.value, best)
 
-    found = staged(texts.mapInArrow(match, ", ".join(f"{name} bigint" for name in _MATCHES)))
+    found = staged(texts.mapInArrow(match, _MATCHES))
     shared.destroy()
     return found
 
 
+def _match_rows(doc_ids: pa.Array, index: dict, best: dict[tuple[int, int], tuple[int, int]]) -> pa.RecordBatch:
+    owners, items, distances, ends = np.array([(*pair, *fit) for pair, fit in best.items()], np.int64).T
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "item_id": index["item_ids"][items],
+            "item_words": index["offsets"][items + 1] - index["offsets"][items],
+            "distance": distances,
+            "end_word": ends,
+            "distinctive": index["distinctive"][items],
+        }
+    )
+
+
 def _verified(words: Words, index: dict) -> dict[tuple[int, int], tuple[int, int]]:
     """The best (distance, end) within the budget for each (text, item)."""
     best: dict[tuple[int, int], tuple[int, int]] = {}

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from strainlens.llm.decontamination import benchmark_matches, closest_ending, contamination_report
 from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, prose
 from tests.support import frame
@@ -50,8 +51,9 @@ def test_matches_equal_brute_force(spark, index_bytes):
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             pattern, words = (re.findall(r"[^\W_]+", (some or "").lower()) for some in (item, text))
-            if len(pattern) >= 5 and (fit := table_distance(pattern, words))[0] <= len(pattern) // 5:
-                expected.append((doc_id, item_id, len(pattern), *fit))
+            if pattern and (fit := table_distance(pattern, words))[0] <= len(pattern) // 5:
+                distinctive = len(pattern) >= 5 or len(" ".join(pattern)) >= 20
+                expected.append((doc_id, item_id, len(pattern), *fit, distinctive))
     benchmark = frame(ITEMS, [*enumerate(items), (7, items[7]), (None, items[3])])
     assert sorted(benchmark_matches(documents(texts), benchmark, index_bytes=index_bytes).collect()) == expected
     assert 40 < len(expected) < 130
@@ -65,6 +67,21 @@ def test_the_report_has_a_row_for_every_row_with_an_id(spark):
     assert sorted(report.collect()) == [(1, *leaked), (1, *leaked), (2, False, 0, None, None), (3, *leaked)]
 
 
+def test_short_items_are_found_and_only_distinctive_ones_contaminate(spark, tmp_path):
+    # The questions are made up for the test.
+    question = "哪一座城市的河流在冬天也不会结冰"
+    items = frame(ITEMS, enumerate(["Define mitochondrial heteroplasmy.", f"{question}？", "Yes", "?!"]))
+    docs = documents(["Yes: define mitochondrial heteroplasmy", f"请问{question}呢", "oh yes", "define eyes?!"])
+    assert sorted(contamination_report(docs, benchmark_matches(docs, items)).collect()) == [
+        (0, True, 1, 0, 0),
+        (1, True, 1, 1, 0),
+        (2, False, 0, 2, 0),
+        (3, False, 0, None, None),
+    ]
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(row["doc_id"] for row in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [2, 3]
+
+
 def test_empty_tables_match_nothing(spark):
     assert benchmark_matches(documents([]), frame(ITEMS, [(1, prose(1, 9))])).isEmpty()
     assert benchmark_matches(documents([prose(1, 9)]), frame(ITEMS, [])).isEmpty()
