@@ -7,7 +7,6 @@ piece whole. Exact hits of the pieces therefore lead to every copy, and Myers' b
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,12 @@ from strainlens.llm.arrays import (
 )
 from strainlens.llm.frames import VALID_TEXT, identified_texts, staged_lookup
 from strainlens.llm.words import Words, plain_words, window_hashes
-from strainlens.operators.relational import summarise, union_all
-from strainlens.workspace import staged
+from strainlens.operators.relational import never_broadcast, summarise, union_all
+from strainlens.workspace import checkpointed_with, staged
 
 _MATCHES = "doc_id bigint, item_id bigint, item_words bigint, distance bigint, end_word bigint, distinctive boolean"
-_FILTER_BITS = 22
+_HASHED_ITEMS = "item_id bigint, by_letter boolean, distinctive boolean, words binary"
+_FILTER_BITS, _JOIN_FILTER_BITS = 22, 27
 _HITS_PER_PASS = 1 << 20
 
 # Any text may hold an item by chance if the item is under both of these lengths.
@@ -51,21 +51,28 @@ def benchmark_matches(
     word edits, and ``end_word`` counts the document's words up to the end of the first such copy. Every item with
     an id and a word is searched. One of under five words and under 20 characters is not ``distinctive``.
 
-    Documents are not shuffled. The items are indexed and broadcast in parts of about ``index_bytes`` of text,
-    with one scan of the documents for each part. Repeated items count once; repeated documents each get rows.
+    Items are hashed in tasks. If that gives at most ``index_bytes``, they are broadcast and no document is shuffled;
+    otherwise they are joined to the documents. Repeated items count once; repeated documents each get rows.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and under 100")
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield from _hashed_items(batch, error_percent)
+
     items = items.where("item_id IS NOT NULL").selectExpr("bigint(item_id) AS item_id", f"{VALID_TEXT} AS text")
-    parts = ceil(items.selectExpr("coalesce(sum(octet_length(text) + 16L), 1)").first()[0] / index_bytes)
-    found = []
-    for part in range(parts):
-        some = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").distinct().toArrow()
-        batch = pa.record_batch({name: some[name].combine_chunks() for name in some.column_names})
-        for by_letter, hashed in zip((False, True), _hashed_items(batch, error_percent), strict=True):
-            if len(hashed) or not by_letter:
-                found.append(_scan(identified_texts(docs), _piece_index(hashed, error_percent), by_letter))
-    return union_all(found)
+    measures = (f"sum(if(by_letter = {by_letter}, octet_length(words) + 16L, 0))" for by_letter in (False, True))
+    hashed, sizes = checkpointed_with(items.distinct().mapInArrow(hash_words, _HASHED_ITEMS), *measures, save=staged)
+    texts, found = identified_texts(docs), []
+    for by_letter, size in zip((False, True), sizes, strict=True):
+        some = hashed.where(f"by_letter = {by_letter}")
+        if size and size <= index_bytes:
+            index = _piece_index(pa.concat_batches(some.toArrow().to_batches()), error_percent)
+            found.append(_scan(texts, index, by_letter))
+        elif size:
+            found.append(_join(texts, some, error_percent, by_letter))
+    return union_all(found) if found else docs.sparkSession.createDataFrame([], _MATCHES)
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -177,6 +184,59 @@ def _scan(texts: DataFrame, index: dict, by_letter: bool) -> DataFrame:
     return found
 
 
+def _join(texts: DataFrame, items: DataFrame, error_percent: int, by_letter: bool) -> DataFrame:
+    """The rows of ``_scan`` for any number of items: each text meets only those with which it shares a piece."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            coded = batch["text"].dictionary_encode()
+            kinds = batch["words"].dictionary_encode().indices.to_numpy()
+            distinct_items = batch.drop_columns("text").take(np.unique(kinds, return_index=True)[1])
+            fits = _verified(_words(coded.dictionary, by_letter), _piece_index(distinct_items, error_percent))
+            by_row = enumerate(zip(coded.indices.to_pylist(), kinds.tolist(), strict=True))
+            if best := {(row, row): fits[pair] for row, pair in by_row if pair in fits}:
+                yield _match_rows(batch["doc_id"], _piece_index(batch, error_percent), best)
+
+    pieces = staged(_pieces(items, error_percent))
+    hits = _windows(texts, pieces, by_letter).join(never_broadcast(pieces), "hash")
+    pairs = hits.select("doc_id", "item_id").distinct().join(never_broadcast(items), "item_id")
+    return staged(texts.join(never_broadcast(pairs), "doc_id").mapInArrow(match, _MATCHES))
+
+
+def _pieces(items: DataFrame, error_percent: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, (hashes, owners, _) in _piece_index(batch, error_percent)["pieces"].items():
+                columns = [batch["item_id"].take(owners), hashes.view(np.int64), np.full(len(hashes), length)]
+                yield pa.record_batch(columns, ["item_id", "hash", "length"])
+
+    return items.mapInArrow(cut, "item_id bigint, hash bigint, length bigint")
+
+
+def _windows(texts: DataFrame, pieces: DataFrame, by_letter: bool) -> DataFrame:
+    """The ``hash`` of each distinct stretch of a text that may be a piece. A bitmap of fixed size rules out others."""
+    lengths = [length for (length,) in pieces.select("length").distinct().collect()]
+    slots = pieces.selectExpr(f"shiftrightunsigned(hash, {64 - _JOIN_FILTER_BITS}) AS slot")
+    cells = summarise(slots, ["slot DIV 64 AS cell"], "bit_or(shiftleft(1L, int(slot % 64))) AS bits").toArrow()
+    bitmap = np.zeros((1 << _JOIN_FILTER_BITS) // 64, np.uint64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"], by_letter)
+            for length in lengths:
+                hashes = window_hashes(words.hashes, length)
+                cell, bit = np.divmod(hashes >> (64 - _JOIN_FILTER_BITS), 64)
+                places = np.flatnonzero((shared.value[cell] >> bit & 1).astype(bool) & (words.remaining >= length))
+                places = places[np.lexsort((hashes[places], words.owners[places]))]
+                places = places[run_offsets(words.owners[places], hashes[places])[:-1]]
+                doc_ids = batch["doc_id"].take(words.owners[places])
+                yield pa.record_batch({"doc_id": doc_ids, "hash": hashes[places].view(np.int64)})
+
+    return texts.mapInArrow(slide, "doc_id bigint, hash bigint")
+
+
 def _match_rows(doc_ids: pa.Array, index: dict, best: dict[tuple[int, int], tuple[int, int]]) -> pa.RecordBatch:
     owners, items, distances, ends = np.array([(*pair, *fit) for pair, fit in best.items()], np.int64).T
     return pa.record_batch(

@@ -82,6 +82,24 @@ def test_short_items_are_found_and_only_distinctive_ones_contaminate(spark, tmp_
     assert sorted(row["doc_id"] for row in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [2, 3]
 
 
+def test_a_large_benchmark_gives_the_same_rows_from_two_passes_over_the_documents(spark):
+    items = [*(prose(seed, 20) for seed in range(12)), prose(0, 20), "哪一座城市的河流在冬天也不会结冰", "one", ""]
+    benchmark = frame(ITEMS, [*enumerate(items), (1, items[2])])
+    rows = [*enumerate(items), (0, items[0]), (1, items[5]), (50, f"请问{items[13]}呢"), (51, " ".join(items))]
+    docs, seen = frame(TEXTS, rows), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    joined = benchmark_matches(docs.mapInArrow(counting, TEXTS), benchmark.where("item_id != 13"), index_bytes=500)
+    assert seen.value == 2 * len(rows)
+    by_letter = benchmark_matches(docs, benchmark.where("item_id = 13"), index_bytes=50)
+    assert sorted(joined.union(by_letter).collect()) == sorted(benchmark_matches(docs, benchmark).collect())
+    assert by_letter.count() == 3
+
+
 def test_empty_tables_match_nothing(spark):
     assert benchmark_matches(documents([]), frame(ITEMS, [(1, prose(1, 9))])).isEmpty()
     assert benchmark_matches(documents([prose(1, 9)]), frame(ITEMS, [])).isEmpty()
