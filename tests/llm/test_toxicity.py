@@ -59,7 +59,7 @@ def test_unseen_inflections_are_caught_and_the_evidence_shares_them(spark):
 
 def flooded_corpus():
     """Made up for the test: of 300 labelled texts, 100 are near copies of a long toxic one and 40 hold an insult."""
-    rant = prose(5000, 6000)
+    rant = prose(5000, 8000, "ac ef ih oj up yq cw fx hz ja pe qi wo xu zy ca fe hi jo pu")
     copies = [f"{rant} copy{number}" for number in range(100)]
     others = [prose(seed, 30) + " Grumblewort!" * (seed < 40) for seed in range(200)]
     unlabelled = [prose(900, 30) + " grumblewort", prose(901, 30)]
