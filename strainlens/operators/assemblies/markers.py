@@ -1,20 +1,25 @@
 """Genome completeness, judged by the marker genes that a bacterium has exactly once."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strainlens.functions import banded
-from strainlens.functions.dna import normalised, reverse_complement
+from strainlens.functions.batches import with_columns
+from strainlens.functions.dna import normalised, one_byte_letters, reverse_complement
+from strainlens.functions.letters import OTHER, Letters, in_slices
 from strainlens.functions.numbers import percent
 from strainlens.operators.assemblies.contiguity import distinct_contigs
 from strainlens.operators.quality.completeness import MARKER_CLASSES, MEMBERS
 from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.operators.sequences import Stretches, located_kmers
+from strainlens.operators.sequences import Stretches, tiles
 from strainlens.workspace import checkpointed, spread_by
 
-# A gene is aligned wherever a contig shares two separate words of this length with it.
-WORD = 12
+# A gene is aligned wherever a contig shares one word of this length with it, and so many letters of either flank.
+WORD, FLANK, FLANK_MATCHES = 8, 32, 19
 
 # The share of a gene that must be aligned for a complete copy, and for a fragment, and how alike it must be.
 COMPLETE_SHARE, FRAGMENT_SHARE, LOWEST_IDENTITY = 0.8, 0.25, 0.75
@@ -24,9 +29,12 @@ LONGEST_DRIFT = 50
 
 # The customary scores for related, rather than equal, nucleotide sequences.
 _SCORING = banded.Scoring(match=2, mismatch=3, gap=5, gap_letter=2)
-_SLACK = 16
+_SLACK, _TILE = 16, 4096
 _PLACE = ["contig_id", "sample_id", "marker", "is_reverse", "place"]
 
+# Unrelated genomes hold short stretches of 75% identity, but hardly one with this score or with two long exact runs.
+_IS_BEYOND_CHANCE = "(score >= 50 OR path RLIKE '={12}[^ID]*={12}')"
+
 
 def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
     """Per assembly: how many marker genes it has complete (once or more often), in fragments, or not at all.
@@ -72,14 +80,17 @@ def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
 
 def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
     """Per place and variant: from ``low`` to ``high``, where on the contig the variant could begin."""
-    words = located_kmers(variants, WORD).withColumnsRenamed({"start": "in_gene", "flipped": "gene_flipped"})
-    hits = derive(located_kmers(contigs, WORD).join(lookup_side(words), "kmer"), is_reverse="flipped != gene_flipped")
+    both = f"stack(2, false, bases, true, {reverse_complement('bases')}) AS (is_reverse, bases)"
+    strands = variants.selectExpr("marker", "variant", "size", both)
+    words = _flanked_words(strands).withColumnsRenamed({name: f"gene_{name}" for name in ("start", "before", "after")})
+    differing, low_bits = (f"({side} ^ gene_{side})" for side in ("before", "after")), int("01" * FLANK, 2)
+    mismatches = ", ".join(f"bit_count(({bits} | shiftright({bits}, 1)) & {low_bits})" for bits in differing)
+    hits = _flanked_words(contigs).join(lookup_side(words), "word")
     diagonals = summarise(
-        hits,
-        [*_PLACE[:-1], "variant", "size", f"start - if(is_reverse, size - {WORD} - in_gene, in_gene) AS diagonal"],
+        hits.where(f"least({mismatches}) <= {FLANK - FLANK_MATCHES}"),
+        [*_PLACE[:-1], "variant", "size", "start - gene_start AS diagonal"],
         "count(*) AS words",
-        "max(start) - min(start) AS spread",
-    ).where(f"spread >= {WORD}")
+    )
     by_diagonal = f"OVER (PARTITION BY {', '.join(_PLACE[:-1])} ORDER BY diagonal, variant)"
     is_new = f"diagonal - lag(diagonal) {by_diagonal} > {LONGEST_DRIFT}"
     jumps = derive(spread_by(diagonals, "contig_id"), is_new=is_new)
@@ -93,6 +104,35 @@ def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
     return derive(places, turn=f"row_number() OVER (PARTITION BY {', '.join(_PLACE)} ORDER BY words DESC, variant)")
 
 
+def _flanked_words(sequences: DataFrame) -> DataFrame:
+    """Each ``word`` of known bases with its ``start`` and the flanks ``before`` and ``after`` it, at two bits a letter.
+
+    In a flank, unknown letters and places off the sequence read as A.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "bases"):
+            letters = Letters.of(batch["bases"])
+            codes, places = letters.codes(), letters.positions().astype(np.int64)
+            packed, unknown = (codes & 3).astype(np.int64), np.append(0, np.cumsum(codes == OTHER))
+            for span in (1 << step for step in range(FLANK.bit_length() - 1)):
+                packed[:-span] = packed[:-span] << 2 * span | packed[span:]
+            at = np.flatnonzero(places + 2 * FLANK + WORD <= letters.per_letter(letters.lengths))
+            at = at[unknown[at + FLANK] == unknown[at + FLANK + WORD]]
+            fields = [packed[at + FLANK] >> 2 * (FLANK - WORD), places[at], packed[at], packed[at + FLANK + WORD]]
+            found = pa.StructArray.from_arrays(fields, ["word", "start", "before", "after"])
+            lists = pa.ListArray.from_arrays(np.searchsorted(at, letters.offsets).astype(np.int32), found)
+            yield with_columns(batch.drop_columns("bases"), found=lists)
+
+    padding = f"repeat('N', {FLANK})"
+    padded = derive(sequences, bases=f"{padding} || {one_byte_letters('bases')} || {padding}")
+    pieces = tiles(padded, _TILE, 2 * FLANK + WORD - 1)
+    added = "found array<struct<word: bigint, start: bigint, before: bigint, after: bigint>>"
+    listed = pieces.mapInArrow(cut, f"{pieces.drop('bases').schema.toNullable().toDDL()}, {added}")
+    rows = listed.selectExpr("* EXCEPT (found)", "inline(found)")
+    return rows.selectExpr("* EXCEPT (tile, start)", f"start + tile * {_TILE}L AS start")
+
+
 def _aligned_shares(places: DataFrame, contigs: DataFrame, variants: DataFrame) -> DataFrame:
     """The share of each variant's letters that pair with known bases in its best local alignment; 0 if too unlike."""
     windows = Stretches(places, "high - low + size")
@@ -107,4 +147,5 @@ def _aligned_shares(places: DataFrame, contigs: DataFrame, variants: DataFrame)
         matches="length(translate(path, 'X?ID', ''))",
         paired="length(translate(path, '?ID', ''))",
     )
-    return counted.selectExpr(*_PLACE, f"if(matches >= {LOWEST_IDENTITY} * paired, paired / size, 0) AS share")
+    is_copy = f"matches >= {LOWEST_IDENTITY} * paired AND {_IS_BEYOND_CHANCE}"
+    return counted.selectExpr(*_PLACE, f"if({is_copy}, paired / size, 0) AS share")

@@ -9,6 +9,7 @@ from strainlens import schemas
 from strainlens.jobs import assembly as job
 from strainlens.jobs.quality_tables import read_report_folder
 from strainlens.operators.assemblies.debruijn import assemble
+from strainlens.operators.assemblies.markers import marker_completeness
 from strainlens.operators.assemblies.polishing import polish
 from strainlens.operators.quality import assembly, completeness
 from strainlens.operators.reads.quality import mates
@@ -248,3 +249,19 @@ def test_marker_genes_are_counted_as_single_multiple_fragmented_or_missing(stora
     ]
     loaded = completeness.first_reports(read_report_folder(storage, f"{tmp_path}/markers_reports", completeness.KIND))
     assert tuples(loaded) == in_order(tuples(counted.drop("markers")))
+
+
+def test_diverged_marker_genes_are_found_without_long_exact_words():
+    # The genes and their changed copies are made up for the test.
+    rng = random.Random(7)
+    genes = [dna(rng, 200) for _ in range(40)]
+    diverged = substituted(genes[0], *range(9, 195, 10), *range(10, 195, 10))
+    assemblies = contigs(
+        R_1=[dna(rng, 4000) + diverged + dna(rng, 300)],
+        R_2=[other_strand(diverged)],
+        R_3=[substituted(genes[0][:60], *range(9, 55, 10))],
+        R_4=[dna(rng, 200_000)],
+    )
+    markers = frame("marker string, bases string", [(f"gene{number}", bases) for number, bases in enumerate(genes)])
+    counted = tuples(marker_completeness(assemblies, markers), "sample_id", "single_copy_count", "fragmented_count")
+    assert counted == [("R_1", 1, 0), ("R_2", 1, 0), ("R_3", 0, 1), ("R_4", 0, 0)]
