@@ -1,14 +1,19 @@
 """Each corpus operator over a whole table with production settings, reduced to figures that can be compared."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainlens.llm.decontamination import benchmark_matches, contamination_report
 from strainlens.llm.embedding_dedup import near_duplicate_vectors
 from strainlens.llm.hilbert_shards import DOCUMENT_BYTES, read_shards, write_shards
+from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
 from strainlens.llm.language_id import fit_trigram_model, identify_languages, page_evidence
 from strainlens.llm.minhash import near_duplicate_groups
 from strainlens.llm.packing import pack_documents
+from strainlens.llm.piece_encoding import encode_pieces
+from strainlens.llm.product_codes import compress_vectors
 from strainlens.llm.substring_dedup import remove_repeats
 from strainlens.llm.tables import corpus_table, spread_table
 from strainlens.llm.token_counts import prefix_tables
@@ -16,11 +21,12 @@ from strainlens.llm.token_files import read_token_files, write_token_files
 from strainlens.llm.tokenizing import tokenizer_file
 from strainlens.llm.toxicity import toxicity_scores
 from strainlens.llm.words import WHITE_SPACE_RUN
-from strainlens.operators.relational import union_all
-from strainlens.workspace import concurrently, scratch_folder
+from strainlens.operators.relational import derive, summarise, union_all
+from strainlens.workspace import concurrently, scratch_folder, staged
 
 TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
+PIECE_MODEL = "piece_bpe_32k.model"
 
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
 
@@ -106,3 +112,26 @@ def cost_balanced_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file(TRAINING_TOKENIZER), END_ID, SEQUENCE_TOKENS).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost"
     )
+
+
+def product_quantised_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compress all embeddings to 8 parts of 16 entries: each one's code and error, and the error of its label."""
+    compressed = compress_vectors(spread_table(spark, sf_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    codes = staged(derive(compressed.codes, label_key="coalesce(string(label), '')"))
+    labels = summarise(codes, ["label_key"], "sum(error) AS label_error", GROUP_ROWS)
+    codebooks_sha256 = hashlib.sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    return join_summaries(codes, labels, ["label_key"], salt="vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks_sha256}' AS codebooks_sha256"
+    )
+
+
+def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document: digests of its ids and of the text they give, and the bytes they span."""
+    pieces = encode_pieces(spread_table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL), with_decoded=True)
+    return pieces.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(ids, ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "coalesce(bigint(try_element_at(ends, -1) - try_element_at(begins, 1)), 0) AS spanned_bytes",
+    )

@@ -92,7 +92,7 @@ class SharedTokenizer:
         data, text_offsets = flat_bytes(texts)
         cuts = _fragments(data, text_offsets) if self._splits_words else np.unique(text_offsets)
         coded = as_binaries(data, cuts).dictionary_encode()
-        results = self.per_worker(name, _Memory).results_for(coded.dictionary, compute)
+        results = self.per_worker(name, FragmentMemory).results_for(coded.dictionary, compute)
         flat, offsets = flat_bytes(results.take(coded.indices))
         # Workers are reused by later jobs, which should not inherit the pages that Arrow keeps in reserve.
         pa.default_memory_pool().release_unused()
@@ -110,13 +110,13 @@ class SharedTokenizer:
         return results
 
 
-class _Memory:
+class FragmentMemory:
     """What was computed for earlier fragments. Two Arrow columns take a fraction of the room of a dictionary."""
 
     def __init__(self) -> None:
         self._known = pa.record_batch({"fragment": pa.nulls(0, pa.binary()), "result": pa.nulls(0, pa.large_binary())})
 
-    def results_for(self, fragments: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    def results_for(self, fragments: pa.Array, compute: Callable[[list[str]], list[bytes] | pa.Array]) -> pa.Array:
         """The result of each of some distinct fragments. A full memory forgets all but these."""
         places = pc.index_in(self._known["fragment"], fragments)
         recalled, old = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
