@@ -10,6 +10,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # Spark does not split a scan more finely than this.
