@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--sample": {"help": "'reports' is one file, which belongs to this sample"},
     "--listed": {"action": "store_true", "help": "'reports' is a file of tab-separated samples and absolute paths"},
     "--shortest-contig": {"type": int, "default": 200, "help": "leave out, but count, shorter pieces"},
+    "--as-records": {"action": "store_true", "help": "keep each row's cells as a map, not as columns"},
     "--subfolders": {"action": "store_true", "help": "look for reads in subfolders too"},
     "--separator": {"default": ",", "help": "cell separator of the sheet"},
     "--reopen": {"nargs": "+", "default": [], "choices": FAULT_STATUSES, "help": "recompute rows with these statuses"},
@@ -284,12 +285,13 @@ def _merge_attributes(spark: SparkSession, args: Namespace) -> None:
     bookkeeping.merge_attribute_updates(spark.read.schema(schemas.ATTR_UPDATES).parquet(args.updates), args.output)
 
 
-@_command("append-sheets", "sheets", "output")
+@_command("append-sheets", "sheets", "output", "--as-records")
 def _append_sheets(spark: SparkSession, args: Namespace) -> None:
     """Gather hand-kept QC sheets into one wide table."""
     storage = FileSystemStorage(spark)
     files = storage.find(args.sheets, [conventions.QC_SHEET_ENDING], recursive=True)
-    bookkeeping.append_sheets(storage.with_content(files), args.output)
+    gather = bookkeeping.store_sheet_records if args.as_records else bookkeeping.append_sheets
+    gather(storage.with_content(files), args.output)
 
 
 @_command("read-quality", "reads", "output", *_READ_CHOICE)

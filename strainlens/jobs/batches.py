@@ -1,12 +1,12 @@
 """Output folders that grow by one batch of samples after another."""
 
-import uuid
 from functools import cached_property
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.operators.relational import lookup_side
-from strainlens.sources.stored import StoredTable
+from strainlens.sources.stored import StoredTable, new_batch_id
 
 
 def _finished(spark: SparkSession, folder: str, job: str) -> StoredTable:
@@ -30,7 +30,7 @@ class Batch:
 
     def __init__(self, inputs: DataFrame, folder: str, job: str) -> None:
         self.inputs = unfinished(inputs, folder, job)
-        self._spark, self._folder, self._token = inputs.sparkSession, folder, uuid.uuid4().hex
+        self._spark, self._folder, self._id = inputs.sparkSession, folder, new_batch_id()
         self._finished, self._schemas = _finished(self._spark, folder, job), {}
 
     @cached_property
@@ -40,17 +40,15 @@ class Batch:
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the batch's rows to the table ``name``, and return them as stored."""
-        table, whole = StoredTable(self._spark, f"{self._folder}/{name}"), set(self._finished.tokens())
-        writes = zip(reversed(table.folders()), reversed(table.tokens()), strict=False)
-        stopped = [folder for folder, token in writes if token not in whole]
+        table, ended = StoredTable(self._spark, f"{self._folder}/{name}"), set(map(basename, self._finished.folders()))
+        stopped = [folder for folder in table.folders() if basename(folder) not in ended]
         reader, self._schemas[name] = self._spark.read.schema(rows.schema), rows.schema
         if stopped:
             rows = rows.join(reader.parquet(*stopped).select("sample_id").distinct(), "sample_id", "left_anti")
-        table.append(rows, self._token)
-        stored = reader.parquet(*stopped, table.folders()[-1])
+        stored = reader.parquet(*stopped, table.append(rows, self._id))
         return stored.join(self.samples, "sample_id", "left_semi").select(stored.columns) if stopped else stored
 
     def finish(self, name: str) -> DataFrame:
         """Record the batch's samples as finished, and return the whole table ``name``."""
-        self._finished.append(self.samples, self._token)
+        self._finished.append(self.samples, self._id)
         return StoredTable(self._spark, f"{self._folder}/{name}", self._schemas[name]).read()

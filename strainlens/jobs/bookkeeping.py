@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.functions.text import literal
 from strainlens.operators.catalog import attributes, labels, references, sheets
+from strainlens.operators.relational import union_all
+from strainlens.sources.partitioned import BucketedTable
 from strainlens.sources.sheets import sheet_options
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import StoredTable, commit
+from strainlens.sources.stored import StoredTable, no_rows
 from strainlens.workspace import checkpointed
 
 LABELS_SCHEMA = "sample_id string, species string, source_path string, outcome string"
@@ -44,49 +46,73 @@ def merge_label_entries(entries: DataFrame, table_location: str, initial_labels:
 def write_label_list(sample_labels: DataFrame, location: str) -> str:
     """Replace a flat list of ``sample: species`` lines; returns the folder that holds its parts."""
     label_list = StoredTable(sample_labels.sparkSession, location, "line string", file_format="text")
-    label_list.replace(sample_labels.selectExpr("concat(sample_id, ': ', species) AS line"))
-    return label_list.folders()[0]
+    return label_list.replace(sample_labels.selectExpr("concat(sample_id, ': ', species) AS line"))
 
 
-def attribute_store(spark: SparkSession, location: str) -> StoredTable:
-    """The stored settings. Reading them gives the latest of each key and attribute."""
-    return StoredTable(spark, location, attributes.SETTINGS_SCHEMA, attributes.latest_settings)
+def attribute_store(spark: SparkSession, location: str) -> BucketedTable:
+    """The setting in force for each key and attribute, bucketed by key."""
+    return BucketedTable.at(spark, location, attributes.SETTINGS_SCHEMA, "doc_key")
 
 
 def merge_attribute_updates(updates: DataFrame, store_location: str) -> DataFrame:
-    """Lay updates over the attribute store and return it. A merge writes only the settings that it brings."""
+    """Lay updates over the attribute store and return it. Only the buckets of the updated keys are rewritten."""
     store = attribute_store(updates.sparkSession, store_location)
-    store.append(attributes.latest_settings(attributes.settings(updates)))
-    store.compact()
+    changes = attributes.latest_settings(attributes.settings(updates))
+    store.merge(changes, lambda stored, new: attributes.latest_settings(stored.unionByName(new)))
     return store.read()
 
 
+def _headers_and_records(sheet_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cells = checkpointed(sheets.sheet_cells(sheet_files))
+    headers = sheets.sheet_headers(cells)
+    return headers.where(f"header != '{sheets.KEY_HEADER}'").select("header"), sheets.first_records(cells, headers)
+
+
 def store_sheet_records(sheet_files: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """Append the new ``headers`` of some sheets, and the first record of each new id; returns both tables.
 
-    A record keeps only its own cells, as a map, so any number of headers can be stored.
+    A record keeps only its own cells, as a map. That suits sheets with thousands of headers better than columns do.
     """
-    spark, cells = sheet_files.sparkSession, checkpointed(sheets.sheet_cells(sheet_files))
+    spark, (offered_headers, offered_records) = sheet_files.sparkSession, _headers_and_records(sheet_files)
     headers = StoredTable(spark, f"{location}/headers", "header string")
     records = StoredTable(spark, f"{location}/records", "id string, source_path string, cells map<string, string>")
-    in_sheets = sheets.sheet_headers(cells)
-    offered = in_sheets.where(f"header != '{sheets.KEY_HEADER}'").select("header")
-    commit(
-        headers.appending(offered.subtract(headers.read())),
-        records.appending(sheets.first_records(cells, in_sheets).join(records.read(), sheets.KEY_HEADER, "left_anti")),
-    )
+    headers.append(offered_headers.subtract(headers.read()))
+    records.append(offered_records.join(records.read(), sheets.KEY_HEADER, "left_anti"))
     return headers.read(), records.read()
 
 
 def append_sheets(
     sheet_files: DataFrame, table_location: str, file_format: str = "parquet", separator: str = ","
 ) -> DataFrame:
-    """``store_sheet_records``, then derive and return the wide table, which gains a column per new header."""
-    options = {"parquet": {}, "csv": sheet_options(separator)}
+    """Add the first record of each new id to the wide table, which gains a column per new header; returns the table.
+
+    A load writes only its new rows, in the columns that they fill or that the table lacks. No earlier file is
+    touched: the schemas are merged on reading, and a row is null in the columns that its file does not have.
+    """
+    options = {"parquet": {"mergeSchema": "true"}, "csv": sheet_options(separator)}
     if file_format not in options:
         raise ValueError(f"Unknown table format {file_format!r}; expected one of {', '.join(options)}")
     table = StoredTable(sheet_files.sparkSession, table_location, file_format=file_format, options=options[file_format])
-    headers, records = store_sheet_records(sheet_files, table_location)
-    earlier = sheets.headers_of(table.read()) if table.folders() else []
-    table.replace(sheets.widen(records, list(dict.fromkeys([*earlier, *sorted(row[0] for row in headers.collect())]))))
-    return table.read()
+    stored, (headers, records) = _read_wide(table), _headers_and_records(sheet_files)
+    new_records = checkpointed(records.join(stored.select(sheets.KEY_HEADER), sheets.KEY_HEADER, "left_anti"))
+
+    known = sheets.headers_of(stored)
+    added = sorted(_distinct_values(headers) - set(known))
+    filled = _distinct_values(new_records.selectExpr("explode(map_keys(cells))"))
+    if added or filled:
+        table.append(sheets.widen(new_records, [*known, *added], filled.union(added)))
+    return _read_wide(table)
+
+
+def _distinct_values(headers: DataFrame) -> set[str]:
+    """These become a schema, which the driver must hold in any case."""
+    return {header for (header,) in headers.distinct().collect()}
+
+
+def _read_wide(table: StoredTable) -> DataFrame:
+    """Spark merges the schemas of Parquet files by itself, but applies one CSV header to all that it reads at once."""
+    if not (folders := table.folders()):
+        return no_rows(table.spark, ", ".join(f"{name} string" for name in sheets.KEY_COLUMNS))
+    if table.file_format == "parquet":
+        return table.read()
+    return union_all(table.spark.read.load(folder, "csv", **table.options) for folder in folders)

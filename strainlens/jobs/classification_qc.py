@@ -1,18 +1,20 @@
 """From a folder tree of taxon reports to the stored classification QC table and its sheet."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.conventions import REPORT_ENDING
 from strainlens.functions.paths import run_id
 from strainlens.functions.text import literals
-from strainlens.operators.relational import derive, first_per_key, summarise
+from strainlens.operators.relational import derive, first_per_key
 from strainlens.operators.reports import files, profiles, qc_table
+from strainlens.sources.partitioned import BucketedTable
 from strainlens.sources.sheets import export_sheet, read_sheet
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import StoredTable, Write, commit, store
-from strainlens.workspace import checkpointed
+from strainlens.sources.stored import StoredTable, store
+from strainlens.workspace import checkpointed, concurrently
 
 QUARANTINE_SCHEMA = "path string, line_no int, reason string, line_text string"
 
@@ -20,27 +22,26 @@ QUARANTINE_SCHEMA = "path string, line_no int, reason string, line_text string"
 LOAD_COLUMNS = ("load_no", "first_load_no")
 
 
-def _without_superseded(rows: DataFrame) -> DataFrame:
-    """Only reopened samples have several rows, so only theirs are regrouped."""
-    reopened = summarise(rows.where("load_no > first_load_no"), ["sample_id"], "max(load_no) AS latest")
-    return rows.join(reopened, "sample_id", "left").where("latest IS NULL OR load_no = latest").drop("latest")
-
-
 class QcTable:
-    """The stored QC table: one row per sample, written once unless the sample is reopened."""
+    """The stored QC table: one row per sample, written once unless the sample is reopened.
+
+    A load brings few runs, so the table is bucketed by run and the load rewrites only their buckets.
+    Its subfolder ``_loads`` records when each load ended.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = StoredTable(
-            spark,
-            location,
-            f"{qc_table.QC_SCHEMA}, load_no int, first_load_no int",
-            fold=_without_superseded,
-        )
+        schema = f"{qc_table.QC_SCHEMA}, load_no int, first_load_no int"
+        self._table = BucketedTable.at(spark, location, schema, run_id("sample_id"))
+        self._loads = StoredTable(spark, f"{location}/_loads", "load_no int, ended_at timestamp")
 
     def read(self) -> DataFrame:
-        """The current row of every sample; no rows if nothing has been loaded."""
+        """The row of every sample; no rows if nothing has been loaded."""
         return self._table.read()
 
+    def of_run(self, run: str) -> DataFrame:
+        """The rows of one run's samples."""
+        return self._table.look_up(run)
+
     def due(self, candidates: DataFrame, reopen: Sequence[str] = ()) -> DataFrame:
         """The candidates whose sample is not stored yet, or is stored with a status in ``reopen``."""
         settled = self.read()
@@ -49,21 +50,21 @@ class QcTable:
             settled = settled.where(f"NOT arrays_overlap(array({statuses}), array({literals(reopen)}))")
         return candidates.join(settled.select("sample_id"), "sample_id", "left_anti")
 
-    def load(self, qc_rows: DataFrame, *side_writes: Write) -> None:
-        """Store ``qc_rows`` as the next load, after the side outputs that belong to it.
+    def load(self, qc_rows: DataFrame) -> None:
+        """Store ``qc_rows`` as the next load. A load that was stopped keeps its number when it is run again."""
+        load_no = len(self._loads.folders()) + 1
+
+        def with_loaded(stored: DataFrame, new: DataFrame) -> DataFrame:
+            known = new.join(stored.select("sample_id", "first_load_no"), "sample_id", "left")
+            loaded = derive(known, load_no=str(load_no), first_load_no=f"coalesce(first_load_no, {load_no})")
+            return stored.join(new, "sample_id", "left_anti").unionByName(loaded)
 
-        A run's rows lie together, so Parquet's statistics find them without a folder for every few dozen rows.
-        """
-        load_no = len(self._table.tokens()) + 1
-        known = qc_rows.join(self.read().select("sample_id", "first_load_no"), "sample_id", "left")
-        rows = derive(known, load_no=str(load_no), first_load_no=f"coalesce(first_load_no, {load_no})")
-        by_run = derive(rows, run=run_id("sample_id")).hint("rebalance", "run").sortWithinPartitions("sample_id")
-        commit(*side_writes, self._table.appending(by_run.drop("run"), f"load-{load_no}"))
-        self._table.compact()
+        self._table.merge(qc_rows, with_loaded)
+        self._loads.append(self._loads.spark.sql(f"SELECT {load_no} AS load_no, now() AS ended_at"))
 
     def outcomes(self) -> DataFrame:
         """The table with what the latest load did to each row: INSERTED, REPLACED or KEPT."""
-        latest = len(self._table.tokens())
+        latest = len(self._loads.folders())
         outcome = f"CASE {latest} WHEN first_load_no THEN 'INSERTED' WHEN load_no THEN 'REPLACED' ELSE 'KEPT' END"
         return derive(self.read(), outcome=outcome)
 
@@ -93,8 +94,12 @@ def load_reports(
     keyed = _find_reports(storage, report_folder, allow_empty)
     opened = checkpointed(storage.with_content(table.due(files.chosen_reports(keyed), reopen)))
     faults = files.bad_names(keyed).unionByName(files.bad_content(opened))
-    new_faults = faults.join(quarantine.read(), ["path", "line_no", "reason"], "left_anti")
-    table.load(qc_table.qc_rows(profiles.from_files(opened)), quarantine.appending(new_faults))
+    qc_rows, _ = concurrently(
+        storage.spark,
+        partial(checkpointed, qc_table.qc_rows(profiles.from_files(opened))),
+        partial(quarantine.append, faults.join(quarantine.read(), ["path", "line_no", "reason"], "left_anti")),
+    )
+    table.load(qc_rows)
     return table.read()
 
 

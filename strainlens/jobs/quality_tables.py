@@ -12,7 +12,7 @@ from strainlens.operators.quality import assembly, completeness
 from strainlens.operators.relational import derive, first_per_key, summarise, union_all
 from strainlens.sources.sheets import export_sheet, read_sheet
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import StoredTable, Write, commit
+from strainlens.sources.stored import StoredTable
 from strainlens.workspace import checkpointed, concurrently
 
 # The names that the checking tools give to every sample's report.
@@ -86,10 +86,8 @@ def import_quality_sheet(
     cells = checkpointed(derive(cells, row_no="struct(input_file_name(), monotonically_increasing_id())"))
     firsts = first_per_key(_unstored(cells, table), ["sample_id"], "row_no")
     rows = firsts.selectExpr(*(f"{_FROM_CELL[dtype].format(name)} AS {name}" for name, dtype in table.read().dtypes))
-    commit(
-        unnamed.appending(cells.where("sample_id IS NULL").drop("row_no").exceptAll(unnamed.read())),
-        table.appending(rows),
-    )
+    unnamed.append(cells.where("sample_id IS NULL").drop("row_no").exceptAll(unnamed.read()))
+    table.append(rows)
     return table.read()
 
 
@@ -97,9 +95,9 @@ def _unstored(rows: DataFrame, table: StoredTable, key: str = "sample_id") -> Da
     return rows.where(f"{key} IS NOT NULL").join(table.read().select(key), key, "left_anti")
 
 
-def _quarantining(invalid_reports: DataFrame, location: str) -> Write:
+def _quarantine(invalid_reports: DataFrame, location: str) -> None:
     quarantine = StoredTable(invalid_reports.sparkSession, location, schemas.QUALITY_REPORTS)
-    return quarantine.appending(_unstored(invalid_reports.distinct(), quarantine, "report_id"))
+    quarantine.append(_unstored(invalid_reports.distinct(), quarantine, "report_id"))
 
 
 def _completeness_table(spark: SparkSession, location: str) -> StoredTable:
@@ -110,9 +108,10 @@ def load_completeness(reports: DataFrame, table_location: str, quarantine_locati
     """Store the earliest valid completeness report of each new sample and return the whole table."""
     table = _completeness_table(reports.sparkSession, table_location)
     invalid = reports.where(f"kind = '{completeness.KIND}' AND (sample_id IS NULL OR NOT {completeness.IS_VALID})")
-    commit(
-        _quarantining(invalid, quarantine_location),
-        table.appending(completeness.first_reports(_unstored(reports, table))),
+    concurrently(
+        reports.sparkSession,
+        partial(_quarantine, invalid, quarantine_location),
+        partial(table.append, completeness.first_reports(_unstored(reports, table))),
     )
     return table.read()
 
@@ -148,9 +147,10 @@ def load_assembly_metrics(
     unstored = reports.where("sample_id IS NOT NULL").join(stored(), ["sample_id", "kind"], "left_anti")
     new_rows = checkpointed(sample_species.join(assembly.first_reports(unstored, tables), "sample_id", "right"))
     invalid = reports.where(f"kind IN ({literals(tables)}) AND (sample_id IS NULL OR NOT {assembly.IS_VALID})")
-    commit(
-        _quarantining(invalid, quarantine_location),
-        *(table.appending(new_rows.where(f"kind = {literal(kind)}").drop("kind")) for kind, table in tables.items()),
+    concurrently(
+        reports.sparkSession,
+        partial(_quarantine, invalid, quarantine_location),
+        *(partial(tables[kind].append, new_rows.where(f"kind = {literal(kind)}").drop("kind")) for kind in tables),
     )
     return stored()
 

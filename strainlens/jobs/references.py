@@ -13,7 +13,7 @@ from strainlens.operators.masks import files_by_mask
 from strainlens.operators.relational import derive, first_per_key, summarise
 from strainlens.sources.fasta import records_of
 from strainlens.sources.storage import Storage
-from strainlens.sources.stored import StoredTable, commit, publish, store
+from strainlens.sources.stored import StoredTable, publish, store
 from strainlens.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -57,8 +57,8 @@ def load_reference_genomes(
     keeps_name = "is_taken IS NULL AND assembly = min(assembly) OVER (PARTITION BY contig)"
     genomes = usable.selectExpr(f"if({keeps_name}, contig, assembly || '|' || contig) AS contig", "assembly", "bases")
     counts = summarise(wanted.join(matches, "assembly", "left"), ["assembly"], "count(path) AS fasta_count")
-    rejects = StoredTable(storage.spark, f"{table_location}_rejects")
-    commit(rejects.replacing(counts.where("fasta_count != 1")), table.appending(genomes))
+    store(counts.where("fasta_count != 1"), f"{table_location}_rejects")
+    table.append(genomes)
     return loaded
 
 

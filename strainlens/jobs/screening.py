@@ -16,7 +16,7 @@ from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import profiles, qc_table
 from strainlens.sources.fastq import find_read_files, read_fastq_pairs
 from strainlens.sources.storage import FileSystemStorage
-from strainlens.sources.stored import StoredTable, commit, publish
+from strainlens.sources.stored import StoredTable, publish
 from strainlens.sources.taxon_reports import write_taxon_reports
 from strainlens.workspace import checkpointed, concurrently
 
@@ -72,10 +72,8 @@ class Screen:
             screened, hits = checkpointed(marker_gene_pairs(screened, marker_hits)), None
         hits = checkpointed(databases.search(screened, self.dbs)) if hits is None else self.pending(hits, output_folder)
         lines = checkpointed(taxon_reports(screened, hits, databases, self.dbs))
-        commit(
-            table.appending(union_all([lines, pending.select("sample_id").distinct()])),
-            alongside=[partial(write_taxon_reports, lines, f"{output_folder}/reports")],
-        )
+        write_taxon_reports(lines, f"{output_folder}/reports")
+        table.append(union_all([lines, pending.select("sample_id").distinct()]))
         return table.read().where("line_no IS NOT NULL")
 
     def finished(self, spark: SparkSession, output_folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -80,10 +80,12 @@ def headers_of(wide: DataFrame) -> list[str]:
     return [_NUMBERED.sub("", name) for name in wide.columns[len(KEY_COLUMNS) :]]
 
 
-def widen(records: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Records as a table with a column per header."""
-    cells = (f"cells[{literal(header)}] AS cell_{number}" for number, header in enumerate(headers))
-    return records.selectExpr(*KEY_COLUMNS, *cells).toDF(*KEY_COLUMNS, *column_names(headers))
+def widen(records: DataFrame, all_headers: Sequence[str], wanted: Container[str]) -> DataFrame:
+    """Records as a table with a column per ``wanted`` header, named as it is among ``all_headers``."""
+    named = zip(column_names(all_headers), all_headers, strict=True)
+    columns = {name: header for name, header in named if header in wanted}
+    cells = (f"cells[{literal(header)}] AS cell_{number}" for number, header in enumerate(columns.values()))
+    return records.selectExpr(*KEY_COLUMNS, *cells).toDF(*KEY_COLUMNS, *columns)
 
 
 def as_records(wide: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from strainlens.sources.s3_pages import Fetch, S3Bucket, fetch_over_http
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -19,6 +21,13 @@ _S3_OPTIONS = {
     "endpoint.region": "region",
 }
 
+# The standard environment variables for keys, which Arrow reads too.
+_S3_VARIABLES = {
+    "AWS_ACCESS_KEY_ID": "access_key",
+    "AWS_SECRET_ACCESS_KEY": "secret_key",
+    "AWS_SESSION_TOKEN": "session_token",
+}
+
 
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -37,16 +46,18 @@ def size_of(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a small bookkeeping folder; none if it is absent."""
-    system, path = _hadoop(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a table's folder that fit a glob pattern, relative to it and oldest first."""
+    system, path = _hadoop(spark, f"{folder}/{pattern}")
+    found = sorted((entry.getModificationTime(), entry.getPath().toString()) for entry in system.globStatus(path) or ())
+    return ["/".join(name.split("/")[-1 - pattern.count("/") :]) for _, name in found]
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which is atomic on object stores too. Fails if it exists."""
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
     system, path = _hadoop(spark, location)
-    system.create(path, False).close()
+    if exists(spark, new_location) or not system.rename(path, _hadoop(spark, new_location)[1]):
+        raise OSError(f"Cannot rename {location} to {new_location}")
 
 
 def absolute(spark: SparkSession, location: str) -> str:
@@ -61,8 +72,8 @@ def absolute(spark: SparkSession, location: str) -> str:
 class TaskFileSystems:
     """Opens absolute locations inside a task, with one connection per store."""
 
-    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
-        self._settings = dict(settings or {})
+    def __init__(self, settings: Mapping[str, str] | None = None, fetch: Fetch = fetch_over_http) -> None:
+        self._settings, self._fetch = dict(settings or {}), fetch
         self._stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
     @classmethod
@@ -73,24 +84,46 @@ class TaskFileSystems:
 
     def resolve(self, location: str) -> tuple[arrow_fs.FileSystem, str]:
         """The Arrow file system of ``location`` and its path there. Names are taken as they are, not URL-decoded."""
-        uri = _URI.fullmatch(location) or _URI.fullmatch(f"file:{location}")
-        store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
+        store, path = _store_and_path(location)
         if store not in self._stores:
-            self._stores[store] = self._connect(store)
+            options = self._s3_options(store)
+            connected = (arrow_fs.S3FileSystem(**options), _bucket(store)) if options else None
+            self._stores[store] = connected or arrow_fs.FileSystem.from_uri(store)
         system, root = self._stores[store]
-        return system, root.rstrip("/") + (uri["path"] or "")
+        return system, root.rstrip("/") + path
+
+    def paged(self, folder: str) -> tuple[S3Bucket, str] | None:
+        """The bucket and key prefix of a folder that can be listed page by page: one on S3 for which there are keys."""
+        store, path = _store_and_path(folder)
+        if not store.startswith("s3://"):
+            return None
+        options = self._s3_options(store)
+        if "access_key" not in options:
+            options |= {option: os.environ[name] for name, option in _S3_VARIABLES.items() if name in os.environ}
+        if "access_key" not in options:
+            return None
+        if options.keys().isdisjoint({"region", "endpoint_override"}):
+            options["region"] = self.resolve(folder)[0].region
+        return S3Bucket(_bucket(store), self._fetch, **options), f"{path.removesuffix('/')}/"[1:]
 
-    def _connect(self, store: str) -> tuple[arrow_fs.FileSystem, str]:
+    def _s3_options(self, store: str) -> dict[str, str]:
         """A bucket's own settings go before the general ones. Without any, Arrow's defaults apply."""
-        scheme, _, bucket = store.removesuffix("/").partition("://")
+        own = f"fs.s3a.bucket.{_bucket(store)}."
         options = {
             option: value
-            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for prefix in ("fs.s3a.", own)
             for name, option in _S3_OPTIONS.items()
-            if (value := self._settings.get(prefix + name))
+            if store.startswith("s3://") and (value := self._settings.get(prefix + name))
         }
-        if scheme != "s3" or not options:
-            return arrow_fs.FileSystem.from_uri(store)
-        if options.keys().isdisjoint({"region", "endpoint_override"}):
-            options["region"] = arrow_fs.resolve_s3_region(bucket)
-        return arrow_fs.S3FileSystem(**options), bucket
+        if options and options.keys().isdisjoint({"region", "endpoint_override"}):
+            options["region"] = self._settings[f"{own}endpoint.region"] = arrow_fs.resolve_s3_region(_bucket(store))
+        return options
+
+
+def _store_and_path(location: str) -> tuple[str, str]:
+    uri = _URI.fullmatch(location) or _URI.fullmatch(f"file:{location}")
+    return f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/", uri["path"] or ""
+
+
+def _bucket(store: str) -> str:
+    return store.split("/")[2]

@@ -46,6 +46,6 @@ def export_sheet(cells: DataFrame, headers: Sequence[str], location: str, separa
     """
     schema = _text_columns(headers)
     sheet = StoredTable(cells.sparkSession, location, schema, file_format="csv", options=sheet_options(separator))
-    sheet.replace(cells.toDF(*headers).hint("rebalance"))
-    logger.info("The sheet is in %s", *sheet.folders())
+    folder = sheet.replace(cells.toDF(*headers).hint("rebalance"))
+    logger.info("The sheet is in %s", folder)
     return sheet.read().toDF(*cells.columns).fillna("")

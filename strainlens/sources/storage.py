@@ -24,14 +24,24 @@ from strainlens.functions.text import ends_with
 from strainlens.operators.relational import lookup_side
 from strainlens.sources import filesystem
 from strainlens.sources.filesystem import TaskFileSystems
+from strainlens.sources.key_ranges import Entry, NameRange, list_part
 from strainlens.workspace import checkpointed_with, spread_by
 
 # The folder that holds every file of a ``TableStorage``.
 EVERYWHERE = ""
 
 _FILES_PER_BATCH = 256
-_ENTRY = pa.schema(
-    {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
+
+# A file, or the part of a folder that is still to be listed: the names from ``after`` to ``until``.
+_ENTRY = f"{schemas.FILE_LISTING}, after string, until string"
+_ARROW_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "after": pa.string(),
+        "until": pa.string(),
+    }
 )
 
 
@@ -102,25 +112,33 @@ class TableStorage(Storage):
 
 
 class FileSystemStorage(Storage):
-    """Real folders, listed level by level and read by the executors."""
+    """Real folders, listed in passes and read by the executors.
+
+    A mounted folder streams through one task. Of a folder on S3, a task lists about ``names_per_task`` names
+    and hands on the rest in ranges. Of any other store, Arrow returns each folder as one list.
+    """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(
+        self, spark: SparkSession, systems: TaskFileSystems | None = None, names_per_task: int = 50_000
+    ) -> None:
         self.spark = spark
+        self._systems, self._names_per_task = systems or TaskFileSystems.of(spark), names_per_task
 
     def listing(self, folder: str, recursive: bool = False) -> DataFrame:
-        folders = self.spark.range(1, numPartitions=1).select(F.lit(self.spelling(folder)).alias("path"))
-        levels, list_folders = [], partial(_list_folders, TaskFileSystems.of(self.spark))
+        whole = {"path": F.lit(self.spelling(folder)), "after": F.lit(""), "until": F.lit(None).cast("string")}
+        unlisted, passes = self.spark.range(1, numPartitions=1).withColumns(whole), []
+        list_parts = partial(_list_parts, self._systems, self._names_per_task, recursive)
         while True:
-            entries = folders.mapInArrow(list_folders, f"{schemas.FILE_LISTING}, is_folder boolean")
-            entries, (subfolders,) = checkpointed_with(spread_by(entries, "path"), "count_if(is_folder)")
-            levels.append(entries.where("NOT is_folder").drop("is_folder"))
-            if not (recursive and subfolders):
-                return reduce(DataFrame.unionByName, levels)
-            folders = entries.where("is_folder").select("path")
+            entries = unlisted.select(*whole).mapInArrow(list_parts, _ENTRY)
+            entries, (parts,) = checkpointed_with(spread_by(entries, "path", "after"), "count(after)")
+            passes.append(entries.where("after IS NULL").drop("after", "until"))
+            if not parts:
+                return reduce(DataFrame.unionByName, passes)
+            unlisted = entries.where("after IS NOT NULL")
 
     def with_content(self, files: DataFrame) -> DataFrame:
         schema = StructType([*files.schema, StructField("content", StringType())])
-        return spread_by(files, "path").mapInArrow(partial(_read_texts, TaskFileSystems.of(self.spark)), schema)
+        return spread_by(files, "path").mapInArrow(partial(_read_texts, self._systems), schema)
 
     def has_folder(self, folder: str) -> bool:
         return filesystem.exists(self.spark, self.spelling(folder))
@@ -129,30 +147,38 @@ class FileSystemStorage(Storage):
         return filesystem.absolute(self.spark, location)
 
 
-def _list_folders(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        for some in _entries(*systems.resolve(folder)):
-            entries = [
-                {
-                    "path": as_folder(folder) + entry.base_name,
-                    "size_bytes": entry.size,
-                    "modified_at": entry.mtime,
-                    "is_folder": entry.type == arrow_fs.FileType.Directory,
-                }
+def _list_parts(
+    systems: TaskFileSystems, share: int, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for folder, *names in (row.values() for batch in batches for row in batch.to_pylist()):
+        if paged := systems.paged(folder):
+            bucket, prefix = paged
+            entries, rest = list_part(bucket.pages(prefix, names[0]), NameRange(*names), share)
+            yield pa.RecordBatch.from_pylist([{"path": folder, **part._asdict()} for part in rest], _ARROW_ENTRY)
+        else:
+            entries = _entries(*systems.resolve(folder))
+        wanted = (entry for entry in entries if recursive or not entry.is_folder)
+        for some in batched(wanted, _FILES_PER_BATCH):
+            rows = [
+                {**entry._asdict(), "path": as_folder(folder) + entry.name, "after": "" if entry.is_folder else None}
                 for entry in some
-                if entry.type != arrow_fs.FileType.NotFound
             ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_ENTRY)
+
+
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[Entry]:
+    for info in _file_infos(system, folder):
+        if info.type != arrow_fs.FileType.NotFound:
+            yield Entry(info.base_name + "/" * (info.type == arrow_fs.FileType.Directory), info.size, info.mtime)
 
 
-def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[Sequence[arrow_fs.FileInfo]]:
-    """A folder's entries in batches. A mounted folder is streamed; of other stores Arrow gives only whole lists."""
+def _file_infos(system: arrow_fs.FileSystem, folder: str) -> Iterator[arrow_fs.FileInfo]:
     if not isinstance(system, arrow_fs.LocalFileSystem):
-        yield from batched(system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)), _FILES_PER_BATCH)
+        yield from system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
     elif os.path.exists(folder):
         with os.scandir(folder) as names:
             for some in batched(names, _FILES_PER_BATCH):
-                yield system.get_file_info([entry.path for entry in some])
+                yield from system.get_file_info([entry.path for entry in some])
 
 
 def _read_texts(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,14 @@
-"""Result tables that a stopped job cannot damage.
+"""Results that are written once: each is an ordinary Spark write into a folder of its own.
 
-Every write is an ordinary Spark write into a new subfolder, and becomes visible when an empty marker
-file for it appears in ``_commits``. Readers therefore see a write whole or not at all, and a job may
-read a table while it replaces it. Nothing is overwritten or deleted: ``superseded_folders`` tells
-housekeeping what is no longer read. A table has one writer at a time.
+A table grows by ``batch=`` folders, or is replaced by a higher ``version=`` folder. A folder counts once Spark has
+put ``_SUCCESS`` into it, so a stopped write is never read, and nothing is ever overwritten.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,31 +18,28 @@ from strainlens.sources import filesystem
 from strainlens.workspace import concurrently
 
 FORMATS = ("parquet", "csv", "text")
-APPEND, REPLACE, MERGE = "append", "replace", "merge"
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-class _Commit(NamedTuple):
-    """The dot-separated parts of a marker's name."""
 
-    number: str
-    mode: str
-    folder: str
-    token: str
+def new_batch_id() -> str:
+    """A name that no other batch has. Later ones sort later."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``location``; empty with the declared ``schema`` until something is written.
-
-    ``fold`` turns appending into merging: it reduces the rows of several writes to the current row
-    of each key when they are read, so a change costs its own size instead of the table's. A single
-    write must already hold one row per key.
-    """
+    """A table at ``location`` that is either appended to or replaced; until then empty with the declared ``schema``."""
 
     spark: SparkSession
     location: str
     schema: str | StructType | None = None
-    fold: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -52,110 +48,36 @@ class StoredTable:
             raise ValueError(f"Unknown table format {self.file_format!r}; expected one of {', '.join(FORMATS)}")
 
     def read(self) -> DataFrame:
-        """The rows committed so far. Later writes do not change the returned frame."""
-        return self._read(self.folders())
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._empty()
-        rows = self.spark.read.load(folders, self.file_format, self.schema, **self.options)
-        return self.fold(rows) if self.fold and len(folders) > 1 else rows
-
-    def append(self, rows: DataFrame, token: str = "") -> None:
-        """Add rows. A write whose non-empty ``token`` is already committed is skipped."""
-        commit(self.appending(rows, token))
-
-    def replace(self, rows: DataFrame, token: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        commit(self.replacing(rows, token))
-
-    def appending(self, rows: DataFrame, token: str = "") -> "Write":
-        """An append to hand to ``commit``."""
-        return Write(self, rows, APPEND, token)
-
-    def replacing(self, rows: DataFrame, token: str = "") -> "Write":
-        """A replacement to hand to ``commit``."""
-        return Write(self, rows, REPLACE, token)
-
-    def compact(self, above: int = 32) -> None:
-        """Merge the newest folders once readers have to open more than ``above``.
-
-        An older folder is included only if it is at most twice as large as the newer ones, so a row is rewritten
-        a logarithmic number of times and a small change never rewrites a large table.
-        """
-        folders = self.folders()
-        if len(folders) > max(above, 1):
-            sizes, count = [filesystem.size_of(self.spark, folder) for folder in reversed(folders)], 2
-            while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
-                count += 1
-            commit(Write(self, self._read(folders[-count:]), f"{MERGE}{count}", ""))
-
-    def tokens(self) -> list[str]:
-        """The tokens of the committed writes, oldest first."""
-        return [entry.token for entry in self._commits() if entry.token]
-
-    def folders(self) -> list[str]:
-        """The folders that make up the table: its last replacement and the appends since."""
-        live: list[str] = []
-        for entry in self._commits():
-            if entry.mode == REPLACE:
-                live.clear()
-            elif entry.mode != APPEND:
-                del live[-int(entry.mode.removeprefix(MERGE)) :]
-            live.append(f"{self.location}/{entry.folder}")
-        return live
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which may be cleared while no job is running."""
-        names = filesystem.names_in(self.spark, self.location)
-        written = {f"{self.location}/{name}" for name in names if name.startswith("data-")}
-        return sorted(written - set(self.folders()))
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in filesystem.names_in(self.spark, f"{self.location}/_commits")]
-
-    def _mark(self, write: "Write") -> None:
-        entry = _Commit(f"{len(self._commits()) + 1:010d}", write.mode, write.folder, write.token)
-        filesystem.create_marker(self.spark, f"{self.location}/_commits/{'.'.join(entry)}")
-
-    def _empty(self) -> DataFrame:
+        """The rows written so far. Later writes do not change the returned frame."""
+        if folders := self.folders():
+            return self.spark.read.load(folders, self.file_format, self.schema, **self.options)
         if self.schema is None:
             raise FileNotFoundError(f"No table at {self.location}")
-        row_type = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return self.spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
-
-
-@dataclass(frozen=True)
-class Write:
-    """Rows on their way into a table."""
+        return no_rows(self.spark, self.schema)
 
-    table: StoredTable
-    rows: DataFrame
-    mode: str
-    token: str
-    folder: str = field(default_factory=lambda: f"data-{uuid.uuid4().hex}")
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> str:
+        """Add rows; returns their folder."""
+        return self._write(rows, f"batch={batch_id or new_batch_id()}")
 
-    def save(self) -> None:
-        """Write the files, still unseen by readers."""
-        self.rows.write.save(f"{self.table.location}/{self.folder}", self.table.file_format, **self.table.options)
+    def replace(self, rows: DataFrame) -> str:
+        """Make ``rows`` the whole table; returns their folder. Housekeeping may clear the lower versions."""
+        versions = filesystem.matching(self.spark, self.location, "version=*")
+        return self._write(rows, f"version={1 + max(map(_number, versions), default=0)}")
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table."""
+        markers = filesystem.matching(self.spark, self.location, "*=*/_SUCCESS")
+        whole = sorted(marker.partition("/")[0] for marker in markers)
+        newest = sorted((name for name in whole if name.startswith("version=")), key=_number)[-1:]
+        return [f"{self.location}/{name}" for name in newest or whole]
 
-def commit(*writes: Write, alongside: Sequence[Callable[[], object]] = ()) -> None:
-    """Run the writes and any other outputs side by side, then make the writes visible in the given order.
-
-    A job names the table that records its progress last, so a stop never leaves that ahead of the rest.
-    """
-    due = [write for write in writes if not (write.token and write.token in write.table.tokens())]
-    concurrently(writes[0].table.spark, *(write.save for write in due), *alongside)
-    for write in due:
-        write.table._mark(write)
+    def _write(self, rows: DataFrame, name: str) -> str:
+        rows.write.save(f"{self.location}/{name}", self.file_format, **self.options, **_MARK_SUCCESS)
+        return f"{self.location}/{name}"
 
 
-def publish(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
-    """Replace the table ``folder/<name>`` for each named result, and return them as stored."""
-    tables = {name: StoredTable(rows.sparkSession, f"{folder}/{name}", rows.schema) for name, rows in results.items()}
-    commit(*(tables[name].replacing(rows) for name, rows in results.items()))
-    return {name: table.read() for name, table in tables.items()}
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
@@ -163,3 +85,10 @@ def store(rows: DataFrame, location: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, location, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def publish(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
+    """Replace the table ``folder/<name>`` for each named result, and return them as stored."""
+    spark = next(iter(results.values())).sparkSession
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in results.items())
+    return dict(zip(results, concurrently(spark, *writes), strict=True))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over Parquet files that land in an arrival folder.
 
-A job keeps its tables and its saved progress together in one output folder. Every write carries the id
-of its micro-batch, so a batch that Spark repeats after a stop is stored once.
+A job keeps its tables and its saved progress together in one output folder. Every write can be repeated without
+effect, so a batch that Spark runs again after a stop counts once.
 """

@@ -1,12 +1,14 @@
 """The attribute store, maintained from changes that come out of order or twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from strainlens import schemas
+from strainlens.jobs.bookkeeping import attribute_store, merge_attribute_updates
 from strainlens.operators.catalog import attributes
-from strainlens.sources.stored import StoredTable
-from strainlens.streaming.base import StreamJob
-from strainlens.workspace import checkpointed
+from strainlens.streaming.base import RunningTotals, StreamJob
+from strainlens.workspace import checkpointed, concurrently
 
 
 class AttributeStream(StreamJob):
@@ -18,19 +20,19 @@ class AttributeStream(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.dropDuplicates(["update_id"])
 
-    def absorb(self, batch: DataFrame, token: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         updates = checkpointed(batch)
-        self.save(
-            self._settings().appending(attributes.latest_settings(attributes.settings(updates)), token),
-            self._activity().appending(attributes.activity(updates), token),
+        concurrently(
+            self.spark,
+            partial(merge_attribute_updates, updates, f"{self.output_folder}/settings"),
+            partial(self._activity().add, attributes.activity(updates), batch_no),
         )
 
     def result(self) -> DataFrame:
         """One document per key."""
-        return attributes.documents(self._settings().read(), self._activity().read())
-
-    def _settings(self) -> StoredTable:
-        return self.table("settings", attributes.SETTINGS_SCHEMA, fold=attributes.latest_settings)
+        settings = attribute_store(self.spark, f"{self.output_folder}/settings")
+        return attributes.documents(settings.read(), self._activity().read())
 
-    def _activity(self) -> StoredTable:
-        return self.table("activity", attributes.ACTIVITY_SCHEMA, fold=attributes.total_activity)
+    def _activity(self) -> RunningTotals:
+        location = f"{self.output_folder}/activity"
+        return RunningTotals(self.spark, location, attributes.ACTIVITY_SCHEMA, "doc_key", attributes.total_activity)

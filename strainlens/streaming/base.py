@@ -1,15 +1,14 @@
-"""What the streaming jobs share: running a stream, replaying a table through it, and holding rows back."""
+"""What the streaming jobs share: running a stream, replaying a table through it, and adding up its batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strainlens.sources.stored import StoredTable, Write, commit
-
-# The status of a held row on which no decision has been made.
-WAITING = "WAITING"
+from strainlens.operators.relational import derive
+from strainlens.sources.partitioned import BucketedTable
 
 _END_OF_TIME = 2**63 - 1
 
@@ -30,11 +29,8 @@ class StreamJob(ABC):
         """The streaming part of the work, which may keep state."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, token: str) -> None:
-        """Work one prepared micro-batch into the tables, passing ``token`` to every write.
-
-        A stateful batch must be computed exactly once even if its writes are skipped, so checkpoint it first.
-        """
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        """Work one prepared micro-batch into the tables. A stateful batch must be computed exactly once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.prepare(arrivals)
             .writeStream.option("checkpointLocation", f"{self.output_folder}/progress")
-            .foreachBatch(lambda batch, batch_id: self.absorb(batch, f"batch-{batch_id}"))
+            .foreachBatch(self.absorb)
             .trigger(**trigger)
             .start()
         )
@@ -68,73 +64,29 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
-    def table(self, name: str, schema: str, **options: object) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.output_folder}/{name}", schema, **options)
-
-    @staticmethod
-    def save(*writes: Write) -> None:
-        """Commit a batch's writes and keep the tables from piling up small folders."""
-        commit(*writes)
-        for write in writes:
-            write.table.compact()
-
 
-class HoldingJob(StreamJob):
-    """A job over rows in time order that wait, across batches, until the stream's clock settles them.
+class RunningTotals:
+    """A table with one row per ``key``, into which ``combine`` folds each batch's row for that key.
 
-    Waiting rows lie in the table ``ledger``, which each batch replaces by what it has decided and what is
-    still WAITING. Unlike watermarked state, it never drops a late row, does not gather a busy key in one
-    task, can be inspected, and can be emptied by ``finish`` when no later row will come to move the clock.
-    The clock is the latest time of any arrival, held or not, and is stored in the token of each ledger.
+    A row records the last batch that was added to it, which is how a repeated batch is told from a new one.
     """
 
-    ledger_schema: str
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._table, self._combine = BucketedTable.at(spark, location, f"{schema}, batch_no bigint", key), combine
 
-    @abstractmethod
-    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
-        """The arrivals that wait for a decision, with the columns that it needs."""
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        return self._table.read().drop("batch_no")
 
-    @abstractmethod
-    def decide(self, rows: DataFrame, clock: str) -> DataFrame:
-        """Ledger rows with a ``status``. Rows with the time ``clock``, in microseconds, may still arrive."""
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch's rows to the keys that do not have them yet."""
+        key = self._table.key
 
-    @abstractmethod
-    def outputs(self, ledger: DataFrame, token: str) -> list[Write]:
-        """The writes that pass a ledger's decisions on to the result tables."""
+        def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            due = changes.join(stored.where(f"batch_no = {batch_no}"), key, "left_anti")
+            totals = self._combine(stored.join(changes, key, "left_semi").drop("batch_no").unionByName(due))
+            return stored.join(changes, key, "left_anti").unionByName(derive(totals, batch_no=f"{batch_no}L"))
 
-    @abstractmethod
-    def main_table(self) -> StoredTable:
-        """The result table, which ``outputs`` writes last."""
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals
-
-    def absorb(self, batch: DataFrame, token: str) -> None:
-        (latest,) = batch.selectExpr(f"coalesce(max(unix_micros({self.time_column})), {-_END_OF_TIME})").first()
-        clock = max([latest, *(int(used.partition("-at")[2]) for used in self._ledger().tokens() if "-at" in used)])
-        self._advance(self.held_rows(batch, token), clock, f"{token}-at{clock}")
-
-    def finish(self) -> None:
-        """Settle every waiting row."""
-        nothing, token = self.spark.createDataFrame([], self.schema).limit(0), f"end-{len(self._ledger().tokens())}"
-        self._advance(self.held_rows(nothing, token), _END_OF_TIME, token)
-
-    def result(self) -> DataFrame:
-        return self.main_table().read()
-
-    def _ledger(self) -> StoredTable:
-        return self.table("ledger", self.ledger_schema)
-
-    def _advance(self, arrivals: DataFrame, clock: int, token: str) -> None:
-        ledger = self._ledger()
-        self._pass_on(ledger)
-        waiting = ledger.read().where(f"status = '{WAITING}'").selectExpr(*arrivals.columns)
-        ledger.replace(self.decide(waiting.unionByName(arrivals), f"{clock}L"), token)
-        self._pass_on(ledger)
-
-    def _pass_on(self, ledger: StoredTable) -> None:
-        """Bring the result tables level with the ledger, which a stop may have left one step ahead."""
-        tokens = ledger.tokens()
-        if tokens and tokens[-1] not in self.main_table().tokens():
-            self.save(*self.outputs(ledger.read(), tokens[-1]))
+        self._table.merge(rows, added)

@@ -1,83 +1,122 @@
 """Classification QC on report files as they arrive."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strainlens import schemas
 from strainlens.conventions import DATABASES
-from strainlens.functions.times import later_by
-from strainlens.operators.relational import lookup_side, summarise
+from strainlens.functions.batches import runs
+from strainlens.functions.paths import run_id
+from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import files, profiles, qc_table
-from strainlens.sources.stored import StoredTable, Write
-from strainlens.streaming.base import WAITING, HoldingJob
+from strainlens.sources.partitioned import BucketedTable, PartitionedTable, monthly_table
+from strainlens.streaming.holding import Decision, HoldingJob, Rule
+from strainlens.workspace import checkpointed_with, concurrently
+
+_REPORT = "db string, time bigint, path string, content string"
+
+
+class _Report(NamedTuple):
+    db: str
+    time: int
+    path: str
+    content: str | None
+
+    def beats(self, other: "_Report") -> bool:
+        """Whether this report is there in time whenever the other is, and would then be chosen."""
+        return self.db == other.db and self.time <= other.time and self.path <= other.path
+
+
+def gate(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: int) -> Decision:
+    """Release a sample once the clock has passed the time by which it was complete or overdue.
+
+    The state is whether it is released, and until then the reports that could still be chosen. The rows are a
+    CUTOFF, after which this batch's files are late, the held reports that are now LATE, and finally the CHOSEN.
+    """
+    is_released, held = state or (False, [])
+    if is_released:
+        return Decision([], (True, []))
+    held = list(map(_Report._make, held))
+    for report in map(_Report._make, arrived):
+        if not any(other.beats(report) for other in held):
+            held = [*(other for other in held if not report.beats(other)), report]
+    firsts = {report.db: report.time for report in sorted(held, key=lambda report: -report.time)}.values()
+    is_complete = len(firsts) == len(DATABASES) and max(firsts) <= min(firsts) + patience
+    reason, cutoff = ("COMPLETE", max(firsts)) if is_complete else ("TIMEOUT", min(firsts) + patience)
+    rows = [("CUTOFF", reason, cutoff, None, None, None, None)]
+    rows += [("LATE", reason, cutoff, *report) for report in held if report.time > cutoff]
+    in_time = sorted(tuple(report) for report in held if report.time <= cutoff)
+    if cutoff >= clock:
+        return Decision(rows, (False, in_time), cutoff)
+    latest_of_each_database = {report[0]: report for report in in_time}.values()
+    return Decision(rows + [("CHOSEN", reason, cutoff, *report) for report in latest_of_each_database], (True, []))
+
+
+def _unbeaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the reports that another of their batch beats, so that few of a busy sample's reach its one task."""
+    for batch in filter(len, batches):
+        in_order = batch.sort_by([(name, "ascending") for name in ("sample_id", "db", "time", "path")])
+        groups, _ = runs(in_order, ["sample_id", "db"])
+        ranks = pc.rank(in_order["path"]).to_numpy().astype(np.int64) - groups * len(batch)
+        yield in_order.filter(ranks == np.minimum.accumulate(ranks))
 
 
 class ClassificationQcStream(HoldingJob):
     """Stores a sample's QC row when its four reports are there (COMPLETE) or it has waited too long (TIMEOUT).
 
     A row is written once, so storing it earlier would freeze a half-arrived sample. Files that come after
-    their sample's release go to the table ``late_files``. A file's text is appended to ``contents`` once, and
-    the ledger holds only its keys.
+    their sample's release go to the table ``late_files``.
     """
 
     schema = schemas.INBOX_FILES
     time_column = "modified_at"
-    file_schema = f"{schema}, sample_id string, db string"
-    ledger_schema = (
-        "path string, modified_at timestamp, sample_id string, db string, stored_in string, "
-        "gate string, released_at timestamp, status string"
-    )
+    state_schema = f"is_released boolean, held array<struct<{_REPORT}>>"
+    decision_schema = f"event string, gate string, cutoff bigint, {_REPORT}"
     patience = timedelta(days=7)
 
-    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
-        reports = files.name_keys(arrivals).where("sample_id IS NOT NULL")
-        contents = self.table("contents", self.schema)
-        contents.append(reports.select("path", "modified_at", "content"), token)
-        folder = contents.folders()[contents.tokens().index(token)].rpartition("/")[2]
-        return reports.selectExpr("path", "modified_at", "sample_id", "db", f"'{folder}' AS stored_in")
-
-    def decide(self, rows: DataFrame, clock: str) -> DataFrame:
-        firsts = [f"min(modified_at) FILTER (WHERE db = '{db}')" for db in DATABASES]
-        has_all = " AND ".join(f"{first} IS NOT NULL" for first in firsts)
-        samples = summarise(
-            rows,
-            ["sample_id"],
-            f"if({has_all}, greatest({', '.join(firsts)}), NULL) AS complete_at",
-            f"{later_by('min(modified_at)', self.patience)} AS deadline",
-        )
-        releases = samples.join(self.result(), "sample_id", "left_anti").selectExpr(
-            "sample_id",
-            "if(complete_at <= deadline, 'COMPLETE', 'TIMEOUT') AS gate",
-            "least(complete_at, deadline) AS released_at",
-        )
-        status = f"""CASE WHEN unix_micros(released_at) >= {clock} THEN '{WAITING}'
-                          WHEN modified_at <= released_at THEN 'RELEASED'
-                          ELSE 'LATE' END"""
-        return rows.join(releases, "sample_id", "left").selectExpr(
-            *rows.columns, "gate", "released_at", f"{status} AS status"
-        )
-
-    def outputs(self, ledger: DataFrame, token: str) -> list[Write]:
-        released = ledger.where("status = 'RELEASED'")
-        chosen = self._opened(released.join(files.chosen_reports(released).select("path"), "path", "left_semi"))
-        gates = released.select("sample_id", "gate", "released_at").distinct()
-        late = self._opened(ledger.where("status = 'LATE'"))
-        return [
-            self.late_files().appending(late, token),
-            self.main_table().appending(qc_table.qc_rows(profiles.from_files(chosen)).join(gates, "sample_id"), token),
-        ]
-
-    def main_table(self) -> StoredTable:
-        return self.table("classification_qc", f"{qc_table.QC_SCHEMA}, gate string, released_at timestamp")
-
-    def late_files(self) -> StoredTable:
+    def rule(self) -> Rule:
+        return partial(gate, self.patience // timedelta(microseconds=1))
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        named = files.name_keys(arrivals).where("sample_id IS NOT NULL")
+        reports = named.selectExpr("sample_id", "db", "unix_micros(modified_at) AS time", "path", "content")
+        decisions = self.decisions(arrivals, reports.mapInArrow(_unbeaten, reports.schema))
+        return union_all([decisions, derive(reports, event="'ARRIVED'")])
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        events, (kinds,) = checkpointed_with(batch, "collect_set(event)")
+        steps = {"ARRIVED": self._store_late_files, "CHOSEN": self._store_samples}
+        concurrently(self.spark, *(partial(step, events) for kind, step in steps.items() if kind in kinds))
+
+    def result(self) -> DataFrame:
+        return self.qc_table().read()
+
+    def qc_table(self) -> BucketedTable:
+        """The released samples, bucketed by run."""
+        schema = f"{qc_table.QC_SCHEMA}, gate string, released_at timestamp"
+        return BucketedTable.at(self.spark, f"{self.output_folder}/classification_qc", schema, run_id("sample_id"))
+
+    def late_files(self) -> PartitionedTable:
         """The files that came too late to count."""
-        return self.table("late_files", self.file_schema)
-
-    def _opened(self, held: DataFrame) -> DataFrame:
-        """Ledger rows with their ``content``, which is read from only the batches that brought them."""
-        held = lookup_side(held)
-        folders = [f"{self.output_folder}/contents/{row[0]}" for row in held.select("stored_in").distinct().collect()]
-        contents = self.spark.read.schema(self.schema).parquet(*folders)
-        return contents.join(held.select("path", "modified_at", "sample_id", "db"), ["path", "modified_at"])
+        schema = f"{self.schema}, sample_id string, db string"
+        return monthly_table(self.spark, f"{self.output_folder}/late_files", schema, "modified_at")
+
+    def _store_samples(self, events: DataFrame) -> None:
+        chosen = events.where("event = 'CHOSEN'")
+        gates = chosen.selectExpr("sample_id", "gate", "timestamp_micros(cutoff) AS released_at").distinct()
+        rows = qc_table.qc_rows(profiles.from_files(chosen.select("sample_id", "db", "path", "content")))
+        self.qc_table().insert_new(rows.join(gates, "sample_id"), ["sample_id"])
+
+    def _store_late_files(self, events: DataFrame) -> None:
+        """A sample that had been released before has no cutoff in this batch."""
+        cutoffs = lookup_side(events.where("event = 'CUTOFF'").select("sample_id", "cutoff"))
+        reports = events.where("event IN ('ARRIVED', 'LATE')").drop("cutoff").join(cutoffs, "sample_id", "left")
+        late = derive(reports.where("cutoff IS NULL OR time > cutoff"), modified_at="timestamp_micros(time)")
+        self.late_files().insert_new(late.dropDuplicates(["path", "time"]), ["path", "modified_at"])

@@ -1,27 +1,45 @@
 """Pairing read files as they land from the sequencer."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens import schemas
 from strainlens.conventions import READS_FOLDER
 from strainlens.functions.paths import in_folder
-from strainlens.functions.times import later_by
 from strainlens.operators.relational import derive
-from strainlens.sources.stored import StoredTable, Write
-from strainlens.streaming.base import WAITING, HoldingJob
+from strainlens.sources.partitioned import PartitionedTable, monthly_table
+from strainlens.streaming.holding import Decision, HoldingJob, Rule
 
 _MATE_DIGIT = r"r'(?<=_)[12](?=\.(?:fastq|fq)\.gz\z)'"
 
 
+def pair_up(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: int) -> Decision:
+    """Decide on the two files (mate, path, time) that differ only in their mate digit. The state is those that wait."""
+    earlier = map(tuple, state[0]) if state else ()
+    files = sorted({file[0]: file for file in (*earlier, *arrived)}.values())
+    if len(files) == 2:
+        (_, first_path, first_time), (_, second_path, second_time) = files
+        if abs(first_time - second_time) <= patience:
+            return Decision([(first_path, "PAIRED", second_path, max(first_time, second_time))])
+    rows, waiting = [], []
+    for mate, path, time in files:
+        if time + patience < clock:
+            rows.append((path, "FIRST_ONLY" if mate == "1" else "SECOND_ONLY", None, time + patience))
+        else:
+            waiting.append((mate, path, time))
+    return Decision(rows, (waiting,), min(time for *_, time in waiting) + patience) if waiting else Decision(rows)
+
+
 class MatePairingStream(HoldingJob):
     """Decides that two mate files are PAIRED, or that one is FIRST_ONLY or SECOND_ONLY because the other is overdue."""
 
     schema = schemas.FILE_LISTING
     time_column = "modified_at"
-    decision_schema = "path string, status string, mate_path string, decided_at timestamp"
-    ledger_schema = f"{decision_schema}, modified_at timestamp"
+    state_schema = "waiting array<struct<mate: string, path: string, time: bigint>>"
+    decision_schema = "path string, status string, mate_path string, time bigint"
     patience = timedelta(hours=1)
 
     def __init__(
@@ -30,34 +48,25 @@ class MatePairingStream(HoldingJob):
         super().__init__(spark, arrival_folder, output_folder)
         self.reads_folder = reads_folder
 
-    def held_rows(self, arrivals: DataFrame, token: str) -> DataFrame:
+    def rule(self) -> Rule:
+        return partial(pair_up, self.patience // timedelta(microseconds=1))
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         is_read_file = f"{in_folder('path', self.reads_folder, recursive=True)} AND path RLIKE {_MATE_DIGIT}"
-        return arrivals.where(is_read_file).select("path", "modified_at")
-
-    def decide(self, rows: DataFrame, clock: str) -> DataFrame:
-        pair = f"OVER (PARTITION BY regexp_replace(path, {_MATE_DIGIT}, ''))"
-        deadline = later_by(f"min(modified_at) {pair}", self.patience)
-        files = derive(
-            rows,
-            is_first=f"regexp_extract(path, {_MATE_DIGIT}, 0) = '1'",
-            overdue_at=later_by("modified_at", self.patience),
-            second_path=f"max(path) {pair}",
-            landed_at=f"max(modified_at) {pair}",
-            paired=f"count(*) {pair} = 2 AND max(modified_at) {pair} <= {deadline}",
-        )
-        return files.where("is_first OR NOT paired").selectExpr(
+        read_files = arrivals.where(is_read_file).selectExpr(
+            f"regexp_replace(path, {_MATE_DIGIT}, '') AS pair",
+            f"regexp_extract(path, {_MATE_DIGIT}, 0) AS mate",
             "path",
-            f"""CASE WHEN paired THEN 'PAIRED'
-                     WHEN unix_micros(overdue_at) >= {clock} THEN '{WAITING}'
-                     WHEN is_first THEN 'FIRST_ONLY'
-                     ELSE 'SECOND_ONLY' END AS status""",
-            "if(paired, second_path, NULL) AS mate_path",
-            "if(paired, landed_at, overdue_at) AS decided_at",
-            "modified_at",
+            "unix_micros(modified_at) AS time",
         )
+        return derive(self.decisions(arrivals, read_files), decided_at="timestamp_micros(time)")
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        self._decided().insert_new(batch, ["path"])
 
-    def outputs(self, ledger: DataFrame, token: str) -> list[Write]:
-        return [self.main_table().appending(ledger.where(f"status != '{WAITING}'").drop("modified_at"), token)]
+    def result(self) -> DataFrame:
+        return self._decided().read()
 
-    def main_table(self) -> StoredTable:
-        return self.table("decisions", self.decision_schema)
+    def _decided(self) -> PartitionedTable:
+        schema = "path string, status string, mate_path string, decided_at timestamp"
+        return monthly_table(self.spark, f"{self.output_folder}/decisions", schema, "decided_at")

@@ -1,14 +1,16 @@
 """The completeness and assembly tables, kept current from reports that come late, twice or broken."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from strainlens import schemas
 from strainlens.functions.text import literals
 from strainlens.operators.quality import assembly, completeness
 from strainlens.operators.relational import derive, summarise, union_all
-from strainlens.sources.stored import StoredTable
-from strainlens.streaming.base import StreamJob
-from strainlens.workspace import checkpointed
+from strainlens.sources.partitioned import PartitionedTable, monthly_table
+from strainlens.streaming.base import RunningTotals, StreamJob
+from strainlens.workspace import checkpointed, concurrently
 
 # The module that reads each kind of report.
 _FORMATS = {completeness.KIND: completeness, **dict.fromkeys(assembly.KINDS, assembly)}
@@ -37,10 +39,10 @@ class QualityTablesStream(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(f"kind IN ({literals(_FORMATS)})").dropDuplicates(["report_id"])
 
-    def absorb(self, batch: DataFrame, token: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         is_valid = f"if(kind = '{completeness.KIND}', {completeness.IS_VALID}, {assembly.IS_VALID})"
         reports = checkpointed(derive(batch, valid=is_valid))
-        writes = [self.quarantine().appending(reports.where("NOT valid").drop("valid"), token)]
+        writes = [partial(self.quarantine().insert_new, reports.where("NOT valid"), ["report_id"])]
         for kind, report_format in _FORMATS.items():
             tallies = reports.where(f"kind = '{kind}'").selectExpr(
                 "sample_id",
@@ -50,17 +52,19 @@ class QualityTablesStream(StreamJob):
                 "written_at",
                 "content",
             )
-            writes.append(self.kind_table(kind).appending(_earliest_valid(report_format.with_metrics(tallies)), token))
-        self.save(*writes)
+            samples = _earliest_valid(report_format.with_metrics(tallies))
+            writes.append(partial(self.kind_table(kind).add, samples, batch_no))
+        concurrently(self.spark, *writes)
 
     def result(self) -> DataFrame:
         """The tables of all kinds together; a metric of another kind is null."""
         return union_all(derive(self.kind_table(kind).read(), kind=f"'{kind}'") for kind in _FORMATS)
 
-    def kind_table(self, kind: str) -> StoredTable:
+    def kind_table(self, kind: str) -> RunningTotals:
         """Per sample: its numbers of valid and invalid reports, and all metrics of the earliest valid one."""
-        return self.table(kind, f"{_TALLY_SCHEMA}, {_FORMATS[kind].METRICS_SCHEMA}", fold=_earliest_valid)
+        schema = f"{_TALLY_SCHEMA}, {_FORMATS[kind].METRICS_SCHEMA}"
+        return RunningTotals(self.spark, f"{self.output_folder}/{kind}", schema, "sample_id", _earliest_valid)
 
-    def quarantine(self) -> StoredTable:
+    def quarantine(self) -> PartitionedTable:
         """Each invalid report, once."""
-        return self.table("quarantine", self.schema)
+        return monthly_table(self.spark, f"{self.output_folder}/quarantine", self.schema, "written_at")

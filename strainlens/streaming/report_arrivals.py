@@ -1,34 +1,33 @@
 """Daily classification throughput, from the stream of report lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strainlens import schemas
 from strainlens.functions.numbers import percent
 from strainlens.functions.times import utc_date
 from strainlens.operators.relational import derive, summarise, union_all
-from strainlens.sources.stored import StoredTable
+from strainlens.sources.partitioned import PartitionedTable
 from strainlens.streaming.base import StreamJob
-from strainlens.workspace import checkpointed
 
 _DAY = ["report_day", "db"]
-_REPORT = [*_DAY, "path"]
-_COUNTS = ("line_count", "reports", "reads", "unclassified_reads")
+_WORD = [*_DAY, "path", "word"]
+_COUNTS = ("line_count", "reads", "unclassified_reads")
+_SUMS = [f"sum({name}) AS {name}" for name in _COUNTS]
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return summarise(counts, _DAY, *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS))
-
-
-def _bitmaps(lines: DataFrame, *more: str) -> DataFrame:
-    return summarise(lines, [*_REPORT, "word"], "bit_or(bits) AS bits", *more)
+def _with_unseen_lines(seen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each word of 64 lines those whose bit it does not have yet."""
+    rows = union_all([derive(seen, seen_bits="bits"), derive(lines, line_count="1L")])
+    known = derive(rows, known_bits=f"max(seen_bits) OVER (PARTITION BY {', '.join(_WORD)})")
+    counted = known.where("seen_bits IS NOT NULL OR bits & coalesce(known_bits, 0) = 0")
+    return summarise(counted, _WORD, "bit_or(bits) AS bits", *_SUMS)
 
 
 class ReportArrivalsStream(StreamJob):
     """Keeps the table ``daily``. Lines and reports each count on first sight, however late that is.
 
-    The stream has no state of its own. The table ``seen`` has a bit for each line of a report, and since a copy
-    has the day of its original, a batch consults only the days that occur in it.
+    The stream has no state of its own. The table ``seen`` has a bit for each line of a report. A copy has the day
+    of its original, so a batch reads and rewrites only the partitions of the days that occur in it.
     """
 
     schema = schemas.REPORT_LINES
@@ -45,27 +44,19 @@ class ReportArrivalsStream(StreamJob):
             "if(rank_code = 'U', reads, 0) AS unclassified_reads",
         )
 
-    def absorb(self, batch: DataFrame, token: str) -> None:
-        lines = checkpointed(batch.distinct())
-        (days,) = lines.selectExpr("collect_set(report_day)").first()
-        seen = self._seen().read().where(F.col("report_day").isin(days))
-        known = lines.join(seen.withColumnRenamed("bits", "seen_bits"), [*_REPORT, "word"], "left")
-        sums = (f"sum({name}) AS {name}" for name in ("reads", "unclassified_reads"))
-        unseen = known.where("bits & coalesce(seen_bits, 0) = 0")
-        new_lines = checkpointed(_bitmaps(unseen, "count(*) AS line_count", *sums))
-        new_reports = derive(new_lines.select(_REPORT).distinct().join(seen, _REPORT, "left_anti"), reports="1L")
-        self.save(
-            self._daily().appending(_totals(union_all([new_lines, new_reports])), token),
-            self._seen().appending(new_lines.select(*_REPORT, "word", "bits"), token),
-        )
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        days = self._seen().merge(batch.distinct(), _with_unseen_lines)
+        self._daily().upsert(summarise(days, _DAY, "count(DISTINCT path) AS reports", *_SUMS), _DAY)
 
     def result(self) -> DataFrame:
         """Per day and database: lines, reports, reads and the unclassified part of them."""
         return derive(self._daily().read(), unclassified_pct=percent("unclassified_reads", "reads"))
 
-    def _daily(self) -> StoredTable:
-        schema = ", ".join(["report_day date", "db string", *(f"{name} bigint" for name in _COUNTS)])
-        return self.table("daily", schema, fold=_totals)
+    def _daily(self) -> PartitionedTable:
+        schema = "report_day date, db string, line_count long, reports long, reads long, unclassified_reads long"
+        return PartitionedTable(self.spark, f"{self.output_folder}/daily", schema, "year", "int", "year(report_day)")
 
-    def _seen(self) -> StoredTable:
-        return self.table("seen", "report_day date, db string, path string, word int, bits bigint", fold=_bitmaps)
+    def _seen(self) -> PartitionedTable:
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        schema = f"path string, report_day date, db string, word int, bits bigint, {counts}"
+        return PartitionedTable(self.spark, f"{self.output_folder}/seen", schema, "day", "date", "report_day")

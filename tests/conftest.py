@@ -3,10 +3,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strainlens.operators.relational import BROADCAST_SETTING
 from strainlens.session import build_session
-from strainlens.sources import filesystem
 from strainlens.sources.storage import FileSystemStorage
 
 
@@ -57,18 +57,18 @@ def cluster_plans(spark):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """A context in which a job must die just before it commits to a table whose marker path holds all given parts."""
-    create_marker = filesystem.create_marker
+    """A context in which a job must die just before it writes to a table whose path holds all given parts."""
+    save = DataFrameWriter.save
 
     @contextmanager
     def stopping(*parts):
-        def create_or_stop(spark, location):
-            if all(part in location for part in parts):
+        def save_or_stop(writer, location, *arguments, **options):
+            if all(part in f"{location}/" for part in parts):
                 raise InterruptedError("stopped for the test")
-            create_marker(spark, location)
+            save(writer, location, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(filesystem, "create_marker", create_or_stop)
+            patch.setattr(DataFrameWriter, "save", save_or_stop)
             yield
 
     return stopping

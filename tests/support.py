@@ -83,6 +83,10 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+def parquet_files(folder: Path) -> set[str]:
+    return set(map(str, folder.rglob("*.parquet")))
+
+
 def report(*lines: tuple[int, int, str, str]) -> str:
     """The text of a taxon report from (clade reads, direct reads, rank, name)."""
     return "".join(f"  1.00\t{clade}\t{direct}\t0\t0\t{rank}\t7\t  {name}\n" for clade, direct, rank, name in lines)

@@ -13,7 +13,7 @@ from strainlens.jobs import bookkeeping, manifests, references
 from strainlens.operators.catalog import sheets
 from strainlens.operators.catalog.selection import SampleFilter
 from strainlens.sources.stored import StoredTable
-from tests.support import at, frame, in_order, tuples, write_files
+from tests.support import at, frame, in_order, parquet_files, tuples, write_files
 
 REFERENCE_LIST = """# made up for the test
 Aa_bb:
@@ -139,13 +139,13 @@ def test_attributes_are_overlaid_and_a_stopped_merge_leaves_the_store(spark, tmp
         return tuples(bookkeeping.attribute_store(spark, str(tmp_path)).read(), "doc_key", "name", "value")
 
     merge(1, k={"a": "1", "b": "2"})
-    with stop_at("append"):
+    with stop_at("buckets="):
         merge(2, k={"b": "9", "c": "3"}, m={"x": "1"})
     assert stored() == [("k", "a", "1"), ("k", "b", "2")]
     merge(2, k={"b": "9", "c": "3"}, m={"x": "1"})
     merge(1, k={"a": "1", "b": "2"})
     assert stored() == [("k", "a", "1"), ("k", "b", "9"), ("k", "c", "3"), ("m", "x", "1")]
-    assert spark.read.parquet(bookkeeping.attribute_store(spark, str(tmp_path)).folders()[-1]).count() == 2
+    assert tuples(spark.read.parquet(str(tmp_path)), "doc_key", "name", "value") == stored()
 
 
 def random_sheet(rng):
@@ -178,6 +178,22 @@ def test_sheets_widen_the_table_and_keep_each_first_record(spark, tmp_path, file
     assert tuples(sheets.as_records(table), "id", "explode(cells)", "source_path") == in_order(gathered_by_hand(good))
 
 
+def test_a_new_sheet_writes_only_its_own_rows_and_columns(spark, tmp_path):
+    def load(*contents):
+        files = frame(schemas.INBOX_FILES, [(f"/{number}", at(number), text) for number, text in enumerate(contents)])
+        return bookkeeping.append_sheets(files, str(tmp_path))
+
+    contents = ["id,note,x\na,old,1", "id,Note,x\na,lost,2\nb,new,3", "id,unused\n"]
+    load(contents[0])
+    before = parquet_files(tmp_path)
+    table = load(*contents)
+    assert table.columns == ["id", "source_path", "note", "x", "Note [2]", "unused"]
+    assert tuples(table) == [("a", "/0", "old", "1", None, None), ("b", "/1", None, "3", "new", None)]
+    written = parquet_files(tmp_path) - before
+    assert before < parquet_files(tmp_path) and tuples(spark.read.parquet(*written)) == [("b", "/1", "3", "new", None)]
+    assert tuples(load(*contents)) == tuples(table) and parquet_files(tmp_path) == before | written
+
+
 def test_a_sheet_wider_than_any_spreadsheet_is_stored_with_the_others(spark, tmp_path):
     names = ",".join(map(str, range(17_000)))
     files = frame(schemas.INBOX_FILES, [("/wide", at(), f"id,{names}\nw,{names}"), ("/narrow", at(), "id,x\nn,1")])

@@ -10,11 +10,10 @@ from pyarrow.fs import LocalFileSystem, S3FileSystem
 from pyspark.errors import PySparkException
 
 from strainlens import workspace
-from strainlens.operators.relational import summarise
 from strainlens.sources.filesystem import TaskFileSystems
 from strainlens.sources.named_files import write_named_files
 from strainlens.sources.sheets import export_sheet
-from strainlens.sources.stored import StoredTable, commit
+from strainlens.sources.stored import StoredTable
 from tests.support import frame, in_order, tuples, write_files
 
 
@@ -72,44 +71,27 @@ def test_an_unknown_format_is_refused(spark, tmp_path):
         StoredTable(spark, str(tmp_path), "id string", file_format="xlsx")
 
 
-def test_appends_replacements_and_repeated_tokens(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id bigint")
-    table.append(spark.range(2), "first")
-    table.append(spark.range(2), "first")
-    before = table.read()
-    table.replace(before.selectExpr("id + 10 AS id"))
-    table.append(spark.range(1))
-    assert tuples(before) == [(0,), (1,)]
-    assert tuples(table.read()) == [(0,), (10,), (11,)]
-    assert len(table.superseded_folders()) == 1
-
-
-def test_a_failed_write_changes_no_table_of_its_commit(spark, tmp_path):
-    side, main = (StoredTable(spark, str(tmp_path / name), "id bigint") for name in ("side", "main"))
-    main.append(spark.range(1))
-    failing = spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), id) AS id")
-    with pytest.raises(PySparkException):
-        commit(side.appending(spark.range(3)), main.replacing(failing))
-    assert side.read().isEmpty() and tuples(main.read()) == [(0,)]
-
+def test_appends_add_up_and_a_table_can_be_replaced_from_itself(spark, tmp_path):
+    growing, replaced = (StoredTable(spark, str(tmp_path / name), "id bigint") for name in ("growing", "replaced"))
+    growing.append(spark.range(2))
+    before = growing.read()
+    growing.append(spark.range(1))
+    assert tuples(before) == [(0,), (1,)] and tuples(growing.read()) == [(0,), (0,), (1,)]
+    assert tuples(spark.read.parquet(growing.location), "id") == tuples(growing.read())
+    (tmp_path / "replaced" / "version=8").mkdir(parents=True)
+    replaced.replace(before)
+    replaced.replace(replaced.read().selectExpr("id + 10 AS id"))
+    assert tuples(replaced.read()) == [(10,), (11,)] and replaced.folders() == [f"{replaced.location}/version=10"]
 
-def test_compaction_keeps_folded_rows_and_tokens(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "key int, n bigint", lambda rows: summarise(rows, ["key"], "sum(n) AS n"))
-    for token in "abc":
-        table.append(frame(table.schema, [(1, 2)]), token)
-        table.compact(above=2)
-    table.append(frame(table.schema, [(1, 2)]), "c")
-    assert len(table.folders()) == 1 and tuples(table.read()) == [(1, 6)]
 
-
-def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
+@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.replace])
+def test_a_failed_or_half_committed_write_changes_nothing(spark, tmp_path, write):
     table = StoredTable(spark, str(tmp_path), "id bigint")
-    table.append(spark.range(100_000))
-    (large,) = table.folders()
-    for number in range(-3, 0):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-        table.compact(above=2)
-    assert table.folders()[:-1] == [large] and table.read().distinct().count() == table.read().count() == 100_003
+    write(table, spark.range(1))
+    with pytest.raises(PySparkException):
+        write(table, spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), id) AS id"))
+    Path(write(table, spark.range(5, 9)), "_SUCCESS").unlink()
+    assert tuples(table.read()) == [(0,)]
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

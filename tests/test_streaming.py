@@ -1,19 +1,22 @@
 """Streaming jobs under awkward batch boundaries, repeated deliveries and stops."""
 
 import random
+from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from strainlens import schemas
+from strainlens.conventions import DATABASES
 from strainlens.plans.statements import statement
 from strainlens.streaming.attributes import AttributeStream
-from strainlens.streaming.classification_qc import ClassificationQcStream
+from strainlens.streaming.classification_qc import ClassificationQcStream, gate
 from strainlens.streaming.mate_pairing import MatePairingStream
 from strainlens.streaming.quality_tables import QualityTablesStream
 from strainlens.streaming.report_arrivals import ReportArrivalsStream
 from tests.awkward_rows import awkward_rows
-from tests.support import arrow_table, assert_matches_sql, at, frame, sound_reports, tuples
+from tests.support import arrow_table, assert_matches_sql, at, frame, parquet_files, sound_reports, tuples
 
 QUALITY_COLUMNS = ["sample_id", "kind", "valid_reports", "invalid_reports", "report_id", "complete_pct", "n50"]
 
@@ -51,18 +54,19 @@ def test_an_invalid_report_is_quarantined_once(spark, tmp_path):
     assert tuples(job.quarantine().read(), "report_id") == [(1,)]
 
 
-def test_samples_wait_for_their_reports_and_late_files_are_set_aside(spark, tmp_path, stop_at):
-    def files(sample, day, dbs, folder="m", species="avium"):
-        reports = sound_reports(sample, species)
-        return [(f"/{folder}/{sample}_{db}.kreport", at(day), reports[f"{sample}_{db}.kreport"]) for db in dbs.split()]
+def files(sample, day, dbs, folder="m", species="avium"):
+    reports = sound_reports(sample, species)
+    return [(f"/{folder}/{sample}_{db}.kreport", at(day), reports[f"{sample}_{db}.kreport"]) for db in dbs.split()]
+
 
+def test_samples_wait_for_their_reports_and_late_files_are_set_aside(spark, tmp_path, stop_at):
     job = ClassificationQcStream(spark, f"{tmp_path}/in", str(tmp_path))
     deliver(job, files("R_1", 0, "human fungi 16S") + files("R_2", 0, "human") + files("R_1", 7, "myco"))
     assert job.result().isEmpty()
-    with stop_at("/classification_qc/", "batch-1"):
+    with stop_at("/classification_qc/"):
         deliver(job, files("R_1", 7, "myco", "b", "same instant") + files("R_2", 7.5, "myco") + files("R_3", 8, "myco"))
     deliver(job, files("R_1", 9, "myco", "a", "too late"))
-    with stop_at("/classification_qc/", "end"):
+    with stop_at("/classification_qc/"):
         job.finish()
     job.finish()
     assert tuples(job.result(), "sample_id", "gate", "released_at", "main_taxon_s") == [
@@ -71,8 +75,44 @@ def test_samples_wait_for_their_reports_and_late_files_are_set_aside(spark, tmp_
         ("R_3", "TIMEOUT", at(15), "avium"),
     ]
     assert tuples(job.late_files().read(), "path") == [("/a/R_1_myco.kreport",), ("/m/R_2_myco.kreport",)]
-    assert spark.read.parquet(f"{tmp_path}/contents/data-*").count() == 9
-    assert "content" not in spark.read.parquet(f"{tmp_path}/ledger/data-*").columns
+
+
+def test_the_state_of_a_busy_sample_holds_only_reports_that_could_be_chosen(spark, tmp_path):
+    job = ClassificationQcStream(spark, f"{tmp_path}/in", str(tmp_path))
+    reruns = [file for rerun in range(300) for file in files("C_1", rerun / 100, "human myco", f"m{rerun:03d}")]
+    deliver(job, reruns + files("C_1", 4, "myco", "a"))
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress").selectExpr("value.groupState.held.path")
+    assert tuples(state) == [(["/m000/C_1_human.kreport", "/m000/C_1_myco.kreport", "/a/C_1_myco.kreport"],)]
+
+
+def test_the_gate_decides_alike_however_files_are_split_into_batches():
+    chance = random.Random(2)
+    for _ in range(300):
+        paths = map(str, chance.sample(range(100), chance.randint(1, 14)))
+        reports = [(chance.choice(DATABASES), chance.randrange(12), path, None) for path in paths]
+        first = min(time for _, time, _, _ in reports)
+        complete = [now for now in range(first, first + 8) if len({r[0] for r in reports if r[1] <= now}) == 4]
+        reason, cutoff = ("COMPLETE", complete[0]) if complete else ("TIMEOUT", first + 7)
+        in_time = sorted((report for report in reports if report[1] <= cutoff), key=lambda r: r[2], reverse=True)
+        expected = {("CHOSEN", reason, cutoff, *report) for report in {r[0]: r for r in in_time}.values()}
+
+        state = None
+        for batch in batched(reports, chance.randint(1, 5)):
+            _, state, wake_after = gate(7, state, iter(batch), 0)
+        assert wake_after == cutoff and gate(7, state, iter(()), cutoff).state == state
+        assert {row for row in gate(7, state, iter(()), cutoff + 1).rows if row[0] == "CHOSEN"} == expected
+
+
+def test_a_batch_of_lines_rewrites_only_its_own_days(spark, tmp_path):
+    def line(day, line_no):
+        return ("R_1", "myco", f"/{day}", line_no, "", 5, 5, 0, 0, "U", 0, "unclassified", at(day))
+
+    job = ReportArrivalsStream(spark, f"{tmp_path}/in", str(tmp_path))
+    deliver(job, [line(day, 1) for day in range(5)])
+    before = parquet_files(tmp_path / "seen")
+    deliver(job, [line(2, 1), line(2, 70)])
+    assert {Path(name).parent.name for name in before ^ parquet_files(tmp_path / "seen")} == {"day=2024-03-07"}
+    assert tuples(job.result(), "sum(line_count)", "sum(reports)", "sum(reads)") == [(6, 5, 30)]
 
 
 def test_mates_pair_across_batches_and_a_stop(spark, tmp_path, stop_at):
@@ -81,7 +121,7 @@ def test_mates_pair_across_batches_and_a_stop(spark, tmp_path, stop_at):
 
     job = MatePairingStream(spark, f"{tmp_path}/in", str(tmp_path), reads_folder="/fq")
     deliver(job, files(a_2=0, b_1=0, c_1=60))
-    with stop_at("/ledger/"):
+    with stop_at("/decisions/"):
         deliver(job, files(a_1=60, b_2=61, d_R1=62))
     job.catch_up()
     assert tuples(job.result(), "path") == [("/fq/a_1.fq.gz",), ("/fq/b_1.fq.gz",)]
