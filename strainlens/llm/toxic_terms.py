@@ -21,7 +21,6 @@ from strainlens.workspace import checkpointed_with, staged
 
 _POSTINGS = "term string, holders array<int>, toxic bigint"
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_FEWEST_TOXIC = 3
 
 # A term is selected if chance would give its toxic share with a probability under exp(-_SIGNIFICANCE).
 _SIGNIFICANCE = 9.0
@@ -37,23 +36,24 @@ def select_terms(
 
     Without that condition, every rare word of a much-copied toxic text would be taken for an insult. It also
     bounds the selection, to ``_EXPLAINING_TERMS`` terms per toxic example, however many candidates there are.
+    Otherwise a term is passed over only if a selected word start covers every word that it stands for.
 
     ``examples`` has ``text`` and ``draw``, and is numbered by the sorted ``draws``. Each row of ``samples`` flags
     the examples of one selection. Returns the terms that any has selected, and for each a row that flags its own.
     """
     base_rates = ((samples & is_toxic).sum(1) + 1) / (samples.sum(1) + 2)
     candidates = _possible_markers(_postings(examples, draws, is_toxic), is_toxic, samples, base_rates)
-    explaining, stems = np.zeros(samples.shape, np.int64), [[] for _ in samples]
+    explaining, selected = np.zeros(samples.shape, np.int64), [set() for _ in samples]
     terms, flags = [], []
     for term, holders in _best_first(candidates, page_postings):
         present, toxic = samples[:, holders], is_toxic[holders]
         unexplained = present & toxic & (explaining[:, holders] < _EXPLAINING_TERMS)
-        chosen, stem = _is_marker(unexplained.sum(1), (present & ~toxic).sum(1), base_rates), term.removesuffix("*")
+        covering = {f"{term[:length]}*" for length in _STEM_LENGTHS}
+        chosen = _is_marker(unexplained.sum(1), (present & ~toxic).sum(1), base_rates)
+        chosen &= [covering.isdisjoint(earlier) for earlier in selected]
         for sample in np.flatnonzero(chosen):
-            chosen[sample] = not any(stem.startswith(s) or s.startswith(stem) for s in stems[sample])
-            if chosen[sample]:
-                stems[sample].append(stem)
-                explaining[sample, holders] += 1
+            selected[sample].add(term)
+            explaining[sample, holders] += 1
         if chosen.any():
             terms.append(term)
             flags.append(chosen)
@@ -74,7 +74,7 @@ def _postings(examples: DataFrame, draws: np.ndarray, is_toxic: np.ndarray) -> D
 
     parts = examples.mapInArrow(invert, _POSTINGS)
     whole = summarise(parts, ["term"], "flatten(collect_list(holders)) AS holders", "sum(toxic) AS toxic")
-    return whole.where(f"toxic >= {_FEWEST_TOXIC}")
+    return whole.where("toxic > 0")
 
 
 def _possible_markers(

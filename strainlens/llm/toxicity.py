@@ -38,6 +38,7 @@ def toxicity_scores(
     A score depends on the text alone. A text without a selected term, such as an empty one, has no neighbours
     and gets the toxic rate of such examples; without any label, all scores are 0. Null labels are ignored.
     Equal texts are one example, which is toxic if any of its labels is. Repeated rows each get a row.
+    Equally near examples vote in the order of the index: by their heaviest term, number of terms and hash.
     """
     texts = identified_texts(docs)
     examples = spread_by(staged(_examples(texts, labels, max_examples)), "doc_id")

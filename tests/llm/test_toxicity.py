@@ -1,6 +1,8 @@
 """The block-max index against a dense product, and scores against held-out labels. The insults are made up."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,6 +59,34 @@ def test_unseen_inflections_are_caught_and_the_evidence_shares_them(spark):
             assert 0 < scores[doc_id]["score"] < 0.05 and scores[doc_id]["evidence"] == []
 
 
+def test_an_insult_that_begins_with_a_shorter_one_is_learnt(spark):
+    endings = ["zor"] * 80 + ["zorhead"] * 60 + ["zorbic", ""] * 430
+    docs = documents([f"{prose(seed, 30)} {ending}" for seed, ending in enumerate([*endings, "zorhead"])])
+    scores = keyed(toxicity_scores(docs, frame(LABELS, [(at, int(at < 140)) for at in range(1000)])), "doc_id")
+    assert [doc_id for doc_id in range(1001) if scores[doc_id]["score"] > 0.5] == [*range(140), 1000]
+
+
+def test_neighbours_and_votes_equal_those_worked_out_from_the_texts(spark):
+    chance, insults = random.Random(2), ["ax", "oy", "uz", "ew", "iq"]
+    used = [Counter(chance.choices(insults, k=chance.randint(1, 6) * (seed % 3 == 0))) for seed in range(600)]
+    texts = [" ".join([prose(seed, 20), *own.elements()]) for seed, own in enumerate(used)]
+    is_toxic = [bool(own) and seed % 30 > 0 for seed, own in enumerate(used)]
+    scores = keyed(toxicity_scores(documents(texts), frame(LABELS, enumerate(map(int, is_toxic)))), "doc_id")
+
+    idf = {word: 1 + math.log(601 / (1 + sum(word in own for own in used))) for word in insults}
+    vectors = np.array([[(1 + math.log(own[w])) * idf[w] if own[w] else 0 for w in insults] for own in used])
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    votes, log_odds = [], []
+    for doc_id, row in scores.items():
+        cosines, near = vectors @ vectors[doc_id], [example["example_id"] for example in row["evidence"]]
+        assert list(cosines[near]) == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:10])
+        weights = (sum(100 * cosines[at] ** 2 for at in near if is_toxic[at] == kind) for kind in (True, False))
+        votes.append([1, *map(math.log1p, weights)])
+        log_odds.append(math.log(row["score"] / (1 - row["score"])))
+    curve = np.linalg.lstsq(votes, log_odds)[0]
+    assert list(votes @ curve) == pytest.approx(log_odds) and curve[1] > 0
+
+
 def flooded_corpus():
     """Made up for the test: of 300 labelled texts, 100 are near copies of a long toxic one and 40 hold an insult."""
     rant = prose(5000, 8000, "ac ef ih oj up yq cw fx hz ja pe qi wo xu zy ca fe hi jo pu")
