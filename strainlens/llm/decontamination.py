@@ -33,9 +33,6 @@ _HASHED_ITEMS = "item_id bigint, by_letter boolean, distinctive boolean, words b
 _FILTER_BITS, _JOIN_FILTER_BITS = 22, 27
 _HITS_PER_PASS = 1 << 20
 
-# Any text may hold an item by chance if the item is under both of these lengths.
-_DISTINCTIVE_WORDS, _DISTINCTIVE_CHARACTERS = 5, 20
-
 # A letter of a script that puts no blanks between words.
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 
@@ -43,13 +40,20 @@ _Region = tuple[int, int, int, int]
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, error_percent: int = 20, index_bytes: int = 32 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    error_percent: int = 20,
+    index_bytes: int = 32 << 20,
+    distinctive_words: int = 5,
+    distinctive_characters: int = 20,
 ) -> DataFrame:
     """A row for each document and item (``item_id``, ``text``) that it holds within the item's error budget.
 
     The budget is ``error_percent`` of the ``item_words``, rounded down. ``distance`` is the smallest number of
     word edits, and ``end_word`` counts the document's words up to the end of the first such copy. Every item with
-    an id and a word is searched. One of under five words and under 20 characters is not ``distinctive``.
+    an id and a word is searched. In a script without blanks, every letter is a word. Any text may hold by chance an
+    item of under ``distinctive_words`` and under ``distinctive_characters``, which is therefore not ``distinctive``;
+    with either at 0, every match counts.
 
     Items are hashed in tasks. If that gives at most ``index_bytes``, they are broadcast and no document is shuffled;
     otherwise they are joined to the documents. Repeated items count once; repeated documents each get rows.
@@ -59,7 +63,7 @@ def benchmark_matches(
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield from _hashed_items(batch, error_percent)
+            yield from _hashed_items(batch, distinctive_words, distinctive_characters)
 
     items = items.where("item_id IS NOT NULL").selectExpr("bigint(item_id) AS item_id", f"{VALID_TEXT} AS text")
     measures = (f"sum(if(by_letter = {by_letter}, octet_length(words) + 16L, 0))" for by_letter in (False, True))
@@ -79,6 +83,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Per row of ``docs``: whether it is ``contaminated``, by how many items, and the closest with its distance.
 
     Only distinctive items contaminate. A document that holds none but others still names the closest of those.
+    Of equally close items, the smallest id is named.
     """
     count, closest = "count(DISTINCT if(distinctive, item_id, NULL))", "min(struct(NOT distinctive, distance, item_id))"
     found = summarise(matches, ["doc_id"], f"{count} AS n_items", f"{closest} AS closest")
@@ -122,16 +127,11 @@ def _words(texts: pa.Array, by_letter: bool) -> Words:
     return plain_words(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 ") if by_letter else texts)
 
 
-def _hashed_items(items: pa.RecordBatch, error_percent: int) -> Iterator[pa.RecordBatch]:
-    """The items with the hashes of their ``words``: first those that are compared by word, then those by letter.
-
-    In an unspaced script, both ends of a copy can run into the text around it. An item whose budget does not
-    cover these two edits is therefore compared by letter.
-    """
-    budgets = np.diff(plain_words(items["text"]).offsets) * error_percent // 100
+def _hashed_items(items: pa.RecordBatch, fewest_words: int, fewest_characters: int) -> Iterator[pa.RecordBatch]:
+    """The items with the hashes of their ``words``: first those compared by word, then those by letter."""
     is_unspaced = pc.match_substring_regex(items["text"], _UNSPACED_LETTER).to_numpy(zero_copy_only=False)
     for by_letter in (False, True):
-        some = items.filter((is_unspaced & (budgets < 2)) == by_letter)
+        some = items.filter(is_unspaced == by_letter)
         words, runs = _words(some["text"], by_letter), np.diff(plain_words(some["text"]).offsets)
         before = offsets_of(words.data & 0xC0 != 0x80)
         characters = row_sums(before[words.ends] - before[words.starts] + 1, words.offsets) - 1
@@ -139,7 +139,7 @@ def _hashed_items(items: pa.RecordBatch, error_percent: int) -> Iterator[pa.Reco
             {
                 "item_id": some["item_id"],
                 "by_letter": np.full(len(some), by_letter),
-                "distinctive": (runs >= _DISTINCTIVE_WORDS) | (characters >= _DISTINCTIVE_CHARACTERS),
+                "distinctive": (runs >= fewest_words) | (characters >= fewest_characters),
                 "words": as_binaries(words.hashes, words.offsets),
             }
         )

@@ -82,6 +82,22 @@ def test_short_items_are_found_and_only_distinctive_ones_contaminate(spark, tmp_
     assert sorted(row["doc_id"] for row in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [2, 3]
 
 
+def test_items_without_blanks_are_compared_by_letter_at_every_length(spark):
+    chance, texts = random.Random(5), {}
+    for clauses in (9, 10, 60):
+        texts[clauses] = "，".join("".join(map(chr, chance.sample(range(0x4E00, 0x9000), 12))) for _ in range(clauses))
+    changed = [f"前{text[:3]}甲{text[4:30]}乙{text[31:70]}丙{text[71:]}后" for text in texts.values()]
+    docs = documents([*changed, *(text.replace("，", "") for text in texts.values())])
+    matches = benchmark_matches(docs, frame(ITEMS, texts.items())).select("doc_id", "item_id", "distance")
+    assert sorted(matches.collect()) == [(0, 9, 3), (1, 10, 3), (2, 60, 3), (3, 9, 0), (4, 10, 0), (5, 60, 0)]
+
+
+def test_every_match_can_be_made_to_count_and_a_tie_names_the_smallest_item(spark):
+    docs, items = documents(["oh yes and no"]), frame(ITEMS, [(5, "Yes"), (3, "no"), (4, "oh")])
+    report = contamination_report(docs, benchmark_matches(docs, items, distinctive_words=0))
+    assert report.collect() == [(0, True, 3, 3, 0)]
+
+
 def test_a_large_benchmark_gives_the_same_rows_from_two_passes_over_the_documents(spark):
     items = [*(prose(seed, 20) for seed in range(12)), prose(0, 20), "哪一座城市的河流在冬天也不会结冰", "one", ""]
     benchmark = frame(ITEMS, [*enumerate(items), (1, items[2])])
