@@ -50,6 +50,9 @@ _DECLARATIONS = (
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*?)\.?(?:[/?#:\s]|$)"
 
+# Endings such as co.uk, under which a country registers its domains.
+_SECOND_LEVEL = r"\.(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}$"
+
 
 @dataclass(frozen=True)
 class TrigramModel:
@@ -59,13 +62,13 @@ class TrigramModel:
     log_probabilities: np.ndarray
 
 
-def fit_trigram_model(labelled: DataFrame, per_language: int = 2000, max_languages: int = 256) -> TrigramModel:
-    """Fit on rows with ``text`` and ``lang``: about ``per_language`` texts of the ``max_languages`` commonest.
+def fit_trigram_model(labelled: DataFrame, per_language: int = 2000) -> TrigramModel:
+    """Fit on rows with ``text`` and ``lang``: about ``per_language`` texts of every language, at 256 KiB each.
 
     Rows without a language are ignored. Without any, the model knows only ``und``.
     """
     rows = labelled.selectExpr(f"{VALID_TEXT} AS text", "string(lang) AS lang").where(F.col("lang") != UNDETERMINED)
-    sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    sizes = dict(rows.groupBy("lang").count().collect())
     languages = sorted(sizes)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int")
     share = F.get(F.lit([per_language / sizes[name] for name in languages]).cast("array<double>"), number - 1)
@@ -126,7 +129,7 @@ def identify_languages(
     located = derive(
         _with_text_beliefs(evidence, model),
         suffix="if(host LIKE '%.%', substring_index(host, '.', -1), NULL)",
-        domain="if(host LIKE '%.%', substring_index(host, '.', -2), NULL)",
+        domain=f"if(host LIKE '%.%', substring_index(host, '.', if(host RLIKE r'{_SECOND_LEVEL}', -3, -2)), NULL)",
         vote="transform(belief, share -> if(has_letters, share, 0D))",
     )
     votes = f"array({', '.join(f'coalesce(sum(vote[{at}]), 0D)' for at in range(len(model.languages)))})"

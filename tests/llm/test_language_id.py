@@ -1,8 +1,11 @@
 """Each kind of evidence moves a doubtful page, and none overrules a clear one. The languages and sites are made up."""
 
+import random
+
+import numpy as np
 import pytest
 
-from strainlens.llm.language_id import fit_trigram_model, identify_languages, page_evidence
+from strainlens.llm.language_id import TrigramModel, fit_trigram_model, identify_languages, page_evidence
 from strainlens.llm.tables import corpus_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, keyed
@@ -46,6 +49,44 @@ def test_surroundings_decide_only_where_the_text_cannot(model):
     assert len({found[at]["text_language"] for at in range(8)}) == 1
 
 
+def test_the_posterior_equals_that_worked_out_by_hand(spark):
+    chance, languages, per_trigram = random.Random(3), np.array(["und", "de", "fr"]), np.array([-3, -1.5, -1])
+    model = TrigramModel(languages.tolist(), per_trigram[:, None] * (np.arange(1 << 16) > 0))
+    sites = {
+        "a.shop.de": ("de", "shop.de"),
+        "b.shop.de": ("de", "shop.de"),
+        "x.co.uk": ("uk", "x.co.uk"),
+        "www.y.co.uk": ("uk", "y.co.uk"),
+        "intranet": (None, None),
+        None: (None, None),
+    }
+    pages = [(n, "a" * (n % 7), chance.choice([None, "de", "it"]), chance.choice([*sites])) for n in range(60)]
+    names = [(declared, *sites[host], host) for _, _, declared, host in pages]
+    beliefs = np.exp([per_trigram * len(text) / 3 for _, text, *_ in pages])
+    beliefs /= beliefs.sum(1, keepdims=True)
+    votes = beliefs * [[bool(text)] for _, text, *_ in pages]
+    everywhere = (votes.sum(0) + 1) / (votes.sum() + 3)
+
+    def smoothed(page, level, above=None):
+        name = names[page][level]
+        if above is None:
+            above = 0.8 * (languages == name) + 0.2 * everywhere if name in languages else everywhere
+        others = votes[[n for n, own in enumerate(names) if name and own[level] == name and n != page]]
+        return (others.sum(0) + 5 * above) / (others.sum() + 5)
+
+    for page, row in keyed(identify_languages(frame(EVIDENCE, pages), model), "doc_id").items():
+        joint = beliefs[page] * smoothed(page, 0) / everywhere * smoothed(page, 3, smoothed(page, 2, smoothed(page, 1)))
+        assert row["language"] == languages[joint.argmax()]
+        assert row["confidence"] == pytest.approx(joint.max() / joint.sum())
+
+
+def test_every_labelled_language_is_kept_and_a_tie_goes_to_the_first(spark):
+    model = fit_trigram_model(frame(LABELLED, [(prose(number, 5), f"l{number:03d}") for number in range(260)]))
+    assert len(model.languages) == len(model.log_probabilities) == 261
+    twins = TrigramModel(["und", "zz", "aa"], model.log_probabilities[[0, 260, 260]])
+    assert identify_languages(documents([prose(259, 5)]), twins, "NULL", "NULL").first().language == "zz"
+
+
 def test_a_text_in_two_languages_is_rejected_but_a_quotation_is_not(model):
     texts = [f"{written_in('de', 1, 200)} {written_in('fr', 2, words)}" for words in (0, 30, 170)]
     found = identify_languages(documents(texts), model, "NULL", "NULL").orderBy("doc_id").collect()
