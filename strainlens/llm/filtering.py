@@ -15,12 +15,13 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep one with the greatest text. Only such rows are shuffled."""
+    """Of rows that share a ``doc_id``, keep the greatest by text and then by all columns. No other is shuffled."""
     repeated = staged_lookup(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
     rivals = docs.join(repeated, "doc_id", "left_semi").selectExpr("doc_id", "text", "struct(*) AS document")
-    chosen = summarise(rivals, ["doc_id"], "max_by(document, struct(text)) AS document").select("document.*")
+    greatest = "max_by(document, struct(text, to_json(document))) AS document"
+    chosen = summarise(rivals, ["doc_id"], greatest).select("document.*")
     return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen).select(*map(quoted, docs.columns))
 
 

@@ -111,8 +111,8 @@ class PieceModel:
         ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
         widths, unknown = self._widths[ids], np.flatnonzero(ids == self._cutter.unk_id())
         for word in np.unique(np.searchsorted(offsets, unknown, "right") - 1):
-            spelt = (piece.encode().replace(BLANK_SIGN, b" ") for piece in self._cutter.encode(words[word], out_type=str))
-            widths[offsets[word] : offsets[word + 1]] = list(map(len, spelt))
+            spelt = (piece.encode() for piece in self._cutter.encode(words[word], out_type=str))
+            widths[offsets[word] : offsets[word + 1]] = [len(piece.replace(BLANK_SIGN, b" ")) for piece in spelt]
         return as_binaries(np.column_stack([ids, widths]).ravel(), 2 * offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

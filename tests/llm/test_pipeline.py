@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from strainlens.llm.filtering import one_row_per_id
 from strainlens.llm.queries import END_ID, TRAINING_TOKENIZER
 from strainlens.llm.tables import SCHEMAS
 from strainlens.workspace import checkpointed
@@ -11,7 +12,7 @@ from tests.llm.corpora import CLASHING, edited, ids_of, library_tokenizer, prose
 from tests.support import frame, keyed
 
 ITEM, PASSAGE = prose(500, 30), prose(501, 60)
-CLEAN = {doc_id: prose(doc_id, 150) for doc_id in range(30)}
+CLEAN = {doc_id: prose(doc_id, 150) for doc_id in range(29)} | {29: prose(29, 120_000)}
 PLANTED = {
     40: None,
     41: "#### 1234 !!!",
@@ -41,6 +42,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     kept = keyed(docs, "doc_id")
     assert {doc_id: row["text"] for doc_id, row in kept.items()} == CLEAN | {60: PLANTED[60], 61: prose(61, 100)}
     assert all(row["n_chars"] == len(row["text"]) and row[name] == name for row in kept.values() for name in CLASHING)
+    assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, folder).collect()} == remaining
+
+
+def test_of_rows_with_one_id_and_text_the_greatest_stays(spark):
+    rows = [(1, "same", lang, None, 4) for lang in ("de", "fr", None, "en")]
+    assert one_row_per_id(frame(SCHEMAS["documents"], rows[:2]).repartition(2)).collect() == [rows[1]]
+    assert len({one_row_per_id(frame(SCHEMAS["documents"], some)).first() for some in (rows, rows[::-1])}) == 1
 
 
 @pytest.mark.parametrize("texts", [CLEAN, {}])

@@ -40,6 +40,29 @@ def test_shards_are_equal_runs_of_the_curve_even_if_one_cell_is_hot(spark, tmp_p
     assert {(row["input_shard"], row["input_slot"]) for row in stored} == {("shard", "slot")}
 
 
+def curve_position(x: int, y: int, side: int) -> int:
+    """The Hilbert curve in the plane, by its usual recursion into four turned quadrants."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quadrant = [(False, False), (False, True), (True, True), (True, False)].index((x >= half, y >= half))
+    inner = [(y, x), (x, y - half), (x - half, y - half), (half - 1 - y, side - 1 - x)][quadrant]
+    return quadrant * half * half + curve_position(*inner, half)
+
+
+def test_cells_curve_and_cuts_equal_those_worked_out_by_hand(spark, tmp_path):
+    def equal_parts(values: list, parts: int) -> list[int]:
+        return [(2 * sum(v < own for v in values) + values.count(own)) * parts // (2 * len(values)) for own in values]
+
+    rows = [*made_up_rows(299), (299, "long " * 2_000_000, "a", 7, 0.5)]
+    sources, ages = (equal_parts(values, 16) for values in zip(*((row[2] or "", row[3]) for row in rows), strict=True))
+    places = [(curve_position(x, y, 16), doc_id) for doc_id, (x, y) in enumerate(zip(sources, ages, strict=True))]
+    write_shards(frame(SCHEMA, rows), str(tmp_path), ["source", "age"], 7, bits=4)
+    stored = read_shards(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.curve, row.doc_id) for row in stored] == places and stored[-1].text == rows[-1][1]
+    assert [row.shard for row in stored] == equal_parts(places, 7)
+
+
 def test_either_dimension_prunes_files_and_bytes_are_balanced(spark, tmp_path):
     rows, folder = made_up_rows(4000), str(tmp_path)
     write_shards(frame(SCHEMA, rows), folder, ["age", "quality"], 64, balance="bytes")

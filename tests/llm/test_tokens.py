@@ -167,3 +167,20 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path), frame("doc_id bigint", [(1,)])).isEmpty()
     assert prefix_tables(documents([]), tokenizer_file(BYTE_BPE)).isEmpty()
     assert pack_documents(documents([]), tokenizer_file(WORD_BPE), 1).isEmpty()
+
+
+def test_pieces_are_assigned_as_by_trying_every_sequence():
+    chance = random.Random(9)
+    for _ in range(200):
+        lengths = [chance.choice([1, 5, 16, chance.randint(1, 50)]) for _ in range(chance.randint(1, 30))]
+        rooms, waiting = [16] * -(-sum(lengths) // 16), [(length, doc, 0) for doc, length in enumerate(lengths)]
+        costs, expected = [0.0] * len(rooms), []
+        while waiting:
+            waiting.sort(key=lambda piece: (-piece[0], *piece[1:]))
+            length, doc, start = waiting.pop(0)
+            taken = min(length, max(rooms))
+            _, sequence = min((costs[at], at) for at, room in enumerate(rooms) if room >= taken)
+            expected.append([doc, start, taken, sequence, 16 - rooms[sequence]])
+            rooms[sequence], costs[sequence] = rooms[sequence] - taken, costs[sequence] + taken + taken * taken / 8
+            waiting += [(length - taken, doc, start + taken)] * (taken < length)
+        assert sorted(balanced_pieces(np.array(lengths), 16, 8).tolist()) == sorted(expected)
