@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
 that the stage before has kept. All but the last return the columns that they were given, whatever further ones
 there are. Rows without a ``doc_id`` or without letters leave at the first stage, repeated rows at the second,
-and an empty table stays empty.
+and an empty table stays empty. A text of any length is judged, cut and packed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession

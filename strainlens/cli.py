@@ -13,7 +13,10 @@ from strainlens.jobs import (
     assembly,
     bookkeeping,
     classification_qc,
+    correction,
+    finishing,
     manifests,
+    proteins,
     quality_tables,
     references,
     screening,
@@ -148,6 +151,10 @@ def _assemblies(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str]:
     return contigs, f"{args.output}/r2" if args.second_mate_only else args.output
 
 
+def _markers(spark: SparkSession, args: Namespace) -> DataFrame:
+    return fasta.read_fasta_records(spark, args.markers).selectExpr("split_part(header, ' ', 1) AS marker", "bases")
+
+
 def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
     return bookkeeping.read_label_lists(FileSystemStorage(spark), args.labels, critical=True)
 
@@ -322,6 +329,13 @@ def _reads_to_variants(spark: SparkSession, args: Namespace) -> None:
     alignment.reads_to_variants(read_pairs, *_references(spark, args), args.output)
 
 
+@_command("structural-variants", "reads", "output", "--genomes", *_LISTS, *_READ_CHOICE)
+def _structural_variants(spark: SparkSession, args: Namespace) -> None:
+    """Find each sample's inversions, long deletions and long insertions from its raw reads."""
+    read_pairs = _read_pairs(spark, args, alignment.STRUCTURAL_CALLING)
+    alignment.call_structural_variants(read_pairs, *_references(spark, args), args.output)
+
+
 @_command("call-variants", "alignments", "output", "--genomes")
 def _call_variants(spark: SparkSession, args: Namespace) -> None:
     """Sort SAM records, mark duplicates and call variants."""
@@ -335,6 +349,12 @@ def _recalibrate(spark: SparkSession, args: Namespace) -> None:
     alignment.write_recalibrated(records, genomes, f"{args.output}/errors", f"{args.output}/alignments")
 
 
+@_command("correct-reads", "reads", "output", *_READ_CHOICE)
+def _correct_reads(spark: SparkSession, args: Namespace) -> None:
+    """Correct the sequencing errors of each sample's reads and write them as FASTQ files."""
+    correction.correct_reads(_read_pairs(spark, args, correction.READ_CORRECTION), args.output)
+
+
 @_command("assemble", "reads", "output", "--second-mate-only", "--shortest-contig", *_READ_CHOICE)
 def _assemble(spark: SparkSession, args: Namespace) -> None:
     """Assemble and polish each sample's reads."""
@@ -343,11 +363,35 @@ def _assemble(spark: SparkSession, args: Namespace) -> None:
     assembly.assemble_samples(read_pairs, args.output, **settings)
 
 
-@_command("polish", "assemblies", "reads", "output", *_READ_CHOICE)
+@_command("assemble-mixed", "reads", "output", *_READ_CHOICE)
+def _assemble_mixed(spark: SparkSession, args: Namespace) -> None:
+    """Assemble cultures that hold several organisms, and give each contig's depth."""
+    assembly.assemble_mixed_cultures(_read_pairs(spark, args, assembly.MIXED_ASSEMBLY), args.output)
+
+
+@_command("polish", "assemblies", "reads", "output", "--second-mate-only", *_READ_CHOICE)
 def _polish(spark: SparkSession, args: Namespace) -> None:
     """Correct existing assemblies from their own reads."""
+    contigs, args.output = _assemblies(spark, args)
+    read_pairs = _read_pairs(spark, args, assembly.POLISHING)
+    ending = conventions.R2_ASSEMBLY_ENDING if args.second_mate_only else conventions.ASSEMBLY_ENDING
+    assembly.polish_assemblies(_samples(args).apply(contigs), read_pairs, args.output, ending)
+
+
+@_command("link-contigs", "assemblies", "reads", "output", *_READ_CHOICE)
+def _link_contigs(spark: SparkSession, args: Namespace) -> None:
+    """Join the contigs of assemblies into scaffolds by their read pairs, without a reference."""
     contigs = _samples(args).apply(fasta.read_assemblies(spark, args.assemblies))
-    assembly.polish_assemblies(contigs, _read_pairs(spark, args, assembly.POLISHING), args.output)
+    finishing.scaffold_by_mates(contigs, _read_pairs(spark, args, finishing.MATE_SCAFFOLDING), args.output)
+
+
+@_command("close-gaps", "assemblies", "reads", "output", *_READ_CHOICE)
+def _close_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Close the runs of N in paired and second-mate assemblies from their own reads."""
+    read_pairs = _read_pairs(spark, args)
+    for kind in KINDS:
+        contigs = fasta.read_assemblies(spark, args.assemblies, second_mate_only=kind == R2_ONLY)
+        finishing.close_gaps(_samples(args).apply(contigs), read_pairs, args.output, kind)
 
 
 @_command("check-assemblies", "assemblies", "reads", "output", "--genomes", *_LISTS, *_READ_CHOICE)
@@ -384,8 +428,14 @@ def _scaffold(spark: SparkSession, args: Namespace) -> None:
 def _find_markers(spark: SparkSession, args: Namespace) -> None:
     """Search assemblies for marker genes and write completeness reports."""
     contigs, output = _assemblies(spark, args)
-    genes = fasta.read_fasta_records(spark, args.markers)
-    assembly.report_completeness(contigs, genes.selectExpr("split_part(header, ' ', 1) AS marker", "bases"), output)
+    assembly.report_completeness(contigs, _markers(spark, args), output)
+
+
+@_command("find-proteins", "assemblies", "markers", "output", "--second-mate-only")
+def _find_proteins(spark: SparkSession, args: Namespace) -> None:
+    """Locate marker genes by their protein profiles and write their proteins."""
+    contigs, output = _assemblies(spark, args)
+    proteins.find_marker_proteins(contigs, _markers(spark, args), output)
 
 
 @_command("stream", "stream", "arrivals", "output", "--every", "--finish")

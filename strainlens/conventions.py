@@ -15,6 +15,7 @@ R2_ASSEMBLY_ENDING = "_r2.fasta"
 GENOME_ENDINGS = (".fna", ".fa")
 INDEX_ENDING = ".bwt"
 VARIANTS_ENDING = "_ploidy.vcf"
+STRUCTURAL_VARIANTS_ENDING = "_sv.vcf"
 LABEL_LIST_ENDING = ".labels.yaml"
 REFERENCE_LIST_ENDING = ".refs.yaml"
 QC_SHEET_ENDING = ".qc.csv"

@@ -1,6 +1,7 @@
 """Grouping and counting within one Arrow batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,18 @@ def runs(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, pa.
     return np.cumsum(starts) - 1, batch.select(columns).filter(starts)
 
 
+def split_runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever one of the non-null ``columns`` changes."""
+    for batch in batches:
+        for start, stop in pairwise([*np.flatnonzero(run_starts(batch, columns)), len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integer ranges with these starts and sizes, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """``batch`` with further columns."""
     return pa.record_batch({**dict(zip(batch.column_names, batch.columns, strict=True)), **columns})

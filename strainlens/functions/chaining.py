@@ -1,5 +1,6 @@
 """The two choices that are made along one contig: which anchors to follow, and where its aligned blocks end."""
 
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -56,11 +57,13 @@ class _Run(NamedTuple):
 def best_routes(anchors: list[Anchor]) -> list[list[Anchor]]:
     """Every best-scoring way through the anchors that ends in another place: one for each copy of a repeat."""
     near, passed, ends = [], _Route(0), []
+    middles = sorted((anchor.start + anchor.stop) // 2 for anchor in anchors)
     for anchor in sorted(anchors):
         behind = [route for route in near if route.anchor.stop + REACH < anchor.start]
         near = [route for route in near if route.anchor.stop + REACH >= anchor.start]
         passed = max([passed, *behind], key=attrgetter("score"))
-        best = max((way for route in (*near, passed) for way in _onward(route, anchor)), key=attrgetter("score"))
+        ways = (way for route in (*near, passed) for way in _onward(route, anchor, middles))
+        best = max(ways, key=attrgetter("score"))
         near.append(best)
         ends.append(best)
     top = max(route.score for route in ends)
@@ -72,14 +75,20 @@ def place_of(anchor: Anchor) -> tuple[str, int]:
     return anchor.reference, abs((anchor.start + anchor.stop) // 2 + anchor.diagonal)
 
 
-def _onward(route: _Route, anchor: Anchor) -> Iterator[_Route]:
-    """The route continued to an anchor within its block, and in a new one. The anchor gives up what overlaps."""
+def _onward(route: _Route, anchor: Anchor, middles: list[int]) -> Iterator[_Route]:
+    """The route continued to an anchor within its block, and in a new one. The anchor gives up what overlaps.
+
+    A stretch as long as a block that holds one of the anchors' ``middles`` belongs elsewhere. It will not align
+    here, so crossing it costs all but as much as beginning a block behind it.
+    """
     last = route.anchor or Anchor(0, 0, "", False, 0)
     shift = anchor.diagonal - last.diagonal
     if route.anchor and (last.reference, last.is_reverse) == (anchor.reference, anchor.is_reverse):
         start = max(anchor.start, last.stop, last.stop - shift)
         if start < anchor.stop and start - last.stop <= REACH:
             gain = anchor.stop - start - (SCORING.gap + SCORING.gap_letter * abs(shift) if shift else 0)
+            if start - last.stop > BLOCK_COST and bisect(middles, last.stop) < bisect(middles, start):
+                gain -= BLOCK_COST - 1
             yield _Route(route.score + gain, anchor._replace(start=start, chain=last.chain), route)
     if (start := max(anchor.start, last.stop)) < anchor.stop:
         gain = anchor.stop - start - BLOCK_COST

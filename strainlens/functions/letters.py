@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strainlens.functions.batches import ranges
+
 # The code of every byte as a base: 0 to 3 for A, C, G and T in either case, OTHER for the rest.
 OTHER = 4
 BASE_CODES = np.full(256, OTHER, np.uint8)
 BASE_CODES[list(b"ACGTacgt")] = [0, 1, 2, 3, 0, 1, 2, 3]
+BASE_LETTERS = np.frombuffer(b"ACGTN", np.uint8)
 
 # A quality is stored as the character with this much added to it.
 PHRED_OFFSET = 33
@@ -55,12 +58,32 @@ class Letters:
         data = self.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)]
         return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
+    def take(self, rows: np.ndarray) -> "Letters":
+        """Copies of the given rows, in that order."""
+        sizes = self.lengths[rows]
+        return Letters(self.data[ranges(self.offsets[rows], sizes)], np.append(0, np.cumsum(sizes)))
+
+    def as_array(self, kind: pa.DataType | None = None) -> pa.Array:
+        """The rows as strings, or as binary values."""
+        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(self.data))]
+        return pa.Array.from_buffers(kind or pa.string(), len(self.lengths), buffers)
+
     def row_sums(self, per_letter: np.ndarray) -> np.ndarray:
         """Add up one integer or flag per letter within each row."""
         running = np.concatenate([[0], np.cumsum(per_letter, dtype=np.int64)])
         return np.diff(running[self.offsets])
 
 
+def other_strand_codes(codes: np.ndarray) -> np.ndarray:
+    """The reverse complement of base codes."""
+    return np.where(codes == OTHER, codes, 3 - codes)[::-1]
+
+
+def spelt(codes: np.ndarray) -> str:
+    """Base codes as text, with N for an unknown letter."""
+    return BASE_LETTERS[codes].tobytes().decode()
+
+
 def quality_sum(quals: str, weight: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Sum ``weight(quality)`` over the characters of a quality string, for which Spark has no built-in."""
     weights = weight(np.arange(256) - PHRED_OFFSET).astype(np.int16)

@@ -53,6 +53,22 @@ class Kmers:
         return pa.array(mixed.view(np.int64))
 
 
+def forward_words(codes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where rows of base codes have ``k`` known letters, up to 32, and those letters packed as they stand."""
+    starts = np.flatnonzero(np.arange(len(codes)) + k <= np.repeat(offsets[1:], np.diff(offsets)))
+    others_before = np.append(0, np.cumsum(codes == OTHER))
+    starts = starts[others_before[starts + k] == others_before[starts]]
+    return starts, _pack(codes, starts, k)[0]
+
+
+def other_strand_words(words: np.ndarray, k: int) -> np.ndarray:
+    """The reverse complements of packed words of ``k`` letters."""
+    words = (~words).byteswap()
+    for bits, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333)):
+        words = (words & mask) << bits | (words >> bits) & mask
+    return words >> 2 * (WORD_LETTERS - k)
+
+
 def bucket_runs(letters: Letters, k: int, minimizer: int, buckets: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """The starts, stops and buckets of the longest stretches whose k-mers all fall into one bucket.
 

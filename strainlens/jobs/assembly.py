@@ -23,9 +23,12 @@ from strainlens.operators.assemblies.contiguity import (
     distinct_contigs,
     reference_sizes,
 )
-from strainlens.operators.assemblies.markers import marker_completeness
+from strainlens.operators.assemblies.kmer_content import with_depth
+from strainlens.operators.assemblies.markers import completeness_of, marker_statuses
+from strainlens.operators.assemblies.repeats import join_across_repeats
 from strainlens.operators.assemblies.scaffolding import lay_out_contigs
 from strainlens.operators.quality import assembly, completeness
+from strainlens.operators.reads.correction import correct_pairs
 from strainlens.operators.reads.mapping import IS_LONG_ENOUGH, align_pairs
 from strainlens.operators.reads.quality import mates
 from strainlens.operators.relational import derive, lookup_side, summarise
@@ -34,7 +37,7 @@ from strainlens.sources.named_files import write_named_files
 from strainlens.sources.stored import store
 from strainlens.workspace import checkpointed, concurrently
 
-POLISHING, _ALIGNING = "polishing", "contig_alignment"
+POLISHING, MIXED_ASSEMBLY = "polishing", "mixed_assembly"
 
 
 def assembling_job(second_mate_only: bool) -> str:
@@ -53,13 +56,13 @@ def assemble_samples(
     """Assemble and polish samples into the table ``contigs``, with a FASTA for each in ``fasta``.
 
     Pieces under ``shortest_contig`` bases are left out. ``contigs_summary`` counts them, and has a row also for a
-    sample that gave no contig and so no file. With ``second_mate_only`` the first mates serve for polishing alone,
-    and the outputs' names have ``_r2``.
+    sample that gave no contig and so no file. Reads are corrected first, and their pairs then lead through repeats.
+    With ``second_mate_only`` neither is done, first mates only polish, and the outputs' names have ``_r2``.
     """
     table, ending = assembling_job(second_mate_only), R2_ASSEMBLY_ENDING if second_mate_only else ASSEMBLY_ENDING
     batch = Batch(read_pairs, output_folder, table)
-    reads = mates(batch.inputs).where("mate = 2") if second_mate_only else mates(batch.inputs)
-    pieces, is_kept = debruijn.assemble(reads), f"length(bases) >= {shortest_contig:d}"
+    pieces = debruijn.assemble(mates(batch.inputs).where("mate = 2")) if second_mate_only else _paired(batch.inputs)
+    is_kept = f"length(bases) >= {shortest_contig:d}"
     contigs = batch.add(table, polishing.name_contigs(polishing.polish(pieces.where(is_kept), batch.inputs)))
     counts = summarise(
         pieces,
@@ -76,12 +79,39 @@ def assemble_samples(
     return batch.finish(table)
 
 
-def polish_assemblies(contigs: DataFrame, read_pairs: DataFrame, output_folder: str) -> DataFrame:
+def _paired(read_pairs: DataFrame) -> DataFrame:
+    corrected = checkpointed(correct_pairs(read_pairs.drop("read_name")))
+    return join_across_repeats(debruijn.assemble(mates(corrected)), corrected, max(debruijn.WORD_LENGTHS))
+
+
+def assemble_mixed_cultures(read_pairs: DataFrame, output_folder: str) -> DataFrame:
+    """Assemble samples that hold several organisms, into ``culture_contigs`` and a FASTA for each in ``culture_fasta``.
+
+    Every contig has its ``depth``, by which the organisms can be told apart. Reads are not corrected nor contigs
+    polished, since either would let an abundant organism overwrite its rare relative. ``culture_rejects`` lists the
+    cultures that gave no contig.
+    """
+    batch = Batch(read_pairs, output_folder, MIXED_ASSEMBLY)
+    named = polishing.name_contigs(with_depth(debruijn.assemble(mates(batch.inputs)), mates(batch.inputs)))
+    contigs = batch.add("culture_contigs", derive(named, header="header || format_string('_depth_%.2f', depth)"))
+    failed = derive(batch.samples.join(contigs, "sample_id", "left_anti"), reason="'NO_CONTIG'")
+    concurrently(
+        read_pairs.sparkSession,
+        partial(write_assemblies, contigs, f"{output_folder}/culture_fasta"),
+        partial(batch.add, "culture_rejects", failed),
+    )
+    return batch.finish("culture_contigs")
+
+
+def polish_assemblies(
+    contigs: DataFrame, read_pairs: DataFrame, output_folder: str, ending: str = ASSEMBLY_ENDING
+) -> DataFrame:
     """Correct existing assemblies from their reads, into ``polished`` and a FASTA for each in ``polished_fasta``.
 
-    ``corrections`` lists every change. Contigs keep their header and direction; without reads they stay as they are.
+    ``corrections`` lists every change. Contigs keep their header and direction. Without reads they stay as they are,
+    provisionally: the sample is polished by the first run that has them.
     """
-    batch = Batch(contigs.where("bases != ''"), output_folder, POLISHING)
+    batch = Batch(contigs.where("bases != ''"), output_folder, POLISHING, ready=read_pairs)
     drafts = checkpointed(derive(distinct_contigs(batch.inputs), bases=upper_case("bases")))
     corrections = checkpointed(polishing.find_corrections(drafts, read_pairs))
     polished, _ = concurrently(
@@ -89,7 +119,7 @@ def polish_assemblies(contigs: DataFrame, read_pairs: DataFrame, output_folder:
         partial(batch.add, "polished", polishing.apply_corrections(drafts, corrections)),
         partial(batch.add, "corrections", corrections.join(drafts.select("contig_id", "header"), "contig_id")),
     )
-    write_assemblies(derive(polished, contig_no="contig_id"), f"{output_folder}/polished_fasta")
+    write_assemblies(derive(polished, contig_no="contig_id"), f"{output_folder}/polished_fasta", ending)
     return batch.finish("polished")
 
 
@@ -104,10 +134,9 @@ def _referenced_batch(
 def align_assemblies(
     contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, output_folder: str
 ) -> DataFrame:
-    """Store in ``blocks`` where the parts of each contig lie on the sample's reference, for the checks to reuse."""
-    batch, _ = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, _ALIGNING)
-    batch.add("blocks", align_contigs(batch.inputs, genomes))
-    return batch.finish("blocks")
+    """Where the parts of these contigs lie on their reference. The table ``blocks`` keeps that for the checks."""
+    references = lookup_side(reference_sizes(sample_assemblies, genomes))
+    return _blocks_of(contigs_with_reference(contigs, references), genomes, output_folder)
 
 
 def scaffold_assemblies(
@@ -115,17 +144,22 @@ def scaffold_assemblies(
 ) -> DataFrame:
     """Order and orient contigs along their reference, into ``layout`` and a FASTA for each sample in ``scaffolds``."""
     batch, _ = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, "scaffolding")
-    layout = checkpointed(lay_out_contigs(batch.inputs, _blocks_of(batch, genomes, output_folder)))
+    layout = checkpointed(lay_out_contigs(batch.inputs, _blocks_of(batch.inputs, genomes, output_folder)))
     write_scaffolds(layout, f"{output_folder}/scaffolds")
     batch.add("layout", layout.drop("bases"))
     return batch.finish("layout")
 
 
-def _blocks_of(batch: Batch, genomes: DataFrame, output_folder: str) -> DataFrame:
-    """The blocks of a batch of contigs. Samples that are already in the folder's ``blocks`` are not aligned again."""
-    aligning = Batch(batch.inputs, output_folder, _ALIGNING)
-    aligning.add("blocks", align_contigs(aligning.inputs, genomes))
-    return aligning.finish("blocks").join(batch.samples, "sample_id", "left_semi")
+def _blocks_of(contigs: DataFrame, genomes: DataFrame, output_folder: str) -> DataFrame:
+    """The blocks of some contigs. The folder's ``blocks`` are reused only for the very same contigs and reference."""
+    references = summarise(genomes, ["assembly"], "bit_xor(xxhash64(contig, bases)) AS reference")
+    assemblies = summarise(contigs, ["sample_id", "assembly"], "bit_xor(xxhash64(contig_id, bases)) AS contigs")
+    fingerprint = "concat_ws(':', sample_id, hex(contigs), hex(reference)) AS fingerprint"
+    fingerprints = lookup_side(assemblies.join(references, "assembly").selectExpr("sample_id", fingerprint))
+    batch = Batch(fingerprints, output_folder, "contig_alignment", key="fingerprint")
+    blocks = align_contigs(contigs.join(lookup_side(batch.inputs), "sample_id", "left_semi"), genomes)
+    batch.add("blocks", blocks.join(fingerprints, "sample_id"))
+    return batch.finish("blocks").join(fingerprints, "fingerprint", "left_semi").select(blocks.columns)
 
 
 def _write_reports(figures: DataFrame, text: str, ending: str, folder: str) -> None:
@@ -137,16 +171,20 @@ def report_assembly_metrics(
 ) -> DataFrame:
     """Compare assemblies with their references, into ``metrics`` and a report for each in ``metrics_reports``."""
     batch, references = _referenced_batch(contigs, sample_assemblies, genomes, output_folder, "comparison")
-    blocks = _blocks_of(batch, genomes, output_folder)
+    blocks = _blocks_of(batch.inputs, genomes, output_folder)
     figures = batch.add("metrics", compare_with_references(batch.inputs, blocks, references))
     _write_reports(figures, assembly.report_text(figures.columns), ".tsv", f"{output_folder}/metrics_reports")
     return batch.finish("metrics")
 
 
 def report_completeness(contigs: DataFrame, markers: DataFrame, output_folder: str) -> DataFrame:
-    """Search assemblies for marker genes, into ``markers`` and a report for each in ``markers_reports``."""
+    """Search assemblies for marker genes, into ``markers`` and a report for each in ``markers_reports``.
+
+    ``marker_statuses`` says for each assembly what became of every single gene.
+    """
     batch = Batch(contigs, output_folder, "marker_search")
-    figures = batch.add("markers", marker_completeness(batch.inputs, markers))
+    statuses = batch.add("marker_statuses", marker_statuses(batch.inputs, markers))
+    figures = batch.add("markers", completeness_of(batch.samples, statuses))
     _write_reports(figures, completeness.report_text(), ".json", f"{output_folder}/markers_reports")
     return batch.finish("markers")
 
@@ -223,7 +261,7 @@ class _Check:
         spark, reads = read_pairs.sparkSession, mates(read_pairs).where(IS_LONG_ENOUGH)
 
         def of_contigs() -> list[DataFrame]:
-            blocks = _blocks_of(contigs, self.genomes, blocks_folder)
+            blocks = _blocks_of(contigs.inputs, self.genomes, blocks_folder)
             return concurrently(
                 spark,
                 lambda: checkpointed(compare_with_references(contigs.inputs, blocks, self.references)),

@@ -6,49 +6,75 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.operators.relational import lookup_side
-from strainlens.sources.stored import StoredTable, new_batch_id
+from strainlens.sources.stored import StoredTable, new_batch_id, store
+from strainlens.workspace import checkpointed
 
 
-def _finished(spark: SparkSession, folder: str, job: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/{job}_finished", "sample_id string")
+def _finished(spark: SparkSession, folder: str, job: str, key: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/{job}_finished", f"{key} string")
 
 
-def unfinished(rows: DataFrame, folder: str, job: str) -> DataFrame:
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, keys.columns, how).select(rows.columns)
+
+
+def unfinished(rows: DataFrame, folder: str, job: str, key: str = "sample_id") -> DataFrame:
     """The rows of the samples that a job has not yet finished in ``folder``."""
-    finished = _finished(rows.sparkSession, folder, job)
-    if not finished.folders():
-        return rows
-    return rows.join(lookup_side(finished.read()), "sample_id", "left_anti").select(rows.columns)
+    finished = _finished(rows.sparkSession, folder, job, key)
+    return _filtered(rows, lookup_side(finished.read()), "left_anti") if finished.folders() else rows
 
 
 class Batch:
-    """One run of a job on the unfinished samples of its ``inputs``.
+    """One run of a job on the unfinished samples of its ``inputs``, which the text column ``key`` tells apart.
 
     Each table is appended to, and the samples are recorded as finished last. If a run stops before that, the next
     keeps the rows that it stored and adds the rest, so no sample is lost or doubled.
+
+    With ``ready``, only the samples that have a row there can be finished. The rows of the others go to
+    ``<table>_provisional``, from where the next run that takes them up withdraws them.
     """
 
-    def __init__(self, inputs: DataFrame, folder: str, job: str) -> None:
-        self.inputs = unfinished(inputs, folder, job)
-        self._spark, self._folder, self._id = inputs.sparkSession, folder, new_batch_id()
-        self._finished, self._schemas = _finished(self._spark, folder, job), {}
+    def __init__(
+        self, inputs: DataFrame, folder: str, job: str, *, key: str = "sample_id", ready: DataFrame | None = None
+    ) -> None:
+        self.inputs = unfinished(inputs, folder, job, key)
+        self._spark, self._folder, self._key, self._id = inputs.sparkSession, folder, key, new_batch_id()
+        self._finished, self._schemas = _finished(self._spark, folder, job, key), {}
+        self.ready = None if ready is None else lookup_side(ready.select(key).distinct().join(self.samples, key))
 
     @cached_property
     def samples(self) -> DataFrame:
-        """The batch's distinct ``sample_id``."""
-        return lookup_side(self.inputs.select("sample_id").distinct())
+        """The batch's distinct keys."""
+        return lookup_side(self.inputs.select(self._key).distinct())
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append the batch's rows to the table ``name``, and return them as stored."""
-        table, ended = StoredTable(self._spark, f"{self._folder}/{name}"), set(map(basename, self._finished.folders()))
-        stopped = [folder for folder in table.folders() if basename(folder) not in ended]
-        reader, self._schemas[name] = self._spark.read.schema(rows.schema), rows.schema
-        if stopped:
-            rows = rows.join(reader.parquet(*stopped).select("sample_id").distinct(), "sample_id", "left_anti")
-        stored = reader.parquet(*stopped, table.append(rows, self._id))
-        return stored.join(self.samples, "sample_id", "left_semi").select(stored.columns) if stopped else stored
+        """Add the batch's rows to the table ``name``, and return them as stored."""
+        self._schemas[name] = rows.schema
+        if self.ready is None:
+            return self._append(name, rows)
+        rows, provisional = checkpointed(rows), self._provisional(name)
+        waiting = _filtered(rows, self.ready, "left_anti")
+        store(_filtered(provisional.read(), self.samples, "left_anti").union(waiting), provisional.location)
+        return self._append(name, _filtered(rows, self.ready, "left_semi")).union(waiting)
+
+    def table(self, name: str) -> DataFrame:
+        """The whole table ``name``, with its provisional rows."""
+        final = StoredTable(self._spark, f"{self._folder}/{name}", self._schemas[name]).read()
+        return final if self.ready is None else final.union(self._provisional(name).read())
 
     def finish(self, name: str) -> DataFrame:
         """Record the batch's samples as finished, and return the whole table ``name``."""
-        self._finished.append(self.samples, self._id)
-        return StoredTable(self._spark, f"{self._folder}/{name}", self._schemas[name]).read()
+        self._finished.append(self.samples if self.ready is None else self.ready, self._id)
+        return self.table(name)
+
+    def _provisional(self, name: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/{name}_provisional", self._schemas[name])
+
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        table, ended = StoredTable(self._spark, f"{self._folder}/{name}"), set(map(basename, self._finished.folders()))
+        stopped = [folder for folder in table.folders() if basename(folder) not in ended]
+        reader = self._spark.read.schema(rows.schema)
+        if not stopped:
+            return reader.parquet(table.append(rows, self._id))
+        missing = _filtered(rows, reader.parquet(*stopped).select(self._key).distinct(), "left_anti")
+        return _filtered(reader.parquet(*stopped, table.append(missing, self._id)), self.samples, "left_semi")

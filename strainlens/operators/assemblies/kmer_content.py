@@ -1,9 +1,20 @@
 """Comparing assemblies with reference genomes by their k-mers, without aligning them."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainlens.functions.batches import with_columns
+from strainlens.functions.letters import Letters, in_slices
 from strainlens.functions.numbers import percent
+from strainlens.functions.packing import Kmers
+from strainlens.functions.spectra import Spectrum
 from strainlens.operators.assemblies.contiguity import IS_COUNTED
+from strainlens.operators.lanes import Step, map_with_tables
+from strainlens.operators.reads.spectrum import occurrence_spectrum
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.operators.sequences import kmers
 from strainlens.workspace import checkpointed
@@ -67,3 +78,20 @@ def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21) -> D
         "min(struct(-containment, assembly)).assembly AS assembly",
         "max(containment) AS containment",
     )
+
+
+def with_depth(contigs: DataFrame, reads: DataFrame, k: int = 33) -> DataFrame:
+    """Add to saved contigs their ``depth``: how often, on average, their k-mers occur in their sample's reads."""
+
+    def measure(spectrum: Spectrum, some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices([some], "bases"):
+            letters = Letters.of(batch["bases"])
+            found, counts = Kmers.of(letters, k), np.zeros(len(letters.data), np.int64)
+            counts[found.starts] = spectrum.counts_of(found.hashed().to_numpy().view(np.uint64))
+            yield with_columns(batch, depth=letters.row_sums(counts) / np.maximum(letters.lengths - k + 1, 1))
+
+    def start(shards: pa.RecordBatch) -> Step:
+        return partial(measure, Spectrum.of(shards))
+
+    schema = f"{contigs.schema.toNullable().toDDL()}, depth double"
+    return map_with_tables(contigs, occurrence_spectrum(reads, k), "sample_id", start, schema)

@@ -9,88 +9,117 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions import banded
 from strainlens.functions.batches import with_columns
-from strainlens.functions.dna import normalised, one_byte_letters, reverse_complement
-from strainlens.functions.letters import OTHER, Letters, in_slices
+from strainlens.functions.dna import normalised, reverse_complement
+from strainlens.functions.gene_seeds import GeneSeeds
+from strainlens.functions.letters import Letters
 from strainlens.functions.numbers import percent
+from strainlens.functions.proteins import both_strands
+from strainlens.operators.assemblies.catalogue import search_catalogue
 from strainlens.operators.assemblies.contiguity import distinct_contigs
+from strainlens.operators.lanes import Step
 from strainlens.operators.quality.completeness import MARKER_CLASSES, MEMBERS
-from strainlens.operators.relational import derive, lookup_side, summarise
-from strainlens.operators.sequences import Stretches, tiles
+from strainlens.operators.relational import derive, lookup_side, summarise, union_all
+from strainlens.operators.sequences import Stretches
 from strainlens.workspace import checkpointed, spread_by
 
-# A gene is aligned wherever a contig shares one word of this length with it, and so many letters of either flank.
-WORD, FLANK, FLANK_MATCHES = 8, 32, 19
+# A copy has this share of a gene aligned, in bases or in codons, and in bases at most this share of edits in all.
+COMPLETE_SHARE, MOST_EDITS = 0.8, 0.3
 
-# The share of a gene that must be aligned for a complete copy, and for a fragment, and how alike it must be.
-COMPLETE_SHARE, FRAGMENT_SHARE, LOWEST_IDENTITY = 0.8, 0.25, 0.75
+# A fragment has the complete share of this many consecutive letters. Aligned bases must be this alike to count.
+FRAGMENT_LETTERS, LOWEST_IDENTITY = 90, 0.75
 
 # Words whose diagonals differ by no more than this belong to the same copy of a gene.
 LONGEST_DRIFT = 50
 
 # The customary scores for related, rather than equal, nucleotide sequences.
 _SCORING = banded.Scoring(match=2, mismatch=3, gap=5, gap_letter=2)
-_SLACK, _TILE = 16, 4096
+_SLACK = 16
 _PLACE = ["contig_id", "sample_id", "marker", "is_reverse", "place"]
 
 # Unrelated genomes hold short stretches of 75% identity, but hardly one with this score or with two long exact runs.
 _IS_BEYOND_CHANCE = "(score >= 50 OR path RLIKE '={12}[^ID]*={12}')"
 
 
-def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per assembly: how many marker genes it has complete (once or more often), in fragments, or not at all.
+def marker_statuses(contigs: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per assembly and gene: its ``copies``, and its ``status``, single_copy, multi_copy, fragmented or missing.
 
-    ``markers`` has a row for every known variant of a gene, with the gene's name ``marker`` and ``bases``.
+    ``markers`` has a row for every known variant of a gene, with the gene's name ``marker`` and ``bases``. Genes are
+    compared both in their bases and in what those code for, so synonymous changes hide none.
     """
-    genes = summarise(
-        _gene_copies(distinct_contigs(contigs), markers).where(f"share >= {FRAGMENT_SHARE}"),
-        ["sample_id", "marker"],
-        f"count_if(share >= {COMPLETE_SHARE}) AS copies",
-    )
-    found = summarise(
-        genes,
+    places = _gene_copies(distinct_contigs(contigs), markers).where("is_copy OR is_fragment")
+    genes = summarise(places, ["sample_id", "marker"], "count_if(is_copy) AS copies")
+    names = markers.selectExpr("collect_set(marker)").scalar()
+    wanted = contigs.select("sample_id").distinct().withColumn("names", names)
+    status = """CASE WHEN copies > 1 THEN 'multi_copy' WHEN copies = 1 THEN 'single_copy'
+                     WHEN copies = 0 THEN 'fragmented' ELSE 'missing' END AS status"""
+    judged = wanted.selectExpr("sample_id", "explode(names) AS marker").join(genes, ["sample_id", "marker"], "left")
+    return judged.selectExpr("sample_id", "marker", status, "coalesce(copies, 0) AS copies")
+
+
+def completeness_of(samples: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per sample: how many of the ``n_markers`` genes have each status, and are complete, and what percentage."""
+    conditions = {name: f"status = '{name}'" for name in MARKER_CLASSES} | {"complete": "copies > 0"}
+    counts = summarise(
+        samples.join(statuses, "sample_id", "left"),
         ["sample_id"],
-        "count_if(copies > 0) AS complete_count",
-        "count_if(copies = 1) AS single_copy_count",
-        "count_if(copies > 1) AS multi_copy_count",
-        "count_if(copies = 0) AS fragmented_count",
+        "count(marker) AS n_markers",
+        *(f"count_if({condition}) AS {name}_count" for name, condition in conditions.items()),
     )
-    samples = contigs.select("sample_id").distinct().join(found, "sample_id", "left").fillna(0)
-    samples = samples.withColumn("markers", markers.selectExpr("count(DISTINCT marker)").scalar())
-    counts = derive(samples, missing_count="markers - complete_count - fragmented_count")
-    shares = derive(
-        counts, **{f"{name}_pct": f"round({percent(f'{name}_count', 'markers')}, 1)" for name in MARKER_CLASSES}
-    )
-    return shares.selectExpr("sample_id", "markers", *MEMBERS)
+    shares = derive(counts, **{f"{name}_pct": percent(f"{name}_count", "n_markers") for name in MARKER_CLASSES})
+    return shares.selectExpr("sample_id", "n_markers", *MEMBERS)
+
+
+def marker_completeness(contigs: DataFrame, markers: DataFrame) -> DataFrame:
+    """``completeness_of`` the ``marker_statuses`` of all assemblies."""
+    return completeness_of(contigs.select("sample_id").distinct(), marker_statuses(contigs, markers))
 
 
 def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
-    """One row per place where a gene is seeded, with the greatest ``share`` of any variant that aligns there.
+    """One row per place where a gene is seeded, with whether it ``is_copy`` or ``is_fragment`` of any variant.
 
-    The variant with the most shared words is tried first, and the others only where that is not complete.
+    Equal codons settle most places. At the rest, the variant with the most seeds is aligned first, and the others
+    only where that is no copy.
     """
     contigs = contigs.selectExpr("sample_id", "contig_id", f"{normalised('bases')} AS bases")
     variants = markers.where("bases != ''").selectExpr("marker", f"{normalised('bases')} AS bases").distinct()
     variants = lookup_side(derive(variants, variant="xxhash64(marker, bases)", size="length(bases)"))
     seeded = checkpointed(_seeded_places(contigs, variants))
-    likeliest = checkpointed(_aligned_shares(seeded.where("turn = 1"), contigs, variants))
-    doubtful = seeded.where("turn > 1").join(likeliest.where(f"share < {COMPLETE_SHARE}"), _PLACE, "left_semi")
-    tried = likeliest.union(_aligned_shares(spread_by(doubtful, "contig_id", "variant"), contigs, variants))
-    return summarise(tried, _PLACE, "max(share) AS share")
+    unsettled = seeded.where("NOT is_copy")
+    likeliest = checkpointed(_aligned(unsettled.where("turn = 1"), contigs, variants))
+    doubtful = unsettled.where("turn > 1").join(likeliest.where("NOT is_copy"), _PLACE, "left_semi")
+    others = _aligned(spread_by(doubtful, "contig_id", "variant"), contigs, variants)
+    verdicts = union_all([seeded.select(likeliest.columns), likeliest, others])
+    return summarise(verdicts, _PLACE, "bool_or(is_copy) AS is_copy", "bool_or(is_fragment) AS is_fragment")
+
+
+def seeded_diagonals(contigs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each ``diagonal`` at which seeds put the start of a variant on either strand, with its equal ``codons``."""
+
+    def start(page: pa.RecordBatch) -> Step:
+        return partial(_diagonals, GeneSeeds(Letters.of(page["bases"])), page.select(["marker", "variant", "size"]))
+
+    found = "marker string, variant bigint, size int, is_reverse boolean, diagonal bigint, words bigint"
+    schema = f"sample_id string, contig_id bigint, {found}, codons array<bigint>"
+    return search_catalogue(contigs.select("sample_id", "contig_id", "bases"), variants, start, schema)
+
+
+def _diagonals(seeds: GeneSeeds, variants: pa.RecordBatch, contigs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    strands = both_strands(Letters.of(contigs["bases"]))
+    rows, numbers, origins, words, codons = seeds.diagonals(strands)
+    genes, is_reverse = variants.take(numbers), rows >= len(contigs)
+    yield with_columns(
+        contigs.drop_columns("bases").take(np.minimum(rows, 2 * len(contigs) - 1 - rows)),
+        **{name: genes[name] for name in genes.column_names},
+        is_reverse=is_reverse,
+        diagonal=np.where(is_reverse, strands.lengths[rows] - origins - genes["size"].to_numpy(), origins),
+        words=words,
+        codons=pa.ListArray.from_arrays(codons.offsets.astype(np.int32), codons.data),
+    )
 
 
 def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
-    """Per place and variant: from ``low`` to ``high``, where on the contig the variant could begin."""
-    both = f"stack(2, false, bases, true, {reverse_complement('bases')}) AS (is_reverse, bases)"
-    strands = variants.selectExpr("marker", "variant", "size", both)
-    words = _flanked_words(strands).withColumnsRenamed({name: f"gene_{name}" for name in ("start", "before", "after")})
-    differing, low_bits = (f"({side} ^ gene_{side})" for side in ("before", "after")), int("01" * FLANK, 2)
-    mismatches = ", ".join(f"bit_count(({bits} | shiftright({bits}, 1)) & {low_bits})" for bits in differing)
-    hits = _flanked_words(contigs).join(lookup_side(words), "word")
-    diagonals = summarise(
-        hits.where(f"least({mismatches}) <= {FLANK - FLANK_MATCHES}"),
-        [*_PLACE[:-1], "variant", "size", "start - gene_start AS diagonal"],
-        "count(*) AS words",
-    )
+    """Per place and variant: from ``low`` to ``high``, where it could begin, and what the place's codons show."""
+    diagonals = seeded_diagonals(contigs, variants)
     by_diagonal = f"OVER (PARTITION BY {', '.join(_PLACE[:-1])} ORDER BY diagonal, variant)"
     is_new = f"diagonal - lag(diagonal) {by_diagonal} > {LONGEST_DRIFT}"
     jumps = derive(spread_by(diagonals, "contig_id"), is_new=is_new)
@@ -100,41 +129,20 @@ def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
         f"min(diagonal) - {_SLACK} AS low",
         f"max(diagonal) + {_SLACK} AS high",
         "sum(words) AS words",
+        "sort_array(array_distinct(flatten(collect_list(codons)))) AS codons",
     )
-    return derive(places, turn=f"row_number() OVER (PARTITION BY {', '.join(_PLACE)} ORDER BY words DESC, variant)")
-
-
-def _flanked_words(sequences: DataFrame) -> DataFrame:
-    """Each ``word`` of known bases with its ``start`` and the flanks ``before`` and ``after`` it, at two bits a letter.
-
-    In a flank, unknown letters and places off the sequence read as A.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "bases"):
-            letters = Letters.of(batch["bases"])
-            codes, places = letters.codes(), letters.positions().astype(np.int64)
-            packed, unknown = (codes & 3).astype(np.int64), np.append(0, np.cumsum(codes == OTHER))
-            for span in (1 << step for step in range(FLANK.bit_length() - 1)):
-                packed[:-span] = packed[:-span] << 2 * span | packed[span:]
-            at = np.flatnonzero(places + 2 * FLANK + WORD <= letters.per_letter(letters.lengths))
-            at = at[unknown[at + FLANK] == unknown[at + FLANK + WORD]]
-            fields = [packed[at + FLANK] >> 2 * (FLANK - WORD), places[at], packed[at], packed[at + FLANK + WORD]]
-            found = pa.StructArray.from_arrays(fields, ["word", "start", "before", "after"])
-            lists = pa.ListArray.from_arrays(np.searchsorted(at, letters.offsets).astype(np.int32), found)
-            yield with_columns(batch.drop_columns("bases"), found=lists)
-
-    padding = f"repeat('N', {FLANK})"
-    padded = derive(sequences, bases=f"{padding} || {one_byte_letters('bases')} || {padding}")
-    pieces = tiles(padded, _TILE, 2 * FLANK + WORD - 1)
-    added = "found array<struct<word: bigint, start: bigint, before: bigint, after: bigint>>"
-    listed = pieces.mapInArrow(cut, f"{pieces.drop('bases').schema.toNullable().toDDL()}, {added}")
-    rows = listed.selectExpr("* EXCEPT (found)", "inline(found)")
-    return rows.selectExpr("* EXCEPT (tile, start)", f"start + tile * {_TILE}L AS start")
-
-
-def _aligned_shares(places: DataFrame, contigs: DataFrame, variants: DataFrame) -> DataFrame:
-    """The share of each variant's letters that pair with known bases in its best local alignment; 0 if too unlike."""
+    window, of_place = FRAGMENT_LETTERS // 3, f"PARTITION BY {', '.join(_PLACE)}"
+    spans = f"transform(codons, (codon, n) -> get(codons, n + {round(COMPLETE_SHARE * window) - 1}) - codon)"
+    return derive(
+        places,
+        turn=f"row_number() OVER ({of_place} ORDER BY words DESC, variant)",
+        is_copy=f"bool_or(size(codons) >= {COMPLETE_SHARE} * (size DIV 3)) OVER ({of_place})",
+        is_fragment=f"(array_min({spans}) < {window}) IS TRUE",
+    ).drop("codons")
+
+
+def _aligned(places: DataFrame, contigs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Whether the best local alignment of each variant's bases shows a copy, or a fragment."""
     windows = Stretches(places, "high - low + size")
     windows.fetch("window", contigs, ["contig_id"], "low", "high - low + size")
     query, free = f"if(is_reverse, {reverse_complement('bases')}, bases) AS query", banded.FREE
@@ -147,5 +155,10 @@ def _aligned_shares(places: DataFrame, contigs: DataFrame, variants: DataFrame)
         matches="length(translate(path, 'X?ID', ''))",
         paired="length(translate(path, '?ID', ''))",
     )
-    is_copy = f"matches >= {LOWEST_IDENTITY} * paired AND {_IS_BEYOND_CHANCE}"
-    return counted.selectExpr(*_PLACE, f"if({is_copy}, paired / size, 0) AS share")
+    is_alike = f"matches >= {LOWEST_IDENTITY} * paired AND {_IS_BEYOND_CHANCE}"
+    edits = "size - matches + length(translate(path, '=X?I', ''))"
+    return counted.selectExpr(
+        *_PLACE,
+        f"{is_alike} AND paired >= {COMPLETE_SHARE} * size AND {edits} <= {MOST_EDITS} * size AS is_copy",
+        f"{is_alike} AND matches >= {COMPLETE_SHARE} * {FRAGMENT_LETTERS} AS is_fragment",
+    )

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strainlens.jobs import assembly as job
+from strainlens.jobs.finishing import scaffold_by_mates
+from strainlens.jobs.proteins import find_marker_proteins
 from strainlens.operators.assemblies import contiguity, kmer_content
 from strainlens.operators.relational import union_all
 from strainlens.plans import inputs
@@ -82,10 +84,29 @@ def r2_reads_to_assembly_qc_job(spark: SparkSession, tables_dir: str) -> DataFra
     return job.reads_to_assembly_qc(pairs, assemblies, genomes, folder, second_mate_only=True)
 
 
+def isolate_assembly_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of the pure cultures' assemblies, made from their corrected, paired reads and then checked."""
+    pairs, genomes = load_spread(spark, tables_dir, "isolate_reads"), load_spread(spark, tables_dir, "genomes")
+    assemblies = inputs.sample_assemblies(spark, tables_dir)
+    return job.reads_to_assembly_qc(pairs, assemblies, genomes, scratch_folder(spark, "assembly"))
+
+
 def marker_gene_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many genes of ``marker_genes`` each assembly has complete, duplicated, in fragments or not at all."""
-    contigs, markers = load_spread(spark, tables_dir, "contigs"), load_table(spark, tables_dir, "marker_genes")
-    return job.report_completeness(contigs, markers, scratch_folder(spark, "markers"))
+    markers = load_table(spark, tables_dir, "marker_genes")
+    return _for_both_sources(spark, tables_dir, lambda contigs, out: job.report_completeness(contigs, markers, out))
+
+
+def marker_protein_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the protein profile of each marker gene fits a contig, in any reading frame, and the protein there."""
+    markers = load_table(spark, tables_dir, "marker_genes")
+    return _for_both_sources(spark, tables_dir, lambda contigs, out: find_marker_proteins(contigs, markers, out))
+
+
+def mate_link_scaffolding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chain, place, strand and distance that its sample's read pairs give every contig, without a reference."""
+    pairs = inputs.all_read_pairs(spark, tables_dir)
+    return _for_both_sources(spark, tables_dir, lambda contigs, out: scaffold_by_mates(contigs, pairs, out))
 
 
 def contig_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality, complexity, classification and placement of ``read_pairs``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +10,17 @@ from strainlens.functions import sam
 from strainlens.functions.dna import unpacked
 from strainlens.functions.shelves import K
 from strainlens.jobs import screening
-from strainlens.jobs.alignment import align_reads, reads_to_variants
+from strainlens.jobs.alignment import align_reads, call_structural_variants, reads_to_variants
 from strainlens.jobs.classification_qc import LOAD_COLUMNS
+from strainlens.jobs.correction import correct_reads
 from strainlens.operators.assemblies.debruijn import WORD_LENGTHS
 from strainlens.operators.reads import classification, complexity, quality, taxonomy
+from strainlens.operators.reads.correction import corrected_mates
 from strainlens.operators.reads.mapping import SHORTEST_READ
+from strainlens.operators.relational import union_all
 from strainlens.plans import inputs
 from strainlens.sources.tables import load_spread, load_table
-from strainlens.workspace import scratch_folder
+from strainlens.workspace import concurrently, scratch_folder
 
 _EVIDENCE = ("taxon_minimizers", "est_taxon_minimizers")
 
@@ -117,3 +121,22 @@ def reads_to_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     assemblies, genomes = inputs.sample_assemblies(spark, tables_dir), load_spread(spark, tables_dir, "genomes")
     pairs = inputs.all_read_pairs(spark, tables_dir)
     return reads_to_variants(pairs, assemblies, genomes, scratch_folder(spark, "variants"))
+
+
+def read_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mate of both read tables as corrected by the k-mers of its sample there, with its number of changes."""
+
+    def correct(source: str) -> DataFrame:
+        corrected = correct_reads(load_spread(spark, tables_dir, source), scratch_folder(spark, source))
+        return corrected_mates(corrected).selectExpr(f"'{source}' AS source", "*")
+
+    return union_all(concurrently(spark, partial(correct, "read_pairs"), partial(correct, "isolate_reads")))
+
+
+def structural_variant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's inversions, deletions and insertions of 50 letters or more, with the inserted letters."""
+    references = inputs.sample_assemblies(spark, tables_dir), load_table(spark, tables_dir, "genomes")
+    pairs, folder = inputs.all_read_pairs(spark, tables_dir), scratch_folder(spark, "structural-variants")
+    return call_structural_variants(pairs, *references, folder).selectExpr(
+        "sample_id", "contig", "pos", "kind", "length", "if(kind = 'INS', substr(alt, 2), NULL) AS inserted"
+    )

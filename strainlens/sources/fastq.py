@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from strainlens.conventions import FIRST_MATE_ENDINGS
 from strainlens.operators.catalog.manifests import read_manifest
 from strainlens.operators.catalog.selection import ALL_SAMPLES, SampleFilter
+from strainlens.operators.reads.quality import mates
+from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.sources.filesystem import TaskFileSystems
+from strainlens.sources.named_files import write_named_files
 from strainlens.sources.storage import FileSystemStorage, require_files
 from strainlens.workspace import staged, task_count
 
@@ -50,6 +53,23 @@ def read_fastq_pairs(manifest: DataFrame) -> DataFrame:
     return staged(pairs)
 
 
+def write_fastq_pairs(read_pairs: DataFrame, folder: str, pairs_per_file: int = 1_000_000) -> int:
+    """Write ``<sample>_part<n>_1.fq.gz`` and ``_2``, in as many parts as a sample needs; returns how many files.
+
+    Both files list a part's pairs in the same order, so an absent mate is an empty record. Qualities that do not fit
+    their bases are written as the lowest.
+    """
+    parts = lookup_side(summarise(read_pairs, ["sample_id"], f"ceil(count(*) / {pairs_per_file:d}) AS parts"))
+    dealt = derive(read_pairs.join(parts, "sample_id"), part="1 + pmod(xxhash64(read_name, bases1, bases2), parts)")
+    quals = "if(length(quals) = length(bases), quals, repeat('!', length(bases)))"
+    records = mates(dealt).fillna("", ["bases"]).selectExpr(
+        "concat(sample_id, '_part', part, '_', mate, '.fq.gz') AS file_name",
+        "pair_id",
+        rf"concat('@', read_name, '/', mate, '\n', bases, '\n+\n', {quals}) AS text",
+    )
+    return write_named_files(records, folder, "pair_id")
+
+
 def _read_file_pairs(systems: TaskFileSystems, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nothing = pa.RecordBatch.from_pylist([], _MATE)
     for files in (row for batch in batches for row in batch.to_pylist()):

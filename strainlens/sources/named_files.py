@@ -26,6 +26,7 @@ def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
     whole, so a lost task or a repeated run leaves no half-written or doubled file. One task writes a
     file, so callers keep its size bounded: by the taxonomy, by a genome, or by splitting it into parts.
 
+    A file whose name ends in ``.gz`` is compressed.
     Names are never changed, since they carry the sample's id. Those that no file can have, for a slash or their
     length, are listed in the table ``_rejects`` of the folder instead.
     """
@@ -41,7 +42,7 @@ def write_named_files(lines: DataFrame, folder: str, *order: str) -> int:
             outcomes.append(is_possible)
             if is_possible:
                 unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
-                with system.open_output_stream(unfinished, compression=None) as stream:
+                with system.open_output_stream(unfinished, "gzip" if name.endswith(".gz") else None) as stream:
                     stream.writelines(content for _, _, content in contents)
                 system.move(unfinished, f"{root}/{name}")
         yield pa.record_batch({"written": pa.array(outcomes, pa.bool_())})

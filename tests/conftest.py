@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from strainlens.operators.lanes import LANE_SETTING
 from strainlens.operators.relational import BROADCAST_SETTING
 from strainlens.session import build_session
 from strainlens.sources.storage import FileSystemStorage
@@ -55,6 +56,14 @@ def cluster_plans(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def narrow_lanes(spark):
+    """Spread even a small sample over many lanes and shards."""
+    spark.conf.set(LANE_SETTING, "5000")
+    yield
+    spark.conf.unset(LANE_SETTING)
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """A context in which a job must die just before it writes to a table whose path holds all given parts."""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strainlens import schemas
+
 _COMPLEMENT = str.maketrans("ACGTacgt", "TGCAtgca")
 
 
@@ -130,6 +132,22 @@ def tiling_mates(genome: str, step: int, fragment: int = 250, length: int = 100)
     return [(genome[at : at + length], other_strand(genome[at + fragment - length : at + fragment])) for at in starts]
 
 
+def sampled_mates(rng: random.Random, genome: str, depth: int) -> list[tuple[str, str]]:
+    """Flawless pairs from random fragments of either strand."""
+    fragments = []
+    for strand in rng.choices([genome, other_strand(genome)], k=depth * len(genome) // 200):
+        start = rng.randrange(-150, len(genome) - 100)
+        fragments.append(strand[max(start, 0) : start + rng.randint(250, 350)])
+    return [(fragment[:100], other_strand(fragment)[:100]) for fragment in fragments]
+
+
+def with_errors(rng: random.Random, pairs: list[tuple[str, str]], rate: float) -> list[tuple[str, str]]:
+    def misread(read: str) -> str:
+        return "".join(rng.choice("ACGT".replace(base, "")) if rng.random() < rate else base for base in read)
+
+    return [(misread(first), misread(second)) for first, second in pairs]
+
+
 def read_pair_rows(samples: dict[str, list[tuple[str | None, str | None]]], first_id: int = 0) -> list[tuple]:
     pairs = [(sample, *mates) for sample, all_mates in samples.items() for mates in all_mates]
     return [
@@ -138,6 +156,25 @@ def read_pair_rows(samples: dict[str, list[tuple[str | None, str | None]]], firs
     ]
 
 
+def canonical(bases):
+    return min(bases, other_strand(bases))
+
+
+def read_pairs(**samples):
+    return frame(schemas.READ_PAIRS, read_pair_rows(samples))
+
+
+def contigs(**samples):
+    pieces = [(sample, bases) for sample, sequences in samples.items() for bases in sequences]
+    return frame(schemas.CONTIGS, [(number, sample, "piece", bases) for number, (sample, bases) in enumerate(pieces)])
+
+
+def one_reference(bases, *samples):
+    labelled = [(sample, "A1", "Aa_bb") for sample in samples]
+    assemblies = frame("sample_id string, assembly string, reported_species string", labelled)
+    return assemblies, frame(schemas.GENOMES, [("main", "myco", 1, "A1", bases)])
+
+
 def fastq_files(sample: str, mates: list[tuple[str, str]]) -> dict[str, bytes]:
     return {
         f"{sample}_{mate}.fq.gz": gzip.compress(

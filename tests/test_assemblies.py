@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -13,32 +14,30 @@ from strainlens.operators.assemblies.markers import marker_completeness
 from strainlens.operators.assemblies.polishing import polish
 from strainlens.operators.quality import assembly, completeness
 from strainlens.operators.reads.quality import mates
+from strainlens.plans import inputs
+from strainlens.plans.assemblies.queries import contig_alignment
 from strainlens.sources.fasta import read_assemblies
 from strainlens.sources.stored import StoredTable
-from tests.support import dna, frame, in_order, keyed, other_strand, read_pair_rows, substituted, tiling_mates, tuples
+from tests import definitions
+from tests.support import (
+    canonical,
+    contigs,
+    dna,
+    frame,
+    in_order,
+    keyed,
+    one_reference,
+    other_strand,
+    read_pairs,
+    records,
+    substituted,
+    tiling_mates,
+    tuples,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def canonical(bases):
-    return min(bases, other_strand(bases))
-
-
-def read_pairs(**samples):
-    return frame(schemas.READ_PAIRS, read_pair_rows(samples))
-
-
-def contigs(**samples):
-    pieces = [(sample, bases) for sample, sequences in samples.items() for bases in sequences]
-    return frame(schemas.CONTIGS, [(number, sample, "piece", bases) for number, (sample, bases) in enumerate(pieces)])
-
-
-def one_reference(bases, *samples):
-    labelled = [(sample, "A1", "Aa_bb") for sample in samples]
-    assemblies = frame("sample_id string, assembly string, reported_species string", labelled)
-    return assemblies, frame(schemas.GENOMES, [("main", "myco", 1, "A1", bases)])
-
-
 def test_genomes_are_rebuilt_through_errors_and_repeats(spark, tmp_path):
     rng = random.Random(1)
     repeat, plain = dna(rng, 45), dna(rng, 900)
@@ -122,6 +121,55 @@ def test_every_copy_of_a_repeat_is_aligned_and_scaffolded(spark, tmp_path):
     assert re.fullmatch(r"\d+M30D\d+M12I600M", block.cigar)
 
 
+def block_scores(blocks, contig_texts: dict, reference_texts: dict) -> Counter:
+    scores = Counter()
+    for block in records(blocks):
+        ours = contig_texts[block["contig_id"]][block["contig_start"] - 1 : block["contig_end"]].upper()
+        ours = iter(other_strand(ours) if block["is_reverse"] else ours)
+        theirs, score = iter(reference_texts[block["ref_contig"]][block["ref_start"] - 1 :].upper()), -64
+        for size, step in re.findall(r"(\d+)(.)", block["cigar"]):
+            pairs = [(step != "D" and next(ours), step != "I" and next(theirs)) for _ in range(int(size))]
+            score += sum(1 if a == b != "N" else -4 for a, b in pairs) if step == "M" else -6 - int(size)
+        scores[block["contig_id"]] += score
+    return scores
+
+
+def test_short_inversions_and_moved_stretches_reach_the_best_score(tmp_path):
+    genome, pieces = dna(random.Random(12), 4000), []
+    for size in (65, 70, 85, 95, 105, 115, 125, 150, 220, 300):
+        before, inner, after = genome[size : size + 400], genome[size + 400 :][:size], genome[2 * size + 400 :][:400]
+        moved = genome[3000 : 3000 + size]
+        pieces += [before + middle + after for middle in (other_strand(inner), moved, inner + moved, moved[9:])]
+    blocks = job.align_assemblies(contigs(R_1=pieces), *one_reference(genome, "R_1"), str(tmp_path))
+    scores = block_scores(blocks, dict(enumerate(pieces)), {"main": genome})
+    assert max(definitions.best_block_score(piece, [genome]) - scores[n] for n, piece in enumerate(pieces)) <= 10
+
+
+def test_the_drafts_of_the_tables_reach_the_best_score(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    assemblies = dict(tuples(inputs.sample_assemblies(spark, str(folder)), "sample_id", "assembly"))
+    drafts, genomes = (definitions.table(folder, name) for name in ("draft_contigs", "genomes"))
+    texts = ({row[key]: row["bases"] for row in rows} for key, rows in (("contig_id", drafts), ("contig", genomes)))
+    scores, reached = block_scores(contig_alignment(spark, str(folder)).where("source = 'draft_contigs'"), *texts), []
+    references = definitions.references(folder, assemblies)
+    for row in definitions.distinct_records(drafts):
+        sequences = references[row["sample_id"]].values()
+        if sequences and 500 <= len(row["bases"]) <= 2500:
+            if (best := definitions.best_block_score(row["bases"], sequences)) > 0.6 * len(row["bases"]):
+                reached.append(scores[row["contig_id"]] >= 0.99 * best - 20)
+    assert len(reached) > 5 and all(reached)
+
+
+def test_a_polished_assembly_is_aligned_anew_in_the_same_folder(spark, tmp_path):
+    genome, folder = dna(random.Random(13), 1500), str(tmp_path)
+    drafts, references = contigs(R_1=[substituted(genome, 400, 700, 1000)]), one_reference(genome, "R_1")
+    compared = job.report_assembly_metrics(drafts, *references, folder)
+    assert tuples(job.polish_assemblies(drafts, read_pairs(), folder), "corrections") == [(0,)]
+    reads = read_pairs(R_1=tiling_mates(genome, 7))
+    checked = job.check_with_reads(job.polish_assemblies(drafts, reads, folder), reads, *references, folder)
+    assert [set(tuples(rows, "n_mismatches_per_100_kbp")) for rows in (compared, checked)] == [{(200,)}, {(0,)}]
+
+
 def test_reads_tell_structural_variations_from_misassemblies(spark, tmp_path):
     reference = dna(random.Random(10), 5000)
     strain = reference[:1000] + other_strand(reference[1000:1800]) + reference[1800:]
@@ -248,7 +296,7 @@ def test_marker_genes_are_counted_as_single_multiple_fragmented_or_missing(stora
         ("R_2", 0.0, 0, 0, 0, 0, 5),
     ]
     loaded = completeness.first_reports(read_report_folder(storage, f"{tmp_path}/markers_reports", completeness.KIND))
-    assert tuples(loaded) == in_order(tuples(counted.drop("markers")))
+    assert tuples(loaded) == in_order(tuples(counted.drop("n_markers")))
 
 
 def test_diverged_marker_genes_are_found_without_long_exact_words():
@@ -259,7 +307,7 @@ def test_diverged_marker_genes_are_found_without_long_exact_words():
     assemblies = contigs(
         R_1=[dna(rng, 4000) + diverged + dna(rng, 300)],
         R_2=[other_strand(diverged)],
-        R_3=[substituted(genes[0][:60], *range(9, 55, 10))],
+        R_3=[substituted(genes[0][:90], *range(9, 85, 10)), genes[1][:60]],
         R_4=[dna(rng, 200_000)],
     )
     markers = frame("marker string, bases string", [(f"gene{number}", bases) for number, bases in enumerate(genes)])

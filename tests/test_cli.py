@@ -41,7 +41,8 @@ def run(spark, tmp_path, monkeypatch):
     def running(command, table, *columns):
         name, *words = command.split()
         main([name, *(f"{tmp_path}/{word[1:]}" if word.startswith("@") else word for word in words)])
-        return tuples(StoredTable(spark, f"{tmp_path}/{table}").read(), *columns)
+        stored = StoredTable(spark, f"{tmp_path}/{table}")
+        return tuples(stored.read() if stored.folders() else spark.read.parquet(stored.location), *columns)
 
     return running
 
@@ -85,6 +86,19 @@ def test_assembly_commands(run):
     assert run("completeness-qc e/markers_reports @f", "f/completeness", "complete_pct") == [(100.0,)]
 
 
+def test_correction_and_finishing_commands(run, tmp_path):
+    genome = dna(random.Random(1), 1200)
+    gapped = f">one\n{genome[:400]}NN{genome[450:700]}\n>two\n{genome[720:]}\n"
+    write_files(tmp_path / "fasta", {"R_1.fasta": gapped, "R_1_r2.fasta": gapped})
+    assert run("correct-reads fq/R @a", "a/correction_summary", "mates", "changed_mates") == [(192, 0)]
+    assert run("link-contigs @fasta a/corrected_fastq @b", "b/chains", "place", "gap_before") == [(1, None), (2, 20)]
+    assert run("close-gaps @fasta fq/R @c", "c/assembly_r2_gaps", "fill") == [(genome[400:450],)]
+    assert run("find-proteins @fasta @genes.fna @d", "d/protein_hits", "contig_start", "contig_end") == [(101, 400)]
+    assert run("polish @c/closed_fasta fq/R @e --second-mate-only", "e/r2/corrections", "pos") == [(601,)]
+    assert [path.name for path in (tmp_path / "e/r2/polished_fasta").iterdir()] == ["R_1_r2.fasta"]
+    assert run(f"structural-variants fq/R @f --genomes @genomes.parquet {LISTS}", "f/structural_variants") == []
+
+
 def test_assembly_qc_from_raw_reads(run):
     command = f"reads-to-assembly-qc fq/R @a --genomes @genomes.parquet {LISTS}"
     figures = ("reference_properly_paired_pct", "genome_fraction_pct", "n_mismatches_per_100_kbp")
