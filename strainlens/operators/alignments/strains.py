@@ -3,10 +3,11 @@
 The result is exact, yet pairs of samples never become rows, even if one strain is most of the data:
 
 1. Samples that differ only in substitutions nobody else has are one genotype.
-2. Genotypes are ordered so that alike ones are neighbours, and packed into blocks of fixed size.
-3. Two blocks are compared only if they share one of their members' rarest substitutions, which any
+2. Genotypes are ordered so that alike ones are neighbours, and packed into blocks of fixed size. Those of an
+   outbreak are so near one pivot that they form a clique, whose blocks are never paired with each other.
+3. Two other blocks are compared only if they share one of their members' rarest substitutions, which any
    two linked genotypes must.
-4. In an outbreak, one member of each block and how far the others are from it show that all are linked.
+4. Often one member of each block, and how far the others are from it, show that all are linked.
 5. Any other comparison is a matrix product, and gives a link count and one edge per genotype.
 """
 
@@ -20,7 +21,7 @@ from strainlens.functions.batches import presence_matrix
 from strainlens.functions.numbers import total_of
 from strainlens.operators.components import component_roots
 from strainlens.operators.ordering import numbered
-from strainlens.operators.relational import derive, lookup_side, summarise
+from strainlens.operators.relational import derive, lookup_side, summarise, union_all
 from strainlens.workspace import checkpointed, spread_by
 
 _ALLELE = ["contig", "pos", "alt"]
@@ -56,7 +57,11 @@ def _allele_sets(substitutions: DataFrame) -> DataFrame:
 
 
 def _genotypes(samples: DataFrame, block_size: int) -> DataFrame:
-    """One row per genotype, with its smallest sample as its ``node`` in the graph, and its ``block``."""
+    """One row per genotype, with its smallest sample as its ``node`` in the graph, its ``clique`` and ``block``.
+
+    Two genotypes share at least their pivot's alleles less what each has lost. One that keeps to its half of what
+    a link allows is therefore linked to all others that do.
+    """
     genotypes = summarise(
         samples,
         ["genotype"],
@@ -66,7 +71,12 @@ def _genotypes(samples: DataFrame, block_size: int) -> DataFrame:
         "any_value(shared) AS shared",
     )
     likeness = derive(genotypes, min_hash="array_min(transform(shared, allele -> xxhash64(allele)))")
-    return derive(numbered(likeness, [], ["min_hash", "node"], "number"), block=f"(number - 1) DIV {block_size}")
+    pivots = summarise(likeness, ["min_hash"], "min_by(shared, node) AS pivot", "count(*) AS alike")
+    pivots = lookup_side(pivots.where(f"alike > {block_size}").drop("alike"))
+    clique = "if(6 * size(array_except(pivot, shared)) + 2 * alleles <= 3 * size(pivot), min_hash, NULL)"
+    sorted_out = derive(likeness.join(pivots, "min_hash", "left"), clique=clique).drop("pivot")
+    in_order = numbered(sorted_out, [], ["min_hash", "clique", "node"], "number")
+    return derive(in_order, block=f"(number - 1) DIV {block_size}")
 
 
 def _cluster_genotypes(genotypes: DataFrame) -> DataFrame:
@@ -81,18 +91,31 @@ def _findings(genotypes: DataFrame) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     # A link needs half of a genotype's alleles, so it needs one of any set that leaves out fewer than half.
     linkable = derive(genotypes, spare="int(size(shared) - ceil(alleles / 2))").where("spare >= 0")
-    rarest = linkable.selectExpr("block", "explode(slice(shared, 1, spare + 1)) AS allele").distinct()
-    meeting = rarest.toDF("low", "allele").join(rarest.toDF("high", "allele"), "allele").where("low <= high")
     listed = "sort_array(collect_list(struct(node, members, alleles, shared))) AS listed"
-    blocks = checkpointed(summarise(linkable, ["block"], listed))
-    pairs = checkpointed(_settled(meeting.select("low", "high").distinct(), blocks))
+    only_clique = "if(count(clique) = count(*) AND min(clique) = max(clique), min(clique), NULL) AS clique"
+    blocks = checkpointed(summarise(linkable, ["block"], listed, only_clique))
+    linkable = linkable.drop("clique").join(blocks.select("block", "clique"), "block")
+    pairs = checkpointed(_settled(block_pairs(linkable), blocks))
     doubtful = pairs.where("NOT all_linked").select("low", "high")
     doubtful = doubtful.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")
     compared = spread_by(doubtful, "low", "high").mapInArrow(_compare_blocks, "node string, root string, links bigint")
     settled = pairs.where("all_linked")
     gains = settled.selectExpr("stack(2, low, b.node, b.members, high, a.node, a.members) AS (block, root, links)")
     gained = linkable.join(summarise(gains, ["block"], "min(root) AS root", "sum(links) AS links"), "block")
-    return compared.union(gained.select("node", "root", "links")).union(settled.selectExpr("a.node", "b.node", "0L"))
+    cliques = summarise(linkable, ["clique"], "min(node) AS root", "sum(members) - 1 AS links")
+    counted = (rows.select("node", "root", "links") for rows in (gained, linkable.join(cliques, "clique")))
+    return union_all([compared, *counted]).union(settled.selectExpr("a.node", "b.node", "0L"))
+
+
+def block_pairs(linkable: DataFrame) -> DataFrame:
+    """The blocks ``low`` and ``high`` that share a rarest allele. All blocks of a clique meet the others as one."""
+    units = derive(linkable, unit="struct(clique, if(clique IS NULL, block, NULL) AS block)")
+    rarest = units.selectExpr("unit", "explode(slice(shared, 1, spare + 1)) AS allele").distinct()
+    meeting = rarest.toDF("ours", "allele").join(rarest.toDF("theirs", "allele"), "allele")
+    meeting = meeting.where("ours < theirs OR (ours = theirs AND ours.clique IS NULL)").drop("allele").distinct()
+    blocks = units.select("unit", "block").distinct()
+    pairs = meeting.join(blocks.toDF("ours", "one"), "ours").join(blocks.toDF("theirs", "other"), "theirs")
+    return pairs.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
 
 
 def _settled(pairs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from strainlens.workspace import checkpointed, spread_by, task_count
 
 FEWEST_HITS = 2
 
-_GENOME_TILE = 1 << 16
+_GENOME_TILE, _LOAD_SAMPLE = 1 << 16, 0.02
 _SHELVES = "db string, bucket bigint, kmers array<bigint>, tax_ids array<bigint>, sequences array<bigint>"
 _BUNDLES = "sample_id string, bucket bigint, runs array<string>, pair_ids array<array<bigint>>"
 _HITS = "sample_id string, db string, tax_id bigint, pair_ids array<bigint>, kmers array<bigint>"
@@ -61,22 +61,32 @@ class Databases:
     def search(self, read_pairs: DataFrame, dbs: Sequence[str]) -> DataFrame:
         """The hits in some databases: each of the ``pair_ids`` of a row has all its ``kmers``, which are of one taxon.
 
-        A bucket's reads stream past its shelves. Where there are more tasks than buckets, the shelves are copied
-        into lanes that share the reads.
+        A bucket's reads stream past its shelves. A bucket with more than a task's share of them, as a flood of equal
+        reads makes, has its shelves copied into lanes that divide the reads.
         """
-        lanes = ceil(task_count(read_pairs.sparkSession) / self.buckets)
         reads = read_pairs.selectExpr("sample_id", "pair_id", "concat_ws('N', bases1, bases2, 'N') AS bases")
-        bundles = reads.mapInArrow(partial(shelves.bundle_read_runs, buckets=self.buckets), _BUNDLES)
+        bundles, lanes = self._bundles(reads), self._lane_counts(reads)
         wanted = self.shelves.where(f"db IN ({literals(dbs)})").drop("sequences")
         rows = union_all(
             [
-                derive(wanted, lane=f"explode(sequence(0L, {lanes - 1}))", is_bundle="false"),
+                derive(wanted, lane=f"explode(sequence(0L, {lanes} - 1))", is_bundle="false"),
                 derive(bundles, lane=f"pmod(xxhash64(pair_ids[0][0]), {lanes})", is_bundle="true"),
             ]
         )
         in_order = spread_by(rows, "bucket", "lane").sortWithinPartitions("bucket", "is_bundle")
         return in_order.mapInArrow(shelves.look_up, _HITS)
 
+    def _bundles(self, reads: DataFrame) -> DataFrame:
+        return reads.mapInArrow(partial(shelves.bundle_read_runs, buckets=self.buckets), _BUNDLES)
+
+    def _lane_counts(self, reads: DataFrame) -> str:
+        """An expression for a bucket's lanes, by its load in a sample. Fewer than ``slots`` buckets get several."""
+        slots, some = 2 * task_count(reads.sparkSession), self._bundles(reads.sample(_LOAD_SAMPLE, seed=0))
+        loads = summarise(some, ["bucket"], "sum(size(flatten(pair_ids))) AS load")
+        wide = loads.selectExpr("bucket", f"ceil({slots} * load / sum(load) OVER ()) AS lanes").where("lanes > 1")
+        cases = "".join(f" WHEN {bucket} THEN {lanes}" for bucket, lanes in wide.collect())
+        return f"CASE bucket{cases} ELSE 1 END" if cases else "1"
+
 
 def assign(hits: DataFrame, databases: Databases) -> DataFrame:
     """The number of ``hits`` and the ``tax_id`` of each pair in each database that it hits at all.

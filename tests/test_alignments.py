@@ -6,6 +6,7 @@ import pytest
 
 from strainlens import schemas
 from strainlens.jobs import alignment as job
+from strainlens.operators.alignments import strains
 from strainlens.operators.alignments.strains import strain_clusters
 from strainlens.operators.ordering import number_slots
 from strainlens.sources.stored import StoredTable
@@ -85,3 +86,12 @@ def test_strain_clusters_equal_those_from_all_pairs(spark, block_size):
     rows = [(sample, "c", allele // 2, "AC"[allele % 2]) for sample, alleles in sets.items() for allele in alleles]
     found = strain_clusters(frame("sample_id string, contig string, pos int, alt string", rows), block_size)
     assert tuples(found) == in_order(clusters_by_hand(sets))
+
+
+def test_the_block_pairs_of_an_outbreak_grow_with_its_size_and_no_faster(spark, monkeypatch):
+    paired, settled = [], strains._settled
+    monkeypatch.setattr(strains, "_settled", lambda *given: paired.append(given[0].count()) or settled(*given))
+    sets = {f"S_{number}": {*range(300), 400 + number} - {number} for number in range(300)}
+    rows = [(sample, "c", allele, "A") for sample, alleles in sets.items() for allele in alleles]
+    found = strain_clusters(frame("sample_id string, contig string, pos int, alt string", rows), block_size=3)
+    assert set(tuples(found, "links", "cluster_size")) == {(299, 300)} and paired[0] <= 3 * 100

@@ -79,3 +79,12 @@ def test_a_flood_of_equal_reads_travels_once_however_the_buckets_fall(spark, clu
         assert built.search(pairs, ["myco"]).where("tax_id = 2").count() == 2
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_a_flood_of_equal_reads_is_shared_among_tasks(spark):
+    genomes = frame(schemas.GENOMES, [("c", "human", 2, None, HOST + "G" * 40)])
+    flood = frame(schemas.READ_PAIRS, read_pair_rows({"R_1": [("G" * 100, "G" * 100)] * 12_000}))
+    hits = Databases.build(genomes, frame(schemas.TAXA, TAXA)).search(flood, ["human"])
+    by_task = hits.selectExpr("spark_partition_id() AS task", "size(pair_ids) AS runs").groupBy("task").sum("runs")
+    loads = [load for _, load in by_task.collect()]
+    assert sum(loads) == 24_000 and max(loads) < 0.4 * sum(loads)
