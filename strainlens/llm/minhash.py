@@ -6,7 +6,9 @@ steps, so that a large group of copies costs about one comparison per member:
 1. Each set is compared with its hub, the most promising of its buckets' smallest members.
 2. In buckets that still hold several groups, every pair from different groups is estimated, block by block.
 
-Bit counts on the packed signatures decide in both steps which texts are worth fetching.
+Bit counts on the packed signatures decide in both steps which texts are worth fetching. Pages made from one template
+crowd its buckets without being linked, so a crowd is first thinned by an exact bound: the shingles that a set shares
+with no other group cannot be part of any overlap.
 """
 
 from collections.abc import Iterator
@@ -16,19 +18,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import matrix_rows, mixed, offsets_of, row_sums, stretches, text_slices, whole_groups
+from strainlens.llm.arrays import (
+    as_lists,
+    matrix_rows,
+    mixed,
+    offsets_of,
+    row_sums,
+    stretches,
+    text_slices,
+    whole_groups,
+)
 from strainlens.llm.components import LINKS, group_roots, smallest_reachable
 from strainlens.llm.frames import identified_texts, staged_lookup
 from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
 from strainlens.llm.signatures import MinHashScheme, overlaps, shingle_sets
-from strainlens.operators.relational import derive, summarise
-from strainlens.workspace import spread_by, staged, task_count
+from strainlens.operators.relational import derive, never_broadcast, summarise
+from strainlens.workspace import checkpointed_with, spread_by, staged, task_count
 
 _FINGERPRINTS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits array<bigint>"
 
 # In a block, a document counts once for every so many shingles that it has begun.
 _SHINGLES_PER_UNIT = 1024
 
+# A bucket is a crowd if it has more groups than this part of a block has documents.
+_CROWD_PART = 16
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -57,7 +71,8 @@ def near_duplicate_groups(
 
     hubs = _likeliest_hubs(members, signatures, scheme, lowest)
     first_groups = group_roots(_hub_links(hubs, texts, shingle_words, min_percent))
-    open_tiles = _open_tiles(_with_roots(members, first_groups), block_size).join(signatures, "doc_id")
+    members = _thinned(_with_roots(members, first_groups), texts, shingle_words, min_percent, block_size // _CROWD_PART)
+    open_tiles = _open_tiles(members, block_size).join(signatures, "doc_id")
     further = _confirmed_links(_doubtful_sets(open_tiles, scheme, lowest), texts, shingle_words, min_percent)
     groups = group_roots(first_groups.union(further).union(copies.select("doc_id", "root")))
     return _with_roots(prints, groups).selectExpr(
@@ -135,24 +150,67 @@ def _are_similar(shared: np.ndarray, summed_sizes: np.ndarray, min_percent: int)
     return (shared > 0) & (100 * shared >= min_percent * (summed_sizes - shared))
 
 
+def _thinned(members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, crowd: int) -> DataFrame:
+    """The members of buckets with several groups that can have a further link, and whether they ``may_be_smaller``.
+
+    At a similarity t, two sets overlap in at least the share t of the larger, and 2t / (1 + t) of the smaller.
+    Only the sets in buckets of over ``crowd`` groups are measured for this, each once and against each other.
+    """
+    groups = summarise(members, ["bucket", "root"], GROUP_ROWS)
+    buckets = summarise(groups, ["bucket"], "count(*) AS groups", "sum(group_rows) AS group_rows")
+    mixed_or_large = buckets.where(f"groups > 1 OR group_rows > {crowd}")
+    members, (most_groups,) = checkpointed_with(
+        join_summaries(members, mixed_or_large, ["bucket"], "doc_id").where("groups > 1"), "max(groups)", save=staged
+    )
+    if (most_groups or 0) <= crowd:
+        return derive(members, may_be_smaller="true")
+    crowded = staged_lookup(members.where(f"groups > {crowd}").select("doc_id", "root").distinct())
+    measured = summarise(
+        _shared_shares(texts.join(crowded, "doc_id"), shingle_words),
+        ["doc_id"],
+        f"bool_or(100 * shared >= {min_percent} * size) AS may_link",
+        f"bool_or({100 + min_percent} * shared >= {2 * min_percent} * size) AS may_be_smaller",
+    )
+    judged = members.join(staged_lookup(measured), "doc_id", "left").where(f"may_link OR groups <= {crowd}")
+    return judged.fillna(True, ["may_be_smaller"])
+
+
+def _shared_shares(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per set of a ``doc_id``: its ``size``, and how many of its shingles are ``shared`` with another ``root``."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            yield batch.select(["doc_id", "root"]).append_column("shingles", as_lists(shingles.view(np.int64), offsets))
+
+    sets = staged(texts.mapInArrow(shingle, "doc_id bigint, root bigint, shingles array<bigint>"))
+    rows = derive(sets, set_key="xxhash64(shingles)").selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+    holders = summarise(rows, ["shingle"], "min(root) AS root", "min(root) = max(root) AS is_own").where("is_own")
+    marked = rows.join(never_broadcast(holders), ["shingle", "root"], "left")
+    return summarise(marked, ["doc_id", "set_key"], "count(*) AS size", "count_if(is_own IS NULL) AS shared")
+
+
 def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal the buckets that hold several groups into tiles of two blocks each.
 
-    A bucket's largest group has blocks of its own, which are never paired with each other: they are linked already.
+    Some members have blocks of their own, which are never paired with each other: the largest group, which is linked
+    already, or else, if they are more, those that cannot be the smaller set of a link.
     """
-    groups = summarise(members, ["bucket", "root"], "sum(units) AS units", GROUP_ROWS)
+    leading = "sum(if(may_be_smaller, units, 0)) AS leading"
+    groups = summarise(members, ["bucket", "root"], "sum(units) AS units", leading, GROUP_ROWS)
+    open_units = "least(sum(units) - max(units), sum(leading))"
     buckets = summarise(
         groups,
         ["bucket"],
-        "max_by(root, units) AS largest",
-        f"ceil((sum(units) - max(units)) / {block_size}) AS open_blocks",
-        f"ceil(max(units) / {block_size}) AS settled_blocks",
+        f"if({open_units} < sum(leading), max_by(root, units), NULL) AS largest",
+        f"ceil({open_units} / {block_size}) AS open_blocks",
+        f"ceil((sum(units) - {open_units}) / {block_size}) AS settled_blocks",
         "sum(group_rows) AS group_rows",
     )
     open_or_large = buckets.where(f"open_blocks > 0 OR group_rows > {block_size}")
     placed = derive(
         join_summaries(members, open_or_large, ["bucket"], "doc_id").where("open_blocks > 0"),
-        is_open="root != largest",
+        is_open="coalesce(root != largest, may_be_smaller)",
         block="if(is_open, pmod(xxhash64(doc_id), open_blocks), open_blocks + pmod(xxhash64(doc_id), settled_blocks))",
     )
     partners = "explode(sequence(0, open_blocks + if(is_open, settled_blocks, 0) - 1))"

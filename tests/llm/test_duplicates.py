@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strainlens.llm import embedding_dedup
+from strainlens.llm import embedding_dedup, minhash
 from strainlens.llm.components import LINKS, group_roots
 from strainlens.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from strainlens.llm.minhash import near_duplicate_groups
@@ -147,6 +147,33 @@ def test_vector_links_equal_brute_force(spark, request, planning):
     assert sorted(near_duplicate_vectors(vectors, miss_rate=1e-7, block_size=64).collect()) == sorted(expected)
 
 
+def test_pages_of_one_template_are_not_fetched_for_each_other(spark, monkeypatch):
+    fetched, confirmed_links = [], minhash._confirmed_links
+
+    def counting(candidates, *rest):
+        fetched.append(candidates.selectExpr("coalesce(sum(size(ids)), 0)").first()[0])
+        return confirmed_links(candidates, *rest)
+
+    monkeypatch.setattr(minhash, "_confirmed_links", counting)
+    monkeypatch.setattr(minhash, "_hub_links", lambda *_: frame(LINKS, []))
+    template, own_words = prose(1, 168), [35] * 1500 + [60] * 500
+    texts = [f"{template} {prose(seed, words)}" for seed, words in enumerate(own_words, 10)]
+    found = near_duplicate_groups(documents(texts), shingle_words=4)
+    assert found.where("NOT kept").isEmpty() and fetched == [0]
+
+    texts = [*texts[:60], *texts[-60:], f"{texts[-1]} more", f"{template} {prose(2, 6)}", f"{template} {prose(3, 36)}"]
+    sets = combinations(enumerate(shingles_of(text, 4) for text in texts), 2)
+    roots = components(range(len(texts)), [(i, j) for (i, a), (j, b) in sets if 100 * len(a & b) >= 80 * len(a | b)])
+    found = near_duplicate_groups(documents(texts), shingle_words=4, block_size=32)
+    assert dict(found.select("doc_id", "component_id").collect()) == roots and len(set(roots.values())) == 62
+
+
+def test_vectors_exactly_at_the_threshold_are_linked(spark):
+    vectors = frame(VECTORS, enumerate([[1.0, 0, 0, 0], [1.0, 1, 1, 1], [1, -1, -1, -1.000001]]))
+    found = near_duplicate_vectors(vectors, min_cosine=0.5, miss_rate=1e-9)
+    assert sorted(found.select("vec_id", "component_id").collect()) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_a_crowd_of_nearly_equal_vectors_is_counted_without_comparing_it(spark, monkeypatch):
     chance, compared, compare = np.random.default_rng(6), [], embedding_dedup._compare
     crowd = chance.standard_normal(16) + 1e-3 * chance.standard_normal((3000, 16))
