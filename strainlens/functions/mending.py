@@ -30,6 +30,7 @@ def mended_codes(reads: Letters, spectrum: Spectrum, most_changes: int) -> np.nd
 
     Only a read with an unconfirmed k-mer is touched. Each round changes one more letter in every way that makes one
     more k-mer solid. The first round with a solid draft ends a read's search, and its best supported draft wins.
+    A read in which every k-mer has two errors offers no first step, and stays as it is.
     """
     mended = reads.codes().copy()
     drafts = _Drafts(Letters(mended, reads.offsets), np.arange(len(reads.lengths)))

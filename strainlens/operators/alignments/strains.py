@@ -94,7 +94,7 @@ def _findings(genotypes: DataFrame) -> DataFrame:
     listed = "sort_array(collect_list(struct(node, members, alleles, shared))) AS listed"
     only_clique = "if(count(clique) = count(*) AND min(clique) = max(clique), min(clique), NULL) AS clique"
     blocks = checkpointed(summarise(linkable, ["block"], listed, only_clique))
-    linkable = linkable.drop("clique").join(blocks.select("block", "clique"), "block")
+    linkable, blocks = linkable.drop("clique").join(blocks.drop("listed"), "block"), blocks.drop("clique")
     pairs = checkpointed(_settled(block_pairs(linkable), blocks))
     doubtful = pairs.where("NOT all_linked").select("low", "high")
     doubtful = doubtful.join(blocks.toDF("low", "ours"), "low").join(blocks.toDF("high", "theirs"), "high")

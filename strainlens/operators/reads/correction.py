@@ -24,7 +24,8 @@ def correct_pairs(read_pairs: DataFrame, most_changes: int = 5) -> DataFrame:
 
     A mate is corrected if it has a 21-mer that no other read of its sample has, and up to ``most_changes``
     substitutions leave only 21-mers that five distinct reads have. What two reads agree on is no reason for a change,
-    so a minor clone survives. Adapters, foreign reads, thinly covered stretches and non-ASCII text stay as they are.
+    so a minor clone survives; if under five reads show it, those of them that also have an error lose it. Adapters,
+    foreign reads, thinly covered stretches and non-ASCII text stay as they are.
     """
 
     def start(shards: pa.RecordBatch) -> Step:

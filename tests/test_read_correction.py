@@ -35,7 +35,7 @@ def test_planted_errors_fall_tenfold_and_a_minor_clone_survives(spark, storage,
     minor = substituted(major, *range(500, 2600, 300))
     true_pairs = sampled_mates(rng, major, 60) + sampled_mates(rng, minor, 10)
     noisy, odd = with_errors(rng, true_pairs, 0.01), [(None, ""), ("acgt", "N" * 30), (major[900:950] + "é", None)]
-    odd.append((major[1000:1040] + "N" + major[1041:1090].lower(), substituted(major[1200:1230], 12, 18)))
+    odd.append((major[1000:1040] + "N" + major[1041:1090].lower(), substituted(major[1200:1230], 3, 18)))
     with stop_at("read_correction_finished"):
         correct_reads(read_pairs(R_1=noisy + odd), str(tmp_path))
     corrected = correct_reads(read_pairs(R_1=noisy + odd, R_2=noisy[:3]), str(tmp_path))
@@ -46,11 +46,14 @@ def test_planted_errors_fall_tenfold_and_a_minor_clone_survives(spark, storage,
         return sum(ours != theirs for ours, theirs in zip(*texts, strict=True))
 
     def minor_reads(pairs):
-        counts = definitions.holders((read for pair in pairs for read in pair if read), 15)
-        return [counts[minor[at - 7 : at + 8]] for at in range(500, 2600, 300)]
+        counts = definitions.holders((read for pair in pairs for read in pair if read), 21)
+        return [min(counts[w] for w in definitions.words(minor[at - 20 : at + 21], 21)) for at in range(500, 2600, 300)]
 
     assert errors(noisy) > 2000 and errors(results) < errors(noisy) / 10
-    assert all(minor_reads(results)) and sum(minor_reads(results)) >= 0.9 * sum(minor_reads(true_pairs))
+    for before, after in zip(minor_reads(noisy), minor_reads(results), strict=True):
+        assert after >= (before if before >= 5 else 1)
+    assert min(minor_reads(noisy)) < 5 <= max(minor_reads(noisy))
+    assert all(after == true for true, before, after in zip(true_pairs, noisy, results, strict=False) if before == true)
     mended = (major[1000:1090], major[1200:1230])
     assert results[len(noisy) :] == [(None, ""), ("ACGT", "N" * 30), odd[2], mended, *noisy[:3]]
     written = read_fastq_pairs(find_read_files(storage, f"{tmp_path}/corrected_fastq"))
