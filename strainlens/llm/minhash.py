@@ -18,12 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strainlens.functions.batches import with_columns
 from strainlens.llm.arrays import (
     as_lists,
     matrix_rows,
     mixed,
     offsets_of,
+    owners_of,
     row_sums,
+    run_offsets,
     stretches,
     text_slices,
     whole_groups,
@@ -32,13 +35,14 @@ from strainlens.llm.components import LINKS, group_roots, smallest_reachable
 from strainlens.llm.frames import identified_texts, staged_lookup
 from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
 from strainlens.llm.signatures import MinHashScheme, overlaps, shingle_sets
-from strainlens.operators.relational import derive, never_broadcast, summarise
+from strainlens.operators.relational import derive, summarise
 from strainlens.workspace import checkpointed_with, spread_by, staged, task_count
 
 _FINGERPRINTS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits array<bigint>"
 
 # In a block, a document counts once for every so many shingles that it has begun.
 _SHINGLES_PER_UNIT = 1024
+_UNITS_PER_SHARD = 2048
 
 # A bucket is a crowd if it has more groups than this part of a block has documents.
 _CROWD_PART = 16
@@ -164,30 +168,58 @@ def _thinned(members: DataFrame, texts: DataFrame, shingle_words: int, min_perce
     )
     if (most_groups or 0) <= crowd:
         return derive(members, may_be_smaller="true")
-    crowded = staged_lookup(members.where(f"groups > {crowd}").select("doc_id", "root").distinct())
+    crowded = staged_lookup(members.where(f"groups > {crowd}").select("doc_id", "root", "units").distinct())
+    shards = max(task_count(texts.sparkSession), crowded.selectExpr("sum(units)").first()[0] // _UNITS_PER_SHARD)
     measured = summarise(
-        _shared_shares(texts.join(crowded, "doc_id"), shingle_words),
+        _own_shingles(texts.join(crowded, "doc_id"), shingle_words, shards),
         ["doc_id"],
-        f"bool_or(100 * shared >= {min_percent} * size) AS may_link",
-        f"bool_or({100 + min_percent} * shared >= {2 * min_percent} * size) AS may_be_smaller",
+        f"bool_or(100 * (size - own) >= {min_percent} * size) AS may_link",
+        f"bool_or({100 + min_percent} * (size - own) >= {2 * min_percent} * size) AS may_be_smaller",
     )
     judged = members.join(staged_lookup(measured), "doc_id", "left").where(f"may_link OR groups <= {crowd}")
     return judged.fillna(True, ["may_be_smaller"])
 
 
-def _shared_shares(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per set of a ``doc_id``: its ``size``, and how many of its shingles are ``shared`` with another ``root``."""
+def _own_shingles(texts: DataFrame, shingle_words: int, shards: int) -> DataFrame:
+    """Per set of a ``doc_id``: its ``size``, and how many of its shingles are its ``own``, held by no other ``root``.
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Shingles travel to their shard in lists. One that two groups hold within a batch is sent once and in no set's
+    name, so a template fills no shard. Every set also sends an empty list, and thus has a row.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, offsets = shingle_sets(batch["text"], shingle_words)
-            yield batch.select(["doc_id", "root"]).append_column("shingles", as_lists(shingles.view(np.int64), offsets))
-
-    sets = staged(texts.mapInArrow(shingle, "doc_id bigint, root bigint, shingles array<bigint>"))
-    rows = derive(sets, set_key="xxhash64(shingles)").selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
-    holders = summarise(rows, ["shingle"], "min(root) AS root", "min(root) = max(root) AS is_own").where("is_own")
-    marked = rows.join(never_broadcast(holders), ["shingle", "root"], "left")
-    return summarise(marked, ["doc_id", "set_key"], "count(*) AS size", "count_if(is_own IS NULL) AS shared")
+            shingles, holders = shingles.view(np.int64), owners_of(offsets)
+            keys = row_sums(shingles, offsets)
+            sets = with_columns(batch.select(["doc_id", "root"]), key=keys, size=np.diff(offsets))
+            yield with_columns(sets, shard=keys % shards, shingles=as_lists(shingles, 0 * offsets))
+            is_own = _has_one_root(shingles, batch["root"].to_numpy()[holders])
+            common = np.unique(shingles[~is_own])
+            shingles, holders = np.append(shingles[is_own], common), np.append(holders[is_own], 0 * common - 1)
+            order = np.lexsort((shingles % shards, holders))
+            shingles, holders = shingles[order], holders[order]
+            bounds = run_offsets(holders, shingles % shards)
+            named = sets.take(pa.array(holders[bounds[:-1]], mask=holders[bounds[:-1]] < 0))
+            yield with_columns(named, shard=shingles[bounds[:-1]] % shards, shingles=as_lists(shingles, bounds))
+
+    def count(shard: pa.Table) -> pa.Table:
+        lists = shard["shingles"].combine_chunks()
+        shingles, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+        roots = shard["root"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        own = row_sums(_has_one_root(shingles, roots[owners_of(offsets)]), offsets)
+        counted = shard.select(["doc_id", "key", "size"]).append_column("own", pa.array(own)).drop_null()
+        return counted.group_by(counted.column_names, use_threads=False).aggregate([])
+
+    columns = "doc_id bigint, root bigint, key bigint, size bigint, shard bigint, shingles array<bigint>"
+    by_shard = texts.mapInArrow(deal, columns).groupBy("shard")
+    counts = by_shard.applyInArrow(count, "doc_id bigint, key bigint, size bigint, own bigint")
+    return summarise(counts, ["doc_id", "key", "size"], "sum(own) AS own")
+
+
+def _has_one_root(shingles: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    _, firsts, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+    return np.bincount(numbers, roots != roots[firsts][numbers], len(firsts))[numbers] == 0
 
 
 def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:

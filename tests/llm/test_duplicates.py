@@ -164,7 +164,7 @@ def test_pages_of_one_template_are_not_fetched_for_each_other(spark, monkeypatch
     texts = [*texts[:60], *texts[-60:], f"{texts[-1]} more", f"{template} {prose(2, 6)}", f"{template} {prose(3, 36)}"]
     sets = combinations(enumerate(shingles_of(text, 4) for text in texts), 2)
     roots = components(range(len(texts)), [(i, j) for (i, a), (j, b) in sets if 100 * len(a & b) >= 80 * len(a | b)])
-    found = near_duplicate_groups(documents(texts), shingle_words=4, block_size=32)
+    found = near_duplicate_groups(documents(texts).union(documents(texts)), shingle_words=4, block_size=32)
     assert dict(found.select("doc_id", "component_id").collect()) == roots and len(set(roots.values())) == 62
 
 
