@@ -165,6 +165,20 @@ def junctions(bases: str, *places: int) -> list[str]:
     return [bases[max(place - 20, 0) : place + 20] for place in places]
 
 
+def is_in_a_read(text: str, reads: Iterable[str]) -> bool:
+    """Whether a read holds a text of 40 letters with at most four edits, which leave a fifth of it whole."""
+    for read in (strand for bases in reads for strand in (bases, other_strand(bases))):
+        if any(piece in read for piece in words(text, 8)[::8]):
+            letters, ramp = np.array(list(read)), np.arange(len(read) + 1)
+            edits = 0 * ramp
+            for letter in text:
+                edits = np.minimum(edits + 1, np.append(len(text), edits[:-1] + (letters != letter)))
+                edits = np.minimum.accumulate(edits - ramp) + ramp
+            if edits.min() <= 4:
+                return True
+    return False
+
+
 def sure_events(genome: dict[str, str], counts: Counter) -> Iterator[tuple]:
     """(contig, pos, kind, length, inserted) where five reads hold all new 40-mers and hardly one holds the old."""
     strands = "|".join([*genome.values(), *map(other_strand, genome.values())])
