@@ -1,13 +1,6 @@
 """Expressions over instants that do not depend on the session's time zone."""
 
-from datetime import timedelta
-
 
 def utc_date(instant: str) -> str:
     """The calendar date in UTC."""
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
-
-
-def later_by(instant: str, span: timedelta) -> str:
-    """The instant exactly ``span`` later, whatever daylight saving does in between."""
-    return f"timestamp_micros(unix_micros({instant}) + {span // timedelta(microseconds=1)}L)"
