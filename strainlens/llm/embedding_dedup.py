@@ -1,18 +1,17 @@
-"""Near-duplicate vectors by p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, SoCG 2004) and exact cosines.
+"""Near-duplicate vectors by p-stable hashing and exact cosines.
 
-On unit vectors a high cosine is a short Euclidean distance, so such a pair tends to fall into the same cell of
-several quantised Gaussian projections. The cells of each table are its buckets. Within a bucket all cosines are
-computed, block against block, and a pair counts in the first table that brings it together. Pairs never become
-rows: a task reports each vector's number of links, and enough links to connect them.
+On unit vectors a high cosine is a short Euclidean distance, so such a pair tends to share a bucket in one of many
+hash tables. The search runs on sketches of a few words. Only a vector that has a candidate is then fetched, for the
+exact cosine, and a pair counts in the first table that brings it together. Pairs never become rows: a task reports
+each vector's number of links, and enough links to connect them.
 
 A crowd of nearly equal vectors is not compared with itself at all. Vectors within half the threshold angle of one
 pivot are all linked with each other, so such a clique is only counted.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from math import ceil, erf, exp, log, log1p, pi, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,50 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strainlens.functions.batches import with_columns
-from strainlens.llm.arrays import matrix_rows, mixed, whole_groups
+from strainlens.llm.arrays import whole_groups
 from strainlens.llm.components import group_roots, smallest_reachable
 from strainlens.llm.frames import staged_lookup
 from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
+from strainlens.llm.stable_hashing import REGION_SIZE, StableHashing
 from strainlens.operators.relational import derive, summarise, union_all
-from strainlens.workspace import checkpointed_with, spread_by, staged
+from strainlens.workspace import spread_by, staged
 
-_IS_USABLE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-_TILE = ["table", "bucket", "dimensions", "low_block", "high_block"]
-_TABLES_PER_SHUFFLE = 64
+_TILE = ["tile", "family"]
+_FAMILIES_PER_SHUFFLE, _FAMILIES_FOR_CLIQUES = 64, 8
 
-
-@dataclass(frozen=True)
-class StableHashing:
-    """``tables`` of so many ``projections``, each cut into cells of ``width``."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float, bucket_size: int = 512) -> "StableHashing":
-        """Enough projections for buckets of ``bucket_size`` unrelated vectors, and the tables to keep ``miss_rate``."""
-        radius = max(sqrt(2 - 2 * min_cosine), 0.01)
-        width = 4 * radius
-        projections = max(2, ceil(log(max(vectors, 1) / bucket_size) / -log(_same_cell(width / sqrt(2)))))
-        return cls(ceil(log(miss_rate) / log1p(-(_same_cell(width / radius) ** projections))), projections, width)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table."""
-        random, count = np.random.default_rng([self.seed, units.shape[1]]), self.tables * self.projections
-        directions, shifts = random.standard_normal((units.shape[1], count)), random.random(count)
-        cells = np.floor(units @ directions / self.width + shifts).astype(np.int64).view(np.uint64)
-        keys = np.ones((len(units), self.tables), np.uint64)
-        for part in np.hsplit(cells, self.projections):
-            keys = mixed(keys * 0x9E3779B97F4A7C15 + part)
-        return keys.astype(np.int32)
-
-
-def _same_cell(widths_per_distance: float) -> float:
-    """The probability that one projection puts two points in the same cell."""
-    ratio = widths_per_distance
-    return erf(ratio / sqrt(2)) - sqrt(2 / pi) / ratio * (1 - exp(-ratio * ratio / 2))
+# Crowds are looked for in a sample with this many vectors of each block. It steers the plan, not the search.
+_SAMPLED_PER_BLOCK, _SMALLEST_SAMPLED_CROWD = 128, 3
 
 
 def near_duplicate_vectors(
@@ -73,46 +41,57 @@ def near_duplicate_vectors(
 
     Two values of ``embedding`` are linked if their cosine, in double precision, is ``min_cosine`` or more. At every
     size of input a pair right at the threshold is missed with a probability of ``miss_rate``, and closer pairs far
-    less often. Equal vectors are hashed once, and buckets beyond ``block_size`` are split, never capped.
+    less often. Equal vectors are searched once, and buckets beyond ``block_size`` are split, never capped.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing; nor do
     vectors of different lengths with each other. Rows without an id are left out, and of rows that share an id
-    the greatest vector counts. Further columns are ignored.
+    the greatest vector counts. Further columns are ignored. ``vectors`` is read several times, not copied.
     """
-    element = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
-    identified = vectors.where("vec_id IS NOT NULL")
-    rows = summarise(identified, ["bigint(vec_id) AS vec_id"], f"max(CAST(embedding AS array<{element}>)) AS embedding")
-    rows = staged(rows.selectExpr("vec_id", f"if({_IS_USABLE}, embedding, NULL) AS embedding"))
-    originals = summarise(rows.dropna(), ["embedding"], "min(vec_id) AS original", "count(*) AS copies")
-    originals, (count,) = checkpointed_with(originals, "count(*)", save=staged)
-
+    rows, count = _one_per_id(vectors)
     hashing = StableHashing.sized_for(count, min_cosine, miss_rate)
-    hashed = _with_cliques(staged(_with_buckets(originals, hashing)), min_cosine, block_size)
-    found = union_all(
-        staged(_compare(_tiles(hashed, first, first + _TABLES_PER_SHUFFLE, block_size), min_cosine))
-        for first in range(0, hashing.tables, _TABLES_PER_SHUFFLE)
-    )
-    degrees = summarise(found, ["node AS original"], "sum(links) AS links")
-    sizes = summarise(hashed, ["clique"], "sum(copies) - 1 AS fellows", GROUP_ROWS).where("fellows > 0")
-    roots = group_roots(found.select("node", "root").union(hashed.select("original", "clique")))
-    judged = join_summaries(hashed, sizes, ["clique"], "original", "left").join(degrees, "original", "left")
-    judged = derive(
-        judged.join(roots.toDF("original", "root"), "original", "left"),
-        n_links="coalesce(links, 0) + coalesce(fellows, 0)",
-        component_id="coalesce(root, original)",
-    )
-    verdict = ["n_links", "component_id"]
+    sketched, identity = staged(_sketched(rows, hashing)), ["digest", "dimensions", *_sketch(hashing)]
+    usable, embeddings = sketched.where("dimensions > 0"), rows.toDF("original", "embedding")
+    originals = staged(summarise(usable, identity, "min(vec_id) AS original", "count(*) AS copies"))
+    step = max(block_size // _SAMPLED_PER_BLOCK, 1)
+    hashed = originals.join(_clique_members(originals, embeddings, hashing, min_cosine, step), "original", "left")
+
+    def links_of(families: range) -> DataFrame:
+        wanted = staged_lookup(_with_candidates(_tiles(hashed, hashing, families, block_size, step), hashing))
+        return staged(_compare(embeddings.join(wanted, "original"), hashing, min_cosine))
+
+    every = range(hashing.families)
+    found = union_all(links_of(every[first:][:_FAMILIES_PER_SHUFFLE]) for first in every[::_FAMILIES_PER_SHUFFLE])
+    judged, verdict = _judged(derive(hashed, clique="coalesce(pivot, original)"), found), ["n_links", "component_id"]
     unique = judged.where("copies = 1").selectExpr("original AS vec_id", *verdict)
-    copied = judged.where("copies > 1").selectExpr("embedding", "copies AS group_rows", *verdict)
-    copies = join_summaries(rows.dropna(), copied, ["embedding"], "vec_id").select("vec_id", *verdict)
-    unusable = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
+    copied = judged.where("copies > 1").selectExpr(*identity, "copies AS group_rows", *verdict)
+    copies = join_summaries(usable, copied, identity, "vec_id").select("vec_id", *verdict)
+    unusable = sketched.where("dimensions = 0").selectExpr("vec_id", "0L", "vec_id")
     return derive(unique.union(copies).union(unusable), kept="vec_id = component_id")
 
 
-def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length, normalised. Scaling them first keeps their squares from overflowing."""
-    rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True))[1])
+def _one_per_id(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``vec_id`` with a non-null ``embedding``, and their number. Vectors are shuffled only if an id repeats."""
+    element = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
+    rows = vectors.where("vec_id IS NOT NULL").selectExpr(
+        "bigint(vec_id) AS vec_id", f"coalesce(CAST(embedding AS array<{element}>), array()) AS embedding"
+    )
+    count, ids = rows.selectExpr("count(*)", "count(DISTINCT vec_id)").first()
+    return rows if count == ids else staged(summarise(rows, ["vec_id"], "max(embedding) AS embedding")), ids
+
+
+def _sketch(hashing: StableHashing) -> list[str]:
+    return [f"word_{number}" for number in range(hashing.words)]
+
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """One or more vectors of one length. A null component becomes NaN."""
+    values = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(embeddings), len(values) // len(embeddings))
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Normalised vectors. Scaling them first keeps their squares from overflowing."""
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True, initial=0))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -122,98 +101,177 @@ def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from (batch.filter(lengths == length) for length in np.unique(lengths))
 
 
-def _with_buckets(originals: DataFrame, hashing: StableHashing) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(rows: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each vector's sketch, a ``digest`` that tells apart vectors of one sketch, and ``dimensions``, 0 if unusable."""
+    names = _sketch(hashing)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _of_one_length(batches):
-            yield with_columns(batch, buckets=matrix_rows(hashing.buckets(_unit_rows(batch["embedding"]))))
+            matrix, words = _matrix(batch["embedding"]), np.zeros((len(names), len(batch)), np.int64)
+            is_usable = np.isfinite(matrix).all(1) & matrix.any(1)
+            words[:, is_usable] = hashing.sketches(_unit_rows(matrix[is_usable])).view(np.int64).T
+            columns = dict(zip(names, words, strict=True))
+            yield with_columns(batch.drop_columns("embedding"), dimensions=is_usable * matrix.shape[1], **columns)
+
+    schema = ", ".join(f"{name} bigint" for name in ("vec_id", "digest", "dimensions", *names))
+    return derive(rows, digest="xxhash64(embedding)").mapInArrow(sketch, schema)
+
+
+def _entries(originals: DataFrame, hashing: StableHashing, families: range, step: int = 1) -> DataFrame:
+    """A row per ``family`` for one in ``step`` vectors, with its ``region`` and its ``bucket`` of the first table."""
 
-    return originals.mapInArrow(assign, f"{originals.schema.toDDL()}, buckets array<int>")
+    def literal(mask: np.ndarray) -> str:
+        return f"array({', '.join(f'{word}L' for word in mask.view(np.int64))})"
 
+    def masked(mask: str) -> str:
+        return ", ".join(f"{word} & {mask}[{number}]" for number, word in enumerate(_sketch(hashing)))
 
-def _with_cliques(hashed: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """Add ``clique``: the randomly drawn pivot of a vector's largest bucket if that is near enough, else itself."""
-    half_angle_cosine = sqrt((1 + min_cosine) / 2) + 1e-12
+    shared, own = hashing.shared_masks, hashing.own_masks[:, 0]
+    masks = (f"struct({family}, {literal(shared[family])}, {literal(own[family])})" for family in families)
+    drawn = originals.where(f"pmod(xxhash64(original), {step}) = 0")
+    entries = drawn.selectExpr("*", f"inline(array({', '.join(masks)})) AS (family, shared, own)")
+    entries = derive(entries, region=f"xxhash64(family, dimensions, {masked('shared')})")
+    return derive(entries, bucket=f"xxhash64(region, {masked('own')})").drop("shared", "own")
+
+
+def _clique_members(
+    originals: DataFrame, embeddings: DataFrame, hashing: StableHashing, min_cosine: float, step: int
+) -> DataFrame:
+    """Each ``original`` that lies within half the threshold angle of the ``pivot`` of one of its crowded buckets.
+
+    Pivots are drawn by one lot per vector, so the buckets of a crowd mostly agree on theirs.
+    """
+    half_angle_cosine, names = sqrt((1 + min_cosine) / 2) + 1e-12, _sketch(hashing)
 
     def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _of_one_length(batches):
-            cosines = (_unit_rows(batch["embedding"]) * _unit_rows(batch["centre"])).sum(1)
-            yield batch.select(["original", "pivot"]).filter(cosines >= half_angle_cosine)
-
-    entries = hashed.selectExpr("original", "posexplode(buckets) AS (table, bucket)")
-    drawn = summarise(entries, _TILE[:2], "count(*) AS size", "min_by(original, xxhash64(original)) AS pivot")
-    crowds = derive(drawn.where(f"2 * size > {block_size}"), group_rows="size")
-    crowded = join_summaries(entries, crowds, _TILE[:2], "original")
-    pivots = staged(summarise(crowded, ["original"], "max_by(pivot, struct(size, pivot)) AS pivot"))
-    vectors = hashed.select("original", "embedding")
-    centres = summarise(pivots, ["pivot"], GROUP_ROWS).join(vectors.toDF("pivot", "centre"), "pivot")
-    both = join_summaries(pivots.join(vectors, "original"), centres, ["pivot"], "original")
-    both = both.where("size(embedding) = size(centre)")
-    members = staged_lookup(both.mapInArrow(near_pivot, "original bigint, pivot bigint"))
-    return derive(hashed.join(members, "original", "left"), clique="coalesce(pivot, original)")
-
-
-def _tiles(hashed: DataFrame, first_table: int, end_table: int, block_size: int) -> DataFrame:
-    """A row for each vector, table and pair of blocks of its bucket that it is part of.
-
-    A bucket's crowd, its largest clique of over half a block, has blocks of its own that never meet each other.
+            units, centres = (_unit_rows(_matrix(batch[name])) for name in ("embedding", "centre"))
+            yield batch.select(["original", "pivot"]).filter((units * centres).sum(1) >= half_angle_cosine)
+
+    families = range(hashing.families)[:_FAMILIES_FOR_CLIQUES]
+    crowds = summarise(
+        _entries(originals, hashing, families, step),
+        ["bucket"],
+        f"count(*) * {step} AS group_rows",
+        *(f"min_by({name}, xxhash64(original)) AS drawn_{name}" for name in ("original", *names)),
+    ).where(f"group_rows >= {_SMALLEST_SAMPLED_CROWD * step}")
+    differences = " + ".join(f"bit_count({name} ^ drawn_{name})" for name in names)
+    offers = join_summaries(_entries(originals, hashing, families), crowds, ["bucket"], "original")
+    offers = offers.where(f"2 * ({differences}) <= {hashing.most_differences}")
+    pivots = staged_lookup(summarise(offers, ["original"], "min_by(drawn_original, xxhash64(drawn_original)) AS pivot"))
+    sizes = staged_lookup(summarise(pivots, ["pivot"], GROUP_ROWS))
+    centres = embeddings.toDF("pivot", "centre").join(sizes, "pivot")
+    both = join_summaries(embeddings.join(pivots, "original"), centres, ["pivot"], "original")
+    return staged_lookup(both.mapInArrow(near_pivot, "original bigint, pivot bigint"))
+
+
+def _layouts(sampled: DataFrame, block_size: int, step: int) -> DataFrame:
+    """The regions that are split, for their size or for the pairs in their buckets, and their numbers of blocks.
+
+    A region's ``crowd``, its largest clique of over half a block, has blocks of its own that never meet each other.
     """
-    entries = hashed.selectExpr("*", "size(embedding) AS dimensions", "posexplode(buckets) AS (table, bucket)")
-    entries = entries.where(f"table >= {first_table} AND table < {end_table}")
-    in_crowd = f"if(pivot IS NOT NULL AND 2 * size > {block_size}, size, 0)"
-    layouts = summarise(
-        summarise(entries, [*_TILE[:2], "pivot"], "count(*) AS size"),
-        _TILE[:2],
+    parts = derive(
+        summarise(sampled, ["region", "bucket", "pivot"], f"count(*) * {step} AS size").repartition("region"),
+        partners=f"sum(size) OVER (PARTITION BY region, bucket) - if(pivot IS NULL, {step}, size)",
+        in_clique="if(pivot IS NULL, 0, sum(size) OVER (PARTITION BY region, pivot))",
+    )
+    in_crowd = f"if(2 * in_clique > {block_size}, in_clique, 0)"
+    pairs_in_large_buckets = f"sum(if(8 * partners > {block_size}, double(size) * partners, 0))"
+    regions = summarise(
+        parts,
+        ["region"],
         f"max_by(pivot, nullif({in_crowd}, 0)) AS crowd",
-        f"int(ceil((sum(size) - max({in_crowd})) / {block_size})) AS open_blocks",
-        f"int(ceil(max({in_crowd}) / {block_size})) AS crowd_blocks",
+        f"max({in_crowd}) AS crowd_rows",
+        f"greatest(ceil(sqrt({pairs_in_large_buckets}) / {block_size}), 1) AS cuts",
         "sum(size) AS group_rows",
     )
-    split = layouts.where("open_blocks > 1 OR crowd_blocks > 0")
-    sized = join_summaries(entries, split, _TILE[:2], "original", "left").fillna({"open_blocks": 1, "crowd_blocks": 0})
-    draw = "xxhash64(original, table)"
+    open_rows = "(group_rows - crowd_rows)"
+    crowd_blocks = f"greatest(ceil(crowd_rows / greatest({open_rows} / open_blocks, {block_size})), cuts)"
+    regions = derive(regions, open_blocks=f"int(greatest(ceil({open_rows} / {4 * REGION_SIZE}), cuts))")
+    regions = derive(regions, crowd_blocks=f"int(if(crowd_rows > 0, {crowd_blocks}, 0))")
+    return regions.where("open_blocks > 1 OR crowd_blocks > 0").drop("crowd_rows", "cuts")
+
+
+def _tiles(hashed: DataFrame, hashing: StableHashing, families: range, block_size: int, step: int) -> DataFrame:
+    """A row for each sketch, family and ``tile`` that it is part of: a pair of blocks of its region.
+
+    A crowd is left out of the regions that it has to itself.
+    """
+    entries = _entries(hashed, hashing, families)
+    layouts = _layouts(_entries(hashed, hashing, families, step), block_size, step)
+    sized = join_summaries(entries, layouts, ["region"], "original", "left")
+    sized = sized.fillna({"open_blocks": 1, "crowd_blocks": 0})
+    alone = summarise(sized.where("crowd_blocks > 0"), ["region"], GROUP_ROWS, "every(pivot <=> crowd) AS is_alone")
+    mixed = join_summaries(sized, alone, ["region"], "original", "left").where("is_alone IS NOT TRUE")
+    draw = "xxhash64(original, family)"
     paired = derive(
-        sized.where("open_blocks > 0"),
+        mixed,
         block=f"int(if(pivot = crowd, open_blocks + pmod({draw}, crowd_blocks), pmod({draw}, open_blocks)))",
         partner="explode(sequence(0, open_blocks + if(pivot = crowd, 0, crowd_blocks) - 1))",
     )
     return paired.selectExpr(
-        *_TILE[:3],
-        "least(block, partner) AS low_block",
-        "greatest(block, partner) AS high_block",
-        "block",
-        "original",
-        "clique",
+        "xxhash64(region, least(block, partner), greatest(block, partner)) AS tile",
+        "family",
+        "tinyint(sign(block - partner)) AS side",
+        "pivot",
         "copies",
-        "embedding",
-        "slice(buckets, 1, table) AS earlier_buckets",
+        "original",
+        *_sketch(hashing),
     )
 
 
-def _compare(tiles: DataFrame, min_cosine: float) -> DataFrame:
+def _by_tile(tiles: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, offsets in whole_groups(batches, _TILE):
+            if results := [work(batch[first:end]) for first, end in pairwise(offsets.tolist()) if end - first > 1]:
+                yield pa.concat_batches(results)
+
+    return spread_by(tiles, *_TILE).sortWithinPartitions(*_TILE).mapInArrow(apply, schema)
+
+
+def _candidates(tile: pa.RecordBatch, hashing: StableHashing) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sketches = np.column_stack([tile[name].to_numpy() for name in _sketch(hashing)]).view(np.uint64)
+    cliques = pc.coalesce(tile["pivot"], tile["original"]).to_numpy()
+    return hashing.candidates(sketches, cliques, tile["side"].to_numpy(), tile["family"][0].as_py())
+
+
+def _with_candidates(tiles: DataFrame, hashing: StableHashing) -> DataFrame:
+    """The rows that have a candidate in their tile."""
+
+    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
+        is_wanted = np.zeros(len(tile), bool)
+        for left, right in _candidates(tile, hashing):
+            is_wanted[left] = is_wanted[right] = True
+        return tile.filter(is_wanted)
+
+    return _by_tile(tiles, screen, tiles.schema.toDDL())
+
+
+def _compare(tiles: DataFrame, hashing: StableHashing, min_cosine: float) -> DataFrame:
     """Per tile and linked ``node``: its new ``links``, and a ``root`` that it is connected to."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in whole_groups(batches, _TILE):
-            shared = (batch.slice(first, end - first) for first, end in pairwise(offsets.tolist()) if end - first > 1)
-            if found := [_new_links(tile, min_cosine) for tile in shared]:
-                yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
-
-    in_order = spread_by(tiles, *_TILE).sortWithinPartitions(*_TILE)
-    return in_order.mapInArrow(compare, "node bigint, root bigint, links bigint")
-
-
-def _new_links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
-    earlier = tile["earlier_buckets"].flatten().to_numpy().reshape(len(tile), -1).T
-    if (earlier == earlier[:, :1]).all(1).any():
-        return np.empty((3, 0), np.int64)
-    units, blocks, cliques = _unit_rows(tile["embedding"]), tile["block"].to_numpy(), tile["clique"].to_numpy()
-    low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in ("low_block", "high_block"))
-    is_link = (units[low] @ units[high].T >= min_cosine) & (cliques[low, None] != cliques[high])
-    left, right = np.nonzero(np.triu(is_link, 1) if np.array_equal(low, high) else is_link)
-    left, right = low[left], high[right]
-    for buckets in earlier:
-        is_new = buckets[left] != buckets[right]
-        left, right = left[is_new], right[is_new]
-    ids, copies, links = tile["original"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, np.append(left, right), copies[np.append(right, left)])
-    return np.stack([ids, ids[smallest_reachable(len(tile), left, right)], links])[:, links > 0]
+    def confirm(tile: pa.RecordBatch) -> pa.RecordBatch:
+        units, ids, copies = _unit_rows(_matrix(tile["embedding"])), tile["original"], tile["copies"].to_numpy()
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right in _candidates(tile, hashing):
+            is_link = np.einsum("ij,ij->i", units[left], units[right]) >= min_cosine
+            left, right = left[is_link], right[is_link]
+            np.add.at(links, np.append(left, right), copies[np.append(right, left)])
+            roots = smallest_reachable(len(tile), roots[left], roots[right])[roots]
+        return pa.record_batch({"node": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
+
+    return _by_tile(tiles, confirm, "node bigint, root bigint, links bigint")
+
+
+def _judged(hashed: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``component_id`` from the links that were ``found`` and those within each ``clique``."""
+    degrees = summarise(found, ["node AS original"], "sum(links) AS links")
+    grouped = hashed.where("pivot IS NOT NULL OR copies > 1")
+    sizes = summarise(grouped, ["clique"], "sum(copies) - 1 AS fellows", GROUP_ROWS).where("fellows > 0")
+    roots = group_roots(found.select("node", "root").union(grouped.select("original", "clique")))
+    judged = join_summaries(hashed, sizes, ["clique"], "original", "left").join(degrees, "original", "left")
+    return derive(
+        judged.join(roots.toDF("original", "root"), "original", "left"),
+        n_links="coalesce(links, 0) + coalesce(fellows, 0)",
+        component_id="coalesce(root, original)",
+    )

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,10 @@ import pytest
 
 from strainlens.llm import embedding_dedup, minhash
 from strainlens.llm.components import LINKS, group_roots
-from strainlens.llm.embedding_dedup import StableHashing, near_duplicate_vectors
+from strainlens.llm.embedding_dedup import near_duplicate_vectors
 from strainlens.llm.minhash import near_duplicate_groups
 from strainlens.llm.signatures import MinHashScheme, shingle_sets
+from strainlens.llm.stable_hashing import StableHashing
 from strainlens.llm.substring_dedup import longest_repeats, remove_repeats
 from tests.llm.corpora import CLASHING, ODD_TEXTS, TEXTS, components, documents, edited, prose, with_clashes, words_of
 from tests.support import frame, keyed
@@ -174,25 +175,72 @@ def test_vectors_exactly_at_the_threshold_are_linked(spark):
     assert sorted(found.select("vec_id", "component_id").collect()) == [(0, 0), (1, 0), (2, 2)]
 
 
-def test_a_crowd_of_nearly_equal_vectors_is_counted_without_comparing_it(spark, monkeypatch):
-    chance, compared, compare = np.random.default_rng(6), [], embedding_dedup._compare
-    crowd = chance.standard_normal(16) + 1e-3 * chance.standard_normal((3000, 16))
+def rows_given_to(step: str, monkeypatch) -> list[int]:
+    """Record how many rows each call of one step of the vector search receives."""
+    counts, run = [], getattr(embedding_dedup, step)
+
+    def counting(tiles, *rest):
+        counts.append(tiles.count())
+        return run(tiles, *rest)
+
+    monkeypatch.setattr(embedding_dedup, step, counting)
+    return counts
 
-    def counting(tiles, min_cosine):
-        compared.append(tiles.count())
-        return compare(tiles, min_cosine)
 
-    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+def test_a_crowd_of_nearly_equal_vectors_is_counted_without_comparing_it(spark, monkeypatch):
+    chance, compared = np.random.default_rng(6), rows_given_to("_with_candidates", monkeypatch)
+    crowd = chance.standard_normal(16) + 1e-3 * chance.standard_normal((3000, 16))
     found = near_duplicate_vectors(frame(VECTORS, enumerate(crowd.tolist())), block_size=16)
     assert found.select("n_links", "component_id").distinct().collect() == [(2999, 0)] and sum(compared) < 300
 
 
+def test_only_vectors_with_a_partner_are_fetched_and_not_once_per_table(spark, monkeypatch):
+    chance, fetched = np.random.default_rng(7), rows_given_to("_compare", monkeypatch)
+    vectors = chance.standard_normal((3000, 64))
+    vectors[:100] = vectors[100:200] + 0.2 * vectors[:100]
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist()))).where("NOT kept")
+    assert dict(found.select("vec_id", "component_id").collect()) == {100 + at: at for at in range(100)}
+    assert 0 < sum(fetched) <= 210
+
+
+def candidate_pairs(hashing: StableHashing, sketches: np.ndarray, cliques: np.ndarray, blocks: int = 1) -> list[tuple]:
+    """Every pair that a tile of some region reports, as often as it does."""
+    pairs, block = [], np.arange(len(sketches)) % blocks
+    for family, mask in enumerate(hashing.shared_masks):
+        regions = np.unique(sketches & mask, axis=0, return_inverse=True)[1]
+        for region, (low, high) in product(set(regions), combinations_with_replacement(range(blocks), 2)):
+            rows = np.flatnonzero((regions == region) & np.isin(block, [low, high]))
+            sides = np.sign(2 * block[rows] - low - high)
+            for ends in hashing.candidates(sketches[rows], cliques[rows], sides, family) if len(rows) else ():
+                pairs += map(tuple, np.sort(rows[np.column_stack(ends)]).tolist())
+    return sorted(pairs)
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_candidates_are_the_close_pairs_of_any_table_and_come_once(blocks):
+    chance, hashing = np.random.default_rng(3), StableHashing.sized_for(20_000, 0.9, miss_rate=0.2)
+    vectors = chance.standard_normal((300, 24))
+    vectors[:150] = vectors[0] + 0.4 * vectors[:150]
+    vectors[150:200] = vectors[200:250] + 0.5 * vectors[150:200]
+    sketches = hashing.sketches(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    cliques, tables = np.maximum(np.arange(300), 30), hashing.shared_masks[:, None] | hashing.own_masks
+    expected = [
+        (left, right)
+        for left, right in combinations(range(300), 2)
+        if cliques[left] != cliques[right]
+        and np.bitwise_count(differing := sketches[left] ^ sketches[right]).sum() <= hashing.most_differences
+        and (tables & differing == 0).all(2).any()
+    ]
+    assert candidate_pairs(hashing, sketches, cliques, blocks) == expected and len(expected) > 1000
+
+
 @pytest.mark.parametrize("vectors", [1000, 10**6])
 def test_hashing_keeps_its_miss_rate_at_the_threshold(vectors):
     bases = np.linalg.qr(np.random.default_rng(1).standard_normal((4000, 64, 2)))[0]
     first, second = bases[..., 0], bases @ [0.9, 0.19**0.5]
     hashing = StableHashing.sized_for(vectors, 0.9, miss_rate=0.01)
-    assert (hashing.buckets(first) == hashing.buckets(second)).any(1).mean() > 0.98
+    pairs = candidate_pairs(hashing, hashing.sketches(np.vstack([first, second])), np.arange(8000))
+    assert sum(right - left == 4000 for left, right in pairs) / 4000 > 0.98
 
 
 def test_empty_tables_give_empty_results(spark):
