@@ -2,14 +2,16 @@
 
 A model's rules are compiled into a double-array trie (Aoe, IEEE TSE 1989). At each place the longest rule that
 fits applies, and a character without one is copied. All places of a batch walk the trie together, a byte per step.
+A user-defined symbol goes before every rule, and is copied whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from strainlens.llm.arrays import flat_bytes, offsets_of, ranges
+from strainlens.llm.arrays import as_binaries, flat_bytes, offsets_of, ranges
 
 BLANK = ord(" ")
 
@@ -38,19 +40,57 @@ class AlignedTexts:
         return AlignedTexts(np.delete(self.data, places), offsets, np.delete(self.sources, places), self.source_ends)
 
 
+class _Symbols:
+    """Spellings that no rule may touch, as a table of the step that each byte makes from each of their prefixes."""
+
+    def __init__(self, spellings: Sequence[bytes]) -> None:
+        prefixes = sorted({spelling[:end] for spelling in spellings for end in range(1, len(spelling) + 1)})
+        nodes = {prefix: node for node, prefix in enumerate([b"", *prefixes])}
+        self._steps, self._is_whole = np.zeros((len(nodes), 256), np.int32), np.zeros(len(nodes), bool)
+        for prefix in prefixes:
+            self._steps[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
+        self._is_whole[[nodes[spelling] for spelling in spellings]] = True
+
+    def longest(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a symbol starts, and the length of the longest one there."""
+        starts = np.flatnonzero(self._steps[0][data])
+        limits, lengths = offsets[np.searchsorted(offsets, starts, "right")], np.zeros_like(starts)
+        walking, nodes, depth = np.arange(len(starts)), np.zeros_like(starts), 0
+        while len(walking):
+            nodes, depth = self._steps[nodes, data[starts[walking] + depth]], depth + 1
+            lengths[walking[self._is_whole[nodes]]] = depth
+            goes_on = (nodes > 0) & (starts[walking] + depth < limits[walking])
+            walking, nodes = walking[goes_on], nodes[goes_on]
+        return starts[lengths > 0], lengths[lengths > 0]
+
+
 class CharacterMap:
     """Compiled rules: the size of the trie, its 32-bit units, and then the replacements, each ended by a zero."""
 
-    def __init__(self, compiled: bytes) -> None:
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()) -> None:
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._labels, self._values = units & 0x800000FF, units & 0x7FFFFFFF
         self._ends_rule, self._jumps = units & 0x100 != 0, units >> 10 << ((units & 0x200) >> 6)
         self.replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self.replacements == 0)
+        self._symbols = _Symbols(symbols) if symbols else None
 
-    def applied_rules(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start and length of each stretch that a rule replaces, then those of its part of ``replacements``."""
+    def rewrite(self, texts: pa.Array) -> pa.Array:
+        """Valid, non-null texts under the rules alone."""
+        data, offsets = flat_bytes(texts)
+        mapped = _mapped(AlignedTexts(data, offsets, np.arange(len(data)), offsets[1:]), self, data == BLANK)
+        return as_binaries(mapped.data, mapped.offsets).cast(pa.string())
+
+    def applied_rules(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Start and length of each replaced stretch, then those of its new bytes in ``data`` and ``replacements``."""
+        fitting = self._longest_rules(data, offsets)
+        if self._symbols:
+            fitting = np.hstack([np.tile(self._symbols.longest(data, offsets), (2, 1)), fitting])
+            fitting = fitting[:, np.unique(fitting[0], return_index=True)[1]]
+        return fitting[:, _leftmost(fitting[0], fitting[0] + fitting[1])]
+
+    def _longest_rules(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(self._labels[self._jumps[0] ^ data] == data)
         limits = offsets[np.searchsorted(offsets, starts, "right")]
         lengths, values = np.zeros_like(starts), np.zeros_like(starts)
@@ -64,9 +104,8 @@ class CharacterMap:
             goes_on = starts[walking] + depth < limits[walking]
             walking, nodes = walking[goes_on], nodes[goes_on]
         found = np.flatnonzero(lengths)
-        used = found[_leftmost(starts[found], starts[found] + lengths[found])]
-        value_ends = self._terminators[np.searchsorted(self._terminators, values[used])]
-        return starts[used], lengths[used], values[used], value_ends - values[used]
+        value_ends = self._terminators[np.searchsorted(self._terminators, values[found])]
+        return np.stack([starts[found], lengths[found], len(data) + values[found], value_ends - values[found]])
 
 
 def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -81,11 +120,12 @@ def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Normaliser:
-    """A model's character map, if it has one, and its two settings for blanks."""
+    """A model's character map, if it has one, and its settings for blanks, which lead words or trail them."""
 
     character_map: CharacterMap | None
-    adds_leading_blank: bool
+    adds_blank: bool
     removes_extra_blanks: bool
+    blanks_trail: bool = False
 
     def normalise(self, texts: pa.Array) -> AlignedTexts:
         """Normalise valid, non-null texts. Blanks stay blanks; a vocabulary's sign for them becomes one too."""
@@ -97,10 +137,14 @@ class Normaliser:
         if self.removes_extra_blanks:
             others = np.append(np.flatnonzero(~gives_blank), len(data))
             aligned, openings = _squeezed(aligned), others[np.searchsorted(others, openings)]
-        if self.adds_leading_blank:
-            aligned = _with_leading_blanks(aligned, openings, openings < offsets[1:])
+        if self.adds_blank and not self.blanks_trail:
+            aligned = _with_blanks(aligned, aligned.offsets[:-1], openings, openings < offsets[1:])
         aligned = _with_signs_as_blanks(aligned)
-        return _without_trailing_blanks(aligned) if self.removes_extra_blanks else aligned
+        if self.removes_extra_blanks:
+            aligned = _without_trailing_blanks(aligned)
+        if self.adds_blank and self.blanks_trail:
+            aligned = _with_blanks(aligned, aligned.offsets[1:], aligned.source_ends, openings < offsets[1:])
+        return aligned
 
 
 def _character_starts(data: np.ndarray) -> np.ndarray:
@@ -115,10 +159,10 @@ def _mapped(texts: AlignedTexts, character_map: CharacterMap, gives_blank: np.nd
     """Apply the rules, and note in ``gives_blank`` which original bytes turn into a single blank."""
     starts, lengths, values, sizes = character_map.applied_rules(texts.data, texts.offsets)
     covered, pool = ranges(starts, lengths), np.append(texts.data, character_map.replacements)
-    gives_blank[covered] = np.repeat((sizes == 1) & (character_map.replacements[values] == BLANK), lengths)
+    gives_blank[covered] = np.repeat((sizes == 1) & (pool[values] == BLANK), lengths)
     origins, counts = np.arange(len(texts.data)), np.ones(len(texts.data), np.int64)
     counts[covered] = 0
-    origins[starts], counts[starts] = len(texts.data) + values, sizes
+    origins[starts], counts[starts] = values, sizes
     offsets, sources = offsets_of(counts)[texts.offsets], np.repeat(texts.sources, counts)
     return AlignedTexts(pool[ranges(origins, counts)], offsets, sources, texts.source_ends)
 
@@ -132,9 +176,10 @@ def _squeezed(texts: AlignedTexts) -> AlignedTexts:
     return texts.without(np.flatnonzero(is_blank & is_extra[:-1] & ~is_inside))
 
 
-def _with_leading_blanks(texts: AlignedTexts, openings: np.ndarray, wanted: np.ndarray) -> AlignedTexts:
-    places = texts.offsets[:-1][wanted]
-    data, sources = np.insert(texts.data, places, BLANK), np.insert(texts.sources, places, openings[wanted])
+def _with_blanks(texts: AlignedTexts, places: np.ndarray, origins: np.ndarray, wanted: np.ndarray) -> AlignedTexts:
+    """Give each ``wanted`` text one more blank, at its place and with its origin as the source."""
+    places = places[wanted]
+    data, sources = np.insert(texts.data, places, BLANK), np.insert(texts.sources, places, origins[wanted])
     return AlignedTexts(data, texts.offsets + offsets_of(wanted), sources, texts.source_ends)
 
 

@@ -18,13 +18,13 @@ from strainlens.llm.tokenizing import FragmentMemory
 _PIECE, _TRAINING, _NORMALISATION, _DENORMALISATION = 1, 2, 3, 5
 _SPELLING, _KIND = 1, 3
 _ALGORITHM, _BLANKS_TRAIL, _UNKNOWN_TEXT = 3, 24, 44
-_CHARACTER_MAP, _LEADING_BLANK, _NO_EXTRA_BLANKS, _BLANKS_AS_SIGNS = 2, 3, 4, 5
+_CHARACTER_MAP, _ADDED_BLANK, _NO_EXTRA_BLANKS, _BLANKS_AS_SIGNS = 2, 3, 4, 5
 
 _UNIGRAM, _BYTE_PAIRS = 1, 2
 
 # Appended to a model file, these settings override its own and leave a text as it is.
 _NO_NORMALISATION = bytes(
-    [_NORMALISATION << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _LEADING_BLANK << 3, 0, _NO_EXTRA_BLANKS << 3, 0]
+    [_NORMALISATION << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDED_BLANK << 3, 0, _NO_EXTRA_BLANKS << 3, 0]
 )
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -54,21 +54,24 @@ class PieceModel:
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
         spellings = [piece[_SPELLING].replace(BLANK_SIGN, b" ") for piece in pieces]
         kinds = np.array([piece.get(_KIND, _Kind.NORMAL) for piece in pieces])
-        rules = settings.get(_CHARACTER_MAP)
+        symbols = [piece[_SPELLING] for piece in pieces if piece.get(_KIND) == _Kind.USER_DEFINED]
+        rules, decoding_rules = settings.get(_CHARACTER_MAP), undoing.get(_CHARACTER_MAP)
         _refuse(
-            blanks_after_words=training.get(_BLANKS_TRAIL),
             no_piece_for_a_blank=b" " not in spellings or not settings.get(_BLANKS_AS_SIGNS, True),
-            rules_for_decoding=undoing.get(_CHARACTER_MAP),
-            both_rules_and_symbols_that_bypass_them=rules and _Kind.USER_DEFINED in kinds,
+            settings_for_blanks_in_decoding=decoding_rules
+            and any(undoing.get(setting, True) for setting in (_ADDED_BLANK, _NO_EXTRA_BLANKS, _BLANKS_AS_SIGNS)),
         )
         self.normaliser = Normaliser(
-            CharacterMap(rules) if rules else None,
-            bool(settings.get(_LEADING_BLANK, True)),
+            CharacterMap(rules, symbols) if rules else None,
+            bool(settings.get(_ADDED_BLANK, True)),
             bool(settings.get(_NO_EXTRA_BLANKS, True)),
+            bool(training.get(_BLANKS_TRAIL)),
         )
+        self._decoding_map = CharacterMap(decoding_rules) if decoding_rules else None
         self._cutter = SentencePieceProcessor(model_proto=model_file + _NO_NORMALISATION)
         self._memory = FragmentMemory()
-        crosses_words = any(b" " in spelling.lstrip(b" ") for spelling in spellings)
+        strip = bytes.rstrip if self.normaliser.blanks_trail else bytes.lstrip
+        crosses_words = any(b" " in strip(spelling, b" ") for spelling in spellings)
         self._cuts_words_alone = training.get(_ALGORITHM, _UNIGRAM) == _BYTE_PAIRS and not crosses_words
         self._learn_surfaces(spellings, kinds, training.get(_UNKNOWN_TEXT, " \N{DOUBLE QUESTION MARK} ".encode()))
 
@@ -79,7 +82,7 @@ class PieceModel:
             bytes.fromhex(spelling[3:-1].decode()) if kind == _Kind.BYTE else special.get(kind, spelling)
             for spelling, kind in zip(spellings, kinds.tolist(), strict=True)
         ]
-        strips = self.normaliser.adds_leading_blank or self.normaliser.removes_extra_blanks
+        strips = self.normaliser.adds_blank or self.normaliser.removes_extra_blanks
         loses_blank = strips & ~np.isin(kinds, [_Kind.BYTE, _Kind.UNKNOWN])
         openers = [text.removeprefix(b" ") if loses else text for text, loses in zip(texts, loses_blank, strict=True)]
         self._surfaces, self._widths = pa.array(texts + openers, pa.binary()), np.fromiter(map(len, texts), np.int32)
@@ -90,7 +93,8 @@ class PieceModel:
         aligned, text_starts = self.normaliser.normalise(texts), flat_bytes(texts)[1][:-1]
         is_cut = np.zeros(len(aligned.data) + 1, bool)
         if self._cuts_words_alone:
-            is_cut[1:-1] = (aligned.data[1:] == BLANK) & (aligned.data[:-1] != BLANK)
+            may_open = aligned.data != BLANK if self.normaliser.blanks_trail else aligned.data == BLANK
+            is_cut[1:-1] = may_open[1:] > may_open[:-1]
         is_cut[aligned.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(aligned.data, cuts).dictionary_encode()
@@ -123,12 +127,16 @@ class PieceModel:
         after_opening = np.minimum(opening[np.searchsorted(opening, offsets[:-1])] + 1, offsets[1:])
         forms[ranges(offsets[:-1], after_opening - offsets[:-1])] += size
         data, bounds = flat_bytes(self._surfaces.take(forms))
-        texts = as_binaries(data, bounds[offsets])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped], pa.string())
+        texts = _as_valid_texts(as_binaries(data, bounds[offsets]))
+        return self._decoding_map.rewrite(texts) if self._decoding_map else texts
+
+
+def _as_valid_texts(binaries: pa.Array) -> pa.Array:
+    try:
+        return binaries.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (text.decode(errors="surrogateescape") for text in binaries.to_pylist())
+        return pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped], pa.string())
 
 
 def _refuse(**features: object) -> None:

@@ -26,16 +26,31 @@ def awkward_texts(count: int) -> list[str]:
     return ["".join(chance.choices(AWKWARD, k=chance.randrange(12))) for _ in range(count)]
 
 
-def model_with(rules: str = "", *, bytes_for_unknown: bool = True, algorithm: str = "BPE", **settings) -> bytes:
+def compiled(rules: str) -> bytes:
+    return (Path(sentencepiece.__file__).with_name("package_data") / f"{rules}.bin").read_bytes()
+
+
+def model_with(
+    rules="", *, bytes_for_unknown=True, algorithm="BPE", symbols=(), blanks_trail=False, decoding_rules="", **settings
+) -> bytes:
     """The public vocabulary under other settings; nothing is trained."""
     model = sentencepiece_model_pb2.ModelProto.FromString(tokenizer_file(PIECE_MODEL).read_bytes())
     if rules:
-        compiled = Path(sentencepiece.__file__).with_name("package_data") / f"{rules}.bin"
-        settings["precompiled_charsmap"] = compiled.read_bytes()
+        settings["precompiled_charsmap"] = compiled(rules)
     model.normalizer_spec.MergeFrom(sentencepiece_model_pb2.NormalizerSpec(**settings))
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = algorithm, bytes_for_unknown
     if not bytes_for_unknown:
         del model.pieces[3:259]
+    if blanks_trail:
+        model.trainer_spec.treat_whitespace_as_suffix = True
+        for piece in model.pieces:
+            piece.piece = piece.piece.lstrip("▁").ljust(len(piece.piece), "▁")
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type="USER_DEFINED")
+    if decoding_rules:
+        undoing = model.denormalizer_spec
+        undoing.add_dummy_prefix = undoing.remove_extra_whitespaces = undoing.escape_whitespaces = False
+        undoing.precompiled_charsmap = compiled(decoding_rules)
     return model.SerializeToString()
 
 
@@ -44,6 +59,9 @@ def library_pieces(library: SentencePieceProcessor, text: str | None) -> list[tu
     return [(piece.id, piece.begin, piece.end) for piece in encoded.pieces]
 
 
+# Symbols that rules would change, that begin one another, and that end within what a rule would join.
+SYMBOLS = ["㍿", "㍿A", "Aｶ", "\t\n", "ﬁ①", "가"]
+
 MODELS = {
     "as published": {},
     "rules": {"rules": "nfkc"},
@@ -52,6 +70,11 @@ MODELS = {
     "blanks untouched": {"add_dummy_prefix": False},
     "unknown pieces": {"bytes_for_unknown": False, "remove_extra_whitespaces": True},
     "unigram": {"algorithm": "UNIGRAM", "rules": "nmt_nfkc"},
+    "symbols that bypass rules": {"rules": "nmt_nfkc_cf", "symbols": SYMBOLS, "remove_extra_whitespaces": True},
+    "unigram with symbols": {"algorithm": "UNIGRAM", "rules": "nfkc", "symbols": SYMBOLS},
+    "trailing blanks": {"blanks_trail": True},
+    "trailing blanks, squeezed": {"blanks_trail": True, "rules": "nmt_nfkc", "remove_extra_whitespaces": True},
+    "rules for decoding": {"decoding_rules": "nmt_nfkc_cf"},
 }
 
 
