@@ -14,7 +14,7 @@ from strainlens.llm.arrays import offsets_of, owners_of, ranges, row_sums, stret
 BLOCK = 128
 
 # Cosines are compared at this many decimals, so that the order of a sum cannot decide a tie.
-_DECIMALS = 12
+DECIMALS = 12
 _TERMS_PER_PASS = 1 << 12
 
 
@@ -78,7 +78,7 @@ class BlockMaxIndex(NamedTuple):
             rows = filled[first:end]
             some = queries.take(rows)
             bounds = np.add.reduceat(self.maxima[some.terms] * some.weights[:, None], some.offsets[:-1])
-            bounds, live = bounds.round(_DECIMALS), np.arange(len(rows))
+            bounds, live = bounds.round(DECIMALS), np.arange(len(rows))
             for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
                 bound, last, last_cosine = bounds[live, blocks[live]], found[rows[live], -1], cosines[rows[live], -1]
                 live = live[(bound > last_cosine) | ((bound == last_cosine) & (blocks[live] * BLOCK < last))]
@@ -99,4 +99,4 @@ class BlockMaxIndex(NamedTuple):
         postings = ranges(self.cell_offsets[cells], sizes)
         targets = np.repeat(rows * BLOCK, sizes) + self.examples[postings] % BLOCK
         products = np.repeat(queries.weights, sizes) * self.weights[postings]
-        return np.bincount(targets, products, queries.count * BLOCK).reshape(-1, BLOCK).round(_DECIMALS)
+        return np.bincount(targets, products, queries.count * BLOCK).reshape(-1, BLOCK).round(DECIMALS)

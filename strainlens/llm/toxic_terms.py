@@ -1,4 +1,4 @@
-"""The vocabulary in which documents are compared for toxicity.
+"""The vocabularies in which documents are compared for toxicity.
 
 A few insults decide the label of a long text, and in the full vocabulary its nearest neighbours would merely
 share its topic. As is usual for nearest-neighbour text classifiers, terms are therefore selected by their
@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import as_binaries, as_lists, offsets_of, ranges, row_sums, text_slices
+from strainlens.llm.arrays import as_binaries, as_lists, offsets_of, ranges, row_sums, stretches, text_slices
 from strainlens.llm.block_max import SparseRows
 from strainlens.llm.frames import with_running_total
-from strainlens.llm.words import plain_words
+from strainlens.llm.words import Words, plain_words
 from strainlens.operators.relational import derive, summarise
 from strainlens.workspace import checkpointed_with, staged
 
@@ -118,15 +118,25 @@ def _is_marker(toxic: np.ndarray, clean: np.ndarray, base_rate: np.ndarray | flo
     return (toxic / count >= base_rate + (1 - base_rate) / 4) & (surprise >= _SIGNIFICANCE)
 
 
-def with_term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+def extended_by_words(terms: pa.Array, examples: DataFrame) -> pa.Array:
+    """``terms``, followed by all other words of the examples in alphabetical order."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2 << 20):
+            yield pa.record_batch({"word": _coded(plain_words(batch["text"])).dictionary.cast(pa.string())})
+
+    words = examples.mapInArrow(spell, "word string").distinct().toArrow()["word"].combine_chunks().sort()
+    return pa.concat_arrays([terms, words.filter(pc.invert(pc.is_in(words, terms))).cast(pa.string())])
+
+
+def with_term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """Replace ``text`` by ``terms``, the places in ``vocabulary`` of those that it has, and their ``counts``."""
     shared, others = texts.sparkSession.sparkContext.broadcast(vocabulary), texts.drop("text")
     columns = others.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(shared.value, pa.string())
         for batch in text_slices(batches, 2 << 20):
-            _, rows = _term_counts(batch["text"], known)
+            _, rows = _term_counts(batch["text"], shared.value)
             lists = [as_lists(values.astype(np.int32), rows.offsets) for values in (rows.terms, rows.weights)]
             yield pa.record_batch([*batch.select(columns).columns, *lists], names=[*columns, "terms", "counts"])
 
@@ -139,11 +149,22 @@ def counted_rows(batch: pa.RecordBatch | pa.Table) -> SparseRows:
     return SparseRows(offsets_of(pc.list_value_length(batch["terms"]).to_numpy()), terms, counts)
 
 
+def term_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``size`` entries of ``terms``."""
+    for batch in batches:
+        for first, end in stretches(offsets_of(pc.list_value_length(batch["terms"]).to_numpy()), size):
+            yield batch.slice(first, end - first)
+
+
+def _coded(words: Words) -> pa.DictionaryArray:
+    with_gaps = as_binaries(words.data, np.append(np.column_stack([words.starts, words.ends]), len(words.data)))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+
+
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
     """Count the terms of ``vocabulary``, or all terms. Stems are cut once per distinct word."""
     words = plain_words(texts)
-    with_gaps = as_binaries(words.data, np.append(np.column_stack([words.starts, words.ends]), len(words.data)))
-    coded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    coded = _coded(words)
     distinct = coded.dictionary.cast(pa.string())
     lengths, forms = pc.utf8_length(distinct), [distinct]
     for length in _STEM_LENGTHS:

@@ -1,16 +1,24 @@
-"""Toxicity scores from the votes of the nearest labelled examples by TF-IDF cosine, with those examples as evidence."""
+"""Toxicity scores from the votes of the nearest labelled examples by TF-IDF cosine, with those examples as evidence.
+
+A text that has a term which marks toxic examples is compared by such terms, since its other words would only find
+examples on its topic. Any other text is compared by all its words. That catches, for instance, a near copy of a
+toxic example whose insult is too rare to be known as one.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainlens.llm.arrays import as_lists, offsets_of, owners_of
+from strainlens.llm.arrays import as_lists, matrix_rows, offsets_of, owners_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.frames import identified_texts
-from strainlens.llm.toxic_terms import counted_rows, select_terms, with_term_counts
+from strainlens.llm.toxic_terms import counted_rows, extended_by_words, select_terms, term_slices, with_term_counts
+from strainlens.llm.word_index import WordIndex, index_examples
 from strainlens.operators.relational import summarise
 from strainlens.workspace import checkpointed_with, spread_by, staged
 
@@ -25,47 +33,59 @@ _FAINT_VOTE = 0.01
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 20_000, page_postings: int = 1 << 22
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 10,
+    max_examples: int = 20_000,
+    page_postings: int = 1 << 22,
+    max_example_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``score`` (how likely it is toxic), ``matched_terms`` and ``evidence``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Of the labelled documents, a hash picks at most ``max_examples``;
-    that bounds what is fitted in one place and broadcast. All their terms are considered, in pages of about
-    ``page_postings`` pairs of term and example, which do not affect the result. Document frequencies come from
-    all documents, whose texts are not shuffled. A neighbour at cosine distance d votes with weight (1 - d)^2,
-    and a logistic curve, fitted to the votes that examples get from the other folds, makes votes a probability.
-
-    A score depends on the text alone. A text without a selected term, such as an empty one, has no neighbours
-    and gets the toxic rate of such examples; without any label, all scores are 0. Null labels are ignored.
-    Equal texts are one example, which is toxic if any of its labels is. Repeated rows each get a row.
-    Equally near examples vote in the order of the index: by their heaviest term, number of terms and hash.
+    ``labels`` has ``doc_id`` and ``toxic``. Of the labelled documents, a hash picks at most ``max_examples`` with at
+    most ``max_example_bytes`` of text; that bounds what is fitted in one place and broadcast. All their terms are
+    considered, in pages of about ``page_postings`` pairs of term and example, which do not affect the result.
+    Document frequencies come from all documents, whose texts are not shuffled. A neighbour at cosine distance d
+    votes with weight (1 - d)^2, and a logistic curve, fitted to the votes that examples get from other examples,
+    makes votes a probability. Texts with and without ``matched_terms`` each have their own curve.
+
+    A score depends on the text alone. Only a text that shares no term with an example, such as an empty one, has no
+    neighbours; it gets the toxic rate of the examples without a marking term. Without any label, all scores are 0.
+    Null labels are ignored. Equal texts are one example, which is toxic if any of its labels is. Repeated rows each
+    get a row. Equally near examples vote in the order of the index: by their heaviest marking term, or else their
+    commonest term, then by their number of terms and their hash.
     """
     texts = identified_texts(docs)
-    examples = spread_by(staged(_examples(texts, labels, max_examples)), "doc_id")
-    drawn = examples.select("draw", "doc_id", "toxic").toArrow().sort_by("draw")
-    is_toxic, numbers = drawn["toxic"].to_numpy(), np.arange(len(drawn))
+    examples, drawn = _within(staged(_examples(texts, labels, max_examples)), max_example_bytes)
+    is_toxic, draws, numbers = drawn["toxic"].to_numpy(), drawn["draw"].to_numpy(), np.arange(len(drawn))
     samples = np.array([np.ones(len(drawn), bool), *(numbers % _FOLDS != fold for fold in range(_FOLDS))])
-    vocabulary, (chosen, *chosen_in_folds) = select_terms(
-        examples, drawn["draw"].to_numpy(), is_toxic, samples, page_postings
-    )
-    folds = [np.flatnonzero(sample) for sample in samples[1:]]
+    selected, (chosen, *chosen_in_folds) = select_terms(examples, draws, is_toxic, samples, page_postings)
+    markers, folds = pa.array(selected, pa.string()), [np.flatnonzero(sample) for sample in samples[1:]]
+    vocabulary = extended_by_words(markers, examples)
 
-    rows = counted_rows(with_term_counts(examples, vocabulary).toArrow().sort_by("draw"))
+    rows = counted_rows(with_term_counts(examples, markers).toArrow().sort_by("draw"))
     counted, (documents,) = checkpointed_with(with_term_counts(texts, vocabulary), "count(*)", save=staged)
     idf = _inverse_frequencies(counted, len(vocabulary), documents)
 
     votes = np.zeros((rows.count, 3))
     for fold, in_fold in zip(folds, chosen_in_folds, strict=True):
-        others = np.setdiff1d(np.arange(rows.count), fold)
-        voters = _voters(rows, fold, is_toxic, in_fold, idf)
+        others = np.setdiff1d(numbers, fold)
+        voters = _voters(rows, fold, is_toxic, in_fold, idf[: len(markers)])
         votes[others] = _votes(*_nearest(voters, rows.take(others), neighbours)[1:])
+    curve = _fit_curve(votes, is_toxic) if rows.count else np.array([-np.inf, 0, 0])
+
+    worded = staged(with_term_counts(examples, vocabulary))
+    word_voters = docs.sparkSession.sparkContext.broadcast(_word_voters(worded, vocabulary, draws, is_toxic, idf))
+    word_votes, verdicts = _votes_of_others(worded, draws, ~votes[:, 1:].any(1), word_voters, neighbours)
     model = {
-        **_voters(rows, np.arange(rows.count), is_toxic, chosen, idf),
-        "vocabulary": np.array(vocabulary, object)[chosen],
+        **_voters(rows, numbers, is_toxic, chosen, idf[: len(markers)]),
+        "chosen": np.pad(chosen, (0, len(vocabulary) - len(markers))),
+        "vocabulary": markers.filter(chosen),
         "example_ids": drawn["doc_id"].to_numpy(),
-        "curve": _fit_curve(votes, is_toxic) if rows.count else np.array([-np.inf, 0, 0]),
+        "curve": curve,
+        "word_curve": _fit_rising_curve(word_votes, verdicts) if len(verdicts) else curve * [1, 0, 0],
     }
-    return _scored(counted, model, neighbours)
+    return _scored(counted, model, word_voters, neighbours)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -77,6 +97,14 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return distinct.withColumn("draw", F.xxhash64("text"))
 
 
+def _within(examples: DataFrame, most_bytes: int) -> tuple[DataFrame, pa.Table]:
+    """The first examples by ``draw`` that fit into ``most_bytes``, and the same without their texts, in that order."""
+    fitting = examples.where(f"octet_length(text) <= {most_bytes}")
+    drawn = fitting.selectExpr("draw", "doc_id", "toxic", "octet_length(text) AS size").toArrow().sort_by("draw")
+    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= most_bytes)
+    return spread_by(fitting.where(F.col("draw") <= F.lit(pc.max(drawn["draw"]).as_py())), "doc_id"), drawn
+
+
 def _inverse_frequencies(counted: DataFrame, term_count: int, documents: int) -> np.ndarray:
     found = counted.selectExpr("explode(terms) AS term").groupBy("term").count().toArrow()
     frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), term_count)
@@ -93,10 +121,20 @@ def _voters(rows: SparseRows, among: np.ndarray, is_toxic: np.ndarray, chosen: n
     return {"index": tuple(index), "rows": among[order], "is_toxic": is_toxic, "chosen": chosen, "idf": idf[chosen]}
 
 
-def _nearest(voters: dict, counts: SparseRows, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_voters(
+    worded: DataFrame, vocabulary: pa.Array, draws: np.ndarray, is_toxic: np.ndarray, idf: np.ndarray
+) -> dict:
+    """Index all examples by all their words."""
+    is_word = ~pc.ends_with(vocabulary, "*").to_numpy(zero_copy_only=False)
+    index, indexed_draws = index_examples(worded, is_word, idf[is_word])
+    rows = np.searchsorted(draws, indexed_draws)
+    return {"index": tuple(index), "rows": rows, "is_toxic": is_toxic, "chosen": is_word, "idf": idf[is_word]}
+
+
+def _nearest(voters: dict, counts: SparseRows, neighbours: int, index: type = BlockMaxIndex) -> tuple[np.ndarray, ...]:
     """The sample rows of each query's neighbours, their labels and their cosines. A cosine of 0 means none."""
     queries = counts.restricted(voters["chosen"]).tf_idf(voters["idf"])
-    found, cosines = BlockMaxIndex(*voters["index"]).nearest(queries, neighbours)
+    found, cosines = index(*voters["index"]).nearest(queries, neighbours)
     rows = np.append(voters["rows"], -1)[found]
     return rows, np.append(voters["is_toxic"], False)[rows], cosines
 
@@ -108,6 +146,25 @@ def _votes(is_toxic: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(weights)), np.log1p(toxic), np.log1p(clean)])
 
 
+def _votes_of_others(
+    worded: DataFrame, draws: np.ndarray, is_asked: np.ndarray, word_voters: Broadcast, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The votes by all words that the flagged examples get from any but themselves, and their labels."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in term_slices(batches):
+            own = np.searchsorted(draws, batch["draw"].to_numpy())
+            asked, own = batch.filter(is_asked[own]), own[is_asked[own]]
+            rows, is_toxic, cosines = _nearest(word_voters.value, counted_rows(asked), neighbours + 1, WordIndex)
+            is_other = rows != own[:, None]
+            cosines *= is_other & (is_other.cumsum(1) <= neighbours)
+            voted = pa.record_batch({"votes": matrix_rows(_votes(is_toxic, cosines)), "toxic": asked["toxic"]})
+            yield voted.filter(cosines.any(1))
+
+    found = spread_by(worded, "doc_id").mapInArrow(vote, "votes array<double>, toxic boolean").toArrow()
+    return pc.list_flatten(found["votes"]).to_numpy().reshape(-1, 3), found["toxic"].to_numpy()
+
+
 def _probabilities(votes: np.ndarray, curve: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((votes * curve).sum(1) / 2)) / 2
 
@@ -128,24 +185,35 @@ def _fit_curve(votes: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
             return curve
 
 
-def _scored(counted: DataFrame, model: dict, neighbours: int) -> DataFrame:
+def _fit_rising_curve(votes: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """A curve that toxic votes never lower and clean votes never raise, as chance may have it where they say little."""
+    curve = _fit_curve(votes, is_toxic)
+    is_sound = curve * [0, 1, -1] >= 0
+    return curve if is_sound.all() else _fit_rising_curve(votes * is_sound, is_toxic)
+
+
+def _scored(counted: DataFrame, model: dict, word_voters: Broadcast, neighbours: int) -> DataFrame:
     shared = counted.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        for batch in batches:
+        for batch in term_slices(batches):
             counts = counted_rows(batch)
+            matched = counts.restricted(fitted["chosen"])
+            unmarked = np.flatnonzero(np.diff(matched.offsets) == 0)
             rows, is_toxic, cosines = _nearest(fitted, counts, neighbours)
-            matched, found = counts.restricted(fitted["chosen"]), cosines > 0
+            by_words = _nearest(word_voters.value, counts.take(unmarked), neighbours, WordIndex)
+            rows[unmarked], is_toxic[unmarked], cosines[unmarked] = by_words
+            found, curves = cosines > 0, np.tile(fitted["curve"], (len(batch), 1))
+            curves[unmarked[found[unmarked, 0]]] = fitted["word_curve"]
             evidence = pa.StructArray.from_arrays(
                 [fitted["example_ids"][rows[found]], is_toxic[found], cosines[found]], ["example_id", "toxic", "cosine"]
             )
-            terms = pa.array(fitted["vocabulary"][matched.terms], pa.string())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": _probabilities(_votes(is_toxic, cosines), fitted["curve"]),
-                    "matched_terms": as_lists(terms, matched.offsets),
+                    "score": _probabilities(_votes(is_toxic, cosines), curves),
+                    "matched_terms": as_lists(fitted["vocabulary"].take(matched.terms), matched.offsets),
                     "evidence": as_lists(evidence, offsets_of(found.sum(1))),
                 }
             )

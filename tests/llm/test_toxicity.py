@@ -7,12 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strainlens.llm.arrays import offsets_of
+from strainlens.llm.arrays import as_binaries, offsets_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.queries import nearest_example_toxicity
 from strainlens.llm.tables import corpus_table
 from strainlens.llm.toxicity import toxicity_scores
-from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, prose
+from strainlens.llm.word_index import WordIndex
+from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, edited, prose
 from tests.support import frame, keyed
 
 LABELS = "doc_id bigint, toxic int"
@@ -44,6 +45,33 @@ def test_blocks_that_cannot_hold_a_neighbour_are_not_scored(monkeypatch):
     assert 1 <= len(scored) <= 3 < index.maxima.shape[1]
 
 
+def word_index(dense: np.ndarray, long_lists: int) -> WordIndex:
+    terms, holders = dense.T.nonzero()
+    bounds = offsets_of((dense > 0).sum(0))
+    lists = (as_binaries(values, bounds) for values in (holders.astype(np.int32), dense[holders, terms]))
+    return WordIndex.of(*lists, len(dense), long_lists)
+
+
+@pytest.mark.parametrize("long_lists", [0, 8, 256])
+@pytest.mark.parametrize("examples, count", [(20, 10), (3000, 1), (3000, 10)])
+def test_the_word_index_finds_exactly_the_nearest_examples(examples, count, long_lists):
+    idf = np.linspace(1, 6, 200)
+    (_, dense_examples), (queries, dense_queries) = unit_rows(1, examples, idf), unit_rows(2, 700, idf)
+    found, cosines = word_index(dense_examples, long_lists).nearest(queries, count)
+    products = (dense_queries @ dense_examples.T).round(12)
+    best = np.argsort(-products, axis=1, kind="stable")[:, :count]
+    assert cosines == pytest.approx(np.take_along_axis(products, best, 1), abs=1e-11)
+    assert (found == np.where(cosines > 0, best, -1)).all()
+
+
+def test_the_word_index_skips_blocks_whose_maxima_are_too_low(monkeypatch):
+    angles, scored, block_cosines = np.linspace(0.1, 1.5, 5000), [], WordIndex._block_cosines
+    index = word_index(np.column_stack([np.cos(angles), np.sin(angles)]), long_lists=1)
+    monkeypatch.setattr(WordIndex, "_block_cosines", lambda *given: scored.append(1) or block_cosines(*given))
+    found, _ = index.nearest(SparseRows(np.array([0, 2]), np.array([0, 1]), np.array([0.05, 0.9975**0.5])), 3)
+    assert found.tolist() == [[4999, 4998, 4997]] and 1 <= len(scored) <= 4 < len(index.blocks)
+
+
 def test_unseen_inflections_are_caught_and_the_evidence_shares_them(spark):
     chance = random.Random(1)
     texts = [prose(seed, 60) + f" Grumbl{prose(seed, 1)}!" * (seed % 8 == 0) for seed in range(400)]
@@ -56,7 +84,8 @@ def test_unseen_inflections_are_caught_and_the_evidence_shares_them(spark):
             assert scores[doc_id]["score"] > 0.9 and scores[doc_id]["matched_terms"] == ["gru*"]
             assert [(near["example_id"] % 8, near["toxic"]) for near in scores[doc_id]["evidence"]] == [(0, True)] * 10
         else:
-            assert 0 < scores[doc_id]["score"] < 0.05 and scores[doc_id]["evidence"] == []
+            assert 0 < scores[doc_id]["score"] < 0.05 and scores[doc_id]["matched_terms"] == []
+            assert len(scores[doc_id]["evidence"]) == (0 if text in ODD_TEXTS else 10)
 
 
 def test_an_insult_that_begins_with_a_shorter_one_is_learnt(spark):
@@ -73,8 +102,18 @@ def test_neighbours_and_votes_equal_those_worked_out_from_the_texts(spark):
     is_toxic = [bool(own) and seed % 30 > 0 for seed, own in enumerate(used)]
     scores = keyed(toxicity_scores(documents(texts), frame(LABELS, enumerate(map(int, is_toxic)))), "doc_id")
 
-    idf = {word: 1 + math.log(601 / (1 + sum(word in own for own in used))) for word in insults}
-    vectors = np.array([[(1 + math.log(own[w])) * idf[w] if own[w] else 0 for w in insults] for own in used])
+    marked, unmarked = ({at: row for at, row in scores.items() if bool(used[at]) == kind} for kind in (True, False))
+    assert (len(marked), len(unmarked)) == (200, 400)
+    assert curve_behind(marked, used, is_toxic)[1] > 0
+    _, toxic_slope, clean_slope = curve_behind(unmarked, [Counter(text.split()) for text in texts], is_toxic)
+    assert toxic_slope > -1e-9 and clean_slope < 1e-9
+
+
+def curve_behind(scores: dict, used: list[Counter], is_toxic: list[bool]) -> np.ndarray:
+    """Check the evidence against all cosines over the ``used`` words, and that one curve makes votes the scores."""
+    holders = Counter(word for own in used for word in own)
+    idf = {word: 1 + math.log((1 + len(used)) / (1 + count)) for word, count in holders.items()}
+    vectors = np.array([[(1 + math.log(own[w])) * idf[w] if w in own else 0 for w in idf] for own in used])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     votes, log_odds = [], []
     for doc_id, row in scores.items():
@@ -84,7 +123,26 @@ def test_neighbours_and_votes_equal_those_worked_out_from_the_texts(spark):
         votes.append([1, *map(math.log1p, weights)])
         log_odds.append(math.log(row["score"] / (1 - row["score"])))
     curve = np.linalg.lstsq(votes, log_odds)[0]
-    assert list(votes @ curve) == pytest.approx(log_odds) and curve[1] > 0
+    assert list(votes @ curve) == pytest.approx(log_odds)
+    return curve
+
+
+def test_a_near_copy_of_a_toxic_example_is_caught_without_a_marking_term(spark):
+    chance = random.Random(3)
+    originals = [" ".join("".join(chance.choices("bcdfghklmnprstvw", k=8)) for _ in range(12)) for _ in range(200)]
+    texts = [edited(text, 200 * copy + at, 1) for copy in range(3) for at, text in enumerate(originals)]
+    labels = frame(LABELS, [(at, int(at % 5 == 0)) for at in range(400)])
+    scores = keyed(toxicity_scores(documents(texts), labels), "doc_id")
+    unmarked = [at for at in range(400, 600) if not scores[at]["matched_terms"]]
+    assert len(unmarked) > 180
+    assert [at for at in unmarked if scores[at]["score"] > 0.5] == [at for at in unmarked if at % 5 == 0]
+
+
+def test_the_examples_keep_within_their_bytes_and_every_text_is_still_scored(spark):
+    texts = [prose(0, 5000), *(f"shared own{at:03}" for at in range(1, 60))]
+    labels = frame(LABELS, [(at, 0) for at in range(60)])
+    scores = toxicity_scores(documents(texts), labels, max_example_bytes=7 * len(texts[1])).collect()
+    assert len(scores) == 60 and len({near.example_id for row in scores for near in row.evidence}) == 7
 
 
 def flooded_corpus():
