@@ -21,6 +21,7 @@ from strainlens.workspace import checkpointed_with, staged
 
 _POSTINGS = "term string, holders array<int>, toxic bigint"
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
+_SLICE_BYTES = 4 << 20
 
 # A term is selected if chance would give its toxic share with a probability under exp(-_SIGNIFICANCE).
 _SIGNIFICANCE = 9.0
@@ -38,11 +39,13 @@ def select_terms(
     bounds the selection, to ``_EXPLAINING_TERMS`` terms per toxic example, however many candidates there are.
     Otherwise a term is passed over only if a selected word start covers every word that it stands for.
 
-    ``examples`` has ``text`` and ``draw``, and is numbered by the sorted ``draws``. Each row of ``samples`` flags
-    the examples of one selection. Returns the terms that any has selected, and for each a row that flags its own.
+    ``examples`` has ``text``, ``toxic`` and ``draw``, and is numbered by the sorted ``draws``. Each row of ``samples``
+    flags the examples of one selection. Returns the terms that any has selected, and for each a row that flags its own.
+    Posting lists are made only for terms in enough toxic examples to be significant if no clean one had them.
     """
     base_rates = ((samples & is_toxic).sum(1) + 1) / (samples.sum(1) + 2)
-    candidates = _possible_markers(_postings(examples, draws, is_toxic), is_toxic, samples, base_rates)
+    frequent = _terms_of_at_least(examples.where("toxic"), int(_SIGNIFICANCE / -np.log(base_rates.min())))
+    candidates = _possible_markers(_postings(examples, frequent, draws, is_toxic), is_toxic, samples, base_rates)
     explaining, selected = np.zeros(samples.shape, np.int64), [set() for _ in samples]
     terms, flags = [], []
     for term, holders in _best_first(candidates, page_postings):
@@ -60,21 +63,34 @@ def select_terms(
     return terms, np.array(flags, bool).reshape(-1, len(samples)).T
 
 
-def _postings(examples: DataFrame, draws: np.ndarray, is_toxic: np.ndarray) -> DataFrame:
+def _terms_of_at_least(examples: DataFrame, fewest: int) -> pa.Array:
+    """The terms that ``fewest`` or more of the examples have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            terms, rows = _term_counts(batch["text"])
+            yield pa.record_batch({"term": terms, "holders": np.bincount(rows.terms, minlength=len(terms))})
+
+    totals = summarise(examples.mapInArrow(count, "term string, holders bigint"), ["term"], "sum(holders) AS holders")
+    return totals.where(f"holders >= {fewest}").toArrow()["term"].combine_chunks().cast(pa.string())
+
+
+def _postings(examples: DataFrame, vocabulary: pa.Array, draws: np.ndarray, is_toxic: np.ndarray) -> DataFrame:
     """Per ``term``: the numbers of the examples that are its ``holders``, and how many of them are ``toxic``."""
+    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
-            terms, rows = _term_counts(batch["text"])
+        for batch in text_slices(batches, _SLICE_BYTES):
+            terms, rows = _term_counts(batch["text"], shared.value)
             numbers = np.searchsorted(draws, batch["draw"].to_numpy()).astype(np.int32)
             holders = np.repeat(numbers, np.diff(rows.offsets))[np.argsort(rows.terms)]
             bounds = offsets_of(np.bincount(rows.terms, minlength=len(terms)))
             toxic = row_sums(is_toxic[holders], bounds)
-            yield pa.record_batch({"term": terms, "holders": as_lists(holders, bounds), "toxic": toxic})
+            lists = pa.record_batch({"term": terms, "holders": as_lists(holders, bounds), "toxic": toxic})
+            yield lists.filter(np.diff(bounds) > 0)
 
     parts = examples.mapInArrow(invert, _POSTINGS)
-    whole = summarise(parts, ["term"], "flatten(collect_list(holders)) AS holders", "sum(toxic) AS toxic")
-    return whole.where("toxic > 0")
+    return summarise(parts, ["term"], "flatten(collect_list(holders)) AS holders", "sum(toxic) AS toxic")
 
 
 def _possible_markers(
@@ -122,7 +138,7 @@ def extended_by_words(terms: pa.Array, examples: DataFrame) -> pa.Array:
     """``terms``, followed by all other words of the examples in alphabetical order."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, _SLICE_BYTES):
             yield pa.record_batch({"word": _coded(plain_words(batch["text"])).dictionary.cast(pa.string())})
 
     words = examples.mapInArrow(spell, "word string").distinct().toArrow()["word"].combine_chunks().sort()
@@ -135,7 +151,7 @@ def with_term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     columns = others.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, _SLICE_BYTES):
             _, rows = _term_counts(batch["text"], shared.value)
             lists = [as_lists(values.astype(np.int32), rows.offsets) for values in (rows.terms, rows.weights)]
             yield pa.record_batch([*batch.select(columns).columns, *lists], names=[*columns, "terms", "counts"])

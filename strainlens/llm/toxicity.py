@@ -18,7 +18,7 @@ from strainlens.llm.arrays import as_lists, matrix_rows, offsets_of, owners_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.frames import identified_texts
 from strainlens.llm.toxic_terms import counted_rows, extended_by_words, select_terms, term_slices, with_term_counts
-from strainlens.llm.word_index import WordIndex, index_examples
+from strainlens.llm.word_index import WordIndex, pack_examples, unpack_examples
 from strainlens.operators.relational import summarise
 from strainlens.workspace import checkpointed_with, spread_by, staged
 
@@ -94,7 +94,7 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     drawn = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(most)
     labelled = texts.join(F.broadcast(drawn), "doc_id")
     distinct = summarise(labelled, ["text"], "min(doc_id) AS doc_id", "max(toxic) AS toxic")
-    return distinct.withColumn("draw", F.xxhash64("text"))
+    return spread_by(distinct.withColumn("draw", F.xxhash64("text")), "doc_id")
 
 
 def _within(examples: DataFrame, most_bytes: int) -> tuple[DataFrame, pa.Table]:
@@ -102,7 +102,7 @@ def _within(examples: DataFrame, most_bytes: int) -> tuple[DataFrame, pa.Table]:
     fitting = examples.where(f"octet_length(text) <= {most_bytes}")
     drawn = fitting.selectExpr("draw", "doc_id", "toxic", "octet_length(text) AS size").toArrow().sort_by("draw")
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= most_bytes)
-    return spread_by(fitting.where(F.col("draw") <= F.lit(pc.max(drawn["draw"]).as_py())), "doc_id"), drawn
+    return fitting.where(F.col("draw") <= F.lit(pc.max(drawn["draw"]).as_py())), drawn
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int, documents: int) -> np.ndarray:
@@ -124,11 +124,20 @@ def _voters(rows: SparseRows, among: np.ndarray, is_toxic: np.ndarray, chosen: n
 def _word_voters(
     worded: DataFrame, vocabulary: pa.Array, draws: np.ndarray, is_toxic: np.ndarray, idf: np.ndarray
 ) -> dict:
-    """Index all examples by all their words."""
+    """All examples with all their words, packed for a broadcast."""
     is_word = ~pc.ends_with(vocabulary, "*").to_numpy(zero_copy_only=False)
-    index, indexed_draws = index_examples(worded, is_word, idf[is_word])
-    rows = np.searchsorted(draws, indexed_draws)
-    return {"index": tuple(index), "rows": rows, "is_toxic": is_toxic, "chosen": is_word, "idf": idf[is_word]}
+    packed, packed_draws = pack_examples(worded)
+    rows = np.searchsorted(draws, packed_draws)
+    return {"packed": packed, "rows": rows, "is_toxic": is_toxic, "chosen": is_word, "idf": idf[is_word]}
+
+
+def _nearest_by_words(word_voters: Broadcast, counts: SparseRows, neighbours: int) -> tuple[np.ndarray, ...]:
+    """``_nearest`` over all words. A worker builds the index once and keeps it with its copy of the broadcast."""
+    voters = word_voters.value
+    if "index" not in voters:
+        vectors = unpack_examples(voters["packed"]).restricted(voters["chosen"]).tf_idf(voters["idf"])
+        voters["index"] = tuple(WordIndex.of(vectors, len(voters["idf"])))
+    return _nearest(voters, counts, neighbours, WordIndex)
 
 
 def _nearest(voters: dict, counts: SparseRows, neighbours: int, index: type = BlockMaxIndex) -> tuple[np.ndarray, ...]:
@@ -155,13 +164,13 @@ def _votes_of_others(
         for batch in term_slices(batches):
             own = np.searchsorted(draws, batch["draw"].to_numpy())
             asked, own = batch.filter(is_asked[own]), own[is_asked[own]]
-            rows, is_toxic, cosines = _nearest(word_voters.value, counted_rows(asked), neighbours + 1, WordIndex)
+            rows, is_toxic, cosines = _nearest_by_words(word_voters, counted_rows(asked), neighbours + 1)
             is_other = rows != own[:, None]
             cosines *= is_other & (is_other.cumsum(1) <= neighbours)
             voted = pa.record_batch({"votes": matrix_rows(_votes(is_toxic, cosines)), "toxic": asked["toxic"]})
             yield voted.filter(cosines.any(1))
 
-    found = spread_by(worded, "doc_id").mapInArrow(vote, "votes array<double>, toxic boolean").toArrow()
+    found = worded.mapInArrow(vote, "votes array<double>, toxic boolean").toArrow()
     return pc.list_flatten(found["votes"]).to_numpy().reshape(-1, 3), found["toxic"].to_numpy()
 
 
@@ -202,7 +211,7 @@ def _scored(counted: DataFrame, model: dict, word_voters: Broadcast, neighbours:
             matched = counts.restricted(fitted["chosen"])
             unmarked = np.flatnonzero(np.diff(matched.offsets) == 0)
             rows, is_toxic, cosines = _nearest(fitted, counts, neighbours)
-            by_words = _nearest(word_voters.value, counts.take(unmarked), neighbours, WordIndex)
+            by_words = _nearest_by_words(word_voters, counts.take(unmarked), neighbours)
             rows[unmarked], is_toxic[unmarked], cosines[unmarked] = by_words
             found, curves = cosines > 0, np.tile(fitted["curve"], (len(batch), 1))
             curves[unmarked[found[unmarked, 0]]] = fitted["word_curve"]

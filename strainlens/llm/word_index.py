@@ -6,24 +6,24 @@ completing the most promising ones gives a cosine that the last neighbour is sur
 lists is read only if its maxima could lift one of its examples that far.
 """
 
-from collections.abc import Iterator
+from io import BytesIO
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import as_binaries, flat_bytes, offsets_of, owners_of, run_offsets, stretches
+from strainlens.llm.arrays import offsets_of, owners_of, stretches
 from strainlens.llm.block_max import BLOCK, DECIMALS, SparseRows
-from strainlens.llm.toxic_terms import counted_rows, term_slices
-from strainlens.operators.relational import summarise
+from strainlens.llm.toxic_terms import counted_rows
 
 _QUERIES_PER_PASS, _POSTINGS_PER_PASS = 256, 1 << 16
 
 
 class WordIndex(NamedTuple):
-    """Per term, its ``holders`` (int32) and their ``weights`` (float64) as binaries.
+    """The ``holders`` of each term and their ``weights``, end to end, and the ``offsets`` of the terms' lists.
 
     The longest lists also have one of the ``columns`` of ``blocks``, which has a matrix per block and a row in it
     per example; other terms have column -1. ``maxima`` has a row per block.
@@ -31,21 +31,23 @@ class WordIndex(NamedTuple):
 
     holders: pa.Array
     weights: pa.Array
-    sizes: np.ndarray
+    offsets: np.ndarray
     columns: np.ndarray
     blocks: np.ndarray
     maxima: np.ndarray
 
     @classmethod
-    def of(cls, holders: pa.Array, weights: pa.Array, examples: int, long_lists: int = 256) -> "WordIndex":
-        """Index the posting lists of unit vectors. Bounds are tightest where similar examples are neighbours."""
-        sizes = np.diff(flat_bytes(holders, np.int32)[1])
-        longest, columns = np.argsort(-sizes, kind="stable")[:long_lists], np.full(len(sizes), -1, np.int32)
+    def of(cls, examples: SparseRows, term_count: int, long_lists: int = 256) -> "WordIndex":
+        """Index unit vectors. Bounds are tightest where similar examples are neighbours."""
+        numbers, sizes = owners_of(examples.offsets).astype(np.int32), np.bincount(examples.terms, minlength=term_count)
+        longest, columns = np.argsort(-sizes, kind="stable")[:long_lists], np.full(term_count, -1, np.int32)
         columns[longest] = np.arange(len(longest))
-        numbers, offsets = flat_bytes(holders.take(longest), np.int32)
-        blocks = np.zeros((max(-(-examples // BLOCK), 1), BLOCK, len(longest)))
-        blocks[numbers // BLOCK, numbers % BLOCK, owners_of(offsets)] = flat_bytes(weights.take(longest), np.float64)[0]
-        return cls(holders, weights, sizes, columns, blocks, blocks.max(1))
+        is_long, blocks = (columns >= 0)[examples.terms], max(-(-examples.count // BLOCK), 1)
+        dense = np.zeros((blocks * BLOCK, len(longest)))
+        dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long]
+        dense, order = dense.reshape(blocks, BLOCK, len(longest)), np.argsort(examples.terms)
+        lists = pa.array(numbers[order]), pa.array(examples.weights[order])
+        return cls(*lists, offsets_of(sizes), columns, dense, dense.max(1))
 
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``count`` nearest examples and their cosines, best first; a tie goes to the earlier example.
@@ -83,14 +85,15 @@ class WordIndex(NamedTuple):
         return owners, examples, scores[owners, examples].round(DECIMALS)
 
     def _read_short_lists(self, queries: SparseRows, scores: np.ndarray) -> None:
-        sizes = self.sizes[queries.terms]
+        starts = self.offsets[queries.terms]
+        sizes = self.offsets[queries.terms + 1] - starts
         before = offsets_of(sizes)[queries.offsets]
         for first, end in stretches(before, _POSTINGS_PER_PASS):
             span = slice(queries.offsets[first], queries.offsets[end])
-            terms = pa.array(queries.terms[span])
-            holders = flat_bytes(self.holders.take(terms), np.int32)[0]
+            lists = pa.array(starts[span]), pa.array(sizes[span])
+            holders = _end_to_end(*lists, self.holders)
             products = np.repeat(queries.weights[span], sizes[span])
-            products *= flat_bytes(self.weights.take(terms), np.float64)[0]
+            products *= _end_to_end(*lists, self.weights)
             for row, (start, stop) in enumerate(pairwise(before[first : end + 1] - before[first]), first):
                 scores[row] = np.bincount(holders[start:stop], products[start:stop], scores.shape[1])
 
@@ -106,33 +109,24 @@ class WordIndex(NamedTuple):
         return common @ self.blocks[block].T
 
 
-def index_examples(counted: DataFrame, is_word: np.ndarray, idf: np.ndarray) -> tuple[WordIndex, np.ndarray]:
-    """Index examples (``draw``, ``terms``, ``counts``) by the flagged terms, each of which has its ``idf``.
+def _end_to_end(starts: pa.Array, sizes: pa.Array, values: pa.Array) -> np.ndarray:
+    """Stretches of ``values``, each copied as a whole."""
+    return pa.LargeListViewArray.from_arrays(starts, sizes, values).flatten().to_numpy()
 
-    Returns the index and the draw of each example in it. They are ordered by their commonest term and their length,
-    so that a block tends to hold texts of one language and size. Tasks invert the examples and Spark merges the lists.
+
+def pack_examples(counted: DataFrame) -> tuple[bytes, np.ndarray]:
+    """The ``terms`` and ``counts`` of a bounded sample, far smaller than its index, and each example's ``draw``.
+
+    Examples are ordered by their commonest term and their length, so a block tends to hold one language and size.
     """
     commonest = "get(terms, int(array_position(counts, array_max(counts))) - 1) AS commonest"
-    keys = counted.selectExpr(commonest, "size(terms) AS size", "draw").toArrow()
-    draws = keys.sort_by([(name, "ascending") for name in keys.column_names])["draw"].to_numpy()
-    by_draw = np.argsort(draws).astype(np.int32)
-
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in term_slices(batches):
-            vectors = counted_rows(batch).restricted(is_word).tf_idf(idf)
-            numbers = by_draw[np.searchsorted(draws, batch["draw"].to_numpy(), sorter=by_draw)]
-            order = np.argsort(vectors.terms)
-            bounds = run_offsets(vectors.terms[order])
-            yield pa.record_batch(
-                {
-                    "term": vectors.terms[order[bounds[:-1]]],
-                    "holders": as_binaries(numbers[owners_of(vectors.offsets)[order]], bounds),
-                    "weights": as_binaries(vectors.weights[order], bounds),
-                }
-            )
-
-    parts = counted.mapInArrow(invert, "term bigint, holders binary, weights binary")
-    grouped = summarise(parts, ["term"], "collect_list(struct(holders, weights)) AS parts")
-    joined = (f"reduce(parts.{name}, X'', (whole, part) -> whole || part) AS {name}" for name in parts.columns[1:])
-    lists = grouped.selectExpr("term", *joined).orderBy("term").toArrow()
-    return WordIndex.of(lists["holders"].combine_chunks(), lists["weights"].combine_chunks(), len(draws)), draws
+    table = counted.selectExpr(commonest, "size(terms) AS size", "draw", "terms", "counts").toArrow()
+    table, packed = table.sort_by([(name, "ascending") for name in ("commonest", "size", "draw")]), BytesIO()
+    encoding = {"compression": "zstd", "use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(table.select(["terms", "counts"]), packed, **encoding)
+    return packed.getvalue(), table["draw"].to_numpy()
+
+
+def unpack_examples(packed: bytes) -> SparseRows:
+    """The term counts that ``pack_examples`` has packed."""
+    return counted_rows(pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False))

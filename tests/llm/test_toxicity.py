@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strainlens.llm.arrays import as_binaries, offsets_of
+from strainlens.llm.arrays import offsets_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.queries import nearest_example_toxicity
 from strainlens.llm.tables import corpus_table
@@ -45,19 +45,12 @@ def test_blocks_that_cannot_hold_a_neighbour_are_not_scored(monkeypatch):
     assert 1 <= len(scored) <= 3 < index.maxima.shape[1]
 
 
-def word_index(dense: np.ndarray, long_lists: int) -> WordIndex:
-    terms, holders = dense.T.nonzero()
-    bounds = offsets_of((dense > 0).sum(0))
-    lists = (as_binaries(values, bounds) for values in (holders.astype(np.int32), dense[holders, terms]))
-    return WordIndex.of(*lists, len(dense), long_lists)
-
-
 @pytest.mark.parametrize("long_lists", [0, 8, 256])
 @pytest.mark.parametrize("examples, count", [(20, 10), (3000, 1), (3000, 10)])
 def test_the_word_index_finds_exactly_the_nearest_examples(examples, count, long_lists):
     idf = np.linspace(1, 6, 200)
-    (_, dense_examples), (queries, dense_queries) = unit_rows(1, examples, idf), unit_rows(2, 700, idf)
-    found, cosines = word_index(dense_examples, long_lists).nearest(queries, count)
+    (vectors, dense_examples), (queries, dense_queries) = unit_rows(1, examples, idf), unit_rows(2, 700, idf)
+    found, cosines = WordIndex.of(vectors, len(idf), long_lists).nearest(queries, count)
     products = (dense_queries @ dense_examples.T).round(12)
     best = np.argsort(-products, axis=1, kind="stable")[:, :count]
     assert cosines == pytest.approx(np.take_along_axis(products, best, 1), abs=1e-11)
@@ -66,7 +59,8 @@ def test_the_word_index_finds_exactly_the_nearest_examples(examples, count, long
 
 def test_the_word_index_skips_blocks_whose_maxima_are_too_low(monkeypatch):
     angles, scored, block_cosines = np.linspace(0.1, 1.5, 5000), [], WordIndex._block_cosines
-    index = word_index(np.column_stack([np.cos(angles), np.sin(angles)]), long_lists=1)
+    weights = np.column_stack([np.cos(angles), np.sin(angles)]).ravel()
+    index = WordIndex.of(SparseRows(2 * np.arange(5001), np.tile([0, 1], 5000), weights), 2, long_lists=1)
     monkeypatch.setattr(WordIndex, "_block_cosines", lambda *given: scored.append(1) or block_cosines(*given))
     found, _ = index.nearest(SparseRows(np.array([0, 2]), np.array([0, 1]), np.array([0.05, 0.9975**0.5])), 3)
     assert found.tolist() == [[4999, 4998, 4997]] and 1 <= len(scored) <= 4 < len(index.blocks)
