@@ -42,11 +42,18 @@ class SparseRows(NamedTuple):
         terms = (np.cumsum(is_kept) - 1)[self.terms[stays]]
         return SparseRows(offsets_of(stays)[self.offsets], terms, self.weights[stays])
 
+    def norms(self) -> np.ndarray:
+        """The Euclidean length of each row."""
+        return np.sqrt(row_sums(self.weights * self.weights, self.offsets, np.float64))
+
+    def weighted(self, idf: np.ndarray) -> "SparseRows":
+        """Rows of term counts as vectors of (1 + log count) * ``idf``."""
+        return self._replace(weights=(1 + np.log(self.weights)) * idf[self.terms])
+
     def tf_idf(self, idf: np.ndarray) -> "SparseRows":
-        """Rows of term counts as unit vectors of (1 + log count) * ``idf``."""
-        weights = (1 + np.log(self.weights)) * idf[self.terms]
-        norms = np.sqrt(row_sums(weights * weights, self.offsets, np.float64))
-        return SparseRows(self.offsets, self.terms, weights / np.repeat(norms, np.diff(self.offsets)))
+        """The ``weighted`` rows as unit vectors."""
+        vectors = self.weighted(idf)
+        return self._replace(weights=vectors.weights / np.repeat(vectors.norms(), np.diff(self.offsets)))
 
 
 class BlockMaxIndex(NamedTuple):

@@ -177,6 +177,18 @@ def _coded(words: Words) -> pa.DictionaryArray:
     return with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
 
 
+def _places(vocabulary: pa.Array, words: pa.Array, *stems: pa.Array) -> np.ndarray:
+    """A row per distinct word: its place in ``vocabulary`` and those of its stems, or -1.
+
+    The vocabulary has few stems, and often more words than the texts; so the smaller side is hashed each time.
+    """
+    of_words, hits = np.full(len(words), -1, np.int32), pc.index_in(vocabulary, words).fill_null(-1).to_numpy()
+    of_words[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+    known = pc.indices_nonzero(pc.ends_with(vocabulary, "*")).cast(pa.int32())
+    of_stems = known.take(pc.index_in(pa.concat_arrays(stems), vocabulary.take(known))).fill_null(-1)
+    return np.append(of_words, of_stems.to_numpy()).reshape(1 + len(stems), -1).T
+
+
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
     """Count the terms of ``vocabulary``, or all terms. Stems are cut once per distinct word."""
     words = plain_words(texts)
@@ -186,9 +198,8 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[p
     for length in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "*", "")
         forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    every_form = pa.concat_arrays(forms)
-    vocabulary = every_form.drop_null().unique() if vocabulary is None else vocabulary
-    by_word = pc.index_in(every_form, vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1).T
+    vocabulary = pa.concat_arrays(forms).drop_null().unique() if vocabulary is None else vocabulary
+    by_word = _places(vocabulary, *forms)
     word_offsets, word_numbers = offsets_of((by_word >= 0).sum(1)), coded.indices.to_numpy()
     sizes = np.diff(word_offsets)[word_numbers]
     terms, width = by_word[by_word >= 0][ranges(word_offsets[word_numbers], sizes)], max(len(vocabulary), 1)

@@ -106,8 +106,15 @@ def _within(examples: DataFrame, most_bytes: int) -> tuple[DataFrame, pa.Table]:
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int, documents: int) -> np.ndarray:
-    found = counted.selectExpr("explode(terms) AS term").groupBy("term").count().toArrow()
-    frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), term_count)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(term_count, np.int64)
+        for batch in batches:
+            holders += np.bincount(pc.list_flatten(batch["terms"]).to_numpy(), minlength=term_count)
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    parts = counted.select("terms").mapInArrow(tally, "term bigint, holders bigint")
+    found = summarise(parts, ["term"], "sum(holders) AS holders").toArrow()
+    frequencies = np.bincount(found["term"].to_numpy(), found["holders"].to_numpy(), term_count)
     return 1 + np.log((1 + documents) / (1 + frequencies))
 
 
@@ -135,7 +142,7 @@ def _nearest_by_words(word_voters: Broadcast, counts: SparseRows, neighbours: in
     """``_nearest`` over all words. A worker builds the index once and keeps it with its copy of the broadcast."""
     voters = word_voters.value
     if "index" not in voters:
-        vectors = unpack_examples(voters["packed"]).restricted(voters["chosen"]).tf_idf(voters["idf"])
+        vectors = unpack_examples(voters["packed"]).restricted(voters["chosen"]).weighted(voters["idf"])
         voters["index"] = tuple(WordIndex.of(vectors, len(voters["idf"])))
     return _nearest(voters, counts, neighbours, WordIndex)
 

@@ -15,39 +15,48 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import offsets_of, owners_of, stretches
+from strainlens.llm.arrays import as_binaries, offsets_of, owners_of, run_offsets
 from strainlens.llm.block_max import BLOCK, DECIMALS, SparseRows
 from strainlens.llm.toxic_terms import counted_rows
 
-_QUERIES_PER_PASS, _POSTINGS_PER_PASS = 256, 1 << 16
+_QUERIES_PER_PASS = 256
 
 
 class WordIndex(NamedTuple):
-    """The ``holders`` of each term and their ``weights``, end to end, and the ``offsets`` of the terms' lists.
+    """The numbers of each term's ``holders`` as bytes, and the ``scales`` that make the examples unit vectors.
 
-    The longest lists also have one of the ``columns`` of ``blocks``, which has a matrix per block and a row in it
-    per example; other terms have column -1. ``maxima`` has a row per block.
+    Before scaling, most holders of a term give it the same weight. They are sorted by it, so ``runs`` needs only a
+    weight and a number of holders for each run. The longest lists also have one of the ``columns`` of ``blocks``, which
+    has a matrix per block and a row in it per example; other terms have column -1. ``maxima`` has a row per block.
     """
 
-    holders: pa.Array
-    weights: pa.Array
-    offsets: np.ndarray
+    holders: np.ndarray
+    runs: SparseRows
+    scales: np.ndarray
     columns: np.ndarray
     blocks: np.ndarray
     maxima: np.ndarray
 
     @classmethod
     def of(cls, examples: SparseRows, term_count: int, long_lists: int = 256) -> "WordIndex":
-        """Index unit vectors. Bounds are tightest where similar examples are neighbours."""
-        numbers, sizes = owners_of(examples.offsets).astype(np.int32), np.bincount(examples.terms, minlength=term_count)
+        """Index vectors of positive weights. Bounds are tightest where similar examples are neighbours."""
+        room = BLOCK * max(-(-examples.count // BLOCK), 1)
+        numbers = owners_of(examples.offsets).astype(np.min_scalar_type(room))
+        norms = np.pad(examples.norms(), (0, room - examples.count))
+        scales = np.divide(1, norms, out=np.zeros(room), where=norms > 0)
+
+        sizes = np.bincount(examples.terms, minlength=term_count)
         longest, columns = np.argsort(-sizes, kind="stable")[:long_lists], np.full(term_count, -1, np.int32)
         columns[longest] = np.arange(len(longest))
-        is_long, blocks = (columns >= 0)[examples.terms], max(-(-examples.count // BLOCK), 1)
-        dense = np.zeros((blocks * BLOCK, len(longest)))
-        dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long]
-        dense, order = dense.reshape(blocks, BLOCK, len(longest)), np.argsort(examples.terms)
-        lists = pa.array(numbers[order]), pa.array(examples.weights[order])
-        return cls(*lists, offsets_of(sizes), columns, dense, dense.max(1))
+        is_long, dense = (columns >= 0)[examples.terms], np.zeros((room, len(longest)))
+        dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long] * scales[numbers[is_long]]
+        blocks = dense.reshape(room // BLOCK, BLOCK, len(longest))
+
+        order = np.argsort(examples.weights / (2 * examples.weights.max(initial=1)) + examples.terms)
+        bounds, offsets = run_offsets(examples.terms[order], examples.weights[order]), offsets_of(sizes)
+        runs = SparseRows(np.searchsorted(bounds, offsets), np.diff(bounds), examples.weights[order[bounds[:-1]]])
+        holders = as_binaries(numbers[order], offsets).to_numpy(zero_copy_only=False)
+        return cls(holders, runs, scales, columns, blocks, blocks.max(1))
 
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``count`` nearest examples and their cosines, best first; a tie goes to the earlier example.
@@ -85,17 +94,14 @@ class WordIndex(NamedTuple):
         return owners, examples, scores[owners, examples].round(DECIMALS)
 
     def _read_short_lists(self, queries: SparseRows, scores: np.ndarray) -> None:
-        starts = self.offsets[queries.terms]
-        sizes = self.offsets[queries.terms + 1] - starts
-        before = offsets_of(sizes)[queries.offsets]
-        for first, end in stretches(before, _POSTINGS_PER_PASS):
-            span = slice(queries.offsets[first], queries.offsets[end])
-            lists = pa.array(starts[span]), pa.array(sizes[span])
-            holders = _end_to_end(*lists, self.holders)
-            products = np.repeat(queries.weights[span], sizes[span])
-            products *= _end_to_end(*lists, self.weights)
-            for row, (start, stop) in enumerate(pairwise(before[first : end + 1] - before[first]), first):
-                scores[row] = np.bincount(holders[start:stop], products[start:stop], scores.shape[1])
+        lists, number_type = self.holders[queries.terms].tolist(), np.min_scalar_type(len(self.scales))
+        run_bounds, lengths, weights = self.runs.take(queries.terms)
+        products = weights * np.repeat(queries.weights, np.diff(run_bounds))
+        for row, (first, end) in enumerate(pairwise(queries.offsets.tolist())):
+            holders = np.frombuffer(b"".join(lists[first:end]), number_type)
+            runs = slice(run_bounds[first], run_bounds[end])
+            sums = np.bincount(holders, np.repeat(products[runs], lengths[runs]), len(self.scales))
+            np.multiply(sums, self.scales, out=scores[row])
 
     def _assured(self, common: np.ndarray, leaders: np.ndarray, peaks: np.ndarray, count: int) -> np.ndarray:
         """A cosine that ``count`` examples reach: among the ``leaders`` of the blocks with the highest ``peaks``."""
@@ -109,11 +115,6 @@ class WordIndex(NamedTuple):
         return common @ self.blocks[block].T
 
 
-def _end_to_end(starts: pa.Array, sizes: pa.Array, values: pa.Array) -> np.ndarray:
-    """Stretches of ``values``, each copied as a whole."""
-    return pa.LargeListViewArray.from_arrays(starts, sizes, values).flatten().to_numpy()
-
-
 def pack_examples(counted: DataFrame) -> tuple[bytes, np.ndarray]:
     """The ``terms`` and ``counts`` of a bounded sample, far smaller than its index, and each example's ``draw``.
 
