@@ -5,8 +5,7 @@ piece whole. Exact hits of the pieces therefore lead to every copy, and Myers' b
 1999) gives its edit distance. Words are compared in lower case and without punctuation.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,9 @@ from strainlens.llm.arrays import (
     stretches,
     text_slices,
 )
+from strainlens.llm.edit_distance import Searches, closest_endings
 from strainlens.llm.frames import VALID_TEXT, identified_texts, staged_lookup
+from strainlens.llm.hot_keys import join_counted
 from strainlens.llm.words import Words, plain_words, window_hashes
 from strainlens.operators.relational import never_broadcast, summarise, union_all
 from strainlens.workspace import checkpointed_with, staged
@@ -31,13 +32,11 @@ from strainlens.workspace import checkpointed_with, staged
 _MATCHES = "doc_id bigint, item_id bigint, item_words bigint, distance bigint, end_word bigint, distinctive boolean"
 _HASHED_ITEMS = "item_id bigint, by_letter boolean, distinctive boolean, words binary"
 _FILTER_BITS, _JOIN_FILTER_BITS = 22, 27
-_HITS_PER_PASS = 1 << 20
+_HITS_PER_PASS = 1 << 18
 
 # A letter of a script that puts no blanks between words.
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 
-_Region = tuple[int, int, int, int]
-
 
 def benchmark_matches(
     docs: DataFrame,
@@ -56,7 +55,8 @@ def benchmark_matches(
     with either at 0, every match counts.
 
     Items are hashed in tasks. If that gives at most ``index_bytes``, they are broadcast and no document is shuffled;
-    otherwise they are joined to the documents. Repeated items count once; repeated documents each get rows.
+    otherwise they are joined to the documents, and a piece or item that very many hold is dealt over several tasks.
+    Repeated items count once; repeated documents each get rows.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and under 100")
@@ -100,28 +100,6 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def closest_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance between ``pattern`` and any stretch of ``text``, and where the first such ends.
-
-    Bit i of ``rises`` and ``falls`` says how a column of the distance table changes from row i to the next.
-    """
-    places: dict[int, int] = {}
-    for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    rises, falls, distance = all_rows, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0) | falls
-        level = ((equal & rises) + rises) ^ rises | equal
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        falls = grows << 1 & level & all_rows
-        rises = (shrinks << 1 | ~(level | grows << 1)) & all_rows
-        best = min(best, (distance, end))
-    return best
-
-
 def _words(texts: pa.Array, by_letter: bool) -> Words:
     """With ``by_letter``, each letter of an unspaced script is a word."""
     return plain_words(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 ") if by_letter else texts)
@@ -146,27 +124,30 @@ def _hashed_items(items: pa.RecordBatch, fewest_words: int, fewest_characters: i
 
 
 def _piece_index(items: pa.RecordBatch, error_percent: int) -> dict:
-    """The items' words and, for each length of piece, the pieces in the order of their hashes."""
+    """The items' words, and their pieces in the order of their hashes."""
     words, offsets = flat_bytes(items["words"], np.uint64)
     sizes = np.diff(offsets)
     budgets = sizes * error_percent // 100
     counts = np.minimum(budgets + 1, sizes)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     starts, ends = (bound * sizes[owners] // counts[owners] for bound in (numbers, numbers + 1))
-    pieces, may_be_piece = {}, np.zeros(1 << _FILTER_BITS, bool)
-    for length in np.unique(ends - starts).tolist():
-        some = np.flatnonzero(ends - starts == length)
-        hashes = window_hashes(words, length)[offsets[owners[some]] + starts[some]]
-        order = np.argsort(hashes)
-        pieces[length] = (hashes[order], owners[some[order]], starts[some[order]])
-        may_be_piece[hashes >> (64 - _FILTER_BITS)] = True
+    hashes, lengths = np.zeros(len(owners), np.uint64), np.unique(ends - starts).tolist()
+    for length in lengths:
+        some = ends - starts == length
+        hashes[some] = window_hashes(words, length)[offsets[owners[some]] + starts[some]]
+    order, may_be_piece = np.argsort(hashes), np.zeros(1 << _FILTER_BITS, bool)
+    may_be_piece[hashes >> (64 - _FILTER_BITS)] = True
     return {
         "item_ids": items["item_id"].to_numpy(),
         "distinctive": items["distinctive"].to_numpy(zero_copy_only=False),
         "words": words,
         "offsets": offsets,
         "budgets": budgets,
-        "pieces": pieces,
+        "lengths": lengths,
+        "piece_hashes": hashes[order],
+        "piece_items": owners[order],
+        "piece_starts": starts[order],
+        "piece_lengths": (ends - starts)[order],
         "may_be_piece": may_be_piece,
     }
 
@@ -176,8 +157,7 @@ def _scan(texts: DataFrame, index: dict, by_letter: bool) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            if best := _verified(_words(batch["text"], by_letter), shared.value):
-                yield _match_rows(batch["doc_id"], shared.value, best)
+            yield _match_rows(batch["doc_id"], shared.value, _verified(_words(batch["text"], by_letter), shared.value))
 
     found = staged(texts.mapInArrow(match, _MATCHES))
     shared.destroy()
@@ -193,22 +173,24 @@ def _join(texts: DataFrame, items: DataFrame, error_percent: int, by_letter: boo
             kinds = batch["words"].dictionary_encode().indices.to_numpy()
             distinct_items = batch.drop_columns("text").take(np.unique(kinds, return_index=True)[1])
             fits = _verified(_words(coded.dictionary, by_letter), _piece_index(distinct_items, error_percent))
-            by_row = enumerate(zip(coded.indices.to_pylist(), kinds.tolist(), strict=True))
-            if best := {(row, row): fits[pair] for row, pair in by_row if pair in fits}:
-                yield _match_rows(batch["doc_id"], _piece_index(batch, error_percent), best)
+            pairs = coded.indices.to_numpy().astype(np.int64) * len(distinct_items) + kinds
+            fitting = fits[0] * len(distinct_items) + fits[1]
+            rows = np.flatnonzero(np.isin(pairs, fitting))
+            by_row = np.vstack([rows, rows, fits[2:, np.searchsorted(fitting, pairs[rows])]])
+            yield _match_rows(batch["doc_id"], _piece_index(batch, error_percent), by_row)
 
     pieces = staged(_pieces(items, error_percent))
-    hits = _windows(texts, pieces, by_letter).join(never_broadcast(pieces), "hash")
-    pairs = hits.select("doc_id", "item_id").distinct().join(never_broadcast(items), "item_id")
+    hits = join_counted(_windows(texts, pieces, by_letter), pieces.drop("length").distinct(), ["hash"], "doc_id")
+    pairs = join_counted(hits.select("doc_id", "item_id").distinct(), items, ["item_id"], "doc_id")
     return staged(texts.join(never_broadcast(pairs), "doc_id").mapInArrow(match, _MATCHES))
 
 
 def _pieces(items: DataFrame, error_percent: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, (hashes, owners, _) in _piece_index(batch, error_percent)["pieces"].items():
-                columns = [batch["item_id"].take(owners), hashes.view(np.int64), np.full(len(hashes), length)]
-                yield pa.record_batch(columns, ["item_id", "hash", "length"])
+            index = _piece_index(batch, error_percent)
+            item_ids, hashes = batch["item_id"].take(index["piece_items"]), index["piece_hashes"].view(np.int64)
+            yield pa.record_batch({"item_id": item_ids, "hash": hashes, "length": index["piece_lengths"]})
 
     return items.mapInArrow(cut, "item_id bigint, hash bigint, length bigint")
 
@@ -237,8 +219,8 @@ def _windows(texts: DataFrame, pieces: DataFrame, by_letter: bool) -> DataFrame:
     return texts.mapInArrow(slide, "doc_id bigint, hash bigint")
 
 
-def _match_rows(doc_ids: pa.Array, index: dict, best: dict[tuple[int, int], tuple[int, int]]) -> pa.RecordBatch:
-    owners, items, distances, ends = np.array([(*pair, *fit) for pair, fit in best.items()], np.int64).T
+def _match_rows(doc_ids: pa.Array, index: dict, fits: np.ndarray) -> pa.RecordBatch:
+    owners, items, distances, ends = fits
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
@@ -251,39 +233,49 @@ def _match_rows(doc_ids: pa.Array, index: dict, best: dict[tuple[int, int], tupl
     )
 
 
-def _verified(words: Words, index: dict) -> dict[tuple[int, int], tuple[int, int]]:
-    """The best (distance, end) within the budget for each (text, item)."""
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for owner, item, first, last in _regions(words, index):
-        pattern = index["words"][index["offsets"][item] : index["offsets"][item + 1]]
-        distance, end = closest_ending(pattern.tolist(), words.hashes[first:last].tolist())
-        if distance <= index["budgets"][item]:
-            fit = (distance, first + end - words.offsets[owner])
-            best[owner, item] = min(fit, best.get((owner, item), fit))
-    return best
-
-
-def _regions(words: Words, index: dict) -> Iterator[_Region]:
-    """(text, item, first word, end word) around the hits of pieces. Overlapping regions of an item are merged."""
-    for length, (piece_hashes, piece_items, piece_starts) in index["pieces"].items():
-        hashes = window_hashes(words.hashes, length)
-        places = np.flatnonzero(index["may_be_piece"][(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
-        owners = np.searchsorted(words.offsets, places, "right") - 1
-        firsts = np.searchsorted(piece_hashes, hashes[places])
-        counts = np.searchsorted(piece_hashes, hashes[places], "right") - firsts
-        counts[places + length > words.offsets[owners + 1]] = 0
-        for some in (slice(*bounds) for bounds in stretches(offsets_of(counts), _HITS_PER_PASS)):
-            pieces = ranges(firsts[some], counts[some])
-            hits = np.repeat(owners[some], counts[some]), piece_items[pieces]
-            yield from _merged(words, index, *hits, np.repeat(places[some], counts[some]) - piece_starts[pieces])
-
-
-def _merged(words: Words, index: dict, owners: np.ndarray, items: np.ndarray, starts: np.ndarray) -> Iterator[_Region]:
+def _verified(words: Words, index: dict) -> np.ndarray:
+    """The best fit within the budget for each text and item, in their order: texts, items, distances and ends."""
+    found = [np.zeros((4, 0), np.int64)]
+    for owners, regions in _regions(words, index):
+        distances, ends = closest_endings(index["words"], index["offsets"], words.hashes, regions)
+        fits = np.stack([owners, regions.patterns, distances, ends - words.offsets[owners]])
+        found.append(_best_fits(fits[:, distances <= index["budgets"][regions.patterns]]))
+    return _best_fits(np.hstack(found))
+
+
+def _best_fits(fits: np.ndarray) -> np.ndarray:
+    fits = fits[:, np.lexsort(fits[::-1])]
+    return fits[:, run_offsets(*fits[:2])[:-1]]
+
+
+def _regions(words: Words, index: dict) -> Iterator[tuple[np.ndarray, Searches]]:
+    """The stretches around the hits of pieces, with the texts that they lie in, for a bounded number of hits a time."""
+    by_length = (_piece_hits(words, index, length) for length in index["lengths"])
+    owners, places, firsts, counts = np.hstack([np.zeros((4, 0), np.int64), *by_length])
+    for some in (slice(*bounds) for bounds in stretches(offsets_of(counts), _HITS_PER_PASS)):
+        pieces = ranges(firsts[some], counts[some])
+        starts = np.repeat(places[some], counts[some]) - index["piece_starts"][pieces]
+        yield _merged(words, index, np.repeat(owners[some], counts[some]), index["piece_items"][pieces], starts)
+
+
+def _piece_hits(words: Words, index: dict, length: int) -> np.ndarray:
+    """Where ``length`` words are a piece: the texts, the places, the first such pieces and how many there are."""
+    hashes = window_hashes(words.hashes, length)
+    places = np.flatnonzero(index["may_be_piece"][(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
+    owners = np.searchsorted(words.offsets, places, "right") - 1
+    firsts = np.searchsorted(index["piece_hashes"], hashes[places])
+    counts = np.searchsorted(index["piece_hashes"], hashes[places], "right") - firsts
+    return np.stack([owners, places, firsts, counts])[:, (counts > 0) & (places + length <= words.offsets[owners + 1])]
+
+
+def _merged(
+    words: Words, index: dict, owners: np.ndarray, items: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, Searches]:
+    """Merge an item's overlapping regions, but only those that start in one stretch of its length: none grows long."""
     order = np.lexsort((starts, items, owners))
     owners, items, starts = owners[order], items[order], starts[order]
     slack, sizes = index["budgets"][items], index["offsets"][items + 1] - index["offsets"][items]
     firsts = np.maximum(starts - slack, words.offsets[owners])
     lasts = np.minimum(starts + sizes + slack, words.offsets[owners + 1])
-    gaps_so_far = np.cumsum(firsts > np.roll(lasts, 1))
-    for first, end in pairwise(run_offsets(owners, items, gaps_so_far).tolist()):
-        yield int(owners[first]), int(items[first]), int(firsts[first]), int(lasts[end - 1])
+    runs = run_offsets(owners, items, np.cumsum(firsts > np.roll(lasts, 1)), starts // sizes)
+    return owners[runs[:-1]], Searches(items[runs[:-1]], firsts[runs[:-1]], lasts[runs[1:] - 1])

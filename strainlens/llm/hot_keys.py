@@ -29,6 +29,13 @@ def join_summaries(
     return join_measured_summaries(rows, saved, keys, salt, how, *figures)
 
 
+def join_counted(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """The inner join with a ``side`` that has no counts and may repeat a key. Lanes follow the size of the result."""
+    rows = staged(rows)
+    counted = side.join(never_broadcast(summarise(rows, keys, GROUP_ROWS)), list(keys))
+    return join_summaries(rows, counted, keys, salt)
+
+
 def join_measured_summaries(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], salt: str, how: str, summary_bytes: int, all_rows: int
 ) -> DataFrame:

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strainlens.llm.arrays import flat_bytes, row_sums, text_slices
+from strainlens.llm.arrays import flat_bytes, offsets_of, row_sums, stretches, text_slices
 from strainlens.llm.frames import identified_texts
 from strainlens.llm.tokenizing import PLAIN_WORD, SLICE_BYTES, SharedTokenizer, plain_spelling
 
 _STEP = np.dtype("<i2")
+_STEPS_PER_PASS = 1 << 18
 
 # The contractions whose first two characters are split into two words.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -55,24 +56,37 @@ def prefix_tables(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
 
 def tokens_in_prefix(steps: Column | str, characters: Column | int) -> Column:
     """The token count of a text cut after so many ``characters``; null if either argument is."""
-    return _asking(steps, characters, lambda counts, wanted: counts[np.clip(wanted, 0, len(counts) - 1)])
+    return _asking(steps, characters, _count_at)
 
 
 def longest_prefix_within(steps: Column | str, budget: Column | int) -> Column:
     """The most characters that a text can keep within ``budget`` tokens; null if either argument is."""
-    return _asking(steps, budget, lambda counts, wanted: np.flatnonzero(counts <= max(wanted, 0))[-1])
+    return _asking(steps, budget, _last_within)
 
 
-def _asking(steps: Column | str, number: Column | int, answer: Callable[[np.ndarray, int], int]) -> Column:
+def _count_at(totals: np.ndarray, offsets: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    return totals[offsets[:-1] + np.minimum(characters, np.diff(offsets))] - totals[offsets[:-1]]
+
+
+def _last_within(totals: np.ndarray, offsets: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    limits = totals[offsets[:-1]] + np.minimum(budgets, totals.max())
+    within = np.flatnonzero(np.append(True, totals[1:] <= np.repeat(limits, np.diff(offsets))))
+    return np.maximum(within[np.searchsorted(within, offsets[1:], "right") - 1] - offsets[:-1], 0)
+
+
+def _asking(steps: Column | str, number: Column | int, answer: Callable[..., np.ndarray]) -> Column:
+    """``answer`` gets the running total over many tables, where each begins in it, and their numbers, from 0 up."""
+
     @F.arrow_udf("bigint")
     def ask(tables: pa.Array, numbers: pa.Array) -> pa.Array:
-        answers = [
-            None if None in (table, wanted) else answer(np.append(0, np.frombuffer(table, _STEP)).cumsum(), wanted)
-            for table, wanted in zip(tables.to_pylist(), numbers.to_pylist(), strict=True)
-        ]
-        return pa.array(answers, pa.int64())
-
-    return ask(steps, F.lit(number))
+        (flat, offsets), answers = flat_bytes(tables.fill_null(b""), _STEP), np.zeros(len(tables), np.int64)
+        wanted = np.maximum(numbers.fill_null(0).to_numpy(), 0)
+        for first, end in stretches(offsets, _STEPS_PER_PASS):
+            totals = offsets_of(flat[offsets[first] : offsets[end]])
+            answers[first:end] = answer(totals, offsets[first : end + 1] - offsets[first], wanted[first:end])
+        return pc.if_else(pc.and_(tables.is_valid(), numbers.is_valid()), answers, None)
+
+    return ask(steps, F.lit(number).cast("bigint"))
 
 
 def _require_byte_level_bpe(definition: dict) -> None:

@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_benchmark_leaks
-from strainlens.llm.decontamination import benchmark_matches, closest_ending, contamination_report
+from strainlens.llm.arrays import offsets_of
+from strainlens.llm.decontamination import benchmark_matches, contamination_report
+from strainlens.llm.edit_distance import Searches, closest_endings
 from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, prose
 from tests.support import frame
 
@@ -31,11 +34,20 @@ def damaged(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-def test_bit_parallel_distance_equals_the_table():
+@pytest.mark.parametrize("symbols_per_pass", [1 << 18, 500])
+def test_bit_parallel_distance_equals_the_table(monkeypatch, symbols_per_pass):
+    monkeypatch.setattr("strainlens.llm.edit_distance._SYMBOLS_PER_PASS", symbols_per_pass)
     chance = random.Random(0)
-    for _ in range(300):
-        pattern, text = (chance.choices(range(3), k=chance.randint(least, 90)) for least in (1, 0))
-        assert closest_ending(pattern, text) == table_distance(pattern, text)
+    sizes = [1, 63, 64, 65, 128, 129, *(chance.randint(1, 90) for _ in range(294))]
+    patterns = [chance.choices(range(3), k=size) for size in sizes]
+    numbers = [*range(len(patterns)), *chance.choices(range(6), k=60)]
+    texts = [chance.choices(range(4), k=chance.randint(0, 90)) for _ in numbers]
+    bounds = offsets_of([len(text) for text in texts])
+    symbols, text = (np.array([symbol for row in rows for symbol in row], np.uint64) for rows in (patterns, texts))
+    searches = Searches(np.array(numbers), bounds[:-1], bounds[1:])
+    distances, ends = closest_endings(symbols, offsets_of(sizes), text, searches)
+    expected = [table_distance(patterns[number], text) for number, text in zip(numbers, texts, strict=True)]
+    assert list(zip(distances, ends - bounds[:-1], strict=True)) == expected
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 900])
@@ -116,6 +128,18 @@ def test_a_large_benchmark_gives_the_same_rows_from_two_passes_over_the_document
     assert by_letter.count() == 3
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 500])
+def test_an_opening_that_all_items_and_documents_share_loses_no_match(spark, cluster_plans, index_bytes):
+    opening = "which of the following is true"
+    items = [f"{opening} {prose(seed, 19)}" for seed in range(20)]
+    texts = [f"{opening} {prose(100 + seed, 30)} {'' if seed % 3 else items[0]}" for seed in range(300)]
+    docs = documents([*texts, f"{opening} " * 5000 + items[7]])
+    matches = benchmark_matches(docs, frame(ITEMS, enumerate(items)), index_bytes=index_bytes)
+    expected = [*((doc_id, 0, 0, 61) for doc_id in range(0, 300, 3)), (300, 7, 0, 30_025)]
+    assert sorted(matches.select("doc_id", "item_id", "distance", "end_word").collect()) == expected
+
+
 def test_empty_tables_match_nothing(spark):
+    assert benchmark_matches(documents([prose(1, 9)]), frame(ITEMS, [(1, "?!")])).isEmpty()
     assert benchmark_matches(documents([]), frame(ITEMS, [(1, prose(1, 9))])).isEmpty()
     assert benchmark_matches(documents([prose(1, 9)]), frame(ITEMS, [])).isEmpty()
