@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strainlens.functions.batches import with_columns
 from strainlens.functions.dna import OFF_SEQUENCE
@@ -19,9 +20,12 @@ from strainlens.functions.letters import BASE_CODES, OTHER, Letters
 # An alignment whose entry or exit diagonal is FREE may begin or end anywhere.
 FREE = -1
 
+# After ``clipped`` letters of the query and ``skipped`` of the window, an alignment has a ``path`` with a letter per
+# step: = (match), X (mismatch), ? (an unknown letter), I (only in the query) and D (only in the window).
 ALIGNMENT_SCHEMA = "clipped int, skipped int, score int, path string"
 
-_ALIGNMENT = pa.struct({"clipped": pa.int32(), "skipped": pa.int32(), "score": pa.int32(), "path": pa.string()})
+_ALIGNMENT = pa.schema({"clipped": pa.int32(), "skipped": pa.int32(), "score": pa.int32(), "path": pa.string()})
+_PAIRING_STEPS = np.frombuffer(b"=X?", np.uint8)
 _IMPOSSIBLE = -(1 << 28)
 _CELLS_PER_PASS = 1 << 21
 
@@ -36,18 +40,6 @@ class Scoring(NamedTuple):
     clip: int = 0
 
 
-class Alignment(NamedTuple):
-    """After ``clipped`` letters of the query and ``skipped`` of the window, a ``path`` with a letter per step.
-
-    The steps are = (match), X (mismatch), ? (an unknown letter), I (only in the query) and D (only in the window).
-    """
-
-    clipped: int
-    skipped: int
-    score: int
-    path: str
-
-
 def runs_of(path: str) -> list[tuple[str, int]]:
     """A path as (step, repetitions)."""
     return [(run[0], len(run)) for run in re.findall(r"=+|X+|\?+|I+|D+", path)]
@@ -60,7 +52,7 @@ def cigar_of(runs: Iterable[tuple[str, int]]) -> str:
 
 
 def align_batches(batches: Iterator[pa.RecordBatch], scoring: Scoring) -> Iterator[pa.RecordBatch]:
-    """Replace the columns ``query``, ``window``, ``entry`` and ``exit`` by the best ``Alignment``.
+    """Replace the columns ``query``, ``window``, ``entry`` and ``exit`` by those of the best alignment.
 
     The matches that directly follow a bound entry are always taken, so no gap eats into them.
     """
@@ -70,12 +62,14 @@ def align_batches(batches: Iterator[pa.RecordBatch], scoring: Scoring) -> Iterat
         must_insert = np.maximum(entries - exits, 0) * (exits != FREE)
         taken = np.minimum(_leading_matches(queries, windows, entries), queries.lengths - must_insert)
         rests = (Letters.of(text.cut(text.offsets[:-1] + taken, text.offsets[1:])) for text in (queries, windows))
-        found = [
-            rest._replace(score=rest.score + count * scoring.match, path="=" * count + rest.path)
-            for count, rest in zip(taken.tolist(), align(*rests, scoring, entries, exits), strict=True)
-        ]
-        columns = dict(zip(Alignment._fields, pa.array(found, _ALIGNMENT).flatten(), strict=True))
-        yield with_columns(batch.drop_columns(["query", "window", "entry", "exit"]), **columns)
+        rest = align(*rests, scoring, entries, exits)
+        yield with_columns(
+            batch.drop_columns(["query", "window", "entry", "exit"]),
+            clipped=rest["clipped"],
+            skipped=rest["skipped"],
+            score=pc.add(rest["score"], (taken * scoring.match).astype(np.int32)),
+            path=pc.binary_join_element_wise(pc.binary_repeat("=", taken), rest["path"], ""),
+        )
 
 
 def _leading_matches(queries: Letters, windows: Letters, entries: np.ndarray) -> np.ndarray:
@@ -84,19 +78,22 @@ def _leading_matches(queries: Letters, windows: Letters, entries: np.ndarray) ->
     return queries.row_sums(misses[1:] == queries.per_letter(misses[queries.offsets[:-1]])) * (entries != FREE)
 
 
-def align(queries: Letters, windows: Letters, scoring: Scoring, entries: np.ndarray, exits: np.ndarray) -> list:
-    """The best ``Alignment`` of each query with its window. Rows of about equal shape share their numpy calls."""
+def align(
+    queries: Letters, windows: Letters, scoring: Scoring, entries: np.ndarray, exits: np.ndarray
+) -> pa.RecordBatch:
+    """The best alignment of each query with its window. Rows of about equal shape share their numpy calls."""
     lengths, widths = queries.lengths, windows.lengths - queries.lengths + 1
-    shapes, found = (2 * np.log2(lengths + 32)).astype(int) << 8 | (2 * np.log2(widths + 16)).astype(int), {}
+    shapes = (2 * np.log2(lengths + 32)).astype(int) << 8 | (2 * np.log2(widths + 16)).astype(int)
+    found = [pa.RecordBatch.from_pylist([], _ALIGNMENT)]
     for alike in (np.flatnonzero(shapes == shape) for shape in np.unique(shapes)):
         length, width = lengths[alike].max(), widths[alike].max()
         for rows in np.array_split(alike, min(len(alike), 1 + len(alike) * length * width // _CELLS_PER_PASS)):
             query, window = _columns(queries, rows, length), _columns(windows, rows, length + width - 1)
             table = _score_table(query, window, widths[rows], entries[rows], scoring)
-            for at, row in enumerate(rows.tolist()):
-                own_table = table[: lengths[row] + 1, :, at]
-                found[row] = _trace(own_table, query[:, at], window[:, at], entries[row], exits[row], scoring)
-    return [found[row] for row in range(len(lengths))]
+            used, diagonals, scores = _best_ends(table, lengths[rows], exits[rows], scoring)
+            clipped, skipped, paths = _trace(table, query, window, entries[rows], used, diagonals, scoring)
+            found.append(pa.record_batch([clipped, skipped, scores, paths], _ALIGNMENT.names).cast(_ALIGNMENT))
+    return pa.concat_batches(found).take(np.argsort(np.argsort(shapes, kind="stable")))
 
 
 def _columns(texts: Letters, rows: np.ndarray, length: int) -> np.ndarray:
@@ -133,28 +130,67 @@ def _score_table(
     return table
 
 
-def _trace(table: np.ndarray, query: np.ndarray, window: np.ndarray, entry: int, end: int, scoring: Scoring) -> tuple:
-    """Walk back from the best end, a diagonal at a time. Each is followed as far as it goes, so gaps lie leftmost."""
-    used, diagonal = len(table) - 1, end
-    if end == FREE:
-        closing = table - scoring.clip * (np.arange(len(table)) < used)[:, None]
-        used, diagonal = divmod(closing.size - 1 - closing.ravel()[::-1].argmax(), table.shape[1])
-    score, steps = table[used, diagonal] - scoring.clip * (used < len(table) - 1), []
+def _best_ends(table: np.ndarray, lengths: np.ndarray, exits: np.ndarray, scoring: Scoring) -> tuple[np.ndarray, ...]:
+    """The query letters used, the diagonal and the score where each alignment ends; of equal cells, the last."""
+    used, texts = np.arange(len(table))[:, None], np.arange(len(lengths))
+    closing = np.where(used > lengths, 4 * _IMPOSSIBLE, table.max(axis=1) - scoring.clip * (used < lengths))
+    used = np.where(exits == FREE, len(table) - 1 - closing[::-1].argmax(axis=0), lengths)
+    diagonals = np.where(exits == FREE, table.shape[1] - 1 - table[used, ::-1, texts].argmax(axis=1), exits)
+    return used, diagonals, table[used, diagonals, texts] - scoring.clip * (used < lengths)
+
+
+def _trace(
+    table: np.ndarray,
+    query: np.ndarray,
+    window: np.ndarray,
+    entries: np.ndarray,
+    ends: np.ndarray,
+    diagonals: np.ndarray,
+    scoring: Scoring,
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Walk all texts back from their ends, and return their clipped and skipped letters and their paths.
+
+    A turn takes each over one diagonal and the gap before it. It follows that as far as it goes, so gaps lie leftmost.
+    """
+    places, texts, used = np.arange(len(query))[:, None], np.arange(len(ends)), ends
+    steps, deletions = np.full(query.shape, ord("I"), np.uint8), np.zeros((len(table), len(ends)), np.int64)
+    clipped, skipped = np.zeros((2, len(ends)), np.int64)
     while True:
-        ours, theirs = query[:used], window[diagonal : diagonal + used]
-        breaks = np.flatnonzero(np.diff(table[: used + 1, diagonal]) != _gains(ours, theirs, scoring))
-        used = breaks[-1] + 1 if len(breaks) else 0
-        kinds = np.where(np.maximum(ours, theirs) >= OTHER, 2, ours != theirs)[used:]
-        steps.append(np.frombuffer(b"=X?", np.uint8)[kinds].tobytes().decode())
-        if entry == FREE and (not used or table[used, diagonal] == -scoring.clip) or (used, diagonal) == (0, entry):
-            return Alignment(int(used), int(used + diagonal), int(score), "".join(reversed(steps)))
-        sizes = np.arange(1, table.shape[1])
-        before_gap = table[used, diagonal] + scoring.gap + scoring.gap_letter * sizes
-        if len(deleted := sizes[:diagonal][table[used, :diagonal][::-1] == before_gap[:diagonal]]):
-            steps.append("D" * deleted[0])
-            diagonal -= deleted[0]
-        else:
-            sizes = sizes[: min(used, table.shape[1] - 1 - diagonal)]
-            inserted = sizes[table[used - sizes, diagonal + sizes] == before_gap[: len(sizes)]][0]
-            steps.append("I" * inserted)
-            used, diagonal = used - inserted, diagonal + inserted
+        ours, theirs = query[:, texts], window[places + diagonals, texts]
+        breaks = (np.diff(table[:, diagonals, texts], axis=0) != _gains(ours, theirs, scoring)) & (places < used)
+        first = (breaks * (places + 1)).max(axis=0, initial=0)
+        pairings = _PAIRING_STEPS[np.where(np.maximum(ours, theirs) >= OTHER, 2, ours != theirs)]
+        steps[:, texts] = np.where((places >= first) & (places < used), pairings, steps[:, texts])
+        clipped[texts], skipped[texts] = first, first + diagonals
+        is_fresh = (first == 0) | (table[first, diagonals, texts] == -scoring.clip)
+        goes_on = ~np.where(entries[texts] == FREE, is_fresh, (first == 0) & (diagonals == entries[texts]))
+        if not goes_on.any():
+            return clipped, skipped, _paths(steps, (places >= clipped) & (places < ends), deletions)
+        texts, used, diagonals = texts[goes_on], first[goes_on], diagonals[goes_on]
+        deleted, inserted = _gaps_before(table, used, diagonals, texts, scoring)
+        deletions[used, texts] += deleted
+        used, diagonals = used - inserted, diagonals + inserted - deleted
+
+
+def _gaps_before(
+    table: np.ndarray, used: np.ndarray, diagonals: np.ndarray, texts: np.ndarray, scoring: Scoring
+) -> tuple[np.ndarray, np.ndarray]:
+    """The letters deleted and inserted: the shortest deletion that explains each cell, or else such an insertion."""
+    width = table.shape[1]
+    sizes = np.arange(1, width)[:, None]
+    before_gap = table[used, diagonals, texts] + scoring.gap + scoring.gap_letter * sizes
+    deletes = (sizes <= diagonals) & (table[used, diagonals - sizes, texts] == before_gap)
+    above = table[np.maximum(used - sizes, 0), np.minimum(diagonals + sizes, width - 1), texts]
+    inserts = (sizes <= used) & (diagonals + sizes < width) & (above == before_gap)
+    if not (deletes | inserts).any(axis=0).all():
+        raise ValueError("No alignment leads from the entry to the exit")
+    is_deletion = deletes.any(axis=0)
+    return (deletes.argmax(axis=0) + 1) * is_deletion, (inserts.argmax(axis=0) + 1) * ~is_deletion
+
+
+def _paths(steps: np.ndarray, is_aligned: np.ndarray, deletions: np.ndarray) -> pa.Array:
+    """Each text's steps for its aligned query letters, with the deletions that lie before and after them."""
+    letters = np.full((steps.shape[1], len(steps) + len(deletions)), ord("D"), np.uint8)
+    repeats = np.empty(letters.shape, np.int64)
+    letters[:, 1::2], repeats[:, 1::2], repeats[:, ::2] = steps.T, is_aligned.T, deletions.T
+    return Letters(np.repeat(letters, repeats.ravel()), np.append(0, repeats.sum(axis=1).cumsum())).as_array()

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strainlens.functions.banded import FREE, Alignment, Scoring, align, cigar_of, runs_of
+from strainlens.functions.banded import FREE, Scoring, align
 from strainlens.functions.batches import with_columns
 from strainlens.functions.dna import OFF_SEQUENCE
 from strainlens.functions.letters import BASE_CODES, OTHER, Letters, in_slices
@@ -24,7 +24,6 @@ SCORING = Scoring(match=4, mismatch=16, gap=27, gap_letter=1, clip=20)
 # every letter of a gap, and its ``events`` each gap once.
 _COUNTS = ("skipped", "span", "aligned", "edits", "events", "merit")
 PLACEMENT_SCHEMA = ", ".join(f"{name} int" for name in _COUNTS) + ", cigar string"
-_PLACEMENT = pa.struct({**dict.fromkeys(_COUNTS, pa.int32()), "cigar": pa.string()})
 
 
 def extend_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,15 +34,17 @@ def extend_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         sizes = reads.lengths[rows]
         # A whole fit outranks any other placement.
         merit = SCORING.match * (2 * sizes - mismatches)
-        counts = np.stack([skipped, sizes, sizes, mismatches, mismatches, merit]).astype(np.int32)
-        cigars = pc.binary_join_element_wise(pc.cast(sizes, pa.string()), "M", "")
-        yield with_columns(rest.take(rows), **dict(zip(_COUNTS, counts, strict=True)), cigar=cigars)
+        counts = [skipped, sizes, sizes, mismatches, mismatches, merit]
+        yield _with_placements(rest.take(rows), counts, _run(sizes, "M"))
 
         misfits = np.setdiff1d(np.arange(len(batch)), rows)
         reads, windows = (Letters.of(batch[name].take(misfits)) for name in ("read", "window"))
         found = align(reads, windows, SCORING, *np.full((2, len(misfits)), FREE))
-        placements = pa.array(map(_placement, found, reads.lengths.tolist()), _PLACEMENT)
-        yield with_columns(rest.take(misfits), **dict(zip(_PLACEMENT.names, placements.flatten(), strict=True)))
+        yield _with_placements(rest.take(misfits), *_placements(found, reads.lengths))
+
+
+def _with_placements(rows: pa.RecordBatch, counts: list, cigars: pa.Array) -> pa.RecordBatch:
+    return with_columns(rows, **dict(zip(_COUNTS, np.stack(counts).astype(np.int32), strict=True)), cigar=cigars)
 
 
 def _whole_fits(reads: Letters, windows: Letters) -> np.ndarray:
@@ -61,9 +62,24 @@ def _whole_fits(reads: Letters, windows: Letters) -> np.ndarray:
     return np.stack([rows, skipped, mismatches])[:, mismatches <= WHOLE_FIT_MISMATCHES]
 
 
-def _placement(found: Alignment, size: int) -> tuple:
-    path, runs = found.path, runs_of(found.path)
-    inserted, deleted, edits = path.count("I"), path.count("D"), len(path) - path.count("=")
-    events = edits - inserted - deleted + sum(step in "ID" for step, _ in runs)
-    cigar = cigar_of([("S", found.clipped), *runs, ("S", size - found.clipped - len(path) + deleted)])
-    return found.skipped, len(path) - inserted, len(path) - inserted - deleted, edits, events, found.score, cigar
+def _placements(found: pa.RecordBatch, sizes: np.ndarray) -> tuple[list, pa.Array]:
+    """The counts and cigars of the alignments of reads with these ``sizes``."""
+    paths = Letters.of(found["path"])
+    inserted, deleted, equal = (paths.row_sums(paths.data == step) for step in b"ID=")
+    in_gap = np.isin(paths.data, list(b"ID"))
+    operations = np.where(in_gap, paths.data, np.uint8(ord("M")))
+    begins_run = np.append(operations != np.roll(operations, 1), True)
+    begins_run[paths.offsets] = True
+    bounds, aligned = np.flatnonzero(begins_run), paths.lengths - inserted - deleted
+    events = aligned - equal + paths.row_sums(begins_run[:-1] & in_gap)
+    counts = [found["skipped"], aligned + deleted, aligned, paths.lengths - equal, events, found["score"]]
+
+    runs = _run(np.diff(bounds), Letters(operations[bounds[:-1]], np.arange(len(bounds))).as_array())
+    inner = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, paths.offsets).astype(np.int32), runs), "")
+    leading = found["clipped"].to_numpy() * (paths.lengths > 0)
+    before, after = (pc.if_else(n > 0, _run(n, "S"), "") for n in (leading, sizes - leading - aligned - inserted))
+    return counts, pc.binary_join_element_wise(before, inner, after, "")
+
+
+def _run(sizes: np.ndarray, operations: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(pc.cast(sizes, pa.string()), operations, "")

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,8 @@ def test_every_path_is_true_and_has_the_best_score(scoring):
     cases = [random_case(rng) for _ in range(300)]
     queries, windows, entries, exits = zip(*cases, strict=True)
     texts = (Letters.of(pa.array(some)) for some in (queries, windows))
-    for case, found in zip(cases, align(*texts, scoring, np.array(entries), np.array(exits)), strict=True):
+    rows = align(*texts, scoring, np.array(entries), np.array(exits)).to_pylist()
+    for case, found in zip(cases, (SimpleNamespace(**row) for row in rows), strict=True):
         query, window, entry, end = case
         ours, theirs = iter(query[found.clipped :]), iter(window[found.skipped :])
         for step in found.path:
@@ -63,3 +65,26 @@ def test_every_path_is_true_and_has_the_best_score(scoring):
         assert score - scoring.clip * (bool(found.clipped) + bool(unused)) == found.score == best_score(*case, scoring)
         assert entry == FREE or (found.clipped, found.skipped) == (0, entry)
         assert end == FREE or (unused, len(list(theirs))) == (0, len(window) - len(query) - end)
+
+
+def placements(reads, windows):
+    batch = pa.record_batch({"number": range(len(reads)), "read": reads, "window": windows})
+    rows = pa.Table.from_batches(extension.extend_candidates([batch])).sort_by("number").drop_columns("number")
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
+def test_placements_count_gaps_and_clipped_ends_whatever_else_is_in_the_batch():
+    rng = random.Random(2)
+    left, right, margin = dna(rng, 39) + "A", "A" + dna(rng, 39), "T" * extension.MARGIN
+    reads = [left + right, f"{left}CCC{right}", f"{'G' * 9}{left}{'G' * 7}", "N" * 30, left + right]
+    genomes = [f"{left}CCCC{right}", left + right, f"{'T' * 9}{left}", left, left + right]
+    windows = [margin + (genome + "T" * 99)[: len(read) + len(margin)] for read, genome in zip(reads, genomes)]
+    together = placements(reads, windows)
+    assert [(*row[1:5], row[-1]) for row in together] == [
+        (84, 80, 4, 1, "40M4D40M"),
+        (80, 80, 3, 1, "40M3I40M"),
+        (40, 40, 0, 0, "9S40M7S"),
+        (0, 0, 0, 0, "30S"),
+        (80, 80, 0, 0, "80M"),
+    ]
+    assert together == [row for read, window in zip(reads, windows) for row in placements([read], [window])]
