@@ -2,11 +2,13 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from strainlens.sources.hdfs_pages import hdfs_entries
+from strainlens.sources.key_ranges import Entry
 from strainlens.sources.s3_pages import Fetch, S3Bucket, fetch_over_http
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
@@ -28,6 +30,9 @@ _S3_VARIABLES = {
     "AWS_SESSION_TOKEN": "session_token",
 }
 
+# Hadoop's setting for the web address of a name node. Those of a name service add its name and the node's.
+_NAME_NODE = "dfs.namenode.http-address"
+
 
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -72,15 +77,17 @@ def absolute(spark: SparkSession, location: str) -> str:
 class TaskFileSystems:
     """Opens absolute locations inside a task, with one connection per store."""
 
-    def __init__(self, settings: Mapping[str, str] | None = None, fetch: Fetch = fetch_over_http) -> None:
-        self._settings, self._fetch = dict(settings or {}), fetch
+    def __init__(
+        self, settings: Mapping[str, str] | None = None, fetch: Fetch = fetch_over_http, user: str = ""
+    ) -> None:
+        self._settings, self._fetch, self._user = dict(settings or {}), fetch, user
         self._stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
     @classmethod
     def of(cls, spark: SparkSession) -> "TaskFileSystems":
-        """One to hand to tasks. It reaches S3 with the endpoint, region and keys in Spark's Hadoop configuration."""
-        wanted = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(map(re.escape, _S3_OPTIONS))})$"
-        return cls(spark._jsc.hadoopConfiguration().getValByRegex(wanted))
+        """One to hand to tasks, with the S3 endpoint, region and keys and the name nodes that Spark's Hadoop has."""
+        wanted = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(map(re.escape, _S3_OPTIONS))})$|^{re.escape(_NAME_NODE)}"
+        return cls(spark._jsc.hadoopConfiguration().getValByRegex(wanted), user=spark.sparkContext.sparkUser())
 
     def resolve(self, location: str) -> tuple[arrow_fs.FileSystem, str]:
         """The Arrow file system of ``location`` and its path there. Names are taken as they are, not URL-decoded."""
@@ -106,6 +113,19 @@ class TaskFileSystems:
             options["region"] = self.resolve(folder)[0].region
         return S3Bucket(_bucket(store), self._fetch, **options), f"{path.removesuffix('/')}/"[1:]
 
+    def streamed(self, folder: str) -> Iterator[Entry] | None:
+        """The entries of a folder on HDFS, fetched as they are needed; None unless one of its name nodes answers."""
+        store, path = _store_and_path(folder)
+        if not store.startswith("hdfs://"):
+            return None
+        host = _bucket(store).partition(":")[0]
+        addresses = [
+            address
+            for name, address in sorted(self._settings.items())
+            if f"{name}.".startswith(f"{_NAME_NODE}.{host}.") or name == _NAME_NODE and address.startswith(f"{host}:")
+        ]
+        return hdfs_entries(addresses, path, self._user, self._fetch)
+
     def _s3_options(self, store: str) -> dict[str, str]:
         """A bucket's own settings go before the general ones. Without any, Arrow's defaults apply."""
         own = f"fs.s3a.bucket.{_bucket(store)}."

@@ -114,8 +114,9 @@ class TableStorage(Storage):
 class FileSystemStorage(Storage):
     """Real folders, listed in passes and read by the executors.
 
-    A mounted folder streams through one task. Of a folder on S3, a task lists about ``names_per_task`` names
-    and hands on the rest in ranges. Of any other store, Arrow returns each folder as one list.
+    A mounted folder streams through one task, and so does one on HDFS whose name node answers over HTTP. Of a
+    folder on S3, a task lists about ``names_per_task`` names and hands on the rest in ranges. Of any other store,
+    Arrow returns each folder as one list.
     """
 
     def __init__(
@@ -156,7 +157,7 @@ def _list_parts(
             entries, rest = list_part(bucket.pages(prefix, names[0]), NameRange(*names), share)
             yield pa.RecordBatch.from_pylist([{"path": folder, **part._asdict()} for part in rest], _ARROW_ENTRY)
         else:
-            entries = _entries(*systems.resolve(folder))
+            entries = systems.streamed(folder) or _entries(*systems.resolve(folder))
         wanted = (entry for entry in entries if recursive or not entry.is_folder)
         for some in batched(wanted, _FILES_PER_BATCH):
             rows = [
