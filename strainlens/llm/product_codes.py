@@ -62,7 +62,9 @@ def compress_vectors(
     """
     if not 1 <= entries <= 256:
         raise ValueError("A codebook has from 1 to 256 entries, so that a byte can name one")
-    scaled, length = _scaled(vectors, parts, scale, label)
+    commonest = "coalesce(mode(length, true), 0)"
+    saved, (length,) = checkpointed_with(_scaled(vectors, parts, scale, label), commonest, save=staged)
+    scaled = saved.where(f"length = {length}").drop("length")
     firsts = scaled.orderBy("vec_id", "components").limit(entries).toArrow()["components"].combine_chunks()
     codebooks = _as_parts(firsts, parts, length // parts)
     for _ in range(rounds if len(firsts) else 0):
@@ -70,8 +72,19 @@ def compress_vectors(
     return ProductCodes(_encoded(scaled, codebooks), codebooks, scale)
 
 
-def _scaled(vectors: DataFrame, parts: int, scale: int, label: str) -> tuple[DataFrame, int]:
-    """The usable vectors as packed integer ``components``, saved for the rounds to read, and their length."""
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int = 4096, label: str = "label") -> ProductCodes:
+    """Encode further vectors with ``codebooks`` that were learnt at this ``scale``, so that all codes stay comparable.
+
+    This is one pass that saves and shuffles nothing. Rows are treated as in ``compress_vectors``, except that the
+    codebooks say which length a vector must have.
+    """
+    parts, _, width = codebooks.shape
+    scaled = _scaled(vectors.where(f"size(embedding) = {parts * width}"), parts, scale, label)
+    return ProductCodes(_encoded(scaled.drop("length"), codebooks), codebooks, scale)
+
+
+def _scaled(vectors: DataFrame, parts: int, scale: int, label: str) -> DataFrame:
+    """The usable vectors as packed integer ``components``, each with its ``length``."""
     rows = vectors.where(f"vec_id IS NOT NULL AND size(embedding) > 0 AND size(embedding) % {parts:d} = 0").selectExpr(
         "bigint(vec_id) AS vec_id", f"{label} AS label", "size(embedding) AS length", "embedding"
     )
@@ -89,9 +102,7 @@ def _scaled(vectors: DataFrame, parts: int, scale: int, label: str) -> tuple[Dat
                 packed = rows_as_binary(components.astype(_COMPONENT))
                 yield with_columns(alike.drop_columns("embedding").filter(is_finite), components=packed)
 
-    converted = rows.mapInArrow(convert, f"{rows.drop('embedding').schema.toDDL()}, components binary")
-    saved, (length,) = checkpointed_with(converted, "coalesce(mode(length, true), 0)", save=staged)
-    return saved.where(f"length = {length}").drop("length"), length
+    return rows.mapInArrow(convert, f"{rows.drop('embedding').schema.toDDL()}, components binary")
 
 
 def _as_parts(components: pa.Array, parts: int, width: int) -> np.ndarray:

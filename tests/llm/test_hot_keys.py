@@ -2,7 +2,7 @@
 
 import pytest
 
-from strainlens.llm.hot_keys import GROUP_ROWS, join_summaries
+from strainlens.llm.hot_keys import GROUP_ROWS, join_counted, join_summaries
 from strainlens.operators.relational import summarise
 from tests.support import tuples
 
@@ -33,5 +33,12 @@ def test_neither_a_hot_key_nor_the_null_key_stays_in_one_task(rows, cluster_plan
     assert tasks[-1] >= 3 and tasks[-2] >= 8 and tasks.drop([-1, -2]).max() == 1
 
 
+def test_a_side_that_repeats_the_hot_key_is_joined_whole_in_several_tasks(spark, rows, cluster_plans):
+    side = spark.range(-4, 50).selectExpr("id AS item", "greatest(id, -1) AS key")
+    placed = join_counted(rows, side, ["key"], "id").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in placed) == sorted(rows.join(side, "key").collect())
+    assert len({row.task for row in placed if row.key == -1}) >= 3
+
+
 def test_no_rows_give_no_rows(rows, cluster_plans):
     assert join_summaries(rows.limit(0), firsts_of(rows.limit(0)), ["key"], "id").isEmpty()

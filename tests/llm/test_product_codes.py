@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from strainlens.llm.product_codes import compress_vectors
+from strainlens.llm.product_codes import compress_vectors, encode_vectors
 from strainlens.llm.queries import product_quantised_vectors
 from strainlens.llm.slicing import SliceIndex
 from strainlens.llm.tables import SCHEMAS
@@ -83,6 +83,14 @@ def test_codebooks_and_codes_equal_those_computed_by_hand(spark, parts, entries,
     assert Counter(tuples(compressed.codes)) == Counter(expected)
 
 
+def test_further_vectors_get_the_nearest_entries_of_given_codebooks(spark):
+    books, expected = by_hand(odd_rows(), 4, 9, 1)
+    later = [*odd_rows()[200:305], *odd_rows()[-5:], (None, [0.5] * 16, 1), *((-n, [0.5] * 8, 1) for n in range(200))]
+    encoded = encode_vectors(vectors(later), np.array(books))
+    assert Counter(tuples(encoded.codes)) == Counter(fit for fit in expected if fit[0] <= 300)
+    assert encode_vectors(vectors(later), np.zeros((4, 0, 0), np.int64)).codes.isEmpty()
+
+
 def test_the_query_sums_errors_by_label_with_nulls_together(spark, tmp_path, cluster_plans):
     pq.write_table(arrow_table(SCHEMAS["embeddings"], odd_rows()), tmp_path / "embeddings.parquet")
     books, fits = by_hand(odd_rows(), 8, 16, 6)
