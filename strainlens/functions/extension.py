@@ -1,15 +1,16 @@
 """Checking where reads fit: each read against the stretch of genome around a run of seeded diagonals."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from strainlens.functions.banded import FREE, Scoring, align
-from strainlens.functions.batches import with_columns
+from strainlens.functions.batches import ranges
 from strainlens.functions.dna import OFF_SEQUENCE
-from strainlens.functions.letters import BASE_CODES, OTHER, Letters, in_slices
+from strainlens.functions.letters import BASE_LETTERS, OTHER, Letters
 
 # A window reaches this far beyond the seeded diagonals. The part of a read behind a longer gap has its own seed.
 MARGIN = 32
@@ -20,50 +21,71 @@ WHOLE_FIT_MISMATCHES = 2
 # Four times the scores customary for short reads, except that a gap costs little more for being long.
 SCORING = Scoring(match=4, mismatch=16, gap=27, gap_letter=1, clip=20)
 
-# A placement begins after ``skipped`` letters of the window and covers a ``span`` of them. Its ``edits`` count
-# every letter of a gap, and its ``events`` each gap once.
-_COUNTS = ("skipped", "span", "aligned", "edits", "events", "merit")
-PLACEMENT_SCHEMA = ", ".join(f"{name} int" for name in _COUNTS) + ", cigar string"
+FEWEST_ALIGNED_BASES = 30
+BASES_PER_EDIT = 10
 
+# A fit lies from ``pos``, counted from 1, to just before ``stop``. Its ``edits`` count every letter of a gap.
+_NUMBERS = ("strand", "contig", "pos", "stop", "edits", "merit")
+_LETTERS_PER_PASS = 1 << 20
 
-def extend_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``read`` and ``window`` by every whole fit, or else by the best alignment with gaps and clipped ends."""
-    for batch in in_slices(batches, "window", 1 << 20):
-        rest, reads = batch.drop_columns(["read", "window"]), Letters.of(batch["read"])
-        rows, skipped, mismatches = _whole_fits(reads, Letters.of(batch["window"]))
-        sizes = reads.lengths[rows]
-        # A whole fit outranks any other placement.
-        merit = SCORING.match * (2 * sizes - mismatches)
-        counts = [skipped, sizes, sizes, mismatches, mismatches, merit]
-        yield _with_placements(rest.take(rows), counts, _run(sizes, "M"))
 
-        misfits = np.setdiff1d(np.arange(len(batch)), rows)
-        reads, windows = (Letters.of(batch[name].take(misfits)) for name in ("read", "window"))
-        found = align(reads, windows, SCORING, *np.full((2, len(misfits)), FREE))
-        yield _with_placements(rest.take(misfits), *_placements(found, reads.lengths))
+class Bands(NamedTuple):
+    """The diagonals, ``low`` to ``high``, of a ``contig`` on which seeds put the first base of a read's ``strand``."""
 
+    strand: np.ndarray
+    contig: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-def _with_placements(rows: pa.RecordBatch, counts: list, cigars: pa.Array) -> pa.RecordBatch:
-    return with_columns(rows, **dict(zip(_COUNTS, np.stack(counts).astype(np.int32), strict=True)), cigar=cigars)
+    def take(self, rows: np.ndarray) -> "Bands":
+        """The given bands, in that order."""
+        return Bands(*(values[rows] for values in self))
 
 
-def _whole_fits(reads: Letters, windows: Letters) -> np.ndarray:
-    """The rows, skipped window letters and mismatches of the whole fits on seeded diagonals."""
-    seeded = windows.lengths - reads.lengths - 2 * MARGIN + 1
-    rows = np.repeat(np.arange(len(seeded)), seeded)
-    skipped = MARGIN + np.arange(len(rows)) - np.searchsorted(rows, rows)
-    mismatches, lengths = np.zeros(len(rows), np.int64), reads.lengths[rows]
+def whole_fits(strands: Letters, genome: Letters, bands: Bands) -> pa.RecordBatch:
+    """Every diagonal of the bands on which the whole strand fits. Strands and genome are base codes."""
+    lengths, low = strands.lengths[bands.strand], np.maximum(bands.low, 0)
+    counts = np.maximum(np.minimum(bands.high, genome.lengths[bands.contig] - lengths) - low + 1, 0)
+    strand, contig, lengths = (np.repeat(values, counts) for values in (bands.strand, bands.contig, lengths))
+    starts, mismatches = ranges(low, counts), np.zeros(len(strand), np.int64)
     for length in np.unique(lengths):
-        some = lengths == length
-        read = np.lib.stride_tricks.sliding_window_view(reads.data, length)[reads.offsets[rows[some]]]
-        genome = np.lib.stride_tricks.sliding_window_view(windows.data, length)[(windows.offsets[rows] + skipped)[some]]
-        wrong = ((read != genome) | (BASE_CODES[read] == OTHER)).sum(axis=1)
-        mismatches[some] = np.where((genome[:, [0, -1]] == ord(OFF_SEQUENCE)).any(axis=1), length, wrong)
-    return np.stack([rows, skipped, mismatches])[:, mismatches <= WHOLE_FIT_MISMATCHES]
+        ours, theirs = (np.lib.stride_tricks.sliding_window_view(text.data, length) for text in (strands, genome))
+        alike = np.flatnonzero(lengths == length)
+        for some in np.array_split(alike, 1 + len(alike) * length // _LETTERS_PER_PASS):
+            read, there = ours[strands.offsets[strand[some]]], theirs[genome.offsets[contig[some]] + starts[some]]
+            mismatches[some] = ((read != there) | (read == OTHER)).sum(axis=1)
+    merit, fits = SCORING.match * (2 * lengths - mismatches), mismatches <= WHOLE_FIT_MISMATCHES
+    numbers = [strand, contig, starts + 1, starts + 1 + lengths, mismatches, merit]
+    return _fits([values[fits] for values in numbers], _run(lengths[fits], "M"))
+
+
+def gapped_fits(strands: Letters, genome: Letters, bands: Bands, long_gaps: bool) -> Iterator[pa.RecordBatch]:
+    """The best alignment in each band, with gaps and clipped ends, if it is long and alike enough.
+
+    With ``long_gaps`` a gap is one difference; without, each of its letters is.
+    """
+    sizes = strands.lengths[bands.strand] + bands.high - bands.low + 2 * MARGIN
+    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _LETTERS_PER_PASS)) + 1):
+        some, codes = bands.take(rows), strands.take(bands.strand[rows])
+        places, contigs = ranges(some.low - MARGIN, sizes[rows]), np.repeat(some.contig, sizes[rows])
+        letters = BASE_LETTERS[genome.data.take(genome.offsets[contigs] + places, mode="clip")]
+        letters[(places < 0) | (places >= genome.lengths[contigs])] = ord(OFF_SEQUENCE)
+        reads = Letters(BASE_LETTERS[codes.data], codes.offsets)
+        windows = Letters(letters, np.append(0, np.cumsum(sizes[rows])))
+        found = align(reads, windows, SCORING, *np.full((2, len(rows)), FREE))
+        (span, aligned, edits, events), cigars = _placements(found, reads.lengths)
+        pos = some.low - MARGIN + found["skipped"].to_numpy() + 1
+        fits = _fits([some.strand, some.contig, pos, pos + span, edits, found["score"].to_numpy()], cigars)
+        differences = events if long_gaps else edits
+        yield fits.filter((aligned >= FEWEST_ALIGNED_BASES) & (differences * BASES_PER_EDIT <= aligned))
+
+
+def _fits(numbers: list[np.ndarray], cigars: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*(values.astype(np.int32) for values in numbers), cigars], [*_NUMBERS, "cigar"])
 
 
 def _placements(found: pa.RecordBatch, sizes: np.ndarray) -> tuple[list, pa.Array]:
-    """The counts and cigars of the alignments of reads with these ``sizes``."""
+    """Per read of these ``sizes``: its span, aligned bases, edits and events (a gap is one), and its cigar."""
     paths = Letters.of(found["path"])
     inserted, deleted, equal = (paths.row_sums(paths.data == step) for step in b"ID=")
     in_gap = np.isin(paths.data, list(b"ID"))
@@ -72,7 +94,7 @@ def _placements(found: pa.RecordBatch, sizes: np.ndarray) -> tuple[list, pa.Arra
     begins_run[paths.offsets] = True
     bounds, aligned = np.flatnonzero(begins_run), paths.lengths - inserted - deleted
     events = aligned - equal + paths.row_sums(begins_run[:-1] & in_gap)
-    counts = [found["skipped"], aligned + deleted, aligned, paths.lengths - equal, events, found["score"]]
+    counts = [aligned + deleted, aligned, paths.lengths - equal, events]
 
     runs = _run(np.diff(bounds), Letters(operations[bounds[:-1]], np.arange(len(bounds))).as_array())
     inner = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, paths.offsets).astype(np.int32), runs), "")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strainlens.conventions import DATABASES, MARKER_DATABASE
 from strainlens.functions import sam
 from strainlens.functions.dna import unpacked
+from strainlens.functions.placing import SHORTEST_READ
 from strainlens.functions.shelves import K
 from strainlens.jobs import screening
 from strainlens.jobs.alignment import align_reads, call_structural_variants, reads_to_variants
@@ -16,7 +17,6 @@ from strainlens.jobs.correction import correct_reads
 from strainlens.operators.assemblies.debruijn import WORD_LENGTHS
 from strainlens.operators.reads import classification, complexity, quality, taxonomy
 from strainlens.operators.reads.correction import corrected_mates
-from strainlens.operators.reads.mapping import SHORTEST_READ
 from strainlens.operators.relational import union_all
 from strainlens.plans import inputs
 from strainlens.sources.tables import load_spread, load_table
