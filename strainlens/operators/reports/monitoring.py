@@ -1,6 +1,7 @@
 """Watching the laboratory through its reports: runs, days, reruns and work that must be repeated."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strainlens.conventions import CONTAMINANT_DATABASES, DATABASES
 from strainlens.functions.numbers import total_of
@@ -9,11 +10,11 @@ from strainlens.functions.text import literals
 from strainlens.functions.times import utc_date
 from strainlens.operators.medians import medians
 from strainlens.operators.ordering import numbered
-from strainlens.operators.relational import summarise
+from strainlens.operators.relational import hinted_by_size, summarise, total_bytes
 from strainlens.operators.reports.loaded import REPORT_KEY, USABLE, chosen_lines, in_known_databases, usable_lines
 from strainlens.operators.reports.profiles import ALL_LISTS
 from strainlens.operators.reports.qc_table import STATUS_COLUMNS
-from strainlens.workspace import checkpointed
+from strainlens.workspace import checkpointed, checkpointed_with, spread_by
 
 _RUN = f"{run_id('sample_id')} AS run_id"
 
@@ -81,20 +82,27 @@ def contamination_by_day(profiles: DataFrame, report_lines: DataFrame, days: int
     ).where("samples IS NOT NULL")
 
 
+def repeated_report_lines(report_lines: DataFrame, task_lines: int = 250_000) -> DataFrame:
+    """The usable lines of the samples with several reports against a database, about ``task_lines`` to a partition.
+
+    Lines are joined and partitioned by their report, so the many reports of a control never meet in one task.
+    """
+    reports = checkpointed(summarise(report_lines, REPORT_KEY, "count(*) AS lines"))
+    series = summarise(reports, ["sample_id", "db"], "count(path) AS reports").where("reports > 1")
+    repeated = reports.join(series, ["sample_id", "db"], "left_semi").toDF("of_sample", "of_db", "of_path", "lines")
+    repeated, (lines, size) = checkpointed_with(repeated, "coalesce(sum(lines), 0)", total_bytes(repeated))
+    is_of_report = F.expr("sample_id = of_sample AND db = of_db AND path <=> of_path")
+    wanted = report_lines.where(USABLE).join(hinted_by_size(repeated, size), is_of_report, "left_semi")
+    return spread_by(wanted, *REPORT_KEY, tasks=-(-lines // task_lines))
+
+
 def drift_between_reports(report_lines: DataFrame) -> DataFrame:
     """Compare every repeated report with the one before it; an ``overlap`` of 1 means the same mix of taxa.
 
     A control has any number of reports, so they are numbered across tasks and joined on that number
     instead of being lined up in one window.
     """
-    repeated = summarise(report_lines, ["sample_id", "db"], "count(DISTINCT path) AS reports").where("reports > 1")
-    lines = usable_lines(
-        report_lines.join(repeated, ["sample_id", "db"], "left_semi"),
-        "rank_code",
-        "taxon",
-        "taxon_fragment",
-        "written_at",
-    )
+    lines = usable_lines(repeated_report_lines(report_lines), "rank_code", "taxon", "taxon_fragment", "written_at")
     entries = summarise(
         lines, [*REPORT_KEY, "rank_code", "taxon"], "sum(taxon_fragment) AS reads", "min(written_at) AS written_at"
     )
@@ -105,7 +113,7 @@ def drift_between_reports(report_lines: DataFrame) -> DataFrame:
         "min(written_at) AS written_at",
         "map_from_entries(collect_list(struct(struct(rank_code, taxon), reads)) FILTER (WHERE reads > 0)) AS mix",
     ).where("reads > 0")
-    series = numbered(reports, ["sample_id", "db"], ["written_at", "path"], "turn")
+    series = numbered(checkpointed(reports), ["sample_id", "db"], ["written_at", "path"], "turn")
     earlier = series.selectExpr(
         "sample_id", "db", "turn + 1 AS turn", "path AS previous_path", "reads AS previous_reads", "mix AS previous_mix"
     )
