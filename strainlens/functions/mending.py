@@ -36,7 +36,10 @@ def mended_codes(reads: Letters, spectrum: Spectrum, most_changes: int) -> np.nd
     drafts = _Drafts(Letters(mended, reads.offsets), np.arange(len(reads.lengths)))
     counts = _counts(drafts.codes, spectrum)
     is_open = (reads.row_sums(counts < CONFIRMED) > 0) & (reads.row_sums(reads.data > 127) == 0)
+    drafts, counts = drafts.take(np.flatnonzero(is_open)), counts[reads.per_letter(is_open)]
     for _ in range(most_changes):
+        if not is_open[drafts.reads].any():
+            break
         drafts = _with_one_change(drafts, (counts < SOLID) & drafts.codes.per_letter(is_open[drafts.reads]), spectrum)
         counts = _counts(drafts.codes, spectrum)
         solid = np.flatnonzero(drafts.codes.row_sums(counts < SOLID) == 0)
@@ -60,10 +63,11 @@ def _counts(codes: Letters, spectrum: Spectrum) -> np.ndarray:
 
 def _with_one_change(drafts: _Drafts, is_weak: np.ndarray, spectrum: Spectrum) -> _Drafts:
     rows, kmers, letters = _suspects(drafts.codes, is_weak)
-    rows, kmers, letters = (np.repeat(values, OTHER) for values in (rows, kmers, letters))
-    bases, tried = np.arange(len(rows)) % OTHER, drafts.codes.data[kmers[:, None] + np.arange(K)]
-    tried[np.arange(len(rows)), letters - kmers] = bases
-    helps = _counts(Letters(tried.ravel(), np.arange(len(rows) + 1) * K), spectrum)[::K] >= SOLID
+    tried, shifts = drafts.codes.data[kmers[:, None] + np.arange(K)], 2 * np.arange(K)[::-1]
+    tried[np.arange(len(rows)), letters - kmers] = 0
+    words = (tried @ (1 << shifts))[:, None] | np.arange(OTHER) << shifts[letters - kmers, None]
+    helps = ((spectrum.counts_of(words.view(np.uint64)) >= SOLID) & (tried != OTHER).all(1)[:, None]).ravel()
+    rows, letters, bases = np.repeat(rows, OTHER), np.repeat(letters, OTHER), np.arange(len(helps)) % OTHER
     changed = drafts.take(rows[helps])
     changed.codes.data[changed.codes.offsets[:-1] + (letters - drafts.codes.offsets[rows])[helps]] = bases[helps]
     return changed
