@@ -1,6 +1,7 @@
 """Finding the diagonals on which sequences resemble known genes, in their bases or in what those code for."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,6 +29,20 @@ def _seed_words(codes: Letters, residues: np.ndarray) -> Iterator[tuple[np.ndarr
         yield starts, words.view(np.int64) & int(pattern.replace("1", "3"), 4)
 
 
+class Diagonals(NamedTuple):
+    """Where ``variants`` would begin in ``rows``, with the number of ``seeds`` and the first one's variant offset."""
+
+    rows: np.ndarray
+    variants: np.ndarray
+    origins: np.ndarray
+    seeds: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, which: np.ndarray) -> "Diagonals":
+        """The given diagonals, in that order."""
+        return Diagonals(*(values[which] for values in self))
+
+
 class GeneSeeds:
     """The seeds of some gene variants, whose first frame is the coding one."""
 
@@ -35,24 +50,41 @@ class GeneSeeds:
         self._codes = Letters(variants.codes(), variants.offsets)
         self._residues = proteins.residues_of(self._codes)
         self._residues[variants.positions() % 3 > 0] = proteins.NO_CODON
-        self._tables = [proteins.WordTable.of(words, at) for at, words in _seed_words(self._codes, self._residues)]
-
-    def diagonals(self, codes: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Letters]:
-        """Per seeded diagonal: the row, the variant, where in the row that would begin, the seeds, the equal codons."""
-        residues = proteins.residues_of(codes)
-        hits = [table.hits(*words) for table, words in zip(self._tables, _seed_words(codes, residues), strict=True)]
-        starts, places = np.concatenate(hits, axis=1)
-        rows = np.searchsorted(codes.offsets, starts, "right") - 1
-        variants = np.searchsorted(self._codes.offsets, places, "right") - 1
-        origins = starts - (places - self._codes.offsets[variants])
-        order = np.lexsort((origins, variants, rows))
-        is_first = np.diff([rows[order], variants[order], origins[order]], prepend=-1).any(0)
-        firsts, seeds = order[is_first], np.diff(np.flatnonzero(is_first), append=len(order))
-        codons = self._equal_codons(codes, residues, rows[firsts], variants[firsts], origins[firsts])
-        has_flank = self._flank_matches(codes, starts[firsts], places[firsts]) >= FLANK_MATCHES
-        kept = np.flatnonzero(has_flank | (codons.lengths >= 2 * PEPTIDE_SEED) | (seeds > 2 * len(self._tables)))
-        rows, variants, origins = (values[firsts[kept]] for values in (rows, variants, origins))
-        return rows, variants, origins - codes.offsets[rows], seeds[kept], codons.take(kept)
+        starts, words = zip(*_seed_words(self._codes, self._residues), strict=True)
+        # Seeds are numbered by variant, then by kind and place, so one sort of plain numbers groups their hits.
+        places = np.concatenate(starts)
+        owners = np.searchsorted(variants.offsets, places, "right") - 1
+        order = np.argsort(owners, kind="stable")
+        self._owners, self._offsets = owners[order], (places - variants.offsets[owners])[order]
+        self._bits, self._longest = len(order).bit_length(), variants.lengths.max(initial=0)
+        entries = np.empty_like(order)
+        entries[order] = (self._longest - self._offsets) << self._bits | np.arange(len(order))
+        by_kind = np.split(entries, np.cumsum([len(at) for at in starts[:-1]]))
+        self._tables = list(map(proteins.WordTable.of, words, by_kind))
+
+    def diagonals(self, codes: Letters, residues: np.ndarray) -> Diagonals:
+        """Every seeded diagonal of some sequences, by row and origin."""
+        rooms = codes.offsets[:-1] + self._longest * np.arange(len(codes.lengths))
+        spaced = codes.positions(rooms) << self._bits
+        seeds = zip(self._tables, _seed_words(codes, residues), strict=True)
+        hits = np.concatenate([np.add(*table.hits(spaced[starts], words)) for table, (starts, words) in seeds])
+        hits.sort()
+        origins, numbers, is_first = hits >> self._bits, hits & (1 << self._bits) - 1, np.ones(len(hits), bool)
+        variants = self._owners[numbers]
+        is_first[1:] = (origins[1:] != origins[:-1]) | (variants[1:] != variants[:-1])
+        firsts = np.flatnonzero(is_first)
+        rows, counts = np.searchsorted(rooms, origins[firsts], "right") - 1, np.diff(firsts, append=len(hits))
+        origins = origins[firsts] - rooms[rows] - self._longest
+        return Diagonals(rows, variants[firsts], origins, counts, self._offsets[numbers[firsts]])
+
+    def confirmed(self, codes: Letters, residues: np.ndarray, seeded: Diagonals) -> tuple[np.ndarray, Letters]:
+        """The numbers of the diagonals that are more than chance, and their equal codons."""
+        origins = codes.offsets[seeded.rows] + seeded.origins
+        codons = self._equal_codons(codes, residues, seeded.rows, seeded.variants, origins)
+        places = self._codes.offsets[seeded.variants] + seeded.offsets
+        has_flank = self._flank_matches(codes, origins + seeded.offsets, places) >= FLANK_MATCHES
+        kept = np.flatnonzero(has_flank | (codons.lengths >= 2 * PEPTIDE_SEED) | (seeded.seeds > 2 * len(self._tables)))
+        return kept, codons.take(kept)
 
     def _flank_matches(self, codes: Letters, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
         steps = np.append(np.arange(-FLANK, 0), len(SPACED_SEEDS[0]) + np.arange(FLANK))
@@ -64,12 +96,14 @@ class GeneSeeds:
         self, codes: Letters, residues: np.ndarray, rows: np.ndarray, variants: np.ndarray, origins: np.ndarray
     ) -> Letters:
         """For each diagonal, the numbers of the variant's codons that mean the same as the sequence's."""
-        counts = self._codes.lengths[variants] // 3 + 1
-        numbers, diagonals = ranges(np.zeros_like(counts), counts), np.repeat(np.arange(len(counts)), counts)
-        theirs = self._codes.offsets[variants][diagonals] + 3 * numbers
-        known = proteins.read_frames(self._codes, self._residues, variants[diagonals], theirs)
-        seen = proteins.read_frames(codes, residues, rows[diagonals], origins[diagonals] + 3 * numbers)
+        skipped = np.maximum(codes.offsets[rows] - origins + 2, 0) // 3
+        counts = np.minimum(self._codes.lengths[variants], codes.offsets[rows + 1] - origins) // 3 - skipped
+        # Each diagonal ends in a spare codon that is never equal, so no run leads into the next.
+        steps, bounds = 3 * ranges(skipped, counts + 1), np.append(0, np.cumsum(counts + 1))
+        known = self._residues.take(np.repeat(self._codes.offsets[variants], counts + 1) + steps, mode="clip")
+        seen = residues.take(np.repeat(origins, counts + 1) + steps, mode="clip")
         is_equal = (known == seen) & (known < proteins.UNKNOWN)
-        runs = np.cumsum(~is_equal)
-        counted = is_equal & (np.bincount(runs, is_equal)[runs] >= _CODON_RUN)
-        return Letters(numbers[counted], np.searchsorted(diagonals[counted], np.arange(len(counts) + 1)))
+        is_equal[bounds[1:] - 1] = False
+        begins, ends = np.flatnonzero(np.diff(is_equal, prepend=False)).reshape(-1, 2).T
+        counted = ranges(begins, (ends - begins) * (ends - begins >= _CODON_RUN))
+        return Letters(steps[counted] // 3, np.searchsorted(counted, bounds))

@@ -13,7 +13,7 @@ from strainlens.functions.dna import normalised, reverse_complement
 from strainlens.functions.gene_seeds import GeneSeeds
 from strainlens.functions.letters import Letters
 from strainlens.functions.numbers import percent
-from strainlens.functions.proteins import both_strands
+from strainlens.functions.proteins import both_strands, residues_of
 from strainlens.operators.assemblies.catalogue import search_catalogue
 from strainlens.operators.assemblies.contiguity import distinct_contigs
 from strainlens.operators.lanes import Step
@@ -93,7 +93,10 @@ def _gene_copies(contigs: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def seeded_diagonals(contigs: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each ``diagonal`` at which seeds put the start of a variant on either strand, with its equal ``codons``."""
+    """Each ``diagonal`` at which seeds put the start of a variant on either strand, with its equal ``codons``.
+
+    Where the best seeded variant of a diagonal is a copy by its codons, the gene's other variants there are left out.
+    """
 
     def start(page: pa.RecordBatch) -> Step:
         return partial(_diagonals, GeneSeeds(Letters.of(page["bases"])), page.select(["marker", "variant", "size"]))
@@ -105,16 +108,32 @@ def seeded_diagonals(contigs: DataFrame, variants: DataFrame) -> DataFrame:
 
 def _diagonals(seeds: GeneSeeds, variants: pa.RecordBatch, contigs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     strands = both_strands(Letters.of(contigs["bases"]))
-    rows, numbers, origins, words, codons = seeds.diagonals(strands)
-    genes, is_reverse = variants.take(numbers), rows >= len(contigs)
-    yield with_columns(
-        contigs.drop_columns("bases").take(np.minimum(rows, 2 * len(contigs) - 1 - rows)),
-        **{name: genes[name] for name in genes.column_names},
-        is_reverse=is_reverse,
-        diagonal=np.where(is_reverse, strands.lengths[rows] - origins - genes["size"].to_numpy(), origins),
-        words=words,
-        codons=pa.ListArray.from_arrays(codons.offsets.astype(np.int32), codons.data),
-    )
+    residues, sizes = residues_of(strands), variants["size"].to_numpy()
+    seeded, names = seeds.diagonals(strands, residues), variants["marker"].dictionary_encode("encode")
+    spots = np.cumsum(np.diff([seeded.rows, seeded.origins], prepend=-1).any(0))
+    _, groups = np.unique(spots * len(names) + names.indices.to_numpy()[seeded.variants], return_inverse=True)
+    by_seeds = np.lexsort((-seeded.seeds, groups))
+    leaders, is_due = by_seeds[np.diff(groups[by_seeds], prepend=-1) > 0], np.ones(len(groups), bool)
+
+    def described(which: np.ndarray, codons: Letters) -> pa.RecordBatch:
+        rows, numbers, origins, words, _ = seeded.take(which)
+        genes, is_reverse = variants.take(numbers), rows >= len(contigs)
+        return with_columns(
+            contigs.drop_columns("bases").take(np.minimum(rows, 2 * len(contigs) - 1 - rows)),
+            **{name: genes[name] for name in genes.column_names},
+            is_reverse=is_reverse,
+            diagonal=np.where(is_reverse, strands.lengths[rows] - origins - sizes[numbers], origins),
+            words=words,
+            codons=pa.ListArray.from_arrays(codons.offsets.astype(np.int32), codons.data),
+        )
+
+    kept, codons = seeds.confirmed(strands, residues, seeded.take(leaders))
+    yield described(leaders[kept], codons)
+    copies = kept[codons.lengths >= COMPLETE_SHARE * (sizes[seeded.variants[leaders[kept]]] // 3)]
+    is_due[leaders] = False
+    others = np.flatnonzero(is_due & ~np.isin(groups, copies))
+    kept, codons = seeds.confirmed(strands, residues, seeded.take(others))
+    yield described(others[kept], codons)
 
 
 def _seeded_places(contigs: DataFrame, variants: DataFrame) -> DataFrame:
