@@ -27,7 +27,7 @@ ALIGNMENT_SCHEMA = "clipped int, skipped int, score int, path string"
 _ALIGNMENT = pa.schema({"clipped": pa.int32(), "skipped": pa.int32(), "score": pa.int32(), "path": pa.string()})
 _PAIRING_STEPS = np.frombuffer(b"=X?", np.uint8)
 _IMPOSSIBLE = -(1 << 28)
-_CELLS_PER_PASS = 1 << 21
+_CELLS_PER_PASS, _MANY_COLUMNS = 1 << 21, 64
 
 
 class Scoring(NamedTuple):
@@ -117,19 +117,31 @@ def _score_table(
     diagonals, table = np.arange(width, dtype=np.int32)[:, None], np.empty((len(query) + 1, width, len(entries)), "i4")
     ramp, fresh = diagonals * scoring.gap_letter, np.where(entries == FREE, -scoring.clip, _IMPOSSIBLE).astype(np.int32)
     table[0] = np.where((entries == FREE) | (entries == diagonals), 0, _IMPOSSIBLE)
-    inserting, outside = np.full_like(table[0], _IMPOSSIBLE), diagonals >= widths
+    inserting, outside = np.full_like(table[0], _IMPOSSIBLE), np.flatnonzero(diagonals >= widths)
+    losses, opening = _gains(np.uint8(OTHER), window, scoring), ramp[1:] + scoring.gap
+    known, reward = np.where(query < OTHER, query, np.uint8(255)), np.int32(scoring.match + scoring.mismatch)
     for used, row in enumerate(table):
         if used:
-            above = table[used - 1]
-            inserting[:-1] = np.maximum(inserting[1:], above[1:] - scoring.gap) - scoring.gap_letter
-            pairing = above + _gains(query[used - 1], window[used - 1 : used - 1 + width], scoring)
-            np.maximum(np.maximum(pairing, inserting), fresh, out=row)
-        deleting = np.maximum.accumulate(row + ramp)[:-1] - (ramp[1:] + scoring.gap)
-        np.maximum(row[1:], deleting, out=row[1:])
-        row[outside] = _IMPOSSIBLE
+            above, faced = table[used - 1], slice(used - 1, used - 1 + width)
+            np.subtract(np.maximum(inserting[1:], above[1:] - scoring.gap), scoring.gap_letter, out=inserting[:-1])
+            np.multiply(window[faced] == known[used - 1], reward, out=row)
+            row += losses[faced]
+            row += above
+            np.maximum(np.maximum(row, inserting, out=row), fresh, out=row)
+        np.maximum(row[1:], running_maximum(row + ramp)[:-1] - opening, out=row[1:])
+        row.put(outside, _IMPOSSIBLE)
     return table
 
 
+def running_maximum(values: np.ndarray) -> np.ndarray:
+    """The running maximum down each column, in place. For many columns, doubling beats numpy's scan, cell by cell."""
+    if values.shape[1] < _MANY_COLUMNS:
+        return np.maximum.accumulate(values, out=values)
+    for step in (1 << bit for bit in range((len(values) - 1).bit_length())):
+        values[step:] = np.maximum(values[step:], values[:-step])
+    return values
+
+
 def _best_ends(table: np.ndarray, lengths: np.ndarray, exits: np.ndarray, scoring: Scoring) -> tuple[np.ndarray, ...]:
     """The query letters used, the diagonal and the score where each alignment ends; of equal cells, the last."""
     used, texts = np.arange(len(table))[:, None], np.arange(len(lengths))

@@ -6,9 +6,9 @@ from strainlens.functions import sam
 from strainlens.functions.letters import quality_sum
 from strainlens.functions.sam import Flag
 from strainlens.functions.text import matches_whole
-from strainlens.operators.alignments.genome import Genome
+from strainlens.operators.alignments.genome import Genome, tile_of
 from strainlens.operators.relational import derive, lookup_side, never_broadcast, summarise
-from strainlens.workspace import checkpointed
+from strainlens.workspace import checkpointed, spread_by
 
 # A record is sound if it is mapped and ``with_faults`` finds nothing.
 IS_SOUND = f"({sam.IS_MAPPED} AND fault IS NULL)"
@@ -77,3 +77,12 @@ def counted_records(marked: DataFrame) -> DataFrame:
     unwanted = Flag.SECONDARY | Flag.FAILED | Flag.DUPLICATE | Flag.SUPPLEMENTARY
     counted = marked.where(f"{sam.lacks(unwanted)} AND mapq >= {LOWEST_COUNTED_MAPQ} AND {IS_SOUND}")
     return counted.selectExpr("sample_id", "flag", "contig", "pos", "cigar", "bases", "quals")
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Each record once, saved together with those that start in the same tile.
+
+    A pileup shuffles a matrix for every tile that a task has seen, which for scattered records is one per read.
+    """
+    tiled = spread_by(derive(records, tile=tile_of("pos")), "sample_id", "contig", "tile")
+    return checkpointed(tiled.distinct().drop("tile"))
