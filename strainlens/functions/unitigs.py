@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from strainlens.functions.batches import with_columns
 from strainlens.functions.letters import OTHER, PHRED_OFFSET, Letters, in_slices
-from strainlens.functions.packing import Kmers, bucket_runs
+from strainlens.functions.packing import Kmers, bucket_runs, first_sightings
 
 MINIMIZER = 11
 
@@ -27,7 +27,9 @@ def cut_by_bucket(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
 
     Doubtful bases are put in lower case, so that qualities need not be shuffled.
     """
-    for batch in in_slices(batches, "bases"):
+    # Samples that have one bucket need no minimizers, so they are kept out of the slices of those that do.
+    apart = (batch.filter(test(batch["buckets"], 1)) for batch in batches for test in (pc.equal, pc.not_equal))
+    for batch in in_slices(apart, "bases"):
         letters = Letters.of(batch["bases"])
         starts, stops, buckets = bucket_runs(letters, k, MINIMIZER, letters.per_letter(batch["buckets"].to_numpy()))
         doubtful = Letters.of(batch["quals"]).data <= DOUBTFUL_QUALITY + PHRED_OFFSET
@@ -40,33 +42,37 @@ def choose_continuations(bucket: pa.Table, k: int) -> pa.Table:
     """Fragments that hold each k-mer of the bucket once, with the letter chosen ``before`` and ``after`` them, or N."""
     pieces = bucket.sort_by("bases")
     letters = Letters.of(pieces["bases"].combine_chunks())
-    codes, found = letters.codes().astype(np.int64), Kmers.of(letters, k)
-    weights = letters.per_letter(pieces["weight"].to_numpy()) * np.where(letters.data & _LOWER_CASE, 0.5, 1)
+    codes, inner, copies = letters.codes(), letters.data.copy(), letters.per_letter(pieces["weight"].to_numpy() * 1.0)
     # The k-mers that use a piece's outer letters belong to other buckets.
-    owned = ~np.isin(found.starts, np.concatenate([letters.offsets, letters.offsets - k]))
-    starts, flipped = found.starts[owned], found.flipped[owned]
-    _, firsts, nodes = np.unique(found.hashed().to_numpy()[owned], return_index=True, return_inverse=True)
-
-    # Votes per k-mer, side and letter, as seen along the strand of the k-mer's first sighting.
-    opposed, votes = flipped != flipped[firsts][nodes], np.zeros((len(firsts), 2, 4))
-    for side, places in enumerate((starts - 1, starts + k)):
-        letter, is_base = codes[places] & 3, codes[places] != OTHER
-        np.add.at(votes, (nodes, side ^ opposed, np.where(opposed, 3 - letter, letter)), weights[places] * is_base)
-    best = votes.max(axis=2)
-    rest = votes.sum(axis=2) - best
-    choices = np.where((best > rest) & (rest <= np.maximum(1, best / DOMINANCE)), votes.argmax(axis=2), OTHER)
-
-    in_order = np.argsort(firsts)
-    places, (before, after) = starts[firsts[in_order]], choices[in_order].T
+    inner[letters.offsets[:-1]] = inner[letters.offsets[1:] - 1] = ord("N")
+    found = Kmers.of(Letters(inner, letters.offsets), k)
+    firsts, nodes = first_sightings(found.hashed().to_numpy().view(np.uint64))
+    starts, copies = found.starts, copies[found.starts]
+
+    # Votes per k-mer in half reads, as seen along the strand of its first sighting. Their rows are N, A, C, G and T
+    # before it and then A, C, G, T and N after it, so the other strand has the same rows backwards.
+    opposed, halves = found.flipped != found.flipped[firsts][nodes], 2 - (letters.data & _LOWER_CASE) // _LOWER_CASE
+    votes = np.zeros((2 * (OTHER + 1), len(firsts)))
+    for rows, places in (((codes + 1) * (codes != OTHER), starts - 1), (codes + OTHER + 1, starts + k)):
+        cells = np.abs(rows[places].view(np.int8) - opposed * np.int8(len(votes) - 1)) * np.int64(len(firsts))
+        cells += nodes
+        np.add.at(votes.ravel(), cells, copies * halves[places])
+    votes = votes[1:-1].reshape(2, OTHER, -1)
+    best = votes.max(axis=1)
+    rest = votes.sum(axis=1) - best
+    leading = sum((votes[:, code] == best) * np.uint8(code) for code in range(1, OTHER))
+    before, after = np.where((best > rest) & ((rest <= 2) | (rest * DOMINANCE <= best)), leading, OTHER)
+
+    places = starts[firsts]
     breaks = np.ones(len(places) + 1, bool)
     breaks[1:-1] = (np.diff(places) != 1) | (after[:-1] != codes[places[:-1] + k]) | (before[1:] != codes[places[:-1]])
     alphabet, opens, closes = pa.array("ACGTN"), breaks[:-1], breaks[1:]
-    sightings = np.bincount(nodes, letters.per_letter(pieces["weight"].to_numpy())[starts]).astype(np.int64)
+    sightings = np.bincount(nodes, copies).astype(np.int64)
     return pa.table(
         {
             "sample_id": pa.repeat(bucket["sample_id"][0], opens.sum()),
             "bases": Letters(letters.data & ~_LOWER_CASE, letters.offsets).cut(places[opens], places[closes] + k),
-            "sightings": np.add.reduceat(sightings[in_order], np.flatnonzero(opens)),
+            "sightings": np.add.reduceat(sightings, np.flatnonzero(opens)),
             "before": alphabet.take(before[opens]),
             "after": alphabet.take(after[closes]),
         }
