@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strainlens.functions.text import is_ascii
 from strainlens.operators.alignments.genome import Genome
-from strainlens.operators.alignments.records import counted_records, with_faults
+from strainlens.operators.alignments.records import counted_records, distinct_records, with_faults
 from strainlens.operators.alignments.variants import call_variants, spanned_variants
 from strainlens.operators.reads.mapping import align_pairs
 from strainlens.operators.relational import derive, derive_once, lookup_side, summarise
@@ -21,7 +21,7 @@ def find_corrections(drafts: DataFrame, read_pairs: DataFrame) -> DataFrame:
     sequences, pairs = (derive(rows.join(samples, "sample_id"), target="sample_id") for rows in (drafts, read_pairs))
     sequences = derive(sequences, contig="string(contig_id)")
     genome = Genome(sequences)
-    records = checkpointed(counted_records(with_faults(align_pairs(pairs, sequences), genome)).distinct())
+    records = distinct_records(counted_records(with_faults(align_pairs(pairs, sequences), genome)))
     anchor = "int(length(ref) != length(alt))"
     changes = call_variants(spanned_variants(records, genome)).selectExpr(
         "sample_id",
