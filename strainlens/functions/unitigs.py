@@ -34,7 +34,7 @@ def cut_by_bucket(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
         starts, stops, buckets = bucket_runs(letters, k, MINIMIZER, letters.per_letter(batch["buckets"].to_numpy()))
         doubtful = Letters.of(batch["quals"]).data <= DOUBTFUL_QUALITY + PHRED_OFFSET
         pieces = Letters(letters.data | doubtful * _LOWER_CASE, letters.offsets).cut(starts - 1, stops + 1)
-        rows = batch.select(["sample_id", "weight"]).take(np.searchsorted(letters.offsets, starts) - 1)
+        rows = batch.select(["sample_id", "buckets", "weight"]).take(np.searchsorted(letters.offsets, starts) - 1)
         yield with_columns(rows, bucket=buckets, bases=pieces)
 
 
@@ -113,6 +113,22 @@ def glue(bucket: pa.Table, k: int) -> pa.Table:
     )
 
 
+def compact(bucket: pa.Table, k: int) -> pa.Table:
+    """``choose_continuations``. A sample's only bucket has both ends of every edge, so it glues its fragments too."""
+    fragments = choose_continuations(bucket, k)
+    if bucket["buckets"][0].as_py() > 1:
+        return fragments
+    rows = fragments.combine_chunks().to_batches()[0]
+    heads = pc.binary_join_element_wise(rows["before"], pc.utf8_slice_codeunits(rows["bases"], 0, k), "")
+    tails = pc.binary_join_element_wise(pc.utf8_slice_codeunits(rows["bases"], -k), rows["after"], "")
+    words = pa.concat_arrays([heads, tails])
+    edges = pc.min_element_wise(words, _other_strands(words)).dictionary_encode().indices.to_numpy()
+    agreed = pa.array(edges, mask=np.bincount(edges)[edges] != 2)
+    paths = glue(pa.table(with_columns(rows, head=agreed[: len(rows)], tail=agreed[len(rows) :])), k)
+    nothing = pa.repeat("N", len(paths))
+    return paths.drop_columns(["head", "tail"]).append_column("before", nothing).append_column("after", nothing)
+
+
 def _partners(edges: pa.Array) -> np.ndarray:
     """For each end, the other end that has its edge, or -1."""
     order = pc.sort_indices(edges).to_numpy()[: len(edges) - edges.null_count]

@@ -8,7 +8,8 @@
 4. The paths so defined are contracted in passes: a fragment goes to the bucket of one of its edges
    and is glued to the neighbours that it meets there.
 
-A large sample simply has more buckets. A fragment's ``head`` and ``tail`` are the ids of its edges, or null.
+A large sample simply has more buckets. With only one, steps 3 and 4 need no shuffle and are done there too.
+A fragment's ``head`` and ``tail`` are the ids of its edges, or null.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,6 +34,7 @@ _GLUING_ROOM = 16
 _CONTIG_TILE = 4096
 _BUCKET = ["sample_id", "bucket"]
 _IS_OPEN = "(head IS NOT NULL OR tail IS NOT NULL)"
+_MAY_GO_ON = "(before != 'N' OR after != 'N')"
 
 
 def assemble(reads: DataFrame, word_lengths: Sequence[int] = WORD_LENGTHS, bucket_letters: int = 1 << 19) -> DataFrame:
@@ -50,9 +52,13 @@ def assemble(reads: DataFrame, word_lengths: Sequence[int] = WORD_LENGTHS, bucke
     contigs = reads.select("sample_id", "bases").limit(0)
     for k in word_lengths:
         sequences = union_all([reads, derive(tiles(contigs, _CONTIG_TILE, k), weight=str(CONTIG_WEIGHT))])
-        fragments = _with_agreed_edges(_fragments(sequences.join(sizes, "sample_id"), k), k)
-        is_sound = f"length(bases) >= {2 * k} AND sightings > length(bases) - {k - 1}"
-        contigs = _contract(fragments, k, sizes, bucket_letters).where(is_sound).drop("sightings")
+        is_sound = f"(length(bases) >= {2 * k} AND sightings > length(bases) - {k - 1})"
+        fragments = _fragments(sequences.join(sizes, "sample_id"), k).where(f"{_MAY_GO_ON} OR {is_sound}")
+        fragments, (unsettled,) = checkpointed_with(fragments, f"count_if({_MAY_GO_ON})", save=staged)
+        paths = [fragments.where(f"NOT {_MAY_GO_ON}")]
+        if unsettled:
+            paths.append(_contract(_with_agreed_edges(fragments.where(_MAY_GO_ON), k), k, sizes, bucket_letters))
+        contigs = union_all(paths).where(is_sound).select("sample_id", "bases")
     return derive(contigs, bases=_canonical("bases"))
 
 
@@ -74,11 +80,10 @@ def _fragments(sequences: DataFrame, k: int) -> DataFrame:
         "concat('N', bases, 'N') AS bases",
         "concat('~', if(octet_length(quals) = length(bases), quals, repeat('~', length(bases))), '~') AS quals",
     )
-    pieces = padded.mapInArrow(
-        lambda batches: unitigs.cut_by_bucket(batches, k), "sample_id string, weight int, bucket bigint, bases string"
-    )
-    distinct = summarise(pieces, [*_BUCKET, "bases"], "sum(weight) AS weight")
-    return _per_bucket(distinct, unitigs.choose_continuations, k, "before string, after string")
+    schema = "sample_id string, buckets bigint, weight int, bucket bigint, bases string"
+    pieces = padded.mapInArrow(lambda batches: unitigs.cut_by_bucket(batches, k), schema)
+    distinct = summarise(pieces, [*_BUCKET, "buckets", "bases"], "sum(weight) AS weight")
+    return _per_bucket(distinct, unitigs.compact, k, "before string, after string")
 
 
 def _per_bucket(rows: DataFrame, step: Callable[[pa.Table, int], pa.Table], k: int, ends: str) -> DataFrame:
