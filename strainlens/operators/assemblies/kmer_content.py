@@ -17,7 +17,7 @@ from strainlens.operators.lanes import Step, map_with_tables
 from strainlens.operators.reads.spectrum import occurrence_spectrum
 from strainlens.operators.relational import derive, lookup_side, summarise
 from strainlens.operators.sequences import kmers
-from strainlens.workspace import checkpointed
+from strainlens.workspace import checkpointed, spread_by
 
 
 def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes: DataFrame, k: int = 101) -> DataFrame:
@@ -50,10 +50,11 @@ def kmer_completeness(contigs: DataFrame, sample_assemblies: DataFrame, genomes:
     )
 
 
-def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21) -> DataFrame:
+def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21, task_letters: int = 1 << 21) -> DataFrame:
     """The reference of which each assembly contains the greatest share of k-mers, and exactly that share.
 
     K-mers that the same references hold are numbered together, so a hit is one bit however many relatives share it.
+    Contigs are dealt into tasks of about ``task_letters`` letters, and their hits into as many.
     """
     references = kmers(genomes.where("assembly IS NOT NULL").select("assembly", "bases"), k, spread=True)
     holders = summarise(references, ["kmer"], "sort_array(collect_set(assembly)) AS holders")
@@ -62,11 +63,14 @@ def nearest_references(contigs: DataFrame, genomes: DataFrame, k: int = 21) -> D
     groups = derive(summarise(numbered, ["group", "holders"], "count(*) AS kmers"), assembly="explode(holders)")
     groups = lookup_side(groups.selectExpr("group", "assembly", "sum(kmers) OVER (PARTITION BY assembly) AS size"))
     index = lookup_side(numbered.drop("holders"))
+    sequences = contigs.select("sample_id", "bases")
+    tasks = sequences.selectExpr("coalesce(sum(octet_length(bases)), 0)").first()[0] // task_letters + 1
     words = summarise(
-        kmers(contigs.select("sample_id", "bases"), k).join(index, "kmer"),
+        kmers(spread_by(sequences, "sample_id", tasks=tasks), k).join(index, "kmer"),
         ["sample_id", "group", "number DIV 64"],
         "bit_or(shiftleft(1L, int(number % 64))) AS bits",
     )
+    words = spread_by(words, "sample_id", tasks=tasks)
     found = summarise(words, ["sample_id", "group"], "sum(bit_count(bits)) AS found").join(groups, "group")
     shares = summarise(found, ["sample_id", "assembly"], "sum(found) / max(size) AS containment")
     # An assembly that shares nothing with any reference is equally far from all, and gets the first.
