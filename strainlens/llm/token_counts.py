@@ -8,9 +8,9 @@ The counts are stored, so truncation and budget questions need neither the token
 
 import json
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, compress
 from operator import sub
 from pathlib import Path
 
@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strainlens.llm.arrays import flat_bytes, offsets_of, row_sums, stretches, text_slices
+from strainlens.llm.arrays import as_binaries, flat_bytes, mixed, offsets_of, row_sums, stretches, text_slices
 from strainlens.llm.frames import identified_texts
 from strainlens.llm.tokenizing import PLAIN_WORD, SLICE_BYTES, SharedTokenizer, plain_spelling
 
 _STEP = np.dtype("<i2")
 _STEPS_PER_PASS = 1 << 18
 
+# Longer words are too few to be worth a round of numpy calls for each of their bytes.
+_LONGEST_IN_STEP = 40
+
 # The contractions whose first two characters are split into two words.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -104,22 +107,79 @@ def _per_character(per_byte: list[int], text: str) -> list[int]:
     return [per_byte[at] for at in accumulate(map(len, map(str.encode, text)), initial=0)]
 
 
+class _Answers:
+    """A function of two small numbers, asked for many pairs at once. Each slot remembers its latest answer."""
+
+    def __init__(self, answer: Callable[[int, int], int], bits: int = 20) -> None:
+        self._answer, self._shift = answer, 64 - bits
+        self._questions, self._answers = np.full(1 << bits, -1), np.zeros(1 << bits, np.int32)
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        questions = firsts.astype(np.int64) << 32 | seconds
+        slots = (mixed(questions.view(np.uint64)) >> self._shift).view(np.int64)
+        answers, new = self._answers[slots], np.flatnonzero(self._questions[slots] != questions)
+        if len(new):
+            distinct, numbers = np.unique(questions[new], return_inverse=True)
+            answers[new] = np.array([self._answer(*divmod(pair, 1 << 32)) for pair in distinct.tolist()])[numbers]
+            kept = new[np.unique(slots[new], return_index=True)[1]]
+            self._questions[slots[kept]], self._answers[slots[kept]] = questions[kept], answers[kept]
+        return answers
+
+
 class _PrefixCounter:
-    """The dynamic programme for one fragment of text."""
+    """The dynamic programme: for plain words all in step, byte by byte, and for other fragments one at a time."""
 
     def __init__(self, library: Tokenizer) -> None:
         self._model, self._splitter = library.model, library.pre_tokenizer
         self._tokens = {token: token for token in library.get_vocab(with_added_tokens=False)}
-        self._stems = {token[:end] for token in self._tokens for end in range(len(token) + 1)}
+        stems = sorted({token[:end] for token in self._tokens for end in range(len(token) + 1)})
+        self._stems = {stem: number for number, stem in enumerate(stems)}
         specials = [token.content for token in library.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
         self._spelling, self._has_plain_specials = plain_spelling(library), any(map(PLAIN_WORD.fullmatch, specials))
         self._endings = lru_cache(1 << 17)(self._find_endings)
         self._may_follow = lru_cache(1 << 18)(self._stay_apart)
-
-    def steps_of(self, fragments: list[str]) -> list[bytes]:
+        self._sizes = np.array([len(stem) for stem in stems])
+        # For each stem, the longest token that it ends in, and the longest but itself. 0, the empty stem, is none.
+        self._longest = np.array([self._ending_among(self._tokens, stem) for stem in stems])
+        self._shorter = np.array([self._ending_among(self._tokens, stem[1:]) for stem in stems])
+        spelt = dict(zip("".join(map(chr, self._spelling)).encode(), "".join(self._spelling.values()), strict=True))
+        self._next_stems = _Answers(lambda stem, byte: self._ending_among(self._stems, stems[stem] + spelt[byte]))
+        self._can_follow = _Answers(lambda first, second: self._stay_apart(stems[first], stems[second]))
+
+    def steps_of(self, fragments: list[str]) -> pa.Array:
         """For each fragment, by how much each of its characters changes the count."""
-        return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in map(self._counts, fragments)]
+        is_plain = np.array([len(text) <= _LONGEST_IN_STEP and bool(PLAIN_WORD.fullmatch(text)) for text in fragments])
+        is_plain = np.logical_and(is_plain, not self._has_plain_specials)
+        others = map(self._counts, compress(fragments, ~is_plain))
+        singly = pa.array([array("h", map(sub, counts[1:], counts)).tobytes() for counts in others], pa.binary())
+        both = pa.concat_arrays([singly, self._plain_steps(list(compress(fragments, is_plain)))])
+        return both.take(np.where(is_plain, len(singly) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
+
+    def _plain_steps(self, words: list[str]) -> pa.Array:
+        """``_word_counts`` for many plain words at once, as steps. A line break before each word holds its start."""
+        data = np.frombuffer("\n".join(["", *words, ""]).encode(), np.uint8)
+        is_letter, (counts, last_tokens) = data != ord("\n"), np.zeros((2, len(data)), np.int32)
+        at, stems = np.flatnonzero(~is_letter)[:-1] + 1, np.zeros(len(words), np.int32)
+        while len(at):
+            stems = self._next_stems(stems, data[at])
+            tokens, unsure = self._longest[stems], np.arange(len(at))
+            while len(unsure := unsure[self._shorter[tokens[unsure]] > 0]):
+                tried = tokens[unsure]
+                unsure = unsure[self._can_follow(last_tokens[at[unsure] - self._sizes[tried]], tried) == 0]
+                tokens[unsure] = self._shorter[tokens[unsure]]
+            counts[at], last_tokens[at] = counts[at - self._sizes[tokens]] + 1, tokens
+            at, stems = at[is_letter[at + 1]] + 1, stems[is_letter[at + 1]]
+        # The characters of plain words have one byte, or two of which the first is 0xC0 or more.
+        counts, is_letter = counts[data < 0xC0], is_letter[data < 0xC0]
+        offsets = np.flatnonzero(~is_letter) - np.arange(len(words) + 1)
+        return as_binaries(np.diff(counts)[is_letter[1:]].astype(_STEP), offsets)
+
+    def _ending_among(self, known: Container[str], text: str) -> int:
+        """The number of the longest end of ``text`` that is ``known``."""
+        while text and text not in known:
+            text = text[1:]
+        return self._stems[text]
 
     def _counts(self, text: str) -> list[int]:
         """The count at each character. Until it is complete, a special string is ordinary text."""

@@ -13,7 +13,7 @@ import zstandard
 
 from strainlens.llm.packing import balanced_pieces, pack_documents, training_cost
 from strainlens.llm.seekable import FRAME_TOKENS, DamagedFile, TokenFileReader, TokenFileWriter
-from strainlens.llm.token_counts import longest_prefix_within, prefix_tables, tokens_in_prefix
+from strainlens.llm.token_counts import _PrefixCounter, longest_prefix_within, prefix_tables, tokens_in_prefix
 from strainlens.llm.token_files import read_token_files, write_token_files
 from strainlens.llm.tokenizing import SharedTokenizer, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, ids_of, library_tokenizer, prose, with_clashes
@@ -184,3 +184,15 @@ def test_pieces_are_assigned_as_by_trying_every_sequence():
             rooms[sequence], costs[sequence] = rooms[sequence] - taken, costs[sequence] + taken + taken * taken / 8
             waiting += [(length - taken, doc, start + taken)] * (taken < length)
         assert sorted(balanced_pieces(np.array(lengths), 16, 8).tolist()) == sorted(expected)
+
+
+def test_plain_words_are_counted_in_step_and_as_the_library_does(monkeypatch):
+    library, chance = library_tokenizer(BYTE_BPE), random.Random(2)
+    parts = [*"abcdeinorstAÉéßÿ", "the", "ing", "tion", "ation"]
+    words = [" " * (n % 2) + "".join(chance.choices(parts, k=chance.randint(1, 7))) for n in range(2000)]
+    monkeypatch.delattr(_PrefixCounter, "_word_counts")
+    counter = _PrefixCounter(library)
+    assert len(counter.steps_of([])) == 0
+    for word, steps in zip(words, counter.steps_of(words).to_pylist(), strict=True):
+        counts = [len(library.encode(word[: end + 1], add_special_tokens=False)) for end in range(len(word))]
+        assert np.frombuffer(steps, "<i2").cumsum().tolist() == counts
