@@ -177,29 +177,40 @@ def _coded(words: Words) -> pa.DictionaryArray:
     return with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
 
 
-def _places(vocabulary: pa.Array, words: pa.Array, *stems: pa.Array) -> np.ndarray:
+def _stems(words: pa.Array) -> pa.Array:
+    """For one stem length after the other, every word's stem, or null if it is too short."""
+    lengths, forms = pc.utf8_length(words), []
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+    return pa.concat_arrays(forms)
+
+
+def _places(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
     """A row per distinct word: its place in ``vocabulary`` and those of its stems, or -1.
 
-    The vocabulary has few stems, and often more words than the texts; so the smaller side is hashed each time.
+    The vocabulary has few stems, and often more words than the texts; so the smaller side is hashed each time, and
+    stems are cut only from the words that begin like a known one.
     """
-    of_words, hits = np.full(len(words), -1, np.int32), pc.index_in(vocabulary, words).fill_null(-1).to_numpy()
-    of_words[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+    places = np.full((len(words), 1 + len(_STEM_LENGTHS)), -1, np.int32, order="F")
+    hits = pc.index_in(vocabulary, words).fill_null(-1).to_numpy()
+    places[hits[hits >= 0], 0] = np.flatnonzero(hits >= 0)
     known = pc.indices_nonzero(pc.ends_with(vocabulary, "*")).cast(pa.int32())
-    of_stems = known.take(pc.index_in(pa.concat_arrays(stems), vocabulary.take(known))).fill_null(-1)
-    return np.append(of_words, of_stems.to_numpy()).reshape(1 + len(stems), -1).T
+    stems = vocabulary.take(known)
+    alike = pc.indices_nonzero(pc.is_in(*(pc.utf8_slice_codeunits(t, 0, min(_STEM_LENGTHS)) for t in (words, stems))))
+    of_stems = known.take(pc.index_in(_stems(words.take(alike)), stems)).fill_null(-1)
+    places[alike.to_numpy(), 1:] = of_stems.to_numpy().reshape(len(_STEM_LENGTHS), -1).T
+    return places
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
-    """Count the terms of ``vocabulary``, or all terms. Stems are cut once per distinct word."""
+    """Count the terms of ``vocabulary``, or all terms. Stems are cut from the distinct words."""
     words = plain_words(texts)
     coded = _coded(words)
     distinct = coded.dictionary.cast(pa.string())
-    lengths, forms = pc.utf8_length(distinct), [distinct]
-    for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    vocabulary = pa.concat_arrays(forms).drop_null().unique() if vocabulary is None else vocabulary
-    by_word = _places(vocabulary, *forms)
+    if vocabulary is None:
+        vocabulary = pa.concat_arrays([distinct, _stems(distinct)]).drop_null().unique()
+    by_word = _places(vocabulary, distinct)
     word_offsets, word_numbers = offsets_of((by_word >= 0).sum(1)), coded.indices.to_numpy()
     sizes = np.diff(word_offsets)[word_numbers]
     terms, width = by_word[by_word >= 0][ranges(word_offsets[word_numbers], sizes)], max(len(vocabulary), 1)

@@ -3,7 +3,8 @@
 Most words have a short posting list, which is cheaper to read than to bound. Nearly all the work lies in the few
 long lists, so these are kept in blocks with their maxima. The short lists give every example a partial cosine;
 completing the most promising ones gives a cosine that the last neighbour is sure to reach; and a block of the long
-lists is read only if its maxima could lift one of its examples that far.
+lists is read only if its maxima could lift one of its examples that far. Blocks are read in single precision, and
+the few examples that remain are then scored in double precision.
 """
 
 from io import BytesIO
@@ -19,7 +20,7 @@ from strainlens.llm.arrays import as_binaries, offsets_of, owners_of, run_offset
 from strainlens.llm.block_max import BLOCK, DECIMALS, SparseRows
 from strainlens.llm.toxic_terms import counted_rows
 
-_QUERIES_PER_PASS = 256
+_QUERIES_PER_PASS, _PAIRS_PER_PASS = 128, 256
 
 
 class WordIndex(NamedTuple):
@@ -28,6 +29,7 @@ class WordIndex(NamedTuple):
     Before scaling, most holders of a term give it the same weight. They are sorted by it, so ``runs`` needs only a
     weight and a number of holders for each run. The longest lists also have one of the ``columns`` of ``blocks``, which
     has a matrix per block and a row in it per example; other terms have column -1. ``maxima`` has a row per block.
+    ``remainders`` has what rounding to single precision took from ``blocks``.
     """
 
     holders: np.ndarray
@@ -35,6 +37,7 @@ class WordIndex(NamedTuple):
     scales: np.ndarray
     columns: np.ndarray
     blocks: np.ndarray
+    remainders: np.ndarray
     maxima: np.ndarray
 
     @classmethod
@@ -48,15 +51,13 @@ class WordIndex(NamedTuple):
         sizes = np.bincount(examples.terms, minlength=term_count)
         longest, columns = np.argsort(-sizes, kind="stable")[:long_lists], np.full(term_count, -1, np.int32)
         columns[longest] = np.arange(len(longest))
-        is_long, dense = (columns >= 0)[examples.terms], np.zeros((room, len(longest)))
-        dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long] * scales[numbers[is_long]]
-        blocks = dense.reshape(room // BLOCK, BLOCK, len(longest))
+        blocks = _long_lists(examples, numbers, scales, columns, len(longest))
 
         order = np.argsort(examples.weights / (2 * examples.weights.max(initial=1)) + examples.terms)
         bounds, offsets = run_offsets(examples.terms[order], examples.weights[order]), offsets_of(sizes)
         runs = SparseRows(np.searchsorted(bounds, offsets), np.diff(bounds), examples.weights[order[bounds[:-1]]])
         holders = as_binaries(numbers[order], offsets).to_numpy(zero_copy_only=False)
-        return cls(holders, runs, scales, columns, blocks, blocks.max(1))
+        return cls(holders, runs, scales, columns, *blocks)
 
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``count`` nearest examples and their cosines, best first; a tie goes to the earlier example.
@@ -83,15 +84,27 @@ class WordIndex(NamedTuple):
         rare = SparseRows(offsets_of(short)[queries.offsets], queries.terms[short], queries.weights[short])
         self._read_short_lists(rare, scores)
 
-        by_block = scores.reshape(queries.count, -1, BLOCK)
-        leaders = by_block.argmax(2)
-        peaks = np.take_along_axis(by_block, leaders[..., None], 2)[..., 0]
-        floors = np.maximum(self._assured(common, leaders, peaks, count) - 10.0 ** (1 - DECIMALS), 0)[:, None]
-        for block, is_open in enumerate((peaks + common @ self.maxima.T > floors).T):
-            if len(live := np.flatnonzero(is_open)):
-                by_block[live, block] += self._block_cosines(common[live], block)
-        owners, examples = np.divmod(np.flatnonzero(scores > floors), scores.shape[1])
-        return owners, examples, scores[owners, examples].round(DECIMALS)
+        rough = scores.astype(np.float32).reshape(queries.count, -1, BLOCK)
+        # Products of unit vectors sum to at most 1, so each of them adds at most one rounding error.
+        rounded, error = common.astype(np.float32), (common.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        leaders = rough.argmax(2)
+        peaks = np.take_along_axis(rough, leaders[..., None], 2)[..., 0]
+        floors = np.maximum(self._assured(common, leaders, peaks, count) - 2 * error, 0).astype(np.float32)[:, None]
+        is_open = peaks + common @ self.maxima.T > floors
+        for block in np.flatnonzero(is_open.any(0)):
+            live = np.flatnonzero(is_open[:, block])
+            live = slice(None) if 2 * len(live) > queries.count else live
+            rough[live, block] += self._block_cosines(rounded[live], block)
+        cells = np.flatnonzero(rough > floors[..., None])
+        cells = cells[_may_be_among_best(cells // scores.shape[1], rough.take(cells), count, 2 * error)]
+        owners, examples = np.divmod(cells, scores.shape[1])
+        cosines = scores[owners, examples]
+        for first in range(0, len(cells), _PAIRS_PER_PASS):
+            some = slice(first, first + _PAIRS_PER_PASS)
+            places = np.divmod(examples[some], BLOCK)
+            weights = np.add(self.blocks[places], self.remainders[places], dtype=np.float64)
+            cosines[some] += np.vecdot(weights, common[owners[some]])
+        return owners, examples, cosines.round(DECIMALS)
 
     def _read_short_lists(self, queries: SparseRows, scores: np.ndarray) -> None:
         lists, number_type = self.holders[queries.terms].tolist(), np.min_scalar_type(len(self.scales))
@@ -104,7 +117,7 @@ class WordIndex(NamedTuple):
             np.multiply(sums, self.scales, out=scores[row])
 
     def _assured(self, common: np.ndarray, leaders: np.ndarray, peaks: np.ndarray, count: int) -> np.ndarray:
-        """A cosine that ``count`` examples reach: among the ``leaders`` of the blocks with the highest ``peaks``."""
+        """A cosine that, but for rounding, ``count`` ``leaders`` of the blocks with the highest ``peaks`` reach."""
         if len(self.blocks) < count:
             return np.zeros(len(common))
         rows, best = np.arange(len(common))[:, None], np.argsort(-peaks, axis=1)[:, : 2 * count]
@@ -115,6 +128,23 @@ class WordIndex(NamedTuple):
         return common @ self.blocks[block].T
 
 
+def _long_lists(
+    examples: SparseRows, numbers: np.ndarray, scales: np.ndarray, columns: np.ndarray, width: int
+) -> tuple[np.ndarray, ...]:
+    """The ``blocks``, ``remainders`` and ``maxima`` of an index."""
+    is_long, dense = (columns >= 0)[examples.terms], np.zeros((len(scales), width))
+    dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long] * scales[numbers[is_long]]
+    dense = dense.reshape(len(scales) // BLOCK, BLOCK, width)
+    blocks = dense.astype(np.float32)
+    return blocks, np.subtract(dense, blocks, out=np.empty_like(blocks)), dense.max(1)
+
+
+def _may_be_among_best(owners: np.ndarray, cosines: np.ndarray, count: int, slack: float) -> np.ndarray:
+    """Flag the cosines that fewer than ``count`` others of their owner beat by over ``slack``. Owners ascend."""
+    keys = 4.0 * owners - cosines
+    return keys <= np.sort(keys).take(offsets_of(np.bincount(owners))[owners] + count - 1, mode="clip") + slack
+
+
 def pack_examples(counted: DataFrame) -> tuple[bytes, np.ndarray]:
     """The ``terms`` and ``counts`` of a bounded sample, far smaller than its index, and each example's ``draw``.
 

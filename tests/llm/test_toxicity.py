@@ -172,3 +172,12 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     scores = toxicity_scores(docs, frame(LABELS, [])).select("doc_id", "score")
     assert sorted(scores.collect()) == [(1, 0), (1, 0), (2, 0)]
     assert toxicity_scores(documents([]), frame(LABELS, [(1, 1)])).isEmpty()
+
+
+def test_single_precision_blocks_still_tell_nearly_equal_examples_apart():
+    angles = 0.7 + 1e-10 * np.random.default_rng(1).permutation(3000)
+    weights = np.column_stack([np.cos(angles), np.sin(angles)]).ravel()
+    index = WordIndex.of(SparseRows(2 * np.arange(3001), np.tile([0, 1], 3000), weights), 2)
+    found, cosines = index.nearest(SparseRows(np.array([0, 1]), np.array([0]), np.array([1.0])), 10)
+    assert index.blocks.dtype == np.float32 and found[0].tolist() == np.argsort(angles)[:10].tolist()
+    assert cosines[0] == pytest.approx(np.cos(np.sort(angles)[:10]), abs=1e-12)
