@@ -1,6 +1,6 @@
 """Checking where reads fit: each read against the stretch of genome around a run of seeded diagonals."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from strainlens.functions.banded import FREE, Scoring, align
-from strainlens.functions.batches import ranges
+from strainlens.functions.batches import ranges, with_columns
 from strainlens.functions.dna import OFF_SEQUENCE
 from strainlens.functions.letters import BASE_LETTERS, OTHER, Letters
 
@@ -28,6 +28,9 @@ BASES_PER_EDIT = 10
 _NUMBERS = ("strand", "contig", "pos", "stop", "edits", "merit")
 _LETTERS_PER_PASS = 1 << 20
 
+# An alignment begins after ``skipped`` letters of its window and covers a ``span``. Its ``events`` count a gap once.
+_COUNTS = ("skipped", "span", "aligned", "edits", "events", "merit")
+
 
 class Bands(NamedTuple):
     """The diagonals, ``low`` to ``high``, of a ``contig`` on which seeds put the first base of a read's ``strand``."""
@@ -72,20 +75,28 @@ def gapped_fits(strands: Letters, genome: Letters, bands: Bands, long_gaps: bool
         letters[(places < 0) | (places >= genome.lengths[contigs])] = ord(OFF_SEQUENCE)
         reads = Letters(BASE_LETTERS[codes.data], codes.offsets)
         windows = Letters(letters, np.append(0, np.cumsum(sizes[rows])))
-        found = align(reads, windows, SCORING, *np.full((2, len(rows)), FREE))
-        (span, aligned, edits, events), cigars = _placements(found, reads.lengths)
-        pos = some.low - MARGIN + found["skipped"].to_numpy() + 1
-        fits = _fits([some.strand, some.contig, pos, pos + span, edits, found["score"].to_numpy()], cigars)
-        differences = events if long_gaps else edits
+        (found,) = extend_candidates([pa.record_batch({"read": reads.as_array(), "window": windows.as_array()})])
+        skipped, span, aligned, edits, events, merit = (found[name].to_numpy() for name in _COUNTS)
+        pos, differences = some.low - MARGIN + skipped + 1, events if long_gaps else edits
+        fits = _fits([some.strand, some.contig, pos, pos + span, edits, merit], found["cigar"])
         yield fits.filter((aligned >= FEWEST_ALIGNED_BASES) & (differences * BASES_PER_EDIT <= aligned))
 
 
+def extend_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``read`` and ``window`` by the counts and cigar of their best alignment with gaps and clipped ends."""
+    for batch in batches:
+        reads, windows = Letters.of(batch["read"]), Letters.of(batch["window"])
+        counts, cigars = _placements(align(reads, windows, SCORING, *np.full((2, len(batch)), FREE)), reads.lengths)
+        named = dict(zip(_COUNTS, np.stack(counts).astype(np.int32), strict=True))
+        yield with_columns(batch.drop_columns(["read", "window"]), **named, cigar=cigars)
+
+
 def _fits(numbers: list[np.ndarray], cigars: pa.Array) -> pa.RecordBatch:
     return pa.record_batch([*(values.astype(np.int32) for values in numbers), cigars], [*_NUMBERS, "cigar"])
 
 
 def _placements(found: pa.RecordBatch, sizes: np.ndarray) -> tuple[list, pa.Array]:
-    """Per read of these ``sizes``: its span, aligned bases, edits and events (a gap is one), and its cigar."""
+    """The counts and cigars of the alignments of reads with these ``sizes``."""
     paths = Letters.of(found["path"])
     inserted, deleted, equal = (paths.row_sums(paths.data == step) for step in b"ID=")
     in_gap = np.isin(paths.data, list(b"ID"))
@@ -94,7 +105,7 @@ def _placements(found: pa.RecordBatch, sizes: np.ndarray) -> tuple[list, pa.Arra
     begins_run[paths.offsets] = True
     bounds, aligned = np.flatnonzero(begins_run), paths.lengths - inserted - deleted
     events = aligned - equal + paths.row_sums(begins_run[:-1] & in_gap)
-    counts = [aligned + deleted, aligned, paths.lengths - equal, events]
+    counts = [found["skipped"], aligned + deleted, aligned, paths.lengths - equal, events, found["score"]]
 
     runs = _run(np.diff(bounds), Letters(operations[bounds[:-1]], np.arange(len(bounds))).as_array())
     inner = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, paths.offsets).astype(np.int32), runs), "")
