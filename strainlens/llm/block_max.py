@@ -48,7 +48,7 @@ class SparseRows(NamedTuple):
 
     def weighted(self, idf: np.ndarray) -> "SparseRows":
         """Rows of term counts as vectors of (1 + log count) * ``idf``."""
-        return self._replace(weights=(1 + np.log(self.weights)) * idf[self.terms])
+        return self._replace(weights=(1 + np.log(self.weights, dtype=np.float64)) * idf[self.terms])
 
     def tf_idf(self, idf: np.ndarray) -> "SparseRows":
         """The ``weighted`` rows as unit vectors."""

@@ -139,11 +139,14 @@ def _word_voters(
 
 
 def _nearest_by_words(word_voters: Broadcast, counts: SparseRows, neighbours: int) -> tuple[np.ndarray, ...]:
-    """``_nearest`` over all words. A worker builds the index once and keeps it with its copy of the broadcast."""
+    """``_nearest`` over all words. In a worker's copy of the broadcast, the index replaces the packed examples."""
     voters = word_voters.value
+    # The index and the search allocate through numpy, which cannot use the pages that Arrow keeps in reserve.
+    pa.default_memory_pool().release_unused()
     if "index" not in voters:
-        vectors = unpack_examples(voters["packed"]).restricted(voters["chosen"]).weighted(voters["idf"])
-        voters["index"] = tuple(WordIndex.of(vectors, len(voters["idf"])))
+        examples, idf = unpack_examples(voters["packed"], voters["chosen"]), voters["idf"]
+        voters["index"] = tuple(WordIndex.of(examples, len(idf), weigh=lambda some: some.weighted(idf)))
+        del examples, voters["packed"]
     return _nearest(voters, counts, neighbours, WordIndex)
 
 

@@ -5,22 +5,33 @@ long lists, so these are kept in blocks with their maxima. The short lists give
 completing the most promising ones gives a cosine that the last neighbour is sure to reach; and a block of the long
 lists is read only if its maxima could lift one of its examples that far. Blocks are read in single precision, and
 the few examples that remain are then scored in double precision.
+
+All Python workers of an executor build their index at the same time. They do so in passes, which need little memory
+beside the index itself and do not affect the result.
 """
 
+from collections.abc import Callable
 from io import BytesIO
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from strainlens.llm.arrays import as_binaries, offsets_of, owners_of, run_offsets
+from strainlens.llm.arrays import as_binaries, flat_bytes, offsets_of, owners_of, run_offsets, stretches
 from strainlens.llm.block_max import BLOCK, DECIMALS, SparseRows
 from strainlens.llm.toxic_terms import counted_rows
 
 _QUERIES_PER_PASS, _PAIRS_PER_PASS = 128, 256
+_POSTINGS_PER_PASS = 1 << 17
+
+# Each range of terms is picked out of all postings, so a large sample gets longer ranges and not more of them.
+_MOST_TERM_RANGES = 32
+
+Weighting = Callable[[SparseRows], SparseRows]
 
 
 class WordIndex(NamedTuple):
@@ -32,7 +43,7 @@ class WordIndex(NamedTuple):
     ``remainders`` has what rounding to single precision took from ``blocks``.
     """
 
-    holders: np.ndarray
+    holders: pa.Array
     runs: SparseRows
     scales: np.ndarray
     columns: np.ndarray
@@ -41,22 +52,22 @@ class WordIndex(NamedTuple):
     maxima: np.ndarray
 
     @classmethod
-    def of(cls, examples: SparseRows, term_count: int, long_lists: int = 256) -> "WordIndex":
-        """Index vectors of positive weights. Bounds are tightest where similar examples are neighbours."""
-        room = BLOCK * max(-(-examples.count // BLOCK), 1)
-        numbers = owners_of(examples.offsets).astype(np.min_scalar_type(room))
-        norms = np.pad(examples.norms(), (0, room - examples.count))
-        scales = np.divide(1, norms, out=np.zeros(room), where=norms > 0)
+    def of(
+        cls, examples: SparseRows, term_count: int, long_lists: int = 256, weigh: Weighting = lambda rows: rows
+    ) -> "WordIndex":
+        """Index vectors of positive weights. Bounds are tightest where similar examples are neighbours.
 
-        sizes = np.bincount(examples.terms, minlength=term_count)
+        ``examples`` may hold counts instead, which take less room. ``weigh`` then turns any part of them into weights.
+        """
+        sizes = np.zeros(term_count, np.int64)
+        for first in range(0, len(examples.terms), _POSTINGS_PER_PASS):
+            np.add.at(sizes, examples.terms[first : first + _POSTINGS_PER_PASS], 1)
         longest, columns = np.argsort(-sizes, kind="stable")[:long_lists], np.full(term_count, -1, np.int32)
         columns[longest] = np.arange(len(longest))
-        blocks = _long_lists(examples, numbers, scales, columns, len(longest))
 
-        order = np.argsort(examples.weights / (2 * examples.weights.max(initial=1)) + examples.terms)
-        bounds, offsets = run_offsets(examples.terms[order], examples.weights[order]), offsets_of(sizes)
-        runs = SparseRows(np.searchsorted(bounds, offsets), np.diff(bounds), examples.weights[order[bounds[:-1]]])
-        holders = as_binaries(numbers[order], offsets).to_numpy(zero_copy_only=False)
+        room = BLOCK * max(-(-examples.count // BLOCK), 1)
+        holders, runs = _posting_lists(examples, weigh, offsets_of(sizes), np.min_scalar_type(room))
+        scales, *blocks = _long_lists(examples, weigh, columns, room, len(longest))
         return cls(holders, runs, scales, columns, *blocks)
 
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +118,11 @@ class WordIndex(NamedTuple):
         return owners, examples, cosines.round(DECIMALS)
 
     def _read_short_lists(self, queries: SparseRows, scores: np.ndarray) -> None:
-        lists, number_type = self.holders[queries.terms].tolist(), np.min_scalar_type(len(self.scales))
+        terms, number_type = pa.array(queries.terms), np.min_scalar_type(len(self.scales))
         run_bounds, lengths, weights = self.runs.take(queries.terms)
         products = weights * np.repeat(queries.weights, np.diff(run_bounds))
         for row, (first, end) in enumerate(pairwise(queries.offsets.tolist())):
-            holders = np.frombuffer(b"".join(lists[first:end]), number_type)
+            holders = flat_bytes(self.holders.take(terms.slice(first, end - first)), number_type)[0]
             runs = slice(run_bounds[first], run_bounds[end])
             sums = np.bincount(holders, np.repeat(products[runs], lengths[runs]), len(self.scales))
             np.multiply(sums, self.scales, out=scores[row])
@@ -128,15 +139,40 @@ class WordIndex(NamedTuple):
         return common @ self.blocks[block].T
 
 
+def _posting_lists(
+    examples: SparseRows, weigh: Weighting, offsets: np.ndarray, number_type: np.dtype
+) -> tuple[pa.Array, SparseRows]:
+    """The ``holders`` and ``runs`` of an index whose lists begin at ``offsets``, sorted a range of terms at a time."""
+    holders, starts, weights = np.empty(offsets[-1], number_type), [], [np.empty(0)]
+    for first, end in stretches(offsets, max(_POSTINGS_PER_PASS, -(-len(holders) // _MOST_TERM_RANGES))):
+        at = np.flatnonzero((examples.terms >= first) & (examples.terms < end))
+        some = weigh(SparseRows(np.searchsorted(at, examples.offsets), examples.terms[at], examples.weights[at]))
+        order = np.argsort(some.weights / (2 * some.weights.max(initial=1)) + some.terms)
+        holders[offsets[first] : offsets[end]] = owners_of(some.offsets)[order]
+        heads = run_offsets(some.terms[order], some.weights[order])[:-1]
+        starts.append(offsets[first] + heads)
+        weights.append(some.weights[order[heads]])
+    bounds = np.concatenate([*starts, offsets[-1:]])
+    runs = SparseRows(np.searchsorted(bounds, offsets), np.diff(bounds), np.concatenate(weights))
+    return as_binaries(holders, offsets), runs
+
+
 def _long_lists(
-    examples: SparseRows, numbers: np.ndarray, scales: np.ndarray, columns: np.ndarray, width: int
+    examples: SparseRows, weigh: Weighting, columns: np.ndarray, room: int, width: int
 ) -> tuple[np.ndarray, ...]:
-    """The ``blocks``, ``remainders`` and ``maxima`` of an index."""
-    is_long, dense = (columns >= 0)[examples.terms], np.zeros((len(scales), width))
-    dense[numbers[is_long], columns[examples.terms[is_long]]] = examples.weights[is_long] * scales[numbers[is_long]]
-    dense = dense.reshape(len(scales) // BLOCK, BLOCK, width)
-    blocks = dense.astype(np.float32)
-    return blocks, np.subtract(dense, blocks, out=np.empty_like(blocks)), dense.max(1)
+    """The ``scales``, ``blocks``, ``remainders`` and ``maxima`` of an index, filled a range of examples at a time."""
+    scales, maxima = np.zeros(room), np.zeros((room // BLOCK, width))
+    blocks, remainders = (np.zeros((room // BLOCK, BLOCK, width), np.float32) for _ in range(2))
+    for first, end in stretches(examples.offsets, _POSTINGS_PER_PASS):
+        some = weigh(examples.take(np.arange(first, end)))
+        norms, is_long = some.norms(), columns[some.terms] >= 0
+        np.divide(1, norms, out=scales[first:end], where=norms > 0)
+        numbers, places = first + owners_of(some.offsets)[is_long], columns[some.terms[is_long]]
+        weights, cells = some.weights[is_long] * scales[numbers], (*np.divmod(numbers, BLOCK), places)
+        blocks[cells] = weights
+        remainders[cells] = weights - blocks[cells]
+        np.maximum.at(maxima, (numbers // BLOCK, places), weights)
+    return scales, blocks, remainders, maxima
 
 
 def _may_be_among_best(owners: np.ndarray, cosines: np.ndarray, count: int, slack: float) -> np.ndarray:
@@ -152,12 +188,22 @@ def pack_examples(counted: DataFrame) -> tuple[bytes, np.ndarray]:
     """
     commonest = "get(terms, int(array_position(counts, array_max(counts))) - 1) AS commonest"
     table = counted.selectExpr(commonest, "size(terms) AS size", "draw", "terms", "counts").toArrow()
-    table, packed = table.sort_by([(name, "ascending") for name in ("commonest", "size", "draw")]), BytesIO()
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("commonest", "size", "draw")]).to_numpy()
+    sizes, draws = (table[name].to_numpy()[order] for name in ("size", "draw"))
+    table, packed = table.select(["terms", "counts"]).combine_chunks(), BytesIO()
     encoding = {"compression": "zstd", "use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
-    pq.write_table(table.select(["terms", "counts"]), packed, **encoding)
-    return packed.getvalue(), table["draw"].to_numpy()
-
-
-def unpack_examples(packed: bytes) -> SparseRows:
-    """The term counts that ``pack_examples`` has packed."""
-    return counted_rows(pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False))
+    with pq.ParquetWriter(packed, table.schema, **encoding) as writer:
+        for first, end in stretches(offsets_of(sizes), _POSTINGS_PER_PASS):
+            writer.write_table(table.take(order[first:end]))
+    return packed.getvalue(), draws
+
+
+def unpack_examples(packed: bytes, is_kept: np.ndarray) -> SparseRows:
+    """The counts that ``pack_examples`` has packed, ``restricted`` to the flagged terms, in narrow integers."""
+    file = pq.ParquetFile(pa.BufferReader(packed))
+    lengths, terms, counts = ([np.empty(0, np.uint8)] for _ in range(3))
+    for group in range(file.num_row_groups):
+        some = counted_rows(file.read_row_group(group, use_threads=False)).restricted(is_kept)
+        for parts, values in (lengths, np.diff(some.offsets)), (terms, some.terms), (counts, some.weights):
+            parts.append(values.astype(np.min_scalar_type(values.max(initial=0))))
+    return SparseRows(offsets_of(np.concatenate(lengths)), np.concatenate(terms), np.concatenate(counts))

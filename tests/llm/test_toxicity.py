@@ -2,16 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strainlens.llm.arrays import offsets_of
+from strainlens.llm.arrays import matrix_rows, offsets_of
 from strainlens.llm.block_max import BlockMaxIndex, SparseRows
 from strainlens.llm.queries import nearest_example_toxicity
 from strainlens.llm.tables import corpus_table
-from strainlens.llm.toxicity import toxicity_scores
+from strainlens.llm.toxicity import _nearest_by_words, _word_voters, toxicity_scores
 from strainlens.llm.word_index import WordIndex
 from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, edited, prose
 from tests.support import frame, keyed
@@ -181,3 +183,35 @@ def test_single_precision_blocks_still_tell_nearly_equal_examples_apart():
     found, cosines = index.nearest(SparseRows(np.array([0, 1]), np.array([0]), np.array([1.0])), 10)
     assert index.blocks.dtype == np.float32 and found[0].tolist() == np.argsort(angles)[:10].tolist()
     assert cosines[0] == pytest.approx(np.cos(np.sort(angles)[:10]), abs=1e-12)
+
+
+def test_a_worker_builds_its_word_index_in_little_memory(spark):
+    draws, words, per_text = np.arange(8000), 400_000, 400
+    chance = np.random.default_rng(4)
+    terms = (1000 * np.arange(per_text) + chance.integers(1000, size=(len(draws), per_text))).astype(np.int32)
+    counts = np.ones_like(terms)
+    counts[[4000, 7999], 0] = 300, 70_000
+    table = pa.table({"draw": draws, "terms": matrix_rows(terms), "counts": matrix_rows(counts)})
+    worded, vocabulary = spark.createDataFrame(table), pa.array(np.arange(words)).cast(pa.string())
+    voters = spark.sparkContext.broadcast(_word_voters(worded, vocabulary, draws, draws % 2 == 0, np.ones(words)))
+    asked = np.array([0, 4000, 7999])
+    queries = SparseRows(per_text * np.arange(4), terms[asked].ravel(), counts[asked].ravel())
+    assert "index" not in voters.value
+
+    tracemalloc.start()
+    try:
+        rows, _, cosines = _nearest_by_words(voters, queries, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows[:, 0].tolist() == asked.tolist() and cosines[:, 0] == pytest.approx(1, abs=1e-11)
+    assert peak < 24 * terms.size
+
+
+@pytest.mark.parametrize("postings", [1, 700])
+def test_the_passes_that_build_the_word_index_do_not_affect_its_neighbours(monkeypatch, postings):
+    idf = np.linspace(1, 6, 200)
+    vectors, queries = unit_rows(1, 1500, idf)[0], unit_rows(2, 300, idf)[0]
+    at_once = WordIndex.of(vectors, len(idf), 8).nearest(queries, 10)
+    monkeypatch.setattr("strainlens.llm.word_index._POSTINGS_PER_PASS", postings)
+    assert np.array_equal(WordIndex.of(vectors, len(idf), 8).nearest(queries, 10), at_once)
