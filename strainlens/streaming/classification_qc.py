Settle a streamed sample in one Python call

Symptom: stream_classification_qc spent most of its CPU in Python: 4995 s a GB, against 1927 in the JVM and 153 in GC.
Evidence: On 45,111 files the keyed-state stages took 157 of 239 task seconds, about half in batches without input: the watermark lags a batch, so each sample went into the state with its reports and was called again by its timer.
Fix: A sample that its own batch has already passed is released at once. The call that remains converts no timestamp column and builds fewer pandas objects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 1137 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.97 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 5056 -> 3257 s, shuffle 3.77 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 5.68 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 1 GB of input CPU 1959 -> 1148 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.97 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -1,8 +1,9 @@
 """Classification QC on report files as they arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from strainlens import schemas
 from strainlens.conventions import DATABASES
-from strainlens.functions.batches import runs
+from strainlens.functions.batches import runs, with_columns
 from strainlens.functions.paths import run_id
 from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import files, profiles, qc_table
 from strainlens.sources.partitioned import BucketedTable, PartitionedTable, monthly_table
-from strainlens.streaming.holding import Decision, HoldingJob, Rule
+from strainlens.streaming.holding import Decision, HoldingJob, Rule, clock_after
 from strainlens.workspace import checkpointed_with, concurrently
 
 _REPORT = "db string, time bigint, path string, content string"
@@ -59,7 +60,25 @@ def gate(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: in
     return Decision(rows + [("CHOSEN", reason, cutoff, *report) for report in latest_of_each_database], (True, []))
 
 
-def _unbeaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gate_by_next_clock(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: int) -> Decision:
+    """``gate`` for reports that end in their ``next_clock``.
+
+    The watermark lags one batch behind. A sample that its own batch has already passed is released at once, which
+    spares storing its reports in the state and calling on it a second time.
+    """
+    first = list(islice(arrived, 1))
+    reports = (row[:-1] for row in chain(first, arrived))
+    return gate(patience, state, reports, max(clock, first[0][-1]) if first else clock)
+
+
+def _contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The reports that could be chosen, with the ``next_clock`` that the latest of those read with them ensures."""
+    for batch in batches:
+        next_clock = clock_after(pc.max(batch["time"]).as_py() or 0)
+        yield from _unbeaten([with_columns(batch, next_clock=np.full(len(batch), next_clock))])
+
+
+def _unbeaten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the reports that another of their batch beats, so that few of a busy sample's reach its one task."""
     for batch in filter(len, batches):
         in_order = batch.sort_by([(name, "ascending") for name in ("sample_id", "db", "time", "path")])
@@ -82,13 +101,13 @@ class ClassificationQcStream(HoldingJob):
     patience = timedelta(days=7)
 
     def rule(self) -> Rule:
-        return partial(gate, self.patience // timedelta(microseconds=1))
+        return partial(_gate_by_next_clock, self.patience // timedelta(microseconds=1))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         named = files.name_keys(arrivals).where("sample_id IS NOT NULL")
         reports = named.selectExpr("sample_id", "db", "unix_micros(modified_at) AS time", "path", "content")
-        decisions = self.decisions(arrivals, reports.mapInArrow(_unbeaten, reports.schema))
-        return union_all([decisions, derive(reports, event="'ARRIVED'")])
+        contenders = reports.mapInArrow(_contenders, f"sample_id string, {_REPORT}, next_clock bigint")
+        return union_all([self.decisions(arrivals, contenders), derive(reports, event="'ARRIVED'")])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         events, (kinds,) = checkpointed_with(batch, "collect_set(event)")

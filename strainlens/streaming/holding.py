@@ -5,16 +5,17 @@ own, so the held rows have no event time by which Spark could drop them, and a r
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from strainlens.operators.relational import union_all
+from strainlens.operators.relational import derive, union_all
 from strainlens.streaming.base import StreamJob
 
 _AFTER_ALL_INPUT = "TIMESTAMP '9000-01-01 00:00:00Z'"
@@ -33,6 +34,11 @@ class Decision(NamedTuple):
 Rule = Callable[[tuple | None, Iterator[tuple], int], Decision]
 
 
+def clock_after(time: int) -> int:
+    """What the clock shows at least after a batch with an arrival at ``time``. It moves in whole milliseconds."""
+    return time - time % _MICROS_PER_MILLI
+
+
 class HoldingJob(StreamJob):
     """A job that applies a rule to each key whenever rows arrive for it, and when the clock passes its timer."""
 
@@ -51,8 +57,8 @@ class HoldingJob(StreamJob):
         ticks = arrivals.selectExpr(f"{self.time_column} AS clock").union(end)
         timed = union_all([held, ticks]).withWatermark("clock", "0 seconds").where("clock IS NULL")
         output = StructType.fromDDL(f"{key} string, {self.decision_schema}")
-        return timed.groupBy(key).applyInPandasWithState(
-            partial(_apply, self.rule(), columns, output.names),
+        return _with_plain_clock(timed).groupBy(key).applyInPandasWithState(
+            partial(_apply, self.rule(), columns, pd.Index(output.names)),
             output,
             self.state_schema,
             "append",
@@ -66,11 +72,22 @@ class HoldingJob(StreamJob):
         self.catch_up()
 
 
+def _with_plain_clock(timed: DataFrame) -> DataFrame:
+    """Timers need a column with the watermark's metadata. It gets a number, as pandas is slow to convert timestamps."""
+    never_late = derive(timed, clock=f"unix_micros({_AFTER_ALL_INPUT})")
+    return never_late.withMetadata("clock", timed.schema["clock"].metadata)
+
+
+def _rows(frames: Iterable[pd.DataFrame], columns: list[str]) -> Iterator[tuple]:
+    for frame in frames:
+        names = frame.columns.tolist()
+        yield from map(tuple, frame.to_numpy(object)[:, [names.index(name) for name in columns]].tolist())
+
+
 def _apply(
-    rule: Rule, columns: list[str], output: list[str], key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    rule: Rule, columns: list[str], output: pd.Index, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    frames = () if state.hasTimedOut else frames
-    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in columns), strict=True))
+    rows = _rows(() if state.hasTimedOut else frames, columns)
     decision = rule(state.getOption, rows, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
     if decision.state is None:
         state.remove()
@@ -79,4 +96,4 @@ def _apply(
     if decision.wake_after is not None:
         state.setTimeoutTimestamp(max(decision.wake_after // _MICROS_PER_MILLI, 1))
     if decision.rows:
-        yield pd.DataFrame([(*key, *row) for row in decision.rows], columns=output, dtype=object)
+        yield pd.DataFrame(np.array([(*key, *row) for row in decision.rows], object), columns=output, dtype=object)

@@ -85,6 +85,23 @@ def test_the_state_of_a_busy_sample_holds_only_reports_that_could_be_chosen(spar
     assert tuples(state) == [(["/m000/C_1_human.kreport", "/m000/C_1_myco.kreport", "/a/C_1_myco.kreport"],)]
 
 
+def test_a_sample_that_its_own_batch_has_passed_is_settled_in_one_visit(spark, tmp_path):
+    job = ClassificationQcStream(spark, f"{tmp_path}/in", str(tmp_path))
+    # Made up for the test: reports that come twice, one without content, an empty one and files without a good name.
+    rows = files("R_1", 0, "human fungi 16S myco") * 2 + files("R_1", 1, "myco", "a", "too late")
+    rows += [("/m/R_2_myco.kreport", at(1), None), ("/m/R_2_16S.kreport", at(8), "")]
+    rows += [(None, at(2), ""), ("/m/unnamed.kreport", at(2), ""), *files("R_3", 9, "human fungi 16S myco")]
+    frame(job.schema, rows).coalesce(1).write.parquet(job.arrival_folder)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert tuples(job.result(), "sample_id", "gate", "released_at", "main_taxon_s", "myco_status", "s16_status") == [
+        ("R_1", "COMPLETE", at(0), "avium", "OK", "OK"),
+        ("R_2", "TIMEOUT", at(8), None, "EMPTY_REPORT", "EMPTY_REPORT"),
+    ]
+    assert tuples(job.late_files().read(), "path") == [("/a/R_1_myco.kreport",)]
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 3
+
+
 def test_the_gate_decides_alike_however_files_are_split_into_batches():
     chance = random.Random(2)
     for _ in range(300):
