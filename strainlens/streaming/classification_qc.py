Store released samples in few files

Symptom: stream_classification_qc spent JVM time on writing and reopening hundreds of small files.
Evidence: Adaptive execution is off in a stateful stream's session, so the table's rebalance hint was ignored and every task wrote into every bucket. Reading the table back took 48, 96 and then 144 tasks.
Fix: The saved batch is worked on in the job's own session, where the hint holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 1137 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.97 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 5056 -> 3257 s, shuffle 3.77 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 5.68 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 1 GB of input CPU 1959 -> 1148 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.97 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -19,7 +19,7 @@ from strainlens.operators.relational import derive, lookup_side, union_all
 from strainlens.operators.reports import files, profiles, qc_table
 from strainlens.sources.partitioned import BucketedTable, PartitionedTable, monthly_table
 from strainlens.streaming.holding import Decision, HoldingJob, Rule, clock_after
-from strainlens.workspace import checkpointed_with, concurrently
+from strainlens.workspace import concurrently
 
 _REPORT = "db string, time bigint, path string, content string"
 
@@ -110,7 +110,7 @@ class ClassificationQcStream(HoldingJob):
         return union_all([self.decisions(arrivals, contenders), derive(reports, event="'ARRIVED'")])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        events, (kinds,) = checkpointed_with(batch, "collect_set(event)")
+        events, (kinds,) = self.saved(batch, "collect_set(event)")
         steps = {"ARRIVED": self._store_late_files, "CHOSEN": self._store_samples}
         concurrently(self.spark, *(partial(step, events) for kind, step in steps.items() if kind in kinds))
 

@@ -16,7 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from strainlens.operators.relational import derive, union_all
+from strainlens.sources.stored import no_rows
 from strainlens.streaming.base import StreamJob
+from strainlens.workspace import checkpointed_with
 
 _AFTER_ALL_INPUT = "TIMESTAMP '9000-01-01 00:00:00Z'"
 _MICROS_PER_MILLI = 1000
@@ -65,6 +67,15 @@ class HoldingJob(StreamJob):
             GroupStateTimeout.EventTimeTimeout,
         )
 
+    def saved(self, batch: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+        """``checkpointed_with``, continuing in the job's own session: a union belongs to that of its first frame.
+
+        Spark turns adaptive execution off in the session of a stateful stream. There, every task would write a file
+        of its own into every partition of a table, and each later batch would have to open them all.
+        """
+        rows, figures = checkpointed_with(batch, *aggregates)
+        return no_rows(self.spark, rows.schema).union(rows), figures
+
     def finish(self) -> None:
         """Move the clock past every timer, for good: whatever arrives afterwards is settled without waiting."""
         end = self.spark.range(1, numPartitions=1).selectExpr(f"{_AFTER_ALL_INPUT} AS clock")

@@ -102,6 +102,13 @@ def test_a_sample_that_its_own_batch_has_passed_is_settled_in_one_visit(spark, t
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 3
 
 
+def test_the_samples_of_a_run_that_are_released_together_share_a_file(spark, tmp_path):
+    job = ClassificationQcStream(spark, f"{tmp_path}/in", str(tmp_path))
+    deliver(job, [file for specimen in range(20) for file in files(f"R_{specimen}", 0, "myco")])
+    job.finish()
+    assert job.result().count() == 20 and len(parquet_files(tmp_path / "classification_qc")) == 1
+
+
 def test_the_gate_decides_alike_however_files_are_split_into_batches():
     chance = random.Random(2)
     for _ in range(300):
