@@ -81,7 +81,9 @@ class Databases:
 
     def _lane_counts(self, reads: DataFrame) -> str:
         """An expression for a bucket's lanes, by its load in a sample. Fewer than ``slots`` buckets get several."""
-        slots, some = 2 * task_count(reads.sparkSession), self._bundles(reads.sample(_LOAD_SAMPLE, seed=0))
+        # Unlike ``sample``, a filter moves down to the scan, past any shuffle or join that the reads come through.
+        sampled = reads.where(f"pmod(xxhash64(pair_id), {round(1 / _LOAD_SAMPLE)}) = 0")
+        slots, some = 2 * task_count(reads.sparkSession), self._bundles(sampled)
         loads = summarise(some, ["bucket"], "sum(size(flatten(pair_ids))) AS load")
         wide = loads.selectExpr("bucket", f"ceil({slots} * load / sum(load) OVER ()) AS lanes").where("lanes > 1")
         cases = "".join(f" WHEN {bucket} THEN {lanes}" for bucket, lanes in wide.collect())

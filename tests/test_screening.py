@@ -88,3 +88,12 @@ def test_a_flood_of_equal_reads_is_shared_among_tasks(spark):
     by_task = hits.selectExpr("spark_partition_id() AS task", "size(pair_ids) AS runs").groupBy("task").sum("runs")
     loads = [load for _, load in by_task.collect()]
     assert sum(loads) == 24_000 and max(loads) < 0.4 * sum(loads)
+
+
+def test_bucket_loads_are_sampled_before_the_reads_are_shuffled(spark, databases, tmp_path, monkeypatch, capsys):
+    frame(schemas.READ_PAIRS, read_pair_rows({"R_1": reads(HOST)})).write.parquet(f"{tmp_path}/pairs")
+    pairs, bundles = spark.read.parquet(f"{tmp_path}/pairs").repartition(3, "sample_id"), Databases._bundles
+    monkeypatch.setattr(Databases, "_bundles", lambda self, some: some.explain() or bundles(self, some))
+    screening.load_databases(spark, databases).search(pairs, ["human"])
+    above_shuffle, below_shuffle = capsys.readouterr().out.split("== Physical Plan ==")[-1].split("Exchange")
+    assert "Sample" not in above_shuffle and "- Filter" in below_shuffle
