@@ -49,16 +49,22 @@ def build_shelf(runs: pa.Table) -> pa.Table:
 
 
 def bundle_read_runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per sample and bucket of a batch: its distinct ``runs``, and for each the ``pair_ids`` that have it."""
+    """One row per sample and bucket of a batch: its distinct ``runs``, their ``copies`` and the pair of each copy.
+
+    The runs are one text with spaces and the ``pair_ids`` one list. With a text and a list for each run, their
+    offsets and headers would take nearly as many bytes of a shuffle as the letters.
+    """
     for cut in filter(len, cut_into_runs(batches, buckets)):
         equal = pa.table(cut).group_by(["sample_id", "bucket", "bases"], use_threads=False)
         in_order = equal.aggregate([("pair_id", "list")]).sort_by([("bucket", "ascending"), ("sample_id", "ascending")])
         (runs,) = in_order.combine_chunks().to_batches()
         offsets = np.append(np.flatnonzero(run_starts(runs, ["sample_id", "bucket"])), len(runs)).astype(np.int32)
+        pair_ids = runs["pair_id_list"]
         yield with_columns(
             runs.select(["sample_id", "bucket"]).take(offsets[:-1]),
-            runs=pa.ListArray.from_arrays(offsets, runs["bases"]),
-            pair_ids=pa.ListArray.from_arrays(offsets, runs["pair_id_list"]),
+            runs=pc.binary_join(pa.ListArray.from_arrays(offsets, runs["bases"]), " "),
+            copies=pa.ListArray.from_arrays(offsets, pc.list_value_length(pair_ids)),
+            pair_ids=pa.ListArray.from_arrays(pair_ids.offsets.take(offsets), pair_ids.values),
         )
 
 
@@ -78,8 +84,10 @@ def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hits(bundles: pa.RecordBatch, shelves: dict[str, tuple]) -> Iterator[pa.RecordBatch]:
-    bundle_of_run = np.repeat(np.arange(len(bundles)), pc.list_value_length(bundles["runs"]).to_numpy())
-    kmers, run = _kmers_of(bundles["runs"].flatten())
+    runs, copies = pc.split_pattern(bundles["runs"], " "), bundles["copies"].flatten().to_numpy()
+    pair_ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(copies)), bundles["pair_ids"].flatten())
+    bundle_of_run = np.repeat(np.arange(len(bundles)), pc.list_value_length(runs).to_numpy())
+    kmers, run = _kmers_of(runs.flatten())
     for db, (known, tax_ids) in shelves.items():
         at = np.minimum(np.searchsorted(known, kmers), len(known) - 1)
         hit = np.flatnonzero(known[at] == kmers)
@@ -90,7 +98,7 @@ def _hits(bundles: pa.RecordBatch, shelves: dict[str, tuple]) -> Iterator[pa.Rec
                     "sample_id": bundles["sample_id"].take(bundle_of_run[rows["run"].to_numpy()]),
                     "db": pa.repeat(db, len(rows)),
                     "tax_id": rows["tax_id"],
-                    "pair_ids": bundles["pair_ids"].flatten().take(rows["run"]),
+                    "pair_ids": pair_ids.take(rows["run"]),
                     "kmers": rows["kmer_list"],
                 }
             )

@@ -26,7 +26,7 @@ FEWEST_HITS = 2
 
 _GENOME_TILE, _LOAD_SAMPLE = 1 << 16, 0.02
 _SHELVES = "db string, bucket bigint, kmers array<bigint>, tax_ids array<bigint>, sequences array<bigint>"
-_BUNDLES = "sample_id string, bucket bigint, runs array<string>, pair_ids array<array<bigint>>"
+_BUNDLES = "sample_id string, bucket bigint, runs string, copies array<int>, pair_ids array<bigint>"
 _HITS = "sample_id string, db string, tax_id bigint, pair_ids array<bigint>, kmers array<bigint>"
 
 
@@ -70,7 +70,7 @@ class Databases:
         rows = union_all(
             [
                 derive(wanted, lane=f"explode(sequence(0L, {lanes} - 1))", is_bundle="false"),
-                derive(bundles, lane=f"pmod(xxhash64(pair_ids[0][0]), {lanes})", is_bundle="true"),
+                derive(bundles, lane=f"pmod(xxhash64(pair_ids[0]), {lanes})", is_bundle="true"),
             ]
         )
         in_order = spread_by(rows, "bucket", "lane").sortWithinPartitions("bucket", "is_bundle")
@@ -84,7 +84,7 @@ class Databases:
         # Unlike ``sample``, a filter moves down to the scan, past any shuffle or join that the reads come through.
         sampled = reads.where(f"pmod(xxhash64(pair_id), {round(1 / _LOAD_SAMPLE)}) = 0")
         slots, some = 2 * task_count(reads.sparkSession), self._bundles(sampled)
-        loads = summarise(some, ["bucket"], "sum(size(flatten(pair_ids))) AS load")
+        loads = summarise(some, ["bucket"], "sum(size(pair_ids)) AS load")
         wide = loads.selectExpr("bucket", f"ceil({slots} * load / sum(load) OVER ()) AS lanes").where("lanes > 1")
         cases = "".join(f" WHEN {bucket} THEN {lanes}" for bucket, lanes in wide.collect())
         return f"CASE bucket{cases} ELSE 1 END" if cases else "1"

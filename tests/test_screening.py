@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from strainlens import schemas
+from strainlens.functions.shelves import bundle_read_runs
 from strainlens.jobs import screening
 from strainlens.jobs.classification_qc import LOAD_COLUMNS, load_reports
 from strainlens.operators.catalog.selection import SampleFilter
@@ -90,6 +92,15 @@ def test_a_flood_of_equal_reads_is_shared_among_tasks(spark):
     assert sum(loads) == 24_000 and max(loads) < 0.4 * sum(loads)
 
 
+def test_a_bundle_has_no_text_or_list_for_each_run():
+    batch = pa.record_batch({"sample_id": ["R_1"] * 2, "pair_id": [7, 8], "bases": [f"{HOST}N{YEAST}N", f"{HOST}N"]})
+    ((bundle,),) = (bundles.to_pylist() for bundles in bundle_read_runs([batch], 1))
+    assert (bundle["runs"], bundle["copies"], bundle["pair_ids"]) in [
+        (f"{HOST} {YEAST}", [2, 1], [7, 8, 7]),
+        (f"{YEAST} {HOST}", [1, 2], [7, 7, 8]),
+    ]
+
+
 def test_bucket_loads_are_sampled_before_the_reads_are_shuffled(spark, databases, tmp_path, monkeypatch, capsys):
     frame(schemas.READ_PAIRS, read_pair_rows({"R_1": reads(HOST)})).write.parquet(f"{tmp_path}/pairs")
     pairs, bundles = spark.read.parquet(f"{tmp_path}/pairs").repartition(3, "sample_id"), Databases._bundles
@@ -97,3 +108,14 @@ def test_bucket_loads_are_sampled_before_the_reads_are_shuffled(spark, databases
     screening.load_databases(spark, databases).search(pairs, ["human"])
     above_shuffle, below_shuffle = capsys.readouterr().out.split("== Physical Plan ==")[-1].split("Exchange")
     assert "Sample" not in above_shuffle and "- Filter" in below_shuffle
+
+
+def test_missing_empty_and_repeated_pairs_keep_their_hits(spark, databases):
+    # Made up for the test: mates that are missing, empty or too short, and a record that comes twice.
+    mates = [(1, None, None), (2, "", HOST[:30]), (3, None, HOST), (4, HOST, HOST), (4, HOST, HOST)]
+    mates += [(5, f"{HOST[:31]} {HOST[:32]}", "")]
+    pairs = frame(schemas.READ_PAIRS, [(pair, "R_1", "r", first, None, second, None) for pair, first, second in mates])
+    stored = screening.load_databases(spark, databases)
+    found = classify(pairs, stored, ["human"]).orderBy("pair_id").select("pair_id", "hits", "tax_id").collect()
+    assert found == [(1, 0, None), (2, 0, None), (3, 30, 2), (4, 120, 2), (4, 120, 2), (5, 3, 2)]
+    assert classify(pairs.where("pair_id < 0"), stored, ["human"]).isEmpty()
