Keep waiting mates in groups of pairs

Symptom: stream_mate_pairing took 10696 CPU s a GB, 9320 of them in Python.
Evidence: Spark builds several pandas objects for each state key, and each of 30,300 pairs was a key. The three stages that received files took 88 of 125 task seconds.
Fix: Pairs are hashed into 32 groups per task, a number saved at the first start. The rule for a pair is unchanged. The state has a new layout, so a stream begun by an earlier version needs a new progress folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1332 -> 662 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 4541 -> 757 s, shuffle 0.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.08 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 168 MB; with hot keys, at 1 GB of input CPU 1348 -> 665 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 38 MB.

@@ -1,6 +1,11 @@
-"""Pairing read files as they land from the sequencer."""
+"""Pairing read files as they land from the sequencer.
 
-from collections.abc import Iterator
+Spark builds several pandas objects for each key of a stream's state, which costs far more than deciding on a pair.
+The pairs are therefore hashed into groups, and a group's state is those of its files that still wait.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 
@@ -11,9 +16,12 @@ from strainlens.conventions import READS_FOLDER
 from strainlens.functions.paths import in_folder
 from strainlens.operators.relational import derive
 from strainlens.sources.partitioned import PartitionedTable, monthly_table
+from strainlens.sources.stored import StoredTable
 from strainlens.streaming.holding import Decision, HoldingJob, Rule
+from strainlens.workspace import task_count
 
 _MATE_DIGIT = r"r'(?<=_)[12](?=\.(?:fastq|fq)\.gz\z)'"
+_GROUPS_PER_TASK = 32
 
 
 def pair_up(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: int) -> Decision:
@@ -33,12 +41,32 @@ def pair_up(patience: int, state: tuple | None, arrived: Iterator[tuple], clock:
     return Decision(rows, (waiting,), min(time for *_, time in waiting) + patience) if waiting else Decision(rows)
 
 
+def _pair_up_group(patience: int, state: tuple | None, arrived: Iterator[tuple], clock: int) -> Decision:
+    """``pair_up`` for each pair of a group. Its files, waiting or new, are (pair, mate, path, time)."""
+    earlier, new = _by_pair(state[0] if state else ()), _by_pair(arrived)
+    rows, waiting, timers = [], [], []
+    for pair in earlier | new:
+        decision = pair_up(patience, (earlier.get(pair, ()),), iter(new.get(pair, ())), clock)
+        rows += decision.rows
+        if decision.state:
+            waiting += [(pair, *file) for file in decision.state[0]]
+            timers.append(decision.wake_after)
+    return Decision(rows, (waiting,), min(timers)) if waiting else Decision(rows)
+
+
+def _by_pair(files: Iterable[tuple]) -> dict[str, list[tuple]]:
+    pairs = defaultdict(list)
+    for pair, mate, path, time in files:
+        pairs[pair].append((mate, path, time))
+    return pairs
+
+
 class MatePairingStream(HoldingJob):
     """Decides that two mate files are PAIRED, or that one is FIRST_ONLY or SECOND_ONLY because the other is overdue."""
 
     schema = schemas.FILE_LISTING
     time_column = "modified_at"
-    state_schema = "waiting array<struct<mate: string, path: string, time: bigint>>"
+    state_schema = "waiting array<struct<pair: string, mate: string, path: string, time: bigint>>"
     decision_schema = "path string, status string, mate_path string, time bigint"
     patience = timedelta(hours=1)
 
@@ -49,7 +77,7 @@ class MatePairingStream(HoldingJob):
         self.reads_folder = reads_folder
 
     def rule(self) -> Rule:
-        return partial(pair_up, self.patience // timedelta(microseconds=1))
+        return partial(_pair_up_group, self.patience // timedelta(microseconds=1))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         is_read_file = f"{in_folder('path', self.reads_folder, recursive=True)} AND path RLIKE {_MATE_DIGIT}"
@@ -59,7 +87,8 @@ class MatePairingStream(HoldingJob):
             "path",
             "unix_micros(modified_at) AS time",
         )
-        return derive(self.decisions(arrivals, read_files), decided_at="timestamp_micros(time)")
+        grouped = read_files.selectExpr(f"string(pmod(xxhash64(pair), {self._group_count()})) AS pair_group", "*")
+        return derive(self.decisions(arrivals, grouped), decided_at="timestamp_micros(time)")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         self._decided().insert_new(batch, ["path"])
@@ -67,6 +96,13 @@ class MatePairingStream(HoldingJob):
     def result(self) -> DataFrame:
         return self._decided().read()
 
+    def _group_count(self) -> int:
+        """It follows the number of tasks at the first start and is then kept, as that of the state's partitions is."""
+        table = StoredTable(self.spark, f"{self.output_folder}/pair_groups", "group_count int")
+        if not table.folders():
+            table.replace(self.spark.sql(f"SELECT {_GROUPS_PER_TASK * task_count(self.spark)} AS group_count"))
+        return table.read().first().group_count
+
     def _decided(self) -> PartitionedTable:
         schema = "path string, status string, mate_path string, decided_at timestamp"
         return monthly_table(self.spark, f"{self.output_folder}/decisions", schema, "decided_at")

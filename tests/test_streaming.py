@@ -15,6 +15,7 @@ from strainlens.streaming.classification_qc import ClassificationQcStream, gate
 from strainlens.streaming.mate_pairing import MatePairingStream
 from strainlens.streaming.quality_tables import QualityTablesStream
 from strainlens.streaming.report_arrivals import ReportArrivalsStream
+from strainlens.workspace import task_count
 from tests.awkward_rows import awkward_rows
 from tests.support import arrow_table, assert_matches_sql, at, frame, parquet_files, sound_reports, tuples
 
@@ -164,3 +165,29 @@ def test_any_later_file_raises_a_lone_mate_and_the_clock_is_remembered(spark, tm
         deliver(job, [(path, 1, at(day))])
     raised = [("/fq/a_1.fq.gz", "FIRST_ONLY"), ("/fq/b_2.fq.gz", "SECOND_ONLY")]
     assert tuples(job.result(), "path", "status") == raised
+
+
+def test_many_pairs_share_few_state_keys_which_outlast_a_change_of_partitions(spark, tmp_path):
+    job = MatePairingStream(spark, f"{tmp_path}/in", str(tmp_path), reads_folder="/fq")
+    pairs = 100 * task_count(spark)
+    deliver(job, [(f"/fq/{pair}_1.fq.gz", 1, at()) for pair in range(pairs)])
+    assert spark.read.format("statestore").load(f"{tmp_path}/progress").count() < pairs / 2
+    spark.conf.set("spark.sql.shuffle.partitions", task_count(spark) + 3)
+    try:
+        deliver(job, [(f"/fq/{pair}_2.fq.gz", 1, at()) for pair in range(pairs)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tuples(job.result().groupBy("status").count()) == [("PAIRED", pairs)]
+
+
+def test_repeated_and_nameless_files_change_no_decision(spark, tmp_path):
+    job = MatePairingStream(spark, f"{tmp_path}/in", str(tmp_path), reads_folder="/fq")
+    # Made up for the test: every file is listed twice, and two have no name.
+    minutes = {"/fq/a_1.fq.gz": 0, "/fq/a_2.fq.gz": 5, "/fq/a_2.fastq.gz": 5, "/fq/_1.fq.gz": 9, None: 9, "": 9}
+    deliver(job, [(path, None, at(minutes=minute)) for path, minute in minutes.items()] * 2)
+    job.finish()
+    assert tuples(job.result()) == [
+        ("/fq/_1.fq.gz", "FIRST_ONLY", None, at(minutes=69)),
+        ("/fq/a_1.fq.gz", "PAIRED", "/fq/a_2.fq.gz", at(minutes=5)),
+        ("/fq/a_2.fastq.gz", "SECOND_ONLY", None, at(minutes=65)),
+    ]
