Store mate decisions in few files

Symptom: stream_mate_pairing spent JVM time on writing and reopening many small files.
Evidence: Adaptive execution is off in a stateful stream's session, so every task wrote into every month. Reading 31,500 decisions back took 83 tasks.
Fix: The saved batch is stored from the job's own session, where the table's rebalance hint holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1332 -> 662 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 4541 -> 757 s, shuffle 0.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.08 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 168 MB; with hot keys, at 1 GB of input CPU 1348 -> 665 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 38 MB.

@@ -91,7 +91,9 @@ class MatePairingStream(HoldingJob):
         return derive(self.decisions(arrivals, grouped), decided_at="timestamp_micros(time)")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._decided().insert_new(batch, ["path"])
+        decisions, (count,) = self.saved(batch, "count(*)")
+        if count:
+            self._decided().insert_new(decisions, ["path"])
 
     def result(self) -> DataFrame:
         return self._decided().read()

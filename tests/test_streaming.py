@@ -178,6 +178,7 @@ def test_many_pairs_share_few_state_keys_which_outlast_a_change_of_partitions(sp
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert tuples(job.result().groupBy("status").count()) == [("PAIRED", pairs)]
+    assert len(parquet_files(tmp_path / "decisions")) == 1
 
 
 def test_repeated_and_nameless_files_change_no_decision(spark, tmp_path):
